@@ -6,12 +6,11 @@ it from the folder's headlines, in a scratch warehouse.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labor_signals.concurrency import run_together
 from labor_signals.marts import news
 from labor_signals.marts.inputs import read_articles
 from labor_signals.operators.neighbours import Ranking, approximate_neighbours, exact_neighbours
 from labor_signals.search.index import SearchIndex
-from labor_signals.search.ranking import HITS_PER_REQUEST, fuse_rankings, keyword_hits, semantic_hits
+from labor_signals.search.ranking import HITS_PER_REQUEST, hybrid_hits, keyword_hits, semantic_hits
 from labor_signals.search.vectors import mean_vectors, usable_vectors
 from labor_signals.sources.tables import SEARCH_REQUESTS, SUPPLIED_VECTORS, read_table
 from labor_signals.storage.warehouse import Warehouse
@@ -43,11 +42,7 @@ def hybrid_search(spark: SparkSession, data_dir: str, index: SearchIndex | None
     """The keyword and semantic rankings fused into one list of twenty for every saved search."""
     if index is None:
         index = SearchIndex(Warehouse.scratch(spark)).rebuild(news.embed(_classified(spark, data_dir)))
-    requests = read_table(spark, data_dir, SEARCH_REQUESTS)
-    rankings = run_together(
-        spark, lambda: keyword_hits(index, requests), lambda: semantic_hits(index.articles(), requests)
-    )
-    return fuse_rankings(*rankings)
+    return hybrid_hits(index, read_table(spark, data_dir, SEARCH_REQUESTS))
 
 
 def vector_search(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labor_signals.concurrency import run_together
 from labor_signals.functions.text import distinct_words, words
 from labor_signals.marts.news import is_from_forum
 from labor_signals.models.scorers import KEYWORDS, Scorer
@@ -71,8 +72,15 @@ def semantic_hits(
     return hits.select("request_id", "rank", "article_id", "score", *shown)
 
 
-def fuse_rankings(keyword: DataFrame, semantic: DataFrame, k: int = HITS_PER_REQUEST) -> DataFrame:
-    """One list per request by reciprocal rank fusion (Cormack et al., 2009)."""
+def hybrid_hits(
+    index: SearchIndex, requests: DataFrame, scorer: Scorer = KEYWORDS, k: int = HITS_PER_REQUEST
+) -> DataFrame:
+    """Both rankings as one list per request, by reciprocal rank fusion (Cormack et al., 2009)."""
+    keyword, semantic = run_together(
+        requests.sparkSession,
+        lambda: keyword_hits(index, requests, k),
+        lambda: semantic_hits(index.articles(), requests, scorer, k),
+    )
     pair = ["request_id", "article_id"]
     ranks = keyword.select(*pair, "rank", F.col("rank").alias("keyword_rank")).unionByName(
         semantic.select(*pair, "rank", F.col("rank").alias("semantic_rank")), allowMissingColumns=True
