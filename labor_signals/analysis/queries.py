@@ -14,7 +14,7 @@ from labor_signals import presets
 from labor_signals.analysis import fear, headlines, layoffs, macro, series
 from labor_signals.functions.dates import within_days
 from labor_signals.marts import digests, economy, inputs, news
-from labor_signals.marts.inputs import read_articles, read_events, read_view
+from labor_signals.marts.inputs import read_articles, read_events, read_headlines, read_view
 from labor_signals.marts.layoffs import monthly_tech_layoffs
 from labor_signals.operators.reshape import align_on_spine, union_labelled
 from labor_signals.sources.tables import FRED, POSTINGS, PRICES, read_table
@@ -206,7 +206,7 @@ def topic_filter(
     spark: SparkSession, data_dir: str, topics: Mapping[str, Sequence[Sequence[str]]] = presets.TOPICS
 ) -> DataFrame:
     """The topical corpus: all stored headlines matched against boolean queries of words and phrases."""
-    return headlines.by_topic(read_articles(spark, data_dir), topics)
+    return headlines.by_topic(read_headlines(spark, data_dir), topics)
 
 
 def monthly_theme_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -221,7 +221,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_corpus_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap estimates of each month's distinct articles and outlets, to spot thin months."""
-    return headlines.coverage(read_view(spark, data_dir, "stg_news_headlines"))
+    return headlines.coverage(read_headlines(spark, data_dir))
 
 
 def ipo_news_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +235,7 @@ def latest_ipo_headlines(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def _fear(spark: SparkSession, data_dir: str, *by: Column | str) -> DataFrame:
-    signals = news.keyword_fear_signals(read_view(spark, data_dir, "stg_news_headlines"))
+    signals = news.keyword_fear_signals(read_headlines(spark, data_dir))
     return news.count_fear(signals, by)
 
 

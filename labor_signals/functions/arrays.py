@@ -5,27 +5,23 @@ from pyspark.sql import functions as F
 
 
 def computed_once(value: Column) -> Column:
-    """The value, for a new column that a lambda will read.
+    """The value, for a new column that is costly to compute.
 
-    Spark inlines a plain column into the lambda that uses it, and so computes it again for every
-    element. The output of a generator is computed once per row.
+    Spark inlines a plain column into the lambdas and filters that use it, and so computes it again
+    for every element or test. The output of a generator is computed once per row.
     """
     return F.explode(F.array(value))
 
 
-def run_lengths(ordered: str) -> Column:
-    """The distinct elements of a sorted array column, as structs of `item` and `count`."""
-    marks = F.transform(
-        ordered, lambda item, at: F.when(~item.eqNullSafe(F.get(ordered, at + 1)), at + 1)
-    )
+def collect_in_order(value: Column | str, order: str) -> Column:
+    """Aggregate: the group's values as an array sorted by `order`. The group must be bounded."""
+    pairs = F.named_struct(F.lit("order"), order, F.lit("value"), value)
+    return F.sort_array(F.collect_list(pairs))["value"]
 
-    def runs(ends: Column) -> Column:
-        return F.transform(
-            ends,
-            lambda end, run: F.struct(
-                F.element_at(ordered, end).alias("item"),
-                (end - F.coalesce(F.get(ends, run - 1), F.lit(0))).alias("count"),
-            ),
-        )
 
-    return F.flatten(F.transform(F.array(F.array_compact(marks)), runs))
+def run_ends(ordered: str) -> Column:
+    """For each distinct element of a sorted array column, the place after its last occurrence."""
+    places = F.sequence(F.lit(0), F.array_size(ordered))
+    return F.filter(
+        places, lambda at: (at > 0) & ~F.get(ordered, at - 1).eqNullSafe(F.get(ordered, at))
+    )

@@ -21,8 +21,9 @@ _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
 def _if_shaped(text: Column | str, pattern: str) -> Column:
-    """The text if all of it matches the pattern, else '', which every cast turns into null."""
-    return F.regexp_extract(text, rf"^{pattern}\z", 0)
+    """The text if all of it matches the pattern, else null."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(F.rlike(text, F.lit(rf"^{pattern}\z")), text)
 
 
 def to_number(text: Column | str) -> Column:

@@ -11,7 +11,8 @@ from operator import and_, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LETTER_OR_DIGIT = r"[\p{L}\p{Nd}]"
+# The same characters as [\p{L}\p{Nd}], matched about twice as fast.
+_LETTER_OR_DIGIT = r"\p{javaLetterOrDigit}"
 
 # The characters with the Unicode White_Space property.
 _WHITE_SPACE = (

@@ -1,21 +1,24 @@
 """Backfilling the news archive month by month, so that a stopped run keeps what it finished."""
 
-from collections.abc import Callable
-from datetime import date, datetime, timedelta
+import logging
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labor_signals.concurrency import run_together
 from labor_signals.functions.dates import month_of
 from labor_signals.ingest import loads
 from labor_signals.operators.incremental import not_yet_in
-from labor_signals.operators.reshape import align_on_spine
 from labor_signals.operators.timeseries import split_at_months
 from labor_signals.presets import ANALYSIS_START, NEWS_HISTORY_DAYS
 from labor_signals.sources.tables import HEADLINES
-from labor_signals.storage.folders import materialize
-from labor_signals.storage.warehouse import Warehouse
+from labor_signals.storage.warehouse import Note, Warehouse
+
+_PROGRESS = pa.schema({"month": pa.string(), "unique_articles": pa.int64(), "inserted": pa.int64()})
+
+log = logging.getLogger(__name__)
 
 
 def request_windows(requests: DataFrame) -> DataFrame:
@@ -39,8 +42,8 @@ class NewsBackfill:
     """The load of the archive and the forum for the days `first` through `last`.
 
     The costly work is done once for all open months: one parse of the bodies and one comparison
-    with the stored ids. The months are then committed oldest first, each followed by its line of
-    the progress table. A backfill is known by its range and `name`; running it again resumes it.
+    with the stored ids. The months are then committed oldest first, each together with its line of
+    progress. A backfill is known by its range and `name`; running it again resumes it.
     """
 
     def __init__(self, warehouse: Warehouse, first: date, last: date, name: str = "news"):
@@ -48,75 +51,58 @@ class NewsBackfill:
             raise ValueError(f"the backfill starts on {first}, after its last day {last}")
         self._warehouse = warehouse
         self._first, self._last = first, last
-        self._start_table = f"backfills/{name}-{first}-{last}/start"
-        self._progress_table = f"backfills/{name}-{first}-{last}/progress"
+        self._identity = f"{name} {first} {last}"
 
-    def run(self, payloads: DataFrame, on_month: Callable[[date], None] | None = None) -> None:
-        """Load the months that are not finished yet, calling `on_month` after each."""
+    def run(self, payloads: DataFrame) -> None:
+        """Load the months that are not finished yet."""
         warehouse = self._warehouse
         months = self._open_months()
         if not months:
             return
-        loaded_at, resumed = self._load_time()
-        load = loads.news_history(payloads, self._first, self._last)
+        load = loads.news_history(payloads, max(self._first, months[0]), self._last)
         with load.decoded_once():
-            winners = loads.stamp(load.winners(), HEADLINES, loaded_at)
-            pending = winners.where(F.col("published_at") >= months[0])
-            unseen = not_yet_in(warehouse, HEADLINES.name, pending, HEADLINES.key)
-            new_rows = materialize(unseen, "backfill").read()
-            progress = self._progress(months, load, new_rows, loaded_at if resumed else None)
-            staged_rows, staged_progress, _ = run_together(
+            (staged, inserted), articles, _ = run_together(
                 warehouse.spark,
-                lambda: warehouse.stage(new_rows, month_of("published_at")),
-                lambda: warehouse.stage(progress, F.col("month")),
+                lambda: self._stage_new_articles(load),
+                lambda: _per_month(load.candidates(), F.count_distinct("article_id")),
                 lambda: load.keep_rejects(warehouse),
             )
         for month in months:
-            if str(month) in staged_rows:
-                warehouse.append_staged(HEADLINES.name, staged_rows[str(month)])
-            warehouse.append_staged(self._progress_table, staged_progress[str(month)])
-            if on_month is not None:
-                on_month(month)
+            progress = {
+                "backfill": self._identity,
+                "month": str(month),
+                "unique_articles": articles.get(month, 0),
+                "inserted": inserted.get(month, 0),
+            }
+            warehouse.append_staged(HEADLINES.name, staged.get(str(month)), note=progress)
+            log.info("backfilled %(month)s: %(inserted)d of %(unique_articles)d were new", progress)
 
     def report(self) -> DataFrame:
         """Per finished month: its `unique_articles`, how many were `inserted`, and the total."""
+        months = self._warehouse.spark.createDataFrame(pa.Table.from_pylist(self._progress(), _PROGRESS))
         so_far = F.sum("inserted").over(Window.orderBy("month"))
-        return self._warehouse.read(self._progress_table).withColumn("total_inserted", so_far)
+        return months.withColumns({"month": F.to_date("month"), "total_inserted": so_far})
+
+    def _progress(self) -> list[Note]:
+        notes = self._warehouse.notes(HEADLINES.name)
+        return [note for note in notes if note.get("backfill") == self._identity]
 
     def _open_months(self) -> list[date]:
         months = [self._first.replace(day=1)]
         while months[-1] < self._last.replace(day=1):
             months.append((months[-1] + timedelta(31)).replace(day=1))
-        finished = 0
-        if self._warehouse.exists(self._progress_table):
-            finished = self._warehouse.read(self._progress_table).count()
-        return months[finished:]
-
-    def _load_time(self) -> tuple[datetime, bool]:
-        """The `loaded_at` that all attempts share, and whether an earlier attempt chose it."""
-        if self._warehouse.exists(self._start_table):
-            return self._warehouse.read(self._start_table).first()["loaded_at"], True
-        now = loads.utc_now()
-        start = self._warehouse.spark.range(1, numPartitions=1)
-        self._warehouse.append(self._start_table, start.select(loads.wall_time(now).alias("loaded_at")))
-        return now, False
-
-    def _progress(
-        self, months: list[date], load: loads.Load, new_rows: DataFrame, resumed_at: datetime | None
-    ) -> DataFrame:
-        month = month_of("published_at").alias("month")
-        inserted = new_rows.select(month)
-        if resumed_at is not None:
-            # An attempt may have stopped between a month's rows and its line of progress. Its
-            # rows are no longer new, but the shared load time shows that they are this backfill's.
-            stored = self._warehouse.read(HEADLINES.name)
-            own = stored.where(F.col("loaded_at") == loads.wall_time(resumed_at))
-            inserted = inserted.union(own.select(month))
-        calendar = F.sequence(F.lit(months[0]), F.lit(months[-1]), F.expr("interval 1 month"))
-        spine = self._warehouse.spark.tvf.explode(calendar).toDF("month")
-        articles = F.count_distinct("article_id").alias("unique_articles")
-        counts = [
-            load.candidates().groupBy(month).agg(articles),
-            inserted.groupBy("month").agg(F.count("*").alias("inserted")),
-        ]
-        return align_on_spine(spine, counts).fillna(0)
+        finished = {note["month"] for note in self._progress()}
+        return [month for month in months if str(month) not in finished]
+
+    def _stage_new_articles(self, load: loads.Load) -> tuple[dict[str, str], dict[date, int]]:
+        """Write the unseen articles as a piece per month; return the pieces' paths and sizes."""
+        warehouse = self._warehouse
+        winners = loads.stamp(load.winners(), HEADLINES)
+        unseen = not_yet_in(warehouse, HEADLINES.name, winners, HEADLINES.key)
+        staged = warehouse.stage(unseen, month_of("published_at"))
+        written = warehouse.spark.read.schema(HEADLINES.schema).parquet(*staged.values())
+        return staged, _per_month(written, F.count("*"))
+
+
+def _per_month(articles: DataFrame, measure: Column) -> dict[date, int]:
+    return dict(articles.groupBy(month_of("published_at")).agg(measure).collect())

@@ -59,7 +59,7 @@ class Load:
         With `record_feed` these also say which `feed` they came from. Readers of the table, who
         use its declared schema, do not see that column.
         """
-        rows = stamp(self.winners(), self.table, utc_now(), record_feed)
+        rows = stamp(self.winners(), self.table, record_feed)
         with self.decoded_once():
             inserted, _ = run_together(
                 warehouse.spark,
@@ -88,17 +88,10 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def wall_time(moment: datetime) -> Column:
-    """A literal time that no time zone shifts."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
-def stamp(
-    winners: DataFrame, table: tables.Table, loaded_at: datetime, record_feed: bool = False
-) -> DataFrame:
-    """The winners in the table's columns, with their load time. What a feed lacks is null."""
+def stamp(winners: DataFrame, table: tables.Table, record_feed: bool = False) -> DataFrame:
+    """The winners in the table's columns, with now as their load time. What a feed lacks is null."""
     types = {**table.types, "feed": "string"} if record_feed else table.types
-    return conform(winners.withColumn("loaded_at", wall_time(loaded_at)), types)
+    return conform(winners.withColumn("loaded_at", F.lit(utc_now().isoformat())), types)
 
 
 def turnover_series(payloads: DataFrame) -> Load:

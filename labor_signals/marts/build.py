@@ -49,10 +49,6 @@ class Mart:
     cadence: str = "daily"
 
 
-def _listing_articles(headlines: DataFrame) -> DataFrame:
-    return news.listing_articles(news.first_versions(headlines))
-
-
 def _economic_digest(*inputs: DataFrame, writer: Writer | None) -> DataFrame:
     return digests.economic_digest(digests.economic_figures(*inputs), writer)
 
@@ -61,12 +57,13 @@ def _integrated_digest(*inputs: DataFrame, writer: Writer | None, fill_missing:
     return digests.integrated_digest(digests.integrated_figures(*inputs), writer, fill_missing)
 
 
-# Every mart comes after those that it reads.
+# Every mart comes after those that it reads. Only `news_classified` decides which version of a
+# reloaded headline is the article; the other article marts take their rows from it.
 MARTS = {
     "news_classified": Mart(news.first_versions, ["stg_news_headlines"], enrich=news.classify),
     "news_embeddings": Mart(lambda classified: classified, ["news_classified"], enrich=news.embed),
     "news_ipo_classified": Mart(
-        _listing_articles, ["stg_news_headlines"], enrich=news.classify_listings
+        news.listing_articles, ["news_classified"], enrich=news.classify_listings
     ),
     "layoffs_clean": Mart(layoffs.clean_events, ["stg_layoffs"]),
     "stock_monthly_performance": Mart(markets.monthly_performance, ["stg_stock_prices"]),
@@ -137,19 +134,41 @@ def mart_steps(warehouse: Warehouse, names: Iterable[str], settings: Settings) -
 def build_mart(warehouse: Warehouse, name: str, settings: Settings = Settings()) -> Written:
     """Build one mart from the raw tables and the upstream marts as they are stored now."""
     mart = MARTS[name]
-    inputs = [_read_input(warehouse, source, settings) for source in mart.reads]
-    rows = mart.query(*inputs, **{setting: getattr(settings, setting) for setting in mart.uses})
-    if mart.enrich is None:
-        return warehouse.replace(name, rows)
+    if mart.enrich is not None:
+        return _extend_mart(warehouse, name, settings)
+    inputs = [_as_input(source, warehouse.read(_table_of(source)), settings) for source in mart.reads]
+    options = {setting: getattr(settings, setting) for setting in mart.uses}
+    return warehouse.replace(name, mart.query(*inputs, **options))
+
+
+def _extend_mart(warehouse: Warehouse, name: str, settings: Settings) -> Written:
+    """Each run leaves a bookmark in its source, so the next one reads only what came after."""
+    mart = MARTS[name]
+    (source,) = mart.reads
+    table = _table_of(source)
+    bookmark = {"start": str(settings.start), "source_version": warehouse.version(table)}
+    if table in RAW_TABLES and settings.loaded_before is not None:
+        bookmark["loaded_before"] = str(settings.loaded_before)
+
+    previous = warehouse.last_note(name)
+    rows = everything = warehouse.read(table)
+    if previous.get("start") == bookmark["start"]:
+        rows = warehouse.read_since(table, previous["source_version"])
+        if "loaded_before" in previous:
+            hidden_then = F.col("loaded_at") >= date.fromisoformat(previous["loaded_before"])
+            rows = rows.union(everything.where(hidden_then))
+
+    candidates = mart.query(_as_input(source, rows, settings))
     enrich = partial(mart.enrich, scorer=settings.scorer)
-    return enrich_new(warehouse, name, rows, news.ARTICLE_KEY, enrich)
+    return enrich_new(warehouse, name, candidates, news.ARTICLE_KEY, enrich, bookmark)
+
+
+def _table_of(source: str) -> str:
+    return staging.VIEWS[source].table.name if source in staging.VIEWS else source
 
 
-def _read_input(warehouse: Warehouse, name: str, settings: Settings) -> DataFrame:
-    if name in staging.VIEWS:
-        view = staging.VIEWS[name]
-        return view.clean(_read_input(warehouse, view.table.name, settings), settings.start)
-    rows = warehouse.read(name)
-    if name in RAW_TABLES and settings.loaded_before is not None:
-        return rows.where(F.col("loaded_at") < settings.loaded_before)
-    return rows
+def _as_input(source: str, rows: DataFrame, settings: Settings) -> DataFrame:
+    """Rows of a stored table as the mart is to see them."""
+    if _table_of(source) in RAW_TABLES and settings.loaded_before is not None:
+        rows = rows.where(F.col("loaded_at") < settings.loaded_before)
+    return staging.VIEWS[source].clean(rows, settings.start) if source in staging.VIEWS else rows

@@ -17,14 +17,25 @@ def read_view(
     return view.clean(read_table(spark, data_dir, view.table), start)
 
 
+def read_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded version of the articles of the analysis period."""
+    return read_view(spark, data_dir, "stg_news_headlines")
+
+
 def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per article of the analysis period."""
-    return news.first_versions(read_view(spark, data_dir, "stg_news_headlines"))
+    return news.first_versions(read_headlines(spark, data_dir))
+
+
+def read_listing_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing news. The texts of all other articles are not shuffled."""
+    headlines = read_headlines(spark, data_dir)
+    return news.listing_articles(news.first_versions_where(headlines, news.is_listing()))
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `news_ipo_classified`."""
-    return news.classify_listings(news.listing_articles(read_articles(spark, data_dir)))
+    return news.classify_listings(read_listing_articles(spark, data_dir))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

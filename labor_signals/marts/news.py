@@ -24,6 +24,17 @@ def first_versions(staged_headlines: DataFrame) -> DataFrame:
     return earliest_loaded(staged_headlines.select(*_ARTICLE_COLUMNS, "loaded_at"), ARTICLE_KEY)
 
 
+def first_versions_where(staged_headlines: DataFrame, wanted: Column) -> DataFrame:
+    """The articles whose first version meets the condition.
+
+    Filtering first would let a later version stand in for an unwanted first one. Unwanted versions
+    therefore stay in the contest, but with nothing besides their id and load time to shuffle.
+    """
+    kept = {name: F.when(F.col("wanted"), F.col(name)) for name in _ARTICLE_COLUMNS[1:]}
+    versions = staged_headlines.withColumn("wanted", wanted).withColumns(kept)
+    return first_versions(versions).where(F.isnotnull("full_text"))
+
+
 def classify(articles: DataFrame, scorer: Scorer = KEYWORDS) -> DataFrame:
     """Add each headline's `category`, and whether it names AI as a cause of job loss."""
     return articles.withColumns(
@@ -47,16 +58,20 @@ def embed(classified: DataFrame, scorer: Scorer = KEYWORDS) -> DataFrame:
     )
 
 
-def listing_articles(articles: DataFrame, whole_words: bool = False) -> DataFrame:
-    """The articles on listings and valuations, with the `target_company` that they are about.
+def is_listing(whole_words: bool = False) -> Column:
+    """Whether the text is listing or valuation news.
 
     Unless `whole_words` is set, keywords match inside words, so 'tripod' counts as 'ipo'.
     """
-    lowered = F.lower("full_text")
     mentions = has_any_term if whole_words else contains_any
-    company = first_match(lowered, presets.WATCHED_COMPANIES, presets.OTHER_COMPANY)
-    listings = articles.where(mentions(lowered, presets.LISTING_KEYWORDS))
-    return listings.withColumn("target_company", company)
+    return mentions(F.lower("full_text"), presets.LISTING_KEYWORDS)
+
+
+def listing_articles(articles: DataFrame, whole_words: bool = False) -> DataFrame:
+    """The listing news among the articles, with the `target_company` that each is about."""
+    company = first_match(F.lower("full_text"), presets.WATCHED_COMPANIES, presets.OTHER_COMPANY)
+    listings = articles.where(is_listing(whole_words))
+    return listings.select(*_ARTICLE_COLUMNS, company.alias("target_company"))
 
 
 def classify_listings(listings: DataFrame, scorer: Scorer = KEYWORDS) -> DataFrame:

@@ -6,19 +6,17 @@ that the caller passes, and returns the stored table.
 
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labor_signals.marts import news, prompts, staging
 from labor_signals.marts.build import ARTICLE_MARTS, Settings, build_marts
-from labor_signals.marts.inputs import read_integrated_figures, read_view
+from labor_signals.marts.inputs import read_headlines, read_integrated_figures
 from labor_signals.operators.incremental import enrich_new
+from labor_signals.operators.reshape import conform, union_all, union_labelled
 from labor_signals.sources.tables import HEADLINES, RAW_TABLES, read_table
 from labor_signals.storage.warehouse import Warehouse
 
-_RUN_LOG = pa.schema([("run_year", pa.int32()), ("mart", pa.string()), ("rows_scored", pa.int64())])
-
 
 def publish_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the eight cleaned `stg_` views in the session, and report what each holds."""
@@ -43,8 +41,15 @@ def news_embeddings(
 def news_ipo_classified(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The listing and valuation headlines, each with a company, a sentiment and a funding flag."""
-    return _publish(spark, data_dir, warehouse, "news_ipo_classified")
+    """The listing and valuation headlines, each with a company, a sentiment and a funding flag.
+
+    Built on its own, the mart reads the raw headlines, so that no other article is scored.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark, data_dir)
+    headlines = staging.headlines(warehouse.read(HEADLINES.name))
+    listings = news.listing_articles(news.first_versions_where(headlines, news.is_listing()))
+    enrich_new(warehouse, "news_ipo_classified", listings, news.ARTICLE_KEY, news.classify_listings)
+    return warehouse.read("news_ipo_classified")
 
 
 def layoffs_clean(
@@ -122,14 +127,16 @@ def incremental_enrichment_runs(spark: SparkSession, data_dir: str) -> DataFrame
     """Grow the three article marts by one run per year of loads, and report what each run scored."""
     warehouse = Warehouse.scratch(spark, data_dir)
     load_years = warehouse.read(HEADLINES.name).select(F.year("loaded_at")).distinct().collect()
-    runs = []
+    runs = [conform(spark.range(0), {"run_year": "int", "mart": "string", "rows_scored": "bigint"})]
     for (year,) in sorted(load_years):
         added = build_marts(warehouse, ARTICLE_MARTS, Settings(loaded_before=date(year + 1, 1, 1)))
-        runs += [
-            {"run_year": year, "mart": mart, "rows_scored": rows.count} for mart, rows in added.items()
-        ]
+        scored = {
+            mart: rows.read().selectExpr(f"{year} as run_year", "count(*) as rows_scored")
+            for mart, rows in added.items()
+        }
+        runs.append(union_labelled(scored, "mart"))
     size = F.sum("rows_scored").over(Window.partitionBy("mart").orderBy("run_year"))
-    return spark.createDataFrame(pa.Table.from_pylist(runs, _RUN_LOG)).withColumn("row_count", size)
+    return union_all(runs).withColumn("row_count", size)
 
 
 def sync_mart_columns(
@@ -140,7 +147,7 @@ def sync_mart_columns(
     Articles loaded before that day are not scored again, so their new flag is null.
     """
     warehouse = Warehouse.scratch(spark)
-    headlines = read_view(spark, data_dir, "stg_news_headlines")
+    headlines = read_headlines(spark, data_dir)
 
     def run(seen: DataFrame, *columns: str) -> None:
         def query(unseen: DataFrame) -> DataFrame:

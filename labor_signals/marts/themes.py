@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labor_signals.functions.arrays import collect_in_order
 from labor_signals.functions.dates import month_of
-from labor_signals.functions.text import is_filler, relabel
+from labor_signals.functions.text import distinct_words, is_filler, relabel
 from labor_signals.models.generation import Writer
 from labor_signals.operators.ranking import by_score, top_k_per_group
-from labor_signals.operators.terms import score_words
+from labor_signals.operators.terms import WHOLE_GROUP, count_words, majority
 
 _NO_THEMES = "no themes, as the headlines hold no words"
 
@@ -69,21 +70,30 @@ def listing_sentiment(classified_listings: DataFrame, writer: Writer | None = No
 
 def _summarize_months(classified: DataFrame, flag: str, brief: Brief, writer: Writer | None) -> DataFrame:
     monthly = classified.withColumn("month", month_of("published_at"))
+    flagged = F.count_if(flag).alias("flagged")
     if writer is None:
-        summaries = _leading_words(monthly, brief)
-    else:
-        summaries = writer.summarize(monthly, "month", "article_id", "full_text", brief.instruction)
-    counts = monthly.groupBy("month").agg(F.count("*").alias("all"), F.count_if(flag).alias("flagged"))
-    return counts.join(summaries, "month", "left").select(
-        "month", F.coalesce("summary", F.lit(_NO_THEMES)), "all", "flagged"
-    )
+        return _leading_words(monthly, flagged, brief)
+    summaries = writer.summarize(monthly, "month", "article_id", "full_text", brief.instruction)
+    return summaries.join(monthly.groupBy("month").agg(F.count("*"), flagged), "month")
+
 
+def _leading_words(monthly: DataFrame, flagged: Column, brief: Brief) -> DataFrame:
+    """Summaries and counts from one pass over the articles.
 
-def _leading_words(monthly: DataFrame, brief: Brief) -> DataFrame:
-    stances = list(dict.fromkeys(brief.stances.values()))
+    A word leads by the number of articles using it, which counts up to double the more of the
+    word's whole use falls in that month. Filler words come last.
+    """
     judged = monthly.withColumn("stance", relabel("category", brief.stances))
-    scored = score_words(judged, "month", "full_text", "stance", stances, base_weight=1.0)
-    leading = top_k_per_group(scored, ["month"], [is_filler("word"), *by_score("word")], brief.themes)
-    theme = F.format_string("%s (%s)", "word", "top_label").alias("theme")
-    themes = F.sort_array(F.collect_list(F.struct("rank", theme)))["theme"]
-    return leading.groupBy("month").agg(F.array_join(themes, "; ").alias("summary"))
+    stance = majority("stance", list(dict.fromkeys(brief.stances.values()))).alias("stance")
+    counts = count_words(judged, ["month"], distinct_words("full_text"), stance, flagged)
+    concentration = F.col("text_count") / F.sum("text_count").over(Window.partitionBy("word"))
+    scored = counts.withColumn("score", F.col("text_count") * (1 + concentration))
+
+    is_word = F.col("word") != WHOLE_GROUP
+    order = [is_word, is_filler("word"), *by_score("word")]
+    leading = top_k_per_group(scored, ["month"], order, brief.themes + 1)
+    theme = F.when(is_word, F.format_string("%s (%s)", "word", "stance"))
+    summary = F.array_join(collect_in_order(theme, "rank"), "; ")
+    return leading.groupBy("month").agg(
+        F.when(F.bool_or(is_word), summary).otherwise(_NO_THEMES), F.max("text_count"), F.max("flagged")
+    )

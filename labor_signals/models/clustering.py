@@ -5,11 +5,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labor_signals.functions.arrays import collect_in_order
 from labor_signals.functions.dates import month_of
 from labor_signals.functions.text import distinct_words, is_filler
 from labor_signals.models.embedding import hash_word_lists
 from labor_signals.operators import kmeans
 from labor_signals.operators.ranking import top_k_per_group
+from labor_signals.operators.terms import WHOLE_GROUP, count_words
 from labor_signals.storage.folders import materialize
 
 
@@ -61,13 +63,11 @@ def _seeds(points: DataFrame, themes: int) -> DataFrame:
 def _describe_clusters(members: DataFrame, terms: int) -> DataFrame:
     """Each cluster's `theme` number and its most common words, filler words last."""
     cluster = ["month", "cluster"]
-    # Every article also holds the empty word, which ranks first and gives the cluster's size.
-    occurrences = members.select(*cluster, F.explode(F.array_append("words", "")).alias("word"))
-    counts = occurrences.groupBy(*cluster, "word").count()
-    leading = top_k_per_group(counts, cluster, [is_filler("word"), F.desc("count"), "word"], terms + 1)
-    ranked_words = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    order = [F.col("word") != WHOLE_GROUP, is_filler("word"), F.desc("text_count"), "word"]
+    leading = top_k_per_group(count_words(members, cluster, "words"), cluster, order, terms + 1)
     described = leading.groupBy(cluster).agg(
-        F.max("count").alias("size"), F.array_remove(ranked_words, "").alias("theme_terms")
+        F.max("text_count").alias("size"),
+        F.array_remove(collect_in_order("word", "rank"), WHOLE_GROUP).alias("theme_terms"),
     )
     largest_first = Window.partitionBy("month").orderBy(F.desc("size"), "cluster")
     return described.withColumn("theme", F.row_number().over(largest_first))

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labor_signals.functions.arrays import collect_in_order
 from labor_signals.models.scorers import ask_in_batches
 from labor_signals.storage.folders import materialize
 
@@ -41,7 +42,7 @@ class Writer:
         def ask(model: LanguageModel, prompts: list[str]) -> Sequence[str]:
             return model.complete(prompts)
 
-        return ask_in_batches(prompt, self.load_model, ask, "string", self.batch_size)
+        return ask_in_batches(prompt, self.load_model, ask, pa.string(), self.batch_size)
 
     def summarize(
         self, texts: DataFrame, by: str, text_id: str, text: str, instruction: str
@@ -81,23 +82,22 @@ class Writer:
         )
         load_model = self.load_model
 
-        def summarize_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def summarize_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = load_model()
             for batch in batches:
-                summaries = [reduce_bundle(model, list(bundle)) for bundle in batch["pieces"]]
-                yield batch.drop(columns="pieces").assign(summary=summaries)
+                summaries = [reduce_bundle(model, bundle.as_py()) for bundle in batch["pieces"]]
+                yield batch.drop_columns("pieces").append_column("summary", pa.array(summaries))
 
         bundle_chars = self.context_chars * max(self.batch_size, 2)
         needed = F.ceil(F.sum(F.length("piece") + 1) / bundle_chars).alias("bundles")
         sizes = materialize(pieces.groupBy(by).agg(needed), "group-sizes")
-        in_fixed_order = F.sort_array(F.collect_list(F.struct("piece_id", "piece")))["piece"]
         bundles = (
             pieces.join(sizes.join_side(), by)
             .groupBy(by, "bundles", F.pmod("piece_id", "bundles").alias("bundle"))
-            .agg(in_fixed_order.alias("pieces"))
+            .agg(collect_in_order("piece", "piece_id").alias("pieces"))
         )
         layout = bundles.drop("pieces").withColumn("summary", F.lit(None).cast("string")).schema
-        return bundles.mapInPandas(summarize_each, layout)
+        return bundles.mapInArrow(summarize_each, layout)
 
 
 def _reduce_bundle(

@@ -1,14 +1,15 @@
-"""Classifiers learned from readers' labels: logistic regression on hashed words and word pairs.
+"""Classifiers learned from readers' labels: multinomial naive Bayes on hashed words.
 
-The features need no fitting, so only the text informs a prediction, and the labels in the holdout
-are seen by nothing but the quality report.
+Training is a single aggregation over the examples, however many there are. The features need no
+fitting, so only the text informs a prediction, and the labels in the holdout are seen by nothing
+but the quality report.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,7 @@ from labor_signals.storage.warehouse import Warehouse
 QUALITY_TABLE = "model_quality"
 
 _HASHED_FEATURES = 2**15
-_REGULARISATION = 0.002
-_MAX_ITERATIONS = 15
+_SMOOTHING = 0.02
 
 log = logging.getLogger(__name__)
 
@@ -48,14 +48,11 @@ LISTING_FLAG = Target("ipo_flag", (False, True))
 
 
 def with_features(texts: DataFrame, text: str = "full_text") -> DataFrame:
-    """Add `features`: which words and adjacent word pairs the text holds, ignoring case."""
-    following = F.slice("terms", 2, F.array_size("terms"))
-    pairs = F.zip_with("terms", following, lambda word, after: F.concat_ws(" ", word, after))
-    worded = texts.withColumn("terms", words(text)).withColumn("terms", F.concat("terms", pairs))
+    """Add `features`: which words the text holds, ignoring case."""
     hashing = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
+        inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
     )
-    return hashing.transform(worded).drop("terms").withMetadata("features", {})
+    return hashing.transform(texts.withColumn("words", words(text))).drop("words")
 
 
 def labelled_examples(articles: DataFrame, labels: DataFrame) -> DataFrame:
@@ -71,16 +68,14 @@ class LearnedClassifier:
         self._warehouse = warehouse
         self._target = target
         self._name = f"models/{target.label}"
-        self._loaded: dict[str, LogisticRegressionModel] = {}
+        self._loaded: dict[str, NaiveBayesModel] = {}
 
     def train(self, examples: DataFrame) -> "LearnedClassifier":
         """Fit to the examples outside the holdout, save the model, and record its holdout quality."""
         numbered = examples.select("features", "holdout", self._target.class_number().alias("label"))
         usable = numbered.where(F.isnotnull("label"))
-        learner = LogisticRegression(
-            regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS, standardization=False
-        )
-        model = learner.fit(usable.where("not holdout").unionByName(self._blank_example()))
+        training = usable.where("not holdout").drop("holdout").unionByName(self._blank_examples())
+        model = NaiveBayes(smoothing=_SMOOTHING).fit(training)
         with self._warehouse.new_folder(self._name, replace=True) as path:
             model.save(path)
         report = self._quality(self._saved_model().transform(usable.where("holdout")))
@@ -96,21 +91,22 @@ class LearnedClassifier:
         answers = {prediction: F.get(F.lit(list(self._target.classes)), F.col("prediction").cast("int"))}
         if score is not None:
             answers[score] = F.zeroifnull(F.get(vector_to_array("probability"), 1))
-            answers[prediction] = answers[score] >= 0.5
+            answers[prediction] = answers[score] > 0.5
         return scored.withColumns(answers).select(*featured.columns, *answers)
 
-    def _saved_model(self) -> LogisticRegressionModel:
+    def _saved_model(self) -> NaiveBayesModel:
         if not self._warehouse.exists(self._name):
             raise LookupError(f"no model for {self._target.label} has been trained")
         (path,) = self._warehouse.folders(self._name)
         if path not in self._loaded:
-            self._loaded = {path: LogisticRegressionModel.load(path)}
+            self._loaded = {path: NaiveBayesModel.load(path)}
         return self._loaded[path]
 
-    def _blank_example(self) -> DataFrame:
-        """An empty text is of the first class. This also lets a model be fitted without labels."""
-        blank = self._warehouse.spark.sql("select '' as full_text, false as holdout, 0d as label")
-        return with_features(blank).drop("full_text")
+    def _blank_examples(self) -> DataFrame:
+        """An empty text of each class, so that a class without examples keeps its number."""
+        numbers = self._warehouse.spark.range(len(self._target.classes), numPartitions=1)
+        blanks = numbers.selectExpr("'' as full_text", "double(id) as label")
+        return with_features(blanks).drop("full_text")
 
     def _quality(self, tested: DataFrame) -> DataFrame:
         """One row per class: its holdout labels, precision, recall and F1, and overall accuracy."""

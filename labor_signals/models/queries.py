@@ -50,7 +50,7 @@ def train_ipo_classifier(
     classifier, flagger = _train(
         spark, data_dir, warehouse, learned.LISTING_CATEGORY, learned.LISTING_FLAG
     )
-    listings = learned.with_features(news.listing_articles(inputs.read_articles(spark, data_dir)))
+    listings = learned.with_features(inputs.read_listing_articles(spark, data_dir))
     judged = flagger.predict(classifier.predict(listings, "category"), "ipo_flag")
     return judged.select("article_id", "target_company", "category", "ipo_flag")
 

@@ -7,9 +7,10 @@ from operator import and_
 from typing import Any, Protocol
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from labor_signals.functions.text import contains_any, first_match, has_any_term
 from labor_signals.models.embedding import embed_text
@@ -76,7 +77,7 @@ class ModelScorer:
             answers = model.classify(texts, labels)
             return [answer if answer in labels else categories.default for answer in answers]
 
-        return ask_in_batches(text, self.load_model, ask, "string", self.batch_size)
+        return ask_in_batches(text, self.load_model, ask, pa.string(), self.batch_size)
 
     def flag(self, text: str, condition: Condition) -> Column:
         """The model's verdict on the condition's statement."""
@@ -84,7 +85,7 @@ class ModelScorer:
         def ask(model: TextModel, texts: list[str]) -> list[bool]:
             return [bool(answer) for answer in model.flag(texts, condition.statement)]
 
-        return ask_in_batches(text, self.load_model, ask, "boolean", self.batch_size)
+        return ask_in_batches(text, self.load_model, ask, pa.bool_(), self.batch_size)
 
     def embed(self, text: str) -> Column:
         """The model's vector. One that is not finite fails the job rather than spoil the search."""
@@ -95,30 +96,30 @@ class ModelScorer:
                 raise ValueError("the model must embed each text as a row of finite numbers")
             return list(vectors)
 
-        return ask_in_batches(text, self.load_model, ask, "array<float>", self.batch_size)
+        return ask_in_batches(text, self.load_model, ask, pa.list_(pa.float32()), self.batch_size)
 
 
 def ask_in_batches(
     text: Column | str,
     load_model: Callable[[], Any],
     ask: Callable[[Any, list[str]], Sequence[Any]],
-    answer_type: str,
+    answer_type: pa.DataType,
     batch_size: int,
 ) -> Column:
     """The answers of `ask(model, texts)`, with at most `batch_size` texts in a call."""
 
-    @F.pandas_udf(answer_type)
-    def model_answers(chunks: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(from_arrow_type(answer_type))
+    def model_answers(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model()
         for chunk in chunks:
-            texts, answers = chunk.fillna("").tolist(), []
+            texts, answers = chunk.fill_null("").to_pylist(), []
             for start in range(0, len(texts), batch_size):
                 batch = texts[start : start + batch_size]
                 replies = ask(model, batch)
                 if len(replies) != len(batch):
                     raise ValueError(f"the model gave {len(replies)} answers to {len(batch)} texts")
                 answers.extend(replies)
-            yield pd.Series(answers, dtype=object)
+            yield pa.array(answers, answer_type)
 
     # Spark may copy a deterministic expression into a filter, and the model would be paid twice.
     return model_answers.asNondeterministic()(text)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from labor_signals.operators.dedup import first_per_key
 from labor_signals.operators.reshape import conform
 from labor_signals.storage.folders import Written, materialize
-from labor_signals.storage.warehouse import Warehouse
+from labor_signals.storage.warehouse import Note, Warehouse
 
 # Up to this size, a stored table is compared with new rows by a plain anti join.
-LARGE_TABLE_BYTES = 256 * 2**20
+LARGE_TABLE_BYTES = 16 * 2**20
 
 
 def unseen_rows(
@@ -24,8 +24,8 @@ def unseen_rows(
 
     Against a large table only keys are compared, and each step's measured size picks the next
     join. The keys of a small batch are broadcast, so the stored keys are scanned but not shuffled.
-    If few keys turn out to be missing they are broadcast too, so the wide rows of all the others
-    are dropped where they are read.
+    Of a large batch only the keys are shuffled. If few are missing, those are broadcast, so the
+    wide rows of all the others are dropped where they are read.
     """
     key = list(key)
     known = stored.select(key)
@@ -33,7 +33,8 @@ def unseen_rows(
         return rows.join(known, key, "left_anti")
     wanted = materialize(rows.select(key), "wanted-keys")
     if wanted.is_small():
-        known = known.join(wanted.join_side(), key, "left_semi")
+        seen = known.join(F.broadcast(wanted.read()), key, "left_semi").distinct()
+        return rows.join(F.broadcast(seen), key, "left_anti")
     missing = materialize(wanted.read().join(known.distinct(), key, "left_anti"), "missing-keys")
     return rows.join(missing.join_side(), key, "left_semi")
 
@@ -57,6 +58,7 @@ def enrich_new(
     source: DataFrame,
     key: Sequence[str],
     enrich: Callable[[DataFrame], DataFrame],
+    note: Note | None = None,
 ) -> Written:
     """Apply a costly transform to the source rows that the table lacks, and append the result.
 
@@ -68,7 +70,7 @@ def enrich_new(
         stored = warehouse.read(table)
         if stored.dtypes != fresh.dtypes:
             warehouse.replace(table, conform(stored, dict(fresh.dtypes)))
-    return warehouse.append(table, fresh)
+    return warehouse.append(table, fresh, note)
 
 
 class UpsertTable:

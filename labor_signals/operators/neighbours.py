@@ -24,7 +24,12 @@ from labor_signals.storage.folders import materialize
 # The most queries that are broadcast, and the rows per side that one task multiplies otherwise.
 BLOCK_ROWS = 8_192
 
-_SCORES_AT_ONCE = 2**22
+# Visiting a cell costs a query about as much as scoring a thousand vectors in it, so smaller
+# cells would not pay off.
+_MIN_CELL_ROWS = 1_024
+_MIN_CELLS = 16
+
+_SCORES_AT_ONCE = 2**19
 _CALIBRATION_QUERIES = 200
 
 
@@ -69,7 +74,8 @@ class Ranking:
         scores = unit_matrix(queries["embedding"]) @ corpus.T
         # One number orders by rounded score and then by place, which is id order. Thousands of
         # equal scores thus still give exactly k hits.
-        merit = np.rint(scores * 10**SCORE_DECIMALS) * len(corpus) - np.arange(len(corpus))
+        merit = np.rint(scores * 10**SCORE_DECIMALS)
+        merit -= np.arange(len(corpus)) / len(corpus)
         if self.admits is not None:
             merit[~self.admits(queries, items)] = -np.inf
         kept = min(self.k, len(corpus))
@@ -105,7 +111,7 @@ def approximate_neighbours(
 ) -> DataFrame:
     """Near neighbours of every vector (`query_id`) among the others, with their true `score`.
 
-    This is an inverted-file search (Jégou et al., 2011). K-means divides n vectors into about √n
+    This is an inverted-file search (Jégou et al., 2011). K-means divides n vectors into up to √n
     cells, and each vector searches only the cells nearest to it. How many is not guessed: a few
     vectors are searched exactly, to find the number that yields the wanted mean `recall`.
     """
@@ -123,7 +129,9 @@ def approximate_neighbours(
     if stored.count <= k + 1:
         return exact_neighbours(queries, corpus.drop("space"), ranking, block_rows)
 
-    centroids = _train_cells(corpus, item_id, min(math.isqrt(stored.count), kmeans.MAX_CENTROIDS))
+    worthwhile = max(_MIN_CELLS, stored.count // _MIN_CELL_ROWS)
+    cells = min(math.isqrt(stored.count), worthwhile, kmeans.MAX_CENTROIDS)
+    centroids = _train_cells(corpus, item_id, cells)
     probes = _probes_for_recall(queries, corpus, ranking, centroids[0], recall)
 
     def in_cells(side: DataFrame, count: int) -> DataFrame:

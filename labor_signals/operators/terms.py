@@ -8,39 +8,30 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labor_signals.functions.text import distinct_words
 
+# Every text is taken to hold the empty word. Its row thus describes the whole group, and saves a
+# second pass over the texts.
+WHOLE_GROUP = ""
 
-def score_words(
-    texts: DataFrame, by: str, text: str, label: str, labels: Sequence[str], base_weight: float = 0.0
-) -> DataFrame:
-    """For each group and `word`: the `text_count` holding it, a TF-IDF `score`, and the `top_label`.
 
-    The score is text_count * (base_weight + ln(groups / groups having the word)). Without a base
-    weight it finds what sets a group apart; with one, words that dominate every group count too.
-    Ties between labels go to the one listed first.
+def count_words(texts: DataFrame, by: Sequence[str], words: Column | str, *measures: Column) -> DataFrame:
+    """Per group and `word`, `WHOLE_GROUP` included: the `text_count` and measures of its texts.
+
+    `words` is an array with each word of a text once.
     """
-    votes = F.array(*(F.count_if(F.col(label) == name) for name in labels))
-    counts = (
-        texts.select(by, label, F.explode(distinct_words(text)).alias("word"))
-        .groupBy(by, "word")
-        .agg(F.count("*").alias("text_count"), votes.alias("votes"))
-    )
-    all_groups = texts.agg(F.count_distinct(by)).scalar()
-    rarity = F.log(all_groups / F.col("groups_with_word"))
-    winner = F.array_position("votes", F.array_max("votes")).cast("int")
-    return counts.withColumn(
-        "groups_with_word", F.count("*").over(Window.partitionBy("word"))
-    ).select(
-        by,
-        "word",
-        "text_count",
-        (F.col("text_count") * (rarity + base_weight)).alias("score"),
-        F.element_at(F.lit(list(labels)), winner).alias("top_label"),
-    )
+    occurrences = texts.withColumn("word", F.explode(F.array_append(words, WHOLE_GROUP)))
+    return occurrences.groupBy(*by, "word").agg(F.count("*").alias("text_count"), *measures)
+
+
+def majority(label: str, labels: Sequence[str]) -> Column:
+    """Aggregate: the most frequent of the labels; a tie goes to the one listed first."""
+    votes = F.array(*(F.count_if(F.equal_null(label, F.lit(name))) for name in labels))
+    winner = F.array_position(votes, F.array_max(votes)).cast("int")
+    return F.element_at(F.lit(list(labels)), winner)
 
 
 def frequent_words(texts: DataFrame, by: str, text: str, share: float, error: float) -> DataFrame:
@@ -56,20 +47,19 @@ def frequent_words(texts: DataFrame, by: str, text: str, share: float, error: fl
         if not partial_counts:
             return
         counts = pa.concat_tables(partial_counts).group_by([by, "word"]).aggregate([("n", "sum")])
-        sizes = counts.filter(pc.field("word") == "").select([by, "n_sum"])
+        sizes = counts.filter(pc.field("word") == WHOLE_GROUP).select([by, "n_sum"])
         counts = counts.join(sizes.rename_columns([by, "size"]), by)
         common = counts.filter(pc.field("n_sum") > pc.field("size") * error)
         yield from common.select([by, "word", "n_sum"]).to_batches()
 
-    # Every text also holds the empty word, whose count is thus the size of the group.
-    worded = texts.select(by, F.array_append(distinct_words(text), "").alias("words"))
+    worded = texts.select(by, F.array_append(distinct_words(text), WHOLE_GROUP).alias("words"))
     reported = worded.mapInArrow(
         common_in_task, f"{by} {dict(texts.dtypes)[by]}, word string, n_sum bigint"
     )
     counts = reported.groupBy(by, "word").agg(F.sum("n_sum").alias("approx_count"))
     sized = counts.withColumn("text_count", F.max("approx_count").over(Window.partitionBy(by)))
     cutoff = F.round(F.col("text_count") * (share - error), 9)
-    return sized.where((F.col("word") != "") & (F.col("approx_count") >= cutoff))
+    return sized.where((F.col("word") != WHOLE_GROUP) & (F.col("approx_count") >= cutoff))
 
 
 def _count_words(batch: pa.RecordBatch, by: str) -> pa.Table:

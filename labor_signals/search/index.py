@@ -10,7 +10,7 @@ The index is one such segment after a rebuild, and gains another with every addi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labor_signals.functions.arrays import computed_once, run_lengths
+from labor_signals.functions.arrays import run_ends
 from labor_signals.functions.text import words
 from labor_signals.marts.news import ARTICLE_KEY, is_from_forum
 from labor_signals.operators.incremental import LARGE_TABLE_BYTES, unseen_rows
@@ -22,6 +22,10 @@ _ENTRIES = """word string, article_id string, occurrences bigint, article_length
     category string, is_forum boolean, published_at timestamp_ntz"""
 _WORDS = "word string, article_count bigint, occurrences bigint, last_published_at timestamp_ntz"
 
+# An article's id recurs with each of its words. A dictionary that holds all the ids of a row group
+# makes the entries four times smaller.
+_ENTRY_OPTIONS = {"parquet.dictionary.page.size": 64 * 2**20}
+
 
 class SearchIndex:
     """The headline index of a warehouse."""
@@ -75,7 +79,7 @@ class SearchIndex:
         length = F.array_size(words("full_text")).cast("bigint")
         with self._warehouse.new_folder(self._name, replace) as segment:
             articles = write_folder(classified.withColumn("article_length", length), f"{segment}/articles")
-            entries = write_folder(_entries_of(articles.read()), f"{segment}/entries")
+            entries = write_folder(_entries_of(articles.read()), f"{segment}/entries", _ENTRY_OPTIONS)
             sightings = entries.read().selectExpr(
                 "word", "1L as article_count", "occurrences", "published_at as last_published_at"
             )
@@ -96,22 +100,20 @@ def _entries_of(articles: DataFrame) -> DataFrame:
 
     Each file is sorted by word, which lets a search skip the pages without its words.
     """
-    worded = articles.select(
-        "article_id",
-        "article_length",
-        "category",
-        is_from_forum().alias("is_forum"),
-        "published_at",
-        computed_once(F.sort_array(words("full_text"))).alias("words"),
-    )
-    entries = worded.select("*", F.inline(run_lengths("words"))).selectExpr(
-        "item as word",
-        "article_id",
-        "bigint(count) as occurrences",
-        "article_length",
-        "category",
-        "is_forum",
-        "published_at",
+    has_repeats = F.array_size(F.array_distinct("words")) < F.array_size("words")
+    entries = (
+        articles.withColumn("words", F.sort_array(words("full_text")))
+        .withColumns({"ends": F.when(has_repeats, run_ends("words")), "is_forum": is_from_forum()})
+        .select("*", F.posexplode(F.array_distinct("words")).alias("run", "word"))
+        .selectExpr(
+            "word",
+            "article_id",
+            "coalesce(get(ends, run) - coalesce(get(ends, run - 1), 0), 1L) as occurrences",
+            "article_length",
+            "category",
+            "is_forum",
+            "published_at",
+        )
     )
     return entries.sortWithinPartitions("word")
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labor_signals.functions.arrays import collect_in_order
+
 
 def usable_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
     """The rows whose `embedding` has a direction: the right length, all finite, not all zero."""
@@ -23,5 +25,4 @@ def mean_vectors(vectors: DataFrame, by: str) -> DataFrame:
         .groupBy(by, "axis")
         .agg(F.avg("component").alias("mean"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
-    return means.groupBy(by).agg(in_order.alias("embedding"))
+    return means.groupBy(by).agg(collect_in_order("mean", "axis").alias("embedding"))

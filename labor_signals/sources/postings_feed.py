@@ -7,6 +7,7 @@ number of layouts are read in one pass.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labor_signals.functions.arrays import computed_once
 from labor_signals.functions.parsing import to_day, to_number
 from labor_signals.functions.text import is_empty, strip_space
 from labor_signals.presets import ALL_POSTINGS
@@ -75,7 +76,7 @@ def postings_observations(payloads: DataFrame) -> DataFrame:
     sector = F.upper(strip_space(_cell("sector_at")))
     observations = (
         explode_bodies(bodies, "date_at", "value_at", "sector_at")
-        .withColumn("record", _fields("record"))
+        .withColumn("record", computed_once(_fields("record")))
         .withColumns(
             {
                 "series_id": F.when(F.col("feed") == TOTAL_FEED, ALL_POSTINGS).otherwise(sector),

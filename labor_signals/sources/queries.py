@@ -25,4 +25,4 @@ def _rows_to_stage(spark: SparkSession, data_dir: str, table: Table) -> DataFram
     """A staged file is read by one task, so even a small table is spread over several."""
     rows = read_table(spark, data_dir, table).select(table.data_columns)
     tasks = max(spark.sparkContext.defaultParallelism, 2)
-    return rows if len(rows.inputFiles()) >= tasks else rows.repartition(tasks)
+    return rows if rows.rdd.getNumPartitions() >= tasks else rows.repartition(tasks)

@@ -5,9 +5,13 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,33 +32,59 @@ class Folder:
 
     def subfolders(self, holding: str = "*") -> list[str]:
         """The sorted names of the subfolders that hold a file matching the pattern."""
-        found = self._files.globStatus(self._new_path(self._path, f"*/{holding}"))
-        return sorted({status.getPath().toString().split("/")[-2] for status in found or ()})
+        return sorted({_parent_name(status) for status in self._glob(f"*/{holding}")})
+
+    def last_subfolder(self, holding: str) -> str | None:
+        """The last of `subfolders`, without fetching the others from the JVM."""
+        found = self._glob(f"*/{holding}")
+        return _parent_name(found[-1]) if found else None
 
     def size(self) -> int:
         """The bytes stored under this path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def touch(self, file_name: str) -> None:
-        """Create an empty file in the folder."""
-        self._files.create(self._new_path(self._path, file_name), False).close()
+    def write_file(self, name: str, content: bytes) -> None:
+        """Create a small file in the folder. It appears with all its content or not at all."""
+        draft = self._new_path(self._path, f"{name}.draft")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(content)
+        self._rename(draft, self._new_path(self._path, name))
+
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        with closing(self._files.open(self._new_path(self._path, name))) as stream:
+            return bytes(stream.readAllBytes())
 
     def move_to(self, path: str) -> None:
         """Give the folder a new, unused path on the same file system."""
         target = self._new_path(path)
         self._files.mkdirs(target.getParent())
-        if not self._files.rename(self._path, target):
-            raise OSError(f"could not move {self._path} to {path}")
+        self._rename(self._path, target)
+
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        return self._files.globStatus(self._new_path(self._path, pattern)) or ()
+
+    def _rename(self, source: JavaObject, target: JavaObject) -> None:
+        if not self._files.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+
+
+def _parent_name(status: JavaObject) -> str:
+    return status.getPath().toString().split("/")[-2]
 
 
 @dataclass(frozen=True)
 class Written:
-    """Rows that lie in a Parquet folder of their own, with their number."""
+    """Rows that lie in a Parquet folder of their own."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    count: int
+
+    @cached_property
+    def count(self) -> int:
+        """Their number, which Spark takes from the files' footers."""
+        return self.read().count()
 
     def read(self) -> DataFrame:
         """The written rows."""
@@ -72,11 +102,10 @@ class Written:
         return F.broadcast(self.read()) if self.is_small() else self.read()
 
 
-def write_folder(rows: DataFrame, path: str) -> Written:
-    """Write the rows to a new Parquet folder, counting them in the same pass."""
-    tally = Observation()
-    rows.observe(tally, F.count("*").alias("rows")).write.parquet(path)
-    return Written(rows.sparkSession, path, rows.schema, tally.get["rows"])
+def write_folder(rows: DataFrame, path: str, options: Mapping[str, object] | None = None) -> Written:
+    """Write the rows to a new Parquet folder."""
+    rows.write.options(**options or {}).parquet(path)
+    return Written(rows.sparkSession, path, rows.schema)
 
 
 def materialize(rows: DataFrame, label: str) -> Written:

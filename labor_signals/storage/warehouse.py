@@ -8,12 +8,18 @@ Every write goes to a new folder, and counts once a marker file is in it:
 Spark's own save modes are not enough for jobs that must be safe to stop: `overwrite` loses the
 table if the job dies, and `append` can publish what a killed job left behind. Here nothing is
 ever overwritten or deleted, so a table can be replaced from a query that reads it. One job at a
-time may write a given key.
+time may write a given table.
+
+The marker holds the write's *note*, a small JSON object in which a job records how far it got.
+Rows and progress are thus committed together.
 """
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +28,8 @@ from labor_signals.operators.reshape import union_all
 from labor_signals.sources.tables import RAW_TABLES, read_table, table_path
 from labor_signals.storage.folders import Folder, Written, new_scratch_path, write_folder
 
+Note = dict[str, Any]
+
 _MARKER = "_COMMITTED"
 
 
@@ -29,7 +37,8 @@ class Warehouse:
     """The tables under `root`.
 
     With `seed_dir`, each raw table starts as a writable copy of the one in that folder. The copy
-    costs nothing: the seed's files are read in place, and only added rows go under `root`.
+    costs nothing: the seed's files are read in place, and only added rows go under `root`. The
+    seed must not change afterwards.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
@@ -50,29 +59,29 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The table as it stands now; later writes do not change the returned frame."""
         folders = self.folders(table)
-        parts = []
+        parts = [self._read_folders(table, folders)] if folders else []
         if self._reads_seed(table, folders):
             parts.append(read_table(self.spark, self._seed_dir, RAW_TABLES[table]))
-        if folders:
-            declared = RAW_TABLES.get(table)
-            schema = declared.schema if declared else self._known_schemas.get(folders[-1])
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            parts.append(reader.parquet(*folders))
         if not parts:
             raise LookupError(f"there is no table {table} in {self.root}")
         return union_all(parts)
 
-    def append(self, table: str, rows: DataFrame) -> Written:
+    def read_since(self, table: str, version: int) -> DataFrame:
+        """The rows written after the table had that `version`; all rows if it was replaced since."""
+        newer = [path for path in self.folders(table) if _version(path) > version]
+        return self._read_folders(table, newer) if newer else self.read(table).limit(0)
+
+    def append(self, table: str, rows: DataFrame, note: Note | None = None) -> Written:
         """Add rows to the table, creating it if need be."""
-        return self._write(table, rows, replace=False)
+        return self._write(table, rows, False, note)
 
-    def replace(self, table: str, rows: DataFrame) -> Written:
+    def replace(self, table: str, rows: DataFrame, note: Note | None = None) -> Written:
         """Make these rows the whole table. Readers see the old rows until the write is complete."""
-        return self._write(table, rows, replace=True)
+        return self._write(table, rows, True, note)
 
     def compact(self, table: str) -> Written:
         """Rewrite a table that many small appends built into evenly sized files."""
-        return self.replace(table, self.read(table).hint("rebalance"))
+        return self.replace(table, self.read(table).hint("rebalance"), self.last_note(table))
 
     def stage(self, rows: DataFrame, piece: Column) -> dict[str, str]:
         """Write the rows in one job as pieces to append one by one; return each piece's path."""
@@ -82,53 +91,73 @@ class Warehouse:
         names = Folder(self.spark, path).subfolders()
         return {name.removeprefix("piece="): f"{path}/{name}" for name in names}
 
-    def append_staged(self, table: str, staged_path: str) -> None:
-        """Add a piece from `stage` to the table without writing its rows again."""
-        with self.new_folder(table) as path:
-            Folder(self.spark, staged_path).move_to(path)
+    def append_staged(self, table: str, staged_path: str | None, note: Note) -> None:
+        """Add a piece from `stage` without writing its rows again; with None, only the note."""
+        with self.new_folder(table, note=note) as path:
+            if staged_path is not None:
+                Folder(self.spark, staged_path).move_to(path)
 
     @contextmanager
-    def new_folder(self, table: str, replace: bool = False) -> Iterator[str]:
+    def new_folder(self, table: str, replace: bool = False, note: Note | None = None) -> Iterator[str]:
         """An unused path that becomes part of the table if the block ends without an error."""
         kind = "full" if replace else "more"
         path = f"{self.root}/{table}/{self.version(table) + 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         yield path
-        Folder(self.spark, path).touch(_MARKER)
+        Folder(self.spark, path).write_file(_MARKER, json.dumps(note or {}).encode())
 
     def folders(self, table: str) -> list[str]:
         """The paths that make up the table now, oldest first. Its other folders are obsolete."""
-        names = self._committed(table)
-        start = max((at for at, name in enumerate(names) if _replaces(name)), default=0)
-        return [f"{self.root}/{table}/{name}" for name in names[start:]]
+        paths = [f"{self.root}/{table}/{name}" for name in self._home(table).subfolders(_MARKER)]
+        start = max((at for at, path in enumerate(paths) if _replaces(path)), default=0)
+        return paths[start:]
 
     def version(self, table: str) -> int:
         """A number that grows with every completed write; 0 before the first."""
-        return max((int(name.split("-")[0]) for name in self._committed(table)), default=0)
+        last = self._home(table).last_subfolder(_MARKER)
+        return _version(last) if last else 0
+
+    def notes(self, table: str) -> list[Note]:
+        """The notes of all writes to the table, oldest first."""
+        home = self._home(table)
+        return [json.loads(home.read_file(f"{name}/{_MARKER}")) for name in home.subfolders(_MARKER)]
+
+    def last_note(self, table: str) -> Note:
+        """The note of the last write to the table; empty if there is none."""
+        home = self._home(table)
+        last = home.last_subfolder(_MARKER)
+        return json.loads(home.read_file(f"{last}/{_MARKER}")) if last else {}
 
     def is_larger_than(self, table: str, limit: int) -> bool:
         """Whether the table's files take more than `limit` bytes."""
         paths = self.folders(table)
         if self._reads_seed(table, paths):
             paths.insert(0, table_path(self._seed_dir, table))
-        for path in paths:
-            limit -= Folder(self.spark, path).size()
-            if limit < 0:
-                return True
-        return False
-
-    def _write(self, table: str, rows: DataFrame, replace: bool) -> Written:
-        with self.new_folder(table, replace) as path:
+        sizes = (Folder(self.spark, path).size() for path in paths)
+        return any(total > limit for total in accumulate(sizes))
+
+    def _write(self, table: str, rows: DataFrame, replace: bool, note: Note | None) -> Written:
+        with self.new_folder(table, replace, note) as path:
             written = write_folder(rows, path)
             self._known_schemas[path] = written.schema
         return written
 
-    def _committed(self, table: str) -> list[str]:
-        return Folder(self.spark, f"{self.root}/{table}").subfolders(holding=_MARKER)
+    def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        declared = RAW_TABLES.get(table)
+        schema = declared.schema if declared else self._known_schemas.get(folders[-1])
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*folders)
+
+    def _home(self, table: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{table}")
 
     def _reads_seed(self, table: str, folders: list[str]) -> bool:
-        replaced = bool(folders) and _replaces(folders[0].rsplit("/", 1)[1])
+        replaced = bool(folders) and _replaces(folders[0])
         return self._seed_dir is not None and table in RAW_TABLES and not replaced
 
 
-def _replaces(folder_name: str) -> bool:
-    return folder_name.split("-")[1] == "full"
+def _version(path: str) -> int:
+    return int(path.rpartition("/")[2].split("-")[0])
+
+
+def _replaces(path: str) -> bool:
+    return path.rpartition("/")[2].split("-")[1] == "full"

@@ -73,7 +73,7 @@ def test_the_recent_window_applies_before_a_winner_is_picked(spark, tmp_path):
     assert rows_of(inserted, "feed", "full_text") == [("news", "2026-05-31T00:00:00Z")]
 
 
-@pytest.mark.parametrize("commits_before_stop", [0, 1, 4])
+@pytest.mark.parametrize("commits_before_stop", [0, 1, 2, 3])
 def test_a_stopped_backfill_resumes_to_the_same_end(spark, tmp_path, monkeypatch, commits_before_stop):
     seen = [("a", "0110"), ("b", "0131"), ("a", "0301"), ("c", "0302"), ("d", "0303"), ("e", "0420")]
     articles = [{"url": url, "title": url, "seendate": f"2024{day}T000000Z"} for url, day in seen]
@@ -89,10 +89,10 @@ def test_a_stopped_backfill_resumes_to_the_same_end(spark, tmp_path, monkeypatch
     stopping = Warehouse.scratch(spark, data_dir)
     commit, allowed = stopping.append_staged, iter(range(commits_before_stop))
 
-    def commit_until_stopped(*arguments):
+    def commit_until_stopped(*arguments, note):
         if next(allowed, None) is None:
             raise InterruptedError
-        commit(*arguments)
+        commit(*arguments, note)
 
     monkeypatch.setattr(stopping, "append_staged", commit_until_stopped)
     with pytest.raises(InterruptedError):

@@ -1,14 +1,16 @@
 import re
 from collections import defaultdict
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from labor_signals.marts import expected_sql, inputs, news, queries, themes
 from labor_signals.marts.build import ARTICLE_MARTS, Settings, build_marts
+from labor_signals.sources.tables import HEADLINES
 from labor_signals.storage.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, headline, rows_of, words_in, write_data_dir
+from tests.support import assert_matches_sql, assert_rows, headline, rows_of, table_frame, words_in, write_data_dir
 
 # For each mart: its query, its SQL, and the columns that have no fixed value.
 MARTS = {
@@ -115,6 +117,25 @@ def test_whole_word_matching_keeps_tripods_out_of_the_listing_news(spark, tmp_pa
     assert rows_of(news.listing_articles(articles, whole_words=True), "article_id") == [("2",)]
 
 
+def test_a_run_reads_only_the_headlines_that_came_after_the_last_one(spark, warehouse):
+    def load(*rows):
+        return warehouse.append(HEADLINES.name, table_frame(spark, HEADLINES, rows))
+
+    def run(**settings):
+        added = build_marts(warehouse, ARTICLE_MARTS, Settings(**settings))
+        return [rows.count for rows in added.values()]
+
+    first_load = load(headline(1, "Rain"), headline(2, "IPO", published="2019-06-01"))
+    assert run() == [1, 1, 0]
+    assert run(start=date(2019, 1, 1)) == [1, 1, 1]
+
+    # The files are corrupted on purpose: a run that opened them again would fail.
+    for path in Path(first_load.path).glob("*.parquet"):
+        path.write_bytes(b"made-up junk")
+    load(headline(1, "IPO after all", loaded="2026-02-01"), headline(3, "IPO"))
+    assert run(start=date(2019, 1, 1)) == [1, 1, 1]
+
+
 @pytest.mark.parametrize("fill_missing", [True, False])
 def test_a_month_with_only_weekly_claims_reports_no_invented_figure(spark, tmp_path, fill_missing):
     claims = [{"series_id": "ICSA", "observation_date": date(2024, 3, 9), "value": 210.0}]
