@@ -102,7 +102,8 @@ JOIN (VALUES ('JTS000000000000000JOL', 'Job openings'), ('JTS000000000000000HIL'
 WHERE year >= 2020"""
 
 WEEKLY_LAYOFFS = f"""
-SELECT date_trunc('week', laid_off_date)::DATE AS week_start, sum(laid_off_count)::BIGINT AS laid_off
+SELECT date_trunc('week', laid_off_date)::DATE AS week_start,
+       sum(laid_off_count)::BIGINT AS laid_off
 FROM ({marts.LAYOFFS_CLEAN}) GROUP BY 1"""
 
 TOP_LAYOFF_GROUPS = f"""
@@ -185,11 +186,45 @@ base AS (FROM daily QUALIFY observation_date = min(observation_date) OVER ())
 SELECT daily.*, (daily.close_val / nullif(base.close_val, 0) - 1) * 100 AS change_pct
 FROM daily LEFT JOIN base USING (ticker)"""
 
+WATCHLIST_PRICE_CHANGES = f"""
+SELECT * FROM (
+    PIVOT (FROM ({NORMALIZED_PRICES})
+           WHERE ticker IN ('^GSPC', 'QQQ', 'MSFT', 'GOOGL', 'AMZN', 'META', 'NVDA', 'TSLA'))
+    ON ticker IN ('^GSPC' AS sp500, 'QQQ' AS qqq, 'MSFT' AS msft, 'GOOGL' AS googl, 'AMZN' AS amzn,
+                  'META' AS meta, 'NVDA' AS nvda, 'TSLA' AS tsla)
+    USING max(change_pct) GROUP BY observation_date)"""
+
+WEEKLY_JOBLESS_CLAIMS = """
+SELECT observation_date, first(value ORDER BY loaded_at) AS initial_claims
+FROM raw_fred_series WHERE series_id = 'ICSA' AND observation_date >= '2020-01-01' GROUP BY ALL"""
+
+SERIES_COVERAGE = """
+SELECT table_name, count(DISTINCT series) AS series_count, min(day) AS first_date,
+       max(day) AS last_date,
+       if(first_date < '2020-01-01', DATE '2020-01-01', first_date) AS default_start
+FROM unnest(['raw_bls_jolts', 'raw_bls_cps', 'raw_fred_series', 'raw_job_postings',
+             'raw_stock_prices']) AS tables(table_name)
+LEFT JOIN (
+    SELECT 'raw_bls_jolts', series_id, try_strptime(year || period, '%YM%m')::DATE
+    FROM raw_bls_jolts
+    UNION SELECT 'raw_bls_cps', series_id, try_strptime(year || period, '%YM%m')::DATE
+    FROM raw_bls_cps
+    UNION SELECT 'raw_fred_series', series_id, observation_date FROM raw_fred_series
+    UNION SELECT 'raw_job_postings', series_id, observation_date FROM raw_job_postings
+    UNION SELECT 'raw_stock_prices', ticker, observation_date FROM raw_stock_prices
+) AS dated(source, series, day) ON source = table_name AND series IS NOT NULL AND day IS NOT NULL
+GROUP BY table_name"""
+
+REPORTING_MONTHS_NEWEST_FIRST = f"""
+SELECT month, (row_number() OVER (ORDER BY month DESC))::INT AS position
+FROM ({marts.REPORTING_MONTHS})"""
+
 SERIES_YEARLY_CHANGE = """
 SELECT *, (value / nullif(lag(value, 12) OVER (PARTITION BY series_id ORDER BY month), 0) - 1) * 100
           AS yoy_pct
 FROM (SELECT series_id, date_trunc('month', observation_date)::DATE AS month, avg(value) AS value
-      FROM raw_fred_series WHERE value IS NOT NULL AND observation_date >= '2019-01-01' GROUP BY ALL)
+      FROM raw_fred_series WHERE value IS NOT NULL AND observation_date >= '2019-01-01'
+      GROUP BY ALL)
 QUALIFY month >= '2020-01-01'"""
 
 SERIES_SPIKES = """

@@ -26,7 +26,7 @@ def with_spikes(
     min_headlines: int = MIN_MONTHLY_HEADLINES,
     rule: SpikeRule = SpikeRule(),
 ) -> DataFrame:
-    """Add `spike_baseline` and `is_spike`. A thin month is never a spike, but feeds the baseline."""
+    """Add `spike_baseline` and `is_spike`. A thin month is no spike, but feeds the baseline."""
     flagged = flag_spikes(monthly_fear, "fear_share_pct", "month", by, rule)
     trusted = F.col("is_spike") & (F.col("headline_count") >= min_headlines)
     return flagged.withColumn("is_spike", trusted).withColumnRenamed("baseline", "spike_baseline")
@@ -49,7 +49,9 @@ def beside_layoffs(overall: DataFrame, events: DataFrame) -> DataFrame:
 def annotated_spikes(overall: DataFrame, themes: DataFrame) -> DataFrame:
     """The spike months, newest first, each with the start of its theme summary."""
     spikes = with_spikes(overall).where("is_spike")
-    excerpts = themes.select("month", F.substring("theme_summary", 1, EXCERPT_CHARS).alias("theme_excerpt"))
+    excerpts = themes.select(
+        "month", F.substring("theme_summary", 1, EXCERPT_CHARS).alias("theme_excerpt")
+    )
     return number_newest_first(spikes.join(excerpts, "month", "left")).select(
         "month", "position", "headline_count", "fear_share_pct", "spike_baseline", "theme_excerpt"
     )
@@ -57,7 +59,9 @@ def annotated_spikes(overall: DataFrame, themes: DataFrame) -> DataFrame:
 
 def share_by_source(fear_index: DataFrame) -> DataFrame:
     """The monthly fear share of each source group under a readable name, and of all pooled."""
-    series = F.array(relabel("source_group", _SOURCE_GROUP_NAMES, keep_unmapped=True), F.lit("All sources"))
+    series = F.array(
+        relabel("source_group", _SOURCE_GROUP_NAMES, keep_unmapped=True), F.lit("All sources")
+    )
     named = fear_index.withColumn("series", F.explode(series))
     return pool_fear(named, ["month", "series"]).select(
         "month", "series", "headline_count", "fear_share_pct"

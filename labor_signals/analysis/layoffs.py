@@ -45,8 +45,10 @@ def trend_comparison(panel: DataFrame) -> DataFrame:
 
 
 def control_correlations(macro: DataFrame, events: DataFrame) -> DataFrame:
-    """How tech layoffs move with each control measure. Every measure has a row, even without data."""
-    months = macro.join(monthly_tech_layoffs(events), "month", "left").fillna({"fyi_tech_layoffs": 0})
+    """How tech layoffs move with each control measure. Each has a row, even without data."""
+    months = macro.join(monthly_tech_layoffs(events), "month", "left").fillna(
+        {"fyi_tech_layoffs": 0}
+    )
     results = [
         F.struct(
             F.lit(measure).alias("measure"),
@@ -91,7 +93,9 @@ def turnover_cycle(staged_turnover: DataFrame) -> DataFrame:
 
 def weekly_totals(events: DataFrame) -> DataFrame:
     """The persons laid off in each week, from Monday, that has events."""
-    return period_totals(events, "laid_off_date", "laid_off_count", "week").toDF("week_start", "laid_off")
+    return period_totals(events, "laid_off_date", "laid_off_count", "week").toDF(
+        "week_start", "laid_off"
+    )
 
 
 def top_groups(events: DataFrame, k: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The economic backdrop: headline figures, markets, and signs of displacement in the macro panel."""
+"""The economic backdrop: headline figures, markets, and signs of displacement."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,10 @@ from labor_signals.operators.timeseries import rebase_together
 
 # For each chart, its series and the panel columns behind them.
 _DISPLACEMENT_CHARTS = {
-    "postings": {"All postings": "postings_total_idx", "Software development": "postings_software_idx"},
+    "postings": {
+        "All postings": "postings_total_idx",
+        "Software development": "postings_software_idx",
+    },
     "unemployment": {"Overall": "unemployment_rate", "Ages 20-24": "youth_unemployment_rate"},
 }
 
@@ -23,7 +26,11 @@ def headline_figures(raw_series: DataFrame, labour: DataFrame, odds: DataFrame)
     Each has its own date, since the weekly claims and the odds run ahead of the monthly figures.
     """
     claims = latest_readings(raw_series.where(F.col("series_id") == presets.JOBLESS_CLAIMS))
-    claims_columns = {"claims_date": "observation_date", "latest_claims": "value", "claims_change": "change"}
+    claims_columns = {
+        "claims_date": "observation_date",
+        "latest_claims": "value",
+        "claims_change": "change",
+    }
     labour_columns = {"unemployment_month": "month", "unemployment_rate": "unemployment_rate"}
     odds_columns = {"recession_month": "month", "recession_probability": "avg_probability"}
     return side_by_side(
@@ -34,7 +41,7 @@ def headline_figures(raw_series: DataFrame, labour: DataFrame, odds: DataFrame)
 
 
 def last_published(macro: DataFrame) -> DataFrame:
-    """One row: the readings of the last month with an inflation figure, and the last market return."""
+    """One row: the readings of the last month with inflation, and the last market return."""
     inflation = {name: name for name in ("cpi_yoy_pct", "core_cpi_yoy_pct", "fed_funds_rate")}
     market = {"market_month": "month", "sp500_return_pct": "sp500_return_pct"}
     return macro.agg(
@@ -44,13 +51,13 @@ def last_published(macro: DataFrame) -> DataFrame:
 
 
 def market_against_tech(macro: DataFrame) -> DataFrame:
-    """The cumulative returns of the whole market and the tech index since their first common month."""
+    """Cumulative returns of the market and the tech index since their first common month."""
     changes = {"sp500_change_pct": "sp500_close", "qqq_change_pct": "qqq_close"}
     return rebase_together(macro, "month", changes)
 
 
 def displacement_signals(macro: DataFrame) -> DataFrame:
-    """Software against all postings, and youth against all unemployment, as named monthly series."""
+    """Software against all postings, and youth against all unemployment, as named series."""
     columns, chart_of = {}, {}
     for chart, named in _DISPLACEMENT_CHARTS.items():
         columns |= {name: F.col(column) for name, column in named.items()}

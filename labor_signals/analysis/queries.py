@@ -1,7 +1,7 @@
 """The analyses as lazy queries over a data folder.
 
 Each computes just the part of the marts that it needs, and stores nothing. Where `first` and
-`last` are offered, they are an inclusive range of months, open by default.
+`last` are offered, they are an inclusive range of dates; a month is dated by its first day.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from labor_signals import presets
 from labor_signals.analysis import fear, headlines, layoffs, macro, series
-from labor_signals.functions.dates import within_days
+from labor_signals.functions.dates import coded_month, within_days
 from labor_signals.marts import digests, economy, inputs, news
 from labor_signals.marts.inputs import read_articles, read_events, read_headlines, read_view
 from labor_signals.marts.layoffs import monthly_tech_layoffs
+from labor_signals.operators.ranking import number_newest_first
 from labor_signals.operators.reshape import align_on_spine, union_labelled
-from labor_signals.sources.tables import FRED, POSTINGS, PRICES, read_table
+from labor_signals.sources.tables import CPS, FRED, JOLTS, POSTINGS, PRICES, read_table
 
 
 def fear_vs_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,9 @@ def fear_vs_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fear_spikes_annotated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which fear jumped above its trailing baseline, with what the news was about."""
-    return fear.annotated_spikes(_fear(spark, data_dir, "month"), inputs.read_themes(spark, data_dir))
+    return fear.annotated_spikes(
+        _fear(spark, data_dir, "month"), inputs.read_themes(spark, data_dir)
+    )
 
 
 def outlet_fear_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +96,10 @@ def series_layoff_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layoffs_by_industry(
-    spark: SparkSession, data_dir: str, first: date = presets.ANALYSIS_START, last: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first: date = presets.ANALYSIS_START,
+    last: date | None = None,
 ) -> DataFrame:
     """Official monthly layoffs of three industries side by side."""
     turnover = read_view(spark, data_dir, "stg_bls_jolts")
@@ -101,7 +107,10 @@ def layoffs_by_industry(
 
 
 def hiring_firing_cycle(
-    spark: SparkSession, data_dir: str, first: date = presets.ANALYSIS_START, last: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first: date = presets.ANALYSIS_START,
+    last: date | None = None,
 ) -> DataFrame:
     """Monthly openings, hires, quits and layoffs of the whole economy under readable names."""
     turnover = read_view(spark, data_dir, "stg_bls_jolts")
@@ -162,6 +171,12 @@ def market_odds_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return macro.odds_by_category(inputs.read_odds(spark, data_dir))
 
 
+def reporting_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that have a digest, newest first, for a reader to pick from."""
+    spine = economy.labour_spine(read_view(spark, data_dir, "stg_fred_series"))
+    return number_newest_first(spine.select("month"))
+
+
 def digest_by_month(spark: SparkSession, data_dir: str, month: date | None = None) -> DataFrame:
     """Both narratives and the key figures of every reporting month, or of the one given."""
     integrated = digests.integrated_digest(inputs.read_integrated_figures(spark, data_dir))
@@ -176,9 +191,37 @@ def normalized_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.normalized_prices(read_table(spark, data_dir, PRICES))
 
 
+def watchlist_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two indexes and six AI-exposed stocks side by side, as changes from the first day."""
+    return series.watchlist_side_by_side(normalized_stock_prices(spark, data_dir))
+
+
+def jobless_claims_trend(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = presets.ANALYSIS_START,
+    last: date | None = None,
+) -> DataFrame:
+    """Weekly initial jobless claims, the earliest official sign of rising layoffs."""
+    claims = read_table(spark, data_dir, FRED).where(F.col("series_id") == presets.JOBLESS_CLAIMS)
+    weeks = series.first_readings(claims).where(within_days("observation_date", first, last))
+    return weeks.select("observation_date", F.col("value").alias("initial_claims"))
+
+
+def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many series each table holds, the dates they span, and the default start of a chart."""
+    spans = {}
+    for table in (JOLTS, CPS, FRED, POSTINGS, PRICES):
+        day = coded_month("year", "period") if "period" in table.key else "observation_date"
+        spans[table.name] = series.coverage(read_table(spark, data_dir, table), table.key[0], day)
+    return union_labelled(spans, "table_name")
+
+
 def series_monthly_yoy(spark: SparkSession, data_dir: str, by_calendar: bool = False) -> DataFrame:
     """Every economic series resampled to months, with its change over twelve rows or months."""
-    return series.monthly_with_yearly_change(read_table(spark, data_dir, FRED), by_calendar=by_calendar)
+    return series.monthly_with_yearly_change(
+        read_table(spark, data_dir, FRED), by_calendar=by_calendar
+    )
 
 
 def series_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,9 +246,11 @@ def series_event_markers(
 
 
 def topic_filter(
-    spark: SparkSession, data_dir: str, topics: Mapping[str, Sequence[Sequence[str]]] = presets.TOPICS
+    spark: SparkSession, data_dir: str, topics: Mapping[
+        str, Sequence[Sequence[str]]
+    ] = presets.TOPICS
 ) -> DataFrame:
-    """The topical corpus: all stored headlines matched against boolean queries of words and phrases."""
+    """The topical corpus: the headlines that match boolean queries of words and phrases."""
     return headlines.by_topic(read_headlines(spark, data_dir), topics)
 
 
@@ -239,7 +284,9 @@ def _fear(spark: SparkSession, data_dir: str, *by: Column | str) -> DataFrame:
     return news.count_fear(signals, by)
 
 
-def _layoff_panel(spark: SparkSession, data_dir: str, first: date | None, last: date | None) -> DataFrame:
+def _layoff_panel(
+    spark: SparkSession, data_dir: str, first: date | None, last: date | None
+) -> DataFrame:
     figures = digests.layoff_figures(
         read_view(spark, data_dir, "stg_fred_series"),
         read_view(spark, data_dir, "stg_bls_jolts"),

@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.functions.dates import within_days
 from labor_signals.marts.economy import monthly_means_with_base_year
 from labor_signals.operators import timeseries
 from labor_signals.operators.dedup import earliest_loaded
-from labor_signals.presets import ANALYSIS_START
+from labor_signals.operators.reshape import pivot
+from labor_signals.presets import ANALYSIS_START, WATCHLIST
 
 _OBSERVATION_KEY = ("series_id", "observation_date")
 
@@ -26,16 +27,19 @@ def monthly_with_yearly_change(
 
 def spikes(raw_series: DataFrame, rule: timeseries.SpikeRule = timeseries.SpikeRule()) -> DataFrame:
     """The observations that jump above their series' trailing baseline."""
-    observations = earliest_loaded(
-        raw_series.dropna(subset=["observation_date", "value"]), _OBSERVATION_KEY
-    )
+    observations = first_readings(raw_series.dropna(subset="value"))
     flagged = timeseries.flag_spikes(observations, "value", "observation_date", ["series_id"], rule)
     return flagged.where("is_spike").drop("is_spike")
 
 
+def first_readings(raw_series: DataFrame) -> DataFrame:
+    """One value per series and date: the earliest-loaded, even a null one."""
+    return earliest_loaded(raw_series.dropna(subset="observation_date"), _OBSERVATION_KEY)
+
+
 def latest_readings(raw_series: DataFrame) -> DataFrame:
-    """Each series' latest observation, even a null one, with its change from the one before."""
-    observations = earliest_loaded(raw_series.dropna(subset="observation_date"), _OBSERVATION_KEY)
+    """Each series' latest observation, with its change from the one before."""
+    observations = first_readings(raw_series)
     return timeseries.latest_with_change(observations, ["series_id"], "observation_date", "value")
 
 
@@ -58,3 +62,18 @@ def normalized_prices(raw_prices: DataFrame) -> DataFrame:
     daily = closes.groupBy("ticker", "observation_date").agg(F.avg("close_val").alias("close_val"))
     change = timeseries.change_since(first_day, ["ticker"], "observation_date", "close_val")
     return daily.withColumn("change_pct", change)
+
+
+def watchlist_side_by_side(normalized: DataFrame) -> DataFrame:
+    """The `normalized_prices` of the watched tickers, with a row per day and a column each."""
+    watched = normalized.where(F.col("ticker").isin(*WATCHLIST.values()))
+    return pivot(watched, "observation_date", "ticker", "change_pct", WATCHLIST)
+
+
+def coverage(observations: DataFrame, series: str, day: Column | str) -> DataFrame:
+    """One row: how many series have dated rows, their span, and where charts of them start."""
+    dated = observations.select(series, F.to_date(day).alias("day")).dropna()
+    span = dated.agg(F.count_distinct(series).alias("series_count"), *timeseries.extent("day"))
+    too_early = F.col("first_date") < ANALYSIS_START
+    start = F.when(too_early, ANALYSIS_START).otherwise(F.col("first_date"))
+    return span.withColumn("default_start", start)

@@ -49,7 +49,9 @@ def leading_day(text: Column | str) -> Column:
 
 def iso_time_to_utc(text: Column | str) -> Column:
     """An ISO 8601 time in UTC, which is assumed where it has no offset."""
-    local, sign, hours, minutes = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3, 4))
+    local, sign, hours, minutes = (
+        F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3, 4)
+    )
 
     def signed(digits: Column) -> Column:
         return F.concat(sign, F.lit("0"), digits).cast("int")

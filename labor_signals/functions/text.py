@@ -76,7 +76,7 @@ def has_term_of_each(lowered: Column, groups: Iterable[Sequence[str]]) -> Column
 
 
 def first_match(lowered: Column, rules: Mapping[str, Iterable[str]], default: str) -> Column:
-    """The first label with a keyword in the text; `default` if there is none or the text is null."""
+    """The first label with a keyword in the text; else, and for null, the `default`."""
     labels = [F.when(contains_any(lowered, keywords), label) for label, keywords in rules.items()]
     return F.coalesce(*labels, F.lit(default))
 

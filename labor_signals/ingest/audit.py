@@ -16,7 +16,7 @@ QUARANTINE_TABLE = "payload_quarantine"
 
 
 def unusable_payloads(payloads: DataFrame) -> DataFrame:
-    """The responses that no load can use at all, each once, with the first `reason` that applies."""
+    """The responses that no load can use, each once, with the first `reason` that applies."""
     feed = F.col("feed")
     reason = (
         F.when(~feed.isin(*JSON_FEEDS, *CSV_FEEDS), "unknown_feed")
@@ -37,7 +37,7 @@ def unusable_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def reject_counts(loads: Sequence[Load]) -> DataFrame:
-    """Per feed and reason: how many bodies or records the loads reject, and from how many responses.
+    """Per feed and reason: the rejected bodies or records, and how many responses had any.
 
     A response that was delivered twice counts once.
     """
@@ -52,7 +52,7 @@ def reject_counts(loads: Sequence[Load]) -> DataFrame:
 
 
 def audit_series_load(load: Load, stored: DataFrame) -> DataFrame:
-    """Per month of a pending load of dated series: its keys, how many are new, and what they span."""
+    """Per month of a pending load of dated series: its keys, how many are new, and their span."""
     series, day = load.table.key
     sightings = union_all(
         rows.select(series, day, F.lit(is_pending).alias("is_pending"))

@@ -79,7 +79,9 @@ class NewsBackfill:
 
     def report(self) -> DataFrame:
         """Per finished month: its `unique_articles`, how many were `inserted`, and the total."""
-        months = self._warehouse.spark.createDataFrame(pa.Table.from_pylist(self._progress(), _PROGRESS))
+        months = self._warehouse.spark.createDataFrame(
+            pa.Table.from_pylist(self._progress(), _PROGRESS)
+        )
         so_far = F.sum("inserted").over(Window.orderBy("month"))
         return months.withColumns({"month": F.to_date("month"), "total_inserted": so_far})
 

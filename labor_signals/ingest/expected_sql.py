@@ -112,7 +112,8 @@ _HISTORY_ORDER = "date_trunc('month', published_at), feed, payload_id, n"
 def _new_headlines(order: str, records: str) -> str:
     return f"""
     SELECT * EXCLUDE (feed, payload_id, n)
-    FROM ({_first_per("article_id", order, records)}) ANTI JOIN raw_news_headlines USING (article_id)"""
+    FROM ({_first_per("article_id", order, records)})
+    ANTI JOIN raw_news_headlines USING (article_id)"""
 
 
 NEW_FRESH_HEADLINES = _new_headlines("payload_id, n", _NEWS_RECORDS)
@@ -207,7 +208,8 @@ WHERE series_id <> '' AND observation_date IS NOT NULL AND value IS NOT NULL
 GROUP BY ALL"""
 
 NEW_POSTINGS = f"""
-SELECT * FROM ({_POSTINGS_WINNERS}) ANTI JOIN raw_job_postings USING (series_id, observation_date)"""
+SELECT * FROM ({_POSTINGS_WINNERS})
+ANTI JOIN raw_job_postings USING (series_id, observation_date)"""
 
 _MARKET_OUTCOMES = f"""
 SELECT market_id, question, outcome, {_number("price")} AS probability, volume, liquidity, end_date,

@@ -89,7 +89,7 @@ def utc_now() -> datetime:
 
 
 def stamp(winners: DataFrame, table: tables.Table, record_feed: bool = False) -> DataFrame:
-    """The winners in the table's columns, with now as their load time. What a feed lacks is null."""
+    """The winners in the table's columns, stamped as loaded now. What a feed lacks is null."""
     types = {**table.types, "feed": "string"} if record_feed else table.types
     return conform(winners.withColumn("loaded_at", F.lit(utc_now().isoformat())), types)
 

@@ -133,7 +133,7 @@ def payload_rejects(
 
 
 def feed_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what the loads would reject per feed and reason, to notice a feed changing its format."""
+    """Count what the loads would reject per feed and reason, to notice a changed format."""
     payloads = read_table(spark, data_dir, PAYLOADS)
     every_load = (
         loads.turnover_series,

@@ -136,7 +136,9 @@ def build_mart(warehouse: Warehouse, name: str, settings: Settings = Settings())
     mart = MARTS[name]
     if mart.enrich is not None:
         return _extend_mart(warehouse, name, settings)
-    inputs = [_as_input(source, warehouse.read(_table_of(source)), settings) for source in mart.reads]
+    inputs = [
+        _as_input(source, warehouse.read(_table_of(source)), settings) for source in mart.reads
+    ]
     options = {setting: getattr(settings, setting) for setting in mart.uses}
     return warehouse.replace(name, mart.query(*inputs, **options))
 

@@ -12,7 +12,6 @@ from labor_signals.marts.layoffs import monthly_official_layoffs, monthly_tech_l
 from labor_signals.marts.markets import ticker_columns
 from labor_signals.models.generation import Writer
 from labor_signals.operators.reshape import align_on_spine, pivot
-from labor_signals.presets import TECH_INDEX
 
 # The figures that the integrated digest publishes as 0 where they are missing.
 _ZERO_IF_MISSING = (
@@ -22,7 +21,6 @@ _ZERO_IF_MISSING = (
     "ipo_headline_count",
     "ipo_flag_count",
 )
-_TECH_TICKERS = {"qqq": TECH_INDEX, "msft": "MSFT", "googl": "GOOGL"}
 _ODDS_COLUMNS = {
     "recession_probability": "recession",
     "unemployment_market_probability": "unemployment",
@@ -31,7 +29,9 @@ _ODDS_COLUMNS = {
 }
 
 
-def economic_figures(staged_series: DataFrame, staged_turnover: DataFrame, themes: DataFrame) -> DataFrame:
+def economic_figures(
+    staged_series: DataFrame, staged_turnover: DataFrame, themes: DataFrame
+) -> DataFrame:
     """Each reporting month's labour figures beside its news themes and counts."""
     official = monthly_official_layoffs(staged_turnover).selectExpr(
         "month", "bls_total_layoffs_k as total_layoffs_k"
@@ -51,7 +51,9 @@ def economic_narrative(writer: Writer | None) -> Column:
     return writer.complete(prompts.render(prompts.ECONOMIC_PROMPT))
 
 
-def layoff_figures(staged_series: DataFrame, staged_turnover: DataFrame, events: DataFrame) -> DataFrame:
+def layoff_figures(
+    staged_series: DataFrame, staged_turnover: DataFrame, events: DataFrame
+) -> DataFrame:
     """Each reporting month's labour figures with economy-wide and tech layoffs."""
     layoffs = [monthly_official_layoffs(staged_turnover), monthly_tech_layoffs(events)]
     return align_on_spine(labour_spine(staged_series), layoffs)
@@ -67,7 +69,7 @@ def integrated_figures(
 ) -> DataFrame:
     """The `layoff_figures` with tech stocks, listing news and betting odds."""
     layoffs = layoff_figures(staged_series, staged_turnover, events)
-    stocks = ticker_columns(performance, _TECH_TICKERS, "return")
+    stocks = ticker_columns(performance, ["qqq", "msft", "googl"], "return")
     bets = pivot(odds, "month", "market_category", "avg_probability", _ODDS_COLUMNS)
     return align_on_spine(layoffs, [stocks, listing_sentiment, bets])
 

@@ -49,7 +49,7 @@ def monthly_means_with_base_year(raw_series: DataFrame, start: date) -> DataFram
 
 
 def macro_spine(raw_series: DataFrame, start: date = presets.ANALYSIS_START) -> DataFrame:
-    """Employment, the policy rate and inflation, for the months in which any of them has a value."""
+    """Employment, the policy rate and inflation, for the months that have any of them."""
     chosen = raw_series.where(F.col("series_id").isin(*_SPINE_SERIES.values()))
     means = monthly_means_with_base_year(chosen, start)
     inflation = {f"{index}_yoy_pct": yearly_change(index) for index in ("cpi", "core_cpi")}
@@ -81,8 +81,7 @@ def postings_indexes(staged_postings: DataFrame) -> DataFrame:
 
 def stock_indexes(performance: DataFrame) -> DataFrame:
     """The monthly close and return of the whole market and of the tech index."""
-    indexes = {"sp500": presets.MARKET_INDEX, "qqq": presets.TECH_INDEX}
-    return ticker_columns(performance, indexes, "return_pct")
+    return ticker_columns(performance, ["sp500", "qqq"], "return_pct")
 
 
 def macro_panel(

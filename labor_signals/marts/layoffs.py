@@ -25,8 +25,10 @@ def monthly_tech_layoffs(events: DataFrame) -> DataFrame:
 
 
 def monthly_official_layoffs(staged_turnover: DataFrame) -> DataFrame:
-    """Layoffs in the whole economy: in thousands as published, and in persons like the tech count."""
+    """Layoffs in the whole economy: in thousands as published, and in persons."""
     total = staged_turnover.where(F.col("series_id") == TOTAL_LAYOFFS)
     return total.groupBy(F.col("month_date").alias("month")).agg(
-        F.max("value").alias("bls_total_layoffs_k"), (F.max("value") * 1000).alias("bls_total_layoffs")
+        F.max("value").alias("bls_total_layoffs_k"), (F.max("value") * 1000).alias(
+            "bls_total_layoffs"
+        )
     )

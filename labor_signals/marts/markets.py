@@ -1,6 +1,6 @@
 """Market marts: monthly stock performance and prediction-market odds."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labor_signals.operators.dedup import first_per_key
 from labor_signals.operators.reshape import pivot_measures
 from labor_signals.operators.timeseries import first_and_last
+from labor_signals.presets import WATCHLIST
 
 _OUTCOME_COLUMNS = ("market_category", "snapshot_date", "outcome", "probability", "volume")
 
@@ -26,13 +27,13 @@ def monthly_performance(staged_prices: DataFrame) -> DataFrame:
     )
 
 
-def ticker_columns(performance: DataFrame, tickers: Mapping[str, str], return_suffix: str) -> DataFrame:
-    """One row per month with `<name>_close` and `<name>_<return_suffix>` for each named ticker."""
+def ticker_columns(performance: DataFrame, names: Sequence[str], return_suffix: str) -> DataFrame:
+    """One row per month with `<name>_close` and `<name>_<return_suffix>` for watchlist names."""
     columns = {}
-    for name, ticker in tickers.items():
-        columns[f"{name}_close"] = (ticker, "close_val")
-        columns[f"{name}_{return_suffix}"] = (ticker, "monthly_return_pct")
-    chosen = performance.where(F.col("ticker").isin(*tickers.values()))
+    for name in names:
+        columns[f"{name}_close"] = (WATCHLIST[name], "close_val")
+        columns[f"{name}_{return_suffix}"] = (WATCHLIST[name], "monthly_return_pct")
+    chosen = performance.where(F.col("ticker").isin([WATCHLIST[name] for name in names]))
     return pivot_measures(chosen, "month", "ticker", columns)
 
 
@@ -49,7 +50,9 @@ def latest_odds(staged_markets: DataFrame) -> DataFrame:
     """The primary outcome of each market's latest snapshot. It also runs on a stream."""
     outcomes = staged_markets.select("market_id", *_OUTCOME_COLUMNS, "loaded_at")
     newest_first = F.negative(F.unix_date("snapshot_date"))
-    return first_per_key(outcomes, ["market_id"], [newest_first, *_primary_first()]).drop("loaded_at")
+    return first_per_key(
+        outcomes, ["market_id"], [newest_first, *_primary_first()]
+    ).drop("loaded_at")
 
 
 def monthly_odds(staged_markets: DataFrame) -> DataFrame:

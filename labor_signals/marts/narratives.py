@@ -23,7 +23,7 @@ def economic_narrative() -> Column:
     )
     blaming = F.col("ai_causal_count") * 100 >= F.col("headline_count") * BLAMING_HEADLINE_PCT
     verdict = (
-        F.when(F.isnull(strained), "Too few official figures are out to judge")
+        F.when(F.isnull(strained), "Too few official figures are out to assess")
         .when(strained & blaming, "A strained labour market and news that blames AI both support")
         .when(strained, "The labour market was strained, but the news gives little support to")
         .when(blaming, "The news blamed AI, but a steady labour market does not support")
@@ -55,7 +55,9 @@ def market_narrative() -> Column:
     cuts = F.zeroifnull("fyi_tech_layoffs") > 0
     fell = F.col("qqq_return") < 0
     verdict = (
-        F.when(F.isnull("qqq_return"), "Without a tech return, stocks cannot be set against layoffs")
+        F.when(
+            F.isnull("qqq_return"), "Without a tech return, stocks cannot be set against layoffs"
+        )
         .when(cuts & fell, "Tech stocks fell as tech jobs were cut, so the two point the same way")
         .when(cuts, "Tech stocks held up as tech jobs were cut, so investors saw no distress")
         .when(fell, "Tech stocks fell, but no tech job cuts were recorded")
@@ -71,7 +73,9 @@ def market_narrative() -> Column:
         "layoffs": _official("bls_total_layoffs_k", " thousand"),
         "unemployment": _official("unemployment_rate", "%", decimals=1),
         "stocks": _clause(
-            "QQQ returned {change}%", "QQQ has no return", change=figure("qqq_return", 1, signed=True)
+            "QQQ returned {change}%", "QQQ has no return", change=figure(
+                "qqq_return", 1, signed=True
+            )
         ),
         "odds": _clause(
             "bettors put a recession at {chance}%",

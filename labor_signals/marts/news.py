@@ -96,7 +96,11 @@ def is_fearful(category: str = "category") -> Column:
 
 def fear_signals(classified: DataFrame) -> DataFrame:
     """Classified rows reduced to what the fear index counts."""
-    signals = {"month": month_of("published_at"), "is_forum": is_from_forum(), "is_fear": is_fearful()}
+    signals = {
+        "month": month_of("published_at"),
+        "is_forum": is_from_forum(),
+        "is_fear": is_fearful(),
+    }
     return classified.withColumns(signals).drop("published_at", "full_text", "category")
 
 
@@ -111,7 +115,7 @@ def keyword_fear_signals(staged_headlines: DataFrame) -> DataFrame:
 
 
 def count_fear(signals: DataFrame, by: Sequence[Column | str]) -> DataFrame:
-    """Per group: all headlines, the fearful and the AI-blaming ones, and the shares of those two."""
+    """Per group: all headlines, the fearful and the AI-blaming ones, and their shares."""
     counts = signals.groupBy(*by).agg(
         F.count("*").alias("headline_count"),
         F.count_if("is_fear").alias("fear_headline_count"),
@@ -133,7 +137,7 @@ def source_group() -> Column:
 
 
 def fear_index(classified: DataFrame) -> DataFrame:
-    """Fear per month, for the press and the tech community apart, since their mix shifts over time."""
+    """Monthly fear in the press and in the tech community apart, as their mix shifts over time."""
     return count_fear(fear_signals(classified), ["month", source_group()])
 
 

@@ -11,7 +11,7 @@ SUMMARY_LINE = (
     "IPO headlines {ipo_headline_count}, recession odds {recession_probability}%."
 )
 ECONOMIC_PROMPT = (
-    "In three sentences, report on the labour market in the month below, and judge whether its "
+    "In three sentences, report on the labour market in the month below, and say whether its "
     "figures bear out the fear that AI is putting people out of work. N/A means not published.\n\n"
     "In the month of {month} unemployment was {unemployment_rate}%, payrolls were "
     "{nonfarm_payroll_k}K and layoffs were {total_layoffs_k}K.\n"

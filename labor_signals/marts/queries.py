@@ -69,7 +69,7 @@ def stock_monthly_performance(
 def macro_monthly(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The monthly panel of unemployment, inflation, the policy rate, postings and market returns."""
+    """The monthly panel of unemployment, inflation, the policy rate, postings and returns."""
     return _publish(spark, data_dir, warehouse, "macro_monthly")
 
 
@@ -104,7 +104,7 @@ def monthly_ipo_sentiment(
 def monthly_digest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Each month's labour figures and news counts, with a narrative on whether they back the fear."""
+    """Each month's labour figures and news counts, and whether they back the fear."""
     return _publish(spark, data_dir, warehouse, "monthly_digest")
 
 
@@ -124,7 +124,7 @@ def render_digest_prompts(
 
 
 def incremental_enrichment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow the three article marts by one run per year of loads, and report what each run scored."""
+    """Grow the three article marts by one run per year of loads, and report on each run."""
     warehouse = Warehouse.scratch(spark, data_dir)
     load_years = warehouse.read(HEADLINES.name).select(F.year("loaded_at")).distinct().collect()
     runs = [conform(spark.range(0), {"run_year": "int", "mart": "string", "rows_scored": "bigint"})]
@@ -160,7 +160,9 @@ def sync_mart_columns(
     return warehouse.read("news_classified")
 
 
-def _publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, mart: str) -> DataFrame:
+def _publish(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, mart: str
+) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(spark, data_dir)
     build_marts(warehouse, [mart])
     return warehouse.read(mart)

@@ -72,7 +72,7 @@ VIEWS = {
 
 
 def publish_views(read_raw: Callable[[str], DataFrame], start: date = ANALYSIS_START) -> None:
-    """Register the eight views in the session, for analysts' SQL. `read_raw` takes a table's name."""
+    """Register the eight views for analysts' SQL. `read_raw` takes a table's name."""
     for name, view in VIEWS.items():
         view.clean(read_raw(view.table.name), start).createOrReplaceTempView(name)
 

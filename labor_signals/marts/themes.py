@@ -68,7 +68,9 @@ def listing_sentiment(classified_listings: DataFrame, writer: Writer | None = No
     return months.toDF("month", "ipo_theme_summary", "ipo_headline_count", "ipo_flag_count")
 
 
-def _summarize_months(classified: DataFrame, flag: str, brief: Brief, writer: Writer | None) -> DataFrame:
+def _summarize_months(
+    classified: DataFrame, flag: str, brief: Brief, writer: Writer | None
+) -> DataFrame:
     monthly = classified.withColumn("month", month_of("published_at"))
     flagged = F.count_if(flag).alias("flagged")
     if writer is None:
@@ -95,5 +97,7 @@ def _leading_words(monthly: DataFrame, flagged: Column, brief: Brief) -> DataFra
     theme = F.when(is_word, F.format_string("%s (%s)", "word", "stance"))
     summary = F.array_join(collect_in_order(theme, "rank"), "; ")
     return leading.groupBy("month").agg(
-        F.when(F.bool_or(is_word), summary).otherwise(_NO_THEMES), F.max("text_count"), F.max("flagged")
+        F.when(
+            F.bool_or(is_word), summary
+        ).otherwise(_NO_THEMES), F.max("text_count"), F.max("flagged")
     )

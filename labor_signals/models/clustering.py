@@ -15,7 +15,9 @@ from labor_signals.operators.terms import WHOLE_GROUP, count_words
 from labor_signals.storage.folders import materialize
 
 
-def cluster_themes(articles: DataFrame, themes: int = 5, passes: int = 2, terms: int = 5) -> DataFrame:
+def cluster_themes(
+    articles: DataFrame, themes: int = 5, passes: int = 2, terms: int = 5
+) -> DataFrame:
     """Each article's `month`, its `theme` there, numbered from the largest, and the `theme_terms`.
 
     All months are clustered together by k-means on hashed word vectors. Each theme grows from a

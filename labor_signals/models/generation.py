@@ -56,7 +56,9 @@ class Writer:
         pending = self._cut_into_pieces(texts, by, text_id, text)
         finished = texts.select(by, F.lit("").alias("summary")).limit(0)
         while True:
-            level = materialize(self._summarize_bundles(pending, by, instruction), "summaries").read()
+            level = materialize(
+                self._summarize_bundles(pending, by, instruction), "summaries"
+            ).read()
             finished = finished.union(level.where("bundles = 1").select(by, "summary"))
             pending = level.where("bundles > 1").select(
                 by, F.xxhash64("bundle").alias("piece_id"), F.col("summary").alias("piece")
@@ -120,7 +122,7 @@ def _reduce_bundle(
 
 
 def _pack(pieces: list[str], context_chars: int) -> Iterator[str]:
-    """The pieces, a line each, in as few blocks of at most `context_chars` as their order allows."""
+    """The pieces, a line each, in blocks of at most `context_chars`."""
     lines, used = [], 0
     for piece in pieces:
         if lines and used + len(piece) > context_chars:

@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Target:
-    """A column of the readers' labels, and its classes. Without examples, the first is predicted."""
+    """A label column and its classes. Without examples, the first is predicted."""
 
     label: str
     classes: Sequence[str | bool]
@@ -71,8 +71,10 @@ class LearnedClassifier:
         self._loaded: dict[str, NaiveBayesModel] = {}
 
     def train(self, examples: DataFrame) -> "LearnedClassifier":
-        """Fit to the examples outside the holdout, save the model, and record its holdout quality."""
-        numbered = examples.select("features", "holdout", self._target.class_number().alias("label"))
+        """Fit to the examples outside the holdout, save the model, and record its quality."""
+        numbered = examples.select(
+            "features", "holdout", self._target.class_number().alias("label")
+        )
         usable = numbered.where(F.isnotnull("label"))
         training = usable.where("not holdout").drop("holdout").unionByName(self._blank_examples())
         model = NaiveBayes(smoothing=_SMOOTHING).fit(training)
@@ -88,7 +90,9 @@ class LearnedClassifier:
         For a flag, `score` names a further column: the probability that the flag is true.
         """
         scored = self._saved_model().transform(featured)
-        answers = {prediction: F.get(F.lit(list(self._target.classes)), F.col("prediction").cast("int"))}
+        answers = {
+            prediction: F.get(F.lit(list(self._target.classes)), F.col("prediction").cast("int"))
+        }
         if score is not None:
             answers[score] = F.zeroifnull(F.get(vector_to_array("probability"), 1))
             answers[prediction] = answers[score] > 0.5

@@ -126,5 +126,7 @@ def _train(
     warehouse = warehouse or Warehouse.scratch(spark)
     labels = read_table(spark, data_dir, HEADLINE_LABELS)
     examples = learned.labelled_examples(inputs.read_articles(spark, data_dir), labels)
-    trainings = [partial(learned.LearnedClassifier(warehouse, target).train, examples) for target in targets]
+    trainings = [
+        partial(learned.LearnedClassifier(warehouse, target).train, examples) for target in targets
+    ]
     return run_together(spark, *trainings)

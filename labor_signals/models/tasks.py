@@ -27,7 +27,7 @@ class Cue:
 
 @dataclass(frozen=True)
 class Condition:
-    """A yes-or-no question. A model judges the `statement`; by keywords, all `cues` must be present."""
+    """A yes-or-no question: a `statement` for a model, and `cues` that must all be present."""
 
     statement: str
     cues: Sequence[Cue]

@@ -80,7 +80,9 @@ class UpsertTable:
     last revision. Every `compact_every` upserts the superseded revisions are folded away.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, key: Sequence[str], compact_every: int = 32):
+    def __init__(
+        self, warehouse: Warehouse, name: str, key: Sequence[str], compact_every: int = 32
+    ):
         self._warehouse = warehouse
         self._name = name
         self._key = key

@@ -102,7 +102,9 @@ def nearest_centroids(points: np.ndarray, centroids: np.ndarray, count: int = 1)
         if count == 1:
             nearest.append(distance.argmin(axis=1)[:, None])
         else:
-            nearest.append(distance.argsort(axis=1, kind="stable")[:, :count])
+            some = np.argpartition(distance, count - 1, axis=1)[:, :count]
+            order = np.lexsort((some, np.take_along_axis(distance, some, axis=1)))
+            nearest.append(np.take_along_axis(some, order, axis=1))
     return np.concatenate(nearest).astype(np.int32)
 
 

@@ -70,7 +70,9 @@ class Ranking:
         """The k best of each query's hits from all blocks, with their `rank`."""
         return top_k_per_group(hits, [self.query_id], by_score(self.item_id), self.k)
 
-    def _best(self, queries: pa.Table, items: pa.Table, corpus: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _best(
+        self, queries: pa.Table, items: pa.Table, corpus: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         scores = unit_matrix(queries["embedding"]) @ corpus.T
         # One number orders by rounded score and then by place, which is id order. Thousands of
         # equal scores thus still give exactly k hits.
@@ -166,7 +168,9 @@ def _probes_for_recall(
         ranking,
     ).toArrow()
     asked = pc.index_in(truth["query_id"], trial["query_id"].combine_chunks()).to_numpy()
-    search_order = kmeans.nearest_centroids(unit_matrix(trial["embedding"]), centroids, len(centroids))
+    search_order = kmeans.nearest_centroids(
+        unit_matrix(trial["embedding"]), centroids, len(centroids)
+    )
     home_cell = kmeans.nearest_centroids(unit_matrix(truth["neighbour"]), centroids)[:, 0]
     cells_needed = search_order.argsort(axis=1)[asked, home_cell] + 1
     return int(np.quantile(cells_needed, recall, method="higher"))

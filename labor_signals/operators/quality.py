@@ -41,7 +41,9 @@ def violating_rows(rows: DataFrame, checks: Checks) -> dict[tuple[str, str], Dat
 def count_violations(rows: DataFrame, checks: Checks) -> DataFrame:
     """One row per check, passed or not: `check_name`, `column_names`, `violations`, `passed`."""
     if checks.unique:
-        null_counts = [F.count_if(F.isnull(name)).alias(f"{name}_nulls") for name in checks.not_null]
+        null_counts = [
+            F.count_if(F.isnull(name)).alias(f"{name}_nulls") for name in checks.not_null
+        ]
         rows = rows.groupBy(*checks.unique).agg(F.count("*").alias("row_count"), *null_counts)
         counts = {("not_null", name): F.sum(f"{name}_nulls") for name in checks.not_null}
         counts["unique", ",".join(checks.unique)] = F.count_if(F.col("row_count") > 1)

@@ -10,7 +10,7 @@ SCORE_DECIMALS = 6
 
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first k rows, with their `rank` from 1. Each task keeps k rows; nothing is fully sorted."""
+    """The first k rows, with their `rank` from 1. Each task keeps just k rows."""
     first = rows.orderBy(*order).limit(k)
     return first.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 

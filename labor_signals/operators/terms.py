@@ -18,7 +18,9 @@ from labor_signals.functions.text import distinct_words
 WHOLE_GROUP = ""
 
 
-def count_words(texts: DataFrame, by: Sequence[str], words: Column | str, *measures: Column) -> DataFrame:
+def count_words(
+    texts: DataFrame, by: Sequence[str], words: Column | str, *measures: Column
+) -> DataFrame:
     """Per group and `word`, `WHOLE_GROUP` included: the `text_count` and measures of its texts.
 
     `words` is an array with each word of a text once.

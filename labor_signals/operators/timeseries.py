@@ -21,12 +21,12 @@ def resample_monthly(series: DataFrame, by: Sequence[str], day: str, value: str)
 
 
 def period_totals(events: DataFrame, day: str, value: str, grain: str) -> DataFrame:
-    """The `total` of each `period` with events. `grain` is 'week' (from Monday), 'month' or 'year'."""
+    """The `total` of each `period` with events: a 'week' from Monday, a 'month' or a 'year'."""
     return events.groupBy(F.trunc(day, grain).alias("period")).agg(F.sum(value).alias("total"))
 
 
 def first_and_last(day: str, value: str, tie_break: str) -> tuple[Column, Column]:
-    """Aggregates: the values on a group's first and last day. In a day the lowest `tie_break` wins."""
+    """Aggregates: the values on a group's first and last day, each with the lowest `tie_break`."""
     backwards = F.negative(F.unix_date(day))
     return (
         F.min_by(value, F.struct(day, tie_break)),
@@ -116,7 +116,9 @@ def latest_with_change(series: DataFrame, by: Sequence[str], day: str, value: st
 def markers_within(spans: DataFrame, markers: Mapping[date, str]) -> DataFrame:
     """One row per span and marker between its `first_date` and `last_date`, both inclusive."""
     dated = F.map_from_arrays(
-        F.lit(list(markers)).cast("array<date>"), F.lit(list(markers.values())).cast("array<string>")
+        F.lit(list(markers)).cast("array<date>"), F.lit(list(markers.values())).cast(
+            "array<string>"
+        )
     )
     marked = spans.select("*", F.explode(dated).alias("marker_date", "label"))
     return marked.where("marker_date between first_date and last_date")

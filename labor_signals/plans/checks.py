@@ -30,7 +30,9 @@ class DataQualityError(RuntimeError):
 
 def run_checks(read_raw: Callable[[str], DataFrame]) -> DataFrame:
     """One row per check with its `violations`. Each table's key columns are read once."""
-    reports = {name: quality.count_violations(read_raw(name), checks) for name, checks in CHECKS.items()}
+    reports = {
+        name: quality.count_violations(read_raw(name), checks) for name, checks in CHECKS.items()
+    }
     return union_labelled(reports, "table_name")
 
 
@@ -55,7 +57,9 @@ def violating_rows(
     read_raw: Callable[[str], DataFrame], table_name: str, check_name: str, column_names: str
 ) -> DataFrame:
     """The rows, or the repeated keys, behind one line of the report."""
-    return quality.violating_rows(read_raw(table_name), CHECKS[table_name])[check_name, column_names]
+    return quality.violating_rows(read_raw(table_name), CHECKS[table_name])[
+        check_name, column_names
+    ]
 
 
 def repeated_keys(read_raw: Callable[[str], DataFrame]) -> DataFrame:

@@ -33,7 +33,7 @@ def quality_report(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that a raw table holds more than once, to trace loads that inserted history again."""
+    """The keys that a raw table holds more than once, to trace loads that repeated history."""
     return checks.repeated_keys(lambda name: read_table(spark, data_dir, RAW_TABLES[name]))
 
 
@@ -66,7 +66,9 @@ def weekly_refresh(
     added = Refresh(warehouse).weekly(read_table(spark, data_dir, PAYLOADS))
     stored = union_labelled({name: warehouse.read(name) for name in added}, "table_name")
     new = union_labelled({name: rows.read() for name, rows in added.items()}, "table_name")
-    is_weekly = (F.col("table_name") == tables.POSTINGS.name) | (F.col("series_id") == JOBLESS_CLAIMS)
+    is_weekly = (F.col("table_name") == tables.POSTINGS.name) | (
+        F.col("series_id") == JOBLESS_CLAIMS
+    )
     return (
         union_labelled({"stored": stored, "new": new}, "kind")
         .where(is_weekly)
@@ -85,7 +87,9 @@ def monthly_refresh(
     """Run the monthly job, and return each month's key figures and narratives as now stored."""
     warehouse = warehouse or Warehouse.scratch(spark, data_dir)
     Refresh(warehouse, strict=strict).monthly(read_table(spark, data_dir, PAYLOADS))
-    integrated = warehouse.read("monthly_integrated_digest").drop("unemployment_rate", "nonfarm_payroll_k")
+    integrated = warehouse.read("monthly_integrated_digest").drop(
+        "unemployment_rate", "nonfarm_payroll_k"
+    )
     return integrated.join(warehouse.read("monthly_digest"), "month", "left").select(
         "month",
         "unemployment_rate",
@@ -122,7 +126,7 @@ def rebuild_all_marts(
     cadence: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Build all marts, or those of a cadence, without loading; report each one's size and months."""
+    """Build all marts, or those of a cadence, without loading; report their sizes and months."""
     warehouse = warehouse or Warehouse.scratch(spark, data_dir)
     built = Refresh(warehouse, Settings(start), strict).publish(cadence)
     return union_labelled({name: _describe_mart(warehouse.read(name)) for name in built}, "mart")
@@ -134,7 +138,9 @@ def _row_counts(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
 
 
 def _describe_mart(mart: DataFrame) -> DataFrame:
-    dated_by = next(name for name in ("month", "published_at", "laid_off_date") if name in mart.columns)
+    dated_by = next(
+        name for name in ("month", "published_at", "laid_off_date") if name in mart.columns
+    )
     return mart.agg(
         F.count("*").alias("row_count"),
         month_of(F.min(dated_by)).alias("first_month"),

@@ -34,7 +34,7 @@ class Refresh:
     strict: bool = False
 
     def daily(self, payloads: DataFrame, run_date: date) -> None:
-        """Load prices, layoffs, recent news and odds; refresh the daily marts and the search index."""
+        """Load prices, layoffs, recent news and odds; refresh the daily marts and the index."""
         self._load(
             payloads,
             [loads.stock_prices, loads.layoffs, loads.prediction_markets],

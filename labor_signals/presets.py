@@ -34,9 +34,17 @@ TURNOVER_NAMES = {
 ALL_POSTINGS = "US_TOTAL"
 SOFTWARE_POSTINGS_PREFIX = "SOFTWARE"
 
-# Tickers standing for the whole market and for the tech sector.
-MARKET_INDEX = "^GSPC"
-TECH_INDEX = "QQQ"
+# The watched tickers by column name: the whole market, the tech index, and firms exposed to AI.
+WATCHLIST = {
+    "sp500": "^GSPC",
+    "qqq": "QQQ",
+    "msft": "MSFT",
+    "googl": "GOOGL",
+    "amzn": "AMZN",
+    "meta": "META",
+    "nvda": "NVDA",
+    "tsla": "TSLA",
+}
 
 # News sources.
 FORUM_SOURCE = "Hacker News"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def with_filters(requests: DataFrame) -> DataFrame:
-    """The requests with explicit filter columns; `categories` is null where any category will do."""
+    """The requests with explicit filter columns; `categories` is null where any will do."""
     pick = F.col("source_pick")
     return requests.select(
         "request_id",

@@ -78,8 +78,12 @@ class SearchIndex:
     def _write_segment(self, classified: DataFrame, replace: bool) -> None:
         length = F.array_size(words("full_text")).cast("bigint")
         with self._warehouse.new_folder(self._name, replace) as segment:
-            articles = write_folder(classified.withColumn("article_length", length), f"{segment}/articles")
-            entries = write_folder(_entries_of(articles.read()), f"{segment}/entries", _ENTRY_OPTIONS)
+            articles = write_folder(
+                classified.withColumn("article_length", length), f"{segment}/articles"
+            )
+            entries = write_folder(
+                _entries_of(articles.read()), f"{segment}/entries", _ENTRY_OPTIONS
+            )
             sightings = entries.read().selectExpr(
                 "word", "1L as article_count", "occurrences", "published_at as last_published_at"
             )

@@ -16,19 +16,25 @@ from labor_signals.sources.tables import SEARCH_REQUESTS, SUPPLIED_VECTORS, read
 from labor_signals.storage.warehouse import Warehouse
 
 
-def build_search_index(spark: SparkSession, data_dir: str, index: SearchIndex | None = None) -> DataFrame:
+def build_search_index(
+    spark: SparkSession, data_dir: str, index: SearchIndex | None = None
+) -> DataFrame:
     """Replace the index with one of all the folder's articles, and return its word entries."""
     index = index or SearchIndex(Warehouse.scratch(spark))
     return index.rebuild(news.embed(_classified(spark, data_dir))).entries_with_counts()
 
 
-def keyword_search(spark: SparkSession, data_dir: str, index: SearchIndex | None = None) -> DataFrame:
+def keyword_search(
+    spark: SparkSession, data_dir: str, index: SearchIndex | None = None
+) -> DataFrame:
     """The twenty best keyword matches for every saved search."""
     index = index or SearchIndex(Warehouse.scratch(spark)).rebuild(_classified(spark, data_dir))
     return keyword_hits(index, read_table(spark, data_dir, SEARCH_REQUESTS))
 
 
-def semantic_search(spark: SparkSession, data_dir: str, index: SearchIndex | None = None) -> DataFrame:
+def semantic_search(
+    spark: SparkSession, data_dir: str, index: SearchIndex | None = None
+) -> DataFrame:
     """The twenty articles nearest in meaning to every saved search."""
     if index is None:
         embedded = news.embed(_classified(spark, data_dir))
@@ -38,10 +44,14 @@ def semantic_search(spark: SparkSession, data_dir: str, index: SearchIndex | Non
     return semantic_hits(stored, read_table(spark, data_dir, SEARCH_REQUESTS))
 
 
-def hybrid_search(spark: SparkSession, data_dir: str, index: SearchIndex | None = None) -> DataFrame:
+def hybrid_search(
+    spark: SparkSession, data_dir: str, index: SearchIndex | None = None
+) -> DataFrame:
     """The keyword and semantic rankings fused into one list of twenty for every saved search."""
     if index is None:
-        index = SearchIndex(Warehouse.scratch(spark)).rebuild(news.embed(_classified(spark, data_dir)))
+        index = SearchIndex(Warehouse.scratch(spark)).rebuild(
+            news.embed(_classified(spark, data_dir))
+        )
     return hybrid_hits(index, read_table(spark, data_dir, SEARCH_REQUESTS))
 
 

@@ -45,7 +45,9 @@ def keyword_hits(index: SearchIndex, requests: DataFrame, k: int = HITS_PER_REQU
         entries = entries.where(F.col("word").isin(*wanted))
     relative_length = F.col("article_length") / F.col("mean_length")
     damping = BM25_K1 * (1 - BM25_B + BM25_B * relative_length)
-    relevance = F.col("rarity") * (BM25_K1 + 1) * F.col("occurrences") / (F.col("occurrences") + damping)
+    relevance = F.col("rarity") * (BM25_K1 + 1) * F.col("occurrences") / (
+        F.col("occurrences") + damping
+    )
     scores = (
         entries.join(terms.join_side(), "word")
         .where(is_eligible())
@@ -63,7 +65,7 @@ def keyword_hits(index: SearchIndex, requests: DataFrame, k: int = HITS_PER_REQU
 def semantic_hits(
     embedded: DataFrame, requests: DataFrame, scorer: Scorer = KEYWORDS, k: int = HITS_PER_REQUEST
 ) -> DataFrame:
-    """Each request's k nearest eligible articles by cosine. `scorer` must be the one that embedded them."""
+    """Each request's k nearest eligible articles by cosine. `scorer` must have embedded them."""
     worded = with_filters(requests).where(F.array_size(words("query_text")) > 0)
     queries = worded.withColumn("embedding", scorer.embed("query_text")).drop("query_text")
     shown = ("full_text", "category", "published_at", "source_name", "ai_causal_flag")
@@ -83,7 +85,9 @@ def hybrid_hits(
     )
     pair = ["request_id", "article_id"]
     ranks = keyword.select(*pair, "rank", F.col("rank").alias("keyword_rank")).unionByName(
-        semantic.select(*pair, "rank", F.col("rank").alias("semantic_rank")), allowMissingColumns=True
+        semantic.select(
+            *pair, "rank", F.col("rank").alias("semantic_rank")
+        ), allowMissingColumns=True
     )
     candidates = ranks.groupBy(pair).agg(
         F.max("keyword_rank").alias("keyword_rank"),
@@ -91,4 +95,6 @@ def hybrid_hits(
         F.sum(1 / (FUSION_OFFSET + F.col("rank"))).alias("score"),
     )
     fused = top_k_per_group(candidates, ["request_id"], by_score("article_id", decimals=9), k)
-    return fused.select("request_id", "rank", "article_id", "keyword_rank", "semantic_rank", "score")
+    return fused.select(
+        "request_id", "rank", "article_id", "keyword_rank", "semantic_rank", "score"
+    )

@@ -13,7 +13,9 @@ def usable_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
     # Looking for a value that is not there gives null, not false, if a component is null.
     has_no_nulls = F.isnotnull(F.array_contains("embedding", F.lit(float("inf")).cast("float")))
     return vectors.where(
-        (F.array_size("embedding") == dimensions) & (largest > 0) & (largest < float("inf")) & has_no_nulls
+        (F.array_size("embedding") == dimensions) & (largest > 0) & (
+            largest < float("inf")
+        ) & has_no_nulls
     )
 
 

@@ -79,7 +79,9 @@ def _cell_text(row: Column, column: Column) -> Column:
     names = F.transform(F.from_json(cell, "array<string>"), lambda choice: choices[choice]["name"])
     return (
         F.when(kind == "select", choices[cell]["name"])
-        .when(kind == "multiSelect", F.when(F.exists(names, F.isnotnull), F.array_join(names, ", ")))
+        .when(
+            kind == "multiSelect", F.when(F.exists(names, F.isnotnull), F.array_join(names, ", "))
+        )
         .otherwise(cell)
     )
 

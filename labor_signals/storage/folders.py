@@ -23,7 +23,7 @@ _scratch_lock = threading.Lock()
 
 
 class Folder:
-    """A folder on any file system that Spark can read, for the few things that Spark's API lacks."""
+    """A folder on any file system that Spark can read, for the few calls that its API lacks."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -102,7 +102,9 @@ class Written:
         return F.broadcast(self.read()) if self.is_small() else self.read()
 
 
-def write_folder(rows: DataFrame, path: str, options: Mapping[str, object] | None = None) -> Written:
+def write_folder(
+    rows: DataFrame, path: str, options: Mapping[str, object] | None = None
+) -> Written:
     """Write the rows to a new Parquet folder."""
     rows.write.options(**options or {}).parquet(path)
     return Written(rows.sparkSession, path, rows.schema)

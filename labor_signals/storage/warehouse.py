@@ -54,7 +54,7 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether the table was written or seeded."""
-        return bool(self.folders(table)) or self._reads_seed(table, [])
+        return self._reads_seed(table, []) or self.version(table) > 0
 
     def read(self, table: str) -> DataFrame:
         """The table as it stands now; later writes do not change the returned frame."""
@@ -67,7 +67,7 @@ class Warehouse:
         return union_all(parts)
 
     def read_since(self, table: str, version: int) -> DataFrame:
-        """The rows written after the table had that `version`; all rows if it was replaced since."""
+        """The rows written after the table had that `version`; all if it was replaced since."""
         newer = [path for path in self.folders(table) if _version(path) > version]
         return self._read_folders(table, newer) if newer else self.read(table).limit(0)
 
@@ -98,7 +98,9 @@ class Warehouse:
                 Folder(self.spark, staged_path).move_to(path)
 
     @contextmanager
-    def new_folder(self, table: str, replace: bool = False, note: Note | None = None) -> Iterator[str]:
+    def new_folder(
+        self, table: str, replace: bool = False, note: Note | None = None
+    ) -> Iterator[str]:
         """An unused path that becomes part of the table if the block ends without an error."""
         kind = "full" if replace else "more"
         path = f"{self.root}/{table}/{self.version(table) + 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
@@ -106,11 +108,21 @@ class Warehouse:
         Folder(self.spark, path).write_file(_MARKER, json.dumps(note or {}).encode())
 
     def folders(self, table: str) -> list[str]:
-        """The paths that make up the table now, oldest first. Its other folders are obsolete."""
+        """The paths that make up the table now, oldest first."""
         paths = [f"{self.root}/{table}/{name}" for name in self._home(table).subfolders(_MARKER)]
         start = max((at for at, path in enumerate(paths) if _replaces(path)), default=0)
         return paths[start:]
 
+    def obsolete_folders(self, table: str) -> list[str]:
+        """The paths of replaced and of failed writes, for a retention job to delete.
+
+        A write that is under way is not among them, but a query that began earlier may still be
+        reading a replaced one.
+        """
+        version, current = self.version(table), set(self.folders(table))
+        paths = [f"{self.root}/{table}/{name}" for name in self._home(table).subfolders()]
+        return [path for path in paths if path not in current and _version(path) <= version]
+
     def version(self, table: str) -> int:
         """A number that grows with every completed write; 0 before the first."""
         last = self._home(table).last_subfolder(_MARKER)
@@ -119,7 +131,9 @@ class Warehouse:
     def notes(self, table: str) -> list[Note]:
         """The notes of all writes to the table, oldest first."""
         home = self._home(table)
-        return [json.loads(home.read_file(f"{name}/{_MARKER}")) for name in home.subfolders(_MARKER)]
+        return [
+            json.loads(home.read_file(f"{name}/{_MARKER}")) for name in home.subfolders(_MARKER)
+        ]
 
     def last_note(self, table: str) -> Note:
         """The note of the last write to the table; empty if there is none."""

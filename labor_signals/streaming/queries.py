@@ -41,14 +41,18 @@ def stream_headline_enrichment(
     return warehouse.read("news_classified")
 
 
-def stream_fear_index(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_fear_index(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Keep the monthly fear index current as headlines arrive, backfilled ones included."""
     job = jobs.count_fear
     warehouse = _replay_through(job, spark, data_dir, HEADLINES, "loaded_at", deliveries)
     return warehouse.read(jobs.FEAR_INDEX_TABLE)
 
 
-def stream_search_index(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_search_index(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Keep the search index fresh as headlines arrive, and describe it word by word."""
     job = jobs.index_headlines
     warehouse = _replay_through(job, spark, data_dir, HEADLINES, "loaded_at", deliveries)

@@ -6,10 +6,10 @@ from datetime import date, datetime, timedelta
 from labor_signals import presets
 
 _FRAGMENTS = (
-    "Tech layoffs", "AI", "air", "job  cuts", "JOB CUTS", "fintech layoffs", "tripod", "IPO", "pre-ipo",
-    "OpenAI", "SpaceX", "valuation", "bubble", "debut", "replace", "hiring", "new jobs", "lawmakers",
-    "artificial intelligence", "workers", "unemployment", "CAFÉ", "рынок", "📉", "the", "2024", "\n", '"',
-)
+    "Tech layoffs|AI|air|job  cuts|JOB CUTS|fintech layoffs|tripod|IPO|pre-ipo|OpenAI|SpaceX|"
+    "valuation|bubble|debut|replace|hiring|new jobs|lawmakers|artificial intelligence|workers|"
+    'unemployment|CAFÉ|рынок|📉|the|2024|\n|"'
+).split("|")
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -64,14 +64,23 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     def dated_row(ids: list[str]) -> dict:
         series = pick(ids)
-        return {"series_id": series, "observation_date": day(), "value": 0.1 if series == "FLAT" else value()}
+        return {
+            "series_id": series,
+            "observation_date": day(),
+            "value": 0.1 if series == "FLAT" else value(),
+        }
 
     def close() -> dict:
         ticker = pick(["QQQ", "qqq", "^GSPC", "MSFT", "GOOGL"])
         return {"ticker": ticker, "observation_date": day(), "close_val": value()}
 
     def outcome() -> dict:
-        questions = ["OpenAI layoffs cause a RECESSION?", "AI jobs up?", "SpaceX IPO?", "Unemployment?"]
+        questions = [
+            "OpenAI layoffs cause a RECESSION?",
+            "AI jobs up?",
+            "SpaceX IPO?",
+            "Unemployment?",
+        ]
         return {
             "market_id": f"m{generator.randrange(6)}",
             "question": pick([None, "Rain?", *questions]),

@@ -42,7 +42,9 @@ _ARROW_TYPES = {
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of tuples, for a schema like 'name string, size int'."""
     types = dict(field.split() for field in schema.split(","))
-    return spark.createDataFrame(_arrow(types, [dict(zip(types, row, strict=True)) for row in rows]), schema)
+    return spark.createDataFrame(
+        _arrow(types, [dict(zip(types, row, strict=True)) for row in rows]), schema
+    )
 
 
 def table_frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
@@ -60,7 +62,9 @@ def write_data_dir(folder: Path, **rows_by_table: Iterable[dict]) -> str:
     return str(folder)
 
 
-def headline(article_id, text, published="2024-03-05", source="Daily Example", loaded=LOADED) -> dict:
+def headline(
+    article_id, text, published="2024-03-05", source="Daily Example", loaded=LOADED
+) -> dict:
     """A raw headline; times may be ISO text."""
     return {
         "article_id": str(article_id),
@@ -108,7 +112,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, open_columns=
     with duckdb.connect() as database:
         for table in INPUT_TABLES:
             path = Path(tables.table_path(data_dir, table.name))
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table.name)
+            database.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).to_view(table.name)
         expected = pa.table(database.sql(sql))
     fixed = result.drop(*open_columns)
     layout = [(name, _ARROW_TYPES[kind]) for name, kind in fixed.dtypes]
@@ -146,7 +152,9 @@ def _with_load_time(rows: Iterable[dict]) -> list[dict]:
 
 
 def _arrow(types: dict[str, str], rows: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(rows, pa.schema({name: _ARROW_TYPES[types[name]] for name in types}))
+    return pa.Table.from_pylist(
+        rows, pa.schema({name: _ARROW_TYPES[types[name]] for name in types})
+    )
 
 
 def _in_fixed_order(rows: Iterable[tuple]) -> list[tuple]:

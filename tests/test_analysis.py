@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from labor_signals.analysis import expected_sql, fear, queries
 from labor_signals.marts import inputs, news
-from tests.support import assert_matches_sql, assert_rows, frame, headline, rows_of, words_in, write_data_dir
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    headline,
+    rows_of,
+    words_in,
+    write_data_dir,
+)
 
 ANALYSES = {
     queries.fear_vs_layoffs: expected_sql.FEAR_BESIDE_LAYOFFS,
@@ -31,6 +39,10 @@ ANALYSES = {
     queries.market_odds_by_category: expected_sql.ODDS_BY_CATEGORY,
     queries.digest_by_month: expected_sql.DIGEST_FIGURES_NEWEST_FIRST,
     queries.normalized_stock_prices: expected_sql.NORMALIZED_PRICES,
+    queries.reporting_months: expected_sql.REPORTING_MONTHS_NEWEST_FIRST,
+    queries.watchlist_price_changes: expected_sql.WATCHLIST_PRICE_CHANGES,
+    queries.jobless_claims_trend: expected_sql.WEEKLY_JOBLESS_CLAIMS,
+    queries.series_coverage: expected_sql.SERIES_COVERAGE,
     queries.series_monthly_yoy: expected_sql.SERIES_YEARLY_CHANGE,
     queries.series_spikes: expected_sql.SERIES_SPIKES,
     queries.series_latest_change: expected_sql.LATEST_READINGS,
@@ -52,7 +64,9 @@ def test_analysis_matches_sql(spark, any_dir, analysis):
 def test_a_thin_month_is_no_spike_but_feeds_the_baseline(spark, fifth_month_size, spike_months):
     shares = enumerate([10, 12, 11, 13, 30, 12, 11, 10, 50], start=1)
     rows = [(month, fifth_month_size if month == 5 else 20, share) for month, share in shares]
-    flagged = fear.with_spikes(frame(spark, "month int, headline_count int, fear_share_pct double", rows))
+    flagged = fear.with_spikes(
+        frame(spark, "month int, headline_count int, fear_share_pct double", rows)
+    )
     spikes = flagged.where("is_spike").orderBy("month").collect()
     assert [row.month for row in spikes] == spike_months
     assert spikes[-1].threshold == pytest.approx(29.823, abs=1e-3)
@@ -92,7 +106,10 @@ def test_frequent_terms_are_within_their_error(spark, any_dir):
         month = article.published_at.date().replace(day=1)
         sizes[month] += 1
         truth.update((month, word) for word in set(words_in(article.full_text)))
-    found = {(row.month, row.word): row for row in queries.approx_frequent_terms(spark, any_dir).collect()}
+    found = {
+        (row.month, row.word): row
+        for row in queries.approx_frequent_terms(spark, any_dir).collect()
+    }
     assert {key for key, count in truth.items() if 100 * count >= 5 * sizes[key[0]]} <= set(found)
     for key, row in found.items():
         assert row.headline_count == sizes[row.month]
@@ -114,5 +131,7 @@ def test_coverage_estimates_are_within_their_error(spark, any_dir):
 
 def test_coverage_counts_the_empty_source_but_not_a_null_one(spark, tmp_path):
     rows = [headline(1, "a", source=""), headline(2, "b", "2024-04-01", source=None)]
-    coverage = queries.approx_corpus_coverage(spark, write_data_dir(tmp_path, raw_news_headlines=rows * 3))
+    coverage = queries.approx_corpus_coverage(
+        spark, write_data_dir(tmp_path, raw_news_headlines=rows * 3)
+    )
     assert_rows(coverage, [(date(2024, 3, 1), 3, 1, 1), (date(2024, 4, 1), 3, 1, 0)])

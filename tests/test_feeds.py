@@ -1,4 +1,4 @@
-"""The decoders on small responses. All bodies, the corrupted ones too, are made up for the tests."""
+"""The decoders on small responses. All bodies, corrupted ones too, are made up for the tests."""
 
 import hashlib
 from datetime import date, datetime
@@ -33,7 +33,12 @@ def md5(text):
 def test_labour_statistics(spark):
     data = [
         {"year": "2024", "period": "M01", "periodName": "January", "value": "5", "footnotes": [{}]},
-        {"year": 2024, "period": "M13", "value": "-", "footnotes": [{"text": "a"}, {"text": ""}, None, {"text": "b"}]},
+        {
+            "year": 2024,
+            "period": "M13",
+            "value": "-",
+            "footnotes": [{"text": "a"}, {"text": ""}, None, {"text": "b"}],
+        },
         {"year": "2024", "period": "M02", "value": 7.5, "footnotes": "junk"},
         {"year": "2024", "period": "M03", "value": "1,204"},
         {"year": "2024", "period": "M04"},
@@ -75,7 +80,9 @@ def test_closes_pair_by_position_in_the_first_result_only(spark):
     day = 86_400
     first = result([day - 1, day, 2 * day, None, 4 * day], [0, None, "NaN", 3.0], [9, 9, 9, 9, 9])
     body = {"chart": {"result": [first, result([9 * day], [9.0])]}}
-    records = series_feeds.daily_closes(landed(spark, "prices", body, {"chart": {"result": None}}, key="T"))
+    records = series_feeds.daily_closes(
+        landed(spark, "prices", body, {"chart": {"result": None}}, key="T")
+    )
     assert loadable(records) == [("T", date(1970, 1, 1), 0.0)]
     assert reasons(records) == ["bad_close", "bad_close", "bad_time", "bad_close", "no_records"]
 
@@ -84,7 +91,12 @@ def test_a_bad_first_copy_of_an_article_does_not_hide_a_good_one(spark):
     url = "https://news.example/é?a=1 "
     articles = [
         {"url": url, "title": "first", "publishedAt": "yesterday"},
-        {"url": url, "title": " .\tCuts", "source": "junk", "publishedAt": "2024-01-01T23:00:00-05:00"},
+        {
+            "url": url,
+            "title": " .\tCuts",
+            "source": "junk",
+            "publishedAt": "2024-01-01T23:00:00-05:00",
+        },
         {"url": url, "title": "third", "publishedAt": "2020-01-01T00:00:00Z"},
         {"url": "", "title": "no link", "publishedAt": "2024-01-01T00:00:00Z"},
     ]
@@ -101,7 +113,9 @@ def test_archive_articles(spark):
         {"url": "u2", "title": " \t", "seendate": "20200315T103000Z"},
         {"url": "u3", "title": "Cuts", "seendate": "March 2020"},
     ]
-    records = news_feeds.archive_articles(landed(spark, "archive", {"articles": articles}, "Slow down."))
+    records = news_feeds.archive_articles(
+        landed(spark, "archive", {"articles": articles}, "Slow down.")
+    )
     assert loadable(records) == [
         (md5("u1"), "gdelt", "", "Cuts", "", "u1", datetime(2020, 3, 15, 10, 30), "Cuts")
     ]
@@ -116,19 +130,32 @@ def test_a_forum_story_without_a_link_is_known_by_its_thread(spark):
         {"title": "d", "created_at_i": 0},
     ]
     records = news_feeds.forum_stories(landed(spark, "forum", {"hits": hits}), "thread/")
-    assert_rows(loadable(records, "article_id", "url"), [(md5(url), url) for url in ("u", "thread/101")])
+    assert_rows(
+        loadable(records, "article_id", "url"), [(md5(url), url) for url in ("u", "thread/101")]
+    )
     assert reasons(records) == ["missing_title", "missing_url"]
 
 
 def test_a_shared_link_goes_to_its_first_month_and_then_to_the_press(spark):
     def story(url, day):
         seconds = (day - date(1970, 1, 1)).days * 86_400
-        return {"url": url, "title": "t", "created_at_i": seconds, "seendate": f"{day:%Y%m%d}T000000Z"}
-
-    forum = [story("same", date(2024, 3, 1)), story("earlier", date(2024, 2, 29)), story("old", date(2019, 1, 1))]
+        return {
+            "url": url,
+            "title": "t",
+            "created_at_i": seconds,
+            "seendate": f"{day:%Y%m%d}T000000Z",
+        }
+
+    forum = [
+        story("same", date(2024, 3, 1)),
+        story("earlier", date(2024, 2, 29)),
+        story("old", date(2019, 1, 1)),
+    ]
     press = [story(url, date(2024, 3, 31)) for url in ("same", "earlier", "old")]
     rows = [payload(1, "forum", {"hits": forum}), payload(2, "archive", {"articles": press})]
-    load = loads.news_history(table_frame(spark, PAYLOADS, rows), date(2020, 1, 1), date(2024, 3, 31))
+    load = loads.news_history(
+        table_frame(spark, PAYLOADS, rows), date(2020, 1, 1), date(2024, 3, 31)
+    )
     assert dict(rows_of(load.winners(), "url", "feed")) == {
         "same": "archive", "earlier": "forum", "old": "archive"
     }
@@ -141,7 +168,10 @@ def test_each_layoff_grid_is_decoded_by_its_own_columns(spark):
             {"id": f"c{at}", "name": name, "type": kind, "typeOptions": choices}
             for at, (name, kind) in enumerate(columns.items())
         ]
-        cells = [{"cellValuesByColumnId": {f"c{at}": cell for at, cell in enumerate(row)}} for row in rows]
+        cells = [
+            {"cellValuesByColumnId": {f"c{at}": cell for at, cell in enumerate(row)}}
+            for row in rows
+        ]
         return {"data": {"table": {"columns": described, "rows": cells}}}
 
     first = grid(
@@ -193,7 +223,9 @@ def test_the_seasonally_adjusted_index_is_preferred(spark):
 def test_sector_names_may_be_quoted(spark):
     sectors = ['" Café, ""Bar"" "', '"two\nlines"', '5" disks', "  ", '""', "long" * 50_000]
     body = '"Sector","date","index"\n' + "".join(f'{name},2020-02-01,"9"\n' for name in sectors)
-    records = postings_observations(landed(spark, "postings_sector", body, "date,index\n2020-02-01,1"))
+    records = postings_observations(
+        landed(spark, "postings_sector", body, "date,index\n2020-02-01,1")
+    )
     expected = ['CAFÉ, "BAR"', "TWO\nLINES", '5" DISKS', "LONG" * 50_000]
     assert_rows(loadable(records, "series_id"), [(name,) for name in expected])
     assert reasons(records) == ["missing_series", "missing_series", "bad_header: no sector column"]
@@ -201,7 +233,9 @@ def test_sector_names_may_be_quoted(spark):
 
 def test_the_lowest_postings_value_wins(spark):
     bodies = [f"date,index\n2020-02-01,{value}" for value in (5, 3, 10)]
-    assert rows_of(loads.job_postings(landed(spark, "postings_total", *bodies)).winners(), "value") == [(3.0,)]
+    assert rows_of(
+        loads.job_postings(landed(spark, "postings_total", *bodies)).winners(), "value"
+    ) == [(3.0,)]
 
 
 def test_market_outcomes(spark):
@@ -209,7 +243,9 @@ def test_market_outcomes(spark):
         return {"id": number, "question": "AI jobs up?", "outcomes": '["Yes", "No"]', **fields}
 
     markets = [
-        market(1, outcomePrices='["0.23", "0.77"]', volume="150000.5", endDate="2026-12-31T00:00:00Z"),
+        market(
+            1, outcomePrices='["0.23", "0.77"]', volume="150000.5", endDate="2026-12-31T00:00:00Z"
+        ),
         market(2, outcomes=["A", None, "C"], outcomePrices=["N/A", 0.1, 0.6], liquidity=""),
         market(3, outcomePrices=[0.5]),
         market(4, outcomes="to be set", outcomePrices=[0.5, 0.5]),

@@ -8,7 +8,22 @@ import pytest
 from labor_signals.sources import expected_sql, files, queries
 from tests.support import assert_matches_sql, assert_rows, frame, settings
 
-AWKWARD_TEXTS = [None, "", '""', " a ", "a,b", "a\nb", "a\r\nb", "\r", "a\\", '\\"', "#x", "\t", "📉é", "null"]
+AWKWARD_TEXTS = [
+    None,
+    "",
+    '""',
+    " a ",
+    "a,b",
+    "a\nb",
+    "a\r\nb",
+    "\r",
+    "a\\",
+    '\\"',
+    "#x",
+    "\t",
+    "📉é",
+    "null",
+]
 
 
 @pytest.fixture

@@ -7,7 +7,14 @@ from labor_signals.ingest import expected_sql, loads, queries
 from labor_signals.ingest.backfill import NewsBackfill
 from labor_signals.sources.tables import HEADLINES, JOLTS, PAYLOADS, read_table
 from labor_signals.storage.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, headline, payload, rows_of, write_data_dir
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    headline,
+    payload,
+    rows_of,
+    write_data_dir,
+)
 
 LOADS = {
     queries.ingest_bls_series: expected_sql.NEW_PERIOD_OBSERVATIONS,
@@ -74,8 +81,17 @@ def test_the_recent_window_applies_before_a_winner_is_picked(spark, tmp_path):
 
 
 @pytest.mark.parametrize("commits_before_stop", [0, 1, 2, 3])
-def test_a_stopped_backfill_resumes_to_the_same_end(spark, tmp_path, monkeypatch, commits_before_stop):
-    seen = [("a", "0110"), ("b", "0131"), ("a", "0301"), ("c", "0302"), ("d", "0303"), ("e", "0420")]
+def test_a_stopped_backfill_resumes_to_the_same_end(
+    spark, tmp_path, monkeypatch, commits_before_stop
+):
+    seen = [
+        ("a", "0110"),
+        ("b", "0131"),
+        ("a", "0301"),
+        ("c", "0302"),
+        ("d", "0303"),
+        ("e", "0420"),
+    ]
     articles = [{"url": url, "title": url, "seendate": f"2024{day}T000000Z"} for url, day in seen]
     already_stored = headline(hashlib.md5(b"d").hexdigest(), "stored d")
     data_dir = write_data_dir(
@@ -102,7 +118,9 @@ def test_a_stopped_backfill_resumes_to_the_same_end(spark, tmp_path, monkeypatch
     resumed = NewsBackfill(warehouse, *period)
     resumed.run(payloads)
     resumed.run(payloads)
-    assert rows_of(warehouse.read(HEADLINES.name), "full_text") == [("a",), ("b",), ("c",), ("stored d",)]
+    assert rows_of(
+        warehouse.read(HEADLINES.name), "full_text"
+    ) == [("a",), ("b",), ("c",), ("stored d",)]
     assert_rows(
         resumed.report(),
         [

@@ -14,7 +14,9 @@ from tests.support import assert_rows, frame, headline, rows_of, words_in, write
 def against_holdout(spark, data_dir, predictions, predicted, label):
     """The predictions and the holdout labels of the same articles, as two arrays."""
     labels = read_table(spark, data_dir, HEADLINE_LABELS).where(f"holdout and {label} is not null")
-    joined = predictions.join(labels.select("article_id", F.col(label).alias("truth")), "article_id")
+    joined = predictions.join(
+        labels.select("article_id", F.col(label).alias("truth")), "article_id"
+    )
     return np.array(rows_of(joined, predicted, "truth")).T
 
 
@@ -34,22 +36,30 @@ def test_the_category_classifier_is_accurate_and_reports_it(spark, small_dir, wa
     assert warehouse.read(learned.QUALITY_TABLE).first().accuracy == pytest.approx(accuracy)
 
     reopened = learned.LearnedClassifier(Warehouse(spark, warehouse.root), learned.CATEGORY)
-    unseen = learned.with_features(frame(spark, "full_text string", [("Acme confirms LAYOFFS of 40",)]))
+    unseen = learned.with_features(
+        frame(spark, "full_text string", [("Acme confirms LAYOFFS of 40",)])
+    )
     assert rows_of(reopened.predict(unseen, "category"), "category") == [("layoff",)]
 
 
 def test_the_causal_flagger_has_a_good_f1_at_one_threshold(spark, small_dir):
     predictions = queries.train_ai_causal_flagger(spark, small_dir)
-    flagged, truth = against_holdout(spark, small_dir, predictions, "ai_causal_flag", "ai_causal_flag")
+    flagged, truth = against_holdout(
+        spark, small_dir, predictions, "ai_causal_flag", "ai_causal_flag"
+    )
     assert 2 * (flagged & truth).sum() / (flagged.sum() + truth.sum()) >= 0.8
     scores, flags = np.array(rows_of(predictions, "score", "ai_causal_flag")).T
-    assert 0 <= scores.min() <= scores[flags == 0].max() < scores[flags == 1].min() <= scores.max() <= 1
+    assert 0 <= scores.min() <= scores[
+        flags == 0
+    ].max() < scores[flags == 1].min() <= scores.max() <= 1
 
 
 def test_the_listing_classifiers_are_accurate(spark, small_dir):
     predictions = queries.train_ipo_classifier(spark, small_dir)
     companies = ["article_id", "target_company"]
-    assert_rows(predictions.select(companies), inputs.read_listings(spark, small_dir).select(companies))
+    assert_rows(
+        predictions.select(companies), inputs.read_listings(spark, small_dir).select(companies)
+    )
     for column, label in (("category", "ipo_category"), ("ipo_flag", "ipo_flag")):
         predicted, truth = against_holdout(spark, small_dir, predictions, column, label)
         assert (predicted == truth).mean() >= 0.85
@@ -57,9 +67,13 @@ def test_the_listing_classifiers_are_accurate(spark, small_dir):
 
 def test_the_learned_fear_share_is_close_to_the_readers(spark, small_dir):
     months = queries.learned_fear_index(spark, small_dir).collect()
-    labels = read_table(spark, small_dir, HEADLINE_LABELS).join(inputs.read_articles(spark, small_dir), "article_id")
+    labels = read_table(spark, small_dir, HEADLINE_LABELS).join(
+        inputs.read_articles(spark, small_dir), "article_id"
+    )
     readers = labels.agg(F.avg(F.col("category").isin("layoff", "ai_fear").cast("int"))).first()[0]
-    pooled = sum(month.model_fear_count for month in months) / sum(month.headline_count for month in months)
+    pooled = sum(month.model_fear_count for month in months) / sum(
+        month.headline_count for month in months
+    )
     assert pooled == pytest.approx(readers, abs=0.03)
     for month in months:
         gap = abs(month.model_fear_count - month.rule_fear_count)
@@ -82,13 +96,22 @@ def test_holdout_labels_never_influence_the_model(spark, tmp_path):
 
 
 def test_without_usable_labels_the_default_classes_are_predicted(spark, tmp_path):
-    data_dir = labelled_dir(tmp_path, [{"article_id": "0", "ipo_category": "unheard of", "holdout": False}])
-    assert set(rows_of(queries.train_ipo_classifier(spark, data_dir), "category", "ipo_flag")) == {("neutral", False)}
-    assert set(rows_of(queries.train_ai_causal_flagger(spark, data_dir), "ai_causal_flag")) == {(False,)}
+    data_dir = labelled_dir(
+        tmp_path, [{"article_id": "0", "ipo_category": "unheard of", "holdout": False}]
+    )
+    assert set(
+        rows_of(queries.train_ipo_classifier(spark, data_dir), "category", "ipo_flag")
+    ) == {("neutral", False)}
+    assert set(
+        rows_of(queries.train_ai_causal_flagger(spark, data_dir), "ai_causal_flag")
+    ) == {(False,)}
 
 
 def test_monthly_themes_are_well_formed_and_cohere(spark, any_dir):
-    words = {row.article_id: frozenset(words_in(row.full_text)) for row in inputs.read_articles(spark, any_dir).collect()}
+    words = {
+        row.article_id: frozenset(words_in(row.full_text))
+        for row in inputs.read_articles(spark, any_dir).collect()
+    }
     clustered = queries.cluster_headline_themes(spark, any_dir).collect()
     assert sorted(row.article_id for row in clustered) == sorted(words)
     months = defaultdict(list)
@@ -114,7 +137,9 @@ def test_monthly_themes_are_well_formed_and_cohere(spark, any_dir):
 
 def jaccard_by_theme(rows, words):
     vocabulary = sorted(set().union(*(words[row.article_id] for row in rows)))
-    holds = np.array([[word in words[row.article_id] for word in vocabulary] for row in rows], float, ndmin=2)
+    holds = np.array(
+        [[word in words[row.article_id] for word in vocabulary] for row in rows], float, ndmin=2
+    )
     first, second = np.triu_indices(len(rows), 1)
     shared, sizes = (holds @ holds.T)[first, second], holds.sum(axis=1)
     similarity = shared / (sizes[first] + sizes[second] - shared)
@@ -126,7 +151,9 @@ def jaccard_by_theme(rows, words):
 def test_a_month_has_a_theme_for_each_of_its_few_word_sets(spark, tmp_path):
     texts = ["job cuts", "Cuts, job cuts!", "CUTS job", "?", "", "job cut"]
     rows = [headline(at, text) for at, text in enumerate(texts)]
-    themes = queries.cluster_headline_themes(spark, write_data_dir(tmp_path, raw_news_headlines=rows))
+    themes = queries.cluster_headline_themes(
+        spark, write_data_dir(tmp_path, raw_news_headlines=rows)
+    )
     assert [row[1:] for row in rows_of(themes, "article_id", "theme", "theme_terms")] == [
         *[(1, ["cuts", "job"])] * 3,
         *[(2, [])] * 2,

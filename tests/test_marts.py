@@ -10,7 +10,15 @@ from labor_signals.marts import expected_sql, inputs, news, queries, themes
 from labor_signals.marts.build import ARTICLE_MARTS, Settings, build_marts
 from labor_signals.sources.tables import HEADLINES
 from labor_signals.storage.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, headline, rows_of, table_frame, words_in, write_data_dir
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    headline,
+    rows_of,
+    table_frame,
+    words_in,
+    write_data_dir,
+)
 
 # For each mart: its query, its SQL, and the columns that have no fixed value.
 MARTS = {
@@ -87,7 +95,14 @@ def test_narratives_have_three_sentences(built):
 
 def test_embeddings_depend_on_the_text_alone_and_reflect_it(spark, tiny_dir):
     embedded = queries.news_embeddings(spark, tiny_dir)
-    columns = ["article_id", "source_name", "published_at", "full_text", "category", "ai_causal_flag"]
+    columns = [
+        "article_id",
+        "source_name",
+        "published_at",
+        "full_text",
+        "category",
+        "ai_causal_flag",
+    ]
     assert_matches_sql(embedded.select(columns), expected_sql.NEWS_CLASSIFIED, tiny_dir)
 
     articles = embedded.collect()
@@ -104,7 +119,9 @@ def test_embeddings_depend_on_the_text_alone_and_reflect_it(spark, tiny_dir):
 def test_themes_prefer_content_words_and_survive_a_month_without_words(spark, tmp_path):
     texts = ["The layoffs of 2024", "the layoffs", "The hiring spree", "the law"]
     rows = [headline(at, text) for at, text in enumerate(texts)] + [headline(9, "?!", "2024-04-01")]
-    classified = news.classify(inputs.read_articles(spark, write_data_dir(tmp_path, raw_news_headlines=rows)))
+    classified = news.classify(
+        inputs.read_articles(spark, write_data_dir(tmp_path, raw_news_headlines=rows))
+    )
     (_, march), (_, april) = rows_of(themes.sentiment_themes(classified), "month", "theme_summary")
     assert march.startswith("layoffs (displacement); hiring (opportunity); law (neither); spree (")
     assert april.startswith("no themes")
@@ -113,7 +130,9 @@ def test_themes_prefer_content_words_and_survive_a_month_without_words(spark, tm
 def test_whole_word_matching_keeps_tripods_out_of_the_listing_news(spark, tmp_path):
     rows = [headline(1, "New tripod"), headline(2, "SpaceX and OpenAI eye an IPO")]
     articles = inputs.read_articles(spark, write_data_dir(tmp_path, raw_news_headlines=rows))
-    assert rows_of(news.listing_articles(articles), "target_company") == [("OpenAI",), ("Tech Sector",)]
+    assert rows_of(
+        news.listing_articles(articles), "target_company"
+    ) == [("OpenAI",), ("Tech Sector",)]
     assert rows_of(news.listing_articles(articles, whole_words=True), "article_id") == [("2",)]
 
 

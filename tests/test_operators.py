@@ -26,7 +26,9 @@ def test_first_per_key_keeps_the_winning_row_whole(spark):
 
 
 def test_the_earliest_load_wins_even_with_a_null_value(spark):
-    rows = frame(spark, "k string, v int, loaded_at int", [("a", 7, 2), ("a", None, 1), ("a", None, 1)])
+    rows = frame(
+        spark, "k string, v int, loaded_at int", [("a", 7, 2), ("a", None, 1), ("a", None, 1)]
+    )
     assert_rows(earliest_loaded(rows, ["k"]), [("a", None)])
 
 
@@ -45,7 +47,9 @@ def test_latest_keeps_the_nulls_of_the_chosen_row(spark):
 
 
 def test_pivot_keeps_periods_without_listed_keys(spark):
-    rows = frame(spark, "m int, k string, v double", [(1, "a", 1), (1, "b", 5), (1, "c", 3), (2, "z", 9)])
+    rows = frame(
+        spark, "m int, k string, v double", [(1, "a", 1), (1, "b", 5), (1, "c", 3), (2, "z", 9)]
+    )
     wide = reshape.pivot(rows, "m", "k", "v", {"first": "a", "others": ("b", "c")})
     assert_rows(wide, [(1, 1.0, 5.0), (2, None, None)])
 
@@ -56,7 +60,9 @@ def test_side_by_side_survives_an_empty_frame(spark):
 
 
 def test_conform_adds_casts_and_drops(spark):
-    fitted = reshape.conform(frame(spark, "a int, extra int", [(1, 2)]), {"b": "date", "a": "double"})
+    fitted = reshape.conform(
+        frame(spark, "a int, extra int", [(1, 2)]), {"b": "date", "a": "double"}
+    )
     assert fitted.dtypes == [("b", "date"), ("a", "double")]
     assert_rows(fitted, [(None, 1.0)])
 
@@ -115,12 +121,16 @@ def test_month_pieces_tile_their_range(spark):
     )
 
 
-@pytest.mark.parametrize("rows", [[], [("a", 1), ("a", 1), ("A", 1), (None, 2), (None, 2), ("b", None)]])
+@pytest.mark.parametrize(
+    "rows", [[], [("a", 1), ("a", 1), ("A", 1), (None, 2), (None, 2), ("b", None)]]
+)
 def test_violation_counts_agree_with_the_violating_rows(spark, rows):
     table = frame(spark, "k string, n int", rows)
     checks = quality.Checks(not_null=["k", "n"], unique=["k", "n"], not_empty=True)
     counts = quality.count_violations(table, checks).collect()
-    listed = {check: found.count() for check, found in quality.violating_rows(table, checks).items()}
+    listed = {
+        check: found.count() for check, found in quality.violating_rows(table, checks).items()
+    }
     assert {(row.check_name, row.column_names): row.violations for row in counts} == listed
     assert list(listed.values()) == ([2, 1, 2, 0] if rows else [0, 0, 0, 1])
 
@@ -145,7 +155,10 @@ def test_frequent_words_stay_within_their_error(spark, tasks):
     truth = Counter((group, word) for group, text in texts for word in set(text.split()))
     # Sorted texts crowd each word into few tasks, and leave it rare in the others.
     rows = frame(spark, "g int, text string", texts).repartitionByRange(tasks, "text")
-    found = {(row.g, row.word): row for row in terms.frequent_words(rows, "g", "text", 0.05, 0.01).collect()}
+    found = {
+        (row.g, row.word): row
+        for row in terms.frequent_words(rows, "g", "text", 0.05, 0.01).collect()
+    }
     assert {key for key, count in truth.items() if count >= 0.05 * sizes[key[0]]} <= set(found)
     for key, row in found.items():
         assert row.text_count == sizes[row.g]

@@ -59,7 +59,9 @@ def test_a_strict_first_build_survives_a_stop_midway(spark, tiny_dir, warehouse,
     reopened = Warehouse(spark, warehouse.root)
     report = queries.full_build(spark, tiny_dir, reopened, strict=True)
     assert_matches_sql(report, expected_sql.TABLE_SIZES_AFTER_FULL_BUILD, tiny_dir)
-    assert_rows(SearchIndex(reopened).articles().drop("article_length"), reopened.read("news_embeddings"))
+    assert_rows(
+        SearchIndex(reopened).articles().drop("article_length"), reopened.read("news_embeddings")
+    )
     assert spark.table("stg_layoffs").count() == reopened.read("layoffs_clean").count()
 
 
@@ -71,5 +73,14 @@ def test_a_repeated_daily_job_adds_nothing(spark, tiny_dir):
 
 
 def test_a_cadence_builds_its_marts_and_those_they_read(spark, empty_dir):
-    built = {name for (name,) in rows_of(queries.rebuild_all_marts(spark, empty_dir, cadence="monthly"), "mart")}
-    assert set(build.MARTS) - built == {"news_embeddings", "macro_monthly", "monthly_news_fear_index"}
+    built = {
+        name
+        for (name,) in rows_of(
+            queries.rebuild_all_marts(spark, empty_dir, cadence="monthly"), "mart"
+        )
+    }
+    assert set(build.MARTS) - built == {
+        "news_embeddings",
+        "macro_monthly",
+        "monthly_news_fear_index",
+    }

@@ -12,7 +12,15 @@ from labor_signals.search.index import SearchIndex
 from labor_signals.sources.tables import SEARCH_REQUESTS, read_table
 from labor_signals.storage import folders
 from labor_signals.storage.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, headline, rows_of, settings, words_in, write_data_dir
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    headline,
+    rows_of,
+    settings,
+    words_in,
+    write_data_dir,
+)
 
 
 @pytest.fixture(scope="module")
@@ -27,13 +35,17 @@ def is_eligible(request, article):
     return (
         (not request.categories or article.category in request.categories)
         and (request.source_pick not in ("forum", "press") or request.source_pick == source)
-        and (request.date_from or date.min) <= article.published_at.date() <= (request.date_to or date.max)
+        and (request.date_from or date.min) <= article.published_at.date() <= (
+            request.date_to or date.max
+        )
     )
 
 
 def ranked(request_id, scores, decimals=6):
     best = sorted(scores, key=lambda article: (-round(scores[article], decimals), article))[:20]
-    return [(request_id, rank, article, scores[article]) for rank, article in enumerate(best, start=1)]
+    return [
+        (request_id, rank, article, scores[article]) for rank, article in enumerate(best, start=1)
+    ]
 
 
 def unit(vector):
@@ -46,7 +58,9 @@ def test_index_entries_match_sql(index, any_dir):
 
 
 def test_keyword_search_matches_sql(spark, index, any_dir):
-    assert_matches_sql(queries.keyword_search(spark, any_dir, index), expected_sql.KEYWORD_HITS, any_dir)
+    assert_matches_sql(
+        queries.keyword_search(spark, any_dir, index), expected_sql.KEYWORD_HITS, any_dir
+    )
 
 
 def test_keyword_search_needs_no_broadcast(spark, odd_dir, monkeypatch):
@@ -54,7 +68,9 @@ def test_keyword_search_needs_no_broadcast(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(ranking, "BROADCAST_MAX_ROWS", 0)
     monkeypatch.setattr(ranking, "_MAX_PUSHED_WORDS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert_matches_sql(queries.keyword_search(spark, odd_dir), expected_sql.KEYWORD_HITS, odd_dir)
+        assert_matches_sql(
+            queries.keyword_search(spark, odd_dir), expected_sql.KEYWORD_HITS, odd_dir
+        )
 
 
 def test_semantic_search_equals_brute_force_and_is_useful(spark, index, any_dir):
@@ -67,7 +83,9 @@ def test_semantic_search_equals_brute_force_and_is_useful(spark, index, any_dir)
         if asked:
             query = unit(hash_word_lists(pa.array([sorted(asked)]))[0])
             eligible = [article.article_id for article in articles if is_eligible(request, article)]
-            hits = ranked(request.request_id, {each: float(vectors[each] @ query) for each in eligible})
+            hits = ranked(
+                request.request_id, {each: float(vectors[each] @ query) for each in eligible}
+            )
             expected += hits
             if any(asked <= words[each] for each in eligible):
                 useful.append(bool(asked & words[hits[0][2]]))
@@ -83,14 +101,18 @@ def test_hybrid_search_fuses_the_two_rankings(spark, index, any_dir):
             ranks[hit.request_id][hit.article_id][side] = hit.rank
     expected = []
     for request, candidates in ranks.items():
-        scores = {each: sum(1 / (60 + rank) for rank in both if rank) for each, both in candidates.items()}
+        scores = {
+            each: sum(1 / (60 + rank) for rank in both if rank) for each, both in candidates.items()
+        }
         expected += [(*hit[:3], *candidates[hit[2]], hit[3]) for hit in ranked(request, scores, 9)]
     assert_rows(queries.hybrid_search(spark, any_dir, index), expected)
 
 
 def test_a_rebuild_replaces_the_whole_index(spark, tmp_path, warehouse):
     rows = [headline(1, "old news"), headline(2, "new news"), headline(3, "")]
-    articles = news.classify(inputs.read_articles(spark, write_data_dir(tmp_path / "data", raw_news_headlines=rows)))
+    articles = news.classify(
+        inputs.read_articles(spark, write_data_dir(tmp_path / "data", raw_news_headlines=rows))
+    )
     index = SearchIndex(warehouse).rebuild(articles.where("article_id = '1'"))
     index.rebuild(articles.where("article_id > '1'"))
     assert rows_of(index.articles(), "article_id", "article_length") == [("2", 2), ("3", 0)]

@@ -27,6 +27,16 @@ def test_appends_add_up_until_a_replacement(spark, warehouse):
     assert rows_of(warehouse.read("t"), "v") == [(2,), (3,), (4,)]
     assert rows_of(before, "v") == [(1,), (2,), (3,)]
     assert warehouse.version("t") == 4
+    assert rows_of(warehouse.read_since("t", 3), "v") == [(4,)]
+    assert warehouse.read_since("t", 4).isEmpty()
+    assert len(warehouse.obsolete_folders("t")) == 2
+
+
+def test_notes_are_committed_with_their_rows_and_survive_a_compaction(spark, warehouse):
+    assert warehouse.last_note("t") == {}
+    warehouse.append("t", pairs(spark, ("a", 1)), note={"through": "é"})
+    warehouse.compact("t")
+    assert Warehouse(spark, warehouse.root).last_note("t") == {"through": "é"}
 
 
 def test_reading_a_missing_table_names_it(warehouse):
@@ -59,7 +69,9 @@ def test_scratch_space_is_the_configured_shared_folder(spark):
     assert written.count == written.read().count() == 3
 
 
-@pytest.mark.parametrize(("is_large", "broadcast_rows"), [(False, 100), (True, 100), (True, 2), (True, 0)])
+@pytest.mark.parametrize(
+    ("is_large", "broadcast_rows"), [(False, 100), (True, 100), (True, 2), (True, 0)]
+)
 def test_every_way_of_finding_unseen_rows_agrees(spark, monkeypatch, is_large, broadcast_rows):
     monkeypatch.setattr(folders, "BROADCAST_MAX_ROWS", broadcast_rows)
     batch = pairs(spark, ("a", 1), ("b", 2), ("A", 3), ("c", 4))
@@ -77,7 +89,9 @@ def test_inserting_never_revises_a_stored_row(spark, warehouse, monkeypatch, lar
 
 
 def test_an_enriched_table_follows_its_query_without_a_backfill(spark, warehouse):
-    enrich_new(warehouse, "t", pairs(spark, ("a", 1)), ["k"], lambda rows: rows.withColumn("old", F.lit(0)))
+    enrich_new(
+        warehouse, "t", pairs(spark, ("a", 1)), ["k"], lambda rows: rows.withColumn("old", F.lit(0))
+    )
     source = pairs(spark, ("a", 5), ("b", 2))
     enrich_new(warehouse, "t", source, ["k"], lambda rows: rows.withColumn("new", F.col("v") * 10))
     assert warehouse.read("t").columns == ["k", "v", "new"]

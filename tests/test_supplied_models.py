@@ -42,7 +42,9 @@ def tallying_model(context_chars):
         def complete(self, prompts):
             materials = [prompt.removeprefix("Count.\n\n") for prompt in prompts]
             assert max(map(len, materials)) <= context_chars
-            return [str(text.count("x") + sum(map(int, re.findall(r"\d+", text)))) for text in materials]
+            return [
+                str(text.count("x") + sum(map(int, re.findall(r"\d+", text)))) for text in materials
+            ]
 
     return TallyingModel
 
@@ -53,7 +55,9 @@ def test_a_supplied_model_sees_each_article_once(spark, tmp_path):
     warehouse, calls = Warehouse.scratch(spark, data_dir), spark.sparkContext.accumulator(0)
 
     def run():
-        added = queries.enrich_with_supplied_model(spark, data_dir, warehouse, counting_model(calls))
+        added = queries.enrich_with_supplied_model(
+            spark, data_dir, warehouse, counting_model(calls)
+        )
         return rows_of(added, "article_id", "category", "ai_causal_flag", "embedding")
 
     assert run() == [("1", "layoff", True, [8.0, 1.0]), ("2", "neutral", False, [0.0, 1.0])]
@@ -96,10 +100,16 @@ def test_summaries_too_long_to_merge_fail_rather_than_being_cut(spark):
 
 def test_monthly_summaries_do_not_depend_on_row_order(spark, tiny_dir):
     summaries = rows_of(queries.summarize_months_with_model(spark, tiny_dir))
-    articles = inputs.read_articles(spark, tiny_dir).selectExpr("*", "trunc(published_at, 'month') month")
-    shuffled = Writer(ExtractiveModel).summarize(articles.repartition(7), "month", "article_id", "full_text", "")
+    articles = inputs.read_articles(spark, tiny_dir).selectExpr(
+        "*", "trunc(published_at, 'month') month"
+    )
+    shuffled = Writer(ExtractiveModel).summarize(
+        articles.repartition(7), "month", "article_id", "full_text", ""
+    )
     assert summaries == rows_of(shuffled)
-    assert [month for month, _ in summaries] == [month for (month,) in rows_of(articles.select("month").distinct())]
+    assert [month for month, _ in summaries] == [
+        month for (month,) in rows_of(articles.select("month").distinct())
+    ]
 
 
 def test_every_reporting_month_gets_both_generated_narratives(spark, tiny_dir):
@@ -115,14 +125,20 @@ def test_a_language_model_writes_the_stored_themes_and_digests(spark, tmp_path):
             return [f"<{prompt.splitlines()[-1]}>" for prompt in prompts]
 
     series = [{"series_id": "UNRATE", "observation_date": date(2024, 3, 1), "value": 4.0}]
-    data_dir = write_data_dir(tmp_path, raw_news_headlines=[headline(1, "Cuts")], raw_fred_series=series)
+    data_dir = write_data_dir(
+        tmp_path, raw_news_headlines=[headline(1, "Cuts")], raw_fred_series=series
+    )
     warehouse = Warehouse.scratch(spark, data_dir)
     build_marts(warehouse, ["monthly_digest"], Settings(writer=Writer(LastLine)))
-    assert rows_of(warehouse.read("monthly_digest"), "narrative_digest") == [("<The news themes were: <Cuts>>",)]
+    assert rows_of(
+        warehouse.read("monthly_digest"), "narrative_digest"
+    ) == [("<The news themes were: <Cuts>>",)]
 
 
 def test_the_offline_models():
     labels = tasks.NEWS_CATEGORIES.labels
-    assert SimilarityModel().classify(["Layoffs mount", "Hiring", ""], labels) == ["layoff", "hiring", None]
+    assert SimilarityModel().classify(
+        ["Layoffs mount", "Hiring", ""], labels
+    ) == ["layoff", "hiring", None]
     prompt = "Summarise.\n\nBank cuts jobs\nRain\nBank cuts more jobs\nPlant cuts jobs"
     assert ExtractiveModel(sentences=1).complete([prompt]) == ["Bank cuts jobs."]

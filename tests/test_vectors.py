@@ -50,24 +50,42 @@ def test_exact_search_equals_brute_force_broadcast_or_tiled(spark, block_rows):
     expected = [
         (query, item, float(scores[item]), rank)
         for query, scores in enumerate(cosines(asked, corpus))
-        for rank, item in enumerate(np.argsort(-scores.round(6), kind="stable")[:5].tolist(), start=1)
+        for rank, item in enumerate(
+            np.argsort(-scores.round(6), kind="stable")[:5].tolist(), start=1
+        )
     ]
     assert_rows(hits, expected)
 
 
 def test_label_search_matches_sql(spark, any_dir):
-    assert_matches_sql(queries.vector_search(spark, any_dir), expected_sql.NEAREST_TO_LABEL_MEANS, any_dir)
+    assert_matches_sql(
+        queries.vector_search(spark, any_dir), expected_sql.NEAREST_TO_LABEL_MEANS, any_dir
+    )
 
 
 def test_unusable_vectors_and_zero_means_are_ignored(spark, tmp_path):
     ones = [1.0] * 63
-    unusable = [None, [], ones, [0.0] * 64, *([*ones, odd] for odd in (None, np.nan, np.inf, -np.inf))]
+    unusable = [
+        None,
+        [],
+        ones,
+        [0.0] * 64,
+        *([*ones, odd] for odd in (None, np.nan, np.inf, -np.inf)),
+    ]
     labelled = [(1, [*ones, 3.0]), (2, [*ones, 1.0]), (2, [-1.0] * 64), (None, [*ones, 0.0])]
     labelled += [(1, vector) for vector in unusable]
-    rows = [{"vec_id": at, "label": label, "embedding": vector} for at, (label, vector) in enumerate(labelled)]
+    rows = [
+        {"vec_id": at, "label": label, "embedding": vector}
+        for at, (label, vector) in enumerate(labelled)
+    ]
     data_dir = write_data_dir(tmp_path, embeddings=rows)
     hits = queries.vector_search(spark, data_dir)
-    assert rows_of(hits, "query_label", "rank", "vec_id") == [(1, 1, 0), (1, 2, 1), (1, 3, 3), (1, 4, 2)]
+    assert rows_of(hits, "query_label", "rank", "vec_id") == [
+        (1, 1, 0),
+        (1, 2, 1),
+        (1, 3, 3),
+        (1, 4, 2),
+    ]
     assert queries.approx_vector_search(spark, data_dir).count() == 4 * 3
 
 
@@ -83,7 +101,9 @@ def test_approximate_search_copes_with_a_crowd_of_copies(spark, jitter):
     generator = np.random.default_rng(1)
     matrix = generator.normal(size=(600, 16))
     matrix[::3] = matrix[0] + jitter * generator.normal(size=(200, 16))
-    hits = approximate_neighbours(vector_frame(spark, matrix), "vec_id", 10, recall=0.9, block_rows=50)
+    hits = approximate_neighbours(
+        vector_frame(spark, matrix), "vec_id", 10, recall=0.9, block_rows=50
+    )
     assert recall_of(hits, matrix, 10) >= 0.85
 
 
