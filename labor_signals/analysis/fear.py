@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from labor_signals.functions.statistics import pearson
 from labor_signals.functions.text import relabel
 from labor_signals.marts.layoffs import monthly_tech_layoffs
-from labor_signals.marts.news import pool_fear
+from labor_signals.marts.news import count_fear, pool_fear
 from labor_signals.operators.ranking import number_newest_first
 from labor_signals.operators.timeseries import SpikeRule, flag_spikes
 from labor_signals.presets import MIN_MONTHLY_HEADLINES
@@ -46,6 +46,14 @@ def beside_layoffs(overall: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def by_outlet(signals: DataFrame) -> DataFrame:
+    """Each named outlet's monthly fear share, with spikes against its own baseline."""
+    outlets = count_fear(signals.dropna(subset="source_name"), ["source_name", "month"])
+    return with_spikes(outlets, "source_name").select(
+        "source_name", "month", "headline_count", "fear_share_pct", "spike_baseline", "is_spike"
+    )
+
+
 def annotated_spikes(overall: DataFrame, themes: DataFrame) -> DataFrame:
     """The spike months, newest first, each with the start of its theme summary."""
     spikes = with_spikes(overall).where("is_spike")
@@ -68,10 +76,10 @@ def share_by_source(fear_index: DataFrame) -> DataFrame:
     )
 
 
-def yearly_summary(overall: DataFrame, panel: DataFrame) -> DataFrame:
-    """Per year: count-weighted fear, mean monthly tech layoffs and mean unemployment."""
+def yearly_summary(overall: DataFrame, labour: DataFrame, events: DataFrame) -> DataFrame:
+    """Over each year's reporting months: count-weighted fear, mean layoffs and unemployment."""
     years = pool_fear(
-        overall.join(panel, "month"),
+        overall.join(labour, "month").join(monthly_tech_layoffs(events), "month", "left"),
         [F.year("month").alias("year")],
         F.avg(F.zeroifnull("fyi_tech_layoffs")).alias("tech_layoffs_per_month"),
         F.avg("unemployment_rate").alias("avg_unemployment_rate"),

@@ -1,302 +1,256 @@
-"""The analyses as lazy queries over a data folder.
+"""The analyses as lazy queries.
 
-Each computes just the part of the marts that it needs, and stores nothing. Where `first` and
-`last` are offered, they are an inclusive range of dates; a month is dated by its first day.
+The `source` is a data folder, from which a query computes just the part of the marts that it
+needs, or a `Warehouse`, whose stored marts it reads. Where `first` and `last` are offered, they
+are an inclusive range of dates; a month is dated by its first day.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labor_signals import presets
 from labor_signals.analysis import fear, headlines, layoffs, macro, series
 from labor_signals.functions.dates import coded_month, within_days
-from labor_signals.marts import digests, economy, inputs, news
-from labor_signals.marts.inputs import read_articles, read_events, read_headlines, read_view
-from labor_signals.marts.layoffs import monthly_tech_layoffs
+from labor_signals.marts.inputs import Source, open_inputs
 from labor_signals.operators.ranking import number_newest_first
-from labor_signals.operators.reshape import align_on_spine, union_labelled
-from labor_signals.sources.tables import CPS, FRED, JOLTS, POSTINGS, PRICES, read_table
+from labor_signals.operators.reshape import union_labelled
+from labor_signals.presets import ANALYSIS_START, JOBLESS_CLAIMS, MILESTONES, TOPICS
+from labor_signals.sources.tables import CPS, FRED, JOLTS, POSTINGS, PRICES
 
 
-def fear_vs_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def fear_vs_layoffs(spark: SparkSession, source: Source) -> DataFrame:
     """The main question: each month's headline fear and spike flag beside its real tech layoffs."""
-    return fear.beside_layoffs(_fear(spark, data_dir, "month"), read_events(spark, data_dir))
+    inputs = open_inputs(spark, source)
+    return fear.beside_layoffs(inputs.overall_fear(), inputs.events())
 
 
-def fear_spikes_annotated(spark: SparkSession, data_dir: str) -> DataFrame:
+def fear_spikes_annotated(spark: SparkSession, source: Source) -> DataFrame:
     """The months in which fear jumped above its trailing baseline, with what the news was about."""
-    return fear.annotated_spikes(
-        _fear(spark, data_dir, "month"), inputs.read_themes(spark, data_dir)
-    )
+    inputs = open_inputs(spark, source)
+    return fear.annotated_spikes(inputs.overall_fear(), inputs.themes())
 
 
-def outlet_fear_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlet_fear_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly fear share and its spikes, separately for every news outlet."""
-    outlets = _fear(spark, data_dir, "source_name", "month").dropna(subset="source_name")
-    return fear.with_spikes(outlets, "source_name").select(
-        "source_name", "month", "headline_count", "fear_share_pct", "spike_baseline", "is_spike"
-    )
+    return fear.by_outlet(open_inputs(spark, source).fear_signals())
 
 
 def fear_share_by_source(
-    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+    spark: SparkSession, source: Source, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """The monthly fear share of the press, of the tech community and of both, as named series."""
-    index = _fear(spark, data_dir, "month", news.source_group())
+    index = open_inputs(spark, source).fear_index()
     return fear.share_by_source(index.where(within_days("month", first, last)))
 
 
-def yearly_fear_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_fear_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count-weighted headline fear against tech layoffs and unemployment, year by year."""
-    labour = economy.labour_spine(read_view(spark, data_dir, "stg_fred_series"))
-    panel = align_on_spine(labour, [monthly_tech_layoffs(read_events(spark, data_dir))])
-    return fear.yearly_summary(_fear(spark, data_dir, "month"), panel)
+    inputs = open_inputs(spark, source)
+    return fear.yearly_summary(inputs.overall_fear(), inputs.labour(), inputs.events())
 
 
 def fear_layoff_correlation(
-    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+    spark: SparkSession, source: Source, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Whether monthly headline fear moves with economy-wide layoffs and with tech layoffs."""
-    overall = _fear(spark, data_dir, "month")
-    return fear.layoff_correlations(overall, _layoff_panel(spark, data_dir, first, last))
+    inputs = open_inputs(spark, source)
+    panel = inputs.layoff_panel().where(within_days("month", first, last))
+    return fear.layoff_correlations(inputs.overall_fear(), panel)
 
 
 def layoff_correlation(
-    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+    spark: SparkSession, source: Source, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Whether tech layoffs move in step with layoffs in the whole economy."""
-    return layoffs.economy_correlation(_layoff_panel(spark, data_dir, first, last))
+    panel = open_inputs(spark, source).layoff_panel()
+    return layoffs.economy_correlation(panel.where(within_days("month", first, last)))
 
 
 def layoff_trend_comparison(
-    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+    spark: SparkSession, source: Source, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Economy-wide and tech layoffs on one comparable monthly scale, in long form."""
-    return layoffs.trend_comparison(_layoff_panel(spark, data_dir, first, last))
+    panel = open_inputs(spark, source).layoff_panel()
+    return layoffs.trend_comparison(panel.where(within_days("month", first, last)))
 
 
-def layoff_control_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def layoff_control_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """The business-cycle test: tech layoffs against rates, inflation, postings and returns."""
-    panel = economy.macro_panel(
-        read_table(spark, data_dir, FRED),
-        read_view(spark, data_dir, "stg_bls_cps"),
-        read_view(spark, data_dir, "stg_job_postings"),
-        inputs.read_performance(spark, data_dir),
-    )
-    return layoffs.control_correlations(panel, read_events(spark, data_dir))
+    inputs = open_inputs(spark, source)
+    return layoffs.control_correlations(inputs.macro(), inputs.events())
 
 
-def series_layoff_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_layoff_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """How closely every official turnover series moves with tech layoffs."""
-    turnover = read_view(spark, data_dir, "stg_bls_jolts")
-    return layoffs.turnover_correlations(turnover, read_events(spark, data_dir))
+    inputs = open_inputs(spark, source)
+    return layoffs.turnover_correlations(inputs.view("stg_bls_jolts"), inputs.events())
 
 
 def layoffs_by_industry(
-    spark: SparkSession,
-    data_dir: str,
-    first: date = presets.ANALYSIS_START,
-    last: date | None = None,
+    spark: SparkSession, source: Source, first: date = ANALYSIS_START, last: date | None = None
 ) -> DataFrame:
     """Official monthly layoffs of three industries side by side."""
-    turnover = read_view(spark, data_dir, "stg_bls_jolts")
+    turnover = open_inputs(spark, source).view("stg_bls_jolts")
     return layoffs.by_industry(turnover.where(within_days("month_date", first, last)))
 
 
 def hiring_firing_cycle(
-    spark: SparkSession,
-    data_dir: str,
-    first: date = presets.ANALYSIS_START,
-    last: date | None = None,
+    spark: SparkSession, source: Source, first: date = ANALYSIS_START, last: date | None = None
 ) -> DataFrame:
     """Monthly openings, hires, quits and layoffs of the whole economy under readable names."""
-    turnover = read_view(spark, data_dir, "stg_bls_jolts")
+    turnover = open_inputs(spark, source).view("stg_bls_jolts")
     return layoffs.turnover_cycle(turnover.where(within_days("month_date", first, last)))
 
 
-def weekly_layoff_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_layoff_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The persons laid off in tech per week."""
-    return layoffs.weekly_totals(read_events(spark, data_dir))
+    return layoffs.weekly_totals(open_inputs(spark, source).events())
 
 
-def top_layoff_groups(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_layoff_groups(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """The industries and the funding stages with the most persons laid off."""
-    return layoffs.top_groups(read_events(spark, data_dir), k)
+    return layoffs.top_groups(open_inputs(spark, source).events(), k)
 
 
-def largest_layoff_events(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+def largest_layoff_events(spark: SparkSession, source: Source, k: int = 15) -> DataFrame:
     """The largest single layoff events."""
-    return layoffs.largest_events(read_view(spark, data_dir, "stg_layoffs"), k)
+    return layoffs.largest_events(open_inputs(spark, source).view("stg_layoffs"), k)
 
 
-def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_indicators(spark: SparkSession, source: Source) -> DataFrame:
     """The headline figures: jobless claims with their change, unemployment and recession odds."""
-    return macro.headline_figures(
-        read_table(spark, data_dir, FRED),
-        economy.labour_spine(read_view(spark, data_dir, "stg_fred_series")),
-        inputs.read_odds(spark, data_dir),
-    )
+    inputs = open_inputs(spark, source)
+    return macro.headline_figures(inputs.raw(FRED), inputs.labour(), inputs.odds())
 
 
 def latest_macro_readings(
-    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+    spark: SparkSession, source: Source, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """The last published inflation and policy-rate readings, and the last overall market return."""
-    stocks = economy.stock_indexes(inputs.read_performance(spark, data_dir))
-    return macro.last_published(_macro_months(spark, data_dir, first, last, stocks))
+    panel = open_inputs(spark, source).macro(jobs=False)
+    return macro.last_published(panel.where(within_days("month", first, last)))
 
 
 def market_vs_tech_rebased(
-    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+    spark: SparkSession, source: Source, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Cumulative returns of the whole market and the tech index from a common starting month."""
-    stocks = economy.stock_indexes(inputs.read_performance(spark, data_dir))
-    return macro.market_against_tech(_macro_months(spark, data_dir, first, last, stocks))
+    panel = open_inputs(spark, source).macro(jobs=False)
+    return macro.market_against_tech(panel.where(within_days("month", first, last)))
 
 
 def displacement_signals_long(
-    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+    spark: SparkSession, source: Source, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Software against total postings, and youth against overall unemployment, month by month."""
-    youth = economy.youth_unemployment(read_view(spark, data_dir, "stg_bls_cps"))
-    postings = economy.postings_indexes(read_view(spark, data_dir, "stg_job_postings"))
-    return macro.displacement_signals(_macro_months(spark, data_dir, first, last, youth, postings))
+    panel = open_inputs(spark, source).macro(stocks=False)
+    return macro.displacement_signals(panel.where(within_days("month", first, last)))
 
 
-def market_odds_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_odds_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly mean betting odds with one column per topic."""
-    return macro.odds_by_category(inputs.read_odds(spark, data_dir))
+    return macro.odds_by_category(open_inputs(spark, source).odds())
 
 
-def reporting_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_months(spark: SparkSession, source: Source) -> DataFrame:
     """The months that have a digest, newest first, for a reader to pick from."""
-    spine = economy.labour_spine(read_view(spark, data_dir, "stg_fred_series"))
-    return number_newest_first(spine.select("month"))
+    return number_newest_first(open_inputs(spark, source).labour().select("month"))
 
 
-def digest_by_month(spark: SparkSession, data_dir: str, month: date | None = None) -> DataFrame:
+def digest_by_month(spark: SparkSession, source: Source, month: date | None = None) -> DataFrame:
     """Both narratives and the key figures of every reporting month, or of the one given."""
-    integrated = digests.integrated_digest(inputs.read_integrated_figures(spark, data_dir))
+    inputs = open_inputs(spark, source)
+    integrated = inputs.integrated_digest()
     if month is not None:
         integrated = integrated.where(F.col("month") == month.replace(day=1))
-    economic = digests.economic_digest(inputs.read_economic_figures(spark, data_dir))
-    return macro.digests_together(integrated, economic)
+    return macro.digests_together(integrated, inputs.economic_digest())
 
 
-def normalized_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalized_stock_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Every ticker's daily close as a percentage change from the table's first trading day."""
-    return series.normalized_prices(read_table(spark, data_dir, PRICES))
+    return series.normalized_prices(open_inputs(spark, source).raw(PRICES))
 
 
-def watchlist_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_price_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The two indexes and six AI-exposed stocks side by side, as changes from the first day."""
-    return series.watchlist_side_by_side(normalized_stock_prices(spark, data_dir))
+    return series.watchlist_side_by_side(normalized_stock_prices(spark, source))
 
 
 def jobless_claims_trend(
-    spark: SparkSession,
-    data_dir: str,
-    first: date = presets.ANALYSIS_START,
-    last: date | None = None,
+    spark: SparkSession, source: Source, first: date = ANALYSIS_START, last: date | None = None
 ) -> DataFrame:
     """Weekly initial jobless claims, the earliest official sign of rising layoffs."""
-    claims = read_table(spark, data_dir, FRED).where(F.col("series_id") == presets.JOBLESS_CLAIMS)
+    claims = open_inputs(spark, source).raw(FRED).where(F.col("series_id") == JOBLESS_CLAIMS)
     weeks = series.first_readings(claims).where(within_days("observation_date", first, last))
     return weeks.select("observation_date", F.col("value").alias("initial_claims"))
 
 
-def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How many series each table holds, the dates they span, and the default start of a chart."""
-    spans = {}
+    inputs, spans = open_inputs(spark, source), {}
     for table in (JOLTS, CPS, FRED, POSTINGS, PRICES):
         day = coded_month("year", "period") if "period" in table.key else "observation_date"
-        spans[table.name] = series.coverage(read_table(spark, data_dir, table), table.key[0], day)
+        spans[table.name] = series.coverage(inputs.raw(table), table.key[0], day)
     return union_labelled(spans, "table_name")
 
 
-def series_monthly_yoy(spark: SparkSession, data_dir: str, by_calendar: bool = False) -> DataFrame:
+def series_monthly_yoy(spark: SparkSession, source: Source, by_calendar: bool = False) -> DataFrame:
     """Every economic series resampled to months, with its change over twelve rows or months."""
-    return series.monthly_with_yearly_change(
-        read_table(spark, data_dir, FRED), by_calendar=by_calendar
-    )
+    observations = open_inputs(spark, source).raw(FRED)
+    return series.monthly_with_yearly_change(observations, by_calendar=by_calendar)
 
 
-def series_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """The observations that jump above their trailing baseline, across all economic series."""
-    return series.spikes(read_table(spark, data_dir, FRED))
+    return series.spikes(open_inputs(spark, source).raw(FRED))
 
 
-def series_latest_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_latest_change(spark: SparkSession, source: Source) -> DataFrame:
     """The latest reading of every economic series, postings index and ticker, with its change."""
+    inputs = open_inputs(spark, source)
     readings = {
-        table.name: series.latest_readings(read_table(spark, data_dir, table).toDF(*FRED.types))
+        table.name: series.latest_readings(inputs.raw(table).toDF(*FRED.types))
         for table in (FRED, POSTINGS, PRICES)
     }
     return union_labelled(readings, "table_name")
 
 
 def series_event_markers(
-    spark: SparkSession, data_dir: str, markers: Mapping[date, str] = presets.MILESTONES
+    spark: SparkSession, source: Source, markers: Mapping[date, str] = MILESTONES
 ) -> DataFrame:
     """Which of the milestone dates fall within each economic series' span."""
-    return series.spanned_markers(read_table(spark, data_dir, FRED), markers)
+    return series.spanned_markers(open_inputs(spark, source).raw(FRED), markers)
 
 
 def topic_filter(
-    spark: SparkSession, data_dir: str, topics: Mapping[
-        str, Sequence[Sequence[str]]
-    ] = presets.TOPICS
+    spark: SparkSession, source: Source, topics: Mapping[str, Sequence[Sequence[str]]] = TOPICS
 ) -> DataFrame:
     """The topical corpus: the headlines that match boolean queries of words and phrases."""
-    return headlines.by_topic(read_headlines(spark, data_dir), topics)
+    return headlines.by_topic(open_inputs(spark, source).headlines(), topics)
 
 
-def monthly_theme_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def monthly_theme_terms(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """The words that most set each month's news apart, and the tone of the articles using them."""
-    return headlines.distinctive_words(news.classify(read_articles(spark, data_dir)), k)
+    return headlines.distinctive_words(open_inputs(spark, source).classified(), k)
 
 
-def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_terms(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's most common words, approximately, as theme candidates for very large months."""
-    return headlines.common_words(read_articles(spark, data_dir))
+    return headlines.common_words(open_inputs(spark, source).articles())
 
 
-def approx_corpus_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_corpus_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Cheap estimates of each month's distinct articles and outlets, to spot thin months."""
-    return headlines.coverage(read_headlines(spark, data_dir))
+    return headlines.coverage(open_inputs(spark, source).headlines())
 
 
-def ipo_news_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def ipo_news_crosstab(spark: SparkSession, source: Source) -> DataFrame:
     """Listing headlines counted by company and sentiment."""
-    return headlines.listing_sentiment_by_company(inputs.read_listings(spark, data_dir))
+    return headlines.listing_sentiment_by_company(open_inputs(spark, source).listings())
 
 
-def latest_ipo_headlines(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def latest_ipo_headlines(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """The newest listing headlines, overall and for each watched company."""
-    return headlines.newest_listings(inputs.read_listings(spark, data_dir), k)
-
-
-def _fear(spark: SparkSession, data_dir: str, *by: Column | str) -> DataFrame:
-    signals = news.keyword_fear_signals(read_headlines(spark, data_dir))
-    return news.count_fear(signals, by)
-
-
-def _layoff_panel(
-    spark: SparkSession, data_dir: str, first: date | None, last: date | None
-) -> DataFrame:
-    figures = digests.layoff_figures(
-        read_view(spark, data_dir, "stg_fred_series"),
-        read_view(spark, data_dir, "stg_bls_jolts"),
-        read_events(spark, data_dir),
-    )
-    return digests.with_zeros(figures).where(within_days("month", first, last))
-
-
-def _macro_months(
-    spark: SparkSession, data_dir: str, first: date | None, last: date | None, *columns: DataFrame
-) -> DataFrame:
-    spine = economy.macro_spine(read_table(spark, data_dir, FRED))
-    return align_on_spine(spine.where(within_days("month", first, last)), columns)
+    return headlines.newest_listings(open_inputs(spark, source).listings(), k)

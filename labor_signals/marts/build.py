@@ -143,6 +143,13 @@ def build_mart(warehouse: Warehouse, name: str, settings: Settings = Settings())
     return warehouse.replace(name, mart.query(*inputs, **options))
 
 
+def register_tables(warehouse: Warehouse, start: date = ANALYSIS_START) -> None:
+    """Make the raw tables, the `stg_` views and the built marts available to `spark.sql`."""
+    staging.publish_views(warehouse.read, start)
+    for name in filter(warehouse.exists, [*RAW_TABLES, *MARTS]):
+        warehouse.read(name).createOrReplaceTempView(name)
+
+
 def _extend_mart(warehouse: Warehouse, name: str, settings: Settings) -> Written:
     """Each run leaves a bookmark in its source, so the next one reads only what came after."""
     mart = MARTS[name]

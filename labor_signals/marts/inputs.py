@@ -1,79 +1,180 @@
-"""Views and marts computed straight from a data folder, for queries that store nothing."""
+"""What the analyses read: the stored marts of a warehouse, or the same rows computed on the fly."""
 
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labor_signals.marts import digests, layoffs, markets, news, staging, themes
+from labor_signals.marts import digests, economy, layoffs, markets, news, staging, themes
+from labor_signals.operators.reshape import align_on_spine
 from labor_signals.presets import ANALYSIS_START
-from labor_signals.sources.tables import read_table
+from labor_signals.sources.tables import FRED, RAW_TABLES, Table, read_table
+from labor_signals.storage.warehouse import Warehouse
 
+# A data folder of raw tables, or a warehouse whose marts have been built.
+Source = str | Warehouse
 
-def read_view(
-    spark: SparkSession, data_dir: str, name: str, start: date = ANALYSIS_START
-) -> DataFrame:
-    """One of the `stg_` views over the folder's raw table."""
-    view = staging.VIEWS[name]
-    return view.clean(read_table(spark, data_dir, view.table), start)
 
+def open_inputs(spark: SparkSession, source: Source) -> "Inputs":
+    """The views and marts of the source."""
+    if isinstance(source, Warehouse):
+        return StoredInputs(source.read)
+    return Inputs(lambda name: read_table(spark, source, RAW_TABLES[name]))
 
-def read_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loaded version of the articles of the analysis period."""
-    return read_view(spark, data_dir, "stg_news_headlines")
 
+class Inputs:
+    """Lazy views and marts over raw tables, by the keyword rules. Nothing is stored."""
 
-def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per article of the analysis period."""
-    return news.first_versions(read_headlines(spark, data_dir))
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = read
 
+    def raw(self, table: Table) -> DataFrame:
+        """A raw table."""
+        return self._read(table.name)
 
-def read_listing_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing news. The texts of all other articles are not shuffled."""
-    headlines = read_headlines(spark, data_dir)
-    return news.listing_articles(news.first_versions_where(headlines, news.is_listing()))
+    def view(self, name: str) -> DataFrame:
+        """One of the `stg_` views."""
+        view = staging.VIEWS[name]
+        return view.clean(self.raw(view.table), ANALYSIS_START)
 
+    def headlines(self) -> DataFrame:
+        """Every loaded version of the articles of the analysis period."""
+        return self.view("stg_news_headlines")
 
-def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of `news_ipo_classified`."""
-    return news.classify_listings(read_listing_articles(spark, data_dir))
+    def articles(self) -> DataFrame:
+        """One row per article of the analysis period."""
+        return news.first_versions(self.headlines())
 
+    def classified(self) -> DataFrame:
+        """The rows of `news_classified`."""
+        return news.classify(self.articles())
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of `layoffs_clean`."""
-    return layoffs.clean_events(read_view(spark, data_dir, "stg_layoffs"))
+    def listing_articles(self) -> DataFrame:
+        """The listing news. The texts of all other articles are not shuffled."""
+        return news.listing_articles(news.first_versions_where(self.headlines(), news.is_listing()))
 
+    def listings(self) -> DataFrame:
+        """The rows of `news_ipo_classified`."""
+        return news.classify_listings(self.listing_articles())
 
-def read_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of `stock_monthly_performance`."""
-    return markets.monthly_performance(read_view(spark, data_dir, "stg_stock_prices"))
+    def fear_signals(self) -> DataFrame:
+        """Each article's month and source, and the flags that the fear index counts."""
+        return news.keyword_fear_signals(self.headlines())
 
+    def fear_index(self) -> DataFrame:
+        """The rows of `monthly_news_fear_index`."""
+        return news.count_fear(self.fear_signals(), ["month", news.source_group()])
 
-def read_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of `monthly_prediction_market_sentiment`."""
-    return markets.monthly_odds(read_view(spark, data_dir, "stg_prediction_markets"))
+    def overall_fear(self) -> DataFrame:
+        """Each month's fear with all sources pooled."""
+        return news.count_fear(self.fear_signals(), ["month"])
 
+    def themes(self) -> DataFrame:
+        """The rows of `monthly_sentiment_themes`."""
+        return themes.sentiment_themes(self.classified())
 
-def read_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of `monthly_sentiment_themes`."""
-    return themes.sentiment_themes(news.classify(read_articles(spark, data_dir)))
+    def listing_sentiment(self) -> DataFrame:
+        """The rows of `monthly_ipo_sentiment`."""
+        return themes.listing_sentiment(self.listings())
 
+    def events(self) -> DataFrame:
+        """The rows of `layoffs_clean`."""
+        return layoffs.clean_events(self.view("stg_layoffs"))
 
-def read_economic_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures behind `monthly_digest`."""
-    return digests.economic_figures(
-        read_view(spark, data_dir, "stg_fred_series"),
-        read_view(spark, data_dir, "stg_bls_jolts"),
-        read_themes(spark, data_dir),
-    )
+    def performance(self) -> DataFrame:
+        """The rows of `stock_monthly_performance`."""
+        return markets.monthly_performance(self.view("stg_stock_prices"))
 
+    def odds(self) -> DataFrame:
+        """The rows of `monthly_prediction_market_sentiment`."""
+        return markets.monthly_odds(self.view("stg_prediction_markets"))
 
-def read_integrated_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures behind `monthly_integrated_digest`, before missing ones are filled with 0."""
-    return digests.integrated_figures(
-        read_view(spark, data_dir, "stg_fred_series"),
-        read_view(spark, data_dir, "stg_bls_jolts"),
-        read_events(spark, data_dir),
-        read_performance(spark, data_dir),
-        themes.listing_sentiment(read_listings(spark, data_dir)),
-        read_odds(spark, data_dir),
-    )
+    def macro(self, jobs: bool = True, stocks: bool = True) -> DataFrame:
+        """The rows of `macro_monthly`.
+
+        Without `jobs` the youth and postings columns may be absent, and without `stocks` those of
+        the stock indexes. Their tables are then not opened.
+        """
+        parts = []
+        if jobs:
+            parts.append(economy.youth_unemployment(self.view("stg_bls_cps")))
+            parts.append(economy.postings_indexes(self.view("stg_job_postings")))
+        if stocks:
+            parts.append(economy.stock_indexes(self.performance()))
+        return align_on_spine(economy.macro_spine(self.raw(FRED)), parts)
+
+    def labour(self) -> DataFrame:
+        """The reporting months with their unemployment and payrolls."""
+        return economy.labour_spine(self.view("stg_fred_series"))
+
+    def layoff_panel(self) -> DataFrame:
+        """The labour and layoff columns of `monthly_integrated_digest`."""
+        return digests.with_zeros(digests.layoff_figures(*self._official(), self.events()))
+
+    def economic_figures(self) -> DataFrame:
+        """The figures behind `monthly_digest`."""
+        return digests.economic_figures(*self._official(), self.themes())
+
+    def integrated_figures(self) -> DataFrame:
+        """The figures behind `monthly_integrated_digest`, before missing ones are filled with 0."""
+        others = (self.events(), self.performance(), self.listing_sentiment(), self.odds())
+        return digests.integrated_figures(*self._official(), *others)
+
+    def economic_digest(self) -> DataFrame:
+        """The rows of `monthly_digest`."""
+        return digests.economic_digest(self.economic_figures())
+
+    def integrated_digest(self) -> DataFrame:
+        """The rows of `monthly_integrated_digest`."""
+        return digests.integrated_digest(self.integrated_figures())
+
+    def _official(self) -> tuple[DataFrame, DataFrame]:
+        return self.view("stg_fred_series"), self.view("stg_bls_jolts")
+
+
+class StoredInputs(Inputs):
+    """The same from stored marts, and thus by whatever models built them."""
+
+    def articles(self) -> DataFrame:
+        return self.classified().drop("category", "ai_causal_flag")
+
+    def classified(self) -> DataFrame:
+        return self._read("news_classified")
+
+    def listings(self) -> DataFrame:
+        return self._read("news_ipo_classified")
+
+    def fear_signals(self) -> DataFrame:
+        return news.fear_signals(self.classified())
+
+    def fear_index(self) -> DataFrame:
+        return self._read("monthly_news_fear_index")
+
+    def overall_fear(self) -> DataFrame:
+        return news.pool_fear(self.fear_index(), ["month"])
+
+    def themes(self) -> DataFrame:
+        return self._read("monthly_sentiment_themes")
+
+    def listing_sentiment(self) -> DataFrame:
+        return self._read("monthly_ipo_sentiment")
+
+    def events(self) -> DataFrame:
+        return self._read("layoffs_clean")
+
+    def performance(self) -> DataFrame:
+        return self._read("stock_monthly_performance")
+
+    def odds(self) -> DataFrame:
+        return self._read("monthly_prediction_market_sentiment")
+
+    def macro(self, jobs: bool = True, stocks: bool = True) -> DataFrame:
+        return self._read("macro_monthly")
+
+    def layoff_panel(self) -> DataFrame:
+        return self.integrated_digest()
+
+    def economic_digest(self) -> DataFrame:
+        return self._read("monthly_digest")
+
+    def integrated_digest(self) -> DataFrame:
+        return self._read("monthly_integrated_digest")

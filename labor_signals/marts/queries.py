@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from labor_signals.marts import news, prompts, staging
 from labor_signals.marts.build import ARTICLE_MARTS, Settings, build_marts
-from labor_signals.marts.inputs import read_headlines, read_integrated_figures
+from labor_signals.marts.inputs import Inputs, open_inputs
 from labor_signals.operators.incremental import enrich_new
 from labor_signals.operators.reshape import conform, union_all, union_labelled
 from labor_signals.sources.tables import HEADLINES, RAW_TABLES, read_table
@@ -46,8 +46,7 @@ def news_ipo_classified(
     Built on its own, the mart reads the raw headlines, so that no other article is scored.
     """
     warehouse = warehouse or Warehouse.scratch(spark, data_dir)
-    headlines = staging.headlines(warehouse.read(HEADLINES.name))
-    listings = news.listing_articles(news.first_versions_where(headlines, news.is_listing()))
+    listings = Inputs(warehouse.read).listing_articles()
     enrich_new(warehouse, "news_ipo_classified", listings, news.ARTICLE_KEY, news.classify_listings)
     return warehouse.read("news_ipo_classified")
 
@@ -119,7 +118,7 @@ def render_digest_prompts(
     spark: SparkSession, data_dir: str, template: str = prompts.SUMMARY_LINE
 ) -> DataFrame:
     """One model prompt per month. The template names columns of the integrated digest."""
-    figures = read_integrated_figures(spark, data_dir)
+    figures = open_inputs(spark, data_dir).integrated_figures()
     return figures.select("month", prompts.render(template).alias("prompt"))
 
 
@@ -147,7 +146,7 @@ def sync_mart_columns(
     Articles loaded before that day are not scored again, so their new flag is null.
     """
     warehouse = Warehouse.scratch(spark)
-    headlines = read_headlines(spark, data_dir)
+    headlines = open_inputs(spark, data_dir).headlines()
 
     def run(seen: DataFrame, *columns: str) -> None:
         def query(unseen: DataFrame) -> DataFrame:

@@ -81,7 +81,8 @@ class LearnedClassifier:
         with self._warehouse.new_folder(self._name, replace=True) as path:
             model.save(path)
         report = self._quality(self._saved_model().transform(usable.where("holdout")))
-        log.info("holdout quality is in %s", self._warehouse.append(QUALITY_TABLE, report).path)
+        for line in self._warehouse.append(QUALITY_TABLE, report).read().collect():
+            log.info("holdout quality: %s", line.asDict())
         return self
 
     def predict(self, featured: DataFrame, prediction: str, score: str | None = None) -> DataFrame:

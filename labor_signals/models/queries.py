@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from labor_signals.concurrency import run_together
 from labor_signals.functions.dates import month_of
 from labor_signals.functions.statistics import percent_of
-from labor_signals.marts import digests, inputs, news, themes
+from labor_signals.marts import digests, news, themes
 from labor_signals.marts.build import ARTICLE_MARTS, Settings, build_marts
+from labor_signals.marts.inputs import open_inputs
 from labor_signals.models import learned
 from labor_signals.models.clustering import cluster_themes
 from labor_signals.models.generation import LanguageModel, Writer
@@ -29,7 +30,7 @@ def train_headline_classifier(
 ) -> DataFrame:
     """Learn the six headline categories from readers' labels, and classify the whole corpus."""
     (classifier,) = _train(spark, data_dir, warehouse, learned.CATEGORY)
-    articles = learned.with_features(inputs.read_articles(spark, data_dir))
+    articles = learned.with_features(open_inputs(spark, data_dir).articles())
     return classifier.predict(articles, "category").select("article_id", "published_at", "category")
 
 
@@ -38,7 +39,7 @@ def train_ai_causal_flagger(
 ) -> DataFrame:
     """Learn to recognise headlines that blame AI for job losses, and flag the whole corpus."""
     (flagger,) = _train(spark, data_dir, warehouse, learned.AI_CAUSAL)
-    articles = learned.with_features(inputs.read_articles(spark, data_dir))
+    articles = learned.with_features(open_inputs(spark, data_dir).articles())
     flagged = flagger.predict(articles, "ai_causal_flag", score="score")
     return flagged.select("article_id", "score", "ai_causal_flag")
 
@@ -50,7 +51,7 @@ def train_ipo_classifier(
     classifier, flagger = _train(
         spark, data_dir, warehouse, learned.LISTING_CATEGORY, learned.LISTING_FLAG
     )
-    listings = learned.with_features(inputs.read_listing_articles(spark, data_dir))
+    listings = learned.with_features(open_inputs(spark, data_dir).listing_articles())
     judged = flagger.predict(classifier.predict(listings, "category"), "ipo_flag")
     return judged.select("article_id", "target_company", "category", "ipo_flag")
 
@@ -60,7 +61,7 @@ def learned_fear_index(
 ) -> DataFrame:
     """The monthly fear index by the trained classifier, and how far the keyword rules differ."""
     (classifier,) = _train(spark, data_dir, warehouse, learned.CATEGORY)
-    articles = learned.with_features(news.classify(inputs.read_articles(spark, data_dir)))
+    articles = learned.with_features(open_inputs(spark, data_dir).classified())
     by_rule, by_model = news.is_fearful("category"), news.is_fearful("learned_category")
     return (
         classifier.predict(articles, "learned_category")
@@ -77,7 +78,7 @@ def learned_fear_index(
 
 def cluster_headline_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each month's headlines into up to five themes, without labels."""
-    return cluster_themes(inputs.read_articles(spark, data_dir))
+    return cluster_themes(open_inputs(spark, data_dir).articles())
 
 
 def enrich_with_supplied_model(
@@ -102,7 +103,7 @@ def summarize_months_with_model(
     instruction: str = themes.LABOUR_BRIEF.instruction,
 ) -> DataFrame:
     """Have your language model follow an instruction over all of each month's headlines."""
-    monthly = inputs.read_articles(spark, data_dir).withColumn("month", month_of("published_at"))
+    monthly = open_inputs(spark, data_dir).articles().withColumn("month", month_of("published_at"))
     return Writer(load_model).summarize(monthly, "month", "article_id", "full_text", instruction)
 
 
@@ -111,10 +112,10 @@ def generate_digest_narratives(
 ) -> DataFrame:
     """Have your language model write each month's economic and market narratives."""
     writer = Writer(load_model)
-    economic = inputs.read_economic_figures(spark, data_dir).select(
+    economic = open_inputs(spark, data_dir).economic_figures().select(
         "month", digests.economic_narrative(writer).alias("narrative_digest")
     )
-    market = inputs.read_integrated_figures(spark, data_dir).select(
+    market = open_inputs(spark, data_dir).integrated_figures().select(
         "month", digests.market_narrative(writer).alias("ipo_market_digest")
     )
     return economic.join(market, "month")
@@ -125,7 +126,7 @@ def _train(
 ) -> list[learned.LearnedClassifier]:
     warehouse = warehouse or Warehouse.scratch(spark)
     labels = read_table(spark, data_dir, HEADLINE_LABELS)
-    examples = learned.labelled_examples(inputs.read_articles(spark, data_dir), labels)
+    examples = learned.labelled_examples(open_inputs(spark, data_dir).articles(), labels)
     trainings = [
         partial(learned.LearnedClassifier(warehouse, target).train, examples) for target in targets
     ]

@@ -125,7 +125,10 @@ def approximate_neighbours(
     vectors = vectors.select(item_id, "embedding", F.lit(0).alias("space"))
     queries = vectors.withColumnRenamed(item_id, "query_id")
     # Ties go to the lowest id, so no copy of a vector after the first k + 1 is anyone's neighbour.
-    reachable = top_k_per_group(vectors, ["embedding"], [item_id], k + 1).drop("rank")
+    # Copies are known by a 96-bit fingerprint, which sorts far faster than the vectors do.
+    fingerprint = {"high": F.xxhash64("embedding"), "low": F.hash("embedding")}
+    copies = top_k_per_group(vectors.withColumns(fingerprint), list(fingerprint), [item_id], k + 1)
+    reachable = copies.select(vectors.columns)
     stored = materialize(reachable, "vectors")
     corpus = stored.read()
     if stored.count <= k + 1:

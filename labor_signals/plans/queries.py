@@ -66,12 +66,11 @@ def weekly_refresh(
     added = Refresh(warehouse).weekly(read_table(spark, data_dir, PAYLOADS))
     stored = union_labelled({name: warehouse.read(name) for name in added}, "table_name")
     new = union_labelled({name: rows.read() for name, rows in added.items()}, "table_name")
-    is_weekly = (F.col("table_name") == tables.POSTINGS.name) | (
-        F.col("series_id") == JOBLESS_CLAIMS
-    )
+    is_postings = F.col("table_name") == tables.POSTINGS.name
+    is_claims = F.col("series_id") == JOBLESS_CLAIMS
     return (
         union_labelled({"stored": stored, "new": new}, "kind")
-        .where(is_weekly)
+        .where(is_postings | is_claims)
         .groupBy("table_name", "series_id")
         .agg(
             F.count_if(F.col("kind") == "new").alias("rows_added"),

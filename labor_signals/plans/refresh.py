@@ -16,7 +16,6 @@ from labor_signals.concurrency import Step, run_steps, run_together
 from labor_signals.ingest import loads
 from labor_signals.marts import staging
 from labor_signals.marts.build import Settings, mart_steps, marts_of_cadence
-from labor_signals.operators.reshape import conform
 from labor_signals.plans.checks import check_warehouse
 from labor_signals.presets import JOBLESS_CLAIMS
 from labor_signals.search.index import SearchIndex
@@ -63,6 +62,7 @@ class Refresh:
             loads.news_history(payloads, self.settings.start, run_date).run(self.warehouse)
             loads.fresh_news(payloads).run(self.warehouse)
 
+        self.warehouse.create_raw_tables()
         series = [loads.turnover_series, loads.household_series, loads.economic_series]
         others = [loads.stock_prices, loads.layoffs, loads.job_postings, loads.prediction_markets]
         self._load(payloads, [*series, *others], all_news)
@@ -74,7 +74,7 @@ class Refresh:
         With `index`, the search index is replaced after the embeddings. Returns the marts' names.
         """
         warehouse = self.warehouse
-        self._create_missing_tables()
+        warehouse.create_raw_tables()
         steps = mart_steps(warehouse, marts_of_cadence(cadence), self.settings)
         marts = list(steps)
         if self.strict:
@@ -100,10 +100,5 @@ class Refresh:
 
         return run_together(self.warehouse.spark, *(partial(run, feed) for feed in feeds), *more)
 
-    def _create_missing_tables(self) -> None:
-        for name, table in tables.RAW_TABLES.items():
-            if not self.warehouse.exists(name):
-                self.warehouse.append(name, conform(self.warehouse.spark.range(0), table.types))
-
     def _replace_search_index(self) -> None:
         SearchIndex(self.warehouse).rebuild(self.warehouse.read("news_embeddings"))

@@ -7,7 +7,11 @@
 The index is one such segment after a rebuild, and gains another with every addition.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labor_signals.functions.arrays import run_ends
@@ -18,6 +22,8 @@ from labor_signals.operators.joins import join_key_statistics
 from labor_signals.storage.folders import write_folder
 from labor_signals.storage.warehouse import Warehouse
 
+INDEX_TABLE = "search_index"
+
 _ENTRIES = """word string, article_id string, occurrences bigint, article_length bigint,
     category string, is_forum boolean, published_at timestamp_ntz"""
 _WORDS = "word string, article_count bigint, occurrences bigint, last_published_at timestamp_ntz"
@@ -27,77 +33,83 @@ _WORDS = "word string, article_count bigint, occurrences bigint, last_published_
 _ENTRY_OPTIONS = {"parquet.dictionary.page.size": 64 * 2**20}
 
 
-class SearchIndex:
-    """The headline index of a warehouse."""
-
-    def __init__(self, warehouse: Warehouse, name: str = "search_index"):
-        self._warehouse = warehouse
-        self._name = name
-
-    def rebuild(self, classified: DataFrame) -> "SearchIndex":
-        """Replace the index with these articles. Semantic search needs their `embedding` column."""
-        self._write_segment(classified, replace=True)
-        return self
-
-    def add(self, classified: DataFrame) -> None:
-        """Index further articles, which must have passed `unindexed`."""
-        self._write_segment(classified, replace=False)
+@dataclass(frozen=True)
+class IndexTables:
+    """The three tables as of one moment, so that a search is not disturbed by a rebuild."""
 
-    def unindexed(self, articles: DataFrame) -> DataFrame:
-        """Those of the articles that the index lacks."""
-        if not self._warehouse.exists(self._name):
-            return articles
-        is_large = self._warehouse.is_larger_than(self._name, LARGE_TABLE_BYTES)
-        indexed = self._read("articles", "article_id string")
-        return unseen_rows(articles, indexed, ARTICLE_KEY, is_large)
+    spark: SparkSession
+    segments: Sequence[str]
 
+    @cached_property
     def articles(self) -> DataFrame:
         """Every indexed article, also those without words."""
-        return self._read("articles")
+        return self.spark.read.parquet(*self._paths("articles"))
 
+    @cached_property
     def entries(self) -> DataFrame:
         """One row per word and article that holds it."""
-        return self._read("entries", _ENTRIES)
+        return self.spark.read.schema(_ENTRIES).parquet(*self._paths("entries"))
 
+    @cached_property
     def words(self) -> DataFrame:
         """Per word: its `article_count`, all its `occurrences`, and its `last_published_at`."""
-        per_segment = self._read("words", _WORDS)
-        if len(self._warehouse.folders(self._name)) == 1:
-            return per_segment
-        return _total_per_word(per_segment)
+        per_segment = self.spark.read.schema(_WORDS).parquet(*self._paths("words"))
+        return per_segment if len(self.segments) == 1 else _total_per_word(per_segment)
 
     def entries_with_counts(self) -> DataFrame:
         """The entries with their word's `article_count`.
 
         That count is not stored in the entries, or every addition would have to rewrite them.
         """
-        counts = self.words().select("word", "article_count")
-        entries = self.entries().select("word", "article_id", "occurrences", "article_length")
+        counts = self.words.select("word", "article_count")
+        entries = self.entries.select("word", "article_id", "occurrences", "article_length")
         return join_key_statistics(entries, counts, "word", frequency="article_count")
 
+    def _paths(self, table: str) -> list[str]:
+        return [f"{segment}/{table}" for segment in self.segments]
+
+
+class SearchIndex:
+    """The headline index of a warehouse."""
+
+    def __init__(self, warehouse: Warehouse, name: str = INDEX_TABLE):
+        self._warehouse = warehouse
+        self._name = name
+
+    def read(self) -> IndexTables:
+        """The index as it stands now."""
+        segments = self._warehouse.folders(self._name)
+        if not segments:
+            raise LookupError(f"there is no search index in {self._warehouse.root}")
+        return IndexTables(self._warehouse.spark, segments)
+
+    def rebuild(self, classified: DataFrame) -> IndexTables:
+        """Replace the index with these articles. Semantic search needs their `embedding` column."""
+        self._write_segment(classified, replace=True)
+        return self.read()
+
+    def add_unseen(self, articles: DataFrame, enrich: Callable[[DataFrame], DataFrame]) -> None:
+        """Index the articles that it lacks. Only those are given to `enrich`."""
+        if self._warehouse.exists(self._name):
+            is_large = self._warehouse.is_larger_than(self._name, LARGE_TABLE_BYTES)
+            articles = unseen_rows(articles, self.read().articles, ARTICLE_KEY, is_large)
+        self._write_segment(enrich(articles), replace=False)
+
+    def compact(self) -> IndexTables:
+        """Merge the segments into one, without scoring any article again."""
+        return self.rebuild(self.read().articles.hint("rebalance"))
+
     def _write_segment(self, classified: DataFrame, replace: bool) -> None:
         length = F.array_size(words("full_text")).cast("bigint")
+        measured = classified.withColumn("article_length", length)
         with self._warehouse.new_folder(self._name, replace) as segment:
-            articles = write_folder(
-                classified.withColumn("article_length", length), f"{segment}/articles"
-            )
-            entries = write_folder(
-                _entries_of(articles.read()), f"{segment}/entries", _ENTRY_OPTIONS
-            )
+            articles = write_folder(measured, f"{segment}/articles").read()
+            entries = write_folder(_entries_of(articles), f"{segment}/entries", _ENTRY_OPTIONS)
             sightings = entries.read().selectExpr(
                 "word", "1L as article_count", "occurrences", "published_at as last_published_at"
             )
             write_folder(_total_per_word(sightings), f"{segment}/words")
 
-    def _read(self, part: str, schema: str | None = None) -> DataFrame:
-        segments = self._warehouse.folders(self._name)
-        if not segments:
-            raise LookupError(f"there is no search index in {self._warehouse.root}")
-        reader = self._warehouse.spark.read
-        return (reader.schema(schema) if schema else reader).parquet(
-            *(f"{segment}/{part}" for segment in segments)
-        )
-
 
 def _entries_of(articles: DataFrame) -> DataFrame:
     """Words are counted inside their article's row, so building the entries shuffles nothing.

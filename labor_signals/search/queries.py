@@ -1,15 +1,15 @@
 """Search as queries over a data folder.
 
-The headline searches answer from the `index` that the caller passes. Without one they first build
-it from the folder's headlines, in a scratch warehouse.
+The headline searches answer from the index of the `warehouse` that the caller passes. Without one
+they first build what they need from the folder's headlines, in a scratch warehouse.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from labor_signals.marts import news
-from labor_signals.marts.inputs import read_articles
+from labor_signals.marts.inputs import open_inputs
 from labor_signals.operators.neighbours import Ranking, approximate_neighbours, exact_neighbours
-from labor_signals.search.index import SearchIndex
+from labor_signals.search.index import IndexTables, SearchIndex
 from labor_signals.search.ranking import HITS_PER_REQUEST, hybrid_hits, keyword_hits, semantic_hits
 from labor_signals.search.vectors import mean_vectors, usable_vectors
 from labor_signals.sources.tables import SEARCH_REQUESTS, SUPPLIED_VECTORS, read_table
@@ -17,41 +17,39 @@ from labor_signals.storage.warehouse import Warehouse
 
 
 def build_search_index(
-    spark: SparkSession, data_dir: str, index: SearchIndex | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the index with one of all the folder's articles, and return its word entries."""
-    index = index or SearchIndex(Warehouse.scratch(spark))
-    return index.rebuild(news.embed(_classified(spark, data_dir))).entries_with_counts()
+    embedded = news.embed(open_inputs(spark, data_dir).classified())
+    index = SearchIndex(warehouse or Warehouse.scratch(spark))
+    return index.rebuild(embedded).entries_with_counts()
 
 
 def keyword_search(
-    spark: SparkSession, data_dir: str, index: SearchIndex | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The twenty best keyword matches for every saved search."""
-    index = index or SearchIndex(Warehouse.scratch(spark)).rebuild(_classified(spark, data_dir))
+    index = _open_index(spark, data_dir, warehouse, with_vectors=False)
     return keyword_hits(index, read_table(spark, data_dir, SEARCH_REQUESTS))
 
 
 def semantic_search(
-    spark: SparkSession, data_dir: str, index: SearchIndex | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The twenty articles nearest in meaning to every saved search."""
-    if index is None:
-        embedded = news.embed(_classified(spark, data_dir))
+    if warehouse is None:
+        embedded = news.embed(open_inputs(spark, data_dir).classified())
         stored = Warehouse.scratch(spark).replace("news_embeddings", embedded).read()
     else:
-        stored = index.articles()
+        stored = SearchIndex(warehouse).read().articles
     return semantic_hits(stored, read_table(spark, data_dir, SEARCH_REQUESTS))
 
 
 def hybrid_search(
-    spark: SparkSession, data_dir: str, index: SearchIndex | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The keyword and semantic rankings fused into one list of twenty for every saved search."""
-    if index is None:
-        index = SearchIndex(Warehouse.scratch(spark)).rebuild(
-            news.embed(_classified(spark, data_dir))
-        )
+    index = _open_index(spark, data_dir, warehouse, with_vectors=True)
     return hybrid_hits(index, read_table(spark, data_dir, SEARCH_REQUESTS))
 
 
@@ -82,5 +80,11 @@ def approx_vector_search(
     return hits.select("query_id", "rank", "vec_id", "score")
 
 
-def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return news.classify(read_articles(spark, data_dir))
+def _open_index(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, with_vectors: bool
+) -> IndexTables:
+    if warehouse is not None:
+        return SearchIndex(warehouse).read()
+    classified = open_inputs(spark, data_dir).classified()
+    articles = news.embed(classified) if with_vectors else classified
+    return SearchIndex(Warehouse.scratch(spark)).rebuild(articles)

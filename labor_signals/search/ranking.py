@@ -10,7 +10,7 @@ from labor_signals.models.scorers import KEYWORDS, Scorer
 from labor_signals.operators.neighbours import Ranking, exact_neighbours
 from labor_signals.operators.ranking import by_score, top_k_per_group
 from labor_signals.search.filters import eligible_pairs, is_eligible, with_filters
-from labor_signals.search.index import SearchIndex
+from labor_signals.search.index import IndexTables
 from labor_signals.storage.folders import BROADCAST_MAX_ROWS, materialize
 
 HITS_PER_REQUEST = 20
@@ -26,38 +26,26 @@ FUSION_OFFSET = 60
 _MAX_PUSHED_WORDS = 2_000
 
 
-def keyword_hits(index: SearchIndex, requests: DataFrame, k: int = HITS_PER_REQUEST) -> DataFrame:
+def keyword_hits(index: IndexTables, requests: DataFrame, k: int = HITS_PER_REQUEST) -> DataFrame:
     """Each request's k best eligible articles by BM25 (Robertson and Zaragoza, 2009)."""
-    asked = with_filters(requests).withColumn("word", F.explode(distinct_words("query_text")))
-    corpus = index.articles()
-    others = corpus.agg(F.count("*")).scalar() - F.col("article_count")
-    weighted = asked.join(index.words().select("word", "article_count"), "word").withColumns(
-        {
-            "rarity": F.log1p((others + 0.5) / (F.col("article_count") + 0.5)),
-            "mean_length": corpus.agg(F.avg("article_length")).scalar(),
-        }
-    )
-    terms = materialize(weighted.drop("query_text"), "search-terms")
-
-    entries = index.entries()
+    terms = materialize(_weighted_terms(index, requests), "search-terms")
+    entries = index.entries
     if terms.count <= _MAX_PUSHED_WORDS:
         wanted = {row.word for row in terms.read().select("word").collect()}
         entries = entries.where(F.col("word").isin(*wanted))
-    relative_length = F.col("article_length") / F.col("mean_length")
-    damping = BM25_K1 * (1 - BM25_B + BM25_B * relative_length)
-    relevance = F.col("rarity") * (BM25_K1 + 1) * F.col("occurrences") / (
-        F.col("occurrences") + damping
-    )
+
+    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("article_length") / F.col("mean_length"))
+    saturated = (BM25_K1 + 1) * F.col("occurrences") / (F.col("occurrences") + damping)
     scores = (
         entries.join(terms.join_side(), "word")
         .where(is_eligible())
         .groupBy("request_id", "article_id")
-        .agg(F.sum(relevance).alias("score"))
+        .agg(F.sum(F.col("rarity") * saturated).alias("score"))
     )
     hits = top_k_per_group(scores, ["request_id"], by_score("article_id"), k)
     if terms.count * k <= BROADCAST_MAX_ROWS:
         hits = F.broadcast(hits)
-    return corpus.join(hits, "article_id").select(
+    return index.articles.join(hits, "article_id").select(
         "request_id", "rank", "article_id", "score", "full_text"
     )
 
@@ -75,20 +63,18 @@ def semantic_hits(
 
 
 def hybrid_hits(
-    index: SearchIndex, requests: DataFrame, scorer: Scorer = KEYWORDS, k: int = HITS_PER_REQUEST
+    index: IndexTables, requests: DataFrame, scorer: Scorer = KEYWORDS, k: int = HITS_PER_REQUEST
 ) -> DataFrame:
     """Both rankings as one list per request, by reciprocal rank fusion (Cormack et al., 2009)."""
     keyword, semantic = run_together(
         requests.sparkSession,
         lambda: keyword_hits(index, requests, k),
-        lambda: semantic_hits(index.articles(), requests, scorer, k),
+        lambda: semantic_hits(index.articles, requests, scorer, k),
     )
     pair = ["request_id", "article_id"]
-    ranks = keyword.select(*pair, "rank", F.col("rank").alias("keyword_rank")).unionByName(
-        semantic.select(
-            *pair, "rank", F.col("rank").alias("semantic_rank")
-        ), allowMissingColumns=True
-    )
+    by_keyword = keyword.selectExpr(*pair, "rank", "rank as keyword_rank")
+    by_meaning = semantic.selectExpr(*pair, "rank", "rank as semantic_rank")
+    ranks = by_keyword.unionByName(by_meaning, allowMissingColumns=True)
     candidates = ranks.groupBy(pair).agg(
         F.max("keyword_rank").alias("keyword_rank"),
         F.max("semantic_rank").alias("semantic_rank"),
@@ -98,3 +84,16 @@ def hybrid_hits(
     return fused.select(
         "request_id", "rank", "article_id", "keyword_rank", "semantic_rank", "score"
     )
+
+
+def _weighted_terms(index: IndexTables, requests: DataFrame) -> DataFrame:
+    """One row per request and indexed query word, with the corpus statistics that BM25 needs."""
+    asked = with_filters(requests).withColumn("word", F.explode(distinct_words("query_text")))
+    known = asked.drop("query_text").join(index.words.select("word", "article_count"), "word")
+    without_word = index.articles.agg(F.count("*")).scalar() - F.col("article_count")
+    return known.withColumns(
+        {
+            "rarity": F.log1p((without_word + 0.5) / (F.col("article_count") + 0.5)),
+            "mean_length": index.articles.agg(F.avg("article_length")).scalar(),
+        }
+    )

@@ -12,11 +12,8 @@ def usable_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
     largest = F.greatest(F.array_max("embedding"), F.negative(F.array_min("embedding")))
     # Looking for a value that is not there gives null, not false, if a component is null.
     has_no_nulls = F.isnotnull(F.array_contains("embedding", F.lit(float("inf")).cast("float")))
-    return vectors.where(
-        (F.array_size("embedding") == dimensions) & (largest > 0) & (
-            largest < float("inf")
-        ) & has_no_nulls
-    )
+    has_direction = (largest > 0) & (largest < float("inf")) & has_no_nulls
+    return vectors.where((F.array_size("embedding") == dimensions) & has_direction)
 
 
 def mean_vectors(vectors: DataFrame, by: str) -> DataFrame:

@@ -24,7 +24,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from labor_signals.operators.reshape import union_all
 from labor_signals.sources.tables import RAW_TABLES, read_table, table_path
 from labor_signals.storage.folders import Folder, Written, new_scratch_path, write_folder
 
@@ -52,6 +51,12 @@ class Warehouse:
         """A new warehouse in the cluster's shared scratch space."""
         return cls(spark, new_scratch_path(spark, "warehouse"), seed_dir)
 
+    def create_raw_tables(self) -> None:
+        """Create, empty, those of the declared raw tables that do not exist yet."""
+        for table in RAW_TABLES:
+            if not self.exists(table):
+                self.append_staged(table, None)
+
     def exists(self, table: str) -> bool:
         """Whether the table was written or seeded."""
         return self._reads_seed(table, []) or self.version(table) > 0
@@ -59,12 +64,12 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The table as it stands now; later writes do not change the returned frame."""
         folders = self.folders(table)
-        parts = [self._read_folders(table, folders)] if folders else []
         if self._reads_seed(table, folders):
-            parts.append(read_table(self.spark, self._seed_dir, RAW_TABLES[table]))
-        if not parts:
+            seed = read_table(self.spark, self._seed_dir, RAW_TABLES[table])
+            return seed.union(self._read_folders(table, folders)) if folders else seed
+        if not folders:
             raise LookupError(f"there is no table {table} in {self.root}")
-        return union_all(parts)
+        return self._read_folders(table, folders)
 
     def read_since(self, table: str, version: int) -> DataFrame:
         """The rows written after the table had that `version`; all if it was replaced since."""
@@ -91,8 +96,8 @@ class Warehouse:
         names = Folder(self.spark, path).subfolders()
         return {name.removeprefix("piece="): f"{path}/{name}" for name in names}
 
-    def append_staged(self, table: str, staged_path: str | None, note: Note) -> None:
-        """Add a piece from `stage` without writing its rows again; with None, only the note."""
+    def append_staged(self, table: str, staged_path: str | None, note: Note | None = None) -> None:
+        """Add a piece from `stage` without writing its rows again; None adds no rows."""
         with self.new_folder(table, note=note) as path:
             if staged_path is not None:
                 Folder(self.spark, staged_path).move_to(path)

@@ -56,7 +56,7 @@ def stream_search_index(
     """Keep the search index fresh as headlines arrive, and describe it word by word."""
     job = jobs.index_headlines
     warehouse = _replay_through(job, spark, data_dir, HEADLINES, "loaded_at", deliveries)
-    return SearchIndex(warehouse).words()
+    return SearchIndex(warehouse).read().words
 
 
 def stream_stock_performance(

@@ -4,8 +4,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from labor_signals.analysis import expected_sql, fear, queries
-from labor_signals.marts import inputs, news
+from labor_signals.analysis import expected_sql, fear, headlines, queries
+from labor_signals.marts import news
+from labor_signals.marts.build import build_marts
+from labor_signals.marts.inputs import open_inputs
+from labor_signals.storage.warehouse import Warehouse
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -60,6 +63,19 @@ def test_analysis_matches_sql(spark, any_dir, analysis):
     assert_matches_sql(analysis(spark, any_dir), ANALYSES[analysis], any_dir, OPEN_TEXTS)
 
 
+@pytest.fixture(scope="module")
+def built_from_odd_rows(spark, odd_dir):
+    warehouse = Warehouse.scratch(spark, odd_dir)
+    build_marts(warehouse)
+    return warehouse
+
+
+@pytest.mark.parametrize("analysis", ANALYSES)
+def test_stored_marts_give_the_same_answer(spark, odd_dir, built_from_odd_rows, analysis):
+    result = analysis(spark, built_from_odd_rows)
+    assert_matches_sql(result, ANALYSES[analysis], odd_dir, OPEN_TEXTS)
+
+
 @pytest.mark.parametrize(("fifth_month_size", "spike_months"), [(20, [5, 9]), (19, [9])])
 def test_a_thin_month_is_no_spike_but_feeds_the_baseline(spark, fifth_month_size, spike_months):
     shares = enumerate([10, 12, 11, 13, 30, 12, 11, 10, 50], start=1)
@@ -79,7 +95,7 @@ def test_pooled_shares_are_weighted_by_count(spark):
 
 
 def test_spikes_carry_their_months_themes(spark, small_dir):
-    summaries = dict(rows_of(inputs.read_themes(spark, small_dir), "month", "theme_summary"))
+    summaries = dict(rows_of(open_inputs(spark, small_dir).themes(), "month", "theme_summary"))
     spikes = queries.fear_spikes_annotated(spark, small_dir).collect()
     assert [spike.position for spike in spikes] == list(range(1, len(spikes) + 1))
     assert spikes and all(spike.theme_excerpt == summaries[spike.month][:500] for spike in spikes)
@@ -102,7 +118,7 @@ def test_one_digest_month_can_be_picked(spark, tiny_dir):
 
 def test_frequent_terms_are_within_their_error(spark, any_dir):
     sizes, truth = Counter(), Counter()
-    for article in inputs.read_articles(spark, any_dir).collect():
+    for article in open_inputs(spark, any_dir).articles().collect():
         month = article.published_at.date().replace(day=1)
         sizes[month] += 1
         truth.update((month, word) for word in set(words_in(article.full_text)))
@@ -119,7 +135,7 @@ def test_frequent_terms_are_within_their_error(spark, any_dir):
 
 def test_coverage_estimates_are_within_their_error(spark, any_dir):
     exact = (
-        inputs.read_view(spark, any_dir, "stg_news_headlines")
+        open_inputs(spark, any_dir).headlines()
         .groupBy(F.trunc("published_at", "month"))
         .agg(F.count("*"), F.count_distinct("article_id"), F.count_distinct("source_name"))
     )
@@ -135,3 +151,18 @@ def test_coverage_counts_the_empty_source_but_not_a_null_one(spark, tmp_path):
         spark, write_data_dir(tmp_path, raw_news_headlines=rows * 3)
     )
     assert_rows(coverage, [(date(2024, 3, 1), 3, 1, 1), (date(2024, 4, 1), 3, 1, 0)])
+
+
+def test_coverage_estimates_ignore_repeats_and_row_order(spark):
+    def estimates(numbers):
+        rows = numbers.selectExpr(
+            "string(id % 20000) as article_id",
+            "string(id % 1000) as source_name",
+            "timestamp_ntz '2024-01-05' as published_at",
+        )
+        return rows_of(headlines.coverage(rows), "approx_articles", "approx_sources")
+
+    once = estimates(spark.range(20_000, numPartitions=1))
+    assert once[0] == pytest.approx((20_000, 1_000), rel=0.05)
+    assert estimates(spark.range(50_000, 0, -1, numPartitions=1)) == once
+    assert estimates(spark.range(30_000, numPartitions=50)) == once

@@ -233,9 +233,10 @@ def test_sector_names_may_be_quoted(spark):
 
 def test_the_lowest_postings_value_wins(spark):
     bodies = [f"date,index\n2020-02-01,{value}" for value in (5, 3, 10)]
-    assert rows_of(
+    values = rows_of(
         loads.job_postings(landed(spark, "postings_total", *bodies)).winners(), "value"
-    ) == [(3.0,)]
+    )
+    assert values == [(3.0,)]
 
 
 def test_market_outcomes(spark):

@@ -118,9 +118,8 @@ def test_a_stopped_backfill_resumes_to_the_same_end(
     resumed = NewsBackfill(warehouse, *period)
     resumed.run(payloads)
     resumed.run(payloads)
-    assert rows_of(
-        warehouse.read(HEADLINES.name), "full_text"
-    ) == [("a",), ("b",), ("c",), ("stored d",)]
+    texts = rows_of(warehouse.read(HEADLINES.name), "full_text")
+    assert texts == [("a",), ("b",), ("c",), ("stored d",)]
     assert_rows(
         resumed.report(),
         [

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from labor_signals.marts import inputs
+from labor_signals.marts.inputs import open_inputs
 from labor_signals.models import learned, queries
 from labor_signals.sources.tables import HEADLINE_LABELS, read_table
 from labor_signals.storage.warehouse import Warehouse
@@ -28,7 +28,7 @@ def labelled_dir(folder, labels):
 
 def test_the_category_classifier_is_accurate_and_reports_it(spark, small_dir, warehouse):
     predictions = queries.train_headline_classifier(spark, small_dir, warehouse)
-    articles = inputs.read_articles(spark, small_dir)
+    articles = open_inputs(spark, small_dir).articles()
     assert_rows(predictions.drop("category"), articles.select("article_id", "published_at"))
     predicted, truth = against_holdout(spark, small_dir, predictions, "category", "category")
     accuracy = (predicted == truth).mean()
@@ -58,7 +58,7 @@ def test_the_listing_classifiers_are_accurate(spark, small_dir):
     predictions = queries.train_ipo_classifier(spark, small_dir)
     companies = ["article_id", "target_company"]
     assert_rows(
-        predictions.select(companies), inputs.read_listings(spark, small_dir).select(companies)
+        predictions.select(companies), open_inputs(spark, small_dir).listings().select(companies)
     )
     for column, label in (("category", "ipo_category"), ("ipo_flag", "ipo_flag")):
         predicted, truth = against_holdout(spark, small_dir, predictions, column, label)
@@ -68,7 +68,7 @@ def test_the_listing_classifiers_are_accurate(spark, small_dir):
 def test_the_learned_fear_share_is_close_to_the_readers(spark, small_dir):
     months = queries.learned_fear_index(spark, small_dir).collect()
     labels = read_table(spark, small_dir, HEADLINE_LABELS).join(
-        inputs.read_articles(spark, small_dir), "article_id"
+        open_inputs(spark, small_dir).articles(), "article_id"
     )
     readers = labels.agg(F.avg(F.col("category").isin("layoff", "ai_fear").cast("int"))).first()[0]
     pooled = sum(month.model_fear_count for month in months) / sum(
@@ -99,18 +99,16 @@ def test_without_usable_labels_the_default_classes_are_predicted(spark, tmp_path
     data_dir = labelled_dir(
         tmp_path, [{"article_id": "0", "ipo_category": "unheard of", "holdout": False}]
     )
-    assert set(
-        rows_of(queries.train_ipo_classifier(spark, data_dir), "category", "ipo_flag")
-    ) == {("neutral", False)}
-    assert set(
-        rows_of(queries.train_ai_causal_flagger(spark, data_dir), "ai_causal_flag")
-    ) == {(False,)}
+    listings = set(rows_of(queries.train_ipo_classifier(spark, data_dir), "category", "ipo_flag"))
+    assert listings == {("neutral", False)}
+    flags = set(rows_of(queries.train_ai_causal_flagger(spark, data_dir), "ai_causal_flag"))
+    assert flags == {(False,)}
 
 
 def test_monthly_themes_are_well_formed_and_cohere(spark, any_dir):
     words = {
         row.article_id: frozenset(words_in(row.full_text))
-        for row in inputs.read_articles(spark, any_dir).collect()
+        for row in open_inputs(spark, any_dir).articles().collect()
     }
     clustered = queries.cluster_headline_themes(spark, any_dir).collect()
     assert sorted(row.article_id for row in clustered) == sorted(words)

@@ -6,8 +6,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from labor_signals.marts import expected_sql, inputs, news, queries, themes
+from labor_signals.marts import expected_sql, news, queries, themes
 from labor_signals.marts.build import ARTICLE_MARTS, Settings, build_marts
+from labor_signals.marts.inputs import open_inputs
 from labor_signals.sources.tables import HEADLINES
 from labor_signals.storage.warehouse import Warehouse
 from tests.support import (
@@ -120,7 +121,7 @@ def test_themes_prefer_content_words_and_survive_a_month_without_words(spark, tm
     texts = ["The layoffs of 2024", "the layoffs", "The hiring spree", "the law"]
     rows = [headline(at, text) for at, text in enumerate(texts)] + [headline(9, "?!", "2024-04-01")]
     classified = news.classify(
-        inputs.read_articles(spark, write_data_dir(tmp_path, raw_news_headlines=rows))
+        open_inputs(spark, write_data_dir(tmp_path, raw_news_headlines=rows)).articles()
     )
     (_, march), (_, april) = rows_of(themes.sentiment_themes(classified), "month", "theme_summary")
     assert march.startswith("layoffs (displacement); hiring (opportunity); law (neither); spree (")
@@ -129,10 +130,9 @@ def test_themes_prefer_content_words_and_survive_a_month_without_words(spark, tm
 
 def test_whole_word_matching_keeps_tripods_out_of_the_listing_news(spark, tmp_path):
     rows = [headline(1, "New tripod"), headline(2, "SpaceX and OpenAI eye an IPO")]
-    articles = inputs.read_articles(spark, write_data_dir(tmp_path, raw_news_headlines=rows))
-    assert rows_of(
-        news.listing_articles(articles), "target_company"
-    ) == [("OpenAI",), ("Tech Sector",)]
+    articles = open_inputs(spark, write_data_dir(tmp_path, raw_news_headlines=rows)).articles()
+    companies = rows_of(news.listing_articles(articles), "target_company")
+    assert companies == [("OpenAI",), ("Tech Sector",)]
     assert rows_of(news.listing_articles(articles, whole_words=True), "article_id") == [("2",)]
 
 

@@ -60,7 +60,9 @@ def test_a_strict_first_build_survives_a_stop_midway(spark, tiny_dir, warehouse,
     report = queries.full_build(spark, tiny_dir, reopened, strict=True)
     assert_matches_sql(report, expected_sql.TABLE_SIZES_AFTER_FULL_BUILD, tiny_dir)
     assert_rows(
-        SearchIndex(reopened).articles().drop("article_length"), reopened.read("news_embeddings")
+        SearchIndex(reopened).read().articles.drop("article_length"), reopened.read(
+            "news_embeddings"
+        )
     )
     assert spark.table("stg_layoffs").count() == reopened.read("layoffs_clean").count()
 

@@ -19,9 +19,7 @@ NO_PLANNED_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.enabled": False,
 }
-ANALYSES = [
-    query for query in cli.available_queries().values() if query.__module__ == analysis.__name__
-]
+ANALYSES = list(cli.available_queries(["analysis"]).values())
 
 
 def rows_shuffled(result):

@@ -5,7 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from labor_signals.marts import inputs, news
+from labor_signals.marts import news
+from labor_signals.marts.inputs import open_inputs
 from labor_signals.models.embedding import hash_word_lists
 from labor_signals.search import expected_sql, queries, ranking
 from labor_signals.search.index import SearchIndex
@@ -24,20 +25,19 @@ from tests.support import (
 
 
 @pytest.fixture(scope="module")
-def index(spark, any_dir):
-    index = SearchIndex(Warehouse.scratch(spark))
-    queries.build_search_index(spark, any_dir, index)
-    return index
+def indexed(spark, any_dir):
+    warehouse = Warehouse.scratch(spark)
+    queries.build_search_index(spark, any_dir, warehouse)
+    return warehouse
 
 
 def is_eligible(request, article):
     source = "forum" if article.source_name == "Hacker News" else "press"
+    day = article.published_at.date()
     return (
         (not request.categories or article.category in request.categories)
         and (request.source_pick not in ("forum", "press") or request.source_pick == source)
-        and (request.date_from or date.min) <= article.published_at.date() <= (
-            request.date_to or date.max
-        )
+        and (request.date_from or date.min) <= day <= (request.date_to or date.max)
     )
 
 
@@ -53,13 +53,14 @@ def unit(vector):
     return vector / (np.linalg.norm(vector) or 1)
 
 
-def test_index_entries_match_sql(index, any_dir):
-    assert_matches_sql(index.entries_with_counts(), expected_sql.WORD_ENTRIES, any_dir)
+def test_index_entries_match_sql(indexed, any_dir):
+    entries = SearchIndex(indexed).read().entries_with_counts()
+    assert_matches_sql(entries, expected_sql.WORD_ENTRIES, any_dir)
 
 
-def test_keyword_search_matches_sql(spark, index, any_dir):
+def test_keyword_search_matches_sql(spark, indexed, any_dir):
     assert_matches_sql(
-        queries.keyword_search(spark, any_dir, index), expected_sql.KEYWORD_HITS, any_dir
+        queries.keyword_search(spark, any_dir, indexed), expected_sql.KEYWORD_HITS, any_dir
     )
 
 
@@ -73,8 +74,8 @@ def test_keyword_search_needs_no_broadcast(spark, odd_dir, monkeypatch):
         )
 
 
-def test_semantic_search_equals_brute_force_and_is_useful(spark, index, any_dir):
-    articles = index.articles().collect()
+def test_semantic_search_equals_brute_force_and_is_useful(spark, indexed, any_dir):
+    articles = SearchIndex(indexed).read().articles.collect()
     vectors = {article.article_id: unit(article.embedding) for article in articles}
     words = {article.article_id: set(words_in(article.full_text)) for article in articles}
     expected, useful = [], []
@@ -94,10 +95,10 @@ def test_semantic_search_equals_brute_force_and_is_useful(spark, index, any_dir)
     assert sum(useful) >= 0.9 * len(useful)
 
 
-def test_hybrid_search_fuses_the_two_rankings(spark, index, any_dir):
+def test_hybrid_search_fuses_the_two_rankings(spark, indexed, any_dir):
     ranks = defaultdict(lambda: defaultdict(lambda: [None, None]))
     for side, search in enumerate([queries.keyword_search, queries.semantic_search]):
-        for hit in search(spark, any_dir, index).collect():
+        for hit in search(spark, any_dir, indexed).collect():
             ranks[hit.request_id][hit.article_id][side] = hit.rank
     expected = []
     for request, candidates in ranks.items():
@@ -105,15 +106,22 @@ def test_hybrid_search_fuses_the_two_rankings(spark, index, any_dir):
             each: sum(1 / (60 + rank) for rank in both if rank) for each, both in candidates.items()
         }
         expected += [(*hit[:3], *candidates[hit[2]], hit[3]) for hit in ranked(request, scores, 9)]
-    assert_rows(queries.hybrid_search(spark, any_dir, index), expected)
+    assert_rows(queries.hybrid_search(spark, any_dir, indexed), expected)
 
 
-def test_a_rebuild_replaces_the_whole_index(spark, tmp_path, warehouse):
+def test_an_index_grows_compacts_and_is_replaced_whole(spark, tmp_path, warehouse):
     rows = [headline(1, "old news"), headline(2, "new news"), headline(3, "")]
-    articles = news.classify(
-        inputs.read_articles(spark, write_data_dir(tmp_path / "data", raw_news_headlines=rows))
-    )
-    index = SearchIndex(warehouse).rebuild(articles.where("article_id = '1'"))
-    index.rebuild(articles.where("article_id > '1'"))
-    assert rows_of(index.articles(), "article_id", "article_length") == [("2", 2), ("3", 0)]
-    assert rows_of(index.words(), "word", "article_count") == [("new", 1), ("news", 1)]
+    data_dir = write_data_dir(tmp_path / "data", raw_news_headlines=rows)
+    articles, index = open_inputs(spark, data_dir).articles(), SearchIndex(warehouse)
+
+    first = index.rebuild(news.classify(articles.where("article_id = '1'")))
+    index.add_unseen(articles, news.classify)
+    grown, compacted = index.read(), index.compact()
+    assert (len(grown.segments), len(compacted.segments)) == (2, 1)
+    assert_matches_sql(grown.entries_with_counts(), expected_sql.WORD_ENTRIES, data_dir)
+    assert_rows(compacted.words, grown.words)
+
+    replaced = index.rebuild(news.classify(articles.where("article_id > '1'")))
+    assert rows_of(replaced.articles, "article_id", "article_length") == [("2", 2), ("3", 0)]
+    assert rows_of(replaced.words, "word", "article_count") == [("new", 1), ("news", 1)]
+    assert rows_of(first.words, "word") == [("news",), ("old",)]

@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from labor_signals.marts import inputs
 from labor_signals.marts.build import Settings, build_marts
+from labor_signals.marts.inputs import open_inputs
 from labor_signals.models import queries, tasks
 from labor_signals.models.generation import Writer
 from labor_signals.models.offline import ExtractiveModel, SimilarityModel
@@ -100,7 +100,7 @@ def test_summaries_too_long_to_merge_fail_rather_than_being_cut(spark):
 
 def test_monthly_summaries_do_not_depend_on_row_order(spark, tiny_dir):
     summaries = rows_of(queries.summarize_months_with_model(spark, tiny_dir))
-    articles = inputs.read_articles(spark, tiny_dir).selectExpr(
+    articles = open_inputs(spark, tiny_dir).articles().selectExpr(
         "*", "trunc(published_at, 'month') month"
     )
     shuffled = Writer(ExtractiveModel).summarize(
@@ -114,7 +114,7 @@ def test_monthly_summaries_do_not_depend_on_row_order(spark, tiny_dir):
 
 def test_every_reporting_month_gets_both_generated_narratives(spark, tiny_dir):
     narratives = queries.generate_digest_narratives(spark, tiny_dir).collect()
-    assert len(narratives) == inputs.read_economic_figures(spark, tiny_dir).count()
+    assert len(narratives) == open_inputs(spark, tiny_dir).economic_figures().count()
     for row in narratives:
         assert str(row.month) in row.narrative_digest and str(row.month) in row.ipo_market_digest
 
@@ -130,15 +130,13 @@ def test_a_language_model_writes_the_stored_themes_and_digests(spark, tmp_path):
     )
     warehouse = Warehouse.scratch(spark, data_dir)
     build_marts(warehouse, ["monthly_digest"], Settings(writer=Writer(LastLine)))
-    assert rows_of(
-        warehouse.read("monthly_digest"), "narrative_digest"
-    ) == [("<The news themes were: <Cuts>>",)]
+    narratives = rows_of(warehouse.read("monthly_digest"), "narrative_digest")
+    assert narratives == [("<The news themes were: <Cuts>>",)]
 
 
 def test_the_offline_models():
     labels = tasks.NEWS_CATEGORIES.labels
-    assert SimilarityModel().classify(
-        ["Layoffs mount", "Hiring", ""], labels
-    ) == ["layoff", "hiring", None]
+    answers = SimilarityModel().classify(["Layoffs mount", "Hiring", ""], labels)
+    assert answers == ["layoff", "hiring", None]
     prompt = "Summarise.\n\nBank cuts jobs\nRain\nBank cuts more jobs\nPlant cuts jobs"
     assert ExtractiveModel(sentences=1).complete([prompt]) == ["Bank cuts jobs."]
