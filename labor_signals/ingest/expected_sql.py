@@ -170,7 +170,8 @@ FROM (SELECT cells['Company'] AS company, cells['Location HQ'] AS location_hq,
              {_number("cells['$ Raised (mm)']")} AS funds_raised_m, cells['Country'] AS country,
              cells['Source'] AS source_url, payload_id, n
       FROM (SELECT payload_id, n, map_from_entries(list((heading, text))) AS cells
-            FROM ({_GRID_CELLS}) GROUP BY ALL))
+            FROM (SELECT DISTINCT ON (payload_id, n, heading) * FROM ({_GRID_CELLS}))
+            WHERE heading IS NOT NULL GROUP BY ALL))
 WHERE company IS NOT NULL"""
 
 NEW_LAYOFF_EVENTS = f"""
@@ -180,7 +181,7 @@ ANTI JOIN raw_layoffs USING (layoff_id)"""
 
 _CSV_LINES = r"""
 SELECT payload_id, feed, n,
-       [CASE WHEN c LIKE '"%"' THEN replace(c[2:-2], '""', '"') ELSE c END
+       [CASE WHEN c LIKE '"%"' THEN replace(c[2:-2], '""', '"') WHEN c NOT LIKE '"%' THEN c END
         FOR c IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS cells
 FROM (SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1) AS n
       FROM (SELECT DISTINCT payload_id, feed, regexp_split_to_array(payload, '\r?\n') AS lines

@@ -100,7 +100,8 @@ class Inputs:
             parts.append(economy.postings_indexes(self.view("stg_job_postings")))
         if stocks:
             parts.append(economy.stock_indexes(self.performance()))
-        return align_on_spine(economy.macro_spine(self.raw(FRED)), parts)
+        panel = align_on_spine(economy.macro_spine(self.raw(FRED)), parts)
+        return panel.select([name for name in economy.MACRO_COLUMNS if name in panel.columns])
 
     def labour(self) -> DataFrame:
         """The reporting months with their unemployment and payrolls."""

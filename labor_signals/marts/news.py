@@ -37,7 +37,7 @@ def first_versions_where(staged_headlines: DataFrame, wanted: Column) -> DataFra
 
 def classify(articles: DataFrame, scorer: Scorer = KEYWORDS) -> DataFrame:
     """Add each headline's `category`, and whether it names AI as a cause of job loss."""
-    return articles.withColumns(
+    return scorer.distribute(articles).withColumns(
         {
             "category": scorer.classify("full_text", tasks.NEWS_CATEGORIES),
             "ai_causal_flag": scorer.flag("full_text", tasks.BLAMES_AI),
@@ -47,7 +47,7 @@ def classify(articles: DataFrame, scorer: Scorer = KEYWORDS) -> DataFrame:
 
 def embed(classified: DataFrame, scorer: Scorer = KEYWORDS) -> DataFrame:
     """The classified articles with an `embedding` of their text."""
-    return classified.select(
+    return scorer.distribute(classified).select(
         "article_id",
         "full_text",
         "published_at",
@@ -76,7 +76,7 @@ def listing_articles(articles: DataFrame, whole_words: bool = False) -> DataFram
 
 def classify_listings(listings: DataFrame, scorer: Scorer = KEYWORDS) -> DataFrame:
     """Add each listing headline's sentiment `category`, and whether it discusses funding."""
-    return listings.withColumns(
+    return scorer.distribute(listings).withColumns(
         {
             "category": scorer.classify("full_text", tasks.LISTING_CATEGORIES),
             "ipo_flag": scorer.flag("full_text", tasks.DISCUSSES_FUNDING),

@@ -1,9 +1,10 @@
-"""The marts as queries over a data folder.
+"""The marts as queries over a data folder. Each stores its mart, and returns the stored table.
 
-Each builds its mart, and those that it reads, in a new scratch warehouse or in the `warehouse`
-that the caller passes, and returns the stored table.
+In a `warehouse` that the caller passes, the marts that it reads are brought up to date too. Without
+one a new scratch warehouse is used, and most of those marts are computed on the fly instead.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,7 +70,7 @@ def macro_monthly(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The monthly panel of unemployment, inflation, the policy rate, postings and returns."""
-    return _publish(spark, data_dir, warehouse, "macro_monthly")
+    return _publish(spark, data_dir, warehouse, "macro_monthly", Inputs.macro)
 
 
 def monthly_news_fear_index(
@@ -90,28 +91,30 @@ def monthly_sentiment_themes(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """A short summary of each month's dominant news themes, with its headline counts."""
-    return _publish(spark, data_dir, warehouse, "monthly_sentiment_themes")
+    return _publish(spark, data_dir, warehouse, "monthly_sentiment_themes", Inputs.themes)
 
 
 def monthly_ipo_sentiment(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """A short summary of each month's listing and valuation news, with its headline counts."""
-    return _publish(spark, data_dir, warehouse, "monthly_ipo_sentiment")
+    return _publish(spark, data_dir, warehouse, "monthly_ipo_sentiment", Inputs.listing_sentiment)
 
 
 def monthly_digest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Each month's labour figures and news counts, and whether they back the fear."""
-    return _publish(spark, data_dir, warehouse, "monthly_digest")
+    return _publish(spark, data_dir, warehouse, "monthly_digest", Inputs.economic_digest)
 
 
 def monthly_integrated_digest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """One row per month uniting labour data, layoffs, stocks, listing news and betting odds."""
-    return _publish(spark, data_dir, warehouse, "monthly_integrated_digest")
+    return _publish(
+        spark, data_dir, warehouse, "monthly_integrated_digest", Inputs.integrated_digest
+    )
 
 
 def render_digest_prompts(
@@ -160,8 +163,15 @@ def sync_mart_columns(
 
 
 def _publish(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, mart: str
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None,
+    mart: str,
+    on_the_fly: Callable[[Inputs], DataFrame] | None = None,
 ) -> DataFrame:
+    if warehouse is None and on_the_fly is not None:
+        rows = on_the_fly(open_inputs(spark, data_dir))
+        return Warehouse.scratch(spark).replace(mart, rows).read()
     warehouse = warehouse or Warehouse.scratch(spark, data_dir)
     build_marts(warehouse, [mart])
     return warehouse.read(mart)

@@ -8,7 +8,7 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -20,6 +20,9 @@ from labor_signals.models.tasks import Categories, Condition, Cue
 class Scorer(Protocol):
     """What the article marts and the search need from a model, as column expressions."""
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """The rows, partitioned as suits the cost of scoring them."""
+
     def classify(self, text: str, categories: Categories) -> Column:
         """One of the categories' labels."""
 
@@ -46,6 +49,10 @@ class TextModel(Protocol):
 class KeywordScorer:
     """The default scorer: keyword cues evaluated in the JVM, and hashed word vectors."""
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """The rows as they lie; scoring them costs less than moving them."""
+        return rows
+
     def classify(self, text: str, categories: Categories) -> Column:
         """The first label with a cue in the text."""
         return first_match(F.lower(text), categories.cues, categories.default)
@@ -68,6 +75,14 @@ class ModelScorer:
 
     load_model: Callable[[], TextModel]
     batch_size: int = 512
+    tasks: int | None = None
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt evenly to `tasks` tasks, by default one for each core of the cluster.
+
+        Spark sizes tasks by bytes, and would leave a day's headlines to a single model.
+        """
+        return rows.repartition(self.tasks or rows.sparkSession.sparkContext.defaultParallelism)
 
     def classify(self, text: str, categories: Categories) -> Column:
         """The model's label; an answer outside the closed set becomes the default label."""

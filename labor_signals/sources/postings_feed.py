@@ -98,8 +98,9 @@ def _fields(line: Column | str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
+    """The field's text; null if its quotes never close, as in a body that was cut short."""
     inner = F.replace(F.regexp_extract(field, r'(?s)^"(.*)"\z', 1), F.lit('""'), F.lit('"'))
-    return F.when(F.like(field, F.lit('"%"')), inner).otherwise(field)
+    return F.when(F.like(field, F.lit('"%"')), inner).when(~F.like(field, F.lit('"%')), field)
 
 
 def _cell(place: str) -> Column:

@@ -1,5 +1,6 @@
 """Small raw tables full of nulls, ties, zeros, reloads and hot keys. All of it is made up."""
 
+import json
 import random
 from datetime import date, datetime, timedelta
 
@@ -10,6 +11,8 @@ _FRAGMENTS = (
     "valuation|bubble|debut|replace|hiring|new jobs|lawmakers|artificial intelligence|workers|"
     'unemployment|CAFÉ|рынок|📉|the|2024|\n|"'
 ).split("|")
+_JUNK_TEXTS = ("", " ", "-", "n/a", "1,204", "NaN", "1e400", "2026-02-30", "2024-01-05")
+_JUNK = (*_JUNK_TEXTS, None, True, 0, -1, 10**30, [], [None], {}, {"a": 1})
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -114,3 +117,26 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "raw_prediction_markets": loaded([outcome() for _ in range(400)]),
         "search_requests": [request(number) for number in range(80)],
     }
+
+
+def damaged(payloads: list[dict]) -> list[dict]:
+    """The responses, corrupted on purpose: JSON loses fields or gains junk; CSV is cut short."""
+
+    def damage(value, generator: random.Random):
+        if generator.random() < (0.01 if isinstance(value, dict | list) else 0.04):
+            return generator.choice(_JUNK)
+        if isinstance(value, dict):
+            kept = [key for key in value if generator.random() > 0.01]
+            return {key: damage(value[key], generator) for key in kept}
+        return [damage(item, generator) for item in value] if isinstance(value, list) else value
+
+    def damage_body(body: str | None, generator: random.Random) -> str | None:
+        try:
+            return json.dumps(damage(json.loads(body), generator))
+        except (TypeError, ValueError):
+            return body and body[: generator.randint(len(body) // 2, len(body))]
+
+    return [
+        {**row, "payload": damage_body(row["payload"], random.Random(row["payload_id"]))}
+        for row in payloads
+    ]

@@ -231,6 +231,12 @@ def test_sector_names_may_be_quoted(spark):
     assert reasons(records) == ["missing_series", "missing_series", "bad_header: no sector column"]
 
 
+def test_a_sector_cut_off_inside_its_quotes_is_not_loaded(spark):
+    body = 'date,index,sector\n2020-02-01,1,"Retail"\n2020-02-01,1,"Softw'
+    records = postings_observations(landed(spark, "postings_sector", body))
+    assert (loadable(records, "series_id"), reasons(records)) == ([("RETAIL",)], ["missing_series"])
+
+
 def test_the_lowest_postings_value_wins(spark):
     bodies = [f"date,index\n2020-02-01,{value}" for value in (5, 3, 10)]
     values = rows_of(

@@ -1,12 +1,14 @@
 import hashlib
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from labor_signals.ingest import expected_sql, loads, queries
 from labor_signals.ingest.backfill import NewsBackfill
-from labor_signals.sources.tables import HEADLINES, JOLTS, PAYLOADS, read_table
+from labor_signals.sources.tables import HEADLINES, JOLTS, PAYLOADS, read_table, table_path
 from labor_signals.storage.warehouse import Warehouse
+from tests.odd_rows import damaged
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -44,6 +46,17 @@ def test_a_load_inserts_the_expected_rows_once(spark, small_dir, load):
     assert warehouse.read(loads.REJECTS_TABLE).count() == rejects > 0
 
 
+@pytest.fixture(scope="module")
+def damaged_dir(small_dir, tmp_path_factory):
+    landed = pq.read_table(table_path(small_dir, PAYLOADS.name)).to_pylist()
+    return write_data_dir(tmp_path_factory.mktemp("damaged"), feed_payloads=damaged(landed))
+
+
+@pytest.mark.parametrize("load", LOADS)
+def test_damaged_responses_lose_only_their_damaged_records(spark, damaged_dir, load):
+    assert_matches_sql(load(spark, damaged_dir), LOADS[load], damaged_dir)
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_report_matches_sql(spark, small_dir, report):
     assert_matches_sql(report(spark, small_dir), REPORTS[report], small_dir)
