@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+"
 _INTEGER = r"\s*+[+-]?\d++\s*+"
-_DAY = r"\d{4}-\d{2}-\d{2}"
+_DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
 _ISO_TIME = rf"^({_DAY}(?:{_CLOCK}|\z))(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
 _COMPACT_TIME = r"(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})Z"
@@ -26,6 +26,21 @@ def _if_shaped(text: Column | str, pattern: str) -> Column:
     return F.when(F.rlike(text, F.lit(rf"^{pattern}\z")), text)
 
 
+def parse_json(text: Column | str, shape: str) -> Column:
+    """JSON in the declared shape. A field of the wrong type is null; a `string` takes any value.
+
+    Declare a list or map of objects as one of strings, and use `parse_each`: Spark would give up
+    all of it for one bad element. Variants are no alternative, as Spark 4.1 decodes their strings
+    with the JVM's default charset.
+    """
+    return F.from_json(text, shape, {"allowSingleQuotes": "false"})
+
+
+def parse_each(texts: Column | str, shape: str) -> Column:
+    """An array of JSON texts, each parsed on its own."""
+    return F.transform(texts, lambda text: parse_json(text, shape))
+
+
 def to_number(text: Column | str) -> Column:
     """A finite decimal number as a double; '1,204', 'NaN' and '' are not numbers."""
     number = _if_shaped(text, _DECIMAL).try_cast("double")
@@ -48,16 +63,15 @@ def leading_day(text: Column | str) -> Column:
 
 
 def iso_time_to_utc(text: Column | str) -> Column:
-    """An ISO 8601 time in UTC, which is assumed where it has no offset."""
-    local, sign, hours, minutes = (
-        F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3, 4)
-    )
+    """An ISO 8601 time in UTC, which is assumed without an offset; null outside years 1 to 9999."""
+    local, sign, hours, minutes = (F.regexp_extract(text, _ISO_TIME, part) for part in (1, 2, 3, 4))
 
     def signed(digits: Column) -> Column:
         return F.concat(sign, F.lit("0"), digits).cast("int")
 
     offset = signed(hours) * 60 + signed(minutes)
-    return F.timestamp_add("MINUTE", -offset, local.try_cast("timestamp_ntz"))
+    utc = F.timestamp_add("MINUTE", -offset, local.try_cast("timestamp_ntz"))
+    return F.when(F.year(utc).between(1, 9999), utc)
 
 
 def compact_time_to_utc(text: Column | str) -> Column:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from labor_signals.functions.dates import month_of
 from labor_signals.ingest.loads import Load
-from labor_signals.operators.reshape import union_all
+from labor_signals.operators.incremental import not_yet_in
+from labor_signals.operators.reshape import union_all, union_labelled
 from labor_signals.operators.timeseries import extent
-from labor_signals.sources.payloads import JSON_FEEDS, is_blank_body, parse_body
+from labor_signals.sources.payloads import JSON_FEEDS, is_blank_body, with_parsed_body
 from labor_signals.sources.postings_feed import CSV_FEEDS, with_header_roles
+from labor_signals.storage.folders import materialize
+from labor_signals.storage.warehouse import Warehouse
 
 QUARANTINE_TABLE = "payload_quarantine"
 
@@ -22,12 +25,11 @@ def unusable_payloads(payloads: DataFrame) -> DataFrame:
         F.when(~feed.isin(*JSON_FEEDS, *CSV_FEEDS), "unknown_feed")
         .when(is_blank_body(), "empty")
         .when(feed.isin(*CSV_FEEDS), F.when(F.isnotnull("missing_role"), "bad_header"))
+        .when(~F.col("is_json"), "not_json")
     )
     for name, layout in JSON_FEEDS.items():
-        reason = reason.when(feed == name, layout.fault(layout.records("variant")))
-    parsed = with_header_roles(payloads).withColumn(
-        "body", parse_body(F.when(feed.isin(*JSON_FEEDS), F.col("payload")))
-    )
+        reason = reason.when(feed == name, layout.fault())
+    parsed = with_parsed_body(with_header_roles(payloads))
     # Exploding no reason or one drops the sound responses. A filter would be pushed below the
     # parse, and would repeat it for every test.
     faulty = parsed.select(
@@ -51,23 +53,15 @@ def reject_counts(loads: Sequence[Load]) -> DataFrame:
     )
 
 
-def audit_series_load(load: Load, stored: DataFrame) -> DataFrame:
+def audit_series_load(load: Load, warehouse: Warehouse) -> DataFrame:
     """Per month of a pending load of dated series: its keys, how many are new, and their span."""
-    series, day = load.table.key
-    sightings = union_all(
-        rows.select(series, day, F.lit(is_pending).alias("is_pending"))
-        for rows, is_pending in ((load.candidates(), True), (stored, False))
-    )
-    keys = sightings.groupBy(series, day).agg(
-        F.bool_or("is_pending").alias("is_pending"), F.bool_and("is_pending").alias("is_new")
-    )
-    return (
-        keys.where("is_pending")
-        .groupBy(month_of(day).alias("month"))
-        .agg(
-            F.count("*").alias("unique_rows"),
-            F.count_if("is_new").alias("new_rows"),
-            F.count_distinct(series).alias("series_count"),
-            *extent(day),
-        )
+    series, day = key = load.table.key
+    pending = materialize(load.candidates().select(*key).distinct(), "pending-keys").read()
+    new = not_yet_in(warehouse, load.table.name, pending, key)
+    keys = union_labelled({"unique": pending, "new": new}, "kind")
+    return keys.groupBy(month_of(day).alias("month")).agg(
+        F.count_if(F.col("kind") == "unique").alias("unique_rows"),
+        F.count_if(F.col("kind") == "new").alias("new_rows"),
+        F.count_distinct(series).alias("series_count"),
+        *extent(day),
     )

@@ -148,15 +148,18 @@ def feed_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reject_counts([make_load(payloads) for make_load in every_load])
 
 
-def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Show, per table and month, what the pending series loads hold and how much of it is new."""
+    warehouse = warehouse or Warehouse.scratch(spark, data_dir)
     payloads = read_table(spark, data_dir, PAYLOADS)
-    audits = {}
-    for make_load in (loads.economic_series, loads.stock_prices, loads.job_postings):
+
+    def audit_one(make_load: Callable[[DataFrame], loads.Load]) -> tuple[str, DataFrame]:
         load = make_load(payloads)
-        stored = read_table(spark, data_dir, load.table)
-        audits[load.table.name] = audit.audit_series_load(load, stored)
-    return union_labelled(audits, "table_name")
+        return load.table.name, audit.audit_series_load(load, warehouse)
+
+    series_loads = (loads.economic_series, loads.stock_prices, loads.job_postings)
+    audits = run_together(spark, *(partial(audit_one, make_load) for make_load in series_loads))
+    return union_labelled(dict(audits), "table_name")
 
 
 def _ingest(

@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 
 from labor_signals.functions.arrays import computed_once
 from labor_signals.functions.formatting import plain_decimal
-from labor_signals.functions.parsing import leading_day, to_number
-from labor_signals.sources.payloads import (
-    as_records,
-    body_field,
-    explode_bodies,
-    open_bodies,
-    reject,
-)
+from labor_signals.functions.parsing import leading_day, parse_each, parse_json, to_number
+from labor_signals.sources.payloads import as_records, explode_bodies, open_bodies, reject
 from labor_signals.sources.tables import LAYOFFS
 
 # The grid's column headings, and the raw table's columns that they fill.
@@ -34,8 +28,9 @@ GRID_HEADINGS = {
 }
 
 _GRID_ROW = "struct<cellValuesByColumnId: map<string, string>>"
-_GRID_COLUMNS = """array<struct<id: string, name: string, type: string,
-    typeOptions: struct<choices: map<string, struct<name: string>>>>>"""
+_GRID_COLUMN = """struct<
+    id: string, name: string, type: string, typeOptions: struct<choices: map<string, string>>>"""
+_CHOICE = "struct<name: string>"
 
 
 def layoff_events(payloads: DataFrame) -> DataFrame:
@@ -64,7 +59,7 @@ def _grid_rows(payloads: DataFrame) -> DataFrame:
         "records.cellValuesByColumnId",
         lambda row: F.transform("columns", lambda column: _cell_text(row, column)),
     )
-    all_columns = body_field(".data.table.columns", _GRID_COLUMNS)
+    all_columns = parse_each("body.object.data.table.columns", _GRID_COLUMN)
     grids = (
         open_bodies(payloads, "layoffs", _GRID_ROW)
         .withColumn("columns", computed_once(all_columns))
@@ -75,15 +70,14 @@ def _grid_rows(payloads: DataFrame) -> DataFrame:
 
 
 def _cell_text(row: Column, column: Column) -> Column:
-    cell, kind, choices = row[column["id"]], column["type"], column["typeOptions"]["choices"]
-    names = F.transform(F.from_json(cell, "array<string>"), lambda choice: choices[choice]["name"])
-    return (
-        F.when(kind == "select", choices[cell]["name"])
-        .when(
-            kind == "multiSelect", F.when(F.exists(names, F.isnotnull), F.array_join(names, ", "))
-        )
-        .otherwise(cell)
-    )
+    def name_of(choice: Column) -> Column:
+        return parse_json(column["typeOptions"]["choices"][choice], _CHOICE)["name"]
+
+    cell, kind = row[column["id"]], column["type"]
+    names = F.transform(parse_json(cell, "array<string>"), name_of)
+    joined = F.when(F.exists(names, F.isnotnull), F.array_join(names, ", "))
+    chosen = F.when(kind == "select", name_of(cell)).when(kind == "multiSelect", joined)
+    return chosen.otherwise(cell)
 
 
 def _content_id() -> Column:

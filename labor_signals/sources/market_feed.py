@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labor_signals.functions.parsing import leading_day, to_number
+from labor_signals.functions.parsing import leading_day, parse_json, to_number
 from labor_signals.functions.text import contains_any, is_empty
 from labor_signals.presets import MARKET_KEYWORDS
 from labor_signals.sources.payloads import as_records, explode_nested, json_records, reject
@@ -29,8 +29,8 @@ def market_outcomes(payloads: DataFrame, keywords: Sequence[str] = MARKET_KEYWOR
             {
                 "market_id": F.col("record.id"),
                 "question": F.col("record.question"),
-                "outcome": _text_list("record.outcomes"),
-                "price": _text_list("record.outcomePrices"),
+                "outcome": parse_json("record.outcomes", "array<string>"),
+                "price": parse_json("record.outcomePrices", "array<string>"),
                 "volume": _amount("record.volume"),
                 "liquidity": _amount("record.liquidity"),
                 "end_date": leading_day("record.endDate"),
@@ -53,10 +53,6 @@ def market_outcomes(payloads: DataFrame, keywords: Sequence[str] = MARKET_KEYWOR
     return as_records(reject(outcomes, faults), MARKETS.data_columns)
 
 
-def _text_list(field: str) -> Column:
-    return F.try_variant_get(F.try_parse_json(field), "$", "array<string>")
-
-
 def _amount(field: str) -> Column:
     """0 if the field is missing or empty, null if it is junk."""
     return F.when(is_empty(field), 0.0).otherwise(to_number(field))

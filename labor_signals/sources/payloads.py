@@ -7,8 +7,8 @@ A decoder turns the payload table into *records*. Besides its table's columns ea
     reason              why it cannot be loaded, or null
     content             what was rejected, or null
 
-A bad body or record is thus a row like any other, and never fails the job. Each body is parsed
-once, and a field of the wrong type nulls only itself.
+A bad body or record is thus a row like any other, and never fails the job. A body is first split
+into its records, and these are parsed one by one, so that junk in one costs no other.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,49 +17,54 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labor_signals.functions.parsing import parse_each, parse_json
 from labor_signals.functions.text import is_empty, strip_space
 
 # Records that compete for a key are ordered by these columns unless a load says otherwise.
 ARRIVAL_ORDER = ("payload_id", "position")
 
-_END_OF_BODY = "end of body"
+# A body is parsed as a field of this wrapper, because Spark stops after the first JSON value: only
+# if the parser goes on to reach `complete` was there no trailing junk.
+_WRAPPER_END = "complete boolean, _corrupt_record string"
+_WRAPPER = f"""
+    object struct<
+        status: string, Results: struct<series: array<string>>, observations: array<string>,
+        chart: struct<result: array<string>>, articles: array<string>, hits: array<string>,
+        data: struct<table: struct<columns: array<string>, rows: array<string>>>>,
+    list array<string>, {_WRAPPER_END}"""
 
 
 @dataclass(frozen=True)
 class JsonFeed:
-    """Where a feed's body keeps its list of records, and what else makes the response usable."""
+    """Where the parsed `body` has a feed's records, and what else makes a response usable."""
 
-    list_path: str
+    records: str
     ok_status: str | None = None
     needs_request_key: bool = False
 
-    def records(self, shape: str) -> Column:
-        """The list in the parsed `body` column, with its elements in the declared shape."""
-        return body_field(self.list_path, f"array<{shape}>")
-
-    def fault(self, records: Column | str) -> Column:
-        """The first reason why the response as a whole is unusable, or null."""
-        ending = F.try_variant_get("body", "$[1]", "string")
-        fault = F.when(is_blank_body(), "empty").when(~ending.eqNullSafe(_END_OF_BODY), "not_json")
+    def fault(self) -> Column:
+        """The first reason why a response with valid JSON is unusable, or null."""
+        faults = []
         if self.ok_status is not None:
-            status = body_field(".status", "string")
-            fault = fault.when(~status.eqNullSafe(self.ok_status), "bad_status")
+            is_ok = F.equal_null("body.object.status", F.lit(self.ok_status))
+            faults.append(F.when(~is_ok, "bad_status"))
         if self.needs_request_key:
-            fault = fault.when(F.isnull("request_key"), "no_request_key")
-        return fault.when(F.coalesce(F.array_size(records), F.lit(0)) == 0, "no_records")
+            faults.append(F.when(F.isnull("request_key"), "no_request_key"))
+        faults.append(F.when(F.zeroifnull(F.array_size(self.records)) == 0, "no_records"))
+        return F.coalesce(*faults)
 
 
-_LABOUR_STATISTICS = JsonFeed(".Results.series", ok_status="REQUEST_SUCCEEDED")
+_LABOUR_STATISTICS = JsonFeed("body.object.Results.series", ok_status="REQUEST_SUCCEEDED")
 JSON_FEEDS = {
     "jolts": _LABOUR_STATISTICS,
     "cps": _LABOUR_STATISTICS,
-    "fred": JsonFeed(".observations", needs_request_key=True),
-    "prices": JsonFeed(".chart.result", needs_request_key=True),
-    "news": JsonFeed(".articles", ok_status="ok"),
-    "archive": JsonFeed(".articles"),
-    "forum": JsonFeed(".hits"),
-    "layoffs": JsonFeed(".data.table.rows"),
-    "markets": JsonFeed(""),
+    "fred": JsonFeed("body.object.observations", needs_request_key=True),
+    "prices": JsonFeed("body.object.chart.result", needs_request_key=True),
+    "news": JsonFeed("body.object.articles", ok_status="ok"),
+    "archive": JsonFeed("body.object.articles"),
+    "forum": JsonFeed("body.object.hits"),
+    "layoffs": JsonFeed("body.object.data.table.rows"),
+    "markets": JsonFeed("body.list"),
 }
 
 
@@ -68,28 +73,30 @@ def is_blank_body() -> Column:
     return is_empty(strip_space("payload"))
 
 
-def parse_body(payload: Column | str) -> Column:
-    """The variant `[body, end marker]`.
-
-    Spark's parser stops after the first JSON value. The marker comes out second only if the body
-    was exactly one value, which exposes trailing junk without a second parse.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_OF_BODY}"]')))
+def with_parsed_body(payloads: DataFrame) -> DataFrame:
+    """Add the `body` of each JSON feed's response, and `is_json`: whether it is one valid value."""
+    opening = F.when(F.col("feed") == "markets", '{"list":').when(
+        F.col("feed").isin(*JSON_FEEDS), '{"object":'
+    )
+    wrapped = F.concat(opening, "payload", F.lit(',"complete":true}'))
 
+    def was_clean(parsed: Column) -> Column:
+        return F.coalesce(parsed["complete"] & F.isnull(parsed["_corrupt_record"]), F.lit(False))
 
-def body_field(path: str, shape: str) -> Column:
-    """A field of the parsed `body` column in the declared shape; null where it does not fit."""
-    return F.try_variant_get("body", f"$[0]{path}", shape)
+    # Valid JSON of another shape is reported as corrupt too. Those few bodies get a second look.
+    is_json = was_clean(F.col("body")) | was_clean(parse_json(wrapped, _WRAPPER_END))
+    return payloads.withColumn("body", parse_json(wrapped, _WRAPPER)).withColumn("is_json", is_json)
 
 
 def open_bodies(payloads: DataFrame, feed: str, shape: str) -> DataFrame:
     """One row per response of the feed, with its parsed `body`, `records` and `reason`."""
     layout = JSON_FEEDS[feed]
-    return (
-        payloads.where(F.col("feed") == feed)
-        .withColumn("body", parse_body("payload"))
-        .withColumn("records", layout.records(shape))
-        .withColumn("reason", layout.fault("records"))
+    unreadable = F.when(is_blank_body(), "empty").when(~F.col("is_json"), "not_json")
+    return with_parsed_body(payloads.where(F.col("feed") == feed)).withColumns(
+        {
+            "records": parse_each(layout.records, shape),
+            "reason": unreadable.otherwise(layout.fault()),
+        }
     )
 
 

@@ -3,16 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labor_signals.functions.parsing import epoch_to_utc, to_day, to_integer, to_number
+from labor_signals.functions.parsing import (
+    epoch_to_utc,
+    parse_each,
+    parse_json,
+    to_day,
+    to_integer,
+    to_number,
+)
 from labor_signals.sources.payloads import as_records, explode_nested, json_records, reject
 from labor_signals.sources.tables import CPS, FRED, PRICES
 
-_PERIOD_SERIES = """struct<seriesID: string, data: array<struct<
-    year: string, period: string, periodName: string, value: string,
-    footnotes: array<struct<text: string>>>>>"""
+_PERIOD_SERIES = "struct<seriesID: string, data: array<string>>"
+_PERIOD_OBSERVATION = """struct<
+    year: string, period: string, periodName: string, value: string, footnotes: array<string>>"""
+_FOOTNOTE = "struct<text: string>"
 _DATED_OBSERVATION = "struct<date: string, value: string>"
-_PRICE_CHART = """struct<
-    timestamp: array<string>, indicators: struct<quote: array<struct<close: array<string>>>>>"""
+_PRICE_CHART = "struct<timestamp: array<string>, indicators: struct<quote: array<string>>>"
+_QUOTE = "struct<close: array<string>>"
 
 # How the labour statistics mark a figure that was not published.
 _UNPUBLISHED = "-"
@@ -23,14 +31,15 @@ def period_observations(payloads: DataFrame, feed: str) -> DataFrame:
     series = json_records(payloads, feed, _PERIOD_SERIES).withColumn(
         "series_id", F.col("record.seriesID")
     )
-    notes = F.array_join(F.array_remove("record.footnotes.text", ""), ", ")
-    observations = explode_nested(series, F.col("record.data")).withColumns(
+    data = parse_each("record.data", _PERIOD_OBSERVATION)
+    notes = F.array_remove(parse_each("record.footnotes", _FOOTNOTE)["text"], "")
+    observations = explode_nested(series, data).withColumns(
         {
             "year": to_integer("record.year"),
             "period": F.col("record.period"),
             "period_name": F.col("record.periodName"),
             "value": to_number("record.value"),
-            "footnotes": F.coalesce(notes, F.lit("")),
+            "footnotes": F.coalesce(F.array_join(notes, ", "), F.lit("")),
         }
     )
     faults = {
@@ -62,7 +71,7 @@ def daily_closes(payloads: DataFrame) -> DataFrame:
     )
     pairs = F.arrays_zip(
         F.col("record.timestamp").alias("time"),
-        F.get("record.indicators.quote.close", 0).alias("close"),
+        parse_json(F.get("record.indicators.quote", 0), _QUOTE)["close"].alias("close"),
     )
     closes = explode_nested(charts, pairs).withColumns(
         {

@@ -7,9 +7,6 @@ from labor_signals.storage.warehouse import Warehouse
 from tests.odd_rows import odd_tables
 from tests.support import write_data_dir
 
-# The tests run thousands of tiny jobs, for which the JVM's optimising compiler does not pay off.
-_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,13 +14,13 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _SHORT_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        # No result may depend on the session's time zone, so the tests use an awkward one.
+        # No result may depend on the default charset or time zone, so the tests use awkward ones.
+        .config("spark.driver.extraJavaOptions", "-Dfile.encoding=US-ASCII")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
     )

@@ -296,6 +296,10 @@ def test_an_unusable_response_gets_the_first_reason_that_applies(spark):
         ("fred", '{"observations": "[1]"}', "S", "no_records"),
         ("markets", "[]", None, "no_records"),
         ("forum", '{"hits": [null]}', None, None),
+        ("forum", '{"page": 1, "page": 2, "hits": [{"points": NaN}]}', None, None),
+        ("forum", '{"hits": [1], "more": [1 2]}', None, "not_json"),
+        ("forum", '{"data": 1, "hits": [1]}', None, None),
+        ("jolts", '{"Results": [1], "status": "REQUEST_SUCCEEDED"}', None, "no_records"),
     ]
     rows = [payload(at, feed, body, key) for at, (feed, body, key, _) in enumerate(cases)]
     unusable = audit.unusable_payloads(table_frame(spark, PAYLOADS, rows * 2))

@@ -63,9 +63,9 @@ def test_files_from_other_systems_are_read(spark, tmp_path):
     assert_rows(from_json, [("a", None), (None, 2)])
 
 
-def test_staged_tables_equal_their_source(spark, small_dir):
-    from_json = queries.scan_json_files(spark, small_dir)
-    from_csv = queries.scan_csv_files(spark, small_dir)
-    assert min(len(from_json.inputFiles()), len(from_csv.inputFiles())) > 1
-    assert_matches_sql(from_json, expected_sql.LAYOFFS_AS_STAGED, small_dir)
-    assert_matches_sql(from_csv, expected_sql.HEADLINES_AS_STAGED, small_dir)
+def test_staged_tables_equal_their_source(spark, any_dir):
+    from_json = queries.scan_json_files(spark, any_dir)
+    from_csv = queries.scan_csv_files(spark, any_dir)
+    assert all(len(rows.inputFiles()) > 1 or rows.isEmpty() for rows in (from_json, from_csv))
+    assert_matches_sql(from_json, expected_sql.LAYOFFS_AS_STAGED, any_dir)
+    assert_matches_sql(from_csv, expected_sql.HEADLINES_AS_STAGED, any_dir)
