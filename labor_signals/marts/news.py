@@ -37,25 +37,13 @@ def first_versions_where(staged_headlines: DataFrame, wanted: Column) -> DataFra
 
 def classify(articles: DataFrame, scorer: Scorer = KEYWORDS) -> DataFrame:
     """Add each headline's `category`, and whether it names AI as a cause of job loss."""
-    return scorer.distribute(articles).withColumns(
-        {
-            "category": scorer.classify("full_text", tasks.NEWS_CATEGORIES),
-            "ai_causal_flag": scorer.flag("full_text", tasks.BLAMES_AI),
-        }
-    )
+    return scorer.label(articles, "full_text", tasks.NEWS)
 
 
 def embed(classified: DataFrame, scorer: Scorer = KEYWORDS) -> DataFrame:
     """The classified articles with an `embedding` of their text."""
-    return scorer.distribute(classified).select(
-        "article_id",
-        "full_text",
-        "published_at",
-        "category",
-        "source_name",
-        "ai_causal_flag",
-        scorer.embed("full_text").alias("embedding"),
-    )
+    attributes = ("published_at", "category", "source_name", "ai_causal_flag")
+    return scorer.embed(classified.select("article_id", "full_text", *attributes), "full_text")
 
 
 def is_listing(whole_words: bool = False) -> Column:
@@ -76,12 +64,7 @@ def listing_articles(articles: DataFrame, whole_words: bool = False) -> DataFram
 
 def classify_listings(listings: DataFrame, scorer: Scorer = KEYWORDS) -> DataFrame:
     """Add each listing headline's sentiment `category`, and whether it discusses funding."""
-    return scorer.distribute(listings).withColumns(
-        {
-            "category": scorer.classify("full_text", tasks.LISTING_CATEGORIES),
-            "ipo_flag": scorer.flag("full_text", tasks.DISCUSSES_FUNDING),
-        }
-    )
+    return scorer.label(listings, "full_text", tasks.LISTINGS)
 
 
 def is_from_forum() -> Column:

@@ -71,6 +71,7 @@ def listing_sentiment(classified_listings: DataFrame, writer: Writer | None = No
 def _summarize_months(
     classified: DataFrame, flag: str, brief: Brief, writer: Writer | None
 ) -> DataFrame:
+    """Four columns: the month, its summary, its articles, and those of them with the flag."""
     monthly = classified.withColumn("month", month_of("published_at"))
     flagged = F.count_if(flag).alias("flagged")
     if writer is None:
@@ -95,9 +96,6 @@ def _leading_words(monthly: DataFrame, flagged: Column, brief: Brief) -> DataFra
     order = [is_word, is_filler("word"), *by_score("word")]
     leading = top_k_per_group(scored, ["month"], order, brief.themes + 1)
     theme = F.when(is_word, F.format_string("%s (%s)", "word", "stance"))
-    summary = F.array_join(collect_in_order(theme, "rank"), "; ")
-    return leading.groupBy("month").agg(
-        F.when(
-            F.bool_or(is_word), summary
-        ).otherwise(_NO_THEMES), F.max("text_count"), F.max("flagged")
-    )
+    named = F.array_join(collect_in_order(theme, "rank"), "; ")
+    summary = F.when(F.bool_or(is_word), named).otherwise(_NO_THEMES)
+    return leading.groupBy("month").agg(summary, F.max("text_count"), F.max("flagged"))

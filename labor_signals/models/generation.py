@@ -29,13 +29,13 @@ class Writer:
     """Runs a `LanguageModel`. `load_model` is called once per task, on the executor.
 
     `context_chars` is the most material that goes into one prompt, and `batch_size` the most
-    prompts in one call. Summaries are written by `tasks` tasks, by default one for each core.
+    prompts in one call. Summaries are written by `partitions` tasks, by default one per core.
     """
 
     load_model: Callable[[], LanguageModel]
     context_chars: int = 8_000
     batch_size: int = 32
-    tasks: int | None = None
+    partitions: int | None = None
 
     def complete(self, prompt: Column) -> Column:
         """The model's answer to each row's prompt."""
@@ -94,11 +94,11 @@ class Writer:
         bundle_chars = self.context_chars * max(self.batch_size, 2)
         needed = F.ceil(F.sum(F.length("piece") + 1) / bundle_chars).alias("bundles")
         sizes = materialize(pieces.groupBy(by).agg(needed), "group-sizes")
-        tasks = self.tasks or pieces.sparkSession.sparkContext.defaultParallelism
+        partitions = self.partitions or pieces.sparkSession.sparkContext.defaultParallelism
         bundles = (
             pieces.join(sizes.join_side(), by)
             .withColumn("bundle", F.pmod("piece_id", "bundles"))
-            .repartition(tasks, by, "bundle")
+            .repartition(partitions, by, "bundle")
             .groupBy(by, "bundles", "bundle")
             .agg(collect_in_order("piece", "piece_id").alias("pieces"))
         )

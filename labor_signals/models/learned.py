@@ -8,6 +8,7 @@ but the quality report.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
@@ -15,8 +16,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labor_signals.concurrency import run_together
 from labor_signals.functions.text import words
-from labor_signals.models.tasks import LISTING_CATEGORIES, NEWS_CATEGORIES
+from labor_signals.models.scorers import KeywordScorer
+from labor_signals.models.tasks import LISTINGS, NEWS, Task
 from labor_signals.storage.folders import materialize
 from labor_signals.storage.warehouse import Warehouse
 
@@ -41,10 +44,11 @@ class Target:
         return (F.nullifzero(place) - 1).cast("double")
 
 
-CATEGORY = Target("category", NEWS_CATEGORIES.labels[::-1])
-AI_CAUSAL = Target("ai_causal_flag", (False, True))
-LISTING_CATEGORY = Target("ipo_category", LISTING_CATEGORIES.labels[::-1])
-LISTING_FLAG = Target("ipo_flag", (False, True))
+CATEGORY = Target("category", NEWS.categories[::-1])
+AI_CAUSAL = Target(NEWS.flag, (False, True))
+LISTING_CATEGORY = Target("ipo_category", LISTINGS.categories[::-1])
+LISTING_FLAG = Target(LISTINGS.flag, (False, True))
+ALL_TARGETS = (CATEGORY, AI_CAUSAL, LISTING_CATEGORY, LISTING_FLAG)
 
 
 def with_features(texts: DataFrame, text: str = "full_text") -> DataFrame:
@@ -55,12 +59,6 @@ def with_features(texts: DataFrame, text: str = "full_text") -> DataFrame:
     return hashing.transform(texts.withColumn("words", words(text))).drop("words")
 
 
-def labelled_examples(articles: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled articles' text with their labels, written once for training and testing."""
-    labelled = articles.select("article_id", "full_text").join(labels, "article_id")
-    return with_features(materialize(labelled, "examples").read())
-
-
 class LearnedClassifier:
     """The model for one target, kept in a warehouse. Training again replaces it."""
 
@@ -134,3 +132,34 @@ class LearnedClassifier:
             F.expr("try_divide(2 * agreed, labelled + predicted) as f1"),
             "accuracy",
         )
+
+
+def train_classifiers(
+    warehouse: Warehouse,
+    articles: DataFrame,
+    labels: DataFrame,
+    targets: Sequence[Target] = ALL_TARGETS,
+) -> list[LearnedClassifier]:
+    """Train and save a model for each target. The labelled texts are joined and written once."""
+    labelled = articles.select("article_id", "full_text").join(labels, "article_id")
+    examples = with_features(materialize(labelled, "examples").read())
+    classifiers = [LearnedClassifier(warehouse, target) for target in targets]
+    return run_together(warehouse.spark, *(partial(each.train, examples) for each in classifiers))
+
+
+class LearnedScorer(KeywordScorer):
+    """Labels the article marts with the classifiers saved in a warehouse. Vectors stay hashed."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._classifiers = {
+            NEWS.flag: [LearnedClassifier(warehouse, each) for each in (CATEGORY, AI_CAUSAL)],
+            LISTINGS.flag: [
+                LearnedClassifier(warehouse, each) for each in (LISTING_CATEGORY, LISTING_FLAG)
+            ],
+        }
+
+    def label(self, rows: DataFrame, text: str, task: Task) -> DataFrame:
+        """The predictions of the task's two classifiers."""
+        classifier, flagger = self._classifiers[task.flag]
+        classified = classifier.predict(with_features(rows, text), "category")
+        return flagger.predict(classified, task.flag).drop("features")

@@ -5,12 +5,10 @@ weights or a network.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labor_signals.concurrency import run_together
 from labor_signals.functions.dates import month_of
 from labor_signals.functions.statistics import percent_of
 from labor_signals.marts import digests, news, themes
@@ -48,11 +46,10 @@ def train_ipo_classifier(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Learn listing sentiment and the funding flag, and apply them to all listing headlines."""
-    classifier, flagger = _train(
-        spark, data_dir, warehouse, learned.LISTING_CATEGORY, learned.LISTING_FLAG
-    )
-    listings = learned.with_features(open_inputs(spark, data_dir).listing_articles())
-    judged = flagger.predict(classifier.predict(listings, "category"), "ipo_flag")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    _train(spark, data_dir, warehouse, learned.LISTING_CATEGORY, learned.LISTING_FLAG)
+    listings = open_inputs(spark, data_dir).listing_articles()
+    judged = news.classify_listings(listings, learned.LearnedScorer(warehouse))
     return judged.select("article_id", "target_company", "category", "ipo_flag")
 
 
@@ -126,8 +123,5 @@ def _train(
 ) -> list[learned.LearnedClassifier]:
     warehouse = warehouse or Warehouse.scratch(spark)
     labels = read_table(spark, data_dir, HEADLINE_LABELS)
-    examples = learned.labelled_examples(open_inputs(spark, data_dir).articles(), labels)
-    trainings = [
-        partial(learned.LearnedClassifier(warehouse, target).train, examples) for target in targets
-    ]
-    return run_together(spark, *trainings)
+    articles = open_inputs(spark, data_dir).articles()
+    return learned.train_classifiers(warehouse, articles, labels, targets)

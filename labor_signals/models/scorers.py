@@ -1,8 +1,8 @@
-"""Scorers turn a text column into a label, a flag or a vector. The marts accept any of them."""
+"""Scorers label and embed texts. The article marts and the search accept any of them."""
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 from typing import Any, Protocol
 
@@ -14,23 +14,17 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from labor_signals.functions.text import contains_any, first_match, has_any_term
 from labor_signals.models.embedding import embed_text
-from labor_signals.models.tasks import Categories, Condition, Cue
+from labor_signals.models.tasks import Cue, Task
 
 
 class Scorer(Protocol):
-    """What the article marts and the search need from a model, as column expressions."""
+    """What the article marts and the search need from a model."""
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """The rows, partitioned as suits the cost of scoring them."""
+    def label(self, rows: DataFrame, text: str, task: Task) -> DataFrame:
+        """Add the `category` of each row's text, and the task's flag."""
 
-    def classify(self, text: str, categories: Categories) -> Column:
-        """One of the categories' labels."""
-
-    def flag(self, text: str, condition: Condition) -> Column:
-        """Whether the condition holds."""
-
-    def embed(self, text: str) -> Column:
-        """An `array<float>` of the same length in every row."""
+    def embed(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add an `embedding` of each row's text: an `array<float>` of one fixed length."""
 
 
 class TextModel(Protocol):
@@ -49,21 +43,16 @@ class TextModel(Protocol):
 class KeywordScorer:
     """The default scorer: keyword cues evaluated in the JVM, and hashed word vectors."""
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """The rows as they lie; scoring them costs less than moving them."""
-        return rows
-
-    def classify(self, text: str, categories: Categories) -> Column:
-        """The first label with a cue in the text."""
-        return first_match(F.lower(text), categories.cues, categories.default)
+    def label(self, rows: DataFrame, text: str, task: Task) -> DataFrame:
+        """The first category with a cue in the text, and whether it holds all the flag's cues."""
+        lowered = F.lower(text)
+        category = first_match(lowered, task.category_cues, task.default_category)
+        flag = reduce(and_, (_is_present(lowered, cue) for cue in task.flag_cues))
+        return rows.withColumns({"category": category, task.flag: flag})
 
-    def flag(self, text: str, condition: Condition) -> Column:
-        """Whether all the condition's cues are in the text."""
-        return reduce(and_, (_is_present(F.lower(text), cue) for cue in condition.cues))
-
-    def embed(self, text: str) -> Column:
+    def embed(self, rows: DataFrame, text: str) -> DataFrame:
         """The hashed words and stems."""
-        return embed_text(text)
+        return rows.withColumn("embedding", embed_text(text))
 
 
 KEYWORDS = KeywordScorer()
@@ -71,38 +60,30 @@ KEYWORDS = KeywordScorer()
 
 @dataclass(frozen=True)
 class ModelScorer:
-    """Scores with a `TextModel`. `load_model` is called once per task, on the executor."""
+    """Scores with a `TextModel`. `load_model` is called once per task, on the executor.
+
+    Spark sizes tasks by bytes, and would leave a day's headlines to a single model. The rows are
+    therefore dealt evenly to `partitions` tasks, by default one for each core of the cluster.
+    """
 
     load_model: Callable[[], TextModel]
     batch_size: int = 512
-    tasks: int | None = None
-
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """The rows dealt evenly to `tasks` tasks, by default one for each core of the cluster.
+    partitions: int | None = None
 
-        Spark sizes tasks by bytes, and would leave a day's headlines to a single model.
-        """
-        return rows.repartition(self.tasks or rows.sparkSession.sparkContext.defaultParallelism)
+    def label(self, rows: DataFrame, text: str, task: Task) -> DataFrame:
+        """The model's answers. A category outside the closed set becomes the default one."""
 
-    def classify(self, text: str, categories: Categories) -> Column:
-        """The model's label; an answer outside the closed set becomes the default label."""
+        def ask(model: TextModel, texts: list[str]) -> list[tuple[str, bool]]:
+            answers = zip(model.classify(texts, task.categories), model.flag(texts, task.statement))
+            return [
+                (category if category in task.categories else task.default_category, bool(flag))
+                for category, flag in answers
+            ]
 
-        def ask(model: TextModel, texts: list[str]) -> list[str]:
-            labels = categories.labels
-            answers = model.classify(texts, labels)
-            return [answer if answer in labels else categories.default for answer in answers]
+        both = pa.struct({"category": pa.string(), task.flag: pa.bool_()})
+        return self._with_answers(rows, text, ask, "answer", both).select(*rows.columns, "answer.*")
 
-        return ask_in_batches(text, self.load_model, ask, pa.string(), self.batch_size)
-
-    def flag(self, text: str, condition: Condition) -> Column:
-        """The model's verdict on the condition's statement."""
-
-        def ask(model: TextModel, texts: list[str]) -> list[bool]:
-            return [bool(answer) for answer in model.flag(texts, condition.statement)]
-
-        return ask_in_batches(text, self.load_model, ask, pa.bool_(), self.batch_size)
-
-    def embed(self, text: str) -> Column:
+    def embed(self, rows: DataFrame, text: str) -> DataFrame:
         """The model's vector. One that is not finite fails the job rather than spoil the search."""
 
         def ask(model: TextModel, texts: list[str]) -> list[np.ndarray]:
@@ -111,7 +92,14 @@ class ModelScorer:
                 raise ValueError("the model must embed each text as a row of finite numbers")
             return list(vectors)
 
-        return ask_in_batches(text, self.load_model, ask, pa.list_(pa.float32()), self.batch_size)
+        return self._with_answers(rows, text, ask, "embedding", pa.list_(pa.float32()))
+
+    def _with_answers(
+        self, rows: DataFrame, text: str, ask: Callable, name: str, answer_type: pa.DataType
+    ) -> DataFrame:
+        partitions = self.partitions or rows.sparkSession.sparkContext.defaultParallelism
+        answers = ask_in_batches(text, self.load_model, ask, answer_type, self.batch_size)
+        return rows.repartition(partitions).withColumn(name, answers)
 
 
 def ask_in_batches(
@@ -125,12 +113,12 @@ def ask_in_batches(
 
     @F.arrow_udf(from_arrow_type(answer_type))
     def model_answers(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load_model()
+        model_on_demand = cache(load_model)
         for chunk in chunks:
             texts, answers = chunk.fill_null("").to_pylist(), []
             for start in range(0, len(texts), batch_size):
                 batch = texts[start : start + batch_size]
-                replies = ask(model, batch)
+                replies = ask(model_on_demand(), batch)
                 if len(replies) != len(batch):
                     raise ValueError(f"the model gave {len(replies)} answers to {len(batch)} texts")
                 answers.extend(replies)

@@ -4,19 +4,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 
-@dataclass(frozen=True)
-class Categories:
-    """A closed set of labels. By keywords, the first label with a cue in the text applies."""
-
-    cues: Mapping[str, Sequence[str]]
-    default: str = "neutral"
-
-    @property
-    def labels(self) -> tuple[str, ...]:
-        """All labels, the default last."""
-        return (*self.cues, self.default)
-
-
 @dataclass(frozen=True)
 class Cue:
     """Present if the text holds one of the `substrings`, or one of the `terms` as a whole word."""
@@ -26,39 +13,49 @@ class Cue:
 
 
 @dataclass(frozen=True)
-class Condition:
-    """A yes-or-no question: a `statement` for a model, and `cues` that must all be present."""
+class Task:
+    """To pick one of a closed set of categories, and to set the `flag` if the `statement` is true.
+
+    By keywords, the first category with a cue in the text applies, and the flag needs all its cues.
+    """
 
+    category_cues: Mapping[str, Sequence[str]]
+    flag: str
     statement: str
-    cues: Sequence[Cue]
+    flag_cues: Sequence[Cue]
+    default_category: str = "neutral"
+
+    @property
+    def categories(self) -> tuple[str, ...]:
+        """All categories, the default last."""
+        return (*self.category_cues, self.default_category)
 
 
-NEWS_CATEGORIES = Categories(
-    {
+NEWS = Task(
+    category_cues={
         "layoff": ("layoff", "job cuts"),
         "ai_fear": ("replace", "displace"),
         "hiring": ("hiring", "recruit"),
         "ai_positive": ("productivity", "new jobs"),
         "policy": ("regulat", "lawmaker"),
-    }
-)
-BLAMES_AI = Condition(
-    "The text gives AI, automation or machine learning as a reason why people lose their jobs.",
-    (
+    },
+    flag="ai_causal_flag",
+    statement="The text gives AI, automation or machine learning as a reason why people lose jobs.",
+    flag_cues=(
         Cue(("artificial intelligence", "automation", "machine learning"), terms=("ai",)),
         Cue(("job loss", "layoff", "unemployment")),
     ),
 )
-
-LISTING_CATEGORIES = Categories(
-    {
+LISTINGS = Task(
+    category_cues={
         "layoff_fear": ("layoff",),
         "ipo_pessimism": ("delay", "bubble"),
         "ipo_optimism": ("demand", "debut"),
         "valuation_hype": ("valuation",),
-    }
-)
-DISCUSSES_FUNDING = Condition(
-    "The text is about a company's valuation, its funding or a sale or listing of its shares.",
-    (Cue(("valuation", "funding round", "investment", "secondary sale"), terms=("ipo",)),),
+    },
+    flag="ipo_flag",
+    statement="The text is about a firm's valuation or funding, or a sale or listing of stock.",
+    flag_cues=(
+        Cue(("valuation", "funding round", "investment", "secondary sale"), terms=("ipo",)),
+    ),
 )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from labor_signals.functions.dates import month_of
 from labor_signals.functions.statistics import percent_change
+from labor_signals.operators.ranking import top_k_per_group
 
 
 def resample_monthly(series: DataFrame, by: Sequence[str], day: str, value: str) -> DataFrame:
@@ -68,15 +69,22 @@ def flag_spikes(
 ) -> DataFrame:
     """Add each row's trailing `baseline` and `threshold`, and `is_spike`, which is never null."""
     trailing = Window.partitionBy(*by).orderBy(order).rowsBetween(-rule.window, -1)
-    enough = F.count(value).over(trailing) >= rule.min_periods
-    spread = F.stddev_samp(value).over(trailing)
+    previous = F.struct(
+        F.count(value).over(trailing).alias("count"),
+        F.avg(value).over(trailing).alias("mean"),
+        F.stddev_samp(value).over(trailing).alias("spread"),
+        F.min(value).over(trailing).alias("lowest"),
+    )
+    baseline = F.when(F.col("previous.count") >= rule.min_periods, F.col("previous.mean"))
+    threshold = baseline + F.col("previous.spread") * rule.sigmas
     # The mean of equal, very large values can fall short of them by more than the tolerance.
-    rises = F.col(value) > F.min(value).over(trailing)
-    exceeds = F.col(value) - F.col("threshold") > rule.tolerance
-    baseline = F.when(enough, F.avg(value).over(trailing))
-    return series.withColumns(
-        {"baseline": baseline, "threshold": baseline + spread * rule.sigmas, "is_spike": rises}
-    ).withColumn("is_spike", F.coalesce(F.col("is_spike") & exceeds, F.lit(False)))
+    rises = F.col(value) > F.col("previous.lowest")
+    is_spike = F.coalesce(rises & (F.col(value) - threshold > rule.tolerance), F.lit(False))
+    return (
+        series.withColumn("previous", previous)
+        .withColumns({"baseline": baseline, "threshold": threshold, "is_spike": is_spike})
+        .drop("previous")
+    )
 
 
 def rebase_together(panel: DataFrame, order: str, columns: Mapping[str, str]) -> DataFrame:
@@ -102,15 +110,16 @@ def change_since(base_day: Column, by: Sequence[str], day: str, value: str) -> C
 def latest_with_change(series: DataFrame, by: Sequence[str], day: str, value: str) -> DataFrame:
     """Each series' last reading, with the `previous_date` and the `change` since then."""
     newest_first = Window.partitionBy(*by).orderBy(F.desc(day))
-    readings = series.select(
+    last_two = top_k_per_group(series, by, [F.desc(day)], 2)
+    readings = last_two.select(
         *by,
         day,
         value,
         F.lead(day).over(newest_first).alias("previous_date"),
         (F.col(value) - F.lead(value).over(newest_first)).alias("change"),
-        F.row_number().over(newest_first).alias("age"),
+        "rank",
     )
-    return readings.where("age = 1").drop("age")
+    return readings.where("rank = 1").drop("rank")
 
 
 def markers_within(spans: DataFrame, markers: Mapping[date, str]) -> DataFrame:

@@ -55,7 +55,7 @@ def semantic_hits(
 ) -> DataFrame:
     """Each request's k nearest eligible articles by cosine. `scorer` must have embedded them."""
     worded = with_filters(requests).where(F.array_size(words("query_text")) > 0)
-    queries = worded.withColumn("embedding", scorer.embed("query_text")).drop("query_text")
+    queries = scorer.embed(worded, "query_text").drop("query_text")
     shown = ("full_text", "category", "published_at", "source_name", "ai_causal_flag")
     corpus = embedded.select("article_id", *shown, is_from_forum().alias("is_forum"), "embedding")
     hits = exact_neighbours(queries, corpus, Ranking("request_id", "article_id", k, eligible_pairs))

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.functions.parsing import parse_each, parse_json
-from labor_signals.functions.text import is_empty, strip_space
 
 # Records that compete for a key are ordered by these columns unless a load says otherwise.
 ARRIVAL_ORDER = ("payload_id", "position")
@@ -70,7 +69,7 @@ JSON_FEEDS = {
 
 def is_blank_body() -> Column:
     """Whether the `payload` column is null or only white space."""
-    return is_empty(strip_space("payload"))
+    return F.isnull("payload") | ~F.rlike("payload", F.lit(r"(?U)\S"))
 
 
 def with_parsed_body(payloads: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from labor_signals.storage.folders import Folder, Written, new_scratch_path, wri
 Note = dict[str, Any]
 
 _MARKER = "_COMMITTED"
+_SETTINGS_TABLE = "warehouse_settings"
 
 
 class Warehouse:
@@ -37,13 +38,13 @@ class Warehouse:
 
     With `seed_dir`, each raw table starts as a writable copy of the one in that folder. The copy
     costs nothing: the seed's files are read in place, and only added rows go under `root`. The
-    seed must not change afterwards.
+    warehouse remembers its seed, which must not change afterwards.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._seed_dir = seed_dir
+        self._seed_dir = self._remember_seed(seed_dir and str(seed_dir).rstrip("/"))
         self._known_schemas: dict[str, StructType] = {}
 
     @classmethod
@@ -154,6 +155,16 @@ class Warehouse:
         sizes = (Folder(self.spark, path).size() for path in paths)
         return any(total > limit for total in accumulate(sizes))
 
+    def _remember_seed(self, seed_dir: str | None) -> str | None:
+        """A job that left out the seed would otherwise rebuild the marts without their history."""
+        remembered = self.last_note(_SETTINGS_TABLE).get("seed_dir")
+        if seed_dir is None or seed_dir == remembered:
+            return remembered
+        if remembered is not None or any(map(self.version, RAW_TABLES)):
+            raise ValueError(f"{self.root} is already in use, and was not seeded from {seed_dir}")
+        self.append_staged(_SETTINGS_TABLE, None, {"seed_dir": seed_dir})
+        return seed_dir
+
     def _write(self, table: str, rows: DataFrame, replace: bool, note: Note | None) -> Written:
         with self.new_folder(table, replace, note) as path:
             written = write_folder(rows, path)

@@ -28,8 +28,7 @@ def stream_news_ingest(
     """Load the three news feeds as they land, and return the appended articles."""
     job = partial(jobs.ingest_news, today=today)
     warehouse = _replay_through(job, spark, data_dir, PAYLOADS, "payload_id", deliveries)
-    without_seed = Warehouse(spark, warehouse.root)
-    return without_seed.read(HEADLINES.name).select(HEADLINES.data_columns)
+    return warehouse.read_since(HEADLINES.name, version=0).select(HEADLINES.data_columns)
 
 
 def stream_headline_enrichment(

@@ -1,5 +1,6 @@
 import threading
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,20 @@ def test_a_seeded_table_grows_and_compacts_without_touching_its_seed(spark, tmp_
     assert {path: path.read_bytes() for path in Path(seed_dir).iterdir()} == seed_files
 
 
+def test_a_warehouse_remembers_its_seed(spark, tmp_path):
+    seed_dir = write_data_dir(tmp_path / "seed", raw_news_headlines=[headline(1, "old")])
+    root = Warehouse.scratch(spark, seed_dir).root
+    assert Warehouse(spark, root).read(HEADLINES.name).count() == 1
+    with pytest.raises(ValueError, match="was not seeded from elsewhere"):
+        Warehouse(spark, root, "elsewhere")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        folders.new_scratch_path(SimpleNamespace(sparkContext=context, conf={}), "anything")
+
+
 def test_scratch_space_is_the_configured_shared_folder(spark):
     written = folders.materialize(spark.range(3), "numbers")
     assert written.path.startswith(spark.conf.get("spark.checkpoint.dir"))

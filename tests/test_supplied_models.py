@@ -69,13 +69,15 @@ def test_a_supplied_model_sees_each_article_once(spark, tmp_path):
 
 
 def test_a_model_that_skips_a_text_fails_the_job(spark):
-    class Forgetful:
+    class Forgetful(SimilarityModel):
         def flag(self, texts, statement):
             return [True] * (len(texts) - 1)
 
-    flag = ModelScorer(Forgetful).flag("text", tasks.BLAMES_AI)
+    labelled = ModelScorer(Forgetful).label(
+        frame(spark, "text string", [("a",)]), "text", tasks.NEWS
+    )
     with pytest.raises(PySparkException, match="0 answers to 1 texts"):
-        frame(spark, "text string", [("a",)]).select(flag).collect()
+        labelled.collect()
 
 
 def test_a_summary_covers_every_character_of_a_huge_group(spark):
@@ -135,7 +137,7 @@ def test_a_language_model_writes_the_stored_themes_and_digests(spark, tmp_path):
 
 
 def test_the_offline_models():
-    labels = tasks.NEWS_CATEGORIES.labels
+    labels = tasks.NEWS.categories
     answers = SimilarityModel().classify(["Layoffs mount", "Hiring", ""], labels)
     assert answers == ["layoff", "hiring", None]
     prompt = "Summarise.\n\nBank cuts jobs\nRain\nBank cuts more jobs\nPlant cuts jobs"
