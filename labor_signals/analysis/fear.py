@@ -48,7 +48,7 @@ def beside_layoffs(overall: DataFrame, events: DataFrame) -> DataFrame:
 
 def by_outlet(signals: DataFrame) -> DataFrame:
     """Each named outlet's monthly fear share, with spikes against its own baseline."""
-    outlets = count_fear(signals.dropna(subset="source_name"), ["source_name", "month"])
+    outlets = count_fear(signals.where(F.isnotnull("source_name")), ["source_name", "month"])
     return with_spikes(outlets, "source_name").select(
         "source_name", "month", "headline_count", "fear_share_pct", "spike_baseline", "is_spike"
     )

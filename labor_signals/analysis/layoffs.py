@@ -63,7 +63,7 @@ def control_correlations(macro: DataFrame, events: DataFrame) -> DataFrame:
 def turnover_correlations(staged_turnover: DataFrame, events: DataFrame) -> DataFrame:
     """How each official series moves with tech layoffs, over the months that have both."""
     levels = (
-        staged_turnover.dropna(subset=["series_id", "year"])
+        staged_turnover.where(F.isnotnull("series_id") & F.isnotnull("year"))
         .groupBy("series_id", F.col("month_date").alias("month"))
         .agg(F.max("value").alias("level"))
     )
@@ -102,7 +102,7 @@ def top_groups(events: DataFrame, k: int = 10) -> DataFrame:
     """The k industries and the k funding stages with the most persons laid off."""
     totals = (
         events.unpivot("laid_off_count", ["industry", "stage"], "dimension", "group_name")
-        .dropna(subset="group_name")
+        .where(F.isnotnull("group_name"))
         .groupBy("dimension", "group_name")
         .agg(F.sum("laid_off_count").alias("laid_off"))
     )

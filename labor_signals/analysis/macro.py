@@ -62,7 +62,7 @@ def displacement_signals(macro: DataFrame) -> DataFrame:
     for chart, named in _DISPLACEMENT_CHARTS.items():
         columns |= {name: F.col(column) for name, column in named.items()}
         chart_of |= dict.fromkeys(named, chart)
-    values = unpivot(macro, ["month"], columns, "series", "value").dropna(subset="value")
+    values = unpivot(macro, ["month"], columns, "series", "value").where(F.isnotnull("value"))
     return values.select("month", relabel("series", chart_of).alias("chart"), "series", "value")
 
 

@@ -27,14 +27,14 @@ def monthly_with_yearly_change(
 
 def spikes(raw_series: DataFrame, rule: timeseries.SpikeRule = timeseries.SpikeRule()) -> DataFrame:
     """The observations that jump above their series' trailing baseline."""
-    observations = first_readings(raw_series.dropna(subset="value"))
+    observations = first_readings(raw_series.where(F.isnotnull("value")))
     flagged = timeseries.flag_spikes(observations, "value", "observation_date", ["series_id"], rule)
     return flagged.where("is_spike").drop("is_spike")
 
 
 def first_readings(raw_series: DataFrame) -> DataFrame:
     """One value per series and date: the earliest-loaded, even a null one."""
-    return earliest_loaded(raw_series.dropna(subset="observation_date"), _OBSERVATION_KEY)
+    return earliest_loaded(raw_series.where(F.isnotnull("observation_date")), _OBSERVATION_KEY)
 
 
 def latest_readings(raw_series: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def latest_readings(raw_series: DataFrame) -> DataFrame:
 def spanned_markers(raw_series: DataFrame, markers: Mapping[date, str]) -> DataFrame:
     """For each series, the markers between its first and last value."""
     spans = (
-        raw_series.dropna(subset="value")
+        raw_series.where(F.isnotnull("value"))
         .groupBy("series_id")
         .agg(*timeseries.extent("observation_date"))
     )
@@ -57,11 +57,10 @@ def spanned_markers(raw_series: DataFrame, markers: Mapping[date, str]) -> DataF
 
 def normalized_prices(raw_prices: DataFrame) -> DataFrame:
     """Each daily close, and its `change_pct` since the first trading day of the whole table."""
-    closes = raw_prices.dropna(subset=["observation_date", "close_val"])
+    closes = raw_prices.where(F.isnotnull("observation_date") & F.isnotnull("close_val"))
     first_day = closes.agg(F.min("observation_date")).scalar()
     daily = closes.groupBy("ticker", "observation_date").agg(F.avg("close_val").alias("close_val"))
-    change = timeseries.change_since(first_day, ["ticker"], "observation_date", "close_val")
-    return daily.withColumn("change_pct", change)
+    return timeseries.change_since(daily, first_day, ["ticker"], "observation_date", "close_val")
 
 
 def watchlist_side_by_side(normalized: DataFrame) -> DataFrame:

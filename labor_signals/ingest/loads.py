@@ -22,7 +22,7 @@ from labor_signals.operators.reshape import conform, union_all
 from labor_signals.sources import news_feeds, series_feeds, tables
 from labor_signals.sources.layoff_feed import layoff_events
 from labor_signals.sources.market_feed import market_outcomes
-from labor_signals.sources.payloads import ARRIVAL_ORDER, accepted, rejected
+from labor_signals.sources.payloads import ARRIVAL_ORDER, accepted, reject, rejected
 from labor_signals.sources.postings_feed import postings_observations
 from labor_signals.storage.folders import Written
 from labor_signals.storage.warehouse import Warehouse
@@ -141,11 +141,18 @@ def news_history(
     """Archive articles and forum stories published on the days `first` through `last`.
 
     A link belongs to the month in which it first appeared, and in that month to the press rather
-    than to the forum that discussed it.
+    than to the forum that discussed it. Other days of the analysis period are left for other runs;
+    a record dated outside both is rejected.
     """
-    records = union_all(
+    decoded = union_all(
         [news_feeds.archive_articles(payloads), news_feeds.forum_stories(payloads, thread_prefix)]
     )
+    period = (min(first, presets.ANALYSIS_START), max(last, presets.ANALYSIS_END))
+    records = reject(
+        decoded,
+        {"outside_period": ~within_days("published_at", *period)},
+        evidence=F.struct("url", "title", "published_at"),
+    )
     order = (month_of("published_at"), F.col("feed") != "archive", *ARRIVAL_ORDER)
     return Load(tables.HEADLINES, records, order, within_days("published_at", first, last))
 

@@ -4,10 +4,8 @@ Nothing is fitted, so a vector depends on its text alone and stays valid as the
 feature is spread over several components; two words then hardly ever collide in all of them.
 """
 
-import hashlib
-import re
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -19,9 +17,12 @@ from labor_signals.operators.matrices import list_column, unit_rows
 # A hash byte picks a component with its low seven bits, and a sign with the eighth.
 DIMENSIONS = 128
 
-_BYTES_PER_FEATURE = 8
 _STOP_WORD_WEIGHT = 0.25
-_ENDING = re.compile(r"(?<=\w{3})(?:ements?|ments?|ions?|ers?|ing|ed|es?|s)$")
+_STEM = r"^(.{3,}?)(?:ements?|ments?|ions?|ers?|ing|ed|es?|s)$"
+
+# Changing a key, or anything else here, makes stored vectors incomparable with new ones.
+_WORD_KEY = "labor-signals-wd"
+_STEM_KEY = "labor-signals-st"
 
 
 def embed_text(text: Column | str) -> Column:
@@ -37,9 +38,8 @@ def embed_text(text: Column | str) -> Column:
 def hash_word_lists(word_lists: pa.ListArray) -> np.ndarray:
     """One unit row per list of words. Each distinct word of the batch is hashed once."""
     tokens = word_lists.flatten().dictionary_encode()
-    vocabulary = tokens.dictionary.to_pylist()
-    digests = b"".join(_digest(word) + _digest(_ENDING.sub("", word) + "*") for word in vocabulary)
-    codes = np.frombuffer(digests, np.uint8).reshape(len(vocabulary), 2 * _BYTES_PER_FEATURE)
+    stems = pc.replace_substring_regex(tokens.dictionary, _STEM, r"\1")
+    codes = np.hstack([_hash_bytes(tokens.dictionary, _WORD_KEY), _hash_bytes(stems, _STEM_KEY)])
     is_stop_word = pc.is_in(tokens.dictionary, pa.array(STOP_WORDS)).to_numpy(zero_copy_only=False)
     weights = np.where(is_stop_word, _STOP_WORD_WEIGHT, 1.0)[:, None]
     signed = np.where(codes < DIMENSIONS, weights, -weights)
@@ -51,5 +51,8 @@ def hash_word_lists(word_lists: pa.ListArray) -> np.ndarray:
     return unit_rows(sums.reshape(len(word_lists), DIMENSIONS))
 
 
-def _digest(feature: str) -> bytes:
-    return hashlib.blake2b(feature.encode(), digest_size=_BYTES_PER_FEATURE).digest()
+def _hash_bytes(features: pa.Array, key: str) -> np.ndarray:
+    """A row for each feature with the eight bytes of its SipHash."""
+    texts = features.to_numpy(zero_copy_only=False)
+    hashes = pd.util.hash_array(texts, hash_key=key, categorize=False)
+    return hashes.astype("<u8").view(np.uint8).reshape(len(features), 8)

@@ -30,7 +30,7 @@ def unseen_rows(
     key = list(key)
     known = stored.select(key)
     if not stored_is_large:
-        return rows.join(known, key, "left_anti")
+        return rows.join(known.distinct(), key, "left_anti")
     wanted = materialize(rows.select(key), "wanted-keys")
     if wanted.is_small():
         seen = known.join(F.broadcast(wanted.read()), key, "left_semi").distinct()

@@ -101,10 +101,13 @@ def rebase_together(panel: DataFrame, order: str, columns: Mapping[str, str]) ->
     return complete.select(order, *changes)
 
 
-def change_since(base_day: Column, by: Sequence[str], day: str, value: str) -> Column:
-    """The percent change since `base_day`; null throughout a series without a value on that day."""
-    on_base_day = F.when(F.col(day) == base_day, F.col(value))
-    return percent_change(value, F.max(on_base_day).over(Window.partitionBy(*by)))
+def change_since(
+    series: DataFrame, base_day: Column, by: Sequence[str], day: str, value: str
+) -> DataFrame:
+    """Add `change_pct` since `base_day`; null throughout a series without a value on that day."""
+    bases = series.where(F.col(day) == base_day).select(*by, F.col(value).alias("base"))
+    rebased = series.join(bases, list(by), "left")
+    return rebased.withColumn("change_pct", percent_change(value, "base")).drop("base")
 
 
 def latest_with_change(series: DataFrame, by: Sequence[str], day: str, value: str) -> DataFrame:

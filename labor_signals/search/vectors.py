@@ -19,7 +19,7 @@ def usable_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
 def mean_vectors(vectors: DataFrame, by: str) -> DataFrame:
     """Each non-null group's component-wise mean `embedding`, in double precision."""
     means = (
-        vectors.dropna(subset=by)
+        vectors.where(F.isnotnull(by))
         .select(by, F.posexplode("embedding").alias("axis", "component"))
         .groupBy(by, "axis")
         .agg(F.avg("component").alias("mean"))

@@ -130,12 +130,14 @@ def explode_nested(records: DataFrame, items: Column) -> DataFrame:
     )
 
 
-def reject(records: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+def reject(
+    records: DataFrame, faults: Mapping[str, Column], evidence: Column | str = "record"
+) -> DataFrame:
     """Give each record that is not yet rejected the first reason whose condition holds."""
     reasons = [F.when(condition, reason) for reason, condition in faults.items()]
     judged = records.withColumn("reason", F.coalesce("reason", *reasons))
-    evidence = F.when(F.isnotnull("reason"), F.to_json("record"))
-    return judged.withColumn("content", F.coalesce("content", evidence))
+    content = F.when(F.isnotnull("reason"), F.to_json(evidence))
+    return judged.withColumn("content", F.coalesce("content", content))
 
 
 def as_records(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

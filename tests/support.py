@@ -65,7 +65,7 @@ def write_data_dir(folder: Path, **rows_by_table: Iterable[dict]) -> str:
 def headline(
     article_id, text, published="2024-03-05", source="Daily Example", loaded=LOADED
 ) -> dict:
-    """A raw headline; times may be ISO text."""
+    """A raw headline, made up for a test; times may be ISO text."""
     return {
         "article_id": str(article_id),
         "full_text": text,

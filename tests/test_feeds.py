@@ -159,6 +159,7 @@ def test_a_shared_link_goes_to_its_first_month_and_then_to_the_press(spark):
     assert dict(rows_of(load.winners(), "url", "feed")) == {
         "same": "archive", "earlier": "forum", "old": "archive"
     }
+    assert reasons(load.records) == ["outside_period"]
 
 
 def test_each_layoff_grid_is_decoded_by_its_own_columns(spark):

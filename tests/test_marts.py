@@ -129,6 +129,7 @@ def test_themes_prefer_content_words_and_survive_a_month_without_words(spark, tm
 
 
 def test_whole_word_matching_keeps_tripods_out_of_the_listing_news(spark, tmp_path):
+    # The news about real companies is made up for the test.
     rows = [headline(1, "New tripod"), headline(2, "SpaceX and OpenAI eye an IPO")]
     articles = open_inputs(spark, write_data_dir(tmp_path, raw_news_headlines=rows)).articles()
     companies = rows_of(news.listing_articles(articles), "target_company")

@@ -53,6 +53,12 @@ def unit(vector):
     return vector / (np.linalg.norm(vector) or 1)
 
 
+def test_word_vectors_share_their_stem_and_stay_comparable_with_stored_ones():
+    plural, singular, other = hash_word_lists(pa.array([["layoffs"], ["layoff"], ["hiring"]]))
+    assert plural @ singular > 0.4 > 0.2 > abs(plural @ other)
+    assert np.flatnonzero(plural)[:6].tolist() == [17, 19, 33, 44, 46, 47]
+
+
 def test_index_entries_match_sql(indexed, any_dir):
     entries = SearchIndex(indexed).read().entries_with_counts()
     assert_matches_sql(entries, expected_sql.WORD_ENTRIES, any_dir)
