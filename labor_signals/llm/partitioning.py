@@ -1,0 +1,65 @@
+"""Cutting tables into pieces of a bounded size, however skewed their keys are."""
+
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from labor_signals.storage.folders import Written, materialize
+
+# `monotonically_increasing_id` keeps the row's number within its partition in this many bits.
+_ROW_BITS = 33
+
+
+@dataclass(frozen=True)
+class Shards:
+    """How many shards each value of a key needs. Only the crowded values are stored."""
+
+    key: str
+    crowded: Written
+
+    @classmethod
+    def measure(cls, rows: DataFrame, key: str, shard_rows: int) -> "Shards":
+        """Count the rows per key, and give a key one shard for every `shard_rows` of them."""
+        sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+        return cls(key, materialize(sizes.where("shards > 1"), "crowded-keys"))
+
+    def counted(self, rows: DataFrame) -> DataFrame:
+        """The rows with the number of `shards` of their key."""
+        if self.crowded.count == 0:
+            return rows.withColumn("shards", F.lit(1).cast("long"))
+        return rows.join(self.crowded.join_side(), self.key, "left").fillna({"shards": 1})
+
+    def deal(self, rows: DataFrame, by: str, name: str) -> DataFrame:
+        """Put each row into one shard of its key, chosen by the hash of the column `by`."""
+        shard = F.pmod(F.xxhash64(by, self.key), "shards")
+        return self.counted(rows).withColumn(name, shard).drop("shards")
+
+    def replicate(self, rows: DataFrame, name: str) -> DataFrame:
+        """Copy each row to every shard of its key."""
+        every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        return self.counted(rows).withColumn(name, every).drop("shards")
+
+
+def numbered(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
+    """The rows with their `position` in the given order, from 0, and how many there are.
+
+    The sort is distributed; only one count per partition is fetched.
+    """
+    slotted = rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id())
+    slotted = materialize(slotted, "sorted").read()
+    partition = F.shiftright("position", _ROW_BITS).cast("int")
+    sizes = dict(slotted.groupBy(partition).count().collect())
+    before = [0, *accumulate(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))]
+    position = F.get(F.lit(before), partition) + F.col("position") % 2**_ROW_BITS
+    return slotted.withColumn("position", position), before[-1]
+
+
+def bounded_sample(rows: DataFrame, total: int, size: int, lot: Column) -> DataFrame:
+    """At most `size` of the `total` rows, drawn by the hash `lot` whatever the partitioning.
+
+    A filter comes before the top-k, so that what is gathered does not grow with the tasks.
+    """
+    drawn = rows.where(F.pmod(lot, F.lit(max(total, 1))) < 2 * size)
+    return drawn.orderBy(lot).limit(size)
