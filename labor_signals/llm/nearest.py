@@ -8,12 +8,11 @@ into shards, so a task always holds a bounded number of both.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labor_signals.llm.arrays import bounded_slices, expand_ranges
@@ -146,19 +145,25 @@ def _search(
     return merged.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
 
 
-def _in_cells(rows: DataFrame, vector: str, hashes: StableHashes, probes: int, cells: int):
-    """A row for each `cell` that holds one of a vector's first probes, with those `keys`."""
-    keys = F.array(F.array(F.lit(0).cast("long")))
-    if hashes.hashes:
-        keys = F.arrow_udf(partial(_keys, hashes, probes), "array<array<long>>")(vector)
+def _in_cells(
+    rows: DataFrame, vector: str, hashes: StableHashes, probes: int, cells: int
+) -> DataFrame:
+    """A row for each `cell` that holds any of a vector's first probes, with those `keys`."""
+
+    @F.arrow_udf("array<array<long>>")
+    def keys_by_table(vectors: pa.Array) -> pa.Array:
+        return _keys(hashes, probes, vectors)
+
+    def part_of(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(cells))
+
+    keys = keys_by_table(vector) if hashes.hashes else F.expr("array(array(0L))")
     tabled = rows.select("*", F.posexplode(keys).alias("table", "keys"))
-    parts = F.array_distinct(F.transform("keys", lambda key: F.pmod(F.xxhash64(key), F.lit(cells))))
-    return tabled.withColumn("part", F.explode(parts)).select(
+    parted = tabled.withColumn("part", F.explode(F.array_distinct(F.transform("keys", part_of))))
+    return parted.select(
         *rows.columns,
         F.struct(F.array_size(vector).alias("length"), "table", "part").alias("cell"),
-        F.filter("keys", lambda key: F.pmod(F.xxhash64(key), F.lit(cells)) == F.col("part")).alias(
-            "keys"
-        ),
+        F.filter("keys", lambda key: part_of(key) == F.col("part")).alias("keys"),
     )
 
 
