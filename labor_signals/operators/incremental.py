@@ -20,7 +20,7 @@ LARGE_TABLE_BYTES = 16 * 2**20
 def unseen_rows(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], stored_is_large: bool
 ) -> DataFrame:
-    """Those of `rows`, which hold each key once, whose key is not in `stored`.
+    """Those of `rows`, which hold each key once, whose key is not in `stored`. Null equals null.
 
     Against a large table only keys are compared, and each step's measured size picks the next
     join. The keys of a small batch are broadcast, so the stored keys are scanned but not shuffled.
@@ -30,13 +30,18 @@ def unseen_rows(
     key = list(key)
     known = stored.select(key)
     if not stored_is_large:
-        return rows.join(known.distinct(), key, "left_anti")
+        return _match_keys(rows, known.distinct(), "left_anti")
     wanted = materialize(rows.select(key), "wanted-keys")
     if wanted.is_small():
-        seen = known.join(F.broadcast(wanted.read()), key, "left_semi").distinct()
-        return rows.join(F.broadcast(seen), key, "left_anti")
-    missing = materialize(wanted.read().join(known.distinct(), key, "left_anti"), "missing-keys")
-    return rows.join(missing.join_side(), key, "left_semi")
+        seen = _match_keys(known, F.broadcast(wanted.read()), "left_semi").distinct()
+        return _match_keys(rows, F.broadcast(seen), "left_anti")
+    missing = materialize(_match_keys(wanted.read(), known.distinct(), "left_anti"), "missing-keys")
+    return _match_keys(rows, missing.join_side(), "left_semi")
+
+
+def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = [F.expr(f"own.`{name}` <=> other.`{name}`") for name in keys.columns]
+    return rows.alias("own").join(keys.alias("other"), same, how)
 
 
 def not_yet_in(warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -69,8 +74,10 @@ def enrich_new(
     if warehouse.exists(table):
         stored = warehouse.read(table)
         if stored.dtypes != fresh.dtypes:
-            warehouse.replace(table, conform(stored, dict(fresh.dtypes)))
-    return warehouse.append(table, fresh, note)
+            warehouse.replace(table, fresh.limit(0).union(conform(stored, dict(fresh.dtypes))))
+    added = warehouse.append(table, fresh, note)
+    warehouse.merge_appends(table)
+    return added
 
 
 class UpsertTable:

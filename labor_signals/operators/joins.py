@@ -3,7 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labor_signals.operators.partitioning import Shards
+from labor_signals.storage.folders import Written
+
 HOT_KEYS = 100_000
+SHARD_ROWS = 1_000_000
+
+
+def join_lookup(facts: DataFrame, lookup: Written, key: str, spread_by: str) -> DataFrame:
+    """The inner join of many facts with a lookup table, however often a key occurs.
+
+    A lookup that is measured to be small is broadcast. Otherwise the facts of a frequent key are
+    dealt by `spread_by` into shards of about `SHARD_ROWS`, and its lookup rows are copied to each.
+    """
+    if lookup.is_small():
+        return facts.join(F.broadcast(lookup.read()), key)
+    shards = Shards.measure(facts, key, SHARD_ROWS)
+    copies = shards.replicate(lookup.read(), "shard")
+    return shards.deal(facts, spread_by, "shard").join(copies, [key, "shard"]).drop("shard")
 
 
 def join_key_statistics(

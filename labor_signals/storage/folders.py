@@ -5,15 +5,15 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 # A written result is broadcast only if it is within both limits.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -26,18 +26,23 @@ class Folder:
     """A folder on any file system that Spark can read, for the few calls that its API lacks."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def subfolders(self, holding: str = "*") -> list[str]:
-        """The sorted names of the subfolders that hold a file matching the pattern."""
-        return sorted({_parent_name(status) for status in self._glob(f"*/{holding}")})
+    def subfolders(self) -> list[str]:
+        """The sorted names in a folder of folders, without hidden ones, from one listing."""
+        found = self._files.globStatus(self._new_path(self._path, "*"))
+        # Joined in the JVM, as fetching the paths one by one takes several calls each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_subfolder(self, holding: str) -> str | None:
-        """The last of `subfolders`, without fetching the others from the JVM."""
-        found = self._glob(f"*/{holding}")
-        return _parent_name(found[-1]) if found else None
+    def has_file(self, name: str) -> bool:
+        """Whether that file exists in the folder."""
+        return self._files.exists(self._new_path(self._path, name))
 
     def size(self) -> int:
         """The bytes stored under this path."""
@@ -61,18 +66,11 @@ class Folder:
         self._files.mkdirs(target.getParent())
         self._rename(self._path, target)
 
-    def _glob(self, pattern: str) -> Sequence[JavaObject]:
-        return self._files.globStatus(self._new_path(self._path, pattern)) or ()
-
     def _rename(self, source: JavaObject, target: JavaObject) -> None:
         if not self._files.rename(source, target):
             raise OSError(f"could not move {source} to {target}")
 
 
-def _parent_name(status: JavaObject) -> str:
-    return status.getPath().toString().split("/")[-2]
-
-
 @dataclass(frozen=True)
 class Written:
     """Rows that lie in a Parquet folder of their own."""
@@ -91,16 +89,38 @@ class Written:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def is_small(self) -> bool:
-        """Whether the measured size allows a broadcast."""
-        return (
-            self.count <= BROADCAST_MAX_ROWS
-            and Folder(self.spark, self.path).size() <= BROADCAST_MAX_BYTES
-        )
+        """Whether the measured size allows a broadcast.
+
+        Parquet can pack texts and lists many times over, so those are measured unpacked too.
+        """
+        if Folder(self.spark, self.path).size() > BROADCAST_MAX_BYTES:
+            return False
+        rows, unpacked = self._unpacked_size
+        return rows <= BROADCAST_MAX_ROWS and unpacked <= BROADCAST_MAX_BYTES
 
     def join_side(self) -> DataFrame:
         """The rows for a join: broadcast if they are small, else left to a shuffle join."""
         return F.broadcast(self.read()) if self.is_small() else self.read()
 
+    @cached_property
+    def _unpacked_size(self) -> tuple[int, int]:
+        row_bytes = sum(_bytes_of(F.col(f"`{one.name}`"), one.dataType) for one in self.schema)
+        return tuple(self.read().agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what the value takes in memory: a slot of eight bytes, and whatever it points to."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        inner = kind.elementType
+        filled = F.aggregate(value, slot, lambda size, item: size + _bytes_of(item, inner))
+        return F.coalesce(filled, slot)
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.zeroifnull(F.octet_length(value))
+    return slot
+
 
 def write_folder(
     rows: DataFrame, path: str, options: Mapping[str, object] | None = None

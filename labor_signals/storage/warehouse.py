@@ -4,6 +4,7 @@ Every write goes to a new folder, and counts once a marker file is in it:
 
     <root>/<table>/00000001-full-<id>/     replaces everything before it
     <root>/<table>/00000002-more-<id>/     adds rows
+    <root>/<table>/00000010-from2-<id>/    holds the rows of versions 2 to 9, and replaces those
 
 Spark's own save modes are not enough for jobs that must be safe to stop: `overwrite` loses the
 table if the job dies, and `append` can publish what a killed job left behind. Here nothing is
@@ -15,10 +16,11 @@ Rows and progress are thus committed together.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import accumulate
+from itertools import accumulate, takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,9 @@ from labor_signals.storage.folders import Folder, Written, new_scratch_path, wri
 
 Note = dict[str, Any]
 
+# This many folders of one tier are merged into one of the next.
+MERGE_FANOUT = 8
+
 _MARKER = "_COMMITTED"
 _SETTINGS_TABLE = "warehouse_settings"
 
@@ -73,7 +78,7 @@ class Warehouse:
         return self._read_folders(table, folders)
 
     def read_since(self, table: str, version: int) -> DataFrame:
-        """The rows written after the table had that `version`; all if it was replaced since."""
+        """The rows written after the table had that `version`, and any rewritten with them."""
         newer = [path for path in self.folders(table) if _version(path) > version]
         return self._read_folders(table, newer) if newer else self.read(table).limit(0)
 
@@ -89,6 +94,25 @@ class Warehouse:
         """Rewrite a table that many small appends built into evenly sized files."""
         return self.replace(table, self.read(table).hint("rebalance"), self.last_note(table))
 
+    def merge_appends(self, table: str) -> None:
+        """Keep a table of many appends in few folders. No other write to it may be under way.
+
+        A row is rewritten once per tier, so both that and the folders grow with the logarithm of
+        the appends.
+        """
+        while folders := self.mergeable_folders(table):
+            with self.new_folder(table, folders, self.last_note(table)) as path:
+                write_folder(self._read_folders(table, folders).hint("rebalance"), path)
+
+    def mergeable_folders(self, table: str) -> list[str]:
+        """The newest folders, if `MERGE_FANOUT` of them are of one tier or below; else none."""
+        appends = list(takewhile(lambda path: not _replaces(path), self._live_folders(table)))
+        for tier in sorted(set(map(_tier, appends))):
+            newest = list(takewhile(lambda path: _tier(path) <= tier, appends))
+            if len(newest) >= MERGE_FANOUT:
+                return newest[::-1]
+        return []
+
     def stage(self, rows: DataFrame, piece: Column) -> dict[str, str]:
         """Write the rows in one job as pieces to append one by one; return each piece's path."""
         path = f"{self.root}/_staged/{uuid.uuid4().hex}"
@@ -105,19 +129,23 @@ class Warehouse:
 
     @contextmanager
     def new_folder(
-        self, table: str, replace: bool = False, note: Note | None = None
+        self, table: str, replace: bool | Sequence[str] = False, note: Note | None = None
     ) -> Iterator[str]:
-        """An unused path that becomes part of the table if the block ends without an error."""
-        kind = "full" if replace else "more"
+        """An unused path that becomes part of the table if the block ends without an error.
+
+        It can `replace` the whole table, or some `mergeable_folders`.
+        """
+        if isinstance(replace, bool):
+            kind = "full" if replace else "more"
+        else:
+            kind = f"from{_first_version(replace[0])}"
         path = f"{self.root}/{table}/{self.version(table) + 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         yield path
         Folder(self.spark, path).write_file(_MARKER, json.dumps(note or {}).encode())
 
     def folders(self, table: str) -> list[str]:
         """The paths that make up the table now, oldest first."""
-        paths = [f"{self.root}/{table}/{name}" for name in self._home(table).subfolders(_MARKER)]
-        start = max((at for at, path in enumerate(paths) if _replaces(path)), default=0)
-        return paths[start:]
+        return list(self._live_folders(table))[::-1]
 
     def obsolete_folders(self, table: str) -> list[str]:
         """The paths of replaced and of failed writes, for a retention job to delete.
@@ -131,21 +159,19 @@ class Warehouse:
 
     def version(self, table: str) -> int:
         """A number that grows with every completed write; 0 before the first."""
-        last = self._home(table).last_subfolder(_MARKER)
-        return _version(last) if last else 0
+        return next(map(_version, self._live_folders(table)), 0)
 
-    def notes(self, table: str) -> list[Note]:
-        """The notes of all writes to the table, oldest first."""
+    def notes(self, table: str, history: bool = True) -> list[Note]:
+        """The notes of all writes, or without `history` of the current folders; oldest first."""
         home = self._home(table)
-        return [
-            json.loads(home.read_file(f"{name}/{_MARKER}")) for name in home.subfolders(_MARKER)
-        ]
+        names = home.subfolders() if history else map(_name, self.folders(table))
+        markers = filter(home.has_file, (f"{name}/{_MARKER}" for name in names))
+        return [json.loads(home.read_file(marker)) for marker in markers]
 
     def last_note(self, table: str) -> Note:
         """The note of the last write to the table; empty if there is none."""
-        home = self._home(table)
-        last = home.last_subfolder(_MARKER)
-        return json.loads(home.read_file(f"{last}/{_MARKER}")) if last else {}
+        last = next(self._live_folders(table), None)
+        return json.loads(Folder(self.spark, last).read_file(_MARKER)) if last else {}
 
     def is_larger_than(self, table: str, limit: int) -> bool:
         """Whether the table's files take more than `limit` bytes."""
@@ -177,6 +203,17 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*folders)
 
+    def _live_folders(self, table: str) -> Iterator[str]:
+        """The current paths, newest first. Replaced folders are skipped without a look inside."""
+        home, replaced_from = self._home(table), math.inf
+        for name in reversed(home.subfolders()):
+            if _version(name) < replaced_from and home.has_file(f"{name}/{_MARKER}"):
+                yield f"{self.root}/{table}/{name}"
+                if _replaces(name):
+                    return
+                if _first_version(name) < _version(name):
+                    replaced_from = _first_version(name)
+
     def _home(self, table: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{table}")
 
@@ -185,9 +222,23 @@ class Warehouse:
         return self._seed_dir is not None and table in RAW_TABLES and not replaced
 
 
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
 def _version(path: str) -> int:
-    return int(path.rpartition("/")[2].split("-")[0])
+    return int(_name(path).split("-")[0])
 
 
 def _replaces(path: str) -> bool:
-    return path.rpartition("/")[2].split("-")[1] == "full"
+    return _name(path).split("-")[1] == "full"
+
+
+def _first_version(path: str) -> int:
+    """The oldest append whose rows the folder holds."""
+    kind = _name(path).split("-")[1]
+    return int(kind.removeprefix("from")) if kind.startswith("from") else _version(path)
+
+
+def _tier(path: str) -> int:
+    return int(math.log(_version(path) - _first_version(path) + 1, MERGE_FANOUT))

@@ -40,6 +40,18 @@ def test_notes_are_committed_with_their_rows_and_survive_a_compaction(spark, war
     assert Warehouse(spark, warehouse.root).last_note("t") == {"through": "é"}
 
 
+def test_many_appends_are_merged_in_tiers(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("labor_signals.storage.warehouse.MERGE_FANOUT", 3)
+    base = warehouse.replace("t", spark.range(1, numPartitions=1))
+    for number in range(1, 13):
+        warehouse.append("t", spark.range(number, number + 1, 1, 1), {"through": number})
+        warehouse.merge_appends("t")
+        assert len(warehouse.folders("t")) <= 5
+    assert warehouse.folders("t")[0] == base.path and warehouse.last_note("t") == {"through": 12}
+    assert sorted(rows_of(warehouse.read("t"))) == [(number,) for number in range(13)]
+    assert len(warehouse.obsolete_folders("t")) == warehouse.version("t") - 3
+
+
 def test_reading_a_missing_table_names_it(warehouse):
     with pytest.raises(LookupError, match="no table absent"):
         warehouse.read("absent")
@@ -84,14 +96,24 @@ def test_scratch_space_is_the_configured_shared_folder(spark):
     assert written.count == written.read().count() == 3
 
 
+def test_rows_that_pack_well_are_measured_unpacked_before_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(folders, "BROADCAST_MAX_BYTES", 100_000)
+    for length, fits in ((10, True), (1000, False)):
+        rows = spark.range(0, 100, 1, 1).selectExpr(f"array_repeat(('x', 0), {length}) as xs")
+        written = folders.materialize(rows, "packed")
+        assert folders.Folder(spark, written.path).size() < 100_000 and written.is_small() == fits
+
+
 @pytest.mark.parametrize(
     ("is_large", "broadcast_rows"), [(False, 100), (True, 100), (True, 2), (True, 0)]
 )
 def test_every_way_of_finding_unseen_rows_agrees(spark, monkeypatch, is_large, broadcast_rows):
     monkeypatch.setattr(folders, "BROADCAST_MAX_ROWS", broadcast_rows)
-    batch = pairs(spark, ("a", 1), ("b", 2), ("A", 3), ("c", 4))
+    batch = pairs(spark, ("a", 1), ("b", 2), ("A", 3), ("c", 4), (None, 5))
     stored = pairs(spark, ("a", 9), ("a", 9), (None, 9), ("c", None), ("z", 9))
     assert_rows(unseen_rows(batch, stored, ["k"], is_large), [("b", 2), ("A", 3)])
+    unseen = unseen_rows(batch, stored.where("k is not null"), ["k"], is_large)
+    assert_rows(unseen, [("b", 2), ("A", 3), (None, 5)])
 
 
 @pytest.mark.parametrize("large_table_bytes", [0, 2**30])
