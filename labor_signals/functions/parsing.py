@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 _DECIMAL = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+"
 _INTEGER = r"\s*+[+-]?\d++\s*+"
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_CLOCK = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
-_ISO_TIME = rf"^({_DAY}(?:{_CLOCK}|\z))(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
+# ISO 8601 calendar dates and times of day, each in the extended or the basic form.
+_ISO_DAY = rf"(?:{_DAY}|(?!0000)\d{{8}})"
+_CLOCK = r"[T ]\d{2}(?::\d{2}(?::\d{2}(?:[.,]\d+)?)?|\d{2}(?:\d{2}(?:[.,]\d+)?)?)?"
+_ISO_TIME = rf"^({_ISO_DAY}(?:{_CLOCK}|\z))(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
+_TIME_DIGITS = r"(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})(\d{6})"
 _COMPACT_TIME = r"(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})Z"
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
@@ -70,7 +73,9 @@ def iso_time_to_utc(text: Column | str) -> Column:
         return F.concat(sign, F.lit("0"), digits).cast("int")
 
     offset = signed(hours) * 60 + signed(minutes)
-    utc = F.timestamp_add("MINUTE", -offset, local.try_cast("timestamp_ntz"))
+    to_microseconds = F.rpad(F.regexp_replace(local, r"\D", ""), 20, "0")
+    spelled_out = F.regexp_replace(to_microseconds, _TIME_DIGITS, "$1-$2-$3 $4:$5:$6.$7")
+    utc = F.timestamp_add("MINUTE", -offset, spelled_out.try_cast("timestamp_ntz"))
     return F.when(F.year(utc).between(1, 9999), utc)
 
 

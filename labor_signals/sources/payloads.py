@@ -22,8 +22,8 @@ from labor_signals.functions.parsing import parse_each, parse_json
 # Records that compete for a key are ordered by these columns unless a load says otherwise.
 ARRIVAL_ORDER = ("payload_id", "position")
 
-# A body is parsed as a field of this wrapper, because Spark stops after the first JSON value: only
-# if the parser goes on to reach `complete` was there no trailing junk.
+# A body is parsed inside a wrapper, because Spark stops after the first JSON value and would not
+# see trailing junk.
 _WRAPPER_END = "complete boolean, _corrupt_record string"
 _WRAPPER = f"""
     object struct<
@@ -83,7 +83,10 @@ def with_parsed_body(payloads: DataFrame) -> DataFrame:
         return F.coalesce(parsed["complete"] & F.isnull(parsed["_corrupt_record"]), F.lit(False))
 
     # Valid JSON of another shape is reported as corrupt too. Those few bodies get a second look.
-    is_json = was_clean(F.col("body")) | was_clean(parse_json(wrapped, _WRAPPER_END))
+    as_field = was_clean(F.col("body")) | was_clean(parse_json(wrapped, _WRAPPER_END))
+    # A tail can pass for more fields of an object or for more elements of a list, but never both.
+    listed = F.concat(opening, F.lit("["), "payload", F.lit('],"complete":true}'))
+    is_json = as_field & was_clean(parse_json(listed, _WRAPPER_END))
     return payloads.withColumn("body", parse_json(wrapped, _WRAPPER)).withColumn("is_json", is_json)
 
 

@@ -292,6 +292,11 @@ def test_an_unusable_response_gets_the_first_reason_that_applies(spark):
         ("archive", '{"articles": [1]}]', None, "not_json"),
         ("archive", "{'articles': [1]}", None, "not_json"),
         ("markets", "[1], [2]", None, "not_json"),
+        ("markets", '[1],"count":1', None, "not_json"),
+        ("markets", '[1],"complete":true} junk', None, "not_json"),
+        ("markets", '[1]],"complete":true} junk', None, "not_json"),
+        ("fred", '{"observations": [1]},"count":1', "S", "not_json"),
+        ("fred", '{"observations": [1]},"complete":true} junk', "S", "not_json"),
         ("news", "null", None, "bad_status"),
         ("fred", "{}", None, "no_request_key"),
         ("fred", '{"observations": "[1]"}', "S", "no_records"),
