@@ -16,13 +16,18 @@ from labor_signals.storage.folders import materialize
 
 
 def cluster_themes(
-    articles: DataFrame, themes: int = 5, passes: int = 2, terms: int = 5
+    articles: DataFrame,
+    themes: int = 5,
+    passes: int = 2,
+    terms: int = 5,
+    max_centroids: int = kmeans.MAX_CENTROIDS,
 ) -> DataFrame:
     """Each article's `month`, its `theme` there, numbered from the largest, and the `theme_terms`.
 
     All months are clustered together by k-means on hashed word vectors. Each theme grows from a
     different word set, which always stays in it. A month thus has fewer than `themes` themes only
-    if it has fewer distinct word sets.
+    if it has fewer distinct word sets. `max_centroids` bounds the themes of all months together,
+    which are broadcast; the default is enough for a thousand years.
     """
     worded = articles.select(
         "article_id",
@@ -32,15 +37,15 @@ def cluster_themes(
     points = materialize(worded.withColumn("word_set", F.xxhash64("words")), "word-sets").read()
     seeds = materialize(_seeds(points, themes), "theme-seeds")
 
-    centroids = kmeans.seed_centroids(seeds.read(), "month", _vectors_of)
+    centroids = kmeans.seed_centroids(seeds.read(), "month", _vectors_of, max_centroids)
     for _ in range(passes):
         centroids = kmeans.refine_centroids(
             points.select("month", "words"), "month", _vectors_of, centroids
         )
     assigned = (
-        kmeans.with_nearest_clusters(points, "month", _vectors_of, centroids)
+        kmeans.with_nearest_cluster(points, "month", _vectors_of, centroids)
         .join(seeds.join_side().drop("words"), ["month", "word_set"], "left")
-        .select("article_id", "month", "words", F.expr("coalesce(cluster, clusters[0]) as cluster"))
+        .select("article_id", "month", "words", F.expr("coalesce(cluster, nearest) as cluster"))
     )
     members = materialize(assigned, "theme-members").read()
     # There is one description per centroid, and `kmeans` has checked their number.

@@ -20,7 +20,9 @@ DIMENSIONS = 128
 _STOP_WORD_WEIGHT = 0.25
 _STEM = r"^(.{3,}?)(?:ements?|ments?|ions?|ers?|ing|ed|es?|s)$"
 
-# Changing a key, or anything else here, makes stored vectors incomparable with new ones.
+# Changing a key, or anything else here, makes stored vectors incomparable with new ones, and so
+# needs a new name.
+MODEL_NAME = "hashed-words-1"
 _WORD_KEY = "labor-signals-wd"
 _STEM_KEY = "labor-signals-st"
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import inf
 from typing import Protocol
 
 import pyarrow as pa
@@ -10,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.functions.arrays import collect_in_order
-from labor_signals.models.scorers import ask_in_batches
+from labor_signals.models.scorers import ask_in_batches, model_tasks
 from labor_signals.storage.folders import materialize
 
+_NO_PROGRESS = "the model's summaries are no shorter than what they summarise, so they cannot merge"
+
 
 class LanguageModel(Protocol):
     """A model that you supply. It runs on the executors and answers a batch of prompts in order.
@@ -29,13 +32,14 @@ class Writer:
     """Runs a `LanguageModel`. `load_model` is called once per task, on the executor.
 
     `context_chars` is the most material that goes into one prompt, and `batch_size` the most
-    prompts in one call. Summaries are written by `partitions` tasks, by default one per core.
+    prompts in one call. A task summarises about `task_batches` such calls, which is all that a lost
+    executor has to repeat.
     """
 
     load_model: Callable[[], LanguageModel]
     context_chars: int = 8_000
     batch_size: int = 32
-    partitions: int | None = None
+    task_batches: int = 16
 
     def complete(self, prompt: Column) -> Column:
         """The model's answer to each row's prompt."""
@@ -52,20 +56,23 @@ class Writer:
 
         A group is dealt by hash into bundles of about one batch of prompts, which are summarised
         all over the cluster. Their summaries are bundled and summarised in turn until one is
-        left. Long texts are cut into several pieces; no text or summary is ever shortened.
+        left, which may have any length. Long texts and summaries are cut into several pieces, never
+        shortened. The job fails only if a pass leaves no less text than it was given.
         """
         pending = self._cut_into_pieces(texts, by, text_id, text)
         finished = texts.select(by, F.lit("").alias("summary")).limit(0)
+        left_before = inf
         while True:
-            level = materialize(
-                self._summarize_bundles(pending, by, instruction), "summaries"
-            ).read()
+            summaries = self._summarize_bundles(pending, by, instruction)
+            level = materialize(summaries, "summaries").read()
             finished = finished.union(level.where("bundles = 1").select(by, "summary"))
-            pending = level.where("bundles > 1").select(
-                by, F.xxhash64("bundle").alias("piece_id"), F.col("summary").alias("piece")
-            )
-            if pending.isEmpty():
+            unmerged = level.where("bundles > 1")
+            left = unmerged.agg(F.sum(F.length("summary") + 1)).first()[0]
+            if left is None:
                 return finished
+            if left >= left_before:
+                raise ValueError(_NO_PROGRESS)
+            pending, left_before = self._cut_into_pieces(unmerged, by, "bundle", "summary"), left
 
     def _cut_into_pieces(self, texts: DataFrame, by: str, text_id: str, text: str) -> DataFrame:
         pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{self.context_chars}}}"), 0)
@@ -94,11 +101,11 @@ class Writer:
         bundle_chars = self.context_chars * max(self.batch_size, 2)
         needed = F.ceil(F.sum(F.length("piece") + 1) / bundle_chars).alias("bundles")
         sizes = materialize(pieces.groupBy(by).agg(needed), "group-sizes")
-        partitions = self.partitions or pieces.sparkSession.sparkContext.defaultParallelism
+        total = sizes.read().agg(F.sum("bundles")).first()[0] or 0
         bundles = (
             pieces.join(sizes.join_side(), by)
             .withColumn("bundle", F.pmod("piece_id", "bundles"))
-            .repartition(partitions, by, "bundle")
+            .repartition(model_tasks(pieces.sparkSession, total, self.task_batches), by, "bundle")
             .groupBy(by, "bundles", "bundle")
             .agg(collect_in_order("piece", "piece_id").alias("pieces"))
         )
@@ -112,26 +119,29 @@ def _reduce_bundle(
     """Summarise one bundle, then the summaries of its prompts, until a single one is left."""
     while True:
         prompts = [f"{instruction}\n\n{material}" for material in _pack(pieces, context_chars)]
-        pieces = [
+        answers = [
             answer
             for start in range(0, len(prompts), batch_size)
             for answer in model.complete(prompts[start : start + batch_size])
         ]
-        if len(pieces) != len(prompts):
-            raise ValueError(f"the model gave {len(pieces)} answers to {len(prompts)} prompts")
-        if 2 * max(map(len, pieces)) >= context_chars:
-            raise ValueError("summaries must be shorter than half of context_chars to be merged")
-        if len(pieces) == 1:
-            return pieces[0]
+        if len(answers) != len(prompts):
+            raise ValueError(f"the model gave {len(answers)} answers to {len(prompts)} prompts")
+        if len(answers) == 1:
+            return answers[0]
+        if len("\n".join(answers)) >= len("\n".join(pieces)):
+            raise ValueError(_NO_PROGRESS)
+        pieces = answers
 
 
 def _pack(pieces: list[str], context_chars: int) -> Iterator[str]:
-    """The pieces, a line each, in blocks of at most `context_chars`."""
+    """The pieces, a line each, in blocks of at most `context_chars`; a longer one spans several."""
     lines, used = [], 0
     for piece in pieces:
-        if lines and used + len(piece) > context_chars:
-            yield "\n".join(lines)
-            lines, used = [], 0
-        lines.append(piece)
-        used += len(piece) + 1
+        for start in range(0, max(len(piece), 1), context_chars):
+            line = piece[start : start + context_chars]
+            if lines and used + len(line) > context_chars:
+                yield "\n".join(lines)
+                lines, used = [], 0
+            lines.append(line)
+            used += len(line) + 1
     yield "\n".join(lines)

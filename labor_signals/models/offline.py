@@ -1,11 +1,14 @@
-"""Two small models that need no weights or network, for dry runs and as examples to copy."""
+"""Small models that need no weights or network, for dry runs and as examples to copy."""
 
+import hashlib
 import re
+import textwrap
 from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from labor_signals.functions.text import STOP_WORDS
 from labor_signals.models.embedding import hash_word_lists
@@ -36,10 +39,27 @@ class SimilarityModel:
         return hash_word_lists(pa.array(word_lists, pa.list_(pa.string())))
 
 
+class WordCountModel(SimilarityModel):
+    """A `TextModel` of 256 components, each counting the words whose MD5 starts with that byte."""
+
+    def embed(self, texts: list[str]) -> np.ndarray:
+        """Counts of the runs of letters or digits in the lower-cased texts, repeats included."""
+        lowered = pa.array([text.lower() for text in texts], pa.string())
+        word_lists = pc.split_pattern_regex(lowered, r"[^\pL\p{Nd}]+")
+        words = word_lists.flatten().dictionary_encode()
+        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
+        components = np.array([hashlib.md5(word.encode()).digest()[0] for word in distinct], int)
+        is_word = np.array([bool(word) for word in distinct], float)
+        counts, rows = np.zeros((len(texts), 256)), pc.list_parent_indices(word_lists).to_numpy()
+        np.add.at(counts, (rows, components[which]), is_word[which])
+        return counts
+
+
 class ExtractiveModel:
     """A `LanguageModel` that quotes the most typical sentences of a prompt's material.
 
-    It follows SumBasic (Nenkova and Vanderwende, 2005), and cannot follow the instruction.
+    It follows SumBasic (Nenkova and Vanderwende, 2005), and cannot follow the instruction. A
+    sentence of more than `max_sentence_chars` is split, and its parts compete like any others.
     """
 
     def __init__(self, sentences: int = 3, max_sentence_chars: int = 600):
@@ -50,12 +70,15 @@ class ExtractiveModel:
         """For each prompt, its most typical sentences in their own order."""
         return [self._extract(prompt.partition("\n\n")[2]) for prompt in prompts]
 
+    def _parts(self, sentence: str) -> list[str]:
+        line, most = " ".join(sentence.split()), self._max_sentence_chars
+        return [line] if len(line) <= most else textwrap.wrap(line, most)
+
     def _extract(self, material: str) -> str:
-        sentences = [" ".join(part.split()) for part in _SENTENCE_END.split(material)]
+        sentences = [line for part in _SENTENCE_END.split(material) for line in self._parts(part)]
         words_of = {line: set(_WORD.findall(line.lower())) for line in sentences}
         weight = Counter(word for line in sentences for word in words_of[line])
         quotable = [line for line in words_of if words_of[line]]
-        quotable = [line for line in quotable if len(line) <= self._max_sentence_chars]
         covered, chosen = set(STOP_WORDS), set()
 
         def typicality(line: str) -> float:

@@ -2,19 +2,22 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, partial, reduce
+from math import ceil
 from operator import and_
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from labor_signals.functions.text import contains_any, first_match, has_any_term
-from labor_signals.models.embedding import embed_text
+from labor_signals.models.embedding import MODEL_NAME, embed_text
+from labor_signals.models.identity import with_model_name
 from labor_signals.models.tasks import Cue, Task
+from labor_signals.storage.folders import materialize
 
 
 class Scorer(Protocol):
@@ -24,7 +27,10 @@ class Scorer(Protocol):
         """Add the `category` of each row's text, and the task's flag."""
 
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add an `embedding` of each row's text: an `array<float>` of one fixed length."""
+        """Add an `embedding` of each row's text: an `array<float>` of one fixed length.
+
+        The column carries the model's name; see `identity.with_model_name`.
+        """
 
 
 class TextModel(Protocol):
@@ -52,7 +58,7 @@ class KeywordScorer:
 
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
         """The hashed words and stems."""
-        return rows.withColumn("embedding", embed_text(text))
+        return with_model_name(rows.withColumn("embedding", embed_text(text)), MODEL_NAME)
 
 
 KEYWORDS = KeywordScorer()
@@ -62,13 +68,18 @@ KEYWORDS = KeywordScorer()
 class ModelScorer:
     """Scores with a `TextModel`. `load_model` is called once per task, on the executor.
 
-    Spark sizes tasks by bytes, and would leave a day's headlines to a single model. The rows are
-    therefore dealt evenly to `partitions` tasks, by default one for each core of the cluster.
+    Spark sizes tasks by bytes, but a model's cost goes by rows. They are therefore counted and
+    dealt to tasks of at most `task_rows`, which is all that a lost executor has to repeat, and to
+    at least one task per core.
+
+    `name` is stored with the vectors, and is by default that of `load_model`. Give a new one
+    whenever the weights change.
     """
 
     load_model: Callable[[], TextModel]
     batch_size: int = 512
-    partitions: int | None = None
+    task_rows: int = 20_000
+    name: str | None = None
 
     def label(self, rows: DataFrame, text: str, task: Task) -> DataFrame:
         """The model's answers. A category outside the closed set becomes the default one."""
@@ -92,14 +103,30 @@ class ModelScorer:
                 raise ValueError("the model must embed each text as a row of finite numbers")
             return list(vectors)
 
-        return self._with_answers(rows, text, ask, "embedding", pa.list_(pa.float32()))
+        name = self.name or _name_of(self.load_model)
+        embedded = self._with_answers(rows, text, ask, "embedding", pa.list_(pa.float32()))
+        return with_model_name(embedded, name)
 
     def _with_answers(
         self, rows: DataFrame, text: str, ask: Callable, name: str, answer_type: pa.DataType
     ) -> DataFrame:
-        partitions = self.partitions or rows.sparkSession.sparkContext.defaultParallelism
+        waiting = materialize(rows, "model-inputs")
+        tasks = model_tasks(rows.sparkSession, waiting.count, self.task_rows)
         answers = ask_in_batches(text, self.load_model, ask, answer_type, self.batch_size)
-        return rows.repartition(partitions).withColumn(name, answers)
+        return waiting.read().repartition(tasks).withColumn(name, answers)
+
+
+class VectorScorer(ModelScorer):
+    """Embeds with a model that needs only `embed`, and labels by the keyword rules."""
+
+    def label(self, rows: DataFrame, text: str, task: Task) -> DataFrame:
+        """The answers of the keyword rules."""
+        return KEYWORDS.label(rows, text, task)
+
+
+def model_tasks(spark: SparkSession, items: int, task_items: int) -> int:
+    """Enough tasks for none to exceed `task_items`, and for every core to have one if it can."""
+    return max(ceil(items / task_items), min(items, spark.sparkContext.defaultParallelism), 1)
 
 
 def ask_in_batches(
@@ -128,6 +155,14 @@ def ask_in_batches(
     return model_answers.asNondeterministic()(text)
 
 
+def _name_of(factory: Callable) -> str:
+    if isinstance(factory, partial):
+        return f"{_name_of(factory.func)}{(*factory.args, *sorted(factory.keywords.items()))}"
+    if getattr(factory, "__name__", "<lambda>") == "<lambda>":
+        raise ValueError("a model that embeds needs a name, but its factory has none")
+    return f"{factory.__module__}:{factory.__qualname__}"
+
+
 def _is_present(lowered: Column, cue: Cue) -> Column:
     present = contains_any(lowered, cue.substrings)
     return present | has_any_term(lowered, cue.terms) if cue.terms else present

@@ -10,8 +10,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.operators.matrices import list_column, unit_rows
@@ -22,15 +21,19 @@ Centroids = dict[Any, np.ndarray]
 # Turns a batch of points into a matrix of unit rows.
 Vectorizer = Callable[[pa.RecordBatch], np.ndarray]
 
-# Centroids are broadcast, so their number over all groups is limited.
 MAX_CENTROIDS = 65_536
 
 
-def seed_centroids(seeds: DataFrame, by: str, vectorize: Vectorizer) -> Centroids:
-    """Centroids placed on the given points, whose `cluster` numbers run from 0 in each group."""
-    table = seeds.limit(MAX_CENTROIDS + 1).toArrow()
-    if table.num_rows > MAX_CENTROIDS:
-        raise ValueError(f"more than {MAX_CENTROIDS} centroids; cluster fewer groups at a time")
+def seed_centroids(
+    seeds: DataFrame, by: str, vectorize: Vectorizer, max_centroids: int = MAX_CENTROIDS
+) -> Centroids:
+    """Centroids placed on the given points, whose `cluster` numbers run from 0 in each group.
+
+    Centroids are collected and broadcast, so more than `max_centroids` over all groups are refused.
+    """
+    table = seeds.limit(max_centroids + 1).toArrow()
+    if table.num_rows > max_centroids:
+        raise ValueError(f"more than {max_centroids} centroids; raise max_centroids if they fit")
     centroids = {}
     for batch in table.sort_by("cluster").combine_chunks().to_batches():
         for group, _, points in _by_group(batch, by, vectorize):
@@ -42,7 +45,7 @@ def refine_centroids(
     points: DataFrame, by: str, vectorize: Vectorizer, centroids: Centroids
 ) -> Centroids:
     """One pass: move each centroid to the mean direction of the points nearest to it."""
-    shared = _share(points.sparkSession, centroids)
+    shared = points.sparkSession.sparkContext.broadcast(centroids)
     group_type = dict(points.dtypes)[by]
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +54,7 @@ def refine_centroids(
             key_type = batch.schema.field(by).type
             for group, _, members in _by_group(batch, by, vectorize):
                 total = sums.setdefault(group, np.zeros_like(shared.value[group]))
-                np.add.at(total, nearest_centroids(members, shared.value[group])[:, 0], members)
+                np.add.at(total, _nearest_centroid(members, shared.value[group]), members)
         for group, total in sums.items():
             used = np.flatnonzero(total.any(axis=1)).astype(np.int32)
             groups = pa.array([group] * len(used), key_type)
@@ -71,47 +74,26 @@ def refine_centroids(
     return {group: unit_rows(matrix) for group, matrix in moved.items()}
 
 
-def with_nearest_clusters(
-    points: DataFrame, by: str, vectorize: Vectorizer, centroids: Centroids, count: int = 1
+def with_nearest_cluster(
+    points: DataFrame, by: str, vectorize: Vectorizer, centroids: Centroids
 ) -> DataFrame:
-    """Add `clusters`: the numbers of each point's `count` nearest centroids, the nearest first."""
-    shared = _share(points.sparkSession, centroids)
+    """Add `nearest`: the number of each point's nearest centroid."""
+    shared = points.sparkSession.sparkContext.broadcast(centroids)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [
-                batch.take(rows).append_column(
-                    "clusters", list_column(nearest_centroids(members, shared.value[group], count))
-                )
-                for group, rows, members in _by_group(batch, by, vectorize)
-            ]
-            if parts:
-                yield pa.concat_batches(parts)
-
-    layout = points.withColumn("clusters", F.lit(None).cast("array<int>")).schema
-    return points.mapInArrow(assign, layout)
-
-
-def nearest_centroids(points: np.ndarray, centroids: np.ndarray, count: int = 1) -> np.ndarray:
-    """For each unit row, the numbers of its `count` nearest centroids; ties go to the lowest."""
-    step = max(1, 2**22 // len(centroids))
-    nearest = []
-    for start in range(0, len(points), step):
-        # Rounding keeps equal points together although matrix products vary in their last bits.
-        distance = -np.round(points[start : start + step] @ centroids.T, 12)
-        if count == 1:
-            nearest.append(distance.argmin(axis=1)[:, None])
-        else:
-            some = np.argpartition(distance, count - 1, axis=1)[:, :count]
-            order = np.lexsort((some, np.take_along_axis(distance, some, axis=1)))
-            nearest.append(np.take_along_axis(some, order, axis=1))
-    return np.concatenate(nearest).astype(np.int32)
-
-
-def _share(spark: SparkSession, centroids: Centroids) -> Broadcast:
-    if sum(map(len, centroids.values())) > MAX_CENTROIDS:
-        raise ValueError(f"more than {MAX_CENTROIDS} centroids")
-    return spark.sparkContext.broadcast(centroids)
+            nearest = np.empty(batch.num_rows, np.int32)
+            for group, rows, members in _by_group(batch, by, vectorize):
+                nearest[rows] = _nearest_centroid(members, shared.value[group])
+            yield batch.append_column("nearest", pa.array(nearest))
+
+    return points.mapInArrow(assign, points.withColumn("nearest", F.lit(None).cast("int")).schema)
+
+
+def _nearest_centroid(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """For each unit row, the number of its nearest centroid; ties go to the lowest."""
+    # Rounding keeps equal points together although matrix products vary in their last bits.
+    return np.round(points @ centroids.T, 12).argmax(axis=1)
 
 
 def _by_group(

@@ -95,6 +95,23 @@ def test_holdout_labels_never_influence_the_model(spark, tmp_path):
     assert runs[0][0][1] == runs[0][1][1]
 
 
+@pytest.mark.parametrize("train", [queries.train_headline_classifier, queries.train_ipo_classifier])
+def test_holdout_labels_never_influence_the_categories(spark, tmp_path, train):
+    gloomy = {"category": "layoff", "ipo_category": "layoff_fear", "ipo_flag": True}
+    bright = {"category": "hiring", "ipo_category": "ipo_optimism", "ipo_flag": False}
+    training = [
+        {"article_id": "0", **gloomy, "holdout": False},
+        {"article_id": "2", **bright, "holdout": False},
+    ]
+    runs = []
+    for verdict in (gloomy, bright):
+        held = [{"article_id": each, **verdict, "holdout": True} for each in "134"]
+        data_dir = labelled_dir(tmp_path / verdict["category"], training + held)
+        runs.append(sorted(train(spark, data_dir).collect()))
+    assert runs[0] == runs[1]
+    assert runs[0][1].category in gloomy.values() and runs[0][-1].category in bright.values()
+
+
 def test_without_usable_labels_the_default_classes_are_predicted(spark, tmp_path):
     data_dir = labelled_dir(
         tmp_path, [{"article_id": "0", "ipo_category": "unheard of", "holdout": False}]

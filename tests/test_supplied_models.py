@@ -4,6 +4,7 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from labor_signals.marts.build import Settings, build_marts
 from labor_signals.marts.inputs import open_inputs
@@ -96,10 +97,56 @@ def test_summaries_too_long_to_merge_fail_rather_than_being_cut(spark):
             return prompts
 
     texts = frame(spark, "g int, id int, text string", [(1, at, "word " * 6) for at in range(9)])
-    with pytest.raises(PySparkException, match="shorter than half"):
+    with pytest.raises(PySparkException, match="no shorter"):
         Writer(Echo, context_chars=40).summarize(texts, "g", "id", "text", "Repeat.")
 
 
+def test_long_answers_are_summarised_again_and_a_final_one_is_kept_whole(spark):
+    class Wordy:
+        def complete(self, prompts):
+            materials = [prompt.partition("\n\n")[2] for prompt in prompts]
+            return ["y" * 4000 if one == "alone" else one[: len(one) * 2 // 3] for one in materials]
+
+    rows = [("one", 0, "alone"), *(("many", at, "z" * 40) for at in range(5))]
+    texts = frame(spark, "g string, id int, text string", rows)
+    writer = Writer(Wordy, context_chars=40)
+    summaries = dict(rows_of(writer.summarize(texts, "g", "id", "text", "")))
+    assert summaries["one"] == "y" * 4000 and "z" in summaries["many"]
+
+
+def test_a_month_of_very_long_headlines_is_summarised_from_them(spark, tmp_path):
+    rows = [headline(at, f"plant {at} announces layoffs " * 200) for at in range(2)]
+    rows += [headline(2, "Rain today"), headline(3, "more layoffs " * 400, "2024-04-01")]
+    data_dir = write_data_dir(tmp_path, raw_news_headlines=rows)
+    summaries = rows_of(queries.summarize_months_with_model(spark, data_dir), "summary")
+    assert len(summaries) == 2 and all("layoffs" in text for (text,) in summaries)
+
+
+def test_model_tasks_grow_with_the_rows_and_score_each_once(spark):
+    calls, cores = spark.sparkContext.accumulator(0), spark.sparkContext.defaultParallelism
+    scorer = ModelScorer(counting_model(calls), task_rows=10)
+    for rows, tasks_wanted in ((10 * cores, cores), (30 * cores, 3 * cores)):
+        texts = spark.range(rows, numPartitions=1).selectExpr("string(id) as text")
+        embedded = scorer.embed(texts, "text").withColumn("task", F.spark_partition_id()).collect()
+        assert len({row.task for row in embedded}) == tasks_wanted
+    assert calls.value == 40 * cores
+
+
+def test_summary_tasks_grow_with_the_text(spark):
+    loaded, cores = spark.sparkContext.accumulator(0), spark.sparkContext.defaultParallelism
+
+    class Terse:
+        def __init__(self):
+            loaded.add(1)
+
+        def complete(self, prompts):
+            return [""] * len(prompts)
+
+    texts = spark.range(4 * cores).selectExpr("id as g", "id", "'text' as text")
+    Writer(Terse, task_batches=1).summarize(texts, "g", "id", "text", "")
+    assert loaded.value > cores
+
+
 def test_monthly_summaries_do_not_depend_on_row_order(spark, tiny_dir):
     summaries = rows_of(queries.summarize_months_with_model(spark, tiny_dir))
     articles = open_inputs(spark, tiny_dir).articles().selectExpr(
@@ -121,6 +168,24 @@ def test_every_reporting_month_gets_both_generated_narratives(spark, tiny_dir):
         assert str(row.month) in row.narrative_digest and str(row.month) in row.ipo_market_digest
 
 
+def test_narratives_are_the_model_s_answers_to_each_month_s_own_figures(spark, tmp_path):
+    class Judge:
+        def complete(self, prompts):
+            rates = [re.search(r"unemployment was (\S+)%", prompt)[1] for prompt in prompts]
+            topics = ["markets" if "QQQ" in prompt else "jobs" for prompt in prompts]
+            return [f"{topic} at {rate}" for topic, rate in zip(topics, rates)]
+
+    series = [
+        {"series_id": "UNRATE", "observation_date": date(2024, 3, 1), "value": 4.25},
+        {"series_id": "ICSA", "observation_date": date(2024, 4, 6), "value": 210.0},
+    ]
+    data_dir = write_data_dir(tmp_path, raw_fred_series=series)
+    assert rows_of(queries.generate_digest_narratives(spark, data_dir, Judge)) == [
+        (date(2024, 3, 1), "jobs at 4.3", "markets at 4.3"),
+        (date(2024, 4, 1), "jobs at N/A", "markets at N/A"),
+    ]
+
+
 def test_a_language_model_writes_the_stored_themes_and_digests(spark, tmp_path):
     class LastLine:
         def complete(self, prompts):
