@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.concurrency import Step, run_steps
+from labor_signals.functions.dates import within_days
 from labor_signals.marts import digests, economy, layoffs, markets, news, staging, themes
 from labor_signals.models.generation import Writer
+from labor_signals.models.identity import comparable_with
 from labor_signals.models.scorers import KEYWORDS, Scorer
 from labor_signals.operators.incremental import enrich_new
 from labor_signals.presets import ANALYSIS_START
@@ -143,11 +145,22 @@ def build_mart(warehouse: Warehouse, name: str, settings: Settings = Settings())
     return warehouse.replace(name, mart.query(*inputs, **options))
 
 
+def read_mart(warehouse: Warehouse, name: str) -> DataFrame:
+    """A stored table as of its last build.
+
+    An article mart keeps what it scored before the analysis start was moved later, in case it is
+    moved back. Those articles are left out here, so that all marts cover the same period.
+    """
+    start = warehouse.last_note(name).get("start") if name in ARTICLE_MARTS else None
+    rows = warehouse.read(name)
+    return rows.where(within_days("published_at", date.fromisoformat(start))) if start else rows
+
+
 def register_tables(warehouse: Warehouse, start: date = ANALYSIS_START) -> None:
     """Make the raw tables, the `stg_` views and the built marts available to `spark.sql`."""
     staging.publish_views(warehouse.read, start)
     for name in filter(warehouse.exists, [*RAW_TABLES, *MARTS]):
-        warehouse.read(name).createOrReplaceTempView(name)
+        read_mart(warehouse, name).createOrReplaceTempView(name)
 
 
 def _extend_mart(warehouse: Warehouse, name: str, settings: Settings) -> Written:
@@ -167,8 +180,11 @@ def _extend_mart(warehouse: Warehouse, name: str, settings: Settings) -> Written
             hidden_then = F.col("loaded_at") >= date.fromisoformat(previous["loaded_before"])
             rows = rows.union(everything.where(hidden_then))
 
+    def enrich(unseen: DataFrame) -> DataFrame:
+        scored = mart.enrich(unseen, settings.scorer)
+        return comparable_with(warehouse.read(name), scored) if warehouse.exists(name) else scored
+
     candidates = mart.query(_as_input(source, rows, settings))
-    enrich = partial(mart.enrich, scorer=settings.scorer)
     return enrich_new(warehouse, name, candidates, news.ARTICLE_KEY, enrich, bookmark)
 
 
@@ -180,4 +196,6 @@ def _as_input(source: str, rows: DataFrame, settings: Settings) -> DataFrame:
     """Rows of a stored table as the mart is to see them."""
     if _table_of(source) in RAW_TABLES and settings.loaded_before is not None:
         rows = rows.where(F.col("loaded_at") < settings.loaded_before)
+    if source in ARTICLE_MARTS:
+        return rows.where(within_days("published_at", settings.start))
     return staging.VIEWS[source].clean(rows, settings.start) if source in staging.VIEWS else rows

@@ -1,36 +1,28 @@
-"""Nearest neighbours by cosine, exact and approximate.
+"""Nearest neighbours by cosine, found exactly.
 
 Pairs are never rows. A task multiplies a bounded block of queries with a bounded block of the
 corpus and emits just each query's best few, which Spark then merges. Both tables keep their
 vectors in a column called `embedding`.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from labor_signals.operators import kmeans
 from labor_signals.operators.matrices import unit_matrix
-from labor_signals.operators.ranking import SCORE_DECIMALS, by_score, top_k, top_k_per_group
+from labor_signals.operators.ranking import SCORE_DECIMALS, by_score, top_k_per_group
 from labor_signals.storage.folders import materialize
 
 # The most queries that are broadcast, and the rows per side that one task multiplies otherwise.
 BLOCK_ROWS = 8_192
 
-# Visiting a cell costs a query about as much as scoring a thousand vectors in it, so smaller
-# cells would not pay off.
-_MIN_CELL_ROWS = 1_024
-_MIN_CELLS = 16
-
 _SCORES_AT_ONCE = 2**19
-_CALIBRATION_QUERIES = 200
 
 
 @dataclass(frozen=True)
@@ -97,8 +89,7 @@ def exact_neighbours(
     """
     some_queries = queries.limit(block_rows + 1).toArrow()
     if some_queries.num_rows > block_rows:
-        queries, corpus = (side.withColumn("cell", F.lit(0)) for side in (queries, corpus))
-        return _search_cells(queries, corpus, ranking, block_rows)
+        return _search_tiles(materialize(queries, "queries").read(), corpus, ranking, block_rows)
     shared = corpus.sparkSession.sparkContext.broadcast(some_queries)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,112 +99,26 @@ def exact_neighbours(
     return ranking.merge(corpus.mapInArrow(scan, ranking.hit_schema(queries, corpus)))
 
 
-def approximate_neighbours(
-    vectors: DataFrame, item_id: str, k: int, recall: float, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Near neighbours of every vector (`query_id`) among the others, with their true `score`.
-
-    This is an inverted-file search (Jégou et al., 2011). K-means divides n vectors into up to √n
-    cells, and each vector searches only the cells nearest to it. How many is not guessed: a few
-    vectors are searched exactly, to find the number that yields the wanted mean `recall`.
-    """
-
-    def others(queries: pa.Table, items: pa.Table) -> np.ndarray:
-        return queries["query_id"].to_numpy()[:, None] != items[item_id].to_numpy()
-
-    ranking = Ranking("query_id", item_id, k, others)
-    vectors = vectors.select(item_id, "embedding", F.lit(0).alias("space"))
-    queries = vectors.withColumnRenamed(item_id, "query_id")
-    # Ties go to the lowest id, so no copy of a vector after the first k + 1 is anyone's neighbour.
-    # Copies are known by a 96-bit fingerprint, which sorts far faster than the vectors do.
-    fingerprint = {"high": F.xxhash64("embedding"), "low": F.hash("embedding")}
-    copies = top_k_per_group(vectors.withColumns(fingerprint), list(fingerprint), [item_id], k + 1)
-    reachable = copies.select(vectors.columns)
-    stored = materialize(reachable, "vectors")
-    corpus = stored.read()
-    if stored.count <= k + 1:
-        return exact_neighbours(queries, corpus.drop("space"), ranking, block_rows)
-
-    worthwhile = max(_MIN_CELLS, stored.count // _MIN_CELL_ROWS)
-    cells = min(math.isqrt(stored.count), worthwhile, kmeans.MAX_CENTROIDS)
-    centroids = _train_cells(corpus, item_id, cells)
-    probes = _probes_for_recall(queries, corpus, ranking, centroids[0], recall)
-
-    def in_cells(side: DataFrame, count: int) -> DataFrame:
-        placed = kmeans.with_nearest_clusters(side, "space", _vectors_of, centroids, count)
-        return placed.withColumn("cell", F.explode("clusters")).drop("clusters", "space")
-
-    return _search_cells(in_cells(queries, probes), in_cells(corpus, 1), ranking, block_rows)
-
-
-def _vectors_of(batch: pa.RecordBatch) -> np.ndarray:
-    return unit_matrix(batch["embedding"])
-
-
-def _train_cells(corpus: DataFrame, item_id: str, cells: int) -> kmeans.Centroids:
-    """Seeds are drawn by hash, so dense regions get more cells and the cells stay even."""
-    seeds = top_k(corpus, [F.xxhash64(item_id), item_id], cells)
-    centroids = kmeans.seed_centroids(
-        seeds.withColumn("cluster", F.col("rank") - 1), "space", _vectors_of
-    )
-    return kmeans.refine_centroids(corpus, "space", _vectors_of, centroids)
-
-
-def _probes_for_recall(
-    queries: DataFrame, corpus: DataFrame, ranking: Ranking, centroids: np.ndarray, recall: float
-) -> int:
-    """How many cells a query must search to meet `recall` of its true neighbours, on average."""
-    by_hash = F.xxhash64(F.lit("calibration"), "query_id")
-    trial = queries.orderBy(by_hash, "query_id").limit(_CALIBRATION_QUERIES).toArrow()
-    truth = exact_neighbours(
-        queries.sparkSession.createDataFrame(trial),
-        corpus.withColumn("neighbour", F.col("embedding")),
-        ranking,
-    ).toArrow()
-    asked = pc.index_in(truth["query_id"], trial["query_id"].combine_chunks()).to_numpy()
-    search_order = kmeans.nearest_centroids(
-        unit_matrix(trial["embedding"]), centroids, len(centroids)
-    )
-    home_cell = kmeans.nearest_centroids(unit_matrix(truth["neighbour"]), centroids)[:, 0]
-    cells_needed = search_order.argsort(axis=1)[asked, home_cell] + 1
-    return int(np.quantile(cells_needed, recall, method="higher"))
-
-
-def _search_cells(
+def _search_tiles(
     queries: DataFrame, corpus: DataFrame, ranking: Ranking, block_rows: int
 ) -> DataFrame:
-    """Match the queries of each `cell` with its corpus rows.
+    """Cut both sides into blocks of about `block_rows`, and give each pair of blocks a group."""
+    rows, columns = (max(ceil(side.count() / block_rows), 1) for side in (queries, corpus))
 
-    A crowded cell is cut into a grid of tiles of about `block_rows` rows a side, each a group of
-    its own, so no task depends on how large a cell is.
-    """
+    def own_block(row_id: str, blocks: int) -> Column:
+        return F.pmod(F.hash(row_id), F.lit(blocks))
+
+    def every_block(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    def block_counts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
-
-    def own_block(row_id: str, blocks: str) -> Column:
-        return F.pmod(F.xxhash64(row_id), F.col(blocks))
-
-    def every_block(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-
-    # The grid has a row per cell, and there are at most `kmeans.MAX_CENTROIDS` cells.
-    grid = F.broadcast(block_counts(queries, "rows").join(block_counts(corpus, "columns"), "cell"))
-    tile = ["cell", "tile_row", "tile_column"]
-    tiled_queries = queries.join(grid, "cell").select(
-        *queries.columns,
-        own_block(ranking.query_id, "rows").alias("tile_row"),
-        every_block("columns").alias("tile_column"),
-    )
-    tiled_corpus = corpus.join(grid, "cell").select(
-        *corpus.columns,
-        every_block("rows").alias("tile_row"),
-        own_block(ranking.item_id, "columns").alias("tile_column"),
-    )
+    tile = ["tile_row", "tile_column"]
+    asking = queries.withColumn("tile_row", own_block(ranking.query_id, rows))
+    asking = asking.withColumn("tile_column", every_block(columns))
+    stored = corpus.withColumn("tile_row", every_block(rows))
+    stored = stored.withColumn("tile_column", own_block(ranking.item_id, columns))
 
     def search_tile(asked: pa.Table, items: pa.Table) -> pa.Table:
         return ranking.best_in_block(asked, items.drop_columns(tile))
 
-    tiles = tiled_queries.groupBy(*tile).cogroup(tiled_corpus.groupBy(*tile))
-    hits = tiles.applyInArrow(search_tile, ranking.hit_schema(queries, corpus.drop("cell")))
-    return ranking.merge(hits)
+    tiles = asking.groupBy(*tile).cogroup(stored.groupBy(*tile))
+    return ranking.merge(tiles.applyInArrow(search_tile, ranking.hit_schema(queries, corpus)))

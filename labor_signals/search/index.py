@@ -4,7 +4,8 @@
     entries     one row per word and article, with the attributes again so that filters need no join
     words       one row per word, with the number of articles that hold it
 
-The index is one such segment after a rebuild, and gains another with every addition.
+The index is one such segment after a rebuild, and gains another with every addition. Small segments
+are merged in tiers. The vectors name their model, and only that model can add to them.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from labor_signals.functions.arrays import run_ends
 from labor_signals.functions.text import words
 from labor_signals.marts.news import ARTICLE_KEY, is_from_forum
+from labor_signals.models.identity import comparable_with
 from labor_signals.operators.incremental import LARGE_TABLE_BYTES, unseen_rows
 from labor_signals.operators.joins import join_key_statistics
 from labor_signals.storage.folders import write_folder
@@ -90,16 +92,23 @@ class SearchIndex:
 
     def add_unseen(self, articles: DataFrame, enrich: Callable[[DataFrame], DataFrame]) -> None:
         """Index the articles that it lacks. Only those are given to `enrich`."""
-        if self._warehouse.exists(self._name):
-            is_large = self._warehouse.is_larger_than(self._name, LARGE_TABLE_BYTES)
-            articles = unseen_rows(articles, self.read().articles, ARTICLE_KEY, is_large)
-        self._write_segment(enrich(articles), replace=False)
+        warehouse = self._warehouse
+        if warehouse.exists(self._name):
+            stored = self.read().articles
+            is_large = warehouse.is_larger_than(self._name, LARGE_TABLE_BYTES)
+            unseen = unseen_rows(articles, stored, ARTICLE_KEY, is_large)
+            self._write_segment(comparable_with(stored, enrich(unseen)), replace=False)
+        else:
+            self._write_segment(enrich(articles), replace=False)
+        while small := warehouse.mergeable_folders(self._name):
+            merged = IndexTables(warehouse.spark, small).articles
+            self._write_segment(merged.hint("rebalance"), replace=small)
 
     def compact(self) -> IndexTables:
         """Merge the segments into one, without scoring any article again."""
         return self.rebuild(self.read().articles.hint("rebalance"))
 
-    def _write_segment(self, classified: DataFrame, replace: bool) -> None:
+    def _write_segment(self, classified: DataFrame, replace: bool | Sequence[str]) -> None:
         length = F.array_size(words("full_text")).cast("bigint")
         measured = classified.withColumn("article_length", length)
         with self._warehouse.new_folder(self._name, replace) as segment:

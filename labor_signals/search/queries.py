@@ -1,56 +1,105 @@
 """Search as queries over a data folder.
 
 The headline searches answer from the index of the `warehouse` that the caller passes. Without one
-they first build what they need from the folder's headlines, in a scratch warehouse.
+they first build what they need from the folder's headlines, in a scratch warehouse. `columns` are
+the article columns to return, and `scorer` must be the one that made the stored vectors.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labor_signals.marts import news
+from labor_signals.marts.build import Settings, build_marts, read_mart
 from labor_signals.marts.inputs import open_inputs
-from labor_signals.operators.neighbours import Ranking, approximate_neighbours, exact_neighbours
+from labor_signals.models.offline import WordCountModel
+from labor_signals.models.scorers import KEYWORDS, Scorer, TextModel, VectorScorer
+from labor_signals.operators.neighbour_graph import Effort, neighbour_graph
+from labor_signals.operators.neighbours import Ranking, exact_neighbours
 from labor_signals.search.index import IndexTables, SearchIndex
-from labor_signals.search.ranking import HITS_PER_REQUEST, hybrid_hits, keyword_hits, semantic_hits
+from labor_signals.search.ranking import (
+    ARTICLE_COLUMNS,
+    HITS_PER_REQUEST,
+    hybrid_hits,
+    keyword_hits,
+    semantic_hits,
+)
 from labor_signals.search.vectors import mean_vectors, usable_vectors
 from labor_signals.sources.tables import SEARCH_REQUESTS, SUPPLIED_VECTORS, read_table
 from labor_signals.storage.warehouse import Warehouse
 
 
 def build_search_index(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    scorer: Scorer = KEYWORDS,
 ) -> DataFrame:
     """Replace the index with one of all the folder's articles, and return its word entries."""
-    embedded = news.embed(open_inputs(spark, data_dir).classified())
+    embedded = news.embed(open_inputs(spark, data_dir).classified(), scorer)
     index = SearchIndex(warehouse or Warehouse.scratch(spark))
     return index.rebuild(embedded).entries_with_counts()
 
 
 def keyword_search(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    columns: Sequence[str] = ("full_text",),
 ) -> DataFrame:
     """The twenty best keyword matches for every saved search."""
-    index = _open_index(spark, data_dir, warehouse, with_vectors=False)
-    return keyword_hits(index, read_table(spark, data_dir, SEARCH_REQUESTS))
+    index = _open_index(spark, data_dir, warehouse, scorer=None)
+    return keyword_hits(index, read_table(spark, data_dir, SEARCH_REQUESTS), columns=columns)
 
 
 def semantic_search(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    scorer: Scorer = KEYWORDS,
+    columns: Sequence[str] = ARTICLE_COLUMNS,
 ) -> DataFrame:
     """The twenty articles nearest in meaning to every saved search."""
     if warehouse is None:
-        embedded = news.embed(open_inputs(spark, data_dir).classified())
+        embedded = news.embed(open_inputs(spark, data_dir).classified(), scorer)
         stored = Warehouse.scratch(spark).replace("news_embeddings", embedded).read()
     else:
         stored = SearchIndex(warehouse).read().articles
-    return semantic_hits(stored, read_table(spark, data_dir, SEARCH_REQUESTS))
+    requests = read_table(spark, data_dir, SEARCH_REQUESTS)
+    return semantic_hits(stored, requests, scorer, columns=columns)
 
 
 def hybrid_search(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    scorer: Scorer = KEYWORDS,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
     """The keyword and semantic rankings fused into one list of twenty for every saved search."""
-    index = _open_index(spark, data_dir, warehouse, with_vectors=True)
-    return hybrid_hits(index, read_table(spark, data_dir, SEARCH_REQUESTS))
+    index = _open_index(spark, data_dir, warehouse, scorer)
+    return hybrid_hits(index, read_table(spark, data_dir, SEARCH_REQUESTS), scorer, columns=columns)
+
+
+def search_with_supplied_model(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    load_model: Callable[[], TextModel] = WordCountModel,
+    columns: Sequence[str] = ARTICLE_COLUMNS,
+    model_name: str | None = None,
+) -> DataFrame:
+    """Index the headlines with your embedding model, and answer the saved searches with it.
+
+    The model needs only `embed`; the categories stay those of the keyword rules. In a `warehouse`
+    that you pass, only unseen articles are embedded, and another model's vectors are refused.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark, data_dir)
+    scorer = VectorScorer(load_model, name=model_name)
+    build_marts(warehouse, ["news_embeddings"], Settings(scorer=scorer))
+    SearchIndex(warehouse).rebuild(read_mart(warehouse, "news_embeddings"))
+    hits = hybrid_search(spark, data_dir, warehouse, scorer, columns)
+    return hits.drop("keyword_rank", "semantic_rank")
 
 
 def vector_search(
@@ -72,19 +121,19 @@ def approx_vector_search(
     data_dir: str,
     dimensions: int = 64,
     k: int = HITS_PER_REQUEST,
-    recall: float = 0.75,
+    effort: Effort = Effort(),
 ) -> DataFrame:
-    """Near neighbours of every supplied vector, finding about `recall` of the true ones."""
+    """Near neighbours of every supplied vector, finding about `effort.recall` of the true ones."""
     vectors = usable_vectors(read_table(spark, data_dir, SUPPLIED_VECTORS), dimensions)
-    hits = approximate_neighbours(vectors, "vec_id", k, recall)
+    hits = neighbour_graph(vectors, "vec_id", k, effort).hits
     return hits.select("query_id", "rank", "vec_id", "score")
 
 
 def _open_index(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, with_vectors: bool
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, scorer: Scorer | None
 ) -> IndexTables:
     if warehouse is not None:
         return SearchIndex(warehouse).read()
     classified = open_inputs(spark, data_dir).classified()
-    articles = news.embed(classified) if with_vectors else classified
+    articles = classified if scorer is None else news.embed(classified, scorer)
     return SearchIndex(Warehouse.scratch(spark)).rebuild(articles)

@@ -1,4 +1,10 @@
-"""Answering a table of search requests from the index. Filters always apply before the limit."""
+"""Answering a table of search requests from the index. Filters always apply before the limit.
+
+Rankings are made from ids, filter attributes, word entries and vectors. The article `columns` that
+the caller chooses are then joined to the winners only, and never change a rank.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +12,9 @@ from pyspark.sql import functions as F
 from labor_signals.concurrency import run_together
 from labor_signals.functions.text import distinct_words, words
 from labor_signals.marts.news import is_from_forum
+from labor_signals.models.identity import comparable_with
 from labor_signals.models.scorers import KEYWORDS, Scorer
+from labor_signals.operators.joins import join_lookup
 from labor_signals.operators.neighbours import Ranking, exact_neighbours
 from labor_signals.operators.ranking import by_score, top_k_per_group
 from labor_signals.search.filters import eligible_pairs, is_eligible, with_filters
@@ -14,6 +22,7 @@ from labor_signals.search.index import IndexTables
 from labor_signals.storage.folders import BROADCAST_MAX_ROWS, materialize
 
 HITS_PER_REQUEST = 20
+ARTICLE_COLUMNS = ("full_text", "category", "published_at", "source_name", "ai_causal_flag")
 
 # BM25's saturation of repeated words and its normalisation for length.
 BM25_K1 = 1.2
@@ -25,8 +34,12 @@ FUSION_OFFSET = 60
 # Up to this many query words are pushed into the scan of the entries as a filter.
 _MAX_PUSHED_WORDS = 2_000
 
+_HIT = ("request_id", "rank", "article_id")
+
 
-def keyword_hits(index: IndexTables, requests: DataFrame, k: int = HITS_PER_REQUEST) -> DataFrame:
+def keyword_hits(
+    index: IndexTables, requests: DataFrame, k: int = HITS_PER_REQUEST, columns: Sequence[str] = ()
+) -> DataFrame:
     """Each request's k best eligible articles by BM25 (Robertson and Zaragoza, 2009)."""
     terms = materialize(_weighted_terms(index, requests), "search-terms")
     entries = index.entries
@@ -37,33 +50,40 @@ def keyword_hits(index: IndexTables, requests: DataFrame, k: int = HITS_PER_REQU
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("article_length") / F.col("mean_length"))
     saturated = (BM25_K1 + 1) * F.col("occurrences") / (F.col("occurrences") + damping)
     scores = (
-        entries.join(terms.join_side(), "word")
+        join_lookup(entries, terms, "word", spread_by="article_id")
         .where(is_eligible())
         .groupBy("request_id", "article_id")
         .agg(F.sum(F.col("rarity") * saturated).alias("score"))
     )
     hits = top_k_per_group(scores, ["request_id"], by_score("article_id"), k)
-    if terms.count * k <= BROADCAST_MAX_ROWS:
-        hits = F.broadcast(hits)
-    return index.articles.join(hits, "article_id").select(
-        "request_id", "rank", "article_id", "score", "full_text"
-    )
+    return _described(hits.select(*_HIT, "score"), requests, k, index.articles, columns)
 
 
 def semantic_hits(
-    embedded: DataFrame, requests: DataFrame, scorer: Scorer = KEYWORDS, k: int = HITS_PER_REQUEST
+    embedded: DataFrame,
+    requests: DataFrame,
+    scorer: Scorer = KEYWORDS,
+    k: int = HITS_PER_REQUEST,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Each request's k nearest eligible articles by cosine. `scorer` must have embedded them."""
+    """Each request's k nearest eligible articles by cosine.
+
+    A `scorer` other than the one that embedded the articles is refused.
+    """
     worded = with_filters(requests).where(F.array_size(words("query_text")) > 0)
-    queries = scorer.embed(worded, "query_text").drop("query_text")
-    shown = ("full_text", "category", "published_at", "source_name", "ai_causal_flag")
-    corpus = embedded.select("article_id", *shown, is_from_forum().alias("is_forum"), "embedding")
+    queries = comparable_with(embedded, scorer.embed(worded, "query_text")).drop("query_text")
+    attributes = ("category", "published_at", is_from_forum().alias("is_forum"))
+    corpus = embedded.select("article_id", *attributes, "embedding")
     hits = exact_neighbours(queries, corpus, Ranking("request_id", "article_id", k, eligible_pairs))
-    return hits.select("request_id", "rank", "article_id", "score", *shown)
+    return _described(hits.select(*_HIT, "score"), requests, k, embedded, columns)
 
 
 def hybrid_hits(
-    index: IndexTables, requests: DataFrame, scorer: Scorer = KEYWORDS, k: int = HITS_PER_REQUEST
+    index: IndexTables,
+    requests: DataFrame,
+    scorer: Scorer = KEYWORDS,
+    k: int = HITS_PER_REQUEST,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
     """Both rankings as one list per request, by reciprocal rank fusion (Cormack et al., 2009)."""
     keyword, semantic = run_together(
@@ -81,9 +101,19 @@ def hybrid_hits(
         F.sum(1 / (FUSION_OFFSET + F.col("rank"))).alias("score"),
     )
     fused = top_k_per_group(candidates, ["request_id"], by_score("article_id", decimals=9), k)
-    return fused.select(
-        "request_id", "rank", "article_id", "keyword_rank", "semantic_rank", "score"
-    )
+    hits = fused.select(*_HIT, "keyword_rank", "semantic_rank", "score")
+    return _described(hits, requests, k, index.articles, columns)
+
+
+def _described(
+    hits: DataFrame, requests: DataFrame, k: int, articles: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    if unknown := set(columns) - set(ARTICLE_COLUMNS):
+        raise ValueError(f"cannot return {sorted(unknown)}; choose among {ARTICLE_COLUMNS}")
+    if not columns:
+        return hits
+    winners = F.broadcast(hits) if requests.count() * k <= BROADCAST_MAX_ROWS else hits
+    return articles.join(winners, "article_id").select(*hits.columns, *dict.fromkeys(columns))
 
 
 def _weighted_terms(index: IndexTables, requests: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import hashlib
 from collections import defaultdict
 from datetime import date
 
@@ -6,8 +7,13 @@ import pyarrow as pa
 import pytest
 
 from labor_signals.marts import news
+from labor_signals.marts.build import Settings, build_marts
 from labor_signals.marts.inputs import open_inputs
 from labor_signals.models.embedding import hash_word_lists
+from labor_signals.models.identity import ModelMismatchError
+from labor_signals.models.offline import WordCountModel
+from labor_signals.models.scorers import VectorScorer
+from labor_signals.operators import joins
 from labor_signals.search import expected_sql, queries, ranking
 from labor_signals.search.index import SearchIndex
 from labor_signals.sources.tables import SEARCH_REQUESTS, read_table
@@ -17,6 +23,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     headline,
+    plan_of,
     rows_of,
     settings,
     words_in,
@@ -73,6 +80,7 @@ def test_keyword_search_matches_sql(spark, indexed, any_dir):
 def test_keyword_search_needs_no_broadcast(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(folders, "BROADCAST_MAX_ROWS", 0)
     monkeypatch.setattr(ranking, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(joins, "SHARD_ROWS", 3)
     monkeypatch.setattr(ranking, "_MAX_PUSHED_WORDS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert_matches_sql(
@@ -131,3 +139,68 @@ def test_an_index_grows_compacts_and_is_replaced_whole(spark, tmp_path, warehous
     assert rows_of(replaced.articles, "article_id", "article_length") == [("2", 2), ("3", 0)]
     assert rows_of(replaced.words, "word", "article_count") == [("new", 1), ("news", 1)]
     assert rows_of(first.words, "word") == [("news",), ("old",)]
+
+
+def md5_counts(text):
+    firsts = [hashlib.md5(word.encode()).digest()[0] for word in words_in(text)]
+    return unit(np.bincount(firsts, minlength=256))
+
+
+@pytest.fixture(scope="module")
+def own_model(spark, tiny_dir):
+    """A warehouse indexed with a supplied model, and the hits that building it gave."""
+    warehouse = Warehouse.scratch(spark, tiny_dir)
+    return warehouse, queries.search_with_supplied_model(spark, tiny_dir, warehouse)
+
+
+def test_a_supplied_model_embeds_both_the_articles_and_the_queries(spark, tiny_dir, own_model):
+    warehouse, found = own_model
+    articles = {row.article_id: row for row in open_inputs(spark, tiny_dir).classified().collect()}
+    vectors = {each: md5_counts(row.full_text) for each, row in articles.items()}
+    by_keyword = queries.keyword_search(spark, tiny_dir, warehouse).collect()
+    expected, nearest = [], []
+    for request in read_table(spark, tiny_dir, SEARCH_REQUESTS).collect():
+        if words_in(request.query_text or ""):
+            query, scores = md5_counts(request.query_text), defaultdict(float)
+            eligible = [each for each, row in articles.items() if is_eligible(request, row)]
+            hits = ranked(request.request_id, {at: float(vectors[at] @ query) for at in eligible})
+            for request_id, rank, article, *_ in [*hits, *by_keyword]:
+                if request_id == request.request_id:
+                    scores[article] += 1 / (60 + rank)
+            expected += ranked(request.request_id, scores, 9)
+            nearest += hits
+    shown = ranking.ARTICLE_COLUMNS
+    assert_rows(found, [(*hit, *(articles[hit[2]][name] for name in shown)) for hit in expected])
+    scorer = VectorScorer(WordCountModel)
+    assert_rows(queries.semantic_search(spark, tiny_dir, warehouse, scorer, columns=()), nearest)
+
+
+def test_stored_vectors_refuse_another_model(spark, tiny_dir, own_model):
+    warehouse = Warehouse(spark, own_model[0].root)
+    SearchIndex(warehouse).compact()
+    articles = open_inputs(spark, tiny_dir).classified()
+    attempts = (
+        lambda: queries.semantic_search(spark, tiny_dir, warehouse),
+        lambda: queries.hybrid_search(spark, tiny_dir, warehouse),
+        lambda: build_marts(warehouse, ["news_embeddings"], Settings()),
+        lambda: SearchIndex(warehouse).add_unseen(articles, news.embed),
+    )
+    for attempt in attempts:
+        with pytest.raises(ModelMismatchError, match="WordCountModel, not hashed-words"):
+            attempt()
+
+    class Narrower(WordCountModel):
+        def embed(self, texts):
+            return super().embed(texts)[:, :64]
+
+    impostor = VectorScorer(Narrower, name="labor_signals.models.offline:WordCountModel")
+    with pytest.raises(Exception, match="have 256 components"):
+        queries.semantic_search(spark, tiny_dir, warehouse, impostor)
+
+
+def test_vectors_are_scored_without_their_texts(spark, tiny_dir, own_model):
+    scorer = VectorScorer(WordCountModel)
+    hits = queries.semantic_search(spark, tiny_dir, own_model[0], scorer, columns=())
+    assert "MapInArrow" in plan_of(hits) and "full_text" not in plan_of(hits)
+    with pytest.raises(ValueError, match="cannot return"):
+        queries.keyword_search(spark, tiny_dir, own_model[0], columns=["score"])

@@ -3,7 +3,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from labor_signals.operators.neighbours import Ranking, approximate_neighbours, exact_neighbours
+from labor_signals.operators.neighbour_graph import Effort, neighbour_graph
+from labor_signals.operators.neighbours import Ranking, exact_neighbours
 from labor_signals.search import expected_sql, queries
 from labor_signals.sources.tables import SUPPLIED_VECTORS, read_table
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, write_data_dir
@@ -101,14 +102,23 @@ def test_approximate_search_copes_with_a_crowd_of_copies(spark, jitter):
     generator = np.random.default_rng(1)
     matrix = generator.normal(size=(600, 16))
     matrix[::3] = matrix[0] + jitter * generator.normal(size=(200, 16))
-    hits = approximate_neighbours(
-        vector_frame(spark, matrix), "vec_id", 10, recall=0.9, block_rows=50
-    )
-    assert recall_of(hits, matrix, 10) >= 0.85
+    graph = neighbour_graph(vector_frame(spark, matrix), "vec_id", 10, Effort(0.9, cell_rows=25))
+    assert recall_of(graph.hits, matrix, 10) >= 0.85
+    assert graph.pairs_scored <= graph.partitions * len(matrix) * 2 * 25
+
+
+def test_the_pairs_scored_per_clustered_vector_hardly_grow_with_the_corpus(spark):
+    generator, per_vector = np.random.default_rng(3), []
+    for size in (1000, 8000):
+        matrix = generator.normal(size=(size // 20, 32)).repeat(20, axis=0)
+        matrix += 0.2 * generator.normal(size=matrix.shape)
+        graph = neighbour_graph(vector_frame(spark, matrix), "vec_id", 5, Effort(0.65, 50))
+        per_vector.append(graph.pairs_scored / size)
+    assert per_vector[1] < 3 * per_vector[0] < 500
 
 
 @pytest.mark.parametrize("size", [2, 12, 13])
 def test_approximate_search_of_a_tiny_corpus(spark, size):
     matrix = np.random.default_rng(2).normal(size=(size, 4))
-    hits = approximate_neighbours(vector_frame(spark, matrix), "vec_id", 11, recall=0.75)
+    hits = neighbour_graph(vector_frame(spark, matrix), "vec_id", 11, Effort(0.75)).hits
     assert recall_of(hits, matrix, 11) >= 0.75
