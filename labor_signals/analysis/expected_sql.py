@@ -227,6 +227,57 @@ FROM (SELECT series_id, date_trunc('month', observation_date)::DATE AS month, av
       GROUP BY ALL)
 QUALIFY month >= '2020-01-01'"""
 
+SERIES_CALENDAR_CHANGE = """
+WITH monthly AS (
+    SELECT series_id, date_trunc('month', observation_date)::DATE AS month, avg(value) AS value
+    FROM raw_fred_series WHERE value IS NOT NULL GROUP BY ALL)
+SELECT now.*, (now.value / nullif(base.value, 0) - 1) * 100 AS yoy_pct
+FROM monthly AS now
+LEFT JOIN monthly AS base
+    ON base.series_id = now.series_id AND base.month = now.month - INTERVAL 1 YEAR
+WHERE now.month >= '2020-01-01'"""
+
+LAYOFF_EVENT_COVERAGE = rf"""
+WITH events AS (
+    SELECT *, [word FOR word IN regexp_extract_all(lower(company), '[\pL\p{{Nd}}]+')
+               IF word NOT IN ('inc', 'labs', 'systems', 'söhne')] AS name
+    FROM raw_layoffs WHERE company IS NOT NULL AND laid_off_date >= '2020-01-01'
+    QUALIFY row_number() OVER (PARTITION BY layoff_id ORDER BY loaded_at) = 1),
+articles AS (
+    SELECT *, regexp_extract_all(lowered, '[\pL\p{{Nd}}]+') AS words
+    FROM ({marts.LABELLED_ARTICLES})),
+covering AS (
+    SELECT layoff_id, articles.* FROM events JOIN articles
+        ON published_at::DATE BETWEEN laid_off_date - 14 AND laid_off_date + 14
+    WHERE len(name) > 0 AND list_has_all(words, name))
+SELECT layoff_id, company, laid_off_date, laid_off_count, count(article_id) AS article_count,
+       count(*) FILTER (is_fear) AS fear_count, count(*) FILTER (ai_causal_flag) AS ai_causal_count,
+       first(article_id ORDER BY published_at, article_id) AS first_article_id
+FROM events LEFT JOIN covering USING (layoff_id) GROUP BY ALL"""
+
+LISTING_NEWS_BESIDE_PROXY_STOCKS = f"""
+WITH proxies(target_company, ticker) AS (
+    VALUES ('OpenAI', 'MSFT'), ('Anthropic', 'GOOGL'), ('Anthropic', 'AMZN'), ('SpaceX', 'TSLA'),
+           ('Tech Sector', 'QQQ')),
+news AS (
+    SELECT *, date_trunc('month', published_at)::DATE AS month FROM ({marts.NEWS_IPO_CLASSIFIED})),
+stocks AS ({marts.STOCK_MONTHLY_PERFORMANCE}),
+panel AS (SELECT target_company, ticker, month FROM proxies JOIN news USING (target_company)
+          UNION SELECT target_company, ticker, month FROM proxies JOIN stocks USING (ticker))
+SELECT panel.*, count(article_id) AS headline_count,
+       count(*) FILTER (category = 'ipo_optimism') AS optimism_count,
+       count(*) FILTER (category = 'ipo_pessimism') AS pessimism_count,
+       own.monthly_return_pct AS proxy_return_pct,
+       own.monthly_return_pct - market.monthly_return_pct AS excess_return_pct,
+       odds.avg_probability AS ipo_probability
+FROM panel
+LEFT JOIN news USING (target_company, month)
+LEFT JOIN stocks AS own USING (ticker, month)
+LEFT JOIN stocks AS market ON market.ticker = '^GSPC' AND market.month = panel.month
+LEFT JOIN ({marts.MONTHLY_ODDS}) AS odds
+    ON market_category = lower(panel.target_company) || '_ipo' AND odds.month = panel.month
+GROUP BY ALL"""
+
 SERIES_SPIKES = """
 SELECT *, avg(value) OVER w AS baseline, baseline + 2 * stddev_samp(value) OVER w AS threshold
 FROM (SELECT series_id, observation_date, first(value ORDER BY loaded_at) AS value

@@ -54,14 +54,11 @@ def by_outlet(signals: DataFrame) -> DataFrame:
     )
 
 
-def annotated_spikes(overall: DataFrame, themes: DataFrame) -> DataFrame:
+def annotated_spikes(fear_and_themes: DataFrame) -> DataFrame:
     """The spike months, newest first, each with the start of its theme summary."""
-    spikes = with_spikes(overall).where("is_spike")
-    excerpts = themes.select(
-        "month", F.substring("theme_summary", 1, EXCERPT_CHARS).alias("theme_excerpt")
-    )
-    return number_newest_first(spikes.join(excerpts, "month", "left")).select(
-        "month", "position", "headline_count", "fear_share_pct", "spike_baseline", "theme_excerpt"
+    excerpt = F.substring("theme_summary", 1, EXCERPT_CHARS).alias("theme_excerpt")
+    return number_newest_first(with_spikes(fear_and_themes).where("is_spike")).select(
+        "month", "position", "headline_count", "fear_share_pct", "spike_baseline", excerpt
     )
 
 

@@ -1,4 +1,4 @@
-"""The analyses as lazy queries.
+"""The analyses as queries.
 
 The `source` is a data folder, from which a query computes just the part of the marts that it
 needs, or a `Warehouse`, whose stored marts it reads. Where `first` and `last` are offered, they
@@ -11,12 +11,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labor_signals.analysis import fear, headlines, layoffs, macro, series
+from labor_signals.analysis import companies, fear, headlines, layoffs, macro, series
 from labor_signals.functions.dates import coded_month, within_days
 from labor_signals.marts.inputs import Source, open_inputs
 from labor_signals.operators.ranking import number_newest_first
 from labor_signals.operators.reshape import union_labelled
-from labor_signals.presets import ANALYSIS_START, JOBLESS_CLAIMS, MILESTONES, TOPICS
+from labor_signals.presets import (
+    ANALYSIS_START,
+    COVERAGE_DAYS,
+    GENERIC_NAME_WORDS,
+    JOBLESS_CLAIMS,
+    MILESTONES,
+    PROXY_TICKERS,
+    TOPICS,
+)
 from labor_signals.sources.tables import CPS, FRED, JOLTS, POSTINGS, PRICES
 
 
@@ -28,8 +36,7 @@ def fear_vs_layoffs(spark: SparkSession, source: Source) -> DataFrame:
 
 def fear_spikes_annotated(spark: SparkSession, source: Source) -> DataFrame:
     """The months in which fear jumped above its trailing baseline, with what the news was about."""
-    inputs = open_inputs(spark, source)
-    return fear.annotated_spikes(inputs.overall_fear(), inputs.themes())
+    return fear.annotated_spikes(open_inputs(spark, source).fear_and_themes())
 
 
 def outlet_fear_spikes(spark: SparkSession, source: Source) -> DataFrame:
@@ -119,6 +126,26 @@ def largest_layoff_events(spark: SparkSession, source: Source, k: int = 15) -> D
     return layoffs.largest_events(open_inputs(spark, source).view("stg_layoffs"), k)
 
 
+def layoff_event_coverage(
+    spark: SparkSession,
+    source: Source,
+    generic_words: Sequence[str] = GENERIC_NAME_WORDS,
+    days: int = COVERAGE_DAYS,
+) -> DataFrame:
+    """Which layoffs drew fearful or AI-blaming headlines around their date, and which drew none."""
+    inputs = open_inputs(spark, source)
+    events, articles = inputs.view("stg_layoffs"), inputs.classified()
+    return companies.event_coverage(events, articles, generic_words, days)
+
+
+def ipo_proxy_panel(
+    spark: SparkSession, source: Source, proxies: Mapping[str, Sequence[str]] = PROXY_TICKERS
+) -> DataFrame:
+    """Each private company's monthly listing news and odds beside its stand-in stocks."""
+    inputs = open_inputs(spark, source)
+    return companies.proxy_panel(inputs.listings(), inputs.performance(), inputs.odds(), proxies)
+
+
 def latest_indicators(spark: SparkSession, source: Source) -> DataFrame:
     """The headline figures: jobless claims with their change, unemployment and recession odds."""
     inputs = open_inputs(spark, source)
@@ -202,6 +229,11 @@ def series_monthly_yoy(spark: SparkSession, source: Source, by_calendar: bool =
     return series.monthly_with_yearly_change(observations, by_calendar=by_calendar)
 
 
+def series_calendar_yoy(spark: SparkSession, source: Source) -> DataFrame:
+    """Every series' change from the same calendar month a year before, whatever months it lacks."""
+    return series_monthly_yoy(spark, source, by_calendar=True)
+
+
 def series_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """The observations that jump above their trailing baseline, across all economic series."""
     return series.spikes(open_inputs(spark, source).raw(FRED))

@@ -1,10 +1,12 @@
 """What the analyses read: the stored marts of a warehouse, or the same rows computed on the fly."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from labor_signals.marts import digests, economy, layoffs, markets, news, staging, themes
+from labor_signals.marts.build import read_mart
 from labor_signals.operators.reshape import align_on_spine
 from labor_signals.presets import ANALYSIS_START
 from labor_signals.sources.tables import FRED, RAW_TABLES, Table, read_table
@@ -17,7 +19,7 @@ Source = str | Warehouse
 def open_inputs(spark: SparkSession, source: Source) -> "Inputs":
     """The views and marts of the source."""
     if isinstance(source, Warehouse):
-        return StoredInputs(source.read)
+        return StoredInputs(partial(read_mart, source))
     return Inputs(lambda name: read_table(spark, source, RAW_TABLES[name]))
 
 
@@ -72,6 +74,10 @@ class Inputs:
         """The rows of `monthly_sentiment_themes`."""
         return themes.sentiment_themes(self.classified())
 
+    def fear_and_themes(self) -> DataFrame:
+        """Each month's pooled fear beside its theme summary."""
+        return themes.themes_with_fear(self.classified())
+
     def listing_sentiment(self) -> DataFrame:
         """The rows of `monthly_ipo_sentiment`."""
         return themes.listing_sentiment(self.listings())
@@ -156,6 +162,9 @@ class StoredInputs(Inputs):
     def themes(self) -> DataFrame:
         return self._read("monthly_sentiment_themes")
 
+    def fear_and_themes(self) -> DataFrame:
+        return align_on_spine(self.overall_fear(), [self.themes().select("month", "theme_summary")])
+
     def listing_sentiment(self) -> DataFrame:
         return self._read("monthly_ipo_sentiment")
 

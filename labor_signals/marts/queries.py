@@ -7,14 +7,13 @@ one a new scratch warehouse is used, and most of those marts are computed on the
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labor_signals.marts import news, prompts, staging
 from labor_signals.marts.build import ARTICLE_MARTS, Settings, build_marts
 from labor_signals.marts.inputs import Inputs, open_inputs
 from labor_signals.operators.incremental import enrich_new
-from labor_signals.operators.reshape import conform, union_all, union_labelled
 from labor_signals.sources.tables import HEADLINES, RAW_TABLES, read_table
 from labor_signals.storage.warehouse import Warehouse
 
@@ -129,16 +128,13 @@ def incremental_enrichment_runs(spark: SparkSession, data_dir: str) -> DataFrame
     """Grow the three article marts by one run per year of loads, and report on each run."""
     warehouse = Warehouse.scratch(spark, data_dir)
     load_years = warehouse.read(HEADLINES.name).select(F.year("loaded_at")).distinct().collect()
-    runs = [conform(spark.range(0), {"run_year": "int", "mart": "string", "rows_scored": "bigint"})]
+    runs = []
     for (year,) in sorted(load_years):
         added = build_marts(warehouse, ARTICLE_MARTS, Settings(loaded_before=date(year + 1, 1, 1)))
-        scored = {
-            mart: rows.read().selectExpr(f"{year} as run_year", "count(*) as rows_scored")
-            for mart, rows in added.items()
-        }
-        runs.append(union_labelled(scored, "mart"))
-    size = F.sum("rows_scored").over(Window.partitionBy("mart").orderBy("run_year"))
-    return union_all(runs).withColumn("row_count", size)
+        for mart, scored in added.items():
+            runs.append((year, mart, scored.count, warehouse.read(mart).count()))
+    layout = "run_year int, mart string, rows_scored bigint, row_count bigint"
+    return spark.createDataFrame(runs, layout)
 
 
 def sync_mart_columns(

@@ -3,15 +3,23 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.functions.arrays import collect_in_order
 from labor_signals.functions.dates import month_of
+from labor_signals.functions.statistics import percent_of
 from labor_signals.functions.text import distinct_words, is_filler, relabel
+from labor_signals.marts.news import is_fearful
 from labor_signals.models.generation import Writer
 from labor_signals.operators.ranking import by_score, top_k_per_group
-from labor_signals.operators.terms import WHOLE_GROUP, count_words, majority
+from labor_signals.operators.terms import (
+    WHOLE_GROUP,
+    count_words,
+    keyness,
+    majority,
+    with_group_sizes,
+)
 
 _NO_THEMES = "no themes, as the headlines hold no words"
 
@@ -62,6 +70,14 @@ def sentiment_themes(classified: DataFrame, writer: Writer | None = None) -> Dat
     return months.toDF("month", "theme_summary", "headline_count", "ai_causal_count")
 
 
+def themes_with_fear(classified: DataFrame) -> DataFrame:
+    """Per month, from one pass: the `sentiment_themes` summary, its headlines and their fear."""
+    months = _summarize_months(classified, is_fearful(), LABOUR_BRIEF, None)
+    counted = months.toDF("month", "theme_summary", "headline_count", "fearful")
+    share = percent_of(F.col("fearful"), "headline_count")
+    return counted.withColumn("fear_share_pct", share).drop("fearful")
+
+
 def listing_sentiment(classified_listings: DataFrame, writer: Writer | None = None) -> DataFrame:
     """Per month: the themes of the listing news, its headlines, and how many discuss funding."""
     months = _summarize_months(classified_listings, "ipo_flag", LISTING_BRIEF, writer)
@@ -69,7 +85,7 @@ def listing_sentiment(classified_listings: DataFrame, writer: Writer | None = No
 
 
 def _summarize_months(
-    classified: DataFrame, flag: str, brief: Brief, writer: Writer | None
+    classified: DataFrame, flag: Column | str, brief: Brief, writer: Writer | None
 ) -> DataFrame:
     """Four columns: the month, its summary, its articles, and those of them with the flag."""
     monthly = classified.withColumn("month", month_of("published_at"))
@@ -83,14 +99,13 @@ def _summarize_months(
 def _leading_words(monthly: DataFrame, flagged: Column, brief: Brief) -> DataFrame:
     """Summaries and counts from one pass over the articles.
 
-    A word leads by the number of articles using it, which counts up to double the more of the
-    word's whole use falls in that month. Filler words come last.
+    A word leads by how much more the month's articles use it than articles do overall, so the words
+    that every month shares name none of them. Filler words come last.
     """
     judged = monthly.withColumn("stance", relabel("category", brief.stances))
     stance = majority("stance", list(dict.fromkeys(brief.stances.values()))).alias("stance")
     counts = count_words(judged, ["month"], distinct_words("full_text"), stance, flagged)
-    concentration = F.col("text_count") / F.sum("text_count").over(Window.partitionBy("word"))
-    scored = counts.withColumn("score", F.col("text_count") * (1 + concentration))
+    scored = with_group_sizes(counts, "month").withColumn("score", keyness())
 
     is_word = F.col("word") != WHOLE_GROUP
     order = [is_word, is_filler("word"), *by_score("word")]

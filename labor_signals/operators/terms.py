@@ -4,14 +4,13 @@ Groups are few and huge, so all work is keyed by group *and* word, and reduced w
 before it is shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labor_signals.functions.text import distinct_words
+from labor_signals.storage.folders import materialize
 
 # Every text is taken to hold the empty word. Its row thus describes the whole group, and saves a
 # second pass over the texts.
@@ -36,36 +35,40 @@ def majority(label: str, labels: Sequence[str]) -> Column:
     return F.element_at(F.lit(list(labels)), winner)
 
 
-def frequent_words(texts: DataFrame, by: str, text: str, share: float, error: float) -> DataFrame:
-    """The words in at least `share` of a group's texts, without shuffling the long tail of words.
+def with_group_sizes(counts: DataFrame, by: str) -> DataFrame:
+    """Add to `count_words` the `group_texts` of the row's group, `all_texts` and `all_groups`.
 
-    Each task reports a word only if it is in more than `error` of the task's texts of that group.
-    The `approx_count` is therefore short by at most `error` of the group's exact `text_count`,
-    whatever the data and its partitioning. No word below `share - error` is returned.
+    The counts are written once, so the texts are not read again. The groups must be few, as the
+    months of the calendar are: their sizes are broadcast.
     """
-
-    def common_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial_counts = [_count_words(batch, by) for batch in batches]
-        if not partial_counts:
-            return
-        counts = pa.concat_tables(partial_counts).group_by([by, "word"]).aggregate([("n", "sum")])
-        sizes = counts.filter(pc.field("word") == WHOLE_GROUP).select([by, "n_sum"])
-        counts = counts.join(sizes.rename_columns([by, "size"]), by)
-        common = counts.filter(pc.field("n_sum") > pc.field("size") * error)
-        yield from common.select([by, "word", "n_sum"]).to_batches()
-
-    worded = texts.select(by, F.array_append(distinct_words(text), WHOLE_GROUP).alias("words"))
-    reported = worded.mapInArrow(
-        common_in_task, f"{by} {dict(texts.dtypes)[by]}, word string, n_sum bigint"
+    counts = materialize(counts, "word-counts").read()
+    sizes = counts.where(F.col("word") == WHOLE_GROUP).select(
+        by,
+        F.col("text_count").alias("group_texts"),
+        F.sum("text_count").over(Window.partitionBy("word")).alias("all_texts"),
+        F.count("*").over(Window.partitionBy("word")).alias("all_groups"),
     )
-    counts = reported.groupBy(by, "word").agg(F.sum("n_sum").alias("approx_count"))
-    sized = counts.withColumn("text_count", F.max("approx_count").over(Window.partitionBy(by)))
-    cutoff = F.round(F.col("text_count") * (share - error), 9)
-    return sized.where((F.col("word") != WHOLE_GROUP) & (F.col("approx_count") >= cutoff))
+    return counts.join(F.broadcast(sizes), by)
+
 
+def keyness() -> Column:
+    """How far a word's use in its group stands out from its use overall; for `with_group_sizes`.
+
+    This is the signed log-likelihood ratio of a Poisson count (Dunning, 1993). Half a text is added
+    to the expected count, so that a word seen once does not stand out.
+    """
+    overall = F.sum("text_count").over(Window.partitionBy("word")) / F.col("all_texts")
+    seen, expected = F.col("text_count"), overall * F.col("group_texts") + 0.5
+    return F.signum(seen - expected) * (seen * F.log(seen / expected) - seen + expected)
 
-def _count_words(batch: pa.RecordBatch, by: str) -> pa.Table:
-    groups = batch[by].take(pc.list_parent_indices(batch["words"]))
-    pairs = pa.table({by: groups, "word": batch["words"].flatten()})
-    counts = pairs.group_by([by, "word"]).aggregate([([], "count_all")])
-    return counts.rename_columns({"count_all": "n"})
+
+def frequent_words(texts: DataFrame, by: str, text: str, share: float) -> DataFrame:
+    """Each `word` in at least `share` of its `group_texts`, with its `text_count`.
+
+    The counts are exact: Spark's partial aggregation spills when it must, and costs less than
+    sending every word through a sketch in Python.
+    """
+    counts = with_group_sizes(count_words(texts, [by], distinct_words(text)), by)
+    is_frequent = F.col("text_count") >= F.round(F.col("group_texts") * share, 9)
+    frequent = counts.where((F.col("word") != WHOLE_GROUP) & is_frequent)
+    return frequent.select(by, "word", "text_count", "group_texts")

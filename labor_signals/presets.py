@@ -65,6 +65,19 @@ LISTING_KEYWORDS = ("openai", "anthropic", "spacex", "ipo")
 WATCHED_COMPANIES = {"OpenAI": ("openai",), "Anthropic": ("anthropic",), "SpaceX": ("spacex",)}
 OTHER_COMPANY = "Tech Sector"
 
+# The public stocks that stand in for each private company, and the category of bets on its listing.
+PROXY_TICKERS = {
+    "OpenAI": ("MSFT",),
+    "Anthropic": ("GOOGL", "AMZN"),
+    "SpaceX": ("TSLA",),
+    OTHER_COMPANY: ("QQQ",),
+}
+LISTING_MARKETS = {"OpenAI": "openai_ipo", "Anthropic": "anthropic_ipo", "SpaceX": "spacex_ipo"}
+
+# Words of company names that headlines leave out, and the days around a layoff that cover it.
+GENERIC_NAME_WORDS = ("inc", "labs", "systems", "söhne")
+COVERAGE_DAYS = 14
+
 # Prediction markets: the keywords that select a question, and its categories in order of priority.
 MARKET_KEYWORDS = (
     "unemployment",

@@ -35,6 +35,9 @@ ANALYSES = {
     queries.weekly_layoff_trend: expected_sql.WEEKLY_LAYOFFS,
     queries.top_layoff_groups: expected_sql.TOP_LAYOFF_GROUPS,
     queries.largest_layoff_events: expected_sql.LARGEST_LAYOFF_EVENTS,
+    queries.layoff_event_coverage: expected_sql.LAYOFF_EVENT_COVERAGE,
+    queries.ipo_proxy_panel: expected_sql.LISTING_NEWS_BESIDE_PROXY_STOCKS,
+    queries.series_calendar_yoy: expected_sql.SERIES_CALENDAR_CHANGE,
     queries.latest_indicators: expected_sql.LATEST_INDICATORS,
     queries.latest_macro_readings: expected_sql.LATEST_MACRO_READINGS,
     queries.market_vs_tech_rebased: expected_sql.MARKET_AND_TECH_REBASED,

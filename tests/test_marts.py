@@ -1,5 +1,5 @@
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
 
@@ -10,6 +10,7 @@ from labor_signals.marts import expected_sql, news, queries, themes
 from labor_signals.marts.build import ARTICLE_MARTS, Settings, build_marts
 from labor_signals.marts.inputs import open_inputs
 from labor_signals.sources.tables import HEADLINES
+from labor_signals.storage.folders import materialize
 from labor_signals.storage.warehouse import Warehouse
 from tests.support import (
     assert_matches_sql,
@@ -74,6 +75,20 @@ def test_report_matches_sql(spark, any_dir, report):
     assert_matches_sql(report(spark, any_dir), REPORTS[report], any_dir)
 
 
+def test_a_lost_commit_shows_in_the_size_of_its_mart(spark, tmp_path, monkeypatch):
+    def append_without_commit(warehouse, table, rows, note=None):
+        if not warehouse.exists(table):
+            return warehouse.replace(table, rows, note)
+        return materialize(rows, "lost")
+
+    monkeypatch.setattr(Warehouse, "append", append_without_commit)
+    rows = [headline(1, "IPO", loaded="2024-06-01"), headline(2, "IPO", loaded="2025-06-01")]
+    data_dir = write_data_dir(tmp_path, raw_news_headlines=rows)
+    runs = queries.incremental_enrichment_runs(spark, data_dir)
+    classified = runs.where("mart = 'news_classified'").drop("mart")
+    assert rows_of(classified) == [(2024, 1, 1), (2025, 1, 1)]
+
+
 def test_a_second_run_adds_no_article(built):
     assert [added.count for added in build_marts(built, ARTICLE_MARTS).values()] == [0, 0, 0]
 
@@ -128,6 +143,12 @@ def test_themes_prefer_content_words_and_survive_a_month_without_words(spark, tm
     assert april.startswith("no themes")
 
 
+def test_months_are_named_by_what_sets_them_apart(spark, small_dir):
+    summaries = rows_of(open_inputs(spark, small_dir).themes(), "theme_summary")
+    named = Counter(word for (text,) in summaries for word in re.findall(r"(\w+) \(", text))
+    assert max(named.values()) <= len(summaries) / 4
+
+
 def test_whole_word_matching_keeps_tripods_out_of_the_listing_news(spark, tmp_path):
     # The news about real companies is made up for the test.
     rows = [headline(1, "New tripod"), headline(2, "SpaceX and OpenAI eye an IPO")]

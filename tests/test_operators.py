@@ -143,7 +143,7 @@ def test_hot_and_tail_keys_are_each_joined_once(spark, hot_keys):
 
 
 @pytest.mark.parametrize("tasks", [1, 7])
-def test_frequent_words_stay_within_their_error(spark, tasks):
+def test_frequent_words_are_exact_however_the_texts_are_spread(spark, tasks):
     generator = random.Random(2)
     shares = {f"w{at}": at / 1000 for at in range(5, 80, 3)}
     texts = [
@@ -155,12 +155,5 @@ def test_frequent_words_stay_within_their_error(spark, tasks):
     truth = Counter((group, word) for group, text in texts for word in set(text.split()))
     # Sorted texts crowd each word into few tasks, and leave it rare in the others.
     rows = frame(spark, "g int, text string", texts).repartitionByRange(tasks, "text")
-    found = {
-        (row.g, row.word): row
-        for row in terms.frequent_words(rows, "g", "text", 0.05, 0.01).collect()
-    }
-    assert {key for key, count in truth.items() if count >= 0.05 * sizes[key[0]]} <= set(found)
-    for key, row in found.items():
-        assert row.text_count == sizes[row.g]
-        assert truth[key] >= 0.04 * row.text_count
-        assert 0 <= truth[key] - row.approx_count <= 0.01 * row.text_count
+    frequent = [(*key, n, sizes[key[0]]) for key, n in truth.items() if 20 * n >= sizes[key[0]]]
+    assert_rows(terms.frequent_words(rows, "g", "text", 0.05), frequent)

@@ -3,15 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from labor_signals import cli
 from labor_signals.analysis import queries as analysis
-from labor_signals.marts import markets, news, staging, themes
+from labor_signals.functions.text import distinct_words
+from labor_signals.marts import markets, staging
+from labor_signals.operators import joins, terms
 from labor_signals.operators.dedup import earliest_loaded, first_per_key
 from labor_signals.operators.incremental import unseen_rows
 from labor_signals.operators.joins import join_key_statistics
 from labor_signals.operators.ranking import top_k_per_group
 from labor_signals.search import queries as search
+from labor_signals.storage import folders
 from tests.support import plan_of, settings
 
 ROWS = 60_000
@@ -74,10 +78,39 @@ def test_a_hot_ticker_or_month_is_reduced_before_the_shuffle(one_hot_key):
         "k as ticker", "date '2024-01-05' as observation_date", "v as close_val", "loaded_at"
     )
     assert 0 < rows_shuffled(markets.monthly_performance(staging.prices(closes))) < 20
-    articles = one_hot_key.selectExpr(
-        "timestamp_ntz '2024-01-05' as published_at", "concat('layoffs at ', k) as full_text"
-    )
-    assert 0 < rows_shuffled(themes.sentiment_themes(news.classify(articles))) < 100
+    articles = one_hot_key.selectExpr("1 as month", "concat('layoffs at ', k) as text")
+    assert 0 < rows_shuffled(terms.count_words(articles, ["month"], distinct_words("text"))) < 100
+
+
+@pytest.mark.parametrize(
+    "query",
+    [analysis.monthly_theme_terms, analysis.approx_frequent_terms, analysis.fear_spikes_annotated],
+)
+def test_word_statistics_read_the_headlines_once_and_stay_in_the_jvm(
+    spark, tiny_dir, monkeypatch, query
+):
+    plans = []
+
+    def record(rows, label):
+        plans.append(plan_of(rows))
+        return folders.materialize(rows, label)
+
+    monkeypatch.setattr(terms, "materialize", record)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        plans.append(plan_of(query(spark, tiny_dir)))
+    assert "".join(plans).count("raw_news_headlines.parquet") == 1
+    assert not re.search("Python|Arrow", "".join(plans))
+    if query is analysis.approx_frequent_terms:
+        assert "windowspecdefinition(month" not in "".join(plans)
+
+
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(one_hot_key, monkeypatch):
+    monkeypatch.setattr(folders, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(joins, "SHARD_ROWS", 1000)
+    lookup = folders.materialize(one_hot_key.select("k").distinct(), "lookup")
+    joined = joins.join_lookup(one_hot_key, lookup, "k", spread_by="loaded_at")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 3
 
 
 def test_facts_of_a_hot_key_do_not_move_to_meet_their_statistics(one_hot_key):
