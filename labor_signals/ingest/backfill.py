@@ -1,7 +1,7 @@
 """Backfilling the news archive month by month, so that a stopped run keeps what it finished."""
 
 import logging
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +16,16 @@ from labor_signals.presets import ANALYSIS_START, NEWS_HISTORY_DAYS
 from labor_signals.sources.tables import HEADLINES
 from labor_signals.storage.warehouse import Note, Warehouse
 
-_PROGRESS = pa.schema({"month": pa.string(), "unique_articles": pa.int64(), "inserted": pa.int64()})
+_FEEDS = ("archive", "forum")
+_PROGRESS = pa.schema(
+    {
+        "run": pa.int32(),
+        "month": pa.string(),
+        "unique_articles": pa.int64(),
+        "inserted": pa.int64(),
+        "loaded_at": pa.string(),
+    }
+)
 
 log = logging.getLogger(__name__)
 
@@ -43,68 +52,102 @@ class NewsBackfill:
 
     The costly work is done once for all open months: one parse of the bodies and one comparison
     with the stored ids. The months are then committed oldest first, each together with its line of
-    progress. A backfill is known by its range and `name`; running it again resumes it.
+    progress. Progress belongs to a *run*: the range together with one set of landed responses. The
+    same responses resume their run, and any other set starts a new one, which opens every month
+    again and adds what it missed. Stored articles are never touched.
     """
 
-    def __init__(self, warehouse: Warehouse, first: date, last: date, name: str = "news"):
+    def __init__(self, warehouse: Warehouse, first: date, last: date):
         if first > last:
             raise ValueError(f"the backfill starts on {first}, after its last day {last}")
         self._warehouse = warehouse
         self._first, self._last = first, last
-        self._identity = f"{name} {first} {last}"
+        self._identity = f"{first} {last}"
 
     def run(self, payloads: DataFrame) -> None:
-        """Load the months that are not finished yet."""
-        warehouse = self._warehouse
-        months = self._open_months()
+        """Load the months that are not finished for these responses."""
+        warehouse, responses, now = self._warehouse, _signature(payloads), loads.utc_now()
+        progress = self._progress()
+        done = [note for note in progress if note["responses"] == responses]
+        run = done[0]["run"] if done else 1 + max((note["run"] for note in progress), default=0)
+        months = self._open_months({note["month"] for note in done})
         if not months:
             return
         load = loads.news_history(payloads, max(self._first, months[0]), self._last)
         with load.decoded_once():
             (staged, inserted), articles, _ = run_together(
                 warehouse.spark,
-                lambda: self._stage_new_articles(load),
+                lambda: self._stage_new_articles(load, now),
                 lambda: _per_month(load.candidates(), F.count_distinct("article_id")),
                 lambda: load.keep_rejects(warehouse),
             )
         for month in months:
-            progress = {
+            line = {
                 "backfill": self._identity,
+                "responses": responses,
+                "run": run,
                 "month": str(month),
                 "unique_articles": articles.get(month, 0),
                 "inserted": inserted.get(month, 0),
+                "loaded_at": now.isoformat(),
             }
-            warehouse.append_staged(HEADLINES.name, staged.get(str(month)), note=progress)
-            log.info("backfilled %(month)s: %(inserted)d of %(unique_articles)d were new", progress)
+            warehouse.append_staged(HEADLINES.name, staged.get(str(month)), note=line)
+            log.info("run %(run)d, %(month)s: %(inserted)d of %(unique_articles)d were new", line)
 
     def report(self) -> DataFrame:
-        """Per finished month: its `unique_articles`, how many were `inserted`, and the total."""
-        months = self._warehouse.spark.createDataFrame(
-            pa.Table.from_pylist(self._progress(), _PROGRESS)
+        """Per finished month: its `unique_articles` as last seen, all `inserted`, and the total."""
+        months = self.report_by_run().groupBy("month").agg(
+            F.max_by("unique_articles", "run").alias("unique_articles"),
+            F.sum("inserted").alias("inserted"),
         )
-        so_far = F.sum("inserted").over(Window.orderBy("month"))
-        return months.withColumns({"month": F.to_date("month"), "total_inserted": so_far})
+        return months.withColumn("total_inserted", F.sum("inserted").over(Window.orderBy("month")))
+
+    def report_by_run(self) -> DataFrame:
+        """Per `run` and finished `month`: its `unique_articles`, and how many were `inserted`."""
+        return self._progress_table().drop("loaded_at")
+
+    def articles(self) -> DataFrame:
+        """The stored headlines that this backfill inserted, each with its `run`."""
+        stamps = self._progress_table().select("loaded_at", "run").distinct()
+        return self._warehouse.read(HEADLINES.name).join(F.broadcast(stamps), "loaded_at")
 
     def _progress(self) -> list[Note]:
         notes = self._warehouse.notes(HEADLINES.name)
-        return [note for note in notes if note.get("backfill") == self._identity]
+        own = [note for note in notes if note.get("backfill") == self._identity]
+        # A compaction repeats the note before it.
+        return list({(note["run"], note["month"]): note for note in own}.values())
+
+    def _progress_table(self) -> DataFrame:
+        lines = pa.Table.from_pylist(self._progress(), _PROGRESS)
+        return self._warehouse.spark.createDataFrame(lines).withColumns(
+            {"month": F.to_date("month"), "loaded_at": F.to_timestamp_ntz("loaded_at")}
+        )
 
-    def _open_months(self) -> list[date]:
+    def _open_months(self, finished: set[str]) -> list[date]:
         months = [self._first.replace(day=1)]
         while months[-1] < self._last.replace(day=1):
             months.append((months[-1] + timedelta(31)).replace(day=1))
-        finished = {note["month"] for note in self._progress()}
         return [month for month in months if str(month) not in finished]
 
-    def _stage_new_articles(self, load: loads.Load) -> tuple[dict[str, str], dict[date, int]]:
+    def _stage_new_articles(
+        self, load: loads.Load, now: datetime
+    ) -> tuple[dict[str, str], dict[date, int]]:
         """Write the unseen articles as a piece per month; return the pieces' paths and sizes."""
         warehouse = self._warehouse
-        winners = loads.stamp(load.winners(), HEADLINES)
+        winners = loads.stamp(load.winners(), HEADLINES, at=now)
         unseen = not_yet_in(warehouse, HEADLINES.name, winners, HEADLINES.key)
         staged = warehouse.stage(unseen, month_of("published_at"))
         written = warehouse.spark.read.schema(HEADLINES.schema).parquet(*staged.values())
         return staged, _per_month(written, F.count("*"))
 
 
+def _signature(payloads: DataFrame) -> str:
+    """Names a set of archive and forum responses without reading their bodies."""
+    landed = payloads.where(F.col("feed").isin(*_FEEDS))
+    hashes = landed.select(F.xxhash64("payload_id", "feed", "fetched_at").alias("hash")).distinct()
+    count, combined = hashes.agg(F.count("*"), F.bit_xor("hash")).first()
+    return f"{count} {combined}"
+
+
 def _per_month(articles: DataFrame, measure: Column) -> dict[date, int]:
     return dict(articles.groupBy(month_of("published_at")).agg(measure).collect())

@@ -124,6 +124,26 @@ NEW_HEADLINES_BY_ARRIVAL = _new_headlines(
     "payload_id, n", f"{_NEWS_RECORDS} UNION ALL {_HISTORY_RECORDS}"
 )
 
+_EARLY_RECORDS = f"""
+FROM ({_HISTORY_RECORDS})
+WHERE payload_id IN (SELECT payload_id FROM feed_payloads WHERE fetched_at < '2026-06-16')"""
+
+HEADLINES_GAINED_BY_TWO_BACKFILLS = f"""
+SELECT article_id, run, source_name, url, published_at, full_text
+FROM (SELECT 1 AS run, * FROM ({_new_headlines(_HISTORY_ORDER, _EARLY_RECORDS)})
+      UNION ALL SELECT 2, * FROM ({NEW_HISTORY_HEADLINES}))
+QUALIFY run = min(run) OVER (PARTITION BY article_id)"""
+
+_GAP_RECORDS = f"""
+FROM (SELECT *, date_trunc('month', published_at) AS month FROM ({_HISTORY_RECORDS})
+      UNION ALL SELECT *, NULL FROM ({_NEWS_RECORDS}))
+WHERE published_at::DATE BETWEEN '2026-05-20' AND '2026-06-22'"""
+
+NEW_HEADLINES_OF_GAP = f"""
+SELECT article_id, feed, source_name, published_at, full_text
+FROM ({_first_per("article_id", "month NULLS LAST, feed, payload_id, n", _GAP_RECORDS)})
+ANTI JOIN raw_news_headlines USING (article_id)"""
+
 _RECENT_RECORDS = f"""
 SELECT *, NULL AS month FROM ({_NEWS_RECORDS})
 WHERE published_at::DATE BETWEEN '2026-05-31' AND '2026-06-30'

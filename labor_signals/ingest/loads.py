@@ -88,10 +88,12 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def stamp(winners: DataFrame, table: tables.Table, record_feed: bool = False) -> DataFrame:
-    """The winners in the table's columns, stamped as loaded now. What a feed lacks is null."""
+def stamp(
+    winners: DataFrame, table: tables.Table, record_feed: bool = False, at: datetime | None = None
+) -> DataFrame:
+    """The winners in the table's columns, loaded `at` a time or now. What a feed lacks is null."""
     types = {**table.types, "feed": "string"} if record_feed else table.types
-    return conform(winners.withColumn("loaded_at", F.lit(utc_now().isoformat())), types)
+    return conform(winners.withColumn("loaded_at", F.lit((at or utc_now()).isoformat())), types)
 
 
 def turnover_series(payloads: DataFrame) -> Load:
@@ -172,3 +174,13 @@ def load_recent_news(warehouse: Warehouse, payloads: DataFrame, run_date: date)
     fresh = fresh_news(payloads, run_date - timedelta(presets.FRESH_NEWS_DAYS), run_date)
     history = news_history(payloads, run_date - timedelta(presets.NEWS_HISTORY_DAYS), run_date)
     return [load.run(warehouse, record_feed=True) for load in (fresh, history)]
+
+
+def load_news_gap(
+    warehouse: Warehouse, payloads: DataFrame, first: date, last: date
+) -> list[Written]:
+    """Load a range of days of the archive and the forum, and then of the news search."""
+    if first > last:
+        raise ValueError(f"the gap starts on {first}, after its last day {last}")
+    both = (news_history(payloads, first, last), fresh_news(payloads, first, last))
+    return [load.run(warehouse) for load in both]

@@ -5,10 +5,11 @@ warehouse, or to the `warehouse` that the caller passes, and returns the rows th
 """
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labor_signals.concurrency import run_together
 from labor_signals.ingest import audit, loads
@@ -51,10 +52,14 @@ def ingest_stock_prices(
 
 
 def ingest_fresh_news(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    first: date | None = None,
+    last: date | None = None,
 ) -> DataFrame:
-    """Load the news-search articles whose URL is not stored yet."""
-    return _ingest(spark, data_dir, warehouse, loads.fresh_news)
+    """Load the news-search articles whose URL is not stored yet; by default those of any day."""
+    return _ingest(spark, data_dir, warehouse, partial(loads.fresh_news, first=first, last=last))
 
 
 def ingest_news_history(
@@ -117,6 +122,26 @@ def backfill_news_history(
     return backfill.report()
 
 
+def backfill_fill_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cut_off: datetime = datetime(2026, 6, 16),
+    first: date = ANALYSIS_START,
+    last: date = ANALYSIS_END,
+) -> DataFrame:
+    """Backfill from the responses fetched before `cut_off`, then again from all of them.
+
+    The second run adds what the finished months missed. Returns each gained article with its `run`.
+    """
+    backfill = NewsBackfill(warehouse or Warehouse.scratch(spark, data_dir), first, last)
+    payloads = read_table(spark, data_dir, PAYLOADS)
+    backfill.run(payloads.where(F.col("fetched_at") < F.to_timestamp_ntz(F.lit(str(cut_off)))))
+    backfill.run(payloads)
+    shown = ("article_id", "run", "source_name", "url", "published_at", "full_text")
+    return backfill.articles().select(*shown)
+
+
 def split_month_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the backfill requests into the month-sized windows in which the archive is fetched."""
     return request_windows(read_table(spark, data_dir, BACKFILL_REQUESTS))

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labor_signals.functions.dates import month_of
-from labor_signals.marts.build import MARTS, Settings, marts_of_cadence
+from labor_signals.marts import news, staging
+from labor_signals.marts.build import MARTS, Settings, build_marts, marts_of_cadence, read_mart
 from labor_signals.operators.reshape import union_all, union_labelled
 from labor_signals.operators.timeseries import extent
 from labor_signals.plans import checks
-from labor_signals.plans.refresh import Refresh
+from labor_signals.plans.refresh import FEAR_INDEX, NEWS_MARTS, Refresh
 from labor_signals.presets import ANALYSIS_END, ANALYSIS_START, JOBLESS_CLAIMS
 from labor_signals.sources import tables
 from labor_signals.sources.tables import PAYLOADS, RAW_TABLES, read_table
@@ -104,6 +105,32 @@ def monthly_refresh(
     )
 
 
+def catch_up_news(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    first: date = date(2026, 5, 20),
+    last: date = date(2026, 6, 22),
+) -> DataFrame:
+    """Close a gap in the news from all three feeds, and show how that moved the fear index."""
+    warehouse = warehouse or Warehouse.scratch(spark, data_dir)
+    before = build_marts(warehouse, NEWS_MARTS)[FEAR_INDEX].read()
+    history, fresh = Refresh(warehouse).catch_up(read_table(spark, data_dir, PAYLOADS), first, last)
+
+    row, batches = ["month", "source_group"], {"history_added": history, "fresh_added": fresh}
+    added = union_labelled({name: batch.read() for name, batch in batches.items()}, "load")
+    counts = (
+        staging.headlines(added)
+        .withColumn("is_forum", news.is_from_forum())
+        .groupBy(month_of("published_at").alias("month"), news.source_group())
+        .agg(*(F.count_if(F.col("load") == name).alias(name) for name in batches))
+    )
+    previous = before.selectExpr(*row, "fear_share_pct as previous_fear_share_pct")
+    shares = ("previous_fear_share_pct", "fear_share_pct", "ai_causal_share_pct")
+    moved = warehouse.read(FEAR_INDEX).join(counts, row, "left").join(previous, row, "left")
+    return moved.fillna(0, list(batches)).select(*row, "headline_count", *batches, *shares)
+
+
 def full_build(
     spark: SparkSession,
     data_dir: str,
@@ -128,7 +155,8 @@ def rebuild_all_marts(
     """Build all marts, or those of a cadence, without loading; report their sizes and months."""
     warehouse = warehouse or Warehouse.scratch(spark, data_dir)
     built = Refresh(warehouse, Settings(start), strict).publish(cadence)
-    return union_labelled({name: _describe_mart(warehouse.read(name)) for name in built}, "mart")
+    described = {name: _describe_mart(read_mart(warehouse, name)) for name in built}
+    return union_labelled(described, "mart")
 
 
 def _row_counts(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from labor_signals.concurrency import Step, run_steps, run_together
 from labor_signals.ingest import loads
 from labor_signals.marts import staging
-from labor_signals.marts.build import Settings, mart_steps, marts_of_cadence
+from labor_signals.marts.build import (
+    ARTICLE_MARTS,
+    Settings,
+    mart_steps,
+    marts_of_cadence,
+    read_mart,
+)
 from labor_signals.plans.checks import check_warehouse
 from labor_signals.presets import JOBLESS_CLAIMS
 from labor_signals.search.index import SearchIndex
@@ -23,6 +29,9 @@ from labor_signals.sources import tables
 from labor_signals.storage.folders import Written
 from labor_signals.storage.warehouse import Warehouse
 
+FEAR_INDEX = "monthly_news_fear_index"
+NEWS_MARTS = (*ARTICLE_MARTS, FEAR_INDEX)
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -68,6 +77,20 @@ class Refresh:
         self._load(payloads, [*series, *others], all_news)
         self.publish(index=True)
 
+    def catch_up(self, payloads: DataFrame, first: date, last: date) -> list[Written]:
+        """Load a range of days of all news feeds; refresh the news marts and the search index.
+
+        Returns the articles added from the archive and the forum, and those from the news search.
+        """
+        added = loads.load_news_gap(self.warehouse, payloads, first, last)
+        if self.strict:
+            self.warehouse.create_raw_tables()
+            check_warehouse(self.warehouse, strict=True)
+        steps = mart_steps(self.warehouse, NEWS_MARTS, self.settings)
+        steps["index"] = Step(self._replace_search_index, after=["news_embeddings"])
+        run_steps(self.warehouse.spark, steps)
+        return added
+
     def publish(self, cadence: str | None = None, index: bool = False) -> list[str]:
         """Check the raw tables and build the marts of a cadence, or all, with those that they read.
 
@@ -101,4 +124,4 @@ class Refresh:
         return run_together(self.warehouse.spark, *(partial(run, feed) for feed in feeds), *more)
 
     def _replace_search_index(self) -> None:
-        SearchIndex(self.warehouse).rebuild(self.warehouse.read("news_embeddings"))
+        SearchIndex(self.warehouse).rebuild(read_mart(self.warehouse, "news_embeddings"))

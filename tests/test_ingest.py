@@ -15,6 +15,7 @@ from tests.support import (
     headline,
     payload,
     rows_of,
+    table_frame,
     write_data_dir,
 )
 
@@ -31,6 +32,7 @@ LOADS = {
 }
 REPORTS = {
     queries.backfill_news_history: expected_sql.BACKFILL_PROGRESS,
+    queries.backfill_fill_gaps: expected_sql.HEADLINES_GAINED_BY_TWO_BACKFILLS,
     queries.split_month_windows: expected_sql.BACKFILL_WINDOWS,
     queries.payload_rejects: expected_sql.UNUSABLE_PAYLOADS,
     queries.load_audit: expected_sql.PENDING_SERIES_LOADS,
@@ -93,6 +95,36 @@ def test_the_recent_window_applies_before_a_winner_is_picked(spark, tmp_path):
     assert rows_of(inserted, "feed", "full_text") == [("news", "2026-05-31T00:00:00Z")]
 
 
+def test_fresh_news_can_be_loaded_for_a_range_of_days(spark, tmp_path):
+    times = ("2026-05-31T23:59:59Z", "20260601T100000Z", "2026-06-02T23Z", "2026-06-03T00:00:00,5Z")
+    articles = [{"url": time, "title": time, "publishedAt": time} for time in times]
+    landed = [payload(1, "news", {"status": "ok", "articles": articles})]
+    data_dir = write_data_dir(tmp_path, feed_payloads=landed)
+    inserted = queries.ingest_fresh_news(spark, data_dir, None, date(2026, 6, 1), date(2026, 6, 2))
+    assert_rows(inserted.select("url"), [(time,) for time in times[1:3]])
+
+
+def test_a_late_response_enters_a_finished_month_and_leaves_stored_articles(spark, warehouse):
+    def response(payload_id, title, **days):
+        articles = [{"url": at, "title": title, "seendate": f"{days[at]}T000000Z"} for at in days]
+        return payload(payload_id, "archive", {"articles": articles})
+
+    landed = [response(5, "early", a="20240210")]
+    late = [*landed, response(2, "late", a="20240105", b="20240106", c="20240211")]
+    backfill = NewsBackfill(warehouse, date(2024, 1, 1), date(2024, 2, 29))
+    backfill.run(table_frame(spark, PAYLOADS, landed))
+    warehouse.compact(HEADLINES.name)
+    backfill.run(table_frame(spark, PAYLOADS, late))
+    backfill.run(table_frame(spark, PAYLOADS, late * 2))
+
+    articles = [("a", "early", 1), ("b", "late", 2), ("c", "late", 2)]
+    assert rows_of(backfill.articles(), "url", "title", "run") == articles
+    january, february = date(2024, 1, 1), date(2024, 2, 1)
+    by_run = [(1, january, 0, 0), (1, february, 1, 1), (2, january, 2, 1), (2, february, 2, 1)]
+    assert rows_of(backfill.report_by_run()) == by_run
+    assert rows_of(backfill.report()) == [(january, 2, 1, 1), (february, 2, 2, 3)]
+
+
 @pytest.mark.parametrize("commits_before_stop", [0, 1, 2, 3])
 def test_a_stopped_backfill_resumes_to_the_same_end(
     spark, tmp_path, monkeypatch, commits_before_stop

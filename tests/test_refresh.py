@@ -1,8 +1,11 @@
+from datetime import date
+
 import pytest
 
 from labor_signals.marts import build
 from labor_signals.plans import checks, expected_sql, queries
 from labor_signals.search.index import SearchIndex
+from labor_signals.sources.tables import RAW_TABLES
 from labor_signals.storage.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
@@ -10,6 +13,7 @@ JOBS = {
     queries.daily_refresh: expected_sql.TABLE_SIZES_AFTER_DAILY_JOB,
     queries.weekly_refresh: expected_sql.SERIES_AFTER_WEEKLY_JOB,
     queries.monthly_refresh: expected_sql.FIGURES_AFTER_MONTHLY_JOB,
+    queries.catch_up_news: expected_sql.FEAR_INDEX_AFTER_CATCHING_UP,
     queries.full_build: expected_sql.TABLE_SIZES_AFTER_FULL_BUILD,
     queries.rebuild_all_marts: expected_sql.MART_EXTENTS,
 }
@@ -74,6 +78,35 @@ def test_a_repeated_daily_job_adds_nothing(spark, tiny_dir):
     assert_rows(second, [(name, size, 0) for name, size, _ in first])
 
 
+@pytest.mark.parametrize(
+    ("job", "counters"),
+    [
+        (queries.weekly_refresh, ["rows_added"]),
+        (queries.monthly_refresh, []),
+        (queries.catch_up_news, ["history_added", "fresh_added"]),
+    ],
+)
+def test_a_repeated_job_ends_with_the_same_tables(spark, tiny_dir, job, counters):
+    warehouse, runs, added = Warehouse.scratch(spark, tiny_dir), [], []
+    for _ in range(2):
+        report = job(spark, tiny_dir, warehouse)
+        sizes = [(name, warehouse.read(name).count()) for name in RAW_TABLES]
+        runs.append(rows_of(report.drop(*counters, "previous_fear_share_pct")) + sizes)
+        added.append(any(row[name] for row in report.collect() for name in counters))
+    assert_rows(*runs)
+    assert added == [bool(counters), False]
+
+
+def test_a_later_start_moves_every_mart_and_an_earlier_one_brings_the_articles_back(spark, odd_dir):
+    warehouse, start = Warehouse.scratch(spark, odd_dir), date(2024, 1, 1)
+    whole = rows_of(queries.rebuild_all_marts(spark, odd_dir, warehouse))
+    moved = rows_of(queries.rebuild_all_marts(spark, odd_dir, warehouse, start))
+    assert whole != moved == rows_of(queries.rebuild_all_marts(spark, odd_dir, start=start))
+    assert build.build_mart(warehouse, "news_classified").count == 0
+    restored = build.read_mart(warehouse, "news_classified").count()
+    assert ("news_classified", restored) in [row[:2] for row in whole]
+
+
 def test_a_cadence_builds_its_marts_and_those_they_read(spark, empty_dir):
     built = {
         name
