@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.llm.components import Forest, connected_components
-from labor_signals.llm.partitioning import bounded_sample, numbered
 from labor_signals.llm.vectors import by_length, has_direction, unit_vectors
 from labor_signals.operators.matrices import list_column
+from labor_signals.operators.partitioning import bounded_sample, numbered
 from labor_signals.storage.folders import Written, materialize
 
 MIN_COSINE = 0.98
@@ -41,7 +41,7 @@ def near_duplicate_vectors(
     sample_rows: int = SAMPLE_ROWS,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Per row: `vec_id`, `n_links`, `component_id` and whether it is `kept` as its component's least.
+    """Per row: `vec_id`, `n_links`, `component_id`, and whether it is `kept` as the least there.
 
     Rows are linked if their `label`s are equal and the cosine of their `embedding`s, in double
     precision, is at least `min_cosine`. Every such link is found: the `axes`, fitted on at most
@@ -55,7 +55,7 @@ def near_duplicate_vectors(
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
     takes_part = has_direction("embedding") & F.isnotnull("label") & F.isnotnull("vec_id")
-    content = F.unhex(F.md5(F.to_json(F.struct("label", "embedding"))))
+    content = F.array(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in (1, 2)))
     rows = vectors.select(
         F.col("vec_id").cast("long"),
         "embedding",
@@ -111,7 +111,7 @@ def close_blocks(boxes: DataFrame, blocks: int, reach: float) -> DataFrame:
             )
             for side in ("left", "right")
         )
-        # The search starts from each kind's whole sequence, which is interval 0, paired with itself.
+        # The search starts from each kind's whole sequence, interval 0, paired with itself.
         whole = left.withColumn("right", F.lit(0))
         pairs = whole if pairs is None else pairs.join(left, ["kind", "left"])
         gaps = [
@@ -130,7 +130,7 @@ def close_blocks(boxes: DataFrame, blocks: int, reach: float) -> DataFrame:
 def close_intervals(
     points: np.ndarray, left: slice, right: slice, reach: float
 ) -> Iterator[tuple[slice, slice]]:
-    """The pairs of short pieces of two intervals, equal or in order, that are not provably distant."""
+    """The pairs of short pieces of two intervals, equal or in order, that may hold close points."""
     one, other = points[left], points[right]
     gaps = np.maximum(one.min(axis=0) - other.max(axis=0), other.min(axis=0) - one.max(axis=0))
     if np.linalg.norm(gaps.clip(0)) > reach:
@@ -177,7 +177,8 @@ def _bounding_boxes(boxes: DataFrame) -> DataFrame:
     sides = boxes.select("kind", "block", F.posexplode(F.arrays_zip("low", "high")))
     extent = F.struct("pos", F.min("col.low").alias("low"), F.max("col.high").alias("high"))
     extents = sides.groupBy("kind", "block", "pos").agg(extent.alias("extent"))
-    merged = extents.groupBy("kind", "block").agg(F.sort_array(F.collect_list("extent")).alias("box"))
+    box = F.sort_array(F.collect_list("extent")).alias("box")
+    merged = extents.groupBy("kind", "block").agg(box)
     return merged.select("kind", "block", "box.low", "box.high")
 
 

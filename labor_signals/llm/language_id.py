@@ -83,10 +83,10 @@ def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFr
     """The documents with their predicted language, `lang_pred`, and its `score`.
 
     Only the text counts, all of it, in lower case and without ASCII digits and punctuation. The
-    score, from 0 to 1, estimates the share of the text that is in the predicted language. A tie goes
-    to the first language. A null text, one without a letter, or any text if there are no languages
-    is `und` with the score 0. Rows do not affect one another, every row and column stays, and
-    columns named like the two results are replaced.
+    score, from 0 to 1, estimates the share of the text that is in the predicted language. A tie
+    goes to the first language. A null text, one without a letter, or any text if there are no
+    languages is `und` with the score 0. Rows do not affect one another, so ids may be null or
+    repeated. Every row and column stays, and columns named like the two results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(list(languages))
 
@@ -125,7 +125,8 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(len(batch)):
             if reference := _normalized(batch["text"][at : at + 1])[0].tobytes():
-                model = {"length": [len(reference)], "edges": [automaton_edges(reference).tobytes()]}
+                edges = automaton_edges(reference).tobytes()
+                model = {"length": [len(reference)], "edges": [edges]}
                 yield pa.record_batch({"lang": batch["lang"][at : at + 1], **model})
 
 

@@ -23,7 +23,7 @@ from labor_signals.storage.folders import Written, materialize
 
 MAX_EDITS = 1
 
-# A family is spelled out once its variants leave at most this many characters open.
+# A family is spelled out once at most this many characters, divided by the edits, are left open.
 _PIECE_CHARS = 24
 _PLACE = [*KEY, "number"]
 
@@ -62,7 +62,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", version(), "text")
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = _whole_lines(lines.where(F.col("line").rlike(WORD)))
-    cuts = F.filter(_cuts(max_edits), _fits)
+    cuts = F.filter(_cuts(max_edits), lambda cut: _fits(cut, max_edits))
     families = F.transform(cuts, lambda cut: _family_key(cut, max_edits)).alias("families")
     keys = lines.select(*_PLACE, F.unhex(F.md5("piece")).alias("digest"), families)
     copies, originals = _split_off_copies(materialize(keys, "line-keys").read())
@@ -92,6 +92,11 @@ def _shared(families: DataFrame) -> Written:
     return materialize(counts.where("count > 1").select("family"), "shared-families")
 
 
+def _only_shared(families: DataFrame) -> DataFrame:
+    families = materialize(families, "families").read()
+    return families.join(_shared(families).join_side(), "family", "left_semi")
+
+
 def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     wanted = materialize(places.groupBy(*KEY).agg(F.collect_set("number").alias("at")), "places")
     rows = texts.join(wanted.join_side(), KEY).withColumn("lines", F.split("text", "\n"))
@@ -133,9 +138,13 @@ def _cuts(max_edits: int) -> Column:
     return F.expr(f"array({', '.join(cuts)})")
 
 
-def _fits(cut: Column) -> Column:
+def _short_piece(max_edits: int) -> int:
+    return _PIECE_CHARS // max(max_edits, 1)
+
+
+def _fits(cut: Column, max_edits: int) -> Column:
     left = F.col("length") - cut["deletions"]
-    return (left >= 0) & (cut["narrows"] == (left > _PIECE_CHARS))
+    return (left >= 0) & (cut["narrows"] == (left > _short_piece(max_edits)))
 
 
 def _blocks(cut: Column, max_edits: int) -> list[tuple[Column, Column]]:
@@ -156,7 +165,7 @@ def _family_key(cut: Column, max_edits: int) -> Column:
 def _narrow(families: DataFrame, max_edits: int) -> DataFrame:
     cut = F.col("cut")
     rows = families.withColumn("cut", F.explode(_cuts(max_edits)))
-    rows = rows.where((cut["deletions"] == F.col("deletions")) & _fits(cut))
+    rows = rows.where((cut["deletions"] == F.col("deletions")) & _fits(cut, max_edits))
     opened = [F.when(is_open, text) for is_open, text in _blocks(cut, max_edits)]
     narrower = rows.select(
         *_PLACE,
@@ -169,26 +178,25 @@ def _narrow(families: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _variants(lines: DataFrame, shared: Written, max_edits: int) -> DataFrame:
-    """The hashed `variant`s that may meet another, each with a hash of where it was `deleted_at`."""
+    """The hashed `variant`s that may meet another, with a hash of where each was `deleted_at`."""
     deletions = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
     families = _narrow(_whole_lines(lines).withColumn("deletions", deletions), max_edits)
     families = families.join(shared.join_side(), "family", "left_semi")
     longest = lines.agg(F.max(F.length("line"))).first()[0] or 0
-    while (longest := max_edits * ceil(longest / (max_edits + 2))) > _PIECE_CHARS:
-        families = _narrow(families, max_edits)
-    families = materialize(families, "families").read()
+    while (longest := max_edits * ceil(longest / (max_edits + 2))) > _short_piece(max_edits):
+        # With one edit, narrowing only cuts the open text up. With more it multiplies that text.
+        families = _narrow(families if max_edits == 1 else _only_shared(families), max_edits)
 
-    rows = families.join(_shared(families).join_side(), "family", "left_semi")
-    rows, piece, at = rows.withColumn("at", F.lit(1)), F.col("piece"), F.col("at")
+    rows, piece, at = _only_shared(families).withColumn("at", F.lit(1)), F.col("piece"), F.col("at")
     for done in range(max_edits):
         # Deletions go from left to right and leave room for those still to come. Where none is
         # left, the one position tried lies beyond the end.
         to_come = F.col("deletions") - done
         last = F.length(piece) - F.greatest(to_come, F.lit(0)) + 1
         first = F.when(to_come > 0, at).otherwise(last)
-        rows = rows.withColumn("at", F.explode(F.sequence(first, last))).withColumns(
-            {"piece": F.overlay(piece, F.lit(""), at, 1), "deleted_at": F.xxhash64("deleted_at", at)}
-        )
+        rows = rows.withColumn("at", F.explode(F.sequence(first, last)))
+        rows = rows.withColumn("piece", F.overlay(piece, F.lit(""), at, 1))
+        rows = rows.withColumn("deleted_at", F.xxhash64("deleted_at", at))
     return rows.select(
         F.struct("doc_id", "number", "version").alias("place"),
         F.xxhash64("family", piece).alias("variant"),
@@ -203,7 +211,8 @@ def _meetings(variants: DataFrame) -> DataFrame:
     good as one another for whoever needs that variant, so the earliest stands for them all.
     """
     earliest = variants.groupBy("variant", "deleted_at").agg(F.min("place").alias("earlier"))
-    met = variants.select("variant", "place").join(earliest, "variant")
+    # The planner takes the variants to be as small as their families, and would broadcast them.
+    met = variants.select("variant", "place").join(earliest.hint("merge"), "variant")
     in_order = "(earlier.doc_id, earlier.number) < (place.doc_id, place.number)"
     return met.where(in_order).select("place", "earlier").distinct()
 

@@ -10,18 +10,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.llm import cube
 from labor_signals.llm.documents import KEY, take_copies, version, word_count
-from labor_signals.llm.partitioning import Shards, numbered
+from labor_signals.operators.partitioning import Shards, numbered
 from labor_signals.storage.folders import materialize
 
 # Adds a `weight` to a frame that has one row per `source`.
 Weights = Callable[[DataFrame], DataFrame]
 
-BLOCK_DOCS = 20_000
+BLOCK_DOCS = 4_096
 
 _UNITS = "doc_id long, version long, stratum long, size long, whole long, chance double"
 
@@ -81,8 +81,8 @@ def plan_mixture(
 
     rate = F.least(F.col("target") / F.greatest("source_size", F.lit(1)), F.lit(max_copies))
     units = sizes.drop("source").join(targets.join_side(), "stratum")
-    units = units.select(*KEY, "stratum", "size", F.floor(rate).alias("whole"), rate % 1)
-    drawn = _draw(units.toDF(*units.columns[:-1], "chance"), seed, block_docs)
+    shares = F.floor(rate).alias("whole"), (rate % 1).alias("chance")
+    drawn = _draw(units.select(*KEY, "stratum", "size", *shares), seed, block_docs)
     copies = (F.col("whole") + F.col("chance")).cast("long").alias("copies")
     described = drawn.join(targets.join_side(), "stratum")
     return described.select(*KEY, "source", "size", "source_size", "target", copies)
@@ -127,7 +127,7 @@ def _draw(units: DataFrame, seed: int, block_docs: int) -> DataFrame:
     return reduce(DataFrame.union, settled, _fly(blocks, cube.balanced_sample))
 
 
-def _lot(seed: int, level: int):
+def _lot(seed: int, level: int) -> Column:
     return F.xxhash64(*KEY, F.lit(seed), F.lit(level))
 
 

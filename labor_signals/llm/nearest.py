@@ -6,7 +6,6 @@ A table's buckets are packed into *cells*; the vectors and the queries of a crow
 into shards, so a task always holds a bounded number of both.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import ceil, log2
 
@@ -16,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labor_signals.llm.arrays import bounded_slices, expand_ranges
-from labor_signals.llm.partitioning import Shards, bounded_sample
 from labor_signals.llm.stable_hashes import EXACT, StableHashes
 from labor_signals.llm.vectors import by_length, has_direction, unit_vectors
 from labor_signals.operators.matrices import list_column
+from labor_signals.operators.partitioning import Shards, bounded_sample
 from labor_signals.storage.folders import Written, materialize
 
 _HITS = "query_id long, vec_id long, score double"
@@ -54,9 +53,9 @@ def nearest_neighbours(
     to the smaller id, and a vector with the query's own id is no answer. A query whose buckets hold
     fewer than `k` candidates is answered exactly, so answers are short only if the corpus is.
 
-    Rows without an id, and vectors that are null, zero or not all finite, take no part. Only vectors
-    of the same length are compared. An id that occurs twice counts once, with its best score. Other
-    columns are ignored, and without queries or vectors there are no rows.
+    Rows without an id, and vectors that are null, zero or not all finite, take no part. Only
+    vectors of the same length are compared. An id that occurs twice counts once, with its best
+    score. Other columns are ignored, and without queries or vectors there are no rows.
     """
     corpus, asked = _prepare(vectors, queries, k)
     hashes, probes = fit_hashes(corpus, asked, k, tuning)
@@ -114,7 +113,9 @@ def _prepare(vectors: DataFrame, queries: DataFrame, k: int) -> tuple[Written, W
     return materialize(corpus.distinct(), "indexed-vectors"), materialize(asked, "queries")
 
 
-def _depths(hashes: StableHashes, queries: np.ndarray, targets: np.ndarray, most: int) -> np.ndarray:
+def _depths(
+    hashes: StableHashes, queries: np.ndarray, targets: np.ndarray, most: int
+) -> np.ndarray:
     """For each query, the probes per table after which it meets its target; `most` + 1 if never."""
     met = np.zeros((len(queries), most + 1), bool)
     met[:, most] = True

@@ -72,7 +72,7 @@ class PieceModel:
 def encode(
     docs: DataFrame, model: PieceModel, table_chunks: int = TABLE_CHUNKS, framed: bool = True
 ) -> DataFrame:
-    """The documents with the `ids` that the library gives their text, begin and end ids if `framed`.
+    """The documents with the library's `ids` for their text; with begin and end ids if `framed`.
 
     `table_chunks` bounds the shared table and does not change the result. Texts are encoded whole,
     and null as empty. Rows do not affect one another, so ids may be null or repeated. Every row and
@@ -86,7 +86,7 @@ def encode(
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
-    """The text that the library decodes from an array of ids. Null gives null; null ids are skipped."""
+    """The text that the library decodes from an array of ids, skipping nulls; null for null."""
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -146,7 +146,8 @@ class _Codec:
         marked = map(self._whole.normalize, texts.fill_null("").to_numpy(zero_copy_only=False))
         data, offsets = flat_bytes(pa.array(marked, pa.large_string()))
         first, second, third = _MARKER.encode()
-        markers = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+        is_marker = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+        markers = np.flatnonzero(is_marker)
         is_start = np.zeros(len(data) + 1, bool)
         is_start[markers] = True
         is_start[markers + 3] = False
@@ -192,7 +193,8 @@ class _Codec:
         known = pc.index_in(self._known, chunks.dictionary)
         found = known.drop_null().to_numpy()
         rare = np.delete(np.arange(len(chunks.dictionary)), found)
-        parts = [self._known_ids.filter(known.is_valid()), self.segment(chunks.dictionary.take(rare))]
+        segmented = self.segment(chunks.dictionary.take(rare))
+        parts = [self._known_ids.filter(known.is_valid()), segmented]
         rows = np.argsort(np.concatenate([found, rare]))
         return pa.concat_arrays(parts), rows[chunks.indices.to_numpy()], first_chunks
 

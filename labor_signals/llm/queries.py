@@ -58,15 +58,16 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many words lie in 50-word passages of earlier documents, and what is left."""
+    """Per document: its words in 50-word passages of earlier documents, and what is left."""
     cleaned = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, DOCUMENTS))
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    odd_spacing = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), odd_spacing, " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def mixture_plan(docs: DataFrame) -> DataFrame:
-    """The production mixture: sources weighted 5, 2, 1 in turn, 1.5 times the words, 2 copies at most."""
+    """The production mixture: weights 5, 2, 1 in turn, 1.5 times the words, 2 copies at most."""
     return mixing.plan_mixture(docs, mixing.cyclic_weights(SOURCE_WEIGHTS), MIX_VOLUME, MAX_COPIES)
 
 
@@ -85,7 +86,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Documents, words and pieces per source and language, from a new ledger fed the whole corpus."""
+    """Documents, words and pieces per source and language, from a new ledger of the corpus."""
     tokenizers = [WORDS, Tokenizer.of_pieces(pieces.PieceModel.load(model_path))]
     ledger = TokenLedger(Warehouse.scratch(spark), tokenizers)
     ledger.commit("first-load", read_table(spark, data_dir, DOCUMENTS))
@@ -111,7 +112,7 @@ def piece_digests(spark: SparkSession, data_dir: str, model_path: str | None = N
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its language as learned from three quarters of the labels, and if it was held out."""
+    """Per document: its language, as learned from the three quarters that are not `held_out`."""
     docs = read_table(spark, data_dir, DOCUMENTS)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     found = language_id.identify_languages(docs, language_id.learn_languages(docs.where(~held_out)))
@@ -119,7 +120,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per embedding: its links at a cosine of 0.98 within its label, its group, and if it is kept."""
+    """Per embedding: its links at a cosine of 0.98 within its label, and its group."""
     return embedding_dedup.near_duplicate_vectors(_read_embeddings(spark, data_dir))
 
 

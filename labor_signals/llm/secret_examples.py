@@ -1,7 +1,7 @@
 """Made-up credentials and harmless look-alikes, from which the secret tagger learns.
 
 A corpus has no labels for the secrets that patterns miss. Training therefore plants random values,
-in the settings where secrets leak, into real excerpts. None of these values is or was a real secret.
+in the settings where secrets leak, into real excerpts. None of these values is a real secret.
 """
 
 import random
@@ -52,7 +52,7 @@ _LOOK_ALIKES = (
 
 
 def plant(excerpt: str, rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
-    """The excerpt with a look-alike and mostly a secret between its words, and the secret's span."""
+    """The excerpt with a look-alike and mostly a secret among its words, and the secret's span."""
     words = excerpt.split(" ")
     words.insert(rng.randint(0, len(words)), _look_alike(rng))
     if rng.random() < 0.25:

@@ -98,7 +98,7 @@ class Tokens:
         yield file_kind * _CHANGES + changes, 2 ** len(_FILE_TRAITS) * _CHANGES
 
     def _shapes(self) -> list[np.ndarray]:
-        """Per distinct token: its mix of byte classes, its length and how often the class changes."""
+        """Per distinct token: its mix of byte classes, its length and its changes of class."""
         data, offsets = flat_bytes(self.values.dictionary)
         classes, starts = translate(data, _CLASS_BITS), offsets[:-1]
         is_hex = np.minimum.reduceat(translate(data, _IS_HEX), starts)

@@ -1,4 +1,4 @@
-"""Hashes from 2-stable projections (Datar et al., 2004), and their probe order (Lv et al., 2007)."""
+"""Hashes from 2-stable projections (Datar et al., 2004) and their probes (Lv et al., 2007)."""
 
 from dataclasses import dataclass
 

@@ -66,15 +66,20 @@ class TokenLedger:
         language like any other. Rows that share an id all count. Other columns are ignored, and an
         empty batch is committed without changing a total.
         """
-        if any(note.get("batch") == batch for note in self.warehouse.notes(self.table)):
+        if batch in self.batches():
             return False
         added = self._empty(_ENTRIES) if upserts is None else self._count(upserts)
         deltas = added
         if self.warehouse.exists(self.table):
             deltas = added.union(self._retractions(added, deletes))
-        self._write(deltas, self.totals(), {"batch": batch})
+        self._write(deltas, self.totals(), {"batches": [batch]}, replace=False)
         return True
 
+    def batches(self) -> list[str]:
+        """The names of the batches applied so far, oldest first."""
+        notes = self.warehouse.notes(self.table, history=False)
+        return [name for note in notes for name in note["batches"]]
+
     def totals(self) -> DataFrame:
         """`n_docs` and `n_tokens` of every `source`, `lang` and `tokenizer` that has documents."""
         return self._read("totals", _TOTALS, self.warehouse.folders(self.table)[-1:])
@@ -85,10 +90,11 @@ class TokenLedger:
 
     def compact(self) -> None:
         """Replace the history of entries by what they add up to. Batch names are remembered."""
-        self._write(self.counts(), self._empty(_TOTALS), {}, replace=True)
+        self._write(self.counts(), self._empty(_TOTALS), {"batches": self.batches()}, replace=True)
 
     def _count(self, docs: DataFrame) -> DataFrame:
-        counts = [part for one in self.tokenizers for part in (F.lit(one.version), one.count("text"))]
+        named = ((F.lit(one.version), one.count("text")) for one in self.tokenizers)
+        counts = [part for entry in named for part in entry]
         counted = docs.select(
             F.col("doc_id").cast("long"),
             version("source", "lang"),
@@ -113,7 +119,7 @@ class TokenLedger:
         outdated = held.join(added.select(*KEY).toDF("new_id", "new_version"), still_true, "anti")
         return outdated.withColumns({name: -F.col(name) for name in ("n_docs", "n_tokens")})
 
-    def _write(self, entries: DataFrame, base: DataFrame, note: Note, replace: bool = False) -> None:
+    def _write(self, entries: DataFrame, base: DataFrame, note: Note, replace: bool) -> None:
         with self.warehouse.new_folder(self.table, replace, note) as path:
             stored = write_folder(entries, f"{path}/entries").read()
             write_folder(_net(base.union(stored.drop(*KEY))), f"{path}/totals")
