@@ -23,7 +23,7 @@ from labor_signals.storage.folders import Written, materialize
 
 MAX_EDITS = 1
 
-# A family is spelled out once at most this many characters, divided by the edits, are left open.
+# A family is spelled out once its variants leave at most this many characters open.
 _PIECE_CHARS = 24
 _PLACE = [*KEY, "number"]
 
@@ -52,17 +52,20 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """`doc_id`, `version` and `number`, from 0, of each line that repeats an earlier one.
 
     Lines end at line feeds and are ordered by id and number. A line repeats another if at most
-    `max_edits` characters, from 0 to 3, must be inserted, deleted or replaced to get it. Lines are
+    `max_edits` characters, from 0 to 2, must be inserted, deleted or replaced to get it. Lines are
     judged on the input, so the earlier line may be a repeat itself, and they are compared whole at
     any length. Blank lines, null texts and rows without an id take no part. Rows that share an id
     tie, so neither is earlier, and repeated rows lose the same lines. No rows give no rows.
+
+    The work grows in proportion to the text for one edit. For two, a line that has a close partner
+    costs the square of its length, so that bound suits short lines.
     """
-    if not 0 <= max_edits <= 3:
-        raise ValueError("max_edits must be from 0 to 3")
+    if not 0 <= max_edits <= 2:
+        raise ValueError("max_edits must be from 0 to 2")
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", version(), "text")
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = _whole_lines(lines.where(F.col("line").rlike(WORD)))
-    cuts = F.filter(_cuts(max_edits), lambda cut: _fits(cut, max_edits))
+    cuts = F.filter(_cuts(max_edits), _fits)
     families = F.transform(cuts, lambda cut: _family_key(cut, max_edits)).alias("families")
     keys = lines.select(*_PLACE, F.unhex(F.md5("piece")).alias("digest"), families)
     copies, originals = _split_off_copies(materialize(keys, "line-keys").read())
@@ -123,28 +126,26 @@ def _cuts(max_edits: int) -> Column:
     each border. The cuts that leave everything open are for pieces that are short already.
     """
     blocks = range(max_edits + 2)
-    cuts = []
+    cuts = {}
     for deletions in range(max_edits + 1):
         choices = [(blocks, [0] * deletions)]
         for chosen in combinations(blocks, max_edits):
             choices += [(chosen, hit) for hit in combinations_with_replacement(chosen, deletions)]
         for chosen, hit in choices:
-            before = [sum(block < border for block in hit) for border in range(len(blocks) + 1)]
-            opened = [block in chosen for block in blocks]
-            cuts.append(
-                f"struct({deletions} AS deletions, array{tuple(before)} AS before,"
-                f" array{tuple(opened)} AS open, {not all(opened)} AS narrows)"
+            before = tuple(sum(at < border for at in hit) for border in range(len(blocks) + 1))
+            opened = tuple(block in chosen for block in blocks)
+            # Cuts that differ only within a stretch of open blocks give the same family.
+            closed = tuple((block, before[block]) for block in blocks if block not in chosen)
+            cuts[deletions, closed] = (
+                f"struct({deletions} AS deletions, array{before} AS before,"
+                f" array{opened} AS open, {bool(closed)} AS narrows)"
             )
-    return F.expr(f"array({', '.join(cuts)})")
-
-
-def _short_piece(max_edits: int) -> int:
-    return _PIECE_CHARS // max(max_edits, 1)
+    return F.expr(f"array({', '.join(cuts.values())})")
 
 
-def _fits(cut: Column, max_edits: int) -> Column:
+def _fits(cut: Column) -> Column:
     left = F.col("length") - cut["deletions"]
-    return (left >= 0) & (cut["narrows"] == (left > _short_piece(max_edits)))
+    return (left >= 0) & (cut["narrows"] == (left > _PIECE_CHARS))
 
 
 def _blocks(cut: Column, max_edits: int) -> list[tuple[Column, Column]]:
@@ -165,7 +166,7 @@ def _family_key(cut: Column, max_edits: int) -> Column:
 def _narrow(families: DataFrame, max_edits: int) -> DataFrame:
     cut = F.col("cut")
     rows = families.withColumn("cut", F.explode(_cuts(max_edits)))
-    rows = rows.where((cut["deletions"] == F.col("deletions")) & _fits(cut, max_edits))
+    rows = rows.where((cut["deletions"] == F.col("deletions")) & _fits(cut))
     opened = [F.when(is_open, text) for is_open, text in _blocks(cut, max_edits)]
     narrower = rows.select(
         *_PLACE,
@@ -182,10 +183,11 @@ def _variants(lines: DataFrame, shared: Written, max_edits: int) -> DataFrame:
     deletions = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
     families = _narrow(_whole_lines(lines).withColumn("deletions", deletions), max_edits)
     families = families.join(shared.join_side(), "family", "left_semi")
-    longest = lines.agg(F.max(F.length("line"))).first()[0] or 0
-    while (longest := max_edits * ceil(longest / (max_edits + 2))) > _short_piece(max_edits):
-        # With one edit, narrowing only cuts the open text up. With more it multiplies that text.
-        families = _narrow(families if max_edits == 1 else _only_shared(families), max_edits)
+    # With one edit, narrowing cuts the open text up. With two it would list variants repeatedly.
+    if max_edits == 1:
+        longest = lines.agg(F.max(F.length("line"))).first()[0] or 0
+        while (longest := ceil(longest / (max_edits + 2))) > _PIECE_CHARS:
+            families = _narrow(families, max_edits)
 
     rows, piece, at = _only_shared(families).withColumn("at", F.lit(1)), F.col("piece"), F.col("at")
     for done in range(max_edits):
