@@ -8,7 +8,7 @@ and the language that needs the fewest phrases so weighted wins.
 
 import string
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -88,10 +88,12 @@ def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFr
     languages is `und` with the score 0. Rows do not affect one another, so ids may be null or
     repeated. Every row and column stays, and columns named like the two results are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(list(languages))
+    # A broadcast names its classes rather than carrying them, so it gets plain values.
+    shared = docs.sparkSession.sparkContext.broadcast([astuple(one) for one in languages])
 
     def prepare():
-        return partial(_identify, shared.value, [CrossParser.of(one.edges) for one in shared.value])
+        known = [Language(*values) for values in shared.value]
+        return partial(_identify, known, [CrossParser.of(one.edges) for one in known])
 
     found = map_texts("text", prepare, "struct<lang_pred: string, score: double>")
     fields = {name: F.col("score")[name] for name in ("lang_pred", "score")}
