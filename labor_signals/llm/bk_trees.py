@@ -1,6 +1,6 @@
 """Burkhard-Keller trees over 64-bit fingerprints, built and searched a level at a time."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -37,8 +37,8 @@ class BkTrees:
 
     @classmethod
     def grow(cls, ids: np.ndarray, prints: np.ndarray, buckets: np.ndarray) -> "BkTrees":
-        """Insert the fingerprints, which are distinct within a bucket, in order of id."""
-        waiting = np.lexsort((ids, buckets))
+        """Insert the fingerprints, which are distinct within a bucket, the most central first."""
+        waiting = np.lexsort((ids, hamming(prints, _majorities(prints, buckets)), buckets))
         slots, nodes, taken_slots, placed = buckets[waiting], [], [], 0
         while len(waiting):
             is_first = np.zeros(len(waiting), bool)
@@ -73,17 +73,24 @@ class BkTrees:
         return self.roots[above]
 
     def within(
-        self, prints: np.ndarray, buckets: np.ndarray, radius: int
+        self,
+        prints: np.ndarray,
+        buckets: np.ndarray,
+        radius: int,
+        satisfied: Callable[[np.ndarray], np.ndarray] | None = None,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of (probe, node) positions that share a bucket and lie within the radius.
 
         From a node at distance d, the triangle inequality leaves only the edges from d - radius to
-        d + radius to follow.
+        d + radius to follow. The search of a probe ends early once it is `satisfied`.
         """
         probes = np.flatnonzero(np.isin(buckets, self.roots))
         pending = [(probes, np.searchsorted(self.roots, buckets[probes]))]
         while pending:
             probes, nodes = pending.pop()
+            if satisfied is not None:
+                searching = ~satisfied(probes)
+                probes, nodes = probes[searching], nodes[searching]
             distances = hamming(prints[probes], self.prints[nodes])
             yield probes[distances <= radius], nodes[distances <= radius]
             middle = nodes * _EDGE_SPAN + distances
@@ -93,3 +100,12 @@ class BkTrees:
             nodes = len(self.roots) + expand_ranges(starts, stops)
             for at in range(0, len(nodes), _VISITS):
                 pending.append((probes[at : at + _VISITS], nodes[at : at + _VISITS]))
+
+
+def _majorities(prints: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """For each fingerprint, the bits that most fingerprints of its bucket have."""
+    _, which, sizes = np.unique(buckets, return_inverse=True, return_counts=True)
+    centres = np.zeros(len(sizes), np.int64)
+    for bit in range(64):
+        centres |= (2 * np.bincount(which, (prints >> bit) & 1) > sizes).astype(np.int64) << bit
+    return centres[which]

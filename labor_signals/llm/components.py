@@ -23,6 +23,10 @@ class Forest:
             while ((above := self._roots[self._roots]) != self._roots).any():
                 self._roots = above
 
+    def connected(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each pair of positions, whether links lead from one to the other."""
+        return self._roots[self._nodes[left]] == self._roots[self._nodes[right]]
+
     def smallest(self) -> np.ndarray:
         """For each item, the smallest id that it is connected with."""
         return self._ids[self._roots[self._nodes]]

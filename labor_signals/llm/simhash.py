@@ -5,6 +5,10 @@ bits apart. They are therefore bucketed first: if the 64 bits are cut into block
 within the radius agree on all but `radius` of the blocks (Manku et al., 2007). Buckets are packed
 into shards of a bounded size, and each shard gets a BK-tree per bucket. Where a bucket is spread
 over several shards, their trees are broadcast to one another. No link is lost on the way.
+
+A crowd of near copies has links between all its pairs, but only its connection matters. So a
+fingerprint stops searching once it is connected to the root of its bucket's tree. Of two that are
+linked, either both stop, and are then connected, or one goes on and finds the other.
 """
 
 from collections.abc import Iterator
@@ -23,6 +27,7 @@ from labor_signals.llm.bk_trees import TREES_TYPE, BkTrees
 from labor_signals.llm.components import Forest, connected_components
 from labor_signals.llm.documents import KEY, take_copies, version
 from labor_signals.llm.texts import Words, map_texts, translation
+from labor_signals.operators.matrices import list_column
 from labor_signals.operators.partitioning import Shards
 from labor_signals.storage.folders import Written, materialize
 
@@ -93,16 +98,18 @@ def close_links(
     entries = entries.withColumn("cell", F.pmod("bucket", F.lit(cells)))
     shards = Shards.measure(entries, "cell", shard_rows)
     dealt = shards.deal(entries, "fingerprint", "shard").groupBy("cell", "shard")
-    grown = dealt.applyInArrow(_grow, f"cell long, shard long, trees {TREES_TYPE}")
-    trees = materialize(grown, "bk-trees").read()
+    layout = f"cell long, shard long, trees {TREES_TYPE}, parents array<long>"
+    grown = materialize(dealt.applyInArrow(lambda rows: _grow(radius, rows), layout), "bk-trees")
+    links = grown.read().select(F.inline(F.arrays_zip("trees.ids", "parents")))
+    links = links.toDF("node", "parent").where("node != parent")
+    if shards.crowded.count == 0:
+        return links
 
-    searches = trees.select("trees")
-    if shards.crowded.count:
-        earlier = F.explode(F.sequence(F.lit(0), F.col("shard") - 1)).alias("shard")
-        sent = materialize(trees.where("shard > 0").select("cell", earlier, "trees"), "sent-trees")
-        met = trees.withColumnRenamed("trees", "probes").join(sent.join_side(), ["cell", "shard"])
-        searches = searches.unionByName(met.select("trees", "probes"), allowMissingColumns=True)
-    return searches.mapInArrow(partial(_search, radius), "node long, parent long")
+    packed = grown.read().select("cell", "shard", F.struct("trees", "parents").alias("one"))
+    earlier = F.explode(F.sequence(F.lit(0), F.col("shard") - 1))
+    sent = packed.where("shard > 0").select("cell", earlier, "one").toDF("cell", "shard", "other")
+    met = packed.join(materialize(sent, "sent-trees").join_side(), ["cell", "shard"])
+    return links.union(met.mapInArrow(partial(_search_across, radius), links.schema))
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
@@ -136,21 +143,37 @@ def _bucket_masks(radius: int, key_bits: float) -> list[int]:
     return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, agreeing)]
 
 
-def _grow(shard: pa.Table) -> pa.Table:
+def _grow(radius: int, shard: pa.Table) -> pa.Table:
+    """One row: the shard's `trees`, and as `parents` the least id that each node reaches."""
     trees = BkTrees.grow(*(shard[name].to_numpy() for name in ("node", "fingerprint", "bucket")))
-    return shard.select(["cell", "shard"]).slice(0, 1).append_column("trees", trees.to_arrow())
+    parents = _connect([trees], trees.ids, radius)
+    row = shard.select(["cell", "shard"]).slice(0, 1).append_column("trees", trees.to_arrow())
+    return row.append_column("parents", list_column(parents[None]))
 
 
-def _search(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search each row's `trees` for the nodes of its `probes`, or for their own nodes."""
+def _search_across(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_struct_array():
-            trees = probes = BkTrees.from_arrow(row["trees"])
-            if "probes" in row and row["probes"].is_valid:
-                probes = BkTrees.from_arrow(row["probes"])
-            ids = np.concatenate([trees.ids, probes.ids])
-            forest = Forest(ids)
-            for asking, found in trees.within(probes.prints, probes.buckets(), radius):
-                forest.connect(len(trees.ids) + asking, found)
-            parents = forest.smallest()
-            yield pa.record_batch({"node": ids, "parent": parents}).filter(ids != parents)
+        for pair in zip(batch["one"], batch["other"]):
+            shards = [BkTrees.from_arrow(side["trees"]) for side in pair]
+            before = np.concatenate([side["parents"].values for side in pair])
+            links = np.unique(np.stack([before, _connect(shards, before, radius)]), axis=1)
+            yield pa.record_batch(list(links[:, links[0] != links[1]]), ["node", "parent"])
+
+
+def _connect(shards: list[BkTrees], parents: np.ndarray, radius: int) -> np.ndarray:
+    """The nodes' `parents` after one shard has searched itself, or two have searched each other."""
+    ids = np.concatenate([trees.ids for trees in shards])
+    buckets = np.concatenate([trees.buckets() for trees in shards])
+    roots, places = np.searchsorted(shards[0].roots, buckets), np.arange(len(ids))
+    forest = Forest(np.concatenate([ids, parents]))
+    forest.connect(places, len(ids) + places)
+
+    sides = list(zip(shards, np.split(places, [len(shards[0].ids)])))
+    for (asking, own), (searched, other) in zip(sides, reversed(sides)):
+
+        def reach_root(probes: np.ndarray, own: np.ndarray = own) -> np.ndarray:
+            return forest.connected(own[probes], roots[own[probes]])
+
+        for probes, nodes in searched.within(asking.prints, buckets[own], radius, reach_root):
+            forest.connect(own[probes], other[nodes])
+    return forest.smallest()[places]

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from labor_signals.llm import queries
+from labor_signals.llm import bk_trees, queries, simhash
 from labor_signals.llm.bk_trees import BkTrees, hamming
+from labor_signals.llm.components import Forest
 from labor_signals.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 from labor_signals.storage import folders
 from labor_signals.storage.folders import materialize
@@ -53,6 +54,17 @@ def test_no_link_is_lost_when_buckets_are_split(spark, monkeypatch, bucket_rows,
     assert 6 < len(set(expected.values())) < 100
 
 
+def test_a_crowd_of_near_copies_is_connected_without_visiting_all_its_pairs(monkeypatch):
+    flipped = np.random.default_rng(0).random((3000, 40)) < 0.07
+    prints, compared = np.unique(flipped @ (1 << np.arange(40))), []
+    trees = BkTrees.grow(np.arange(len(prints)), prints, np.zeros_like(prints))
+    monkeypatch.setattr(bk_trees, "hamming", lambda a, b: compared.append(len(a)) or hamming(a, b))
+    parents = simhash._connect([trees], trees.ids, 4)
+    forest = Forest(trees.ids)
+    forest.connect(*np.nonzero(hamming(trees.prints[:, None], trees.prints) <= 4))
+    assert (parents == forest.smallest()).all() and sum(compared) < len(prints) ** 2 / 50
+
+
 @pytest.fixture(scope="module")
 def odd_rows():
     long = prose(1, 150_000)
