@@ -122,7 +122,10 @@ def _stretches_that_may_repeat(texts: DataFrame, window: int) -> DataFrame:
     spread = runs.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
     shared = materialize(spread.where("shared").select("anchor"), "shared-anchors")
     wanted = runs.join(shared.join_side(), "anchor", "left_semi").groupBy(*KEY)
-    wanted = wanted.agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    # Runs never overlap, so dropping every border that two of them share joins them.
+    starts, stops = F.collect_set("start"), F.collect_set("stop")
+    outer = [F.sort_array(F.array_except(*sides)) for sides in ((starts, stops), (stops, starts))]
+    wanted = wanted.agg(F.arrays_zip(*outer).alias("spans"))
     rows = texts.join(materialize(wanted, "candidate-windows").join_side(), KEY)
     return rows.mapInArrow(partial(_excerpts, window), f"{_PLACED}, windows long, text string")
 
