@@ -17,6 +17,10 @@ from labor_signals.storage.folders import materialize
 
 COLUMNS = list(DOCUMENTS.types)
 
+# Spark hands Python up to 64 MB of text at a time, of which each task holds several copies outside
+# the heap. Unless the session has a limit of its own, the stages set this one.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of which at least half is in one of the languages that the labels teach.
@@ -24,7 +28,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and letterless texts go, and so does everything if no document has a label. A missing label
     is filled in. Here and in the later stages, other columns are dropped and no rows give no rows.
     """
-    docs = docs.select(COLUMNS)
+    docs = _stage_input(spark, docs)
     return language_id.keep_identified(docs, language_id.learn_languages(docs))
 
 
@@ -33,7 +37,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars` is measured again. Null and blank texts, rows without an id and repeated rows stay.
     """
-    cleaned = line_dedup.remove_repeated_lines(docs.select(COLUMNS))
+    cleaned = line_dedup.remove_repeated_lines(_stage_input(spark, docs))
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
@@ -43,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and wordless texts form one group, a repeated row stays once, and rows without an id stay.
     """
-    return simhash.drop_near_duplicates(docs.select(COLUMNS), shingle_words=4, radius=4)
+    return simhash.drop_near_duplicates(_stage_input(spark, docs), shingle_words=4, radius=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Copies keep their id. A null source is a source, and a null text has no words.
     """
-    docs = docs.select(COLUMNS)
+    docs = _stage_input(spark, docs)
     return mixing.apply_mixture(docs, mixture_plan(docs))
 
 
@@ -61,7 +65,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     `packed_ids` has the ids, with begin and end ids, as little-endian unsigned 32-bit numbers. A
     null text is encoded as an empty one.
     """
-    encoded = pieces.round_trip(docs.select(COLUMNS), pieces.PieceModel.load())
+    encoded = pieces.round_trip(_stage_input(spark, docs), pieces.PieceModel.load())
     return encoded.select(
         "doc_id",
         "lang",
@@ -87,3 +91,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name).read()
     return docs
+
+
+def _stage_input(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return docs.select(COLUMNS)

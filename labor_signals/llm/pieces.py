@@ -32,7 +32,8 @@ TABLE_CHUNKS = 500_000
 TABLE_CHUNK_BYTES = 48
 
 _MARKER = "▁"
-_SLICE_BYTES = 2**22
+# Counting holds no ids, so it affords larger slices, in which more chunks repeat.
+_COUNTED_BYTES = 2**22
 _DECODED_IDS = 2**18
 _IDS = pa.list_(pa.int32())
 # Protobuf fields that, appended to a model, switch its normaliser off: a `normalizer_spec` with an
@@ -79,9 +80,7 @@ def encode(
     column stays, and a column named `ids` is replaced.
     """
     table = docs.sparkSession.sparkContext.broadcast(chunk_table(docs, model, table_chunks))
-    ids = map_texts(
-        "text", lambda: _Codec(model, table.value, framed).encode, "array<int>", _SLICE_BYTES
-    )
+    ids = map_texts("text", lambda: _Codec(model, table.value, framed).encode, "array<int>")
     return docs.withColumn("ids", ids)
 
 
@@ -102,14 +101,14 @@ def round_trip(docs: DataFrame, model: PieceModel, table_chunks: int = TABLE_CHU
     """
     table = docs.sparkSession.sparkContext.broadcast(chunk_table(docs, model, table_chunks))
     kind = "struct<packed_ids: binary, decoded: string>"
-    both = map_texts("text", lambda: _Codec(model, table.value).round_trip, kind, _SLICE_BYTES)
+    both = map_texts("text", lambda: _Codec(model, table.value).round_trip, kind)
     fields = {name: F.col("decoded")[name] for name in ("packed_ids", "decoded")}
     return docs.withColumn("decoded", both).withColumns(fields)
 
 
 def count_pieces(text: Column | str, model: PieceModel) -> Column:
     """The number of pieces in a text, without begin and end ids; 0 for null."""
-    return map_texts(text, lambda: _Codec(model).count, "long", 2 * _SLICE_BYTES)
+    return map_texts(text, lambda: _Codec(model).count, "long", _COUNTED_BYTES)
 
 
 def chunk_table(docs: DataFrame, model: PieceModel, size: int = TABLE_CHUNKS) -> pa.Table:
@@ -127,7 +126,8 @@ def chunk_table(docs: DataFrame, model: PieceModel, size: int = TABLE_CHUNKS) ->
         if (room := room - chunks) >= 0:
             bands.append(band)
     ids = map_texts("chunk", lambda: _Codec(model).segment, "array<int>")
-    return banded.where(F.col("band").isin(bands)).select("chunk", ids.alias("ids")).toArrow()
+    table = banded.where(F.col("band").isin(bands)).select("chunk", ids.alias("ids")).toArrow()
+    return table.cast(pa.schema({"chunk": pa.binary(), "ids": _IDS})).combine_chunks()
 
 
 class _Codec:
@@ -135,10 +135,9 @@ class _Codec:
 
     def __init__(self, model: PieceModel, table: pa.Table | None = None, framed: bool = True):
         self._whole, self._marked = model.processor(), model.processor(normalizing=False)
-        self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
-        if table is not None:
-            self._known = table["chunk"].cast(pa.large_binary()).combine_chunks()
-            self._known_ids = table["ids"].cast(_IDS).combine_chunks()
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], _IDS)
+        if table is not None and table.num_rows:
+            self._known, self._known_ids = table.combine_chunks().to_batches()[0].columns
         self._frame = (self._whole.bos_id(), self._whole.eos_id()) if framed else (-1, -1)
 
     def chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -190,7 +189,7 @@ class _Codec:
     def _look_up(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """The ids of the texts' distinct chunks, each chunk's row there, and each text's first."""
         chunks, first_chunks = self.chunks(texts)
-        known = pc.index_in(self._known, chunks.dictionary)
+        known = pc.index_in(self._known, chunks.dictionary.cast(pa.binary()))
         found = known.drop_null().to_numpy()
         rare = np.delete(np.arange(len(chunks.dictionary)), found)
         segmented = self.segment(chunks.dictionary.take(rare))
@@ -202,7 +201,7 @@ class _Codec:
 def _count_chunks(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codec = _Codec(model)
     for batch in batches:
-        for part in text_slices(batch["text"], 2 * _SLICE_BYTES):
+        for part in text_slices(batch["text"], _COUNTED_BYTES):
             chunks, _ = codec.chunks(batch["text"][part])
             distinct = chunks.dictionary.cast(pa.binary())
             counts = pa.record_batch({"chunk": distinct, "uses": np.bincount(chunks.indices)})

@@ -18,7 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = 0x20
 
 # Working memory is a multiple of the text in hand, so Arrow batches are cut to about this size.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 
 def translation(separators: str = string.whitespace, lower: bool = False) -> bytes:
@@ -50,8 +50,14 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column between its texts, into slices of about `limit` bytes."""
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    """Cut a column between its texts, into slices of about `limit` bytes.
+
+    Once they are used up, the memory freed meanwhile goes back to the system. A Python worker
+    outlives its task, and would otherwise hold its peak while the executor does other work.
+    """
+    yield from bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_texts(
