@@ -22,7 +22,12 @@ def fractional(chances: np.ndarray) -> np.ndarray:
 
 def balanced_sample(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """A 0 or 1 for each unit, given in order of falling size."""
-    return land(careful_flight(fast_flight(chances, sizes, rng), sizes, rng), sizes)
+    return land(flight(chances, sizes, rng), sizes)
+
+
+def flight(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Settle all but `LANDING_UNITS` of the units, given in order of falling size."""
+    return careful_flight(fast_flight(chances, sizes, rng), sizes, rng)
 
 
 def fast_flight(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> np.ndarray:

@@ -66,8 +66,8 @@ def plan_mixture(
     without words gives no copies. Repeated rows count one by one, texts are measured whole, other
     columns are ignored, and no rows give no rows.
     """
-    if block_docs < 2 * cube.FAST_FLIGHT_UNITS:
-        raise ValueError(f"block_docs must be at least {2 * cube.FAST_FLIGHT_UNITS}")
+    if block_docs < 2 * cube.LANDING_UNITS:
+        raise ValueError(f"block_docs must be at least {2 * cube.LANDING_UNITS}")
     sizes = docs.select(
         F.col("doc_id").cast("long"),
         version("source"),
@@ -120,7 +120,7 @@ def _draw(units: DataFrame, seed: int, block_docs: int) -> DataFrame:
     settled = []
     while (shards := Shards.measure(units, "stratum", block_docs)).crowded.count:
         blocks = shards.deal(units.withColumn("lot", _lot(seed, len(settled))), "lot", "block")
-        flown = materialize(_fly(blocks, cube.fast_flight), "flight").read()
+        flown = materialize(_fly(blocks, cube.flight), "flight").read()
         settled.append(flown.where("chance IN (0, 1)"))
         units = flown.where("chance NOT IN (0, 1)")
     blocks = units.withColumns({"lot": _lot(seed, len(settled)), "block": F.lit(0)})

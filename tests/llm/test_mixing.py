@@ -23,8 +23,7 @@ def skewed_sizes(count: int) -> np.ndarray:
 @pytest.mark.parametrize("sizes", [skewed_sizes(5000), np.full(700, 9), np.zeros(300, np.int64)])
 def test_the_flight_keeps_both_totals_and_leaves_a_small_landing(sizes):
     rng = np.random.default_rng(0)
-    chances = cube.fast_flight(np.full(len(sizes), 0.37), sizes, rng)
-    chances = cube.careful_flight(chances, sizes, rng)
+    chances = cube.flight(np.full(len(sizes), 0.37), sizes, rng)
     assert len(cube.fractional(chances)) <= cube.LANDING_UNITS
     assert chances.sum() == pytest.approx(0.37 * len(sizes))
     assert chances @ sizes == pytest.approx(0.37 * sizes.sum())
@@ -55,7 +54,7 @@ def test_a_crowded_source_is_balanced_across_blocks_whatever_the_partitioning(sp
     weights, docs = named_weights({"hot": 3}, default=1), documents(spark, rows)
     shown = ("doc_id", "source", "size", "target", "copies")
     plan, again = (
-        rows_of(plan_mixture(one, weights, 0.5, block_docs=600), *shown)
+        rows_of(plan_mixture(one, weights, 0.5, block_docs=100), *shown)
         for one in (docs, docs.repartition(5))
     )
     assert plan == again
