@@ -17,6 +17,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labor_signals.functions.arrays import computed_once
 from labor_signals.llm.documents import KEY, unpack, version, with_findings
 from labor_signals.llm.texts import WORD
 from labor_signals.storage.folders import Written, materialize
@@ -36,8 +37,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFr
     """
     removed = repeated_lines(docs, max_edits).groupBy(*KEY)
     removed = materialize(removed.agg(F.collect_set("number").alias("removed")), "removed-lines")
-    rows = with_findings(docs, removed).withColumn("lines", F.split("doc.text", "\n"))
-    lines = F.col("lines")
+    split = computed_once(F.split("doc.text", "\n"))
+    rows, lines = with_findings(docs, removed).withColumn("lines", split), F.col("lines")
     numbers = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed")
     kept = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
     return unpack(

@@ -87,6 +87,13 @@ def test_odd_rows_have_the_stated_results(spark):
     )
 
 
+def test_a_filter_on_the_result_does_not_split_a_text_again_for_every_line(spark):
+    docs = documents(spark, [(1, "again\nagain" + "\n" * 200_000)])
+    cleaned = remove_repeated_lines(docs, max_edits=0).where("text LIKE 'again%'")
+    assert plan_of(cleaned).count("split(") == 1
+    assert_rows(cleaned.select("text"), [("again" + "\n" * 200_000,)])
+
+
 def test_the_query_covers_the_whole_table_without_python(spark, tiny_dir):
     rows = stored(tiny_dir, "documents", "doc_id", "text")
     repeats = set(by_all_pairs(rows, 1))
