@@ -1,5 +1,7 @@
 """Joins whose key is heavily skewed."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,17 +12,25 @@ HOT_KEYS = 100_000
 SHARD_ROWS = 1_000_000
 
 
-def join_lookup(facts: DataFrame, lookup: Written, key: str, spread_by: str) -> DataFrame:
-    """The inner join of many facts with a lookup table, however often a key occurs.
+def join_lookup(
+    facts: DataFrame,
+    lookup: Written,
+    key: str,
+    spread_by: str,
+    how: Literal["inner", "left", "left_semi"] = "inner",
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Join many facts with a lookup table, however often a key occurs. Null matches nothing.
 
     A lookup that is measured to be small is broadcast. Otherwise the facts of a frequent key are
     dealt by `spread_by` into shards of about `SHARD_ROWS`, and its lookup rows are copied to each.
+    Frequent keys are found by counting the facts, or `keys` if that has the same keys more cheaply.
     """
     if lookup.is_small():
-        return facts.join(F.broadcast(lookup.read()), key)
-    shards = Shards.measure(facts, key, SHARD_ROWS)
+        return facts.join(F.broadcast(lookup.read()), key, how)
+    shards = Shards.measure(facts if keys is None else keys, key, SHARD_ROWS)
     copies = shards.replicate(lookup.read(), "shard")
-    return shards.deal(facts, spread_by, "shard").join(copies, [key, "shard"]).drop("shard")
+    return shards.deal(facts, spread_by, "shard").join(copies, [key, "shard"], how).drop("shard")
 
 
 def join_key_statistics(

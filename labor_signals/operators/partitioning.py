@@ -14,7 +14,7 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class Shards:
-    """How many shards each value of a key needs. Only the crowded values are stored."""
+    """How many shards each value of a key needs, null included. Only crowded values are stored."""
 
     key: str
     crowded: Written
@@ -29,7 +29,9 @@ class Shards:
         """The rows with the number of `shards` of their key."""
         if self.crowded.count == 0:
             return rows.withColumn("shards", F.lit(1).cast("long"))
-        return rows.join(self.crowded.join_side(), self.key, "left").fillna({"shards": 1})
+        crowded = self.crowded.join_side().withColumnRenamed(self.key, "crowded_key")
+        marked = rows.join(crowded, F.col(self.key).eqNullSafe(F.col("crowded_key")), "left")
+        return marked.drop("crowded_key").fillna({"shards": 1})
 
     def deal(self, rows: DataFrame, by: str, name: str) -> DataFrame:
         """Put each row into one shard of its key, chosen by the hash of the column `by`."""

@@ -113,6 +113,18 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(one_hot_ke
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 3
 
 
+def test_null_keys_are_kept_and_spread_by_a_left_lookup(spark, monkeypatch):
+    monkeypatch.setattr(folders, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(joins, "SHARD_ROWS", 1000)
+    facts = spark.range(ROWS).withColumn("k", F.when(F.col("id") % 2 == 0, F.col("id")))
+    lookup = folders.materialize(facts.select("k", F.lit(1).alias("found")).distinct(), "lookup")
+    with settings(spark, NO_PLANNED_BROADCASTS):
+        joined = joins.join_lookup(facts, lookup, "k", spread_by="id", how="left")
+        parts = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found"))
+        _, sizes, found = zip(*parts.collect())
+    assert (sum(sizes), sum(found)) == (ROWS, ROWS / 2) and max(sizes) < ROWS / 3
+
+
 def test_facts_of_a_hot_key_do_not_move_to_meet_their_statistics(one_hot_key):
     counts = one_hot_key.groupBy("k").count()
     joined = join_key_statistics(one_hot_key, counts, "k", "count", hot_keys=1)
