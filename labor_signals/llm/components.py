@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labor_signals.operators.joins import join_lookup
 from labor_signals.storage.folders import materialize
 
 
@@ -38,8 +39,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named by its smallest node, and every link must lead to a smaller node. Each
     pass hangs a node under its smallest neighbour, moves it up to its grandparent and moves all
     other links to the parents of their ends (Liu and Tarjan, 2019), so a long chain needs few
-    passes. A pass is a partial aggregate and two plain joins, which adaptive execution splits when
-    one component is huge, and ends in a written table.
+    passes. A pass is a partial aggregate and two lookups, which split the links of a huge component
+    over many tasks, and ends in a written table.
     """
     links = links.where("node != parent").select("node", "parent").distinct()
     links = moving = materialize(links, "links").read()
@@ -50,8 +51,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _contract(links: DataFrame) -> DataFrame:
-    lowest = materialize(links.groupBy("node").agg(F.min("parent").alias("up")), "parents").read()
-    ends = links.join(lowest, "node").join(lowest.toDF("parent", "above"), "parent", "left")
+    lowest = materialize(links.groupBy("node").agg(F.min("parent").alias("up")), "parents")
+    upwards = links.selectExpr("parent AS node", "node AS child")
+    upwards = join_lookup(upwards, lowest, "node", spread_by="child", how="left")
+    ends = upwards.selectExpr("child AS node", "node AS parent", "up AS above")
+    ends = join_lookup(ends, lowest, "node", spread_by="parent", keys=links)
     above, in_tree = F.coalesce("above", "parent"), F.col("parent") == F.col("up")
     moved = ends.select(
         F.when(in_tree, F.col("node")).otherwise(F.greatest("up", above)).alias("node"),

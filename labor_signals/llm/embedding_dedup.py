@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from labor_signals.llm.components import Forest, connected_components
 from labor_signals.llm.vectors import by_length, has_direction, unit_vectors
+from labor_signals.operators.joins import join_lookup
 from labor_signals.operators.matrices import list_column
 from labor_signals.operators.partitioning import bounded_sample, numbered
 from labor_signals.storage.folders import Written, materialize
@@ -70,10 +71,10 @@ def near_duplicate_vectors(
     degrees = found.read().groupBy("node").agg(F.sum("links").alias("links"))
     described = distinct.read().select("content", "node", "copies").join(degrees, "node", "left")
     described = described.join(connected_components(found.read()), "node", "left")
+    linked = materialize(described.where("links > 0 OR copies > 1"), "linked-vectors")
     component = F.coalesce("component", "node", "vec_id")
     return (
-        rows.select("vec_id", "content")
-        .join(described, "content", "left")
+        join_lookup(rows.select("vec_id", "content"), linked, "content", "vec_id", how="left")
         .fillna({"links": 0, "copies": 1})
         .select(
             "vec_id",

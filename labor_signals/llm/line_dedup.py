@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from labor_signals.functions.arrays import computed_once
 from labor_signals.llm.documents import KEY, unpack, version, with_findings
 from labor_signals.llm.texts import WORD
+from labor_signals.operators.joins import join_lookup
 from labor_signals.storage.folders import Written, materialize
 
 MAX_EDITS = 1
@@ -75,7 +76,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 
     listed = originals.select(*_PLACE, F.explode("families").alias("family"))
     shared = _shared(listed)
-    suspects = _fetch_lines(texts, listed.join(shared.join_side(), "family", "left_semi"))
+    suspects = _fetch_lines(texts, _among(listed, shared))
     pairs = _meetings(_variants(suspects, shared, max_edits))
     return copies.union(_verified(pairs, suspects, max_edits))
 
@@ -86,7 +87,7 @@ def _split_off_copies(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     order = F.col("doc_id").cast("decimal(20,0)") * 2**31 + F.col("number")
     spans = keys.groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("copies"))
     repeated = materialize(spans.where("copies > 1").drop("copies"), "repeated-lines")
-    marked = keys.join(repeated.join_side(), "digest", "left")
+    marked = join_lookup(keys, repeated, "digest", spread_by="doc_id", how="left")
     is_copy = F.col("first").isNotNull() & (order > F.col("first"))
     return marked.where(is_copy).select(*_PLACE), marked.where(~is_copy)
 
@@ -96,9 +97,13 @@ def _shared(families: DataFrame) -> Written:
     return materialize(counts.where("count > 1").select("family"), "shared-families")
 
 
+def _among(families: DataFrame, shared: Written) -> DataFrame:
+    return join_lookup(families, shared, "family", spread_by="doc_id", how="left_semi")
+
+
 def _only_shared(families: DataFrame) -> DataFrame:
     families = materialize(families, "families").read()
-    return families.join(_shared(families).join_side(), "family", "left_semi")
+    return _among(families, _shared(families))
 
 
 def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -183,7 +188,7 @@ def _variants(lines: DataFrame, shared: Written, max_edits: int) -> DataFrame:
     """The hashed `variant`s that may meet another, with a hash of where each was `deleted_at`."""
     deletions = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
     families = _narrow(_whole_lines(lines).withColumn("deletions", deletions), max_edits)
-    families = families.join(shared.join_side(), "family", "left_semi")
+    families = _among(families, shared)
     # With one edit, narrowing cuts the open text up. With two it would list variants repeatedly.
     if max_edits == 1:
         longest = lines.agg(F.max(F.length("line"))).first()[0] or 0

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from labor_signals.llm import cube
 from labor_signals.llm.documents import KEY, take_copies, version, word_count
+from labor_signals.operators.joins import join_lookup
 from labor_signals.operators.partitioning import Shards, numbered
 from labor_signals.storage.folders import materialize
 
@@ -80,11 +81,11 @@ def plan_mixture(
     targets = materialize(source_targets(weights(sources), volume, max_copies), "targets")
 
     rate = F.least(F.col("target") / F.greatest("source_size", F.lit(1)), F.lit(max_copies))
-    units = sizes.drop("source").join(targets.join_side(), "stratum")
+    units = join_lookup(sizes.drop("source"), targets, "stratum", spread_by="doc_id")
     shares = F.floor(rate).alias("whole"), (rate % 1).alias("chance")
     drawn = _draw(units.select(*KEY, "stratum", "size", *shares), seed, block_docs)
     copies = (F.col("whole") + F.col("chance")).cast("long").alias("copies")
-    described = drawn.join(targets.join_side(), "stratum")
+    described = join_lookup(drawn, targets, "stratum", spread_by="doc_id", keys=sizes)
     return described.select(*KEY, "source", "size", "source_size", "target", copies)
 
 

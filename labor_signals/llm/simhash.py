@@ -27,6 +27,7 @@ from labor_signals.llm.bk_trees import TREES_TYPE, BkTrees
 from labor_signals.llm.components import Forest, connected_components
 from labor_signals.llm.documents import KEY, take_copies, version
 from labor_signals.llm.texts import Words, map_texts, translation
+from labor_signals.operators.joins import join_lookup
 from labor_signals.operators.matrices import list_column
 from labor_signals.operators.partitioning import Shards
 from labor_signals.storage.folders import Written, materialize
@@ -65,11 +66,15 @@ def near_duplicate_groups(
     """
     signed = fingerprint("text", shingle_words).alias("fingerprint")
     prints = materialize(docs.select("doc_id", version(), signed), "fingerprints").read()
-    leaders = prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
+    least = F.min("doc_id").cast("long").alias("node")
+    leaders = prints.groupBy("fingerprint").agg(least, F.count("*").alias("rows"))
     leaders = materialize(leaders.where("node IS NOT NULL"), "distinct-fingerprints")
     components = connected_components(close_links(leaders, radius, shard_rows))
-    grouped = prints.join(leaders.read().join(components, "node", "left"), "fingerprint", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node"))
+    # Most documents name their own component, and only the others need looking up.
+    led = leaders.read().join(components, "node", "left").where("rows > 1 OR component IS NOT NULL")
+    led = materialize(led.selectExpr("fingerprint", "coalesce(component, node) AS least"), "groups")
+    grouped = join_lookup(prints, led, "fingerprint", spread_by="doc_id", how="left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
     return grouped.select(*KEY, "fingerprint", component.alias("component_id"))
 
 
@@ -94,7 +99,7 @@ def close_links(
     masks = _bucket_masks(radius, log2(max(prints.count / bucket_rows, 2)))
     cells = max(ceil(2 * len(masks) * prints.count / shard_rows), 1)
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    entries = prints.read().withColumn("bucket", F.explode(F.array(*keys)))
+    entries = prints.read().select("fingerprint", "node", F.explode(F.array(*keys)).alias("bucket"))
     entries = entries.withColumn("cell", F.pmod("bucket", F.lit(cells)))
     shards = Shards.measure(entries, "cell", shard_rows)
     dealt = shards.deal(entries, "fingerprint", "shard").groupBy("cell", "shard")

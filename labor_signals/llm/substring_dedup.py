@@ -38,6 +38,7 @@ from labor_signals.llm.texts import (
     translate,
     translation,
 )
+from labor_signals.operators.joins import join_lookup
 from labor_signals.storage.folders import materialize
 
 WINDOW_WORDS = 50
@@ -100,7 +101,8 @@ def split_by_prefix(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Give each suffix the shortest `prefix` of its label that at most `limit` suffixes have.
 
-    Suffixes of which more than that share the whole window come apart, if there are any.
+    Suffixes have a `label` and a `doc_id`. Those of which more than `limit` share the whole window
+    come apart, if there are any.
     """
     widths = label_widths(window)
     rows = suffixes.withColumn("prefix", F.substring("label", 1, widths[0]))
@@ -110,7 +112,7 @@ def split_by_prefix(
         if crowded.count == 0:
             return rows, None
         kept = F.when(F.isnull("count"), F.col("prefix"))
-        rows = rows.join(crowded.join_side(), "prefix", "left")
+        rows = join_lookup(rows, crowded, "prefix", spread_by="doc_id", how="left")
         rows = rows.withColumn("prefix", kept.otherwise(F.substring("label", 1, longer)))
         rows = rows.drop("count")
     return rows.where(F.length("prefix") > 0), rows.where(F.length("prefix") == 0)
@@ -121,7 +123,7 @@ def _stretches_that_may_repeat(texts: DataFrame, window: int) -> DataFrame:
     runs = materialize(runs, "anchors").read()
     spread = runs.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
     shared = materialize(spread.where("shared").select("anchor"), "shared-anchors")
-    wanted = runs.join(shared.join_side(), "anchor", "left_semi").groupBy(*KEY)
+    wanted = join_lookup(runs, shared, "anchor", spread_by="doc_id", how="left_semi").groupBy(*KEY)
     # Runs never overlap, so dropping every border that two of them share joins them.
     starts, stops = F.collect_set("start"), F.collect_set("stop")
     outer = [F.sort_array(F.array_except(*sides)) for sides in ((starts, stops), (stops, starts))]
@@ -147,7 +149,7 @@ def _repeated_leaves(suffixes: pa.Table, window: int) -> pa.Table:
 def _repeats_of_crowded_nodes(suffixes: DataFrame) -> DataFrame:
     """A crowded whole label is a deep node already, so its leaves need not meet in one task."""
     nodes = suffixes.groupBy("label").agg(F.min(F.struct("doc_id", "start")).alias("source"))
-    rows = suffixes.join(materialize(nodes, "crowded-nodes").join_side(), "label")
+    rows = join_lookup(suffixes, materialize(nodes, "crowded-nodes"), "label", spread_by="doc_id")
     return rows.where("source.doc_id < doc_id").selectExpr(
         *KEY, "start", "source.doc_id AS source_id", "source.start - start AS shift"
     )
