@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by the epsilon grid order join (Böhm et al., 2001).
 
 Unit vectors with a cosine of at least c lie within ε = √(2 - 2c) of each other, and so do their
-projections on any orthonormal axes. Vectors are sorted by the ε-wide grid cells that they occupy on
-the leading principal axes, so an interval of that sequence has a small bounding box. Two intervals
-are joined by splitting them recursively, and skipped once their boxes are more than ε apart. Spark
-does the splitting down to blocks that fit a task, and the task does the rest.
+projections on any orthonormal axes. Vectors are sorted by the grid cells that they occupy on the
+leading principal axes, so an interval of that sequence has a small bounding box. Two intervals are
+joined by splitting them recursively. They are skipped once they are provably more than ε apart, and
+linked wholesale once they are provably within ε throughout. Spark does the splitting down to blocks
+that fit a task, and the task does the rest.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.llm.components import Forest, connected_components
+from labor_signals.llm.intervals import SLACK, block_extents, pair_intervals, proven_links
 from labor_signals.llm.vectors import by_length, has_direction, unit_vectors
 from labor_signals.operators.joins import join_lookup
 from labor_signals.operators.matrices import list_column
@@ -28,11 +30,10 @@ AXES = 8
 SAMPLE_ROWS = 4_096
 BLOCK_ROWS = 4_096
 
-# On the cluster an interval splits into 2 ** _SPLIT_BITS at a time, and in a task into halves.
-_SPLIT_BITS = 4
+# Cells narrower than ε give tighter boxes, and keep strangers out of the blocks of a crowd.
+_CELLS_PER_EPSILON = 4
+# A task halves its intervals down to this length.
 _LEAF_ROWS = 128
-# Rounding must not make a pair that is just within reach look distant.
-_SLACK = 1e-6
 
 
 def near_duplicate_vectors(
@@ -47,7 +48,8 @@ def near_duplicate_vectors(
     Rows are linked if their `label`s are equal and the cosine of their `embedding`s, in double
     precision, is at least `min_cosine`. Every such link is found: the `axes`, fitted on at most
     `sample_rows` vectors, and `block_rows` only decide how the work is done. Identical vectors are
-    compared once, and a task reports counts and a spanning forest rather than pairs.
+    compared once, a tight crowd of near copies is counted by its size, and a task reports counts
+    and a spanning forest rather than pairs.
 
     A row links with nothing if its id or label is null, or its vector is null, zero or not all
     finite; vectors of different lengths never link. Repeated rows link like any copies, other
@@ -95,39 +97,6 @@ def principal_axes(vectors: Written, count: int, sample_rows: int) -> dict[int,
     return axes
 
 
-def close_blocks(boxes: DataFrame, blocks: int, reach: float) -> DataFrame:
-    """The (`kind`, `left`, `right`) pairs of blocks, in order, that are not provably distant.
-
-    `boxes` has the `low` and `high` corner of each `kind`'s part of a `block`.
-    """
-    pairs = None
-    for shift in reversed(range(0, max((blocks - 1).bit_length(), 1), _SPLIT_BITS)):
-        merged = boxes.withColumn("block", F.shiftright("block", shift))
-        intervals = _bounding_boxes(merged) if shift else merged
-        left, right = (
-            intervals.select(
-                "kind",
-                F.shiftright("block", _SPLIT_BITS).alias(side),
-                F.struct("block", "low", "high").alias(f"{side}_part"),
-            )
-            for side in ("left", "right")
-        )
-        # The search starts from each kind's whole sequence, interval 0, paired with itself.
-        whole = left.withColumn("right", F.lit(0))
-        pairs = whole if pairs is None else pairs.join(left, ["kind", "left"])
-        gaps = [
-            F.zip_with(f"{one}_part.low", f"{other}_part.high", lambda low, high: low - high)
-            for one, other in (("left", "right"), ("right", "left"))
-        ]
-        apart = F.aggregate(
-            F.concat(*gaps), F.lit(0.0), lambda total, gap: total + F.greatest(gap, F.lit(0)) ** 2
-        )
-        pairs = pairs.join(right, ["kind", "right"]).where("left_part.block <= right_part.block")
-        pairs = pairs.where(apart <= reach**2)
-        pairs = pairs.selectExpr("kind", "left_part.block AS left", "right_part.block AS right")
-    return pairs
-
-
 def close_intervals(
     points: np.ndarray, left: slice, right: slice, reach: float
 ) -> Iterator[tuple[slice, slice]]:
@@ -148,8 +117,9 @@ def close_intervals(
 def _grid_join(
     distinct: Written, min_cosine: float, axes: int, sample_rows: int, block_rows: int
 ) -> DataFrame:
-    """Per pair of blocks and linked `node`: its `links` there, and a `parent` that it reaches."""
-    reach = sqrt(2 - 2 * min_cosine) + _SLACK
+    """Rows whose `links` add up to those of their `node`, each with a `parent` that it reaches."""
+    epsilon = sqrt(2 - 2 * min_cosine)
+    reach = epsilon + SLACK
     fitted = principal_axes(distinct, axes, sample_rows)
 
     @F.arrow_udf("array<double>")
@@ -161,26 +131,17 @@ def _grid_join(
         return list_column(projected)
 
     placed = distinct.read().drop("content").withColumn("point", project("embedding"))
-    cells = F.transform("point", lambda part: F.floor(part / reach))
+    cells = F.transform("point", lambda part: F.floor(part * _CELLS_PER_EPSILON / reach))
     ordered, count = numbered(placed, "kind", cells, "node")
     ordered = ordered.withColumn("block", F.expr(f"position div {block_rows}"))
-    corners = ordered.selectExpr("kind", "block", "point AS low", "point AS high")
-    boxes = materialize(_bounding_boxes(corners), "boxes").read()
-    pairs = close_blocks(boxes, -(-count // block_rows), reach)
+    blocks = block_extents(ordered)
+    pairs, linked = pair_intervals(blocks, -(-count // block_rows), epsilon)
     needs = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     tiles = ordered.join(materialize(needs, "block-pairs").join_side(), ["kind", "block"])
-    return tiles.groupBy("kind", "left", "right").applyInArrow(
+    compared = tiles.groupBy("kind", "left", "right").applyInArrow(
         lambda tile: _join_blocks(tile, min_cosine, reach), "node long, parent long, links long"
     )
-
-
-def _bounding_boxes(boxes: DataFrame) -> DataFrame:
-    sides = boxes.select("kind", "block", F.posexplode(F.arrays_zip("low", "high")))
-    extent = F.struct("pos", F.min("col.low").alias("low"), F.max("col.high").alias("high"))
-    extents = sides.groupBy("kind", "block", "pos").agg(extent.alias("extent"))
-    box = F.sort_array(F.collect_list("extent")).alias("box")
-    merged = extents.groupBy("kind", "block").agg(box)
-    return merged.select("kind", "block", "box.low", "box.high")
+    return compared if linked.isEmpty() else compared.union(proven_links(ordered, blocks, linked))
 
 
 def _join_blocks(tile: pa.Table, min_cosine: float, reach: float) -> pa.Table:

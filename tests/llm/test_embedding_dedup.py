@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from labor_signals.llm import queries
-from labor_signals.llm.embedding_dedup import close_blocks, close_intervals, near_duplicate_vectors
+from labor_signals.llm.embedding_dedup import close_intervals, near_duplicate_vectors
+from labor_signals.llm.intervals import pair_intervals
 from tests.llm.support import components_of, embeddings, with_clashes
 from tests.support import assert_rows, write_data_dir
 
@@ -39,11 +40,40 @@ def test_the_query_matches_all_pairs(spark, clustered, tmp_path):
     assert_rows(found, by_all_pairs(clustered))
 
 
+def test_a_chain_of_tight_crowds_among_strangers_has_the_links_of_all_pairs(spark):
+    rng = np.random.default_rng(1)
+    # Each crowd is within reach of the next alone, and the last two are at the threshold.
+    angles = np.repeat([0.0, 0.15, 0.3, 0.5], [320, 64, 96, 48])
+    crowds = np.column_stack([np.cos(angles), np.sin(angles), rng.normal(0, 0.002, (528, 4))])
+    points = np.vstack([crowds, crowds[::9], rng.normal(size=(60, 6))])
+    ids = rng.permutation(len(points)).tolist()
+    rows = [(at, point.tolist(), 0) for at, point in zip(ids, points)]
+    assert_rows(near_duplicate_vectors(embeddings(spark, rows), block_rows=4), by_all_pairs(rows))
+
+
+def extents(spark, shapes):
+    """Blocks of ten vectors each, from (low, high, centre, radius)."""
+    schema = (
+        "kind int, block long, low array<double>, high array<double>, centre array<double>,"
+        " radius double, copies long, least long"
+    )
+    rows = [(0, block, *shape, 10, 10 * block) for block, shape in enumerate(shapes)]
+    return spark.createDataFrame(rows, schema)
+
+
 def test_distant_blocks_are_skipped_on_the_cluster(spark):
-    boxes = [(0, block, [float(block), 0.0], [block + 0.9, 1.0]) for block in range(40)]
-    schema = "kind int, block long, low array<double>, high array<double>"
-    pairs = close_blocks(spark.createDataFrame(boxes, schema), 40, 0.2)
+    shapes = [([float(block), 0.0], [block + 0.9, 1.0], [0.0], 1.0) for block in range(40)]
+    pairs, linked = pair_intervals(extents(spark, shapes), 40, 0.2)
     assert_rows(pairs, [(0, a, b) for a in range(40) for b in (a, a + 1) if b < 40])
+    assert linked.isEmpty()
+
+
+def test_two_crowds_in_one_box_are_settled_without_pairing_their_blocks(spark):
+    shapes = [([0.0], [0.01], [float(block // 256)], 0.05) for block in range(512)]
+    pairs, linked = pair_intervals(extents(spark, shapes), 512, 0.2)
+    assert pairs.isEmpty()
+    found = linked.selectExpr("shift", "one.least", "one.copies", "one = other")
+    assert_rows(found, [(8, 0, 2560, True), (8, 2560, 2560, True)])
 
 
 def test_distant_intervals_are_skipped_in_a_task():
