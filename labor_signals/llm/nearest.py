@@ -2,10 +2,14 @@
 
 Every vector is put into one bucket of each of several tables. A query visits its own bucket and the
 most promising ones next to it, and what all tables give is merged and ranked by the exact cosine.
-A table's buckets are packed into *cells*; the vectors and the queries of a crowded cell are cut
-into shards, so a task always holds a bounded number of both.
+
+The tables are laid out in whichever way moves fewer rows; the answers are the same. For few
+queries, each shard of the vectors holds its part of all tables and the queries visit every shard.
+For many, a table's buckets are packed into *cells*, and vectors and queries are *routed* to theirs.
+Whatever is crowded is cut into shards, so a task always holds a bounded number of both.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import ceil, log2
 
@@ -14,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labor_signals.llm.arrays import bounded_slices, expand_ranges
+from labor_signals.llm.arrays import bounded_slices, expand_ranges, run_starts
 from labor_signals.llm.stable_hashes import EXACT, StableHashes
 from labor_signals.llm.vectors import by_length, has_direction, unit_vectors
 from labor_signals.operators.matrices import list_column
@@ -59,20 +63,20 @@ def nearest_neighbours(
     """
     corpus, asked = _prepare(vectors, queries, k)
     hashes, probes = fit_hashes(corpus, asked, k, tuning)
-    found = _search(corpus, asked.read(), k, hashes, probes, tuning.shard_rows)
+    found = _search(corpus, asked, k, hashes, probes, tuning.shard_rows)
     found = materialize(found, "neighbours").read()
     answered = found.where(F.col("rank") == k).select("query_id")
     short = materialize(asked.read().join(answered, "query_id", "left_anti"), "short-queries")
     if short.count == 0:
         return found
-    exact = _search(corpus, short.read(), k, EXACT, 1, tuning.shard_rows)
+    exact = _search(corpus, short, k, EXACT, 1, tuning.shard_rows)
     return found.join(answered, "query_id", "left_semi").union(exact)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """What `nearest_neighbours` approximates: every query against all vectors, in blocks."""
     corpus, asked = _prepare(vectors, queries, k)
-    return _search(corpus, asked.read(), k, EXACT, 1, Tuning.shard_rows)
+    return _search(corpus, asked, k, EXACT, 1, Tuning.shard_rows)
 
 
 def fit_hashes(corpus: Written, asked: Written, k: int, tuning: Tuning) -> tuple[StableHashes, int]:
@@ -80,7 +84,7 @@ def fit_hashes(corpus: Written, asked: Written, k: int, tuning: Tuning) -> tuple
     lot = F.xxhash64("query_id", F.lit(tuning.seed))
     sample = bounded_sample(asked.read(), asked.count, tuning.sample_queries, lot)
     sample = materialize(sample, "sample-queries")
-    truth = _search(corpus, sample.read(), k, EXACT, 1, tuning.shard_rows)
+    truth = _search(corpus, sample, k, EXACT, 1, tuning.shard_rows)
     truth = materialize(truth.join(sample.join_side(), "query_id"), "true-neighbours")
     pairs = corpus.read().join(truth.join_side(), "vec_id").select("query", "embedding").toArrow()
     queries, neighbours = (column.combine_chunks() for column in pairs.columns)
@@ -125,41 +129,58 @@ def _depths(
     return met.argmax(axis=1) + 1
 
 
+def routing_pays(vectors: int, queries: int, tables: int, probes: int, shard_rows: int) -> bool:
+    """Whether sending rows to their buckets moves fewer than sending queries to every shard."""
+    to_shards = vectors * ceil(queries / shard_rows) + queries * ceil(vectors / shard_rows)
+    return tables * (vectors + queries * probes) < to_shards
+
+
 def _search(
-    corpus: Written, queries: DataFrame, k: int, hashes: StableHashes, probes: int, shard_rows: int
+    corpus: Written, asked: Written, k: int, hashes: StableHashes, probes: int, shard_rows: int
 ) -> DataFrame:
-    cells = max(ceil(2 * corpus.count / shard_rows), 1)
-    entries = _in_cells(corpus.read(), "embedding", hashes, 1, cells)
-    visits = _in_cells(queries, "query", hashes, probes, cells)
+    entries, visits = corpus.read(), asked.read()
+    if hashes.hashes and routing_pays(corpus.count, asked.count, hashes.tables, probes, shard_rows):
+        cells = ceil(2 * corpus.count / shard_rows)
+        entries = _routed(entries, "embedding", hashes, 1, cells)
+        visits = _routed(visits, "query", hashes, probes, cells)
+    else:
+        entries = entries.withColumn("cell", F.array_size("embedding"))
+        visits = visits.withColumn("cell", F.array_size("query"))
     entry_shards = Shards.measure(entries, "cell", shard_rows)
     visit_shards = Shards.measure(visits, "cell", shard_rows)
-    entries = visit_shards.replicate(entry_shards.deal(entries, "vec_id", "shard"), "turn")
-    visits = entry_shards.replicate(visit_shards.deal(visits, "query_id", "turn"), "shard")
+    entries = visit_shards.replicate(_dealt(entries, entry_shards, "shard"), "turn")
+    visits = entry_shards.replicate(_dealt(visits, visit_shards, "turn"), "shard")
     tile = ["cell", "shard", "turn"]
     tiles = entries.groupBy(*tile).cogroup(visits.groupBy(*tile))
-    hits = tiles.applyInArrow(lambda stored, asking: _rerank(stored, asking, k), _HITS)
+    hits = tiles.applyInArrow(lambda held, asking: _rerank(held, asking, k, hashes, probes), _HITS)
+
+    merged = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = merged.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
+
 
-    # Tables find the same pair again; dense ranks let each task drop its losers before the shuffle.
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    leading = hits.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k)
-    merged = leading.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return merged.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
+def _dealt(rows: DataFrame, shards: Shards, name: str) -> DataFrame:
+    """The rows in shards by id and vector together, since many may share either."""
+    lot = F.xxhash64(*rows.columns[:2])
+    return shards.deal(rows.withColumn("lot", lot), "lot", name).drop("lot")
 
 
-def _in_cells(
+def _routed(
     rows: DataFrame, vector: str, hashes: StableHashes, probes: int, cells: int
 ) -> DataFrame:
     """A row for each `cell` that holds any of a vector's first probes, with those `keys`."""
 
     @F.arrow_udf("array<array<long>>")
     def keys_by_table(vectors: pa.Array) -> pa.Array:
-        return _keys(hashes, probes, vectors)
+        keys = _keys(hashes, probes, vectors).reshape(-1, probes)
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * hashes.tables
+        return pa.ListArray.from_arrays(offsets, list_column(keys))
 
     def part_of(key: Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(cells))
 
-    keys = keys_by_table(vector) if hashes.hashes else F.expr("array(array(0L))")
-    tabled = rows.select("*", F.posexplode(keys).alias("table", "keys"))
+    tabled = rows.select("*", F.posexplode(keys_by_table(vector)).alias("table", "keys"))
     parted = tabled.withColumn("part", F.explode(F.array_distinct(F.transform("keys", part_of))))
     return parted.select(
         *rows.columns,
@@ -168,33 +189,59 @@ def _in_cells(
     )
 
 
-def _keys(hashes: StableHashes, probes: int, vectors: pa.Array) -> pa.Array:
+def _keys(hashes: StableHashes, probes: int, vectors: pa.Array) -> np.ndarray:
+    """The keys of the first probes, by vector and table."""
     keys = np.empty((len(vectors), hashes.tables, probes), np.int64)
     for part in bounded_slices(np.full(len(vectors), probes), _KEYS_AT_ONCE):
         for own, points in by_length(vectors[part]):
             for table in range(hashes.tables):
                 keys[part][own, table] = hashes.probes(points, table, probes)
-    offsets = np.arange(len(vectors) + 1, dtype=np.int32) * hashes.tables
-    return pa.ListArray.from_arrays(offsets, list_column(keys.reshape(-1, probes)))
+    return keys
 
 
-def _rerank(entries: pa.Table, visits: pa.Table, k: int) -> pa.Table:
-    """For each visit, the `k` best vectors of the buckets that it probes in this shard."""
+def _keys_in_task(
+    rows: pa.Table, vector: str, hashes: StableHashes, probes: int
+) -> Iterator[np.ndarray]:
+    """Per row, the keys by which it was routed here, or else its keys in all tables."""
+    if "keys" in rows.column_names:
+        yield from rows["keys"].to_numpy()
+        return
+    vectors, per_row = rows[vector].combine_chunks(), hashes.tables * probes
+    for part in bounded_slices(np.full(len(vectors), per_row), _KEYS_AT_ONCE):
+        yield from _keys(hashes, probes, vectors[part]).reshape(-1, per_row)
+
+
+def _rerank(
+    entries: pa.Table, visits: pa.Table, k: int, hashes: StableHashes, probes: int
+) -> pa.Table:
+    """For each visit, the `k` best ids among all the buckets that it probes in this shard."""
     hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(entries) and len(visits):
-        keys = entries["keys"].combine_chunks().flatten().to_numpy()
-        order = np.argsort(keys)
-        keys, ids = keys[order], entries["vec_id"].to_numpy()[order]
-        vectors = unit_vectors(entries["embedding"].take(order))
+        entries = entries.sort_by("vec_id")
+        ids, vectors = entries["vec_id"].to_numpy(), unit_vectors(entries["embedding"])
+        keys = np.stack(list(_keys_in_task(entries, "embedding", hashes, 1)))
+        order = np.argsort(keys, axis=None)
+        keys, owners = keys.ravel()[order], order // keys.shape[1]
         asking = visits["query_id"].to_numpy(), unit_vectors(visits["query"])
-        for query_id, query, probed in zip(*asking, visits["keys"].to_numpy()):
-            rows = expand_ranges(keys.searchsorted(probed), keys.searchsorted(probed, "right"))
+        for query_id, query, probed in zip(*asking, _keys_in_task(visits, "query", hashes, probes)):
+            found = expand_ranges(keys.searchsorted(probed), keys.searchsorted(probed, "right"))
+            is_candidate = np.zeros(len(ids), bool)
+            is_candidate[owners[found]] = True
+            rows = np.flatnonzero(is_candidate)
             rows = rows[ids[rows] != query_id]
             # Unlike a matrix product, this rounds a pair alike wherever it is scored.
-            scores = np.einsum("ij,j->i", vectors[rows], query)
-            if len(rows) > k:
-                good = scores >= np.partition(scores, -k)[-k]
-                rows, scores = rows[good], scores[good]
-            best = np.lexsort((ids[rows], -scores))[:k]
-            hits.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+            best, scores = _best(ids[rows], np.einsum("ij,j->i", vectors[rows], query), k)
+            hits.append((np.full(len(best), query_id), best, scores))
     return pa.table(list(map(np.concatenate, zip(*hits))), ["query_id", "vec_id", "score"])
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of ascending ids, which may repeat, the `k` with the highest scores, and those scores."""
+    heads = run_starts(ids)
+    if len(heads) < len(ids):
+        ids, scores = ids[heads], np.maximum.reduceat(scores, heads)
+    if len(ids) > k:
+        good = scores >= np.partition(scores, -k)[-k]
+        ids, scores = ids[good], scores[good]
+    best = np.argsort(-scores, kind="stable")[:k]
+    return ids[best], scores[best]

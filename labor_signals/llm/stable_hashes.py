@@ -20,9 +20,9 @@ class StableHashes:
     seed: int = 0
 
     def buckets(self, points: np.ndarray, table: int) -> np.ndarray:
-        """The key of each unit vector in a table."""
+        """The key of each unit vector in a table. No two tables use the same keys."""
         positions, multipliers = self._positions(points, table)
-        return np.floor(positions).astype(np.int64) @ multipliers
+        return np.floor(positions).astype(np.int64) @ multipliers + table
 
     def probes(self, points: np.ndarray, table: int, count: int) -> np.ndarray:
         """Per unit vector, the keys of the `count` buckets most likely to hold its neighbours.

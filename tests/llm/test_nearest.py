@@ -3,7 +3,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from labor_signals.llm import queries
+from labor_signals.llm import nearest, queries
 from labor_signals.llm.nearest import Tuning, exact_neighbours, nearest_neighbours
 from labor_signals.llm.stable_hashes import StableHashes
 from tests.llm.support import embeddings, stored, with_clashes
@@ -42,15 +42,37 @@ def test_probes_come_in_the_order_of_their_distance_to_the_borders():
     assert hashes.probes(point, 1, 40)[0].tolist() == expected[:40].tolist()
 
 
-def test_recall_holds_on_unsampled_queries_when_cells_are_split(spark):
+def test_recall_holds_on_unsampled_queries_and_both_layouts_agree(spark, monkeypatch):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(40, 24))[np.where(np.arange(1500) % 3, np.arange(1500) % 40, 0)]
     points = centres + rng.normal(0, 0.5, centres.shape)
     rows = [(at, point.tolist(), 0) for at, point in enumerate(points)]
     vectors = embeddings(spark, rows)
     tuning = Tuning(tables=4, sample_queries=60, shard_rows=200)
-    found = nearest_neighbours(vectors, vectors.where("vec_id < 400"), 5, tuning).collect()
+
+    def search(routed: bool) -> list:
+        monkeypatch.setattr(nearest, "routing_pays", lambda *sizes: routed)
+        return nearest_neighbours(vectors, vectors.where("vec_id < 400"), 5, tuning).collect()
+
+    found = search(routed=True)
     assert 0.9 <= recall_of(found, rows, range(400)) < 1
+    assert sorted(search(routed=False)) == sorted(found)
+
+
+def test_rows_are_routed_only_when_both_sides_fill_many_shards():
+    layout = {"tables": 12, "probes": 32, "shard_rows": 32_768}
+    assert not nearest.routing_pays(10**6, 20_000, **layout)
+    assert not nearest.routing_pays(10**9, 20_000, **layout)
+    assert nearest.routing_pays(10**9, 20_000_000, **layout)
+
+
+@pytest.mark.parametrize("shard_rows", [2, 100])
+def test_an_id_with_several_vectors_takes_one_rank(spark, shard_rows):
+    rows = [(1, [1.0, 0.0], 0), (2, [24.0, 7.0], 0), (2, [12.0, 5.0], 0), (2, [4.0, 3.0], 0)]
+    vectors = embeddings(spark, rows + [(3, [3.0, 4.0], 0), (4, [0.0, 1.0], 0)])
+    tuning = Tuning(shard_rows=shard_rows)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 1"), 2, tuning)
+    assert_rows(found, [(1, 1, 2, 0.96), (1, 2, 3, 0.6)])
 
 
 @pytest.mark.parametrize("search", [nearest_neighbours, exact_neighbours])
