@@ -4,11 +4,12 @@ Unit vectors with a cosine of at least c lie within ε = √(2 - 2c) of each oth
 projections on any orthonormal axes. Vectors are sorted by the grid cells that they occupy on the
 leading principal axes, so an interval of that sequence has a small bounding box. Two intervals are
 joined by splitting them recursively. They are skipped once they are provably more than ε apart, and
-linked wholesale once they are provably within ε throughout. Spark does the splitting down to blocks
-that fit a task, and the task does the rest.
+linked wholesale once they are provably within ε throughout. Spark does the splitting down to pairs
+of blocks, and a task does the rest for a *tile* of neighbouring pairs, which share their blocks.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 from math import sqrt
 
 import numpy as np
@@ -32,6 +33,9 @@ BLOCK_ROWS = 4_096
 
 # Cells narrower than ε give tighter boxes, and keep strangers out of the blocks of a crowd.
 _CELLS_PER_EPSILON = 4
+# A tile spans at most this many blocks each way, and so many fewer for long vectors that one vector
+# from each block gives at most this many components.
+_TILE_BLOCKS, _TILE_COMPONENTS = 16, 1_024
 # A task halves its intervals down to this length.
 _LEAF_ROWS = 128
 
@@ -97,6 +101,17 @@ def principal_axes(vectors: Written, count: int, sample_rows: int) -> dict[int,
     return axes
 
 
+def pack_tiles(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The (`kind`, `left`, `right`) pairs with their `tile`, and each `block` that a tile needs.
+
+    A block is shuffled once per tile, however many of the tile's pairs it is in.
+    """
+    span = f"least(greatest({_TILE_COMPONENTS} div kind.length, 1), {_TILE_BLOCKS})"
+    tiled = pairs.withColumn("tile", F.expr(f"array(left div {span}, right div {span})"))
+    block = F.explode(F.array("left", "right")).alias("block")
+    return tiled, tiled.select("kind", "tile", block).distinct()
+
+
 def close_intervals(
     points: np.ndarray, left: slice, right: slice, reach: float
 ) -> Iterator[tuple[slice, slice]]:
@@ -136,24 +151,29 @@ def _grid_join(
     ordered = ordered.withColumn("block", F.expr(f"position div {block_rows}"))
     blocks = block_extents(ordered)
     pairs, linked = pair_intervals(blocks, -(-count // block_rows), epsilon)
-    needs = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    tiles = ordered.join(materialize(needs, "block-pairs").join_side(), ["kind", "block"])
-    compared = tiles.groupBy("kind", "left", "right").applyInArrow(
-        lambda tile: _join_blocks(tile, min_cosine, reach), "node long, parent long, links long"
+    pairs, needs = pack_tiles(pairs)
+    members = ordered.join(materialize(needs, "tile-blocks").join_side(), ["kind", "block"])
+    tiles = members.groupBy("kind", "tile").cogroup(pairs.groupBy("kind", "tile"))
+    compared = tiles.applyInArrow(
+        lambda tile, own_pairs: _join_blocks(tile, own_pairs, min_cosine, reach),
+        "node long, parent long, links long",
     )
     return compared if linked.isEmpty() else compared.union(proven_links(ordered, blocks, linked))
 
 
-def _join_blocks(tile: pa.Table, min_cosine: float, reach: float) -> pa.Table:
+def _join_blocks(tile: pa.Table, pairs: pa.Table, min_cosine: float, reach: float) -> pa.Table:
     tile = tile.sort_by("position")
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     vectors = unit_vectors(tile["embedding"])
     points = np.asfortranarray(pc.list_flatten(tile["point"]).to_numpy().reshape(len(tile), -1))
-    first = slice(0, np.searchsorted(blocks, blocks[0], "right"))
-    last = slice(np.searchsorted(blocks, blocks[-1]), len(tile))
+    sides = (
+        [slice(*blocks.searchsorted([block, block + 1])) for block in pairs[side].to_pylist()]
+        for side in ("left", "right")
+    )
+    pieces = (close_intervals(points, one, other, reach) for one, other in zip(*sides))
 
     forest, links = Forest(nodes), np.zeros(len(tile), np.int64)
-    for left, right in close_intervals(points, first, last, reach):
+    for left, right in chain.from_iterable(pieces):
         close = vectors[left] @ vectors[right].T >= min_cosine
         if left == right:
             close = np.triu(close, 1)

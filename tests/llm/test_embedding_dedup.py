@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from labor_signals.llm import queries
-from labor_signals.llm.embedding_dedup import close_intervals, near_duplicate_vectors
+from labor_signals.llm.embedding_dedup import close_intervals, near_duplicate_vectors, pack_tiles
 from labor_signals.llm.intervals import pair_intervals
 from tests.llm.support import components_of, embeddings, with_clashes
 from tests.support import assert_rows, write_data_dir
@@ -76,6 +76,15 @@ def test_two_crowds_in_one_box_are_settled_without_pairing_their_blocks(spark):
     assert_rows(found, [(8, 0, 2560, True), (8, 2560, 2560, True)])
 
 
+@pytest.mark.parametrize(("length", "shipments"), [(8, 2), (64, 2), (256, 8), (4_096, 32)])
+def test_a_block_is_shipped_once_per_tile_and_long_vectors_get_small_ones(spark, length, shipments):
+    rows = [((length,), left, right) for left in range(32) for right in range(left, 32)]
+    pairs = spark.createDataFrame(rows, "kind struct<length: int>, left long, right long")
+    tiled, needs = pack_tiles(pairs.coalesce(1))
+    assert tiled.count() == len(rows)
+    assert_rows(needs.groupBy("block").count(), [(block, shipments) for block in range(32)])
+
+
 def test_distant_intervals_are_skipped_in_a_task():
     whole = slice(0, 2048)
     pairs = list(close_intervals(np.arange(2048.0)[:, None], whole, whole, 5))
