@@ -11,7 +11,7 @@ is segmented once per batch: shuffling it would mean shuffling every text to mee
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -69,6 +69,10 @@ class PieceModel:
         proto = self.proto if normalizing else self.proto + _WITHOUT_NORMALIZER
         return sentencepiece.SentencePieceProcessor(model_proto=proto, num_threads=1)
 
+    def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
+        """For use inside a task: the ids of a column of texts, without begin and end ids."""
+        return _Codec(self, framed=False).encode
+
 
 def encode(
     docs: DataFrame, model: PieceModel, table_chunks: int = TABLE_CHUNKS, framed: bool = True
@@ -76,8 +80,8 @@ def encode(
     """The documents with the library's `ids` for their text; with begin and end ids if `framed`.
 
     `table_chunks` bounds the shared table and does not change the result. Texts are encoded whole,
-    and null as empty. Rows do not affect one another, so ids may be null or repeated. Every row and
-    column stays, and a column named `ids` is replaced.
+    and null as empty. Rows do not affect one another, so ids may be null or repeated, and no rows
+    give no rows. Every row and column stays, and a column named `ids` is replaced.
     """
     table = docs.sparkSession.sparkContext.broadcast(chunk_table(docs, model, table_chunks))
     ids = map_texts("text", lambda: _Codec(model, table.value, framed).encode, "array<int>")
@@ -97,7 +101,10 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 def round_trip(docs: DataFrame, model: PieceModel, table_chunks: int = TABLE_CHUNKS) -> DataFrame:
     """`encode` and `decode` in one pass, to store a corpus and audit what a model will see of it.
 
-    Adds `packed_ids`, the framed ids as little-endian unsigned 32-bit numbers, and `decoded`.
+    Adds `packed_ids`, the framed ids as little-endian unsigned 32-bit numbers, and `decoded`. Texts
+    are encoded whole. A null or empty one has just the two framing ids, and decodes as empty. Rows
+    do not affect one another, so ids may be null or repeated, and no rows give no rows. Every row
+    and column stays, and columns named like the two results are replaced.
     """
     table = docs.sparkSession.sparkContext.broadcast(chunk_table(docs, model, table_chunks))
     kind = "struct<packed_ids: binary, decoded: string>"
