@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labor_signals.llm import (
+    conversation_repair,
     embedding_dedup,
+    html_extraction,
     language_id,
     line_dedup,
     mixing,
@@ -17,12 +19,16 @@ from labor_signals.llm import (
     secret_scan,
     simhash,
     substring_dedup,
+    token_alignment,
 )
 from labor_signals.llm.documents import DOCUMENTS
 from labor_signals.llm.token_counts import WORDS, Tokenizer, TokenLedger
-from labor_signals.sources.tables import read_table, table_path
+from labor_signals.llm.vocabularies import Vocabulary
+from labor_signals.sources.tables import Table, read_table, table_path
 from labor_signals.storage.warehouse import Warehouse
 
+PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"}, key=("page_id",))
+
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 MAX_COPIES = 2
@@ -124,6 +130,35 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(_read_embeddings(spark, data_dir))
 
 
+def token_alignments(
+    spark: SparkSession,
+    data_dir: str,
+    byte_level_path: str | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Per document: how its byte-level and SentencePiece tokens line up, and how typically."""
+    a = Vocabulary.byte_level(byte_level_path)
+    b = Vocabulary.of_pieces(pieces.PieceModel.load(model_path))
+    docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = token_alignment.align_tokens(docs, a, b).withColumn("groups_sha256", digest)
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    scored = token_alignment.link_agreement(aligned.drop("text", "groups"))
+    return scored.select("doc_id", *counts, "groups_sha256")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: the text of its article, and that text's length."""
+    extracted = html_extraction.extract_main_text(read_table(spark, data_dir, PAGES))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def conversation_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation: its faults, the cheapest edits that mend it, and a digest of the result."""
+    turns = read_table(spark, data_dir, conversation_repair.CONVERSATIONS)
+    return conversation_repair.repair_report(conversation_repair.repair_conversations(turns))
+
+
 def _read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema is the files' own, as vectors come in either precision and labels of any type."""
     return spark.read.parquet(table_path(data_dir, "embeddings"))
