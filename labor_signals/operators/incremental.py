@@ -9,23 +9,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.operators.dedup import first_per_key
-from labor_signals.operators.reshape import conform
-from labor_signals.storage.folders import Written, materialize
+from labor_signals.operators.key_index import KeyIndex
+from labor_signals.storage.folders import Written, exceeds, materialize
 from labor_signals.storage.warehouse import Note, Warehouse
 
-# Up to this size, a stored table is compared with new rows by a plain anti join.
+# Up to this size, a stored table is compared with new rows by a plain anti join. It is also the
+# most that a table which is added to again and again holds outside its key index.
 LARGE_TABLE_BYTES = 16 * 2**20
 
 
 def unseen_rows(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], stored_is_large: bool
+    rows: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    stored_is_large: bool,
+    index: KeyIndex | None = None,
 ) -> DataFrame:
     """Those of `rows`, which hold each key once, whose key is not in `stored`. Null equals null.
 
     Against a large table only keys are compared, and each step's measured size picks the next
-    join. The keys of a small batch are broadcast, so the stored keys are scanned but not shuffled.
-    Of a large batch only the keys are shuffled. If few are missing, those are broadcast, so the
-    wide rows of all the others are dropped where they are read.
+    join. The keys of a small batch are broadcast, so the stored keys are not shuffled, and with an
+    `index` few are even read. Of a large batch only the keys are shuffled. If few are missing,
+    those are broadcast, so the wide rows of all the others are dropped where they are read.
     """
     key = list(key)
     known = stored.select(key)
@@ -33,7 +38,8 @@ def unseen_rows(
         return _match_keys(rows, known.distinct(), "left_anti")
     wanted = materialize(rows.select(key), "wanted-keys")
     if wanted.is_small():
-        seen = _match_keys(known, F.broadcast(wanted.read()), "left_semi").distinct()
+        near = index.keys_to_check(wanted) if index else known
+        seen = _match_keys(near, F.broadcast(wanted.read()), "left_semi").distinct()
         return _match_keys(rows, F.broadcast(seen), "left_anti")
     missing = materialize(_match_keys(wanted.read(), known.distinct(), "left_anti"), "missing-keys")
     return _match_keys(rows, missing.join_side(), "left_semi")
@@ -44,12 +50,25 @@ def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.alias("own").join(keys.alias("other"), same, how)
 
 
-def not_yet_in(warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key the table lacks; all of them if there is no such table yet."""
+def not_yet_in(
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    part: str = "",
+    read_only: bool = False,
+) -> DataFrame:
+    """The rows whose key the table, or that `part` of its folders, lacks; all if there is no table.
+
+    The table's writer also keeps its key index current, from its second load on.
+    """
     if not warehouse.exists(table):
         return rows
-    is_large = warehouse.is_larger_than(table, LARGE_TABLE_BYTES)
-    return unseen_rows(rows, warehouse.read(table), key, is_large).select(rows.columns)
+    index = KeyIndex(warehouse, table, rows.select(*key).schema, part)
+    if not read_only and warehouse.version(table) > 0:
+        index.update(min_bytes=LARGE_TABLE_BYTES)
+    is_large = index.exists() or exceeds(warehouse.spark, warehouse.paths(table), LARGE_TABLE_BYTES)
+    return unseen_rows(rows, index.stored_keys(), key, is_large, index).select(rows.columns)
 
 
 def insert_new(warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str]) -> Written:
@@ -67,15 +86,12 @@ def enrich_new(
 ) -> Written:
     """Apply a costly transform to the source rows that the table lacks, and append the result.
 
-    The table follows the transform's columns. Dropped ones are removed from the stored rows, and
-    new ones are null there: nothing is enriched a second time.
+    The table follows the transform's columns. Dropped ones vanish from the stored rows, and new
+    ones are null there: nothing is enriched a second time, or written again.
     """
     fresh = enrich(not_yet_in(warehouse, table, source, key))
-    if warehouse.exists(table):
-        stored = warehouse.read(table)
-        if stored.dtypes != fresh.dtypes:
-            warehouse.replace(table, fresh.limit(0).union(conform(stored, dict(fresh.dtypes))))
-    added = warehouse.append(table, fresh, note)
+    new_columns = warehouse.exists(table) and warehouse.read(table).dtypes != fresh.dtypes
+    added = warehouse.append(table, fresh, note, new_columns)
     warehouse.merge_appends(table)
     return added
 

@@ -2,7 +2,7 @@
 
     articles    each article's text, filter attributes, number of words and, optionally, vector
     entries     one row per word and article, with the attributes again so that filters need no join
-    words       one row per word, with the number of articles that hold it
+    blocks      per word and class of article lengths: its articles, and what bounds their scores
 
 The index is one such segment after a rebuild, and gains another with every addition. Small segments
 are merged in tiers. The vectors name their model, and only that model can add to them.
@@ -12,14 +12,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labor_signals.functions.arrays import run_ends
 from labor_signals.functions.text import words
 from labor_signals.marts.news import ARTICLE_KEY, is_from_forum
 from labor_signals.models.identity import comparable_with
-from labor_signals.operators.incremental import LARGE_TABLE_BYTES, unseen_rows
+from labor_signals.operators.incremental import not_yet_in
 from labor_signals.operators.joins import join_key_statistics
 from labor_signals.storage.folders import write_folder
 from labor_signals.storage.warehouse import Warehouse
@@ -28,7 +28,8 @@ INDEX_TABLE = "search_index"
 
 _ENTRIES = """word string, article_id string, occurrences bigint, article_length bigint,
     category string, is_forum boolean, published_at timestamp_ntz"""
-_WORDS = "word string, article_count bigint, occurrences bigint, last_published_at timestamp_ntz"
+_BLOCKS = """word string, block bigint, article_count bigint, occurrences bigint,
+    last_published_at timestamp_ntz, most_occurrences bigint, shortest bigint"""
 
 # An article's id recurs with each of its words. A dictionary that holds all the ids of a row group
 # makes the entries four times smaller.
@@ -52,11 +53,19 @@ class IndexTables:
         """One row per word and article that holds it."""
         return self.spark.read.schema(_ENTRIES).parquet(*self._paths("entries"))
 
+    @cached_property
+    def blocks(self) -> DataFrame:
+        """Per segment, word and `block`: counts, `most_occurrences` and the `shortest` article."""
+        return self.spark.read.schema(_BLOCKS).parquet(*self._paths("blocks"))
+
     @cached_property
     def words(self) -> DataFrame:
         """Per word: its `article_count`, all its `occurrences`, and its `last_published_at`."""
-        per_segment = self.spark.read.schema(_WORDS).parquet(*self._paths("words"))
-        return per_segment if len(self.segments) == 1 else _total_per_word(per_segment)
+        return self.blocks.groupBy("word").agg(
+            F.sum("article_count").alias("article_count"),
+            F.sum("occurrences").alias("occurrences"),
+            F.max("last_published_at").alias("last_published_at"),
+        )
 
     def entries_with_counts(self) -> DataFrame:
         """The entries with their word's `article_count`.
@@ -93,13 +102,10 @@ class SearchIndex:
     def add_unseen(self, articles: DataFrame, enrich: Callable[[DataFrame], DataFrame]) -> None:
         """Index the articles that it lacks. Only those are given to `enrich`."""
         warehouse = self._warehouse
+        fresh = enrich(not_yet_in(warehouse, self._name, articles, ARTICLE_KEY, part="articles"))
         if warehouse.exists(self._name):
-            stored = self.read().articles
-            is_large = warehouse.is_larger_than(self._name, LARGE_TABLE_BYTES)
-            unseen = unseen_rows(articles, stored, ARTICLE_KEY, is_large)
-            self._write_segment(comparable_with(stored, enrich(unseen)), replace=False)
-        else:
-            self._write_segment(enrich(articles), replace=False)
+            fresh = comparable_with(self.read().articles, fresh)
+        self._write_segment(fresh, replace=False)
         while small := warehouse.mergeable_folders(self._name):
             merged = IndexTables(warehouse.spark, small).articles
             self._write_segment(merged.hint("rebalance"), replace=small)
@@ -114,10 +120,12 @@ class SearchIndex:
         with self._warehouse.new_folder(self._name, replace) as segment:
             articles = write_folder(measured, f"{segment}/articles").read()
             entries = write_folder(_entries_of(articles), f"{segment}/entries", _ENTRY_OPTIONS)
-            sightings = entries.read().selectExpr(
-                "word", "1L as article_count", "occurrences", "published_at as last_published_at"
-            )
-            write_folder(_total_per_word(sightings), f"{segment}/words")
+            write_folder(_blocks_of(entries.read()), f"{segment}/blocks")
+
+
+def length_block() -> Column:
+    """The `block` of an entry. The lengths of the articles in one differ by less than a tenth."""
+    return F.floor(8 * F.log2("article_length")).alias("block")
 
 
 def _entries_of(articles: DataFrame) -> DataFrame:
@@ -143,9 +151,11 @@ def _entries_of(articles: DataFrame) -> DataFrame:
     return entries.sortWithinPartitions("word")
 
 
-def _total_per_word(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("word").agg(
-        F.sum("article_count").alias("article_count"),
+def _blocks_of(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("word", length_block()).agg(
+        F.count("*").alias("article_count"),
         F.sum("occurrences").alias("occurrences"),
-        F.max("last_published_at").alias("last_published_at"),
+        F.max("published_at").alias("last_published_at"),
+        F.max("occurrences").alias("most_occurrences"),
+        F.min("article_length").alias("shortest"),
     )

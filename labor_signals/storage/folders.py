@@ -5,10 +5,11 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,6 +123,11 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return slot
 
 
+def exceeds(spark: SparkSession, paths: Iterable[str], limit: int) -> bool:
+    """Whether the files under the paths take more than `limit` bytes."""
+    return any(total > limit for total in accumulate(Folder(spark, path).size() for path in paths))
+
+
 def write_folder(
     rows: DataFrame, path: str, options: Mapping[str, object] | None = None
 ) -> Written:

@@ -5,6 +5,7 @@ Every write goes to a new folder, and counts once a marker file is in it:
     <root>/<table>/00000001-full-<id>/     replaces everything before it
     <root>/<table>/00000002-more-<id>/     adds rows
     <root>/<table>/00000010-from2-<id>/    holds the rows of versions 2 to 9, and replaces those
+    <root>/<table>/00000011-cols-<id>/     adds rows, and their columns become the table's
 
 Spark's own save modes are not enough for jobs that must be safe to stop: `overwrite` loses the
 table if the job dies, and `append` can publish what a killed job left behind. Here nothing is
@@ -19,13 +20,14 @@ import json
 import math
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from itertools import accumulate, takewhile
+from contextlib import AbstractContextManager, contextmanager
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from labor_signals.operators.reshape import conform
 from labor_signals.sources.tables import RAW_TABLES, read_table, table_path
 from labor_signals.storage.folders import Folder, Written, new_scratch_path, write_folder
 
@@ -82,13 +84,19 @@ class Warehouse:
         newer = [path for path in self.folders(table) if _version(path) > version]
         return self._read_folders(table, newer) if newer else self.read(table).limit(0)
 
-    def append(self, table: str, rows: DataFrame, note: Note | None = None) -> Written:
-        """Add rows to the table, creating it if need be."""
-        return self._write(table, rows, False, note)
+    def append(
+        self, table: str, rows: DataFrame, note: Note | None = None, new_columns: bool = False
+    ) -> Written:
+        """Add rows to the table, creating it if need be.
+
+        With `new_columns` the stored rows are from now on read in the columns of these, without
+        being rewritten. What they lack is null, and what is dropped never comes back.
+        """
+        return self._write(table, rows, "cols" if new_columns else "more", note)
 
     def replace(self, table: str, rows: DataFrame, note: Note | None = None) -> Written:
         """Make these rows the whole table. Readers see the old rows until the write is complete."""
-        return self._write(table, rows, True, note)
+        return self._write(table, rows, "full", note)
 
     def compact(self, table: str) -> Written:
         """Rewrite a table that many small appends built into evenly sized files."""
@@ -106,7 +114,7 @@ class Warehouse:
 
     def mergeable_folders(self, table: str) -> list[str]:
         """The newest folders, if `MERGE_FANOUT` of them are of one tier or below; else none."""
-        appends = list(takewhile(lambda path: not _replaces(path), self._live_folders(table)))
+        appends = list(takewhile(lambda path: not _sets_columns(path), self._live_folders(table)))
         for tier in sorted(set(map(_tier, appends))):
             newest = list(takewhile(lambda path: _tier(path) <= tier, appends))
             if len(newest) >= MERGE_FANOUT:
@@ -127,26 +135,30 @@ class Warehouse:
             if staged_path is not None:
                 Folder(self.spark, staged_path).move_to(path)
 
-    @contextmanager
     def new_folder(
         self, table: str, replace: bool | Sequence[str] = False, note: Note | None = None
-    ) -> Iterator[str]:
+    ) -> AbstractContextManager[str]:
         """An unused path that becomes part of the table if the block ends without an error.
 
         It can `replace` the whole table, or some `mergeable_folders`.
         """
         if isinstance(replace, bool):
-            kind = "full" if replace else "more"
-        else:
-            kind = f"from{_first_version(replace[0])}"
-        path = f"{self.root}/{table}/{self.version(table) + 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        yield path
-        Folder(self.spark, path).write_file(_MARKER, json.dumps(note or {}).encode())
+            return self._new_folder(table, "full" if replace else "more", note)
+        return self._new_folder(table, f"from{_first_version(replace[0])}", note)
 
     def folders(self, table: str) -> list[str]:
         """The paths that make up the table now, oldest first."""
         return list(self._live_folders(table))[::-1]
 
+    def paths(self, table: str, since: int | None = None) -> list[str]:
+        """Where all the table's rows lie, its seed included, or those written `since` a version."""
+        folders = self.folders(table)
+        if since is not None:
+            return [path for path in folders if _version(path) > since]
+        if self._reads_seed(table, folders):
+            return [table_path(self._seed_dir, table), *folders]
+        return folders
+
     def obsolete_folders(self, table: str) -> list[str]:
         """The paths of replaced and of failed writes, for a retention job to delete.
 
@@ -161,6 +173,10 @@ class Warehouse:
         """A number that grows with every completed write; 0 before the first."""
         return next(map(_version, self._live_folders(table)), 0)
 
+    def base_version(self, table: str) -> int:
+        """The version of the last write that replaced the whole table; 0 if none did."""
+        return next(map(_version, filter(_replaces, self._live_folders(table))), 0)
+
     def notes(self, table: str, history: bool = True) -> list[Note]:
         """The notes of all writes, or without `history` of the current folders; oldest first."""
         home = self._home(table)
@@ -173,14 +189,6 @@ class Warehouse:
         last = next(self._live_folders(table), None)
         return json.loads(Folder(self.spark, last).read_file(_MARKER)) if last else {}
 
-    def is_larger_than(self, table: str, limit: int) -> bool:
-        """Whether the table's files take more than `limit` bytes."""
-        paths = self.folders(table)
-        if self._reads_seed(table, paths):
-            paths.insert(0, table_path(self._seed_dir, table))
-        sizes = (Folder(self.spark, path).size() for path in paths)
-        return any(total > limit for total in accumulate(sizes))
-
     def _remember_seed(self, seed_dir: str | None) -> str | None:
         """A job that left out the seed would otherwise rebuild the marts without their history."""
         remembered = self.last_note(_SETTINGS_TABLE).get("seed_dir")
@@ -191,8 +199,14 @@ class Warehouse:
         self.append_staged(_SETTINGS_TABLE, None, {"seed_dir": seed_dir})
         return seed_dir
 
-    def _write(self, table: str, rows: DataFrame, replace: bool, note: Note | None) -> Written:
-        with self.new_folder(table, replace, note) as path:
+    @contextmanager
+    def _new_folder(self, table: str, kind: str, note: Note | None) -> Iterator[str]:
+        path = f"{self.root}/{table}/{self.version(table) + 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        yield path
+        Folder(self.spark, path).write_file(_MARKER, json.dumps(note or {}).encode())
+
+    def _write(self, table: str, rows: DataFrame, kind: str, note: Note | None) -> Written:
+        with self._new_folder(table, kind, note) as path:
             written = write_folder(rows, path)
             self._known_schemas[path] = written.schema
         return written
@@ -201,7 +215,11 @@ class Warehouse:
         declared = RAW_TABLES.get(table)
         schema = declared.schema if declared else self._known_schemas.get(folders[-1])
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*folders)
+        changed_at = max((at for at, path in enumerate(folders) if _sets_columns(path)), default=0)
+        rows = reader.parquet(*folders[changed_at:])
+        if older := folders[:changed_at]:
+            return rows.union(conform(self._read_folders(table, older), dict(rows.dtypes)))
+        return rows
 
     def _live_folders(self, table: str) -> Iterator[str]:
         """The current paths, newest first. Replaced folders are skipped without a look inside."""
@@ -234,6 +252,10 @@ def _replaces(path: str) -> bool:
     return _name(path).split("-")[1] == "full"
 
 
+def _sets_columns(path: str) -> bool:
+    return _name(path).split("-")[1] in ("full", "cols")
+
+
 def _first_version(path: str) -> int:
     """The oldest append whose rows the folder holds."""
     kind = _name(path).split("-")[1]

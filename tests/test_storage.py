@@ -135,6 +135,30 @@ def test_an_enriched_table_follows_its_query_without_a_backfill(spark, warehouse
     assert_rows(warehouse.read("t"), [("a", 1, None), ("b", 2, 20)])
 
 
+def test_changed_columns_rewrite_nothing_and_a_dropped_one_never_returns(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr("labor_signals.storage.warehouse.MERGE_FANOUT", 2)
+    runs = {"a": "v", "b": "v, 7 as w", "c": "8 as w", **dict.fromkeys("def", "9L as w, v")}
+    written = [
+        enrich_new(
+            warehouse,
+            "t",
+            pairs(spark, (key, 1)),
+            ["k"],
+            lambda rows: rows.selectExpr("k", *columns.split(",")),
+        ).path
+        for key, columns in runs.items()
+    ]
+    assert warehouse.folders("t")[:-1] == written[:4]
+    expected = [("a", None, None), ("b", 7, None), ("c", 8, None), *((k, 9, 1) for k in "def")]
+    reopened = Warehouse(spark, warehouse.root)
+    assert reopened.read("t").dtypes == [("k", "string"), ("w", "bigint"), ("v", "int")]
+    assert_rows(reopened.read("t"), expected)
+    assert_rows(reopened.read_since("t", 1), expected[1:])
+    assert_rows(reopened.compact("t").read(), expected)
+
+
 def test_upserts_keep_the_last_revision_across_compactions(spark, warehouse):
     table = UpsertTable(warehouse, "t", ["k"], compact_every=2)
     table.upsert(pairs(spark, ("a", 1), ("b", 1), ("c", 1)))
