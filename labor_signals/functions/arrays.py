@@ -13,6 +13,18 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def in_chunks(items: str, size: int) -> Column:
+    """An array column cut into arrays of `size` elements, the last of fewer."""
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size(items), F.lit(1)), F.lit(size))
+    return F.transform(starts, lambda start: F.slice(items, start, size))
+
+
+def dot_product(left: Column | str, right: Column | str) -> Column:
+    """The sum of the products of two equally long arrays of numbers, in double precision."""
+    products = F.zip_with(left, right, lambda one, other: one.cast("double") * other)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def collect_in_order(value: Column | str, order: str) -> Column:
     """Aggregate: the group's values as an array sorted by `order`. The group must be bounded."""
     pairs = F.named_struct(F.lit("order"), order, F.lit("value"), value)

@@ -1,16 +1,23 @@
 """Decoder for grid exports of company layoffs.
 
-A grid describes itself: its column ids and choice ids hold for that body only. Rows are therefore
-decoded inside their body, before they are exploded, and no join to the metadata is needed.
+A grid describes itself: its column ids and choice ids hold for that body only. The description of
+its columns therefore travels with each chunk of its rows, and no join to the metadata is needed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labor_signals.functions.arrays import computed_once
+from labor_signals.functions.arrays import computed_once, in_chunks
 from labor_signals.functions.formatting import plain_decimal
 from labor_signals.functions.parsing import leading_day, parse_each, parse_json, to_number
-from labor_signals.sources.payloads import as_records, explode_bodies, open_bodies, reject
+from labor_signals.sources.payloads import (
+    CHUNK_RECORDS,
+    JSON_FEEDS,
+    as_records,
+    explode_in_chunks,
+    open_bodies,
+    reject,
+)
 from labor_signals.sources.tables import LAYOFFS
 
 # The grid's column headings, and the raw table's columns that they fill.
@@ -33,10 +40,10 @@ _GRID_COLUMN = """struct<
 _CHOICE = "struct<name: string>"
 
 
-def layoff_events(payloads: DataFrame) -> DataFrame:
+def layoff_events(payloads: DataFrame, chunk_records: int = CHUNK_RECORDS) -> DataFrame:
     """One record per grid row of feed `layoffs`, identified by a hash of its content."""
     cells = {name: F.get("record", at) for at, name in enumerate(GRID_HEADINGS.values())}
-    events = _grid_rows(payloads).withColumns(
+    events = _grid_rows(payloads, chunk_records).withColumns(
         {
             **cells,
             "laid_off_count": to_number(cells["laid_off_count"]).try_cast("bigint"),
@@ -45,18 +52,18 @@ def layoff_events(payloads: DataFrame) -> DataFrame:
             "funds_raised_m": to_number(cells["funds_raised_m"]),
         }
     )
-    judged = reject(events, {"missing_company": F.isnull("company")})
+    judged = reject(events, {"missing_key": F.isnull("company")})
     return as_records(judged.withColumn("layoff_id", _content_id()), LAYOFFS.data_columns)
 
 
-def _grid_rows(payloads: DataFrame) -> DataFrame:
+def _grid_rows(payloads: DataFrame, chunk_records: int) -> DataFrame:
     """Records that hold the text of a row's cells, in the order of `GRID_HEADINGS`."""
     wanted_columns = F.transform(
         F.lit(list(GRID_HEADINGS)),
         lambda heading: F.get(F.filter("columns", lambda column: column["name"] == heading), 0),
     )
     decoded_rows = F.transform(
-        "records.cellValuesByColumnId",
+        parse_each("record", _GRID_ROW)["cellValuesByColumnId"],
         lambda row: F.transform("columns", lambda column: _cell_text(row, column)),
     )
     all_columns = parse_each("body.object.data.table.columns", _GRID_COLUMN)
@@ -64,9 +71,9 @@ def _grid_rows(payloads: DataFrame) -> DataFrame:
         open_bodies(payloads, "layoffs", _GRID_ROW)
         .withColumn("columns", computed_once(all_columns))
         .withColumn("columns", computed_once(wanted_columns))
-        .withColumn("records", decoded_rows)
+        .withColumn("records", in_chunks(JSON_FEEDS["layoffs"].records, chunk_records))
     )
-    return explode_bodies(grids)
+    return explode_in_chunks(grids, decoded_rows, chunk_records, "columns")
 
 
 def _cell_text(row: Column, column: Column) -> Column:

@@ -40,16 +40,15 @@ def market_outcomes(payloads: DataFrame, keywords: Sequence[str] = MARKET_KEYWOR
     )
     paired = F.nullifzero(F.array_size("outcome")) == F.array_size("price")
     market_faults = {
-        "missing_id": F.isnull("market_id"),
-        "bad_outcome_lists": ~F.coalesce(paired, F.lit(False)),
-        "bad_volume": F.isnull("volume"),
-        "bad_liquidity": F.isnull("liquidity"),
+        "missing_key": F.isnull("market_id"),
+        "bad_lists": ~F.coalesce(paired, F.lit(False)),
+        "bad_value": F.isnull("volume") | F.isnull("liquidity"),
     }
     pairs = explode_nested(reject(markets, market_faults), F.arrays_zip("outcome", "price"))
     outcomes = pairs.withColumns(
         {"outcome": F.col("record.outcome"), "probability": to_number("record.price")}
     )
-    faults = {"missing_outcome": F.isnull("outcome"), "bad_price": F.isnull("probability")}
+    faults = {"bad_outcome": F.isnull("outcome") | F.isnull("probability")}
     return as_records(reject(outcomes, faults), MARKETS.data_columns)
 
 

@@ -77,6 +77,6 @@ def _title_as_text() -> dict[str, Column]:
 
 
 def _headline_records(articles: DataFrame, **more_faults: Column) -> DataFrame:
-    faults = {"missing_url": is_empty("url"), **more_faults, "bad_time": F.isnull("published_at")}
+    faults = {"missing_key": is_empty("url"), **more_faults, "bad_date": F.isnull("published_at")}
     identified = reject(articles, faults).withColumn("article_id", F.md5("url"))
     return as_records(identified, HEADLINES.data_columns)

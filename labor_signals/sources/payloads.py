@@ -8,7 +8,11 @@ A decoder turns the payload table into *records*. Besides its table's columns ea
     content             what was rejected, or null
 
 A bad body or record is thus a row like any other, and never fails the job. A body is first split
-into its records, and these are parsed one by one, so that junk in one costs no other.
+into its records, and these are parsed one by one, so that junk in one costs no other. A record's
+reason is the first of `RECORD_FAULTS` that applies.
+
+Exports can be far larger than other responses. Their bodies are only cut into *chunks* of whole
+records where they are read, and the chunks are decoded by many tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,6 +26,17 @@ from labor_signals.functions.parsing import parse_each, parse_json
 # Records that compete for a key are ordered by these columns unless a load says otherwise.
 ARRIVAL_ORDER = ("payload_id", "position")
 
+RECORD_FAULTS = (
+    "missing_key",
+    "missing_title",
+    "bad_date",
+    "bad_lists",
+    "bad_value",
+    "bad_outcome",
+)
+
+CHUNK_RECORDS = 2_000
+
 # A body is parsed inside a wrapper, because Spark stops after the first JSON value and would not
 # see trailing junk.
 _WRAPPER_END = "complete boolean, _corrupt_record string"
@@ -116,6 +131,22 @@ def explode_bodies(bodies: DataFrame, *keep: str) -> DataFrame:
     return explode_nested(whole, F.col("records")).drop("records")
 
 
+def explode_in_chunks(
+    bodies: DataFrame, items: Column, chunk_records: int, *keep: str
+) -> DataFrame:
+    """`explode_bodies` for `records` that are chunks of `chunk_records` each, the last of fewer.
+
+    The chunks are dealt to the tasks together with the columns in `keep`. Only there is each chunk,
+    as `record`, taken apart into its `items`. Positions are the same as without chunks.
+    """
+    spark = bodies.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, spark.sparkContext.defaultParallelism)
+    chunks = explode_bodies(bodies, *keep).repartition(tasks, *ARRIVAL_ORDER)
+    place = F.get("position", 0) * chunk_records + F.get("position", 1)
+    return explode_nested(chunks, items).withColumn("position", F.array_compact(F.array(place)))
+
+
 def json_records(payloads: DataFrame, feed: str, shape: str, *keep: str) -> DataFrame:
     """The feed's records in the declared shape, carrying the payload columns named in `keep`."""
     return explode_bodies(open_bodies(payloads, feed, shape), *keep)

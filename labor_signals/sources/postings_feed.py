@@ -1,7 +1,7 @@
 """Decoder for the job postings CSVs, whose column names and order change from body to body.
 
 Each body's own header says which cell holds the date, the index and the sector, so bodies of any
-number of layouts are read in one pass.
+number of layouts are read in one pass. Those three places travel with each chunk of its lines.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,13 @@ from labor_signals.functions.arrays import computed_once
 from labor_signals.functions.parsing import to_day, to_number
 from labor_signals.functions.text import is_empty, strip_space
 from labor_signals.presets import ALL_POSTINGS
-from labor_signals.sources.payloads import as_records, explode_bodies, is_blank_body, reject
+from labor_signals.sources.payloads import (
+    CHUNK_RECORDS,
+    as_records,
+    explode_in_chunks,
+    is_blank_body,
+    reject,
+)
 from labor_signals.sources.tables import POSTINGS
 
 TOTAL_FEED = "postings_total"
@@ -55,27 +61,32 @@ def with_header_roles(payloads: DataFrame) -> DataFrame:
     )
 
 
-def postings_observations(payloads: DataFrame) -> DataFrame:
+def postings_observations(payloads: DataFrame, chunk_records: int = CHUNK_RECORDS) -> DataFrame:
     """One record per data line of the total and sector feeds; blank lines are skipped."""
-    lines = F.regexp_extract_all("payload", F.lit(rf"(?=[^\r\n]){_LINE}"), 0)
+    line = rf"(?=[^\r\n]){_LINE}"
+    # The first match is the header alone. A line break inside quotes never ends a chunk.
+    pieces = F.regexp_extract_all(
+        "payload", F.lit(rf"\A{line}|(?:{line}[\r\n]*+){{1,{chunk_records}}}+"), 0
+    )
     header_fault = F.concat(F.lit("bad_header: no "), "missing_role", F.lit(" column"))
     bodies = (
         with_header_roles(payloads.where(F.col("feed").isin(*CSV_FEEDS)))
-        .withColumn("lines", lines)
+        .withColumn("pieces", pieces)
         .withColumns(
             {
-                "records": F.slice("lines", 2, F.array_size("lines")),
+                "records": F.slice("pieces", 2, F.array_size("pieces")),
                 "reason": F.coalesce(
                     F.when(is_blank_body(), "empty"),
                     header_fault,
-                    F.when(F.array_size("lines") < 2, "no_records"),
+                    F.when(F.array_size("pieces") < 2, "no_records"),
                 ),
             }
         )
     )
+    lines = F.regexp_extract_all("record", F.lit(line), 0)
     sector = F.upper(strip_space(_cell("sector_at")))
     observations = (
-        explode_bodies(bodies, "date_at", "value_at", "sector_at")
+        explode_in_chunks(bodies, lines, chunk_records, "date_at", "value_at", "sector_at")
         .withColumn("record", computed_once(_fields("record")))
         .withColumns(
             {
@@ -86,9 +97,9 @@ def postings_observations(payloads: DataFrame) -> DataFrame:
         )
     )
     faults = {
+        "missing_key": is_empty("series_id"),
         "bad_date": F.isnull("observation_date"),
         "bad_value": F.isnull("value"),
-        "missing_series": is_empty("series_id"),
     }
     return as_records(reject(observations, faults), POSTINGS.data_columns)
 

@@ -1,6 +1,6 @@
 """Decoders for the numeric feeds: labour statistics, economic series and price charts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.functions.parsing import (
@@ -43,9 +43,9 @@ def period_observations(payloads: DataFrame, feed: str) -> DataFrame:
         }
     )
     faults = {
-        "missing_series": F.isnull("series_id"),
-        "bad_year": F.isnull("year"),
-        "missing_period": F.isnull("period"),
+        "no_records": _is_empty_series(),
+        "missing_key": F.isnull("series_id") | F.isnull("period"),
+        "bad_date": F.isnull("year"),
         "bad_value": F.isnull("value") & ~F.col("record.value").eqNullSafe(_UNPUBLISHED),
     }
     return as_records(reject(observations, faults), [*CPS.data_columns, "footnotes"])
@@ -69,16 +69,24 @@ def daily_closes(payloads: DataFrame) -> DataFrame:
     charts = json_records(payloads, "prices", _PRICE_CHART, "request_key").where(
         F.coalesce(F.get("position", 0), F.lit(0)) == 0
     )
-    pairs = F.arrays_zip(
-        F.col("record.timestamp").alias("time"),
-        parse_json(F.get("record.indicators.quote", 0), _QUOTE)["close"].alias("close"),
-    )
-    closes = explode_nested(charts, pairs).withColumns(
+    quoted = parse_json(F.get("record.indicators.quote", 0), _QUOTE)["close"]
+    charts = charts.withColumns({"time": F.col("record.timestamp"), "close": quoted})
+    shorter = F.least(F.array_size("time"), F.array_size("close"))
+    closes = explode_nested(charts, F.slice(F.arrays_zip("time", "close"), 1, shorter)).withColumns(
         {
             "ticker": F.col("request_key"),
             "observation_date": F.to_date(epoch_to_utc("record.time")),
             "close_val": to_number("record.close"),
         }
     )
-    faults = {"bad_time": F.isnull("observation_date"), "bad_close": F.isnull("close_val")}
+    faults = {
+        "no_records": _is_empty_series(),
+        "bad_date": F.isnull("observation_date"),
+        "bad_value": F.isnull("close_val"),
+    }
     return as_records(reject(closes, faults), PRICES.data_columns)
+
+
+def _is_empty_series() -> Column:
+    """Whether the row stands for a series or chart that has no observation to go down to."""
+    return F.array_size("position") == 1

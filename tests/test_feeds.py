@@ -56,7 +56,7 @@ def test_labour_statistics(spark):
         ("S", 2024, "M13", None, None, "a, b"),
     ]
     assert reasons(records) == [
-        "bad_value", "bad_value", "bad_year", "missing_period", "missing_series", "bad_status"
+        "bad_value", "bad_value", "bad_date", "missing_key", "missing_key", "bad_status"
     ]
 
 
@@ -84,7 +84,7 @@ def test_closes_pair_by_position_in_the_first_result_only(spark):
         landed(spark, "prices", body, {"chart": {"result": None}}, key="T")
     )
     assert loadable(records) == [("T", date(1970, 1, 1), 0.0)]
-    assert reasons(records) == ["bad_close", "bad_close", "bad_time", "bad_close", "no_records"]
+    assert reasons(records) == ["bad_value", "bad_value", "bad_date", "no_records"]
 
 
 def test_a_bad_first_copy_of_an_article_does_not_hide_a_good_one(spark):
@@ -104,7 +104,7 @@ def test_a_bad_first_copy_of_an_article_does_not_hide_a_good_one(spark):
     assert rows_of(load.winners(), *load.table.data_columns) == [
         (md5(url), "", None, " .\tCuts", "", url, datetime(2024, 1, 2, 4), "\tCuts")
     ]
-    assert reasons(load.records) == ["bad_time", "missing_url"]
+    assert reasons(load.records) == ["bad_date", "missing_key"]
 
 
 def test_archive_articles(spark):
@@ -119,7 +119,7 @@ def test_archive_articles(spark):
     assert loadable(records) == [
         (md5("u1"), "gdelt", "", "Cuts", "", "u1", datetime(2020, 3, 15, 10, 30), "Cuts")
     ]
-    assert reasons(records) == ["missing_title", "bad_time", "not_json"]
+    assert reasons(records) == ["missing_title", "bad_date", "not_json"]
 
 
 def test_a_forum_story_without_a_link_is_known_by_its_thread(spark):
@@ -133,7 +133,7 @@ def test_a_forum_story_without_a_link_is_known_by_its_thread(spark):
     assert_rows(
         loadable(records, "article_id", "url"), [(md5(url), url) for url in ("u", "thread/101")]
     )
-    assert reasons(records) == ["missing_title", "missing_url"]
+    assert reasons(records) == ["missing_title", "missing_key"]
 
 
 def test_a_shared_link_goes_to_its_first_month_and_then_to_the_press(spark):
@@ -196,7 +196,7 @@ def test_each_layoff_grid_is_decoded_by_its_own_columns(spark):
             (md5("___"), None, None, None),
         ],
     )
-    assert reasons(records) == ["missing_company"]
+    assert reasons(records) == ["missing_key"]
 
 
 def test_the_seasonally_adjusted_index_is_preferred(spark):
@@ -229,13 +229,13 @@ def test_sector_names_may_be_quoted(spark):
     )
     expected = ['CAFÉ, "BAR"', "TWO\nLINES", '5" DISKS', "LONG" * 50_000]
     assert_rows(loadable(records, "series_id"), [(name,) for name in expected])
-    assert reasons(records) == ["missing_series", "missing_series", "bad_header: no sector column"]
+    assert reasons(records) == ["missing_key", "missing_key", "bad_header: no sector column"]
 
 
 def test_a_sector_cut_off_inside_its_quotes_is_not_loaded(spark):
     body = 'date,index,sector\n2020-02-01,1,"Retail"\n2020-02-01,1,"Softw'
     records = postings_observations(landed(spark, "postings_sector", body))
-    assert (loadable(records, "series_id"), reasons(records)) == ([("RETAIL",)], ["missing_series"])
+    assert (loadable(records, "series_id"), reasons(records)) == ([("RETAIL",)], ["missing_key"])
 
 
 def test_the_lowest_postings_value_wins(spark):
@@ -270,12 +270,12 @@ def test_market_outcomes(spark):
         ("2", "AI jobs up?", "C", 0.6, 0.0, 0.0, None, fetched),
     ]
     assert reasons(records) == [
-        "bad_price",
-        "missing_outcome",
-        "bad_outcome_lists",
-        "bad_outcome_lists",
-        "bad_volume",
-        "missing_id",
+        "bad_outcome",
+        "bad_outcome",
+        "bad_lists",
+        "bad_lists",
+        "bad_value",
+        "missing_key",
         "no_records",
     ]
 
