@@ -2,20 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labor_signals.functions.arrays import collect_in_order
 from labor_signals.functions.dates import month_of
 from labor_signals.ingest.loads import Load
 from labor_signals.operators.incremental import not_yet_in
 from labor_signals.operators.reshape import union_all, union_labelled
 from labor_signals.operators.timeseries import extent
-from labor_signals.sources.payloads import JSON_FEEDS, is_blank_body, with_parsed_body
+from labor_signals.sources.payloads import (
+    JSON_FEEDS,
+    RECORD_FAULTS,
+    is_blank_body,
+    with_parsed_body,
+)
 from labor_signals.sources.postings_feed import CSV_FEEDS, with_header_roles
 from labor_signals.storage.folders import materialize
 from labor_signals.storage.warehouse import Warehouse
 
 QUARANTINE_TABLE = "payload_quarantine"
+RECORD_QUARANTINE_TABLE = "record_quarantine"
+
+# The feeds whose records lie one level down, in a list of series.
+_SERIES_FEEDS = ("jolts", "cps", "prices")
 
 
 def unusable_payloads(payloads: DataFrame) -> DataFrame:
@@ -38,6 +48,37 @@ def unusable_payloads(payloads: DataFrame) -> DataFrame:
     return faulty.distinct()
 
 
+def faulty_records(loads: Sequence[Load]) -> DataFrame:
+    """The records of usable responses that the loads reject, each once, with reason and content.
+
+    `position` counts all the records of a body from 1, across its series. A market with faulty
+    outcomes is one record, whose content has a line for each of them.
+    """
+    is_faulty, in_series = F.col("reason").isin(*RECORD_FAULTS), F.col("feed").isin(*_SERIES_FEEDS)
+    place = [F.get("position", level).alias(name) for level, name in enumerate(("outer", "inner"))]
+    records = union_all(
+        load.records.select("payload_id", "feed", "reason", "content", *place) for load in loads
+    )
+    # One parse gives the faults, and for the sound records of a series just the last one's place.
+    fault = F.when(is_faulty, F.struct("inner", "reason", "content")).alias("fault")
+    summary = records.where(is_faulty | in_series).groupBy("payload_id", "feed", "outer", fault)
+    found = materialize(summary.agg(F.max("inner").alias("inner")), "record-faults").read()
+
+    earlier = Window.partitionBy("payload_id").orderBy("outer")
+    series = (
+        found.where(in_series)
+        .groupBy("payload_id", "outer")
+        .agg(F.zeroifnull(F.max("inner") + 1).alias("length"))
+        .withColumn("before", F.sum("length").over(earlier) - F.col("length"))
+    )
+    position = F.coalesce(F.col("before") + F.col("inner"), "outer") + 1
+    faults = found.where(F.isnotnull("fault")).join(series, ["payload_id", "outer"], "left")
+    return faults.groupBy("payload_id", position.cast("int").alias("position"), "feed").agg(
+        F.min("fault.reason").alias("reason"),
+        F.array_join(collect_in_order("fault.content", "inner"), "\n").alias("content"),
+    )
+
+
 def reject_counts(loads: Sequence[Load]) -> DataFrame:
     """Per feed and reason: the rejected bodies or records, and how many responses had any.
 
@@ -57,7 +98,7 @@ def audit_series_load(load: Load, warehouse: Warehouse) -> DataFrame:
     """Per month of a pending load of dated series: its keys, how many are new, and their span."""
     series, day = key = load.table.key
     pending = materialize(load.candidates().select(*key).distinct(), "pending-keys").read()
-    new = not_yet_in(warehouse, load.table.name, pending, key)
+    new = not_yet_in(warehouse, load.table.name, pending, key, read_only=True)
     keys = union_labelled({"unique": pending, "new": new}, "kind")
     return keys.groupBy(month_of(day).alias("month")).agg(
         F.count_if(F.col("kind") == "unique").alias("unique_rows"),

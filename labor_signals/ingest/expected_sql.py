@@ -31,22 +31,28 @@ def _first_per(key: str, order: str, records: str) -> str:
     return f"FROM ({records}) QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
 
 
+def _valid(elements: str) -> str:
+    return f"SELECT * EXCLUDE (reason) FROM ({elements}) WHERE reason IS NULL"
+
+
 _BODIES = """
 SELECT DISTINCT *, CASE WHEN json_valid(payload) THEN payload END AS body FROM feed_payloads"""
 
-_PERIOD_OBSERVATIONS = f"""
+_PERIOD_ELEMENTS = f"""
 SELECT feed, e->>'seriesID' AS series_id,
        TRY_CAST(regexp_extract(o->>'year', '^[+-]?[0-9]+$') AS INT) AS year,
        o->>'period' AS period, o->>'periodName' AS period_name,
        {_number("(o->>'value')")} AS value,
        CASE WHEN feed = 'jolts' THEN coalesce(array_to_string(
            [t FOR t IN (o->>'$.footnotes[*].text') IF t <> ''], ', '), '') END AS footnotes,
-       payload_id, n, m
+       payload_id, n, m,
+       CASE WHEN series_id IS NULL OR period IS NULL THEN 'missing_key'
+            WHEN year IS NULL THEN 'bad_date'
+            WHEN value IS NULL AND (o->>'value') IS DISTINCT FROM '-' THEN 'bad_value' END AS reason
 FROM (SELECT *, unnest(e->'$.data[*]') AS o, generate_subscripts(e->'$.data[*]', 1) AS m
       FROM ({_elements("'jolts', 'cps'", "$.Results.series",
-                       "(body->>'status') = 'REQUEST_SUCCEEDED'")}))
-WHERE series_id IS NOT NULL AND year IS NOT NULL AND period IS NOT NULL
-  AND (value IS NOT NULL OR (o->>'value') = '-')"""
+                       "(body->>'status') = 'REQUEST_SUCCEEDED'")}))"""
+_PERIOD_OBSERVATIONS = _valid(_PERIOD_ELEMENTS)
 
 NEW_PERIOD_OBSERVATIONS = f"""
 SELECT * EXCLUDE (payload_id, n, m)
@@ -55,48 +61,57 @@ ANTI JOIN (SELECT 'jolts' AS feed, series_id, year, period FROM raw_bls_jolts
            UNION ALL SELECT 'cps', series_id, year, period FROM raw_bls_cps)
 USING (feed, series_id, year, period)"""
 
-_DATED_OBSERVATIONS = f"""
+_DATED_ELEMENTS = f"""
 SELECT request_key AS series_id, {_day("e->>'date'")} AS observation_date,
-       {_number("(e->>'value')")} AS value, payload_id, n
-FROM ({_elements("'fred'", "$.observations", "request_key IS NOT NULL")})
-WHERE observation_date IS NOT NULL"""
+       {_number("(e->>'value')")} AS value, payload_id, n,
+       CASE WHEN observation_date IS NULL THEN 'bad_date' END AS reason
+FROM ({_elements("'fred'", "$.observations", "request_key IS NOT NULL")})"""
+_DATED_OBSERVATIONS = _valid(_DATED_ELEMENTS)
 _DATED_WINNERS = _first_per("series_id, observation_date", "payload_id, n", _DATED_OBSERVATIONS)
 
 NEW_DATED_OBSERVATIONS = f"""
 SELECT series_id, observation_date, value
 FROM ({_DATED_WINNERS}) ANTI JOIN raw_fred_series USING (series_id, observation_date)"""
 
-_CLOSES = f"""
+_CLOSE_PAIRS = f"""
 SELECT request_key AS ticker, epoch_ms(TRY_CAST(t AS BIGINT) * 1000)::DATE AS observation_date,
-       {_number("c")} AS close_val, payload_id, m
+       {_number("c")} AS close_val, payload_id, m,
+       CASE WHEN observation_date IS NULL THEN 'bad_date'
+            WHEN close_val IS NULL THEN 'bad_value' END AS reason
 FROM (SELECT *, unnest(e->>'$.timestamp[*]') AS t,
              unnest(e->>'$.indicators.quote[0].close[*]') AS c,
              generate_subscripts(e->>'$.timestamp[*]', 1) AS m
       FROM ({_elements("'prices'", "$.chart.result", "request_key IS NOT NULL")}) WHERE n = 1)
-WHERE observation_date IS NOT NULL AND close_val IS NOT NULL"""
+WHERE m <= len(e->>'$.indicators.quote[0].close[*]')"""
+_CLOSES = _valid(_CLOSE_PAIRS)
 _CLOSE_WINNERS = _first_per("ticker, observation_date", "payload_id, m", _CLOSES)
 
 NEW_CLOSES = f"""
 SELECT ticker, observation_date, close_val
 FROM ({_CLOSE_WINNERS}) ANTI JOIN raw_stock_prices USING (ticker, observation_date)"""
 
-_NEWS_RECORDS = f"""
+_NEWS_ELEMENTS = f"""
 SELECT md5(e->>'url') AS article_id, coalesce(e->>'$.source.name', '') AS source_name,
        e->>'author' AS author, coalesce(e->>'title', '') AS title,
        coalesce(e->>'description', '') AS description, e->>'url' AS url,
        TRY_CAST(t.clock AS TIMESTAMP) - to_minutes(coalesce(
            TRY_CAST(t.sign || t.hours AS INT) * 60 + TRY_CAST(t.sign || t.minutes AS INT), 0)
        ) AS published_at,
-       trim(title || '. ' || description, '. ') AS full_text, feed, payload_id, n
+       trim(title || '. ' || description, '. ') AS full_text, feed, payload_id, n,
+       CASE WHEN ifnull(url, '') = '' THEN 'missing_key'
+            WHEN published_at IS NULL THEN 'bad_date' END AS reason
 FROM (SELECT *, regexp_extract(e->>'publishedAt',
                                '^([0-9-]{{10}}(?:T[0-9:.]+)?)(?:Z|([+-])(..):?(..))?$',
                                ['clock', 'sign', 'hours', 'minutes']) AS t
-      FROM ({_elements("'news'", "$.articles", "(body->>'status') = 'ok'")}))
-WHERE url <> '' AND published_at IS NOT NULL"""
+      FROM ({_elements("'news'", "$.articles", "(body->>'status') = 'ok'")}))"""
+_NEWS_RECORDS = _valid(_NEWS_ELEMENTS)
 
-_HISTORY_RECORDS = f"""
+_HISTORY_ELEMENTS = f"""
 SELECT md5(url) AS article_id, source_name, author, {_stripped("e->>'title'")} AS title,
-       '' AS description, url, published_at, title AS full_text, feed, payload_id, n
+       '' AS description, url, published_at, title AS full_text, feed, payload_id, n,
+       CASE WHEN ifnull(url, '') = '' THEN 'missing_key'
+            WHEN ifnull(title, '') = '' THEN 'missing_title'
+            WHEN published_at IS NULL THEN 'bad_date' END AS reason
 FROM (SELECT *, coalesce(e->>'domain', 'gdelt') AS source_name, '' AS author, e->>'url' AS url,
              try_strptime(e->>'seendate', '%Y%m%dT%H%M%SZ') AS published_at
       FROM ({_elements("'archive'", "$.articles")})
@@ -104,8 +119,9 @@ FROM (SELECT *, coalesce(e->>'domain', 'gdelt') AS source_name, '' AS author, e-
       SELECT *, 'Hacker News', coalesce(e->>'author', ''),
              coalesce(nullif(e->>'url', ''), 'https://forum.example/item?id=' || (e->>'objectID')),
              epoch_ms(TRY_CAST(e->>'created_at_i' AS BIGINT) * 1000)
-      FROM ({_elements("'forum'", "$.hits")}))
-WHERE title <> '' AND url <> '' AND published_at::DATE BETWEEN '2020-01-01' AND '2026-06-30'"""
+      FROM ({_elements("'forum'", "$.hits")}))"""
+_HISTORY_RECORDS = f"""
+{_valid(_HISTORY_ELEMENTS)} AND published_at::DATE BETWEEN '2020-01-01' AND '2026-06-30'"""
 _HISTORY_ORDER = "date_trunc('month', published_at), feed, payload_id, n"
 
 
@@ -200,7 +216,7 @@ FROM ({_first_per("layoff_id", "payload_id, n", _LAYOFF_RECORDS)})
 ANTI JOIN raw_layoffs USING (layoff_id)"""
 
 _CSV_LINES = r"""
-SELECT payload_id, feed, n,
+SELECT payload_id, feed, n, line,
        [CASE WHEN c LIKE '"%"' THEN replace(c[2:-2], '""', '"') WHEN c NOT LIKE '"%' THEN c END
         FOR c IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS cells
 FROM (SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1) AS n
@@ -219,34 +235,41 @@ SELECT payload_id,
 FROM (SELECT *, [lower(c) FOR c IN cells] AS names FROM ({_CSV_LINES}) WHERE n = 1)
 WHERE date_at > 0 AND value_at > 0 AND (sector_at > 0 OR feed = 'postings_total')"""
 
+_POSTINGS_LINES = f"""
+SELECT if(feed = 'postings_total', 'US_TOTAL', upper({_stripped("cells[sector_at]")})) AS series_id,
+       {_day("cells[date_at]")} AS observation_date, {_number("cells[value_at]")} AS value,
+       payload_id, n,
+       CASE WHEN ifnull(series_id, '') = '' THEN 'missing_key'
+            WHEN observation_date IS NULL THEN 'bad_date'
+            WHEN value IS NULL THEN 'bad_value' END AS reason
+FROM ({_CSV_LINES}) JOIN ({_USABLE_CSV_HEADERS}) USING (payload_id) WHERE n > 1 AND line <> ''"""
+
 _POSTINGS_WINNERS = f"""
 SELECT series_id, observation_date, min(value) AS value
-FROM (SELECT if(feed = 'postings_total', 'US_TOTAL', upper({_stripped("cells[sector_at]")}))
-                 AS series_id,
-             {_day("cells[date_at]")} AS observation_date, {_number("cells[value_at]")} AS value
-      FROM ({_CSV_LINES}) JOIN ({_USABLE_CSV_HEADERS}) USING (payload_id) WHERE n > 1)
-WHERE series_id <> '' AND observation_date IS NOT NULL AND value IS NOT NULL
-GROUP BY ALL"""
+FROM ({_valid(_POSTINGS_LINES)}) GROUP BY ALL"""
 
 NEW_POSTINGS = f"""
 SELECT * FROM ({_POSTINGS_WINNERS})
 ANTI JOIN raw_job_postings USING (series_id, observation_date)"""
 
+_MARKETS = f"""
+SELECT *, e->>'id' AS market_id, e->>'question' AS question,
+       TRY_CAST(e->>'outcomes' AS JSON)->>'$[*]' AS outcomes,
+       TRY_CAST(e->>'outcomePrices' AS JSON)->>'$[*]' AS prices,
+       {_number("coalesce(nullif(e->>'volume', ''), '0')")} AS volume,
+       {_number("coalesce(nullif(e->>'liquidity', ''), '0')")} AS liquidity,
+       {_day("left(e->>'endDate', 10)")} AS end_date,
+       regexp_matches(lower(question),
+           'unemployment|recession|layoffs|(artificial intelligence|ai) jobs'
+           || '|(openai|anthropic|spacex) ipo') AS on_topic
+FROM ({_elements("'markets'", "$")})"""
+
 _MARKET_OUTCOMES = f"""
 SELECT market_id, question, outcome, {_number("price")} AS probability, volume, liquidity, end_date,
        fetched_at::DATE AS snapshot_date, payload_id, n, m
 FROM (SELECT *, unnest(outcomes) AS outcome, unnest(prices) AS price,
              generate_subscripts(outcomes, 1) AS m
-      FROM (SELECT *, e->>'id' AS market_id, e->>'question' AS question,
-                   TRY_CAST(e->>'outcomes' AS JSON)->>'$[*]' AS outcomes,
-                   TRY_CAST(e->>'outcomePrices' AS JSON)->>'$[*]' AS prices,
-                   {_number("coalesce(nullif(e->>'volume', ''), '0')")} AS volume,
-                   {_number("coalesce(nullif(e->>'liquidity', ''), '0')")} AS liquidity,
-                   {_day("left(e->>'endDate', 10)")} AS end_date
-            FROM ({_elements("'markets'", "$")}))
-      WHERE len(outcomes) = len(prices) AND regexp_matches(lower(question),
-          'unemployment|recession|layoffs|(artificial intelligence|ai) jobs'
-          || '|(openai|anthropic|spacex) ipo'))
+      FROM ({_MARKETS}) WHERE len(outcomes) = len(prices) AND on_topic)
 WHERE market_id IS NOT NULL AND outcome IS NOT NULL
   AND probability + volume + liquidity IS NOT NULL"""
 
@@ -296,3 +319,84 @@ FROM (SELECT backfill_id, unnest(generate_series(
           coalesce(to_date, requested_at::DATE), INTERVAL 1 DAY)) AS day
       FROM backfill_requests)
 GROUP BY backfill_id, date_trunc('month', day)"""
+
+FAULTY_RECORDS = f"""
+WITH records(payload_id, n, m, reason) AS (
+    SELECT payload_id, n, m, reason FROM ({_PERIOD_ELEMENTS})
+    UNION ALL SELECT payload_id, n, 0, reason FROM ({_DATED_ELEMENTS})
+    UNION ALL SELECT payload_id, 1, m, reason FROM ({_CLOSE_PAIRS})
+    UNION ALL SELECT payload_id, n, 0, reason FROM ({_NEWS_ELEMENTS})
+    UNION ALL SELECT payload_id, n, 0, reason FROM ({_HISTORY_ELEMENTS})
+    UNION ALL SELECT payload_id, n, 0, reason FROM ({_POSTINGS_LINES})
+    UNION ALL SELECT payload_id, n, 0, CASE WHEN company IS NULL THEN 'missing_key' END
+              FROM ({_elements("'layoffs'", "$.data.table.rows")})
+              LEFT JOIN ({_LAYOFF_RECORDS}) USING (payload_id, n)
+    UNION ALL SELECT payload_id, n, 0,
+              CASE WHEN on_topic IS NOT true THEN NULL
+                   WHEN market_id IS NULL THEN 'missing_key'
+                   WHEN (nullif(len(outcomes), 0) = len(prices)) IS NOT true THEN 'bad_lists'
+                   WHEN volume + liquidity IS NULL THEN 'bad_value'
+                   WHEN list_count(outcomes) + list_count([{_number("p")} FOR p IN prices])
+                        < 2 * len(prices) THEN 'bad_outcome' END
+              FROM ({_MARKETS}))
+SELECT payload_id, (row_number() OVER (PARTITION BY payload_id ORDER BY n, m))::INT AS position,
+       feed, reason
+FROM records JOIN (SELECT DISTINCT payload_id, feed FROM feed_payloads) USING (payload_id)
+QUALIFY reason IS NOT NULL"""
+
+REVISED_FIGURES = f"""
+WITH winners(table_name, series_id, observation, payload_id, landed_value) AS (
+    SELECT 'raw_bls_' || feed, series_id, year || '-' || period, payload_id,
+           first(value ORDER BY n, m) FROM ({_PERIOD_OBSERVATIONS}) GROUP BY ALL
+    UNION ALL SELECT 'raw_fred_series', series_id, observation_date::VARCHAR, payload_id,
+                     first(value ORDER BY n) FROM ({_DATED_OBSERVATIONS}) GROUP BY ALL
+    UNION ALL SELECT 'raw_stock_prices', ticker, observation_date::VARCHAR, payload_id,
+                     first(close_val ORDER BY m) FROM ({_CLOSES}) GROUP BY ALL
+    UNION ALL SELECT 'raw_job_postings', series_id, observation_date::VARCHAR, payload_id,
+                     min(value) FROM ({_valid(_POSTINGS_LINES)}) GROUP BY ALL),
+landed AS (
+    FROM winners JOIN feed_payloads USING (payload_id) WHERE landed_value IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY table_name, series_id, observation
+                               ORDER BY fetched_at DESC, payload_id DESC) = 1),
+held(table_name, series_id, observation, stored_value, loaded_at) AS (
+    SELECT 'raw_bls_jolts', series_id, year || '-' || period, value, loaded_at FROM raw_bls_jolts
+    UNION ALL SELECT 'raw_bls_cps', series_id, year || '-' || period, value, loaded_at
+              FROM raw_bls_cps
+    UNION ALL SELECT 'raw_fred_series', * FROM raw_fred_series
+    UNION ALL SELECT 'raw_stock_prices', * FROM raw_stock_prices
+    UNION ALL SELECT 'raw_job_postings', * FROM raw_job_postings)
+SELECT table_name, series_id, observation, stored_value, landed_value,
+       landed_value - stored_value AS change, payload_id
+FROM landed
+JOIN ({_first_per("table_name, series_id, observation", "loaded_at", "FROM held")})
+    USING (table_name, series_id, observation)
+WHERE fetched_at > loaded_at AND landed_value IS DISTINCT FROM stored_value"""
+
+NEWS_SESSION_COUNTS = f"""
+WITH runs AS (
+    SELECT run, feed, fetched_through, last_day, if(run = 4, feed = 'news', feed <> 'news') AS turn,
+           if(run = 4, DATE '2026-01-01', last_day - if(feed = 'news', 30, 7)) AS first_day
+    FROM (VALUES (1, DATE '2026-06-02', DATE '2026-06-02'),
+                 (2, DATE '2026-06-29', DATE '2026-06-29'),
+                 (3, DATE '2026-06-30', DATE '2026-06-30'),
+                 (4, DATE '9999-12-31', DATE '2026-06-21')) AS r(run, fetched_through, last_day),
+         unnest(['news', 'archive', 'forum']) AS f(feed)),
+records AS ({_NEWS_RECORDS} UNION ALL {_HISTORY_RECORDS}),
+bodies AS (
+    SELECT payload_id, feed, min(run) AS first_run, min(published_at)::DATE AS span_start,
+           max(published_at)::DATE AS span_end
+    FROM feed_payloads JOIN runs USING (feed) LEFT JOIN records USING (payload_id, feed)
+    WHERE fetched_at::DATE <= fetched_through GROUP BY ALL),
+winners AS (
+    SELECT run, feed
+    FROM records JOIN bodies USING (payload_id, feed) JOIN runs USING (feed)
+    ANTI JOIN raw_news_headlines USING (article_id)
+    WHERE run >= first_run AND published_at::DATE BETWEEN first_day AND last_day
+    QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY run, turn,
+        if(feed = 'news', NULL, date_trunc('month', published_at)), feed, payload_id, n) = 1)
+SELECT run, feed, count(*) FILTER (first_run = run) AS new_bodies,
+       count(*) FILTER (first_run < run AND span_start <= last_day AND span_end >= first_day)
+           AS overlapping_bodies,
+       count(*) FILTER (first_run < run) - overlapping_bodies AS skipped_bodies,
+       (SELECT count(*) FROM winners AS w WHERE w.run = runs.run AND w.feed = runs.feed) AS inserted
+FROM runs LEFT JOIN bodies USING (feed) GROUP BY runs.run, runs.feed"""

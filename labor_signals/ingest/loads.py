@@ -8,7 +8,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from labor_signals.storage.folders import Written
 from labor_signals.storage.warehouse import Warehouse
 
 REJECTS_TABLE = "load_rejects"
+OUTSIDE_PERIOD = "outside_period"
 
 log = logging.getLogger(__name__)
 
@@ -53,19 +54,24 @@ class Load:
         """One record per key, whether or not the table already has it."""
         return first_per_key(self.candidates(), self.table.key, self.order)
 
-    def run(self, warehouse: Warehouse, record_feed: bool = False) -> Written:
-        """Insert the new winners and keep the rejects; return the inserted rows.
-
-        With `record_feed` these also say which `feed` they came from. Readers of the table, who
-        use its declared schema, do not see that column.
-        """
-        rows = stamp(self.winners(), self.table, record_feed)
+    def run(self, warehouse: Warehouse) -> Written:
+        """Insert the new winners and keep the rejects; return the inserted rows."""
         with self.decoded_once():
             inserted, _ = run_together(
                 warehouse.spark,
-                lambda: insert_new(warehouse, self.table.name, rows, self.table.key),
+                lambda: self.insert(warehouse),
                 lambda: self.keep_rejects(warehouse),
             )
+        return inserted
+
+    def insert(self, warehouse: Warehouse, record_feed: bool = False) -> Written:
+        """Append the winners that the table lacks, and return them.
+
+        With `record_feed` these also say which `feed` they came from. Readers of the table, who
+        use its declared schema, do not see that column.
+        """
+        rows = stamp(self.winners(), self.table, record_feed)
+        inserted = insert_new(warehouse, self.table.name, rows, self.table.key)
         log.info("inserted %d rows into %s", inserted.count, self.table.name)
         return inserted
 
@@ -133,8 +139,12 @@ def prediction_markets(payloads: DataFrame) -> Load:
 
 def fresh_news(payloads: DataFrame, first: date | None = None, last: date | None = None) -> Load:
     """News-search articles published on the days `first` through `last`, by default any."""
-    articles = news_feeds.news_articles(payloads)
-    return Load(tables.HEADLINES, articles, scope=within_days("published_at", first, last))
+    return searched_articles(news_feeds.news_articles(payloads), first, last)
+
+
+def searched_articles(decoded: DataFrame, first: date | None, last: date | None) -> Load:
+    """`fresh_news` of records that are decoded already."""
+    return Load(tables.HEADLINES, decoded, scope=within_days("published_at", first, last))
 
 
 def news_history(
@@ -149,10 +159,15 @@ def news_history(
     decoded = union_all(
         [news_feeds.archive_articles(payloads), news_feeds.forum_stories(payloads, thread_prefix)]
     )
+    return archived_articles(decoded, first, last)
+
+
+def archived_articles(decoded: DataFrame, first: date, last: date) -> Load:
+    """`news_history` of records that are decoded already."""
     period = (min(first, presets.ANALYSIS_START), max(last, presets.ANALYSIS_END))
     records = reject(
         decoded,
-        {"outside_period": ~within_days("published_at", *period)},
+        {OUTSIDE_PERIOD: ~within_days("published_at", *period)},
         evidence=F.struct("url", "title", "published_at"),
     )
     order = (month_of("published_at"), F.col("feed") != "archive", *ARRIVAL_ORDER)
@@ -167,20 +182,3 @@ def news_by_arrival(payloads: DataFrame, last: date) -> Load:
     history = news_history(payloads, presets.ANALYSIS_START, last)
     records = news_feeds.news_articles(payloads).unionByName(history.records)
     return Load(tables.HEADLINES, records, scope=(F.col("feed") == "news") | history.scope)
-
-
-def load_recent_news(warehouse: Warehouse, payloads: DataFrame, run_date: date) -> list[Written]:
-    """Load the trailing days of the news search, and then those of the archive and the forum."""
-    fresh = fresh_news(payloads, run_date - timedelta(presets.FRESH_NEWS_DAYS), run_date)
-    history = news_history(payloads, run_date - timedelta(presets.NEWS_HISTORY_DAYS), run_date)
-    return [load.run(warehouse, record_feed=True) for load in (fresh, history)]
-
-
-def load_news_gap(
-    warehouse: Warehouse, payloads: DataFrame, first: date, last: date
-) -> list[Written]:
-    """Load a range of days of the archive and the forum, and then of the news search."""
-    if first > last:
-        raise ValueError(f"the gap starts on {first}, after its last day {last}")
-    both = (news_history(payloads, first, last), fresh_news(payloads, first, last))
-    return [load.run(warehouse) for load in both]

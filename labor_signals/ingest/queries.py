@@ -4,7 +4,7 @@ The folder is only read. Each load appends to a writable copy of its raw table i
 warehouse, or to the `warehouse` that the caller passes, and returns the rows that it inserted.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -12,14 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labor_signals.concurrency import run_together
+from labor_signals.functions.dates import within_days
 from labor_signals.ingest import audit, loads
 from labor_signals.ingest.backfill import NewsBackfill, request_windows
+from labor_signals.ingest.news_sessions import refresh_news
+from labor_signals.ingest.revisions import revised_figures
 from labor_signals.operators.incremental import insert_new
 from labor_signals.operators.reshape import conform, union_all, union_labelled
 from labor_signals.presets import ANALYSIS_END, ANALYSIS_START, FORUM_THREAD_PREFIX
 from labor_signals.sources.tables import BACKFILL_REQUESTS, CPS, JOLTS, PAYLOADS, read_table
 from labor_signals.storage.warehouse import Warehouse
 
+# Three routine sessions, the second after a long pause, and then one that catches up.
+NEWS_SESSIONS = (
+    date(2026, 6, 2),
+    date(2026, 6, 29),
+    date(2026, 6, 30),
+    (date(2026, 1, 1), date(2026, 6, 21)),
+)
+
 
 def ingest_bls_series(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
@@ -104,11 +115,30 @@ def refresh_recent_news(
 ) -> DataFrame:
     """Load only the trailing days of the three news feeds, and say which feed gave each article."""
     warehouse = warehouse or Warehouse.scratch(spark, data_dir)
-    batches = loads.load_recent_news(warehouse, read_table(spark, data_dir, PAYLOADS), run_date)
-    inserted = union_all(batch.read() for batch in batches)
+    session = refresh_news(warehouse, read_table(spark, data_dir, PAYLOADS), run_date)
+    inserted = union_all(batch.read() for batch in session.inserted)
     return inserted.select("article_id", "feed", "source_name", "published_at", "full_text")
 
 
+def news_refresh_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    runs: Sequence[date | tuple[date, date]] = NEWS_SESSIONS,
+) -> DataFrame:
+    """Refresh the headlines in successive sessions; report the bodies opened, reused and skipped.
+
+    A run date sees the responses fetched through that day, and a range of days sees them all.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark, data_dir)
+    payloads, reports = read_table(spark, data_dir, PAYLOADS), []
+    for run, days in enumerate(runs, start=1):
+        fetched = within_days("fetched_at", last=days if isinstance(days, date) else None)
+        report = refresh_news(warehouse, payloads.where(fetched), days).report()
+        reports.append(report.select(F.lit(run).alias("run"), "*"))
+    return union_all(reports)
+
+
 def backfill_news_history(
     spark: SparkSession,
     data_dir: str,
@@ -157,20 +187,31 @@ def payload_rejects(
     return warehouse.read(audit.QUARANTINE_TABLE).select("payload_id", "feed", "reason")
 
 
+def record_rejects(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Quarantine the faulty records of usable responses with their content, and list them."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    faulty = audit.faulty_records(_every_load(read_table(spark, data_dir, PAYLOADS)))
+    insert_new(warehouse, audit.RECORD_QUARANTINE_TABLE, faulty, ["payload_id", "position"])
+    return warehouse.read(audit.RECORD_QUARANTINE_TABLE).drop("content")
+
+
 def feed_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what the loads would reject per feed and reason, to notice a changed format."""
-    payloads = read_table(spark, data_dir, PAYLOADS)
-    every_load = (
-        loads.turnover_series,
-        loads.household_series,
-        loads.economic_series,
-        loads.stock_prices,
-        loads.layoffs,
-        loads.job_postings,
-        loads.prediction_markets,
-        partial(loads.news_by_arrival, last=ANALYSIS_END),
-    )
-    return audit.reject_counts([make_load(payloads) for make_load in every_load])
+    return audit.reject_counts(_every_load(read_table(spark, data_dir, PAYLOADS)))
+
+
+def ignored_revisions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """List the stored figures that their source has since revised or filled in; load nothing."""
+    warehouse = warehouse or Warehouse.scratch(spark, data_dir)
+    payloads, revised = read_table(spark, data_dir, PAYLOADS), {}
+    for load in _series_loads(payloads):
+        name, value = load.table.name, "value" if "value" in load.table.types else "close_val"
+        revised[name] = revised_figures(load, payloads, warehouse.read(name), value)
+    return union_labelled(revised, "table_name")
 
 
 def load_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -187,6 +228,16 @@ def load_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     return union_labelled(dict(audits), "table_name")
 
 
+def _series_loads(payloads: DataFrame) -> list[loads.Load]:
+    official = (loads.turnover_series, loads.household_series, loads.economic_series)
+    return [make(payloads) for make in (*official, loads.stock_prices, loads.job_postings)]
+
+
+def _every_load(payloads: DataFrame) -> list[loads.Load]:
+    others = [loads.layoffs(payloads), loads.prediction_markets(payloads)]
+    return [*_series_loads(payloads), *others, loads.news_by_arrival(payloads, ANALYSIS_END)]
+
+
 def _ingest(
     spark: SparkSession,
     data_dir: str,

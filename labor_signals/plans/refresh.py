@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from labor_signals.concurrency import Step, run_steps, run_together
 from labor_signals.ingest import loads
+from labor_signals.ingest.news_sessions import refresh_news
 from labor_signals.marts import staging
 from labor_signals.marts.build import (
     ARTICLE_MARTS,
@@ -46,7 +47,7 @@ class Refresh:
         self._load(
             payloads,
             [loads.stock_prices, loads.layoffs, loads.prediction_markets],
-            partial(loads.load_recent_news, self.warehouse, payloads, run_date),
+            partial(refresh_news, self.warehouse, payloads, run_date),
         )
         self.publish("daily", index=True)
 
@@ -82,7 +83,7 @@ class Refresh:
 
         Returns the articles added from the archive and the forum, and those from the news search.
         """
-        added = loads.load_news_gap(self.warehouse, payloads, first, last)
+        added = refresh_news(self.warehouse, payloads, (first, last)).inserted
         if self.strict:
             self.warehouse.create_raw_tables()
             check_warehouse(self.warehouse, strict=True)

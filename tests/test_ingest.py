@@ -4,7 +4,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from labor_signals.ingest import expected_sql, loads, queries
+from labor_signals.ingest import audit, expected_sql, loads, queries
 from labor_signals.ingest.backfill import NewsBackfill
 from labor_signals.sources.tables import HEADLINES, JOLTS, PAYLOADS, read_table, table_path
 from labor_signals.storage.warehouse import Warehouse
@@ -36,6 +36,8 @@ REPORTS = {
     queries.split_month_windows: expected_sql.BACKFILL_WINDOWS,
     queries.payload_rejects: expected_sql.UNUSABLE_PAYLOADS,
     queries.load_audit: expected_sql.PENDING_SERIES_LOADS,
+    queries.record_rejects: expected_sql.FAULTY_RECORDS,
+    queries.ignored_revisions: expected_sql.REVISED_FIGURES,
 }
 
 
@@ -64,6 +66,30 @@ def test_report_matches_sql(spark, small_dir, report):
     assert_matches_sql(report(spark, small_dir), REPORTS[report], small_dir)
 
 
+def test_every_damaged_record_is_quarantined_once(spark, damaged_dir, warehouse):
+    queries.record_rejects(spark, damaged_dir, warehouse)
+    again = queries.record_rejects(spark, damaged_dir, warehouse)
+    assert_matches_sql(again, expected_sql.FAULTY_RECORDS, damaged_dir)
+
+
+def test_faulty_records_are_numbered_across_series_and_keep_their_content(spark):
+    good, bad = ({"year": "2024", "period": "M01", "value": value} for value in ("5", "n/a"))
+    series = [{"seriesID": "S", "data": data} for data in ([good, good], [], [good, bad])]
+    market = {"id": 1, "question": "Recession?", "outcomes": list("abc")}
+    bodies = [
+        payload(1, "cps", {"status": "REQUEST_SUCCEEDED", "Results": {"series": series}}),
+        payload(2, "markets", [{"question": "Rain?"}, {**market, "outcomePrices": ["x", 1, "y"]}]),
+    ]
+    landed = table_frame(spark, PAYLOADS, bodies * 2)
+    both = [loads.household_series(landed), loads.prediction_markets(landed)]
+    faulty = audit.faulty_records(both)
+    pairs = '{"outcome":"a","price":"x"}\n{"outcome":"c","price":"y"}'
+    assert rows_of(faulty) == [
+        (1, 4, "cps", "bad_value", '{"year":"2024","period":"M01","value":"n/a"}'),
+        (2, 2, "markets", "bad_outcome", pairs),
+    ]
+
+
 def test_loaded_rows_fit_the_table_and_rejects_keep_their_content(spark, tmp_path, warehouse):
     data = [{"year": "2024", "period": "M01", "value": value} for value in ("5", "n/a")]
     body = {"status": "REQUEST_SUCCEEDED", "Results": {"series": [{"seriesID": "S", "data": data}]}}
