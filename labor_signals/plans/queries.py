@@ -17,6 +17,7 @@ from labor_signals.operators.reshape import union_all, union_labelled
 from labor_signals.operators.timeseries import extent
 from labor_signals.plans import checks
 from labor_signals.plans.refresh import FEAR_INDEX, NEWS_MARTS, Refresh
+from labor_signals.plans.repair import repair_warehouse
 from labor_signals.presets import ANALYSIS_END, ANALYSIS_START, JOBLESS_CLAIMS
 from labor_signals.sources import tables
 from labor_signals.sources.tables import PAYLOADS, RAW_TABLES, read_table
@@ -38,6 +39,13 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.repeated_keys(lambda name: read_table(spark, data_dir, RAW_TABLES[name]))
 
 
+def repair_raw_tables(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Set the keyless and re-inserted rows of the raw tables aside, and report what that mended."""
+    return repair_warehouse(warehouse or Warehouse.scratch(spark, data_dir))
+
+
 def daily_refresh(
     spark: SparkSession,
     data_dir: str,
