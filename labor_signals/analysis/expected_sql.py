@@ -286,13 +286,33 @@ WINDOW w AS (
     PARTITION BY series_id ORDER BY observation_date ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER w >= 4 AND value - threshold > 1e-9"""
 
-SERIES_EVENT_MARKERS = """
+_MARKERS = """(VALUES (DATE '2022-03-16', 'First Fed hike'), (DATE '2022-11-30', 'ChatGPT'),
+    (DATE '2023-03-14', 'GPT-4')) AS markers(marker_date, label)"""
+
+SIGNALS_AROUND_MILESTONES = f"""
+WITH articles AS (
+    SELECT *, published_at::DATE AS day,
+           if(source_name = 'Hacker News', 'tech_community', 'mainstream_press') AS segment
+    FROM ({marts.LABELLED_ARTICLES})),
+readings(signal, segment, day, x) AS (
+    SELECT 'fear_share_pct', segment, day, 100 * is_fear::DOUBLE FROM articles
+    UNION ALL SELECT 'ai_causal_share_pct', segment, day, 100 * ai_causal_flag::DOUBLE FROM articles
+    UNION ALL SELECT 'tech_layoffs', industry, laid_off_date, laid_off_count
+              FROM ({marts.LAYOFFS_CLEAN})
+    UNION ALL SELECT 'postings_index', series_id, observation_date, value FROM raw_job_postings)
+SELECT marker_date, label, signal, segment, count(was) AS before_count, count(now) AS after_count,
+       if(signal = 'tech_layoffs', ifnull(sum(was), 0), avg(was)) AS before_value,
+       if(signal = 'tech_layoffs', ifnull(sum(now), 0), avg(now)) AS after_value
+FROM (SELECT *, if(day < marker_date, x, NULL) AS was, if(day < marker_date, NULL, x) AS now
+      FROM readings JOIN {_MARKERS} ON day - marker_date BETWEEN -365 AND 364
+      WHERE segment IS NOT NULL AND x IS NOT NULL)
+GROUP BY marker_date, label, signal, segment"""
+
+SERIES_EVENT_MARKERS = f"""
 SELECT series_id, marker_date, label, first_date, last_date
 FROM (SELECT series_id, min(observation_date) AS first_date, max(observation_date) AS last_date
       FROM raw_fred_series WHERE value IS NOT NULL GROUP BY ALL)
-JOIN (VALUES (DATE '2022-03-16', 'First Fed hike'), (DATE '2022-11-30', 'ChatGPT'),
-             (DATE '2023-03-14', 'GPT-4')) AS markers(marker_date, label)
-    ON marker_date BETWEEN first_date AND last_date"""
+JOIN {_MARKERS} ON marker_date BETWEEN first_date AND last_date"""
 
 ARTICLES_BY_TOPIC = f"""
 WITH articles AS ({marts.ARTICLES})

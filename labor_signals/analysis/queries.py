@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labor_signals.analysis import companies, fear, headlines, layoffs, macro, series
+from labor_signals.analysis import companies, fear, headlines, layoffs, macro, milestones, series
 from labor_signals.functions.dates import coded_month, within_days
 from labor_signals.marts.inputs import Source, open_inputs
 from labor_signals.operators.ranking import number_newest_first
@@ -256,6 +256,18 @@ def series_event_markers(
     return series.spanned_markers(open_inputs(spark, source).raw(FRED), markers)
 
 
+def milestone_before_after(
+    spark: SparkSession,
+    source: Source,
+    markers: Mapping[date, str] = MILESTONES,
+    span_days: int = 365,
+) -> DataFrame:
+    """Headline fear, tech layoffs and job postings after each milestone, beside their baseline."""
+    inputs = open_inputs(spark, source)
+    tables = (inputs.classified(), inputs.events(), inputs.raw(POSTINGS))
+    return milestones.before_and_after(*tables, markers, span_days)
+
+
 def topic_filter(
     spark: SparkSession, source: Source, topics: Mapping[str, Sequence[Sequence[str]]] = TOPICS
 ) -> DataFrame:

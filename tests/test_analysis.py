@@ -53,6 +53,7 @@ ANALYSES = {
     queries.series_spikes: expected_sql.SERIES_SPIKES,
     queries.series_latest_change: expected_sql.LATEST_READINGS,
     queries.series_event_markers: expected_sql.SERIES_EVENT_MARKERS,
+    queries.milestone_before_after: expected_sql.SIGNALS_AROUND_MILESTONES,
     queries.topic_filter: expected_sql.ARTICLES_BY_TOPIC,
     queries.monthly_theme_terms: expected_sql.MONTHLY_DISTINCTIVE_WORDS,
     queries.ipo_news_crosstab: expected_sql.LISTING_SENTIMENT_BY_COMPANY,
