@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labor_signals.marts import news, prompts, staging
-from labor_signals.marts.build import ARTICLE_MARTS, Settings, build_marts
+from labor_signals.marts.build import ARTICLE_MARTS, Settings, build_marts, read_mart
 from labor_signals.marts.inputs import Inputs, open_inputs
+from labor_signals.marts.theme_phrases import THEME_PHRASES_TABLE, theme_phrases
 from labor_signals.operators.incremental import enrich_new
 from labor_signals.sources.tables import HEADLINES, RAW_TABLES, read_table
 from labor_signals.storage.warehouse import Warehouse
@@ -93,6 +94,18 @@ def monthly_sentiment_themes(
     return _publish(spark, data_dir, warehouse, "monthly_sentiment_themes", Inputs.themes)
 
 
+def monthly_theme_phrases(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Each month's dominant themes as phrases, marked as displacement, opportunity or unrelated."""
+    if warehouse is None:
+        warehouse, classified = Warehouse.scratch(spark), open_inputs(spark, data_dir).classified()
+    else:
+        build_marts(warehouse, ["news_classified"])
+        classified = read_mart(warehouse, "news_classified")
+    return warehouse.replace(THEME_PHRASES_TABLE, theme_phrases(classified)).read()
+
+
 def monthly_ipo_sentiment(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
