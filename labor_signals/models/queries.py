@@ -16,6 +16,7 @@ from labor_signals.marts.build import ARTICLE_MARTS, Settings, build_marts
 from labor_signals.marts.inputs import open_inputs
 from labor_signals.models import learned
 from labor_signals.models.clustering import cluster_themes
+from labor_signals.models.fitted_embedding import DEFAULT_NAME, FittedScorer
 from labor_signals.models.generation import LanguageModel, Writer
 from labor_signals.models.offline import ExtractiveModel, SimilarityModel
 from labor_signals.models.scorers import ModelScorer, TextModel
@@ -73,6 +74,16 @@ def learned_fear_index(
     )
 
 
+def train_headline_embeddings(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, name: str = DEFAULT_NAME
+) -> DataFrame:
+    """Learn an embedding from the headlines, save it under a name, and embed them all with it."""
+    articles = open_inputs(spark, data_dir).articles()
+    scorer = FittedScorer(warehouse or Warehouse.scratch(spark), name)
+    scorer.train(articles, read_table(spark, data_dir, HEADLINE_LABELS))
+    return scorer.embed(articles, "full_text").select("article_id", "published_at", "embedding")
+
+
 def cluster_headline_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each month's headlines into up to five themes, without labels."""
     return cluster_themes(open_inputs(spark, data_dir).articles())

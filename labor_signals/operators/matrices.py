@@ -10,12 +10,17 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1.0)
 
 
-def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long vectors as unit rows, in double precision."""
+def matrix_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long vectors as rows, in double precision."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     components = vectors.flatten().to_numpy(zero_copy_only=False)
-    return unit_rows(components.astype(np.float64).reshape(len(vectors), -1))
+    return components.astype(np.float64).reshape(len(vectors), -1)
+
+
+def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """`matrix_of` with its rows scaled to length 1."""
+    return unit_rows(matrix_of(vectors))
 
 
 def list_column(matrix: np.ndarray) -> pa.ListArray:
