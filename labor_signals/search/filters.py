@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labor_signals.marts.news import is_from_forum
+
 
 def with_filters(requests: DataFrame) -> DataFrame:
     """The requests with explicit filter columns; `categories` is null where any will do."""
@@ -27,6 +29,11 @@ def with_filters(requests: DataFrame) -> DataFrame:
     )
 
 
+def filter_attributes() -> list[Column | str]:
+    """The columns of an article that the filters look at."""
+    return ["category", "published_at", is_from_forum().alias("is_forum")]
+
+
 def is_eligible() -> Column:
     """Whether the article in a joined row passes the filters of the request in that row."""
     return F.expr(

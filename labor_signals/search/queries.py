@@ -6,17 +6,22 @@ the article columns to return, and `scorer` must be the one that made the stored
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labor_signals.marts import news
 from labor_signals.marts.build import Settings, build_marts, read_mart
 from labor_signals.marts.inputs import open_inputs
+from labor_signals.models.fitted_embedding import FittedScorer
 from labor_signals.models.offline import WordCountModel
 from labor_signals.models.scorers import KEYWORDS, Scorer, TextModel, VectorScorer
 from labor_signals.operators.neighbour_graph import Effort, neighbour_graph
 from labor_signals.operators.neighbours import Ranking, exact_neighbours
 from labor_signals.search.index import IndexTables, SearchIndex
+from labor_signals.search.probing import probed_hits
 from labor_signals.search.ranking import (
     ARTICLE_COLUMNS,
     HITS_PER_REQUEST,
@@ -24,8 +29,14 @@ from labor_signals.search.ranking import (
     keyword_hits,
     semantic_hits,
 )
+from labor_signals.search.vector_index import VectorIndex
 from labor_signals.search.vectors import mean_vectors, usable_vectors
-from labor_signals.sources.tables import SEARCH_REQUESTS, SUPPLIED_VECTORS, read_table
+from labor_signals.sources.tables import (
+    HEADLINE_LABELS,
+    SEARCH_REQUESTS,
+    SUPPLIED_VECTORS,
+    read_table,
+)
 from labor_signals.storage.warehouse import Warehouse
 
 
@@ -52,6 +63,18 @@ def keyword_search(
     return keyword_hits(index, read_table(spark, data_dir, SEARCH_REQUESTS), columns=columns)
 
 
+def pruned_keyword_search(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    columns: Sequence[str] = ("full_text",),
+) -> DataFrame:
+    """`keyword_search` that skips the entries which cannot win, however small the index is."""
+    index = _open_index(spark, data_dir, warehouse, scorer=None)
+    requests = read_table(spark, data_dir, SEARCH_REQUESTS)
+    return keyword_hits(index, requests, columns=columns, prune_above=0)
+
+
 def semantic_search(
     spark: SparkSession,
     data_dir: str,
@@ -69,6 +92,34 @@ def semantic_search(
     return semantic_hits(stored, requests, scorer, columns=columns)
 
 
+def indexed_semantic_search(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    scorer: Scorer = VectorScorer(WordCountModel),
+    columns: Sequence[str] = ("full_text",),
+    first_built_on: date = date(2025, 1, 1),
+) -> DataFrame:
+    """Build a vector index, extend it with the articles loaded since, and search parts of it."""
+    index = VectorIndex(warehouse or Warehouse.scratch(spark))
+    headlines = open_inputs(spark, data_dir).headlines()
+    for seen in (headlines.where(F.col("loaded_at") < first_built_on), headlines):
+        classified = news.classify(news.first_versions(seen))
+        index.add_unseen(classified, partial(news.embed, scorer=scorer))
+    requests = read_table(spark, data_dir, SEARCH_REQUESTS)
+    return probed_hits(index.read(), requests, scorer, columns=columns)
+
+
+def paraphrase_search(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ARTICLE_COLUMNS
+) -> DataFrame:
+    """Answer the saved searches with vectors learned from the headlines, to find other wordings."""
+    labels = read_table(spark, data_dir, HEADLINE_LABELS)
+    articles = open_inputs(spark, data_dir).articles()
+    scorer = FittedScorer(Warehouse.scratch(spark)).train(articles, labels)
+    return semantic_search(spark, data_dir, scorer=scorer, columns=columns)
+
+
 def hybrid_search(
     spark: SparkSession,
     data_dir: str,

@@ -10,51 +10,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.concurrency import run_together
-from labor_signals.functions.text import distinct_words, words
-from labor_signals.marts.news import is_from_forum
+from labor_signals.functions.text import words
 from labor_signals.models.identity import comparable_with
 from labor_signals.models.scorers import KEYWORDS, Scorer
-from labor_signals.operators.joins import join_lookup
 from labor_signals.operators.neighbours import Ranking, exact_neighbours
 from labor_signals.operators.ranking import by_score, top_k_per_group
-from labor_signals.search.filters import eligible_pairs, is_eligible, with_filters
+from labor_signals.search.bm25 import PRUNE_ABOVE, best_matches
+from labor_signals.search.filters import eligible_pairs, filter_attributes, with_filters
 from labor_signals.search.index import IndexTables
-from labor_signals.storage.folders import BROADCAST_MAX_ROWS, materialize
+from labor_signals.storage.folders import BROADCAST_MAX_ROWS
 
 HITS_PER_REQUEST = 20
 ARTICLE_COLUMNS = ("full_text", "category", "published_at", "source_name", "ai_causal_flag")
 
-# BM25's saturation of repeated words and its normalisation for length.
-BM25_K1 = 1.2
-BM25_B = 0.75
-
 # Reciprocal rank fusion damps the top ranks with this constant.
 FUSION_OFFSET = 60
 
-# Up to this many query words are pushed into the scan of the entries as a filter.
-_MAX_PUSHED_WORDS = 2_000
-
 _HIT = ("request_id", "rank", "article_id")
 
 
 def keyword_hits(
-    index: IndexTables, requests: DataFrame, k: int = HITS_PER_REQUEST, columns: Sequence[str] = ()
+    index: IndexTables,
+    requests: DataFrame,
+    k: int = HITS_PER_REQUEST,
+    columns: Sequence[str] = (),
+    prune_above: int = PRUNE_ABOVE,
 ) -> DataFrame:
-    """Each request's k best eligible articles by BM25 (Robertson and Zaragoza, 2009)."""
-    terms = materialize(_weighted_terms(index, requests), "search-terms")
-    entries = index.entries
-    if terms.count <= _MAX_PUSHED_WORDS:
-        wanted = {row.word for row in terms.read().select("word").collect()}
-        entries = entries.where(F.col("word").isin(*wanted))
-
-    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("article_length") / F.col("mean_length"))
-    saturated = (BM25_K1 + 1) * F.col("occurrences") / (F.col("occurrences") + damping)
-    scores = (
-        join_lookup(entries, terms, "word", spread_by="article_id")
-        .where(is_eligible())
-        .groupBy("request_id", "article_id")
-        .agg(F.sum(F.col("rarity") * saturated).alias("score"))
-    )
+    """Each request's k best eligible articles by BM25. Pruning never changes them."""
+    scores = best_matches(index, requests, k, prune_above).scores
     hits = top_k_per_group(scores, ["request_id"], by_score("article_id"), k)
     return _described(hits.select(*_HIT, "score"), requests, k, index.articles, columns)
 
@@ -70,10 +53,8 @@ def semantic_hits(
 
     A `scorer` other than the one that embedded the articles is refused.
     """
-    worded = with_filters(requests).where(F.array_size(words("query_text")) > 0)
-    queries = comparable_with(embedded, scorer.embed(worded, "query_text")).drop("query_text")
-    attributes = ("category", "published_at", is_from_forum().alias("is_forum"))
-    corpus = embedded.select("article_id", *attributes, "embedding")
+    queries = embedded_requests(requests, embedded, scorer)
+    corpus = embedded.select("article_id", *filter_attributes(), "embedding")
     hits = exact_neighbours(queries, corpus, Ranking("request_id", "article_id", k, eligible_pairs))
     return _described(hits.select(*_HIT, "score"), requests, k, embedded, columns)
 
@@ -105,25 +86,23 @@ def hybrid_hits(
     return _described(hits, requests, k, index.articles, columns)
 
 
+def embedded_requests(requests: DataFrame, stored: DataFrame, scorer: Scorer) -> DataFrame:
+    """The requests that have a word, with their filters and a vector like the `stored` ones."""
+    worded = with_filters(requests).where(F.array_size(words("query_text")) > 0)
+    return comparable_with(stored, scorer.embed(worded, "query_text")).drop("query_text")
+
+
+def chosen_columns(columns: Sequence[str]) -> list[str]:
+    """Each of the article columns once; any other name is refused."""
+    if unknown := set(columns) - set(ARTICLE_COLUMNS):
+        raise ValueError(f"cannot return {sorted(unknown)}; choose among {ARTICLE_COLUMNS}")
+    return list(dict.fromkeys(columns))
+
+
 def _described(
     hits: DataFrame, requests: DataFrame, k: int, articles: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
-    if unknown := set(columns) - set(ARTICLE_COLUMNS):
-        raise ValueError(f"cannot return {sorted(unknown)}; choose among {ARTICLE_COLUMNS}")
-    if not columns:
+    if not (shown := chosen_columns(columns)):
         return hits
     winners = F.broadcast(hits) if requests.count() * k <= BROADCAST_MAX_ROWS else hits
-    return articles.join(winners, "article_id").select(*hits.columns, *dict.fromkeys(columns))
-
-
-def _weighted_terms(index: IndexTables, requests: DataFrame) -> DataFrame:
-    """One row per request and indexed query word, with the corpus statistics that BM25 needs."""
-    asked = with_filters(requests).withColumn("word", F.explode(distinct_words("query_text")))
-    known = asked.drop("query_text").join(index.words.select("word", "article_count"), "word")
-    without_word = index.articles.agg(F.count("*")).scalar() - F.col("article_count")
-    return known.withColumns(
-        {
-            "rarity": F.log1p((without_word + 0.5) / (F.col("article_count") + 0.5)),
-            "mean_length": index.articles.agg(F.avg("article_length")).scalar(),
-        }
-    )
+    return articles.join(winners, "article_id").select(*hits.columns, *shown)

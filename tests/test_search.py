@@ -14,7 +14,8 @@ from labor_signals.models.identity import ModelMismatchError
 from labor_signals.models.offline import WordCountModel
 from labor_signals.models.scorers import VectorScorer
 from labor_signals.operators import joins
-from labor_signals.search import expected_sql, queries, ranking
+from labor_signals.operators.ranking import by_score, top_k_per_group
+from labor_signals.search import bm25, expected_sql, queries, ranking
 from labor_signals.search.index import SearchIndex
 from labor_signals.sources.tables import SEARCH_REQUESTS, read_table
 from labor_signals.storage import folders
@@ -71,17 +72,37 @@ def test_index_entries_match_sql(indexed, any_dir):
     assert_matches_sql(entries, expected_sql.WORD_ENTRIES, any_dir)
 
 
-def test_keyword_search_matches_sql(spark, indexed, any_dir):
-    assert_matches_sql(
-        queries.keyword_search(spark, any_dir, indexed), expected_sql.KEYWORD_HITS, any_dir
+@pytest.mark.parametrize("search", [queries.keyword_search, queries.pruned_keyword_search])
+def test_keyword_search_matches_sql(spark, indexed, any_dir, search):
+    assert_matches_sql(search(spark, any_dir, indexed), expected_sql.KEYWORD_HITS, any_dir)
+
+
+def test_few_entries_of_common_words_are_scored_and_ties_stay(spark, tmp_path, warehouse):
+    def text(at):
+        return "the " + "jobs " * (at % 2) + "robot " * (at % 97 == 0) + "x " * (at % 41)
+
+    asked = ["the", "the jobs", "the robot jobs"]
+    data_dir = write_data_dir(
+        tmp_path / "data",
+        raw_news_headlines=[headline(at, text(at)) for at in range(8_000)],
+        search_requests=[{"request_id": at, "query_text": words} for at, words in enumerate(asked)],
     )
+    articles, index = open_inputs(spark, data_dir).articles(), SearchIndex(warehouse)
+    index.add_unseen(articles.where("article_id < '3'"), news.classify)
+    index.add_unseen(articles, news.classify)
+    matches = bm25.best_matches(index.read(), read_table(spark, data_dir, SEARCH_REQUESTS), 20, 0)
+    scored = dict(matches.scored.groupBy("request_id").count().collect())
+    assert scored[0] < 8_000 / 5 and max(scored[1], scored[2]) < 12_000 / 5
+    hits = top_k_per_group(matches.scores, ["request_id"], by_score("article_id"), 20)
+    expected = f"SELECT request_id, article_id, score, rank FROM ({expected_sql.KEYWORD_HITS})"
+    assert_matches_sql(hits, expected, data_dir)
 
 
 def test_keyword_search_needs_no_broadcast(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(folders, "BROADCAST_MAX_ROWS", 0)
     monkeypatch.setattr(ranking, "BROADCAST_MAX_ROWS", 0)
     monkeypatch.setattr(joins, "SHARD_ROWS", 3)
-    monkeypatch.setattr(ranking, "_MAX_PUSHED_WORDS", 0)
+    monkeypatch.setattr(bm25, "_MAX_PUSHED_WORDS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert_matches_sql(
             queries.keyword_search(spark, odd_dir), expected_sql.KEYWORD_HITS, odd_dir
