@@ -4,116 +4,135 @@ Each language is a reference of labelled text, indexed by a suffix automaton. A
 greedily into the longest phrases that the reference holds. Naming a phrase takes about the
 logarithm of the reference's length in bits, which makes references of different lengths comparable,
 and the language that needs the fewest phrases so weighted wins.
+
+Some language always wins, even for a text in none of them. A block of the text therefore counts
+towards the score only if no other language suits it better, and if it *fits*: the winner's phrases
+there must be more like those of unseen text of that language than like those of random letters.
 """
 
+import logging
 import string
-from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from labor_signals.llm.arrays import expand_ranges, offsets_of
 from labor_signals.llm.documents import unpack
-from labor_signals.llm.suffix_automata import PADDING, CrossParser, automaton_edges
-from labor_signals.llm.texts import Words, map_texts, translation
+from labor_signals.llm.suffix_automata import Blocks, CrossParser, automaton_edges
+from labor_signals.llm.texts import Words, flat_bytes, map_texts, translation
+from labor_signals.operators.joins import join_lookup
+from labor_signals.storage.folders import Written, materialize
 
 UNDETERMINED = "und"
 SAMPLE_DOCS = 200
 REFERENCE_CHARS = 32_000
-MAX_LANGUAGES = 256
+GROUP_BYTES = 2**27
 MIN_SCORE = 0.5
 
 _LETTER = r"\p{L}"
 _NOT_LETTERS = "".join(chr(code) for code in range(128) if chr(code) not in string.ascii_letters)
-# A text is parsed in blocks side by side. Each costs every language at most one more phrase, and
-# tells which language that part of the text is in.
-_BLOCK_BYTES = 256
-
-
-@dataclass(frozen=True)
-class Language:
-    """A label, the length of its reference in bytes, and the edges of the reference's automaton."""
-
-    name: str
-    length: int
-    edges: np.ndarray
+_NOISE_CHARS = 4_096
+# Noise is taken to need at least this many times the phrases of a language's own text. Where a
+# reference is too short to show more, that assumption weighs as much as so many bytes of it.
+_LEAST_CONTRAST, _ASSUMED_BYTES = 1.25, 256
+
+_MODEL = pa.schema(
+    {
+        "lang": pa.string(),
+        "length": pa.int64(),
+        "own_rate": pa.float64(),
+        "random_rate": pa.float64(),
+        "bytes": pa.int64(),
+        "edges": pa.binary(),
+    }
+)
+# The best of some languages for a text, with its `costs` in bits and the share of the text that
+# `fits` it, block by block; and the `least` that any of them needs for each block.
+_VERDICT = """struct<
+    best: struct<bits: double, lang: string, costs: array<double>, fits: array<double>>,
+    least: array<double>>"""
+
+log = logging.getLogger(__name__)
 
 
 def learn_languages(
-    labelled: DataFrame,
-    sample_docs: int = SAMPLE_DOCS,
-    reference_chars: int = REFERENCE_CHARS,
-    max_languages: int = MAX_LANGUAGES,
-) -> list[Language]:
-    """One model per `lang`, from a bounded sample of the rows that have a label and a letter.
+    labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, reference_chars: int = REFERENCE_CHARS
+) -> Written:
+    """A stored model per `lang`, from a bounded sample of the rows that have a label and a letter.
 
     A reference joins excerpts of at most `sample_docs` documents, drawn by hash, to at most about
-    `reference_chars` characters. Many short excerpts keep a wrong label from mattering. With
-    `max_languages`, beyond which this fails, that bounds what is collected and broadcast.
+    `reference_chars` characters. Many short excerpts keep a wrong label from mattering. There may
+    be any number of labels, or none.
     """
     lot = F.xxhash64("doc_id", "text").alias("lot")
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = dict(usable.groupBy("lang").count().take(max_languages + 1))
-    if len(sizes) > max_languages:
-        raise ValueError(f"the labels name more than {max_languages} languages")
-    if not sizes:
-        return []
-
-    size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")]
-    drawn = usable.select("lang", "text", lot).where(F.pmod("lot", size) < 2 * sample_docs)
+    sizes = materialize(usable.groupBy("lang").agg(F.count("*").alias("size")), "label-sizes")
+    sized = join_lookup(usable.select("lang", "text", lot), sizes, "lang", spread_by="lot")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    drawn = sized.where(F.pmod("lot", "size") < 2 * sample_docs)
     drawn = drawn.withColumn("rank", rank).where(F.col("rank") <= sample_docs)
-    share = F.ceil(reference_chars / F.least(size, F.lit(sample_docs))).cast("int")
+    share = F.ceil(reference_chars / F.least("size", F.lit(sample_docs))).cast("int")
     start = F.pmod(F.hash("lot"), F.greatest(F.length("text") - share + 1, F.lit(1))) + 1
     excerpts = F.sort_array(F.collect_list(F.substring("text", start, share)))
     references = drawn.groupBy("lang").agg(F.array_join(excerpts, " ").alias("text"))
-    models = references.mapInArrow(_index, "lang string, length long, edges binary").collect()
-    return [
-        Language(name, length, np.frombuffer(edges, np.int32).reshape(-1, 3))
-        for name, length, edges in sorted(models)
-    ]
+    return materialize(references.mapInArrow(_index, from_arrow_schema(_MODEL)), "languages")
 
 
-def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, languages: Written, group_bytes: int = GROUP_BYTES
+) -> DataFrame:
     """The documents with their predicted language, `lang_pred`, and its `score`.
 
     Only the text counts, all of it, in lower case and without ASCII digits and punctuation. The
-    score, from 0 to 1, estimates the share of the text that is in the predicted language. A tie
-    goes to the first language. A null text, one without a letter, or any text if there are no
-    languages is `und` with the score 0. Rows do not affect one another, so ids may be null or
-    repeated. Every row and column stays, and columns named like the two results are replaced.
+    score, from 0 to 1, estimates the share of the text that reads like the predicted language; it
+    is near 0 for another script, an unknown language or gibberish. A tie goes to the first label by
+    code point. A null text, one without a letter, or any text if there are no languages is `und`
+    with the score 0. Rows do not affect one another, so ids may be null or repeated, and no rows
+    give no rows. Every row and column stays, and columns named like the two results are replaced.
+
+    A task holds the automata of about `group_bytes` at a time. More languages than that take a pass
+    over the documents per group, with the same result.
     """
-    # A broadcast names its classes rather than carrying them, so it gets plain values.
-    shared = docs.sparkSession.sparkContext.broadcast([astuple(one) for one in languages])
-
-    def prepare():
-        known = [Language(*values) for values in shared.value]
-        return partial(_identify, known, [CrossParser.of(one.edges) for one in known])
-
-    found = map_texts("text", prepare, "struct<lang_pred: string, score: double>")
-    fields = {name: F.col("score")[name] for name in ("lang_pred", "score")}
-    return docs.withColumn("score", found).withColumns(fields)
+    earlier = F.sum("bytes").over(Window.orderBy("lang")) - F.col("bytes")
+    grouped = languages.read().select("lang", F.floor(earlier / group_bytes).alias("group"))
+    ends = grouped.groupBy("group").agg(F.min("lang"), F.max("lang")).collect()
+    groups = [F.col("lang").between(first, last) for _, first, last in ends] or [F.lit(False)]
+
+    first, *others = (_verdict(languages.read().where(group)) for group in groups)
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("new", first).select("doc", "new.*")
+    for verdict in others:
+        both = materialize(rows, "identified").read().withColumn("new", verdict)
+        least = F.zip_with("least", "new.least", lambda one, other: F.least(one, other))
+        rows = both.select("doc", F.least("best", "new.best").alias("best"), least.alias("least"))
+    chances = F.zip_with("least", "best.costs", lambda least, cost: F.pow(2, least - cost))
+    shares = F.zip_with(chances, "best.fits", lambda chance, fit: chance * fit)
+    score = F.least(F.aggregate(shares, F.lit(0.0), lambda total, share: total + share), F.lit(1.0))
+    return unpack(rows, lang_pred=F.col("best.lang"), score=score)
 
 
 def keep_identified(
     docs: DataFrame,
-    languages: Sequence[Language],
+    languages: Written,
     min_score: float = MIN_SCORE,
-    wanted: Sequence[str] | None = None,
+    wanted: list[str] | None = None,
 ) -> DataFrame:
     """The documents that reach `min_score` in one of the `wanted` languages, by default in any.
 
-    The columns stay as they are, except that a missing `lang` is filled with the prediction.
+    The columns stay as they are, except that a missing `lang` is filled with the prediction. If no
+    language was learned, nothing can be judged: all texts with a letter stay, with a warning.
     """
+    if languages.count == 0:
+        log.warning("no document has both a language label and a letter, so none is rejected")
+        return docs.where(F.col("text").rlike(_LETTER))
     rows = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), languages)
     accepted = (F.col("score") > 0) & (F.col("score") >= min_score)
     if wanted is not None:
-        accepted &= F.col("lang_pred").isin(list(wanted))
+        accepted &= F.col("lang_pred").isin(wanted)
     return unpack(rows.where(accepted), lang=F.coalesce("doc.lang", "lang_pred"))
 
 
@@ -125,40 +144,67 @@ def _normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(len(batch)):
+        for at, lang in enumerate(batch["lang"].to_pylist()):
             if reference := _normalized(batch["text"][at : at + 1])[0].tobytes():
-                edges = automaton_edges(reference).tobytes()
-                model = {"length": [len(reference)], "edges": [edges]}
-                yield pa.record_batch({"lang": batch["lang"][at : at + 1], **model})
+                edges = automaton_edges(reference)
+                parser = CrossParser.of(edges)
+                rates = _yardsticks(reference.decode(), parser)
+                model = (lang, len(reference), *rates, parser.table.nbytes, edges.tobytes())
+                yield pa.record_batch([[value] for value in model], schema=_MODEL)
+
+
+def _yardsticks(reference: str, parser: CrossParser) -> tuple[float, float]:
+    """The phrases per byte that unseen text of the language needs, and that random letters do."""
+
+    def parsed(text: str, by: CrossParser) -> tuple[int, int]:
+        blocks = Blocks.of(*flat_bytes(pa.array([text])))
+        return by.count_phrases(blocks).sum(), blocks.lengths.sum()
+
+    noise = "".join(np.random.default_rng(0).choice(list(reference), _NOISE_CHARS))
+    random_rate = np.divide(*parsed(noise, parser))
+    known, unseen = reference[: len(reference) * 3 // 4], reference[len(reference) * 3 // 4 :]
+    phrases, size = parsed(unseen, CrossParser.of(automaton_edges(known.encode())))
+    own_rate = (phrases + _ASSUMED_BYTES * random_rate / _LEAST_CONTRAST) / (size + _ASSUMED_BYTES)
+    return own_rate, max(random_rate, _LEAST_CONTRAST * own_rate)
+
+
+def _verdict(languages: DataFrame) -> Column:
+    """The `_VERDICT` of these languages on the text of a `doc`."""
+    shared = languages.sparkSession.sparkContext.broadcast(languages.toArrow().sort_by("lang"))
+
+    def prepare() -> partial:
+        edges = (np.frombuffer(one, np.int32) for one in shared.value["edges"].to_pylist())
+        parsers = [CrossParser.of(one.reshape(-1, 3)) for one in edges]
+        return partial(_identify, shared.value, parsers)
+
+    return map_texts("doc.text", prepare, _VERDICT)
 
 
-def _identify(languages: list[Language], parsers: list[CrossParser], texts: pa.Array) -> pa.Array:
-    names = np.array([*(one.name for one in languages), UNDETERMINED], object)
-    winners, scores = np.full(len(texts), len(languages)), np.zeros(len(texts))
+def _identify(languages: pa.Table, parsers: list[CrossParser], texts: pa.Array) -> pa.Array:
     has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
-    known = np.flatnonzero(has_letter.to_numpy(zero_copy_only=False))
-    if languages and len(known):
-        blocks, first_blocks = _blocks(texts.take(known))
-        phrases = np.column_stack([parser.count_phrases(blocks) for parser in parsers])
+    known = np.flatnonzero(has_letter.to_numpy(zero_copy_only=False) & bool(parsers))
+    blocks = Blocks.of(*_normalized(texts.take(known)))
+    owners = known[np.cumsum(~blocks.continues) - 1]
+    fewest, names = np.full(len(texts), np.inf), np.full(len(texts), UNDETERMINED, object)
+    costs, fits, least = np.full((3, len(owners)), np.inf)
+    for model, parser in zip(languages.drop("edges").to_pylist(), parsers):
         # A phrase is named by a position in the reference, or by a literal byte.
-        costs = np.log2([one.length + 256 for one in languages])
-        winners[known] = (np.add.reduceat(phrases, first_blocks) * costs).argmin(axis=1)
-
-        bits, lengths = phrases * costs, (blocks != PADDING).sum(axis=0)[:, None]
-        likelihoods = np.exp2(bits.min(axis=1, keepdims=True) - bits)
-        posteriors = likelihoods / likelihoods.sum(axis=1, keepdims=True)
-        shares = np.add.reduceat(posteriors * lengths, first_blocks)
-        scores[known] = shares[np.arange(len(known)), winners[known]] / shares.sum(axis=1)
-    columns = [pa.array(names[winners], pa.string()), scores]
-    return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
-
-
-def _blocks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix with a column per block of normalised text, and each text's first column."""
-    data, offsets = _normalized(texts)
-    lengths = np.diff(offsets)
-    first_blocks = offsets_of(-(-lengths // _BLOCK_BYTES))
-    padded = np.full(first_blocks[-1] * _BLOCK_BYTES, PADDING, np.uint8)
-    starts = first_blocks[:-1] * _BLOCK_BYTES
-    padded[expand_ranges(starts, starts + lengths)] = data
-    return np.ascontiguousarray(padded.reshape(-1, _BLOCK_BYTES).T), first_blocks[:-1]
+        phrases, phrase_bits = parser.count_phrases(blocks), np.log2(model["length"] + 256)
+        bits = np.full(len(texts), np.inf)
+        bits[known] = blocks.per_text(phrases) * phrase_bits
+        wins = bits < fewest
+        fewest[wins], names[wins] = bits[wins], model["lang"]
+
+        # A text's last phrase is cut short by its end, and so counts as half.
+        rates = (phrases - ~blocks.continues / 2) / blocks.lengths
+        closeness = (model["random_rate"] - rates) / (model["random_rate"] - model["own_rate"])
+        fits = np.where(wins[owners], np.clip(2 * closeness - 0.5, 0, 1), fits)
+        costs = np.where(wins[owners], phrases * phrase_bits, costs)
+        least = np.minimum(least, phrases * phrase_bits)
+
+    fits = fits * blocks.lengths / np.bincount(owners, blocks.lengths)[owners]
+    first_blocks = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+    costs, fits, least = (pa.ListArray.from_arrays(first_blocks, of) for of in (costs, fits, least))
+    best = [fewest, pa.array(names, pa.string()), costs, fits]
+    best = pa.StructArray.from_arrays(best, ["bits", "lang", "costs", "fits"])
+    return pa.StructArray.from_arrays([best, least], ["best", "least"])

@@ -4,8 +4,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# The byte that fills a text up to the length of the others. No reference may hold it.
-PADDING = 0
+from labor_signals.llm.arrays import expand_ranges, offsets_of
+
+# The byte that fills a block up to the length of the others. No text or reference may hold it.
+_PADDING = 0
+_BLOCK_BYTES = 256
 
 
 def automaton_edges(reference: bytes) -> np.ndarray:
@@ -38,6 +41,30 @@ def automaton_edges(reference: bytes) -> np.ndarray:
     return np.array(rows, np.int32).reshape(-1, 3)
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Texts cut into equally long blocks, which are parsed side by side: a column of bytes each."""
+
+    columns: np.ndarray
+    lengths: np.ndarray
+    continues: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray, size: int = _BLOCK_BYTES) -> "Blocks":
+        """Cut the texts between the offsets. All but the first block of a text `continues` it."""
+        first_blocks = offsets_of(np.maximum(-(-np.diff(offsets) // size), 1))
+        starts, count = first_blocks[:-1] * size, first_blocks[-1]
+        padded, continues = np.full(count * size, _PADDING, np.uint8), np.ones(count, bool)
+        padded[expand_ranges(starts, starts + np.diff(offsets))] = data
+        continues[first_blocks[:-1]] = False
+        columns = np.ascontiguousarray(padded.reshape(count, size).T)
+        return cls(columns, (columns != _PADDING).sum(axis=0), continues)
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """The sum of a value per block over the blocks of each text."""
+        return np.add.reduceat(values, np.flatnonzero(~self.continues))
+
+
 @dataclass(frozen=True)
 class CrossParser:
     """Cuts texts greedily into the longest phrases that occur in a reference (Ziv-Merhav, 1993).
@@ -57,7 +84,7 @@ class CrossParser:
         padding, unknown = 0, 1
         alphabet = np.unique(edges[:, 1])
         symbols = np.full(256, unknown, np.uint8)
-        symbols[alphabet], symbols[PADDING] = np.arange(len(alphabet)) + 2, padding
+        symbols[alphabet], symbols[_PADDING] = np.arange(len(alphabet)) + 2, padding
         states, width = int(edges[:, 2].max()) + 1, len(alphabet) + 2
 
         table = np.empty((states + width, width), np.min_scalar_type(states + width))
@@ -68,12 +95,36 @@ class CrossParser:
         table[states + symbols[opening[:, 1]].astype(int)] = table[opening[:, 2]]
         return cls(symbols, table, states)
 
-    def count_phrases(self, texts: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of padded bytes."""
+    def count_phrases(self, blocks: Blocks) -> np.ndarray:
+        """The number of phrases that start in each block, if each text is parsed as a whole.
+
+        A block begins in the state in which the one before it ends. Greedy parses soon fall into
+        step, so that state is guessed from the last quarter alone. The few blocks for which the
+        guess turns out wrong are parsed again, one after the other.
+        """
+        columns, start = blocks.columns, np.zeros(len(blocks.lengths), self.table.dtype)
+        _, guessed = self._run(columns[len(columns) * 3 // 4 :], start)
+        entered = np.where(blocks.continues, np.roll(guessed, 1), start)
+        phrases, left = self._run(columns, entered)
+        continues = np.append(blocks.continues, False)
+        for at in np.flatnonzero(blocks.continues & (entered != np.roll(left, 1))):
+            while continues[at] and entered[at] != left[at - 1]:
+                entered[at] = left[at - 1]
+                phrases[at], left[at] = self._run_one(columns[:, at], int(entered[at]))
+                at += 1
+        return phrases
+
+    def _run(self, columns: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         flat, width = self.table.ravel(), np.intp(self.table.shape[1])
-        states = np.zeros(texts.shape[1], self.table.dtype)
-        phrases = np.zeros(texts.shape[1], np.int32)
-        for row in texts:
+        phrases = np.zeros(len(states), np.int32)
+        for row in columns:
             states = flat.take(states * width + self.symbols.take(row))
             phrases += states >= self.first_opening
-        return phrases
+        return phrases, states
+
+    def _run_one(self, block: np.ndarray, state: int) -> tuple[int, int]:
+        table, phrases = memoryview(self.table), 0
+        for symbol in self.symbols[block].tolist():
+            state = table[state, symbol]
+            phrases += state >= self.first_opening
+        return phrases, state

@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -8,13 +9,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from labor_signals.llm import queries
+from labor_signals.llm.documents import DOCUMENTS
 from labor_signals.llm.language_id import identify_languages, keep_identified, learn_languages
-from labor_signals.llm.suffix_automata import CrossParser, automaton_edges
-from tests.llm.support import documents, stored, with_clashes
+from labor_signals.llm.suffix_automata import Blocks, CrossParser, automaton_edges
+from labor_signals.llm.texts import flat_bytes
+from labor_signals.sources.tables import read_table
+from tests.llm.support import documents, prose, stored, with_clashes
 from tests.support import assert_rows
 
 ENGLISH = "the weather is fine and the children are playing in the garden with their friends "
 GERMAN = "das wetter ist schön und die kinder spielen mit ihren freunden im garten "
+FINNISH = "sää on kaunis ja lapset leikkivät puutarhassa ystäviensä kanssa koko päivän "
 RUSSIAN = "погода хорошая и дети играют в саду со своими друзьями "
 
 
@@ -29,11 +34,16 @@ def greedy_phrases(text: bytes, reference: bytes) -> int:
 
 
 @settings(deadline=None, database=None)
-@given(st.text("abé", min_size=1, max_size=200), st.lists(st.text("abéz", max_size=15), min_size=1))
-def test_phrases_are_the_longest_matches_in_the_reference(reference, texts):
-    padded = np.array([list(text.encode().ljust(30, b"\0")) for text in texts], np.uint8)
-    counts = CrossParser.of(automaton_edges(reference.encode())).count_phrases(padded.T)
-    assert counts.tolist() == [greedy_phrases(text.encode(), reference.encode()) for text in texts]
+@given(
+    st.text("abé", min_size=1, max_size=200),
+    st.lists(st.text("abéz", max_size=15) | st.text("ab").map(lambda unit: unit * 40), min_size=1),
+    st.sampled_from([1, 4, 7, 256]),
+)
+def test_phrases_are_the_longest_matches_in_the_reference(reference, texts, block_bytes):
+    blocks = Blocks.of(*flat_bytes(pa.array(texts)), block_bytes)
+    phrases = CrossParser.of(automaton_edges(reference.encode())).count_phrases(blocks)
+    expected = [greedy_phrases(text.encode(), reference.encode()) for text in texts]
+    assert blocks.per_text(phrases).tolist() == expected
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +70,7 @@ def odd_docs(spark):
 
 
 def test_odd_rows_have_the_stated_predictions(languages, odd_docs):
-    assert [one.name for one in languages] == ["de", "en", "ru"]
+    assert sorted(one.lang for one in languages.read().collect()) == ["de", "en", "ru"]
     found = identify_languages(odd_docs, languages).select("doc_id", "lang_pred", "score").collect()
     assert_rows(
         [(doc_id, name, round(score, 1)) for doc_id, name, score in found],
@@ -75,16 +85,38 @@ def test_only_documents_mostly_in_a_wanted_language_are_kept(languages, odd_docs
     assert_rows(kept.select("doc_id", "lang"), [(None, "en"), (4, "xx"), (4, "xx"), (6, "de")])
 
 
-def test_without_labels_nothing_is_identified(spark):
+def test_without_labels_nothing_is_identified_or_rejected(spark):
     docs = documents(spark, [(1, ENGLISH)])
     found = identify_languages(docs, learn_languages(docs))
     assert_rows(found.select("lang_pred", "score"), [("und", 0.0)])
-
-
-def test_too_many_labels_are_refused(spark):
-    docs = documents(spark, [(at, "text", f"l{at}") for at in range(3)])
-    with pytest.raises(ValueError, match="more than 2"):
-        learn_languages(docs, max_languages=2)
+    assert_rows(keep_identified(docs, learn_languages(docs)), docs)
+
+
+def test_any_number_of_labels_gives_the_winners_of_a_plain_parse(spark):
+    references = {f"l{at:03}": f"{prose(min(at, 298), 12)} " for at in range(300)}
+    labelled = documents(spark, [(0, text, name) for name, text in references.items()])
+    texts = [references["l299"], *(f"{prose(at, 150)} " for at in (5, 170, 1_000, 1_001))]
+
+    def bits(text, name):
+        reference = references[name].encode()
+        return greedy_phrases(text.encode(), reference) * np.log2(len(reference) + 256)
+
+    languages, docs = learn_languages(labelled), documents(spark, enumerate(texts))
+    assert languages.read().groupBy().sum("bytes").first()[0] > 2 * 250_000
+    found = identify_languages(docs, languages, group_bytes=250_000).select("text", "lang_pred")
+    expected = [(text, min(references, key=lambda name: bits(text, name))) for text in texts]
+    assert expected[0][1] == "l298"
+    assert_rows(found, expected)
+
+
+def test_other_scripts_unknown_languages_and_gibberish_are_rejected(spark, small_dir):
+    corpus = read_table(spark, small_dir, DOCUMENTS)
+    gibberish = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz    ", k=600))
+    texts = [RUSSIAN * 5, "天气很好，孩子们在花园里和朋友们一起玩。" * 5, FINNISH * 5, gibberish]
+    strangers = documents(spark, enumerate(texts)).union(corpus.where("lang = 'es'"))
+    languages = learn_languages(corpus.where("lang != 'es'"))
+    kept = keep_identified(strangers, languages).collect()
+    assert len(kept) <= 0.05 * strangers.count() and not {row.text for row in kept} & set(texts)
 
 
 def test_the_query_is_accurate_on_held_out_labels_that_it_never_sees(spark, small_dir, tmp_path):
