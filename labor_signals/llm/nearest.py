@@ -35,8 +35,9 @@ class Tuning:
 
     The exact neighbours of at most `sample_queries` queries, drawn by hash, show how deep a search
     must go. The index gets the finest buckets, down to about `bucket_rows` vectors, with which
-    `max_probes` per table find the share `recall` of them, and then the fewest probes that do.
-    `shard_rows` bounds a task's memory and does not change the result.
+    `max_probes` per table find the share `recall` of them, and then the fewest probes that do. If
+    even the coarsest buckets fall short, it gets more `tables`. `shard_rows` bounds a task's memory
+    and does not change the result.
     """
 
     recall: float = 0.96
@@ -91,14 +92,17 @@ def fit_hashes(corpus: Written, asked: Written, k: int, tuning: Tuning) -> tuple
     groups = [(points, unit_vectors(neighbours.filter(own))) for own, points in by_length(queries)]
 
     finest = ceil(log2(max(corpus.count / tuning.bucket_rows, 2)))
-    hashes = StableHashes(tuning.tables, finest if groups else 0, seed=tuning.seed)
-    while hashes.hashes:
+    hashes = StableHashes(tuning.tables, finest, seed=tuning.seed)
+    while groups:
         depths = np.concatenate([_depths(hashes, *group, tuning.max_probes) for group in groups])
         needed = int(np.quantile(depths, tuning.recall, method="higher"))
         if needed <= tuning.max_probes:
             return hashes, needed
-        hashes = replace(hashes, hashes=hashes.hashes - 1)
-    return EXACT, 1
+        if hashes.hashes > 1:
+            hashes = replace(hashes, hashes=hashes.hashes - 1)
+        else:
+            hashes = replace(hashes, tables=2 * hashes.tables, hashes=finest)
+    return hashes, 1
 
 
 def _prepare(vectors: DataFrame, queries: DataFrame, k: int) -> tuple[Written, Written]:

@@ -59,6 +59,19 @@ def test_recall_holds_on_unsampled_queries_and_both_layouts_agree(spark, monkeyp
     assert sorted(search(routed=False)) == sorted(found)
 
 
+def test_a_recall_out_of_reach_adds_tables_and_still_prunes(spark):
+    rng = np.random.default_rng(0)
+    points = np.repeat(rng.normal(size=(200, 32)), 10, axis=0) + rng.normal(0, 0.2, (2_000, 32))
+    vectors = embeddings(spark, [(at, point.tolist(), 0) for at, point in enumerate(points)])
+    prepared = nearest._prepare(vectors, vectors, 5)
+    starved, _ = nearest.fit_hashes(*prepared, 5, Tuning(recall=0.99, tables=1, max_probes=1))
+    assert starved.tables > 1 and starved.hashes > 0
+
+    hashes, probes = nearest.fit_hashes(*prepared, 5, Tuning())
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert np.mean(nearest._depths(hashes, units, rng.permutation(units), probes) <= probes) < 0.4
+
+
 def test_rows_are_routed_only_when_both_sides_fill_many_shards():
     layout = {"tables": 12, "probes": 32, "shard_rows": 32_768}
     assert not nearest.routing_pays(10**6, 20_000, **layout)
