@@ -29,9 +29,9 @@ class Crf:
         tags: np.ndarray,
         offsets: np.ndarray,
         passes: int = 60,
-        penalty: float = 0.05,
+        penalty: float = 1.0,
     ) -> "Crf":
-        """Maximise the L2-penalised likelihood of the tags by AdaGrad.
+        """Maximise the L2-penalised likelihood of the tags by AdaGrad, in shrinking steps.
 
         Each array of `features` gives every token one feature number below `feature_count`.
         """
@@ -43,7 +43,7 @@ class Crf:
         parameters = (model.weights, model.transitions)
         squares = [np.full_like(values, 1e-8) for values in parameters]
         steps = _steps(starts, stops)
-        for _ in range(passes):
+        for step_size in np.linspace(0.7, 0, passes, endpoint=False):
             marginals, pairs = model._marginals(model.emissions(features), steps, stops - 1)
             errors = np.eye(3)[tags] - marginals
             by_tag = [
@@ -54,7 +54,7 @@ class Crf:
             for values, gradient, square in zip(parameters, gradients, squares):
                 gradient = gradient - penalty * values
                 square += gradient**2 - 0.2 * square
-                values += 0.5 * gradient / np.sqrt(square)
+                values += step_size * gradient / np.sqrt(square)
         return model
 
     def emissions(self, features: Iterable[np.ndarray]) -> np.ndarray:

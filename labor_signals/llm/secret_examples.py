@@ -5,6 +5,7 @@ in the settings where secrets leak, into real excerpts. None of these values is
 """
 
 import random
+import re
 import string
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
@@ -26,7 +27,10 @@ _TELLING_SETTINGS = (
     "Authorization: Basic {}",
     "login --password {}",
     "postgres://admin:{}@db.example.com/main",
+    "https://deploy:{}@git.example.org/app",
 )
+# Settings in which only its shape gives a key away. `$` is some identifier.
+_PLAIN_SETTINGS = ("{}", '"{}"', "{},", "({})", "{}.", "$('{}')", '$ = "{}"', "$: {}")
 # Prefixes by which services mark their keys.
 _KEY_PREFIXES = ("", "", "", "", "ghp_", "sk_live_", "AIza")
 # Values that have digits or punctuation but are no credentials. `9` is a digit and `~` a hex digit.
@@ -49,17 +53,50 @@ _LOOK_ALIKES = (
     "a well kept secret remains",
     "password = None",
 )
+# Lines of source code, in which every `$` is some identifier, and the words of such identifiers.
+_CODE_LINES = (
+    "class $($):",
+    "def $(self, $, $=None):",
+    "except ($, $) as $:",
+    "except $:",
+    'raise $("bad $: %r" % $)',
+    "from $.$ import $, $",
+    "self.$ = $",
+    "$ = $.$($, $)",
+    "if $ is not None and $ != $:",
+    "return $[$]",
+    "$: $ = $",
+    """__all__ = ["$", '$', "$"]""",
+    "{'$': $, $: '$'}",
+    "# $ is a $, see $.",
+    "$(user, password, $)",
+    "# See https://$.org/$/$99999 or //$/$9999",
+    "'$/$' or \"/$/$.$\"",
+    "for token in $: yield $",
+    "const $ = new $();",
+    "public static $ $($ $) {",
+    "#define $ $",
+    '<$ name="$">',
+)
+_NAME_WORDS = """
+    abstract async attribute auth base64 buffer client config connection content context cookie
+    decode digest error exception factory file handler header http https index int32 invalid io ipv6
+    item json key list manager md5 message name not object options os parser password proxy reader
+    request response runtime secret server sha256 socket ssl stream timeout token type unicode url
+    utf8 value warning x509 xml""".split()
+_TELLING_NAME = re.compile(r"""(?i)(password|secret|token|key)["']? *[:=]""")
 
 
 def plant(excerpt: str, rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
-    """The excerpt with a look-alike and mostly a secret among its words, and the secret's span."""
+    """The excerpt with a look-alike, some code and mostly a secret, and the secret's span."""
     words = excerpt.split(" ")
-    words.insert(rng.randint(0, len(words)), _look_alike(rng))
+    for harmless in (_filled(rng.choice(_LOOK_ALIKES), rng), _code(rng)):
+        words.insert(rng.randint(0, len(words)), harmless)
     if rng.random() < 0.25:
         return " ".join(words), []
     setting, value = rng.choice(_TELLING_SETTINGS), _key(rng)
     if (draw := rng.random()) < 0.3:
-        setting = rng.choice(("{}", '"{}"', "{},", "({})", "{}."))
+        setting = _filled(rng.choice(_PLAIN_SETTINGS), rng)
     elif draw < 0.6:
         value = _password(rng)
     at = rng.randint(0, len(words))
@@ -88,6 +125,21 @@ def _password(rng: random.Random) -> str:
     return rng.choice((word, word.capitalize(), _random_text(rng, _ALPHANUMERIC, 8, 18)))
 
 
-def _look_alike(rng: random.Random) -> str:
+def _filled(template: str, rng: random.Random) -> str:
     alphabets = {"9": string.digits, "~": _HEX}
-    return "".join(rng.choice(alphabets.get(char, char)) for char in rng.choice(_LOOK_ALIKES))
+    chars = (rng.choice(alphabets.get(char, char)) for char in template)
+    return "".join(_identifier(rng) if char == "$" else char for char in chars)
+
+
+def _code(rng: random.Random) -> str:
+    """Some lines, but none that assigns to a name like `token`, which the patterns would report."""
+    lines = (_filled(line, rng) for line in rng.choices(_CODE_LINES, k=rng.randint(0, 4)))
+    return "\n".join(line for line in lines if not _TELLING_NAME.search(line))
+
+
+def _identifier(rng: random.Random) -> str:
+    first, *others = words = rng.choices(_NAME_WORDS, k=rng.choice((1, 1, 2, 2, 2, 3, 3, 4, 5)))
+    humps = "".join(map(str.capitalize, others))
+    camels = (first.capitalize() + humps, first.upper() + humps, first + humps)
+    snakes = ("_".join(words), "_".join(words).upper(), "".join(words))
+    return rng.choice(("", "", "", "_")) + rng.choice((*camels, *snakes))

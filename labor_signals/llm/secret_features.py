@@ -25,10 +25,10 @@ _CLASS_BITS = bytes(
 _IS_HEX = bytes(byte in string.hexdigits.encode() for byte in range(256))
 _LENGTH_STEPS = (2, 4, 6, 8, 12, 16, 20, 24, 32)
 # Random strings change between letters, capitals and digits far more often than words do.
-_CHANGE_STEPS = (1, 2, 3, 5, 8)
+_CHANGE_STEPS = (1, 2, 3, 5, 8, 12)
 
 # What a whole text can show of the kind of file that it is.
-_FILE_TRAITS = (
+FILE_TRAITS = (
     r"(?i)passw|secret|token|api.?key|credential|authoriz",
     r"[{}=]|://",
     r"-----BEGIN ",
@@ -95,7 +95,7 @@ class Tokens:
         for offset in (-1, 1):
             yield self._neighbour(randomness, offset) * 4 + glue, _LENGTHS * _CHANGES * 4
         file_kind = np.repeat(self._file_kinds(), np.diff(self.first))
-        yield file_kind * _CHANGES + changes, 2 ** len(_FILE_TRAITS) * _CHANGES
+        yield file_kind * _CHANGES + changes, 2 ** len(FILE_TRAITS) * _CHANGES
 
     def _shapes(self) -> list[np.ndarray]:
         """Per distinct token: its mix of byte classes, its length and its changes of class."""
@@ -120,7 +120,7 @@ class Tokens:
 
     def _file_kinds(self) -> np.ndarray:
         kinds = np.zeros(len(self.texts), np.int32)
-        for pattern in _FILE_TRAITS:
+        for pattern in FILE_TRAITS:
             has_trait = pc.match_substring_regex(self.texts, pattern).fill_null(False)
             kinds = 2 * kinds + has_trait.to_numpy(zero_copy_only=False)
         return kinds

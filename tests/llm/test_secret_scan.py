@@ -1,7 +1,14 @@
 """Every credential in this file is made up for the tests."""
 
+import argparse
+import contextlib
 import hashlib
+import http.client
+import inspect
+import json
+import random
 import re
+import string
 from itertools import product
 
 import numpy as np
@@ -90,6 +97,18 @@ def test_the_tagger_leaves_harmless_text_alone_and_texts_apart(tagger):
     assert tagged(tagger, harmless, "the password is", "hunter22") == tagged(tagger, "hunter22")
 
 
+def test_identifiers_in_source_files_get_no_span_and_planted_keys_do(tagger):
+    sources = [inspect.getsource(module) for module in (argparse, contextlib, http.client, json)]
+    assert [span for span in tagged(tagger, *sources) if span.isidentifier()] == []
+
+    rng, settings = random.Random(0), ("connect(host, '{}')", "X-Auth: {}", "KEY_ID = `{}`", "{} #")
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=32)) for _ in range(40)]
+    lines = sources[2].splitlines()
+    for key in keys:
+        lines.insert(rng.randrange(len(lines)), rng.choice(settings).format(key))
+    assert len(set(tagged(tagger, "\n".join(lines))) & set(keys)) >= 0.9 * len(keys)
+
+
 def test_odd_rows_have_the_stated_results(spark, tagger):
     texts = [
         None,
