@@ -64,8 +64,9 @@ def plan_mixture(
     than `block_docs` sizes: each block flies alone, and only its fractional units are pooled.
 
     A null or wordless text has size 0, a null source is a source, and a null id is an id. A source
-    without words gives no copies. Repeated rows count one by one, texts are measured whole, other
-    columns are ignored, and no rows give no rows.
+    without words gives no copies. Documents of equal size are told apart by their keys. Repeated
+    rows count one by one, texts are measured whole, other columns are ignored, and no rows give no
+    rows.
     """
     if block_docs < 2 * cube.LANDING_UNITS:
         raise ValueError(f"block_docs must be at least {2 * cube.LANDING_UNITS}")

@@ -92,10 +92,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Documents, words and pieces per source and language, from a new ledger of the corpus."""
-    tokenizers = [WORDS, Tokenizer.of_pieces(pieces.PieceModel.load(model_path))]
-    ledger = TokenLedger(Warehouse.scratch(spark), tokenizers)
-    ledger.commit("first-load", read_table(spark, data_dir, DOCUMENTS))
+    """Documents, words and pieces per source and language, from a new ledger of the corpus.
+
+    Words are cheap to count and are committed first. A second batch revises every document with its
+    pieces, so the first totals can be read while that is under way.
+    """
+    docs, warehouse = read_table(spark, data_dir, DOCUMENTS), Warehouse.scratch(spark)
+    TokenLedger(warehouse, [WORDS]).commit("words", docs)
+    of_pieces = Tokenizer.of_pieces(pieces.PieceModel.load(model_path))
+    ledger = TokenLedger(warehouse, [WORDS, of_pieces])
+    ledger.commit("words-and-pieces", docs)
     return ledger.totals()
 
 

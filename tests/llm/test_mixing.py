@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -105,5 +106,15 @@ def test_the_query_meets_every_source_s_target(spark, small_dir):
     targets, taken = {row.source: row.target for row in rows}, Counter()
     for row in rows:
         taken[row.source] += row.taken
-    assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
+    held = Counter()
+    for row in rows:
+        held[row.source] += sizes[row.doc_id]
+    weights, expected = dict(zip(sorted(held), cycle((5, 2, 1)))), {}
+    while weights:
+        unit = (1.5 * held.total() - sum(expected.values())) / sum(weights.values())
+        shares = {source: weight * unit for source, weight in weights.items()}
+        capped = {name: 2 * held[name] for name in shares if shares[name] > 2 * held[name]}
+        expected |= capped or shares
+        weights = {source: weight for source, weight in weights.items() if source not in expected}
+    assert targets == pytest.approx(expected)
     assert dict(taken) == pytest.approx(targets, rel=0.02)

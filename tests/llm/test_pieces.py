@@ -39,6 +39,13 @@ def test_ids_and_decoding_are_the_library_s(spark, library, odd_rows, table_chun
     )
 
 
+def test_a_round_trip_of_odd_rows_is_the_library_s(spark, library, odd_rows):
+    both = pieces.round_trip(with_clashes(documents(spark, odd_rows)), pieces.PieceModel.load())
+    ids = library.encode([text or "" for _, text in odd_rows], add_bos=True, add_eos=True)
+    expected = [(np.array(one, "<u4").tobytes(), library.decode(one), "mine") for one in ids]
+    assert_rows([(bytes(row.packed_ids), row.decoded, row.ids) for row in both.collect()], expected)
+
+
 def test_the_chunk_table_is_bounded_and_takes_the_most_frequent_chunks(spark, library):
     docs = documents(spark, [(1, "often " * 40 + "seldom " * 4 + "once"), (2, f"{'y' * 60} " * 90)])
     table = pieces.chunk_table(docs, pieces.PieceModel.load(), size=1)
