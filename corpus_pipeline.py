@@ -25,7 +25,7 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 *
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of which at least half is in one of the languages that the labels teach.
 
-    Null and letterless texts go, and so does everything if no document has a label. A missing label
+    Null and letterless texts go; if no document has a label, all others stay. A missing label
     is filled in. Here and in the later stages, other columns are dropped and no rows give no rows.
     """
     docs = _stage_input(spark, docs)
@@ -86,10 +86,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder."""
-    docs = read_table(spark, sf_dir, DOCUMENTS)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name).read()
+    """Apply all stages to the `documents` of a data folder, and leave the session as it was."""
+    docs, own_limit = read_table(spark, sf_dir, DOCUMENTS), spark.conf.get(_BATCH_SETTING, None)
+    try:
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name).read()
+    finally:
+        if own_limit is None:
+            spark.conf.unset(_BATCH_SETTING)
     return docs
 
 
