@@ -60,6 +60,23 @@ def test_odd_rows_pass_through_the_stages(spark):
     assert ids[3] == ids[4] == Counter([1, None, None, 5, 5])
 
 
+def test_each_later_stage_takes_null_and_empty_texts_itself(spark):
+    rows = [(1, None), (2, ""), (None, " \n"), (3, "a b"), (3, "a b")]
+    docs = with_clashes(documents(spark, rows))
+    lined, distinct, mixed, encoded = (
+        Counter(row.doc_id for row in stage(spark, docs, "unused").collect())
+        for _, stage in corpus_pipeline.STAGES[1:]
+    )
+    assert lined == encoded == Counter([1, 2, None, 3, 3])
+    assert distinct == Counter([1, None, 3]) and mixed[3] == 3
+
+
+def test_a_run_leaves_the_session_s_settings_as_they_were(spark, empty_corpus):
+    spark.conf.unset(corpus_pipeline._BATCH_SETTING)
+    before = spark.conf.getAll
+    assert corpus_pipeline.run(spark, empty_corpus).isEmpty() and spark.conf.getAll == before
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory):
     folder = write_data_dir(tmp_path_factory.mktemp("empty-corpus"))
@@ -80,7 +97,7 @@ def empty_corpus(spark, tmp_path_factory):
         queries.piece_digests,
         queries.predicted_languages,
         queries.embedding_groups,
-        corpus_pipeline.run,
+        queries.token_alignments,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
