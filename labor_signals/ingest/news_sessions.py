@@ -146,10 +146,17 @@ class DecodedResponses:
                 lambda: load.keep_rejects(warehouse),
             )
         while small := warehouse.mergeable_folders(RESPONSES_TABLE):
-            with warehouse.new_folder(RESPONSES_TABLE, small) as merged:
-                self._write_segment(merged, self._bodies_of(small), self._records_of(small))
+            self._rewrite(small, replace=small)
         return self._bodies_of([segment])
 
+    def compact(self) -> None:
+        """Merge the segments into one."""
+        self._rewrite(self._warehouse.folders(RESPONSES_TABLE), replace=True)
+
+    def _rewrite(self, segments: Sequence[str], replace: bool | Sequence[str]) -> None:
+        with self._warehouse.new_folder(RESPONSES_TABLE, replace) as merged:
+            self._write_segment(merged, self._bodies_of(segments), self._records_of(segments))
+
     def _unseen(self, payloads: DataFrame) -> DataFrame | None:
         """The new responses, if there can be any. They are found by their ids alone."""
         landed = payloads.where(F.col("feed").isin(*SEARCH_FEEDS, *HISTORY_FEEDS))

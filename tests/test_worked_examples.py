@@ -309,3 +309,134 @@ def test_a_calendar_change_needs_that_very_month_a_year_before(spark, tmp_path):
     rows = [series("Q", date(*month, 1), value) for month, value in values.items()]
     changes = analysis.series_calendar_yoy(spark, write_data_dir(tmp_path, raw_fred_series=rows))
     assert_rows(changes.select("value", "yoy_pct"), [(55.0, 10.0), (3.0, None), (4.0, None)])
+
+
+@pytest.fixture(scope="module")
+def charted(tmp_path_factory):
+    """A few rows of each table that a chart or a list shows."""
+    return write_data_dir(
+        tmp_path_factory.mktemp("charted"),
+        raw_news_headlines=[
+            headline(1, "OpenAI IPO delay", "2024-01-02", "Wire"),
+            headline(2, "Tech layoffs hit tripod makers", "2024-01-03", "Hacker News"),
+            headline(3, "Fintech layoffs", "2024-01-04"),
+        ],
+        raw_fred_series=[
+            *(series("ICSA", *row) for row in ((date(2022, 11, 30), 200.0), (FEB, 230.0))),
+            series("ICSA", FEB, 999.0, LATER),
+            series("UNRATE", JAN, 4.0),
+        ],
+        raw_bls_jolts=[
+            *(turnover("JTS510000000000000LDL", "M01", value) for value in (10.0, 30.0)),
+            *(turnover("JTS000000000000000HIL", period, 5.0) for period in ("M02", "M13")),
+        ],
+        raw_job_postings=[series("SOFTWARE QA", JAN, 80.0), series("X", date(2019, 5, 1), None)],
+        raw_stock_prices=[close("QQQ", JAN, 100.0), close("QQQ", FEB, 110.0)],
+        raw_prediction_markets=[
+            bet(name, "Recession?", JAN, "Yes", odds) for name, odds in (("a", 0.2), ("b", 0.4))
+        ],
+    )
+
+
+DELAYED = ("1", "OpenAI", "ipo_pessimism", "OpenAI IPO delay", "Wire", datetime(2024, 1, 2))
+TRIPODS = "Tech layoffs hit tripod makers"
+CHARTS = {
+    analysis.topic_filter: [
+        ("listings", "1", datetime(2024, 1, 2), "OpenAI IPO delay"),
+        ("job_cuts", "2", datetime(2024, 1, 3), TRIPODS),
+    ],
+    analysis.latest_ipo_headlines: [
+        ("All", 1, "2", "Tech Sector", "layoff_fear", TRIPODS, "Hacker News", datetime(2024, 1, 3)),
+        ("All", 2, *DELAYED),
+        ("OpenAI", 1, *DELAYED),
+    ],
+    analysis.ipo_news_crosstab: [("OpenAI", 0, 1, 0, 0, 0), ("Tech Sector", 0, 0, 0, 1, 0)],
+    analysis.fear_share_by_source: [
+        (JAN, "Mainstream press", 2, 50.0),
+        (JAN, "Tech community", 1, 100.0),
+        (JAN, "All sources", 3, 200 / 3),
+    ],
+    analysis.series_latest_change: [
+        ("raw_fred_series", "ICSA", FEB, 230.0, date(2022, 11, 30), 30.0),
+        ("raw_fred_series", "UNRATE", JAN, 4.0, None, None),
+        ("raw_job_postings", "SOFTWARE QA", JAN, 80.0, None, None),
+        ("raw_job_postings", "X", date(2019, 5, 1), None, None, None),
+        ("raw_stock_prices", "QQQ", FEB, 110.0, JAN, 10.0),
+    ],
+    analysis.series_event_markers: [
+        ("ICSA", date(2022, 11, 30), "ChatGPT", date(2022, 11, 30), FEB),
+        ("ICSA", date(2023, 3, 14), "GPT-4", date(2022, 11, 30), FEB),
+    ],
+    analysis.series_coverage: [
+        ("raw_bls_jolts", 2, JAN, FEB, JAN),
+        ("raw_bls_cps", 0, None, None, None),
+        ("raw_fred_series", 2, date(2022, 11, 30), FEB, date(2022, 11, 30)),
+        ("raw_job_postings", 2, date(2019, 5, 1), JAN, date(2020, 1, 1)),
+        ("raw_stock_prices", 1, JAN, FEB, JAN),
+    ],
+    analysis.layoffs_by_industry: [(JAN, 20.0, None, None)],
+    analysis.hiring_firing_cycle: [(FEB, "Hires", 5.0)],
+    analysis.displacement_signals_long: [
+        (JAN, "postings", "Software development", 80.0),
+        (JAN, "unemployment", "Overall", 4.0),
+    ],
+    analysis.market_odds_by_category: [(JAN, 0.3, *[None] * 7)],
+    analysis.watchlist_price_changes: [
+        (JAN, None, 0.0, *[None] * 6),
+        (FEB, None, 10.0, *[None] * 6),
+    ],
+    analysis.jobless_claims_trend: [(date(2022, 11, 30), 200.0), (FEB, 230.0)],
+    analysis.reporting_months: [(FEB, 1), (JAN, 2), (date(2022, 11, 1), 3)],
+}
+
+
+@pytest.mark.parametrize("chart", CHARTS)
+def test_charts_and_lists(spark, charted, chart):
+    assert_rows(chart(spark, charted), CHARTS[chart])
+
+
+def test_the_marker_s_own_day_counts_as_after(spark, half_year):
+    found = analysis.milestone_before_after(spark, half_year, {FEB: "event"}, span_days=31)
+    expected = [
+        ("fear_share_pct", "mainstream_press", 20, 40, 10.0, 15.0),
+        ("ai_causal_share_pct", "mainstream_press", 20, 40, 5.0, 5.0),
+        ("tech_layoffs", "Retail", 1, 0, 100.0, 0.0),
+        ("tech_layoffs", "Food", 0, 2, 0.0, 300.0),
+    ]
+    assert_rows(found, [(FEB, "event", *row) for row in expected])
+
+
+def test_only_later_and_different_figures_are_revisions(spark, tmp_path):
+    stored = {1: 5.0, 2: None, 3: 7.0, 4: 1.0}
+    data_dir = write_data_dir(
+        tmp_path,
+        raw_fred_series=[
+            *(series("S", date(2024, 1, day), value) for day, value in stored.items()),
+            series("S", date(2024, 1, 5), 1.0, datetime(2026, 6, 2)),
+        ],
+        feed_payloads=[
+            observations(1, "S", d01="9", d02="2", d03="8", d05="3", d06="4"),
+            observations(2, "S", d01="6", d02=".", d03="7", d04="."),
+        ],
+    )
+    expected = [("2024-01-01", 5.0, 6.0, 1.0, 2), ("2024-01-02", None, 2.0, None, 1)]
+    found = ingest.ignored_revisions(spark, data_dir)
+    assert_rows(found, [("raw_fred_series", "S", *row) for row in expected])
+
+
+def test_catching_up_gives_a_shared_link_to_the_archive(spark, tmp_path):
+    archived = {"url": "a", "title": "Job cuts", "seendate": "20260601T000000Z"}
+    searched = [
+        {"url": url, "title": "Rain", "publishedAt": f"2026-06-{day}T00:00:00Z"}
+        for url, day in (("a", 10), ("b", 22), ("c", 22), ("too late", 23))
+    ]
+    data_dir = write_data_dir(
+        tmp_path,
+        raw_news_headlines=[headline(1, "Rain", "2026-06-05")],
+        feed_payloads=[
+            payload(1, "news", {"status": "ok", "articles": searched}),
+            payload(2, "archive", {"articles": [archived]}),
+        ],
+    )
+    expected = (date(2026, 6, 1), "mainstream_press", 4, 1, 2, 0.0, 25.0, 0.0)
+    assert_rows(plans.catch_up_news(spark, data_dir), [expected])
