@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labor_signals.llm.arrays import offsets_of
 from labor_signals.llm.documents import unpack
-from labor_signals.llm.texts import flat_bytes, map_texts, text_slices
+from labor_signals.llm.texts import flat_bytes, text_slices
 from labor_signals.llm.token_windows import A_ENDS, ALIGNMENT, B_ENDS, WindowAligner, linked_ids
 from labor_signals.llm.vocabularies import Vocabulary
 from labor_signals.storage.folders import materialize, new_scratch_path, write_folder
@@ -24,6 +24,8 @@ TABLE_PAIRS = 1_000_000
 
 _PATH = ("a_ids", "b_ids", "steps")
 _ID_BITS = 32
+# Each distinct word of this much text is tokenised once.
+_TOKENIZED_BYTES = 6 * 2**20
 # Packed ids repeat too little for a codec without entropy coding. Writers hold a whole row group.
 _STORED = {"compression": "zstd", "parquet.block.size": 2**24}
 
@@ -41,10 +43,16 @@ def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
     Rows do not affect one another, so ids may be null or repeated, and no rows give no rows. Every
     row and column stays, and columns named like the results are replaced.
     """
-    kind = f"struct<{', '.join(f'{name}: {of}' for name, of in ALIGNMENT.items())}>"
-    aligned = map_texts("text", lambda: WindowAligner(a, b).align, kind)
+
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in ALIGNMENT.items()))
+    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        aligner = WindowAligner(a, b)
+        for texts in batches:
+            for part in text_slices(texts, _TOKENIZED_BYTES):
+                yield from aligner.align(texts[part]).chunks
+
     fields = {name: F.col("groups")[name] for name in ALIGNMENT}
-    return docs.withColumn("groups", aligned).withColumns(fields)
+    return docs.withColumn("groups", aligned.asNondeterministic()("text")).withColumns(fields)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from labor_signals.llm.arrays import offsets_of
-from labor_signals.llm.texts import binary_column, flat_bytes
+from labor_signals.llm.texts import binary_column, flat_bytes, text_slices
 from labor_signals.llm.vocabularies import Vocabulary, with_leading_space
 
 A_ENDS, B_ENDS, BOTH_END = 1, 2, 3
@@ -67,9 +67,15 @@ class WindowAligner:
         self._memo = self._align_windows(pa.array([], pa.large_binary()))
         self._memo_bytes = memo_bytes
 
-    def align(self, texts: pa.Array) -> pa.StructArray:
-        """The `ALIGNMENT` of each text."""
-        a, b = self._tokenize(texts)
+    def align(self, texts: pa.Array) -> pa.ChunkedArray:
+        """The `ALIGNMENT` of each text. Aligning takes the most memory, and so goes in slices."""
+        encoded = [encode(texts) for encode in self._encoders]
+        return pa.chunked_array(
+            self._align_sides(*self._verified(texts[part], [ids[part] for ids in encoded]))
+            for part in text_slices(texts)
+        )
+
+    def _align_sides(self, a: _Side, b: _Side) -> pa.StructArray:
         a_cuts, b_cuts = self._anchors(a, b)
         windows = self._keys(self._packed(a.ids, a_cuts), self._packed(b.ids, b_cuts))
         aligned = self._recall(windows.dictionary_encode())
@@ -91,10 +97,9 @@ class WindowAligner:
         ]
         return pa.StructArray.from_arrays(columns, list(ALIGNMENT))
 
-    def _tokenize(self, texts: pa.Array) -> list[_Side]:
+    def _verified(self, texts: pa.Array, encoded: list[pa.ListArray]) -> list[_Side]:
         """Both tokenisations. A text that is empty, or that either misspells, gets no tokens."""
         wanted = with_leading_space(texts)
-        encoded = [encode(texts) for encode in self._encoders]
         usable = pc.greater(pc.binary_length(wanted), 1)
         for vocabulary, ids in zip(self._vocabularies, encoded):
             usable = pc.and_(usable, pc.equal(vocabulary.spell(ids), wanted))
