@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from labor_signals.functions.arrays import computed_once
 from labor_signals.llm import hirschberg
 from labor_signals.llm.hirschberg import START, UNUSABLE, Move
 from labor_signals.operators.partitioning import numbered
@@ -103,9 +104,9 @@ def repair_report(parts: DataFrame, conversations: DataFrame | None = None) -> D
 def _whole_parts(turns: DataFrame) -> DataFrame:
     """Conversations that are known to be small, each gathered into a part."""
     rows = F.sort_array(F.collect_list(F.struct(*_ROW))).alias("rows")
-    said = F.transform("rows", lambda row: row.dropFields("turn")).alias("said")
+    said = computed_once(F.transform("rows", lambda row: row.dropFields("turn")))
     seen = F.transform("said", lambda one, at: F.array_position("said", one) <= at).alias("seen")
-    gathered = turns.groupBy("conv_id").agg(rows).select("*", F.inline(F.array(F.struct(said))))
+    gathered = turns.groupBy("conv_id").agg(rows).withColumn("said", said)
     parts = gathered.select("conv_id", F.lit(0).cast("long").alias("part"), "rows", seen)
     return _with_shape(parts).withColumns(
         {
@@ -182,7 +183,7 @@ def _initial(role: Column) -> Column:
 
 
 def _with_shape(parts: DataFrame) -> DataFrame:
-    """Add the first fault of each of the `rows`, given which were `seen` before, and their shape."""
+    """Add the first fault of each of the `rows`, given which were `seen` before, and the shape."""
 
     def fault(row: Column, seen: Column) -> Column:
         visible = F.rtrim(F.coalesce(row["text"], F.lit("")), F.lit(_WHITE_SPACE))

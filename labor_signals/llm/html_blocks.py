@@ -174,14 +174,16 @@ class _Reader:
 
         around = self._stack[-1]
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-        words = _name_words(values)
+        words = _name_words(name, values)
         furniture, suspect, _ = marks = _markings(name, values, words, around.path)
-        in_link = around.in_link or (name == "a" and "href" in values)
+        own_anchor = around.path.tag in _HEADINGS and values.get("href", "").startswith("#")
+        in_link = around.in_link or (name == "a" and "href" in values and not own_anchor)
         element = _Open(name, around.path, around.container, in_link, around.muted)
         if is_block:
             element.path = self._path(around.path, name, words, marks)
         else:
-            element.muted |= furniture or suspect
+            # Within running text, a class like `comment` or `share` is only a style.
+            element.muted |= furniture or (suspect and around.path.tag not in _PROSE)
         if name in LAYOUT:
             element.container = Container(element.path, around.container)
             self._page.containers.append(element.container)
@@ -228,9 +230,11 @@ class _Reader:
         return self._steps[step]
 
 
-def _name_words(attributes: dict[str, str]) -> frozenset[str]:
+def _name_words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     """The words of an element's classes and id. Numbers are left out, so `post-7` is `post-8`."""
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    names = attributes.get("class", "").split()
+    # A heading's id is made from its text.
+    names += [attributes["id"]] if "id" in attributes and tag not in _HEADINGS else []
     telling = " ".join(name for name in names if not _DESCRIPTIVE.search(name))
     return frozenset(map(str.lower, _NAME_WORD.findall(telling)))
 

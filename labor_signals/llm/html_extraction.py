@@ -62,7 +62,10 @@ def main_text(source: str, threshold: float = THRESHOLD) -> str:
 
 
 def path_scores(page: Page) -> dict[Path, float]:
-    """The fused, smoothed ratios of every path that has text and is no furniture."""
+    """The fused, smoothed ratios of every path that has text and is no furniture.
+
+    A path that is mostly links scores less, unless it is the headline.
+    """
     totals = _totals(page)
     headlined = {total.centre for path, total in totals.items() if path.tag == "h1"}
     lengths, marks = Counter(), Counter()
@@ -76,15 +79,11 @@ def path_scores(page: Page) -> dict[Path, float]:
 
     lengths, marks = _smoothed(page, lengths), _smoothed(page, marks)
     fused = {path: math.sqrt(lengths[at.centre] * marks[at.centre]) for path, at in totals.items()}
-    best = max(fused.values(), default=0.0)
-    scores = {}
-    for path, total in totals.items():
-        if path.tag == "h1":
-            # A headline may stand just outside the article's container, and may be a link.
-            scores[path] = min(fused[path] / _OUTWARDS, best)
-        else:
-            scores[path] = fused[path] * min(2 * total.plain / total.length, 1.0)
-    return scores
+    unlinked = {path: min(2 * at.plain / at.length, 1.0) for path, at in totals.items()}
+    if opening := _opening(totals, fused):
+        fused |= dict.fromkeys(opening, max(fused.values()))
+        unlinked[opening[0]] = 1.0
+    return {path: fused[path] * unlinked[path] for path in totals}
 
 
 @dataclass(slots=True)
@@ -96,6 +95,8 @@ class _Total:
     """
 
     centre: Path
+    first: int
+    last: int = 0
     length: int = 0
     plain: float = 0.0
     marks: float = 0.0
@@ -112,8 +113,9 @@ def _totals(page: Page) -> dict[Path, _Total]:
     furniture, totals = _furniture(page), {}
     blocks = [block for block in page.blocks if block.path not in furniture]
     around = [None, *(block.container for block in blocks), None]
-    for before, block, after in zip(around, blocks, around[2:]):
-        total = totals.setdefault(block.path, _Total(block.container.path))
+    for place, (before, block, after) in enumerate(zip(around, blocks, around[2:])):
+        total = totals.setdefault(block.path, _Total(block.container.path, place))
+        total.last = place
         total.length += len(block.text)
         total.plain += len(block.text) * (1 - block.link_share)
         total.marks += len(_PUNCTUATION.findall(block.text)) * (1 - block.link_share)
@@ -124,6 +126,21 @@ def _totals(page: Page) -> dict[Path, _Total]:
     return totals
 
 
+def _opening(totals: dict[Path, _Total], fused: dict[Path, float]) -> list[Path]:
+    """A headline in or just outside the best container, and any lead between the two."""
+    headlines = [path for path in totals if path.tag == "h1"]
+    if not headlines:
+        return []
+    headline, best = max(headlines, key=fused.get), max(totals, key=fused.get)
+    if fused[headline] < fused[best] * _OUTWARDS / 2:
+        return []
+    start, body = totals[headline], totals[best]
+    if start.centre is not body.centre.parent:
+        return [headline]
+    lead = (path for path, at in totals.items() if start.first < at.first and at.last < body.last)
+    return [headline, *lead]
+
+
 def _furniture(page: Page) -> set[Path]:
     """The paths in or under a marked element.
 

@@ -90,6 +90,13 @@ def test_the_query_gives_what_the_stored_pages_have_in_their_article(spark, smal
         ("<div class=ad>Buy now, today, and save!</div><article><p>Hi</article>", "Hi"),
         ("<nav>Home</nav><footer>All rights reserved.</footer>", ""),
         ("<ul><li><a href=/a>Only</a><li><a href=/b>links</a></ul>", ""),
+        ("<pre>x <span class=comment># why</span></pre>", "x # why"),
+        ("<h2 id=related-work><a href=#related-work>Work</a></h2><p>Some.", "Work\n\nSome."),
+        (
+            f"<div class=a><h1>Site</h1></div><div class=b><h1>Title</h1><div class=c>Lead.</div>"
+            f"<div class=d>{'<p>One, two.' * 9}</div><div class=e>Elsewhere.</div></div>",
+            "Title\n\nLead." + "\n\nOne, two." * 9,
+        ),
         ("<p>cut <a href='sh", "cut"),
         (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A"),
     ],
