@@ -9,6 +9,9 @@ batch causes and the *totals* that follow from them:
 
 Only the batch's own texts are tokenized. Entries, totals and the batch's name are committed
 together, so a batch that failed midway left no trace and one that is sent again changes nothing.
+
+Entries are stored in the order of their ids, so a batch reads just those within its own range of
+ids, and the folders of small batches are merged in tiers.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from labor_signals.llm.documents import KEY, version, word_count
 from labor_signals.llm.pieces import PieceModel, count_pieces
 from labor_signals.storage.folders import materialize, write_folder
-from labor_signals.storage.warehouse import Note, Warehouse
+from labor_signals.storage.warehouse import Warehouse
 
 _GROUP = ["source", "lang", "tokenizer"]
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
@@ -72,7 +75,11 @@ class TokenLedger:
         deltas = added
         if self.warehouse.exists(self.table):
             deltas = added.union(self._retractions(added, deletes))
-        self._write(deltas, self.totals(), {"batches": [batch]}, replace=False)
+        with self.warehouse.new_folder(self.table, note={"batches": [batch]}) as path:
+            stored = write_folder(deltas.sortWithinPartitions("doc_id"), f"{path}/entries").read()
+            write_folder(_net(self.totals().union(stored.drop(*KEY))), f"{path}/totals")
+        while small := self.warehouse.mergeable_folders(self.table):
+            self._merge(small, replace=small)
         return True
 
     def batches(self) -> list[str]:
@@ -90,7 +97,15 @@ class TokenLedger:
 
     def compact(self) -> None:
         """Replace the history of entries by what they add up to. Batch names are remembered."""
-        self._write(self.counts(), self._empty(_TOTALS), {"batches": self.batches()}, replace=True)
+        self._merge(self.warehouse.folders(self.table), replace=True)
+
+    def _merge(self, newest: list[str], replace: bool | list[str]) -> None:
+        notes = self.warehouse.notes(self.table, history=False)[-len(newest) :]
+        names, totals = [name for note in notes for name in note["batches"]], self.totals()
+        entries = _net(self._read("entries", _ENTRIES, newest), *KEY)
+        with self.warehouse.new_folder(self.table, replace, {"batches": names}) as path:
+            write_folder(entries.orderBy("doc_id"), f"{path}/entries")
+            write_folder(totals, f"{path}/totals")
 
     def _count(self, docs: DataFrame) -> DataFrame:
         named = ((F.lit(one.version), one.count("text")) for one in self.tokenizers)
@@ -113,17 +128,16 @@ class TokenLedger:
         if deletes is not None:
             touched = touched.union(deletes.select("doc_id"))
         touched = materialize(touched.distinct().toDF("touched"), "touched-ids").join_side()
-        held = _net(self._entries().join(touched, F.expr("doc_id <=> touched"), "left_semi"), *KEY)
+        ends = (F.min("touched"), F.max("touched"), F.bool_or(F.isnull("touched")))
+        lowest, highest, has_null = touched.agg(*ends).first()
+        in_range = F.col("doc_id").between(lowest, highest)
+        near = self._entries().where(in_range | F.isnull("doc_id") if has_null else in_range)
+        held = _net(near.join(touched, F.expr("doc_id <=> touched"), "left_semi"), *KEY)
         recounted = F.col("tokenizer").isin([one.version for one in self.tokenizers])
         still_true = F.expr("doc_id <=> new_id AND version = new_version") & ~recounted
         outdated = held.join(added.select(*KEY).toDF("new_id", "new_version"), still_true, "anti")
         return outdated.withColumns({name: -F.col(name) for name in ("n_docs", "n_tokens")})
 
-    def _write(self, entries: DataFrame, base: DataFrame, note: Note, replace: bool) -> None:
-        with self.warehouse.new_folder(self.table, replace, note) as path:
-            stored = write_folder(entries, f"{path}/entries").read()
-            write_folder(_net(base.union(stored.drop(*KEY))), f"{path}/totals")
-
     def _entries(self) -> DataFrame:
         return self._read("entries", _ENTRIES, self.warehouse.folders(self.table))
 

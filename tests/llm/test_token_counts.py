@@ -7,7 +7,7 @@ from labor_signals.llm import expected_sql, queries, token_counts
 from labor_signals.llm.pieces import PieceModel
 from labor_signals.llm.token_counts import WORDS, Tokenizer, TokenLedger
 from tests.llm.support import documents, sql_rows, stored, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 CHARS = Tokenizer("chars-1", lambda text: F.coalesce(F.length(text), F.lit(0)).cast("long"))
 FIRST = [(1, "a b c", "en", "web"), (2, "d e", "en", "web"), (3, "f", "fr", "books")]
@@ -59,6 +59,24 @@ def test_a_batch_that_fails_midway_leaves_no_trace(spark, ledger, monkeypatch):
     assert_rows(ledger.totals().select("source", "n_tokens"), [("web", 2), ("books", 1)])
 
 
+def test_a_small_batch_reads_few_entries_and_merged_batches_are_remembered(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr("labor_signals.storage.warehouse.MERGE_FANOUT", 2)
+    columns = ("id as doc_id", "'a b' as text", "'en' as lang", "'web' as source")
+    docs, ledger = spark.range(0, 400_000, 1, 2).selectExpr(*columns), TokenLedger(warehouse)
+    ledger.commit("all", docs)
+    ledger.commit("fewer", deletes=docs.where("doc_id < 10"))
+    assert len(warehouse.folders(ledger.table)) == 1 and ledger.batches() == ["all", "fewer"]
+    assert_rows(ledger.totals(), [("web", "en", "words-1", 399_990, 799_980)])
+
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        outdated = ledger._retractions(ledger._count(docs.where("doc_id between 5 and 50")), None)
+        assert len(outdated.collect()) == 41
+    scans = outdated._jdf.queryExecution().executedPlan().collectLeaves()
+    assert 0 < scans.head().metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_odd_rows_have_the_stated_results(spark, warehouse):
     ledger = TokenLedger(warehouse)
     assert ledger.totals().isEmpty() and ledger.commit("nothing")
