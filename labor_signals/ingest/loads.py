@@ -5,6 +5,7 @@ what it cannot use. Stored rows are never revised, so a load can be repeated at
 """
 
 import logging
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -30,6 +31,9 @@ from labor_signals.storage.warehouse import Warehouse
 REJECTS_TABLE = "load_rejects"
 OUTSIDE_PERIOD = "outside_period"
 
+# Loads run side by side, but their common rejects table takes one writer at a time.
+_rejects_lock = threading.Lock()
+
 log = logging.getLogger(__name__)
 
 
@@ -77,7 +81,10 @@ class Load:
 
     def keep_rejects(self, warehouse: Warehouse) -> Written:
         """Add the rejected bodies and records to the rejects table, unless they are there."""
-        return insert_new(warehouse, REJECTS_TABLE, rejected(self.records), ARRIVAL_ORDER)
+        with _rejects_lock:
+            kept = insert_new(warehouse, REJECTS_TABLE, rejected(self.records), ARRIVAL_ORDER)
+            warehouse.merge_appends(REJECTS_TABLE)
+        return kept
 
     @contextmanager
     def decoded_once(self) -> Iterator[None]:

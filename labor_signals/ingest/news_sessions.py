@@ -105,7 +105,7 @@ def refresh_news(
         records = responses.records(first, last).where(F.col("feed").isin(*feeds))
         make_load = loads.searched_articles if feeds == SEARCH_FEEDS else loads.archived_articles
         inserted.append(make_load(records, first, last).insert(warehouse, record_feed=True))
-    warehouse.merge_appends(loads.REJECTS_TABLE)
+    warehouse.merge_appends(HEADLINES.name)
     return Session(windows, opened, earlier, inserted)
 
 
