@@ -90,8 +90,9 @@ def enrich_new(
     ones are null there: nothing is enriched a second time, or written again.
     """
     fresh = enrich(not_yet_in(warehouse, table, source, key))
-    new_columns = warehouse.exists(table) and warehouse.read(table).dtypes != fresh.dtypes
-    added = warehouse.append(table, fresh, note, new_columns)
+    if warehouse.exists(table) and warehouse.read(table).dtypes != fresh.dtypes:
+        return warehouse.evolve(table, fresh, note)
+    added = warehouse.append(table, fresh, note)
     warehouse.merge_appends(table)
     return added
 

@@ -20,7 +20,7 @@ import json
 import math
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from itertools import takewhile
 from typing import Any
 
@@ -37,6 +37,7 @@ Note = dict[str, Any]
 MERGE_FANOUT = 8
 
 _MARKER = "_COMMITTED"
+_COLUMNS = "cols"
 _SETTINGS_TABLE = "warehouse_settings"
 
 
@@ -81,22 +82,23 @@ class Warehouse:
 
     def read_since(self, table: str, version: int) -> DataFrame:
         """The rows written after the table had that `version`, and any rewritten with them."""
-        newer = [path for path in self.folders(table) if _version(path) > version]
+        newer = self.paths(table, version)
         return self._read_folders(table, newer) if newer else self.read(table).limit(0)
 
-    def append(
-        self, table: str, rows: DataFrame, note: Note | None = None, new_columns: bool = False
-    ) -> Written:
-        """Add rows to the table, creating it if need be.
+    def append(self, table: str, rows: DataFrame, note: Note | None = None) -> Written:
+        """Add rows to the table, creating it if need be."""
+        return self._write(table, rows, False, note)
+
+    def evolve(self, table: str, rows: DataFrame, note: Note | None = None) -> Written:
+        """Add rows whose columns become the table's, without rewriting the stored ones.
 
-        With `new_columns` the stored rows are from now on read in the columns of these, without
-        being rewritten. What they lack is null, and what is dropped never comes back.
+        Those are from now on read with nulls for what they lack. What is dropped never comes back.
         """
-        return self._write(table, rows, "cols" if new_columns else "more", note)
+        return self._write(table, rows, _COLUMNS, note)
 
     def replace(self, table: str, rows: DataFrame, note: Note | None = None) -> Written:
         """Make these rows the whole table. Readers see the old rows until the write is complete."""
-        return self._write(table, rows, "full", note)
+        return self._write(table, rows, True, note)
 
     def compact(self, table: str) -> Written:
         """Rewrite a table that many small appends built into evenly sized files."""
@@ -135,16 +137,21 @@ class Warehouse:
             if staged_path is not None:
                 Folder(self.spark, staged_path).move_to(path)
 
+    @contextmanager
     def new_folder(
         self, table: str, replace: bool | Sequence[str] = False, note: Note | None = None
-    ) -> AbstractContextManager[str]:
+    ) -> Iterator[str]:
         """An unused path that becomes part of the table if the block ends without an error.
 
         It can `replace` the whole table, or some `mergeable_folders`.
         """
         if isinstance(replace, bool):
-            return self._new_folder(table, "full" if replace else "more", note)
-        return self._new_folder(table, f"from{_first_version(replace[0])}", note)
+            kind = "full" if replace else "more"
+        else:
+            kind = _COLUMNS if replace == _COLUMNS else f"from{_first_version(replace[0])}"
+        path = f"{self.root}/{table}/{self.version(table) + 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        yield path
+        Folder(self.spark, path).write_file(_MARKER, json.dumps(note or {}).encode())
 
     def folders(self, table: str) -> list[str]:
         """The paths that make up the table now, oldest first."""
@@ -199,14 +206,10 @@ class Warehouse:
         self.append_staged(_SETTINGS_TABLE, None, {"seed_dir": seed_dir})
         return seed_dir
 
-    @contextmanager
-    def _new_folder(self, table: str, kind: str, note: Note | None) -> Iterator[str]:
-        path = f"{self.root}/{table}/{self.version(table) + 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        yield path
-        Folder(self.spark, path).write_file(_MARKER, json.dumps(note or {}).encode())
-
-    def _write(self, table: str, rows: DataFrame, kind: str, note: Note | None) -> Written:
-        with self._new_folder(table, kind, note) as path:
+    def _write(
+        self, table: str, rows: DataFrame, replace: bool | str, note: Note | None
+    ) -> Written:
+        with self.new_folder(table, replace, note) as path:
             written = write_folder(rows, path)
             self._known_schemas[path] = written.schema
         return written
@@ -253,7 +256,7 @@ def _replaces(path: str) -> bool:
 
 
 def _sets_columns(path: str) -> bool:
-    return _name(path).split("-")[1] in ("full", "cols")
+    return _name(path).split("-")[1] in ("full", _COLUMNS)
 
 
 def _first_version(path: str) -> int:
