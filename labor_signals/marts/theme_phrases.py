@@ -27,7 +27,8 @@ def theme_phrases(classified: DataFrame, themes: int = THEMES_PER_MONTH) -> Data
 
     Bursts come first. Otherwise a phrase leads by how much its month uses it, against all months,
     and by how firmly its words belong together. A fragment of a longer phrase counts only where it
-    stands without that. The `stance` is that of over half of the phrase's `article_count` articles.
+    stands without that, and two themes share a telling word only if the month has no others. The
+    `stance` is that of over half of the phrase's `article_count` articles.
     """
     articles = classified.select(
         month_of("published_at").alias("month"),
@@ -41,6 +42,8 @@ def theme_phrases(classified: DataFrame, themes: int = THEMES_PER_MONTH) -> Data
     whole = phrases.where(~first.isin(*JOINING_WORDS) & ~last.isin(*JOINING_WORDS))
     count = F.col("text_count")
     held = [F.when(2 * F.col(stance) > count, stance) for stance in stances]
+    own_words = F.split("phrase", " ")
+    word_pairs = phrases_of(own_words, 2)
     candidate = F.struct(
         (~_is_burst()).alias("is_steady"),
         (is_filler(first) | is_filler(last)).alias("dangles"),
@@ -48,7 +51,8 @@ def theme_phrases(classified: DataFrame, themes: int = THEMES_PER_MONTH) -> Data
         "phrase",
         count.alias("article_count"),
         F.coalesce(*held, F.lit("unrelated")).alias("stance"),
-        phrases_of(F.split("phrase", " "), 2).alias("word_pairs"),
+        word_pairs.alias("word_pairs"),
+        F.concat(word_pairs, F.filter(own_words, lambda word: ~is_filler(word))).alias("subjects"),
     )
     # However many articles a month has, its candidates are at most 400 per word of an average one.
     months = (
@@ -56,7 +60,8 @@ def theme_phrases(classified: DataFrame, themes: int = THEMES_PER_MONTH) -> Data
         .groupBy("month")
         .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
     )
-    chosen = months.select("month", F.inline(_without_overlaps("candidates", themes)))
+    varied = _filled_up(F.slice("candidates", 1, 0), themes, unshared="subjects")
+    chosen = months.select("month", F.inline(_filled_up(varied, themes, unshared="word_pairs")))
     return chosen.select("month", "phrase", "article_count", "stance")
 
 
@@ -72,12 +77,12 @@ def _salience() -> Column:
     return on_its_own * F.log1p(F.col("text_count") / (expected + 0.5)) ** 2 * F.sqrt("cohesion")
 
 
-def _without_overlaps(candidates: str, most: int) -> Column:
-    """The first candidates that share no word pair with an earlier one taken."""
+def _filled_up(chosen: Column, most: int, unshared: str) -> Column:
+    """Add the first `candidates` whose array of that name shares nothing with those before."""
 
     def consider(taken: Column, one: Column) -> Column:
-        overlaps = F.arrays_overlap(F.flatten(taken["word_pairs"]), one["word_pairs"])
+        overlaps = F.arrays_overlap(F.flatten(taken[unshared]), one[unshared])
         fits = (F.size(taken) < most) & ~overlaps
         return F.when(fits, F.array_append(taken, one)).otherwise(taken)
 
-    return F.aggregate(candidates, F.slice(candidates, 1, 0), consider)
+    return F.aggregate("candidates", chosen, consider)

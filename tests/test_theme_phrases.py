@@ -1,13 +1,13 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, starmap
 
 import pytest
 
 from labor_signals.marts import queries
 from labor_signals.marts.inputs import open_inputs
-from labor_signals.marts.theme_phrases import JOINING_WORDS, THEME_PHRASES_TABLE
+from labor_signals.marts.theme_phrases import JOINING_WORDS, THEME_PHRASES_TABLE, theme_phrases
 from labor_signals.operators.phrases import frequent_phrases
 from labor_signals.storage import folders
 from labor_signals.storage.warehouse import Warehouse
@@ -83,6 +83,13 @@ def test_planted_phrases_are_recovered_whole(spark, tmp_path):
     assert_rows(warehouse.read(THEME_PHRASES_TABLE), expected)
 
 
+def test_one_name_does_not_take_every_theme(spark, tmp_path):
+    texts = [f"Acme {what}" for what in ("strike", "review", "summit")] * 5 + ["rate rise"] * 2
+    data_dir = write_data_dir(tmp_path, raw_news_headlines=starmap(headline, enumerate(texts)))
+    themes = theme_phrases(open_inputs(spark, data_dir).classified(), themes=2)
+    assert_rows(themes.select("phrase"), [("acme review",), ("rate rise",)])
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1_000])
 def test_growing_by_levels_finds_every_frequent_phrase(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(folders, "BROADCAST_MAX_ROWS", broadcast_rows)
