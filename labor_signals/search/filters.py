@@ -34,6 +34,20 @@ def filter_attributes() -> list[Column | str]:
     return ["category", "published_at", is_from_forum().alias("is_forum")]
 
 
+def within_reach(requests: DataFrame) -> Column:
+    """The days and categories that any of the requests admits, as a filter on the articles."""
+    asked = with_filters(requests).withColumn("category", F.explode_outer("categories"))
+    first, last, any_will_do, categories = asked.agg(
+        F.min("date_from").cast("string"),
+        F.max("date_to").cast("string"),
+        F.bool_or(F.isnull("categories")),
+        F.collect_set("category"),
+    ).first()
+    start, stop = F.to_date(F.lit(first)), F.date_add(F.to_date(F.lit(last)), 1)
+    in_days = (F.col("published_at") >= start) & (F.col("published_at") < stop)
+    return in_days if any_will_do else in_days & F.col("category").isin(categories)
+
+
 def is_eligible() -> Column:
     """Whether the article in a joined row passes the filters of the request in that row."""
     return F.expr(

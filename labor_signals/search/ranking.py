@@ -16,7 +16,12 @@ from labor_signals.models.scorers import KEYWORDS, Scorer
 from labor_signals.operators.neighbours import Ranking, exact_neighbours
 from labor_signals.operators.ranking import by_score, top_k_per_group
 from labor_signals.search.bm25 import PRUNE_ABOVE, best_matches
-from labor_signals.search.filters import eligible_pairs, filter_attributes, with_filters
+from labor_signals.search.filters import (
+    eligible_pairs,
+    filter_attributes,
+    with_filters,
+    within_reach,
+)
 from labor_signals.search.index import IndexTables
 from labor_signals.storage.folders import BROADCAST_MAX_ROWS
 
@@ -54,7 +59,8 @@ def semantic_hits(
     A `scorer` other than the one that embedded the articles is refused.
     """
     queries = embedded_requests(requests, embedded, scorer)
-    corpus = embedded.select("article_id", *filter_attributes(), "embedding")
+    reachable = embedded.where(within_reach(requests))
+    corpus = reachable.select("article_id", *filter_attributes(), "embedding")
     hits = exact_neighbours(queries, corpus, Ranking("request_id", "article_id", k, eligible_pairs))
     return _described(hits.select(*_HIT, "score"), requests, k, embedded, columns)
 

@@ -27,6 +27,7 @@ from tests.support import (
     plan_of,
     rows_of,
     settings,
+    table_frame,
     words_in,
     write_data_dir,
 )
@@ -219,6 +220,15 @@ def test_stored_vectors_refuse_another_model(spark, tiny_dir, own_model):
         queries.semantic_search(spark, tiny_dir, warehouse, impostor)
 
 
+def test_the_requests_days_and_categories_reach_the_scan_of_the_vectors(spark, own_model):
+    asked = [{"query_text": "jobs", "categories": ["policy"], "date_from": date(2025, 2, 1)}]
+    articles = SearchIndex(own_model[0]).read().articles
+    requests = table_frame(spark, SEARCH_REQUESTS, asked)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        plan = plan_of(ranking.semantic_hits(articles, requests, VectorScorer(WordCountModel)))
+    assert "GreaterThanOrEqual(published_at,2025-02-01" in plan and "(category,policy)" in plan
+
+
 def test_vectors_are_scored_without_their_texts(spark, tiny_dir, own_model):
     scorer = VectorScorer(WordCountModel)
     hits = queries.semantic_search(spark, tiny_dir, own_model[0], scorer, columns=())
