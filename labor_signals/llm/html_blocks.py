@@ -71,7 +71,8 @@ class Path:
     """The block elements from the root down. Steps differ by tag, class words and markings.
 
     `furniture` is set by a tag or role, or by being hidden, and `suspect` by weaker signs. A path
-    is `declared` if the page calls it its article or main part.
+    is `declared` if the page calls it its article or main part. Nothing says that two `unnamed`
+    boxes, without class or id, serve the same purpose, so each is a step of its own.
     """
 
     tag: str
@@ -80,6 +81,7 @@ class Path:
     suspect: bool = False
     declared: bool = False
     in_article: bool = False
+    unnamed: bool = False
 
 
 @dataclass(eq=False, slots=True)
@@ -221,11 +223,11 @@ class _Reader:
         self._pieces, self._linked = [], 0
 
     def _path(self, parent: Path, tag: str, words: frozenset[str], marks: tuple[bool, ...]) -> Path:
-        step = (parent, tag, words, marks)
-        if step not in self._steps:
+        step, unnamed = (parent, tag, words, marks), tag in ("div", "td") and not words
+        if unnamed or step not in self._steps:
             furniture, suspect, declared = marks
             within = (declared or parent.declared, tag == "article" or parent.in_article)
-            self._steps[step] = Path(tag, parent, furniture, suspect, *within)
+            self._steps[step] = Path(tag, parent, furniture, suspect, *within, unnamed)
             self._page.paths.append(self._steps[step])
         return self._steps[step]
 

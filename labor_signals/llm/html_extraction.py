@@ -110,6 +110,7 @@ def _totals(page: Page) -> dict[Path, _Total]:
         wraps = container.blocks == 1 and container.parent is not None
         holder[container] = holder[container.parent] if wraps else container
 
+    unnamed_in = {one: at for one, at in holder.items() if one.path.unnamed and one is not at}
     furniture, totals = _furniture(page), {}
     blocks = [block for block in page.blocks if block.path not in furniture]
     around = [None, *(block.container for block in blocks), None]
@@ -120,7 +121,8 @@ def _totals(page: Page) -> dict[Path, _Total]:
         total.plain += len(block.text) * (1 - block.link_share)
         total.marks += len(_PUNCTUATION.findall(block.text)) * (1 - block.link_share)
         container = holder[block.container]
-        if container in total.containers or before is container is after:
+        paired = block.container in unnamed_in and container in map(unnamed_in.get, (before, after))
+        if paired or container in total.containers or before is container is after:
             total.centre = container.path
         total.containers.add(container)
     return totals

@@ -13,7 +13,7 @@ from labor_signals.llm.html_extraction import extract_main_text, main_text
 from tests.llm.support import CLASHING, prose, stored, with_clashes
 from tests.support import assert_rows, frame, plan_of
 
-# The same parts in five kinds of markup. The last three name nothing, so only the ratios can tell.
+# The same parts in several kinds of markup. After the first two, only the ratios tell them apart.
 LAYOUTS = {
     "semantic": """<header><h1>{site}</h1><p>{notice}</p></header><nav><ul>{menu}</ul></nav>
         <main><article><header><h1>{title}</h1></header>{body}<footer>{legal}</footer></article>
@@ -31,6 +31,7 @@ LAYOUTS = {
         <td><h1>{title}</h1>{body}<tr><td class=b>{legal}</table>""",
     "bare": "<div><ul>{menu}</ul></div><h1>{title}</h1>{body}<div class=z>{legal}</div>",
 }
+LAYOUTS |= {f"unnamed {name}": re.sub(" class=.", "", LAYOUTS[name]) for name in list(LAYOUTS)[2:]}
 
 
 def sentences(rng: random.Random, count: int) -> str:
@@ -86,6 +87,7 @@ def test_the_query_gives_what_the_stored_pages_have_in_their_article(spark, smal
         ('<title>t</title><script>"</p>"</script><p title="a>b">x<!-- <p>no --></p>', "x"),
         ("<p>a <a href=x>link</a> stays<span hidden>no</span><svg><text>no</svg>", "a link stays"),
         ("<div><p>one</p></div><div><p>two</p></div><div style='display: none'>no", "one\n\ntwo"),
+        ("<div>Long, longer, longest.</div><div>Short</div>", "Long, longer, longest.\n\nShort"),
         ("<nav><a href=/>Home</a><main><p>After an open menu.</main>", "After an open menu."),
         ("<div class=ad>Buy now, today, and save!</div><article><p>Hi</article>", "Hi"),
         ("<nav>Home</nav><footer>All rights reserved.</footer>", ""),
