@@ -88,12 +88,13 @@ def refresh_news(
 ) -> Session:
     """Load the trailing days of a run date, or a first through a last day, of all three feeds.
 
-    The headlines end up as if every response had been decoded again. A response counts as seen only
-    once its records and rejects are stored, so after a stop the session is simply run again.
+    The headlines end up as if all the `payloads` had been decoded again. A response counts as seen
+    only once its records and rejects are stored, so after a stop the session is simply run again.
     """
     windows, responses = windows_of(days), DecodedResponses(warehouse)
-    if warehouse.exists(RESPONSES_TABLE) and warehouse.exists(HEADLINES.name):
-        # A single session is quicker without an index of the ids. This one is not the first.
+    is_first = not warehouse.exists(RESPONSES_TABLE)
+    if not is_first and warehouse.exists(HEADLINES.name):
+        # A single session is quicker without an index of the ids.
         key = warehouse.read(HEADLINES.name).select(*HEADLINES.key).schema
         if not (ids := KeyIndex(warehouse, HEADLINES.name, key)).exists():
             ids.update()
@@ -103,6 +104,9 @@ def refresh_news(
     inserted = []
     for feeds, (first, last) in windows.items():
         records = responses.records(first, last).where(F.col("feed").isin(*feeds))
+        if not is_first:
+            given = payloads.where(F.col("feed").isin(*feeds))
+            records = records.join(given.select("payload_id"), "payload_id", "left_semi")
         make_load = loads.searched_articles if feeds == SEARCH_FEEDS else loads.archived_articles
         inserted.append(make_load(records, first, last).insert(warehouse, record_feed=True))
     warehouse.merge_appends(HEADLINES.name)

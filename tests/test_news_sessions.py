@@ -53,7 +53,7 @@ def test_a_body_is_opened_once_and_old_days_still_load(spark, warehouse, monkeyp
     late = [*swapped, archived(0, "late", e="20240107"), archived(6, "late", a="20240106")]
     assert refresh(spark, warehouse, late, date(2024, 3, 22)) == (2, 2, 2, 1)
     assert refresh(spark, warehouse, late, (date(2024, 1, 1), date(2024, 1, 31))) == (0, 3, 3, 2)
-    assert refresh(spark, warehouse, [], date(2027, 1, 2))[-1] == 1
+    assert [refresh(spark, warehouse, seen, date(2027, 1, 2))[-1] for seen in ([], late)] == [0, 1]
 
     stored = dict(rows_of(warehouse.read(HEADLINES.name), "url", "title"))
     assert stored == {**dict.fromkeys(["a", "b", "d", "future"], "first"), "e": "late"}
