@@ -4,7 +4,10 @@ Operators shuffle a document's `doc_id` and `version` rather than its text. The
 of the content, so rows that share an id by mistake never get each other's results.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labor_signals.llm.texts import WORD
@@ -24,6 +27,26 @@ DOCUMENTS = Table(
 )
 KEY = ["doc_id", "version"]
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a step's shuffle files as soon as its result is stored.
+
+    It would otherwise wait for a garbage collection. An operator that has to shuffle the texts of a
+    large corpus twice then needs the disk of its largest step, and not that of all its steps.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
 
 def version(*also: str) -> Column:
     """A hash of the text and of the columns named."""

@@ -27,7 +27,7 @@ from labor_signals.llm.arrays import (
     run_starts,
     true_runs,
 )
-from labor_signals.llm.documents import KEY, unpack, version, with_findings
+from labor_signals.llm.documents import KEY, shuffles_released, unpack, version, with_findings
 from labor_signals.llm.suffix_trees import Subtrees, label_widths, suffix_labels, window_anchors
 from labor_signals.llm.texts import (
     SPACE,
@@ -56,9 +56,10 @@ def remove_repeated_passages(
     A word goes with the white space after it, and the rest keeps its layout. Every row and column
     stays; columns named like the two counts are replaced. A null text stays null and has no words.
     """
-    repeats = maximal_repeats(docs, window, group_suffixes).groupBy(*KEY)
     spans = F.collect_list(F.struct("start", "stop")).alias("spans")
-    rows = with_findings(docs, materialize(repeats.agg(spans), "repeats"))
+    with shuffles_released(docs.sparkSession):
+        repeats = maximal_repeats(docs, window, group_suffixes).groupBy(*KEY)
+        rows = with_findings(docs, materialize(repeats.agg(spans), "repeats"))
     cut = F.arrow_udf(_cut_spans, _CUT_TYPE).asNondeterministic()
     rows = rows.withColumn("cut", cut("doc.text", "spans"))
     return unpack(rows, **{name: F.col("cut")[name] for name in ("text", "n_words", "n_removed")})
