@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.functions.arrays import computed_once
-from labor_signals.llm.documents import KEY, unpack, version, with_findings
+from labor_signals.llm.documents import KEY, shuffles_released, unpack, version, with_findings
 from labor_signals.llm.texts import WORD
 from labor_signals.operators.joins import join_lookup
 from labor_signals.storage.folders import Written, materialize
@@ -36,8 +36,9 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFr
     Every row and column stays; columns named like the two counts are replaced. A null text stays
     null and has no lines, and a text that loses all its lines becomes empty.
     """
-    removed = repeated_lines(docs, max_edits).groupBy(*KEY)
-    removed = materialize(removed.agg(F.collect_set("number").alias("removed")), "removed-lines")
+    with shuffles_released(docs.sparkSession):
+        places = repeated_lines(docs, max_edits).groupBy(*KEY)
+        removed = materialize(places.agg(F.collect_set("number").alias("removed")), "removed-lines")
     split = computed_once(F.split("doc.text", "\n"))
     rows, lines = with_findings(docs, removed).withColumn("lines", split), F.col("lines")
     numbers = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed")
