@@ -53,7 +53,7 @@ _MODEL = pa.schema(
 )
 # The best of some languages for a text, with its `costs` in bits and the share of the text that
 # `fits` it, block by block; and the `least` that any of them needs for each block.
-_VERDICT = """struct<
+_CHOICE = """struct<
     best: struct<bits: double, lang: string, costs: array<double>, fits: array<double>>,
     least: array<double>>"""
 
@@ -103,10 +103,10 @@ def identify_languages(
     ends = grouped.groupBy("group").agg(F.min("lang"), F.max("lang")).collect()
     groups = [F.col("lang").between(first, last) for _, first, last in ends] or [F.lit(False)]
 
-    first, *others = (_verdict(languages.read().where(group)) for group in groups)
+    first, *others = (_choice(languages.read().where(group)) for group in groups)
     rows = docs.select(F.struct("*").alias("doc")).withColumn("new", first).select("doc", "new.*")
-    for verdict in others:
-        both = materialize(rows, "identified").read().withColumn("new", verdict)
+    for choice in others:
+        both = materialize(rows, "identified").read().withColumn("new", choice)
         least = F.zip_with("least", "new.least", lambda one, other: F.least(one, other))
         rows = both.select("doc", F.least("best", "new.best").alias("best"), least.alias("least"))
     chances = F.zip_with("least", "best.costs", lambda least, cost: F.pow(2, least - cost))
@@ -168,8 +168,8 @@ def _yardsticks(reference: str, parser: CrossParser) -> tuple[float, float]:
     return own_rate, max(random_rate, _LEAST_CONTRAST * own_rate)
 
 
-def _verdict(languages: DataFrame) -> Column:
-    """The `_VERDICT` of these languages on the text of a `doc`."""
+def _choice(languages: DataFrame) -> Column:
+    """The `_CHOICE` of these languages on the text of a `doc`."""
     shared = languages.sparkSession.sparkContext.broadcast(languages.toArrow().sort_by("lang"))
 
     def prepare() -> partial:
@@ -177,7 +177,7 @@ def _verdict(languages: DataFrame) -> Column:
         parsers = [CrossParser.of(one.reshape(-1, 3)) for one in edges]
         return partial(_identify, shared.value, parsers)
 
-    return map_texts("doc.text", prepare, _VERDICT)
+    return map_texts("doc.text", prepare, _CHOICE)
 
 
 def _identify(languages: pa.Table, parsers: list[CrossParser], texts: pa.Array) -> pa.Array:
