@@ -39,7 +39,7 @@ from labor_signals.llm.texts import (
     translation,
 )
 from labor_signals.operators.joins import join_lookup
-from labor_signals.storage.folders import materialize
+from labor_signals.storage.folders import BROADCAST_MAX_ROWS, materialize
 
 WINDOW_WORDS = 50
 GROUP_SUFFIXES = 400_000
@@ -113,7 +113,11 @@ def split_by_prefix(
         if crowded.count == 0:
             return rows, None
         kept = F.when(F.isnull("count"), F.col("prefix"))
-        rows = join_lookup(rows, crowded, "prefix", spread_by="doc_id", how="left")
+        # The shortest prefixes are so few that no corpus makes them too many to broadcast.
+        if 256**width <= BROADCAST_MAX_ROWS:
+            rows = rows.join(F.broadcast(crowded.read()), "prefix", "left")
+        else:
+            rows = join_lookup(rows, crowded, "prefix", spread_by="doc_id", how="left")
         rows = rows.withColumn("prefix", kept.otherwise(F.substring("label", 1, longer)))
         rows = rows.drop("count")
     return rows.where(F.length("prefix") > 0), rows.where(F.length("prefix") == 0)
