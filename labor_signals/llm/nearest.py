@@ -11,7 +11,8 @@ Whatever is crowded is cut into shards, so a task always holds a bounded number
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import ceil, log2
+from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labor_signals.llm.arrays import bounded_slices, expand_ranges, run_starts
+from labor_signals.llm.hash_tuning import Workload, cheapest_hashes
 from labor_signals.llm.stable_hashes import EXACT, StableHashes
 from labor_signals.llm.vectors import by_length, has_direction, unit_vectors
 from labor_signals.operators.matrices import list_column
@@ -27,23 +29,25 @@ from labor_signals.storage.folders import Written, materialize
 
 _HITS = "query_id long, vec_id long, score double"
 _KEYS_AT_ONCE = 2**18
+_PAIRS_AT_ONCE = 2**20
+# Far more than two ways of summing up one cosine can differ by.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class Tuning:
     """How the index is fitted.
 
-    The exact neighbours of at most `sample_queries` queries, drawn by hash, show how deep a search
-    must go. The index gets the finest buckets, down to about `bucket_rows` vectors, with which
-    `max_probes` per table find the share `recall` of them, and then the fewest probes that do. If
-    even the coarsest buckets fall short, it gets more `tables`. `shard_rows` bounds a task's memory
-    and does not change the result.
+    The exact neighbours of at most `sample_queries` queries, and as many arbitrary vectors, all
+    drawn by hash, show how near and how far vectors lie. Slot width, hashes, up to so many `tables`
+    and up to `max_probes` in each are then chosen together, to find the share `recall` of the
+    neighbours among the fewest candidates. Only if that falls short does the index get more tables.
+    `shard_rows` bounds a task's memory and does not change the result.
     """
 
     recall: float = 0.96
-    tables: int = 12
+    tables: int = 64
     max_probes: int = 64
-    bucket_rows: int = 16
     sample_queries: int = 256
     shard_rows: int = 32_768
     seed: int = 0
@@ -90,19 +94,34 @@ def fit_hashes(corpus: Written, asked: Written, k: int, tuning: Tuning) -> tuple
     pairs = corpus.read().join(truth.join_side(), "vec_id").select("query", "embedding").toArrow()
     queries, neighbours = (column.combine_chunks() for column in pairs.columns)
     groups = [(points, unit_vectors(neighbours.filter(own))) for own, points in by_length(queries)]
-
-    finest = ceil(log2(max(corpus.count / tuning.bucket_rows, 2)))
-    hashes = StableHashes(tuning.tables, finest, seed=tuning.seed)
-    while groups:
-        depths = np.concatenate([_depths(hashes, *group, tuning.max_probes) for group in groups])
+    if not groups:
+        return StableHashes(1, 1, seed=tuning.seed), 1
+
+    near = np.concatenate([np.linalg.norm(points - found, axis=1) for points, found in groups])
+    work = Workload(corpus.count, asked.count, near, _distances_to_any(corpus, queries, tuning))
+    tables, most = tuning.tables, tuning.max_probes
+    while (hashes := cheapest_hashes(work, tuning.recall, tables, most, tuning.seed)) is None:
+        tables *= 2
+    # The prediction holds for projections in general, so those drawn are tried on the sample.
+    while True:
+        depths = np.concatenate([_depths(hashes, *group, most) for group in groups])
         needed = int(np.quantile(depths, tuning.recall, method="higher"))
-        if needed <= tuning.max_probes:
+        if needed <= most:
             return hashes, needed
-        if hashes.hashes > 1:
-            hashes = replace(hashes, hashes=hashes.hashes - 1)
-        else:
-            hashes = replace(hashes, tables=2 * hashes.tables, hashes=finest)
-    return hashes, 1
+        hashes = replace(hashes, tables=ceil(1.25 * hashes.tables))
+
+
+def _distances_to_any(corpus: Written, queries: pa.Array, tuning: Tuning) -> np.ndarray:
+    """From the queries to a sample of the vectors; that of a right angle if none is comparable."""
+    lot = F.xxhash64(F.lit(tuning.seed), "vec_id", "embedding")
+    sample = bounded_sample(corpus.read(), corpus.count, tuning.sample_queries, lot).toArrow()
+    cosines = [
+        (points @ others.T).ravel()
+        for _, others in by_length(sample["embedding"].combine_chunks())
+        for _, points in by_length(queries)
+        if points.shape[1] == others.shape[1]
+    ]
+    return np.sqrt(np.maximum(2 - 2 * np.concatenate(cosines or [[0]]), 0))
 
 
 def _prepare(vectors: DataFrame, queries: DataFrame, k: int) -> tuple[Written, Written]:
@@ -127,8 +146,9 @@ def _depths(
     """For each query, the probes per table after which it meets its target; `most` + 1 if never."""
     met = np.zeros((len(queries), most + 1), bool)
     met[:, most] = True
+    distinct, owners = np.unique(queries, axis=0, return_inverse=True)
     for table in range(hashes.tables):
-        keys = hashes.probes(queries, table, most)
+        keys = hashes.probes(distinct, table, most)[owners]
         met[:, : keys.shape[1]] |= keys == hashes.buckets(targets, table)[:, None]
     return met.argmax(axis=1) + 1
 
@@ -226,26 +246,53 @@ def _rerank(
         keys = np.stack(list(_keys_in_task(entries, "embedding", hashes, 1)))
         order = np.argsort(keys, axis=None)
         keys, owners = keys.ravel()[order], order // keys.shape[1]
-        asking = visits["query_id"].to_numpy(), unit_vectors(visits["query"])
-        for query_id, query, probed in zip(*asking, _keys_in_task(visits, "query", hashes, probes)):
-            found = expand_ranges(keys.searchsorted(probed), keys.searchsorted(probed, "right"))
-            is_candidate = np.zeros(len(ids), bool)
-            is_candidate[owners[found]] = True
-            rows = np.flatnonzero(is_candidate)
-            rows = rows[ids[rows] != query_id]
-            # Unlike a matrix product, this rounds a pair alike wherever it is scored.
-            best, scores = _best(ids[rows], np.einsum("ij,j->i", vectors[rows], query), k)
-            hits.append((np.full(len(best), query_id), best, scores))
+        query_ids, queries = visits["query_id"].to_numpy(), unit_vectors(visits["query"])
+        heads = run_starts(keys)
+        buckets = keys[heads], np.append(heads, len(keys)), owners
+        per_visit = len(ids) + hashes.tables * probes
+        probed = _keys_in_task(visits, "query", hashes, probes)
+        for part in bounded_slices(np.full(len(visits), per_visit), _PAIRS_AT_ONCE):
+            met = _candidates(*buckets, list(islice(probed, part.stop - part.start)), len(ids))
+            met &= query_ids[part, None] != ids
+            asking, best, scores = _best(queries[part], ids, vectors, met, k)
+            hits.append((query_ids[part][asking], best, scores))
     return pa.table(list(map(np.concatenate, zip(*hits))), ["query_id", "vec_id", "score"])
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of ascending ids, which may repeat, the `k` with the highest scores, and those scores."""
+def _candidates(
+    keys: np.ndarray, offsets: np.ndarray, members: np.ndarray, probed: list[np.ndarray], size: int
+) -> np.ndarray:
+    """By query and vector, whether any bucket that the query has `probed` holds the vector."""
+    wanted = np.concatenate(probed)
+    asking = np.repeat(np.arange(len(probed)), list(map(len, probed)))
+    at = np.minimum(keys.searchsorted(wanted), len(keys) - 1)
+    exists = keys[at] == wanted
+    asking, starts, stops = asking[exists], offsets[at[exists]], offsets[at[exists] + 1]
+    met = np.zeros((len(probed), size), bool)
+    for part in bounded_slices(stops - starts, _PAIRS_AT_ONCE):
+        held = members[expand_ranges(starts[part], stops[part])]
+        met[np.repeat(asking[part], stops[part] - starts[part]), held] = True
+    return met
+
+
+def _best(
+    queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, met: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The query, id and score of each query's `k` best candidates. Ids ascend and may repeat."""
+    rows = np.flatnonzero(met.any(axis=0))
+    ids, vectors, met = ids[rows], vectors[rows], met[:, rows]
     heads = run_starts(ids)
-    if len(heads) < len(ids):
-        ids, scores = ids[heads], np.maximum.reduceat(scores, heads)
-    if len(ids) > k:
-        good = scores >= np.partition(scores, -k)[-k]
-        ids, scores = ids[good], scores[good]
-    best = np.argsort(-scores, kind="stable")[:k]
-    return ids[best], scores[best]
+    if len(heads) > k:
+        rough = np.where(met, queries @ vectors.T, -np.inf)
+        by_id = np.maximum.reduceat(rough, heads, axis=1) if len(heads) < len(ids) else rough
+        met = met & (rough >= np.partition(by_id, -k, axis=1)[:, [-k]] - _ROUNDING)
+    asking, rows = np.nonzero(met)
+    # Unlike a matrix product, this rounds a pair alike wherever it is scored.
+    scores = np.empty(len(rows))
+    for part in bounded_slices(np.full(len(rows), queries.shape[1]), _PAIRS_AT_ONCE):
+        scores[part] = np.einsum("ij,ij->i", queries[asking[part]], vectors[rows[part]])
+    heads = run_starts(asking, ids[rows])
+    asking, ids, scores = asking[heads], ids[rows[heads]], np.maximum.reduceat(scores, heads)
+    order = np.lexsort((-scores, asking))
+    best = order[np.arange(len(order)) - asking.searchsorted(asking) < k]
+    return asking[best], ids[best], scores[best]

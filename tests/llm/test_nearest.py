@@ -72,6 +72,22 @@ def test_a_recall_out_of_reach_adds_tables_and_still_prunes(spark):
     assert np.mean(nearest._depths(hashes, units, rng.permutation(units), probes) <= probes) < 0.4
 
 
+@pytest.mark.parametrize(("cluster_rows", "most"), [(1, 0.55), (20, 0.03)])
+def test_the_fitted_index_reranks_a_bounded_share_of_the_vectors(spark, cluster_rows, most):
+    rng = np.random.default_rng(1)
+    centres = np.repeat(rng.normal(size=(6_000 // cluster_rows, 64)), cluster_rows, axis=0)
+    points = centres + rng.normal(0, 0.4, centres.shape)
+    rows = [(at, point.tolist(), 0) for at, point in enumerate(points)]
+    vectors = embeddings(spark, rows)
+    asked, tuning = vectors.where("vec_id % 20 = 0"), Tuning(sample_queries=100)
+    hashes, probes = nearest.fit_hashes(*nearest._prepare(vectors, asked, 5), 5, tuning)
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    pairs = np.repeat(units[::60], 60, axis=0), rng.permutation(units)
+    assert np.mean(nearest._depths(hashes, *pairs, probes) <= probes) < most
+    found = nearest_neighbours(vectors, asked, 5, tuning).collect()
+    assert recall_of(found, rows, range(0, 6_000, 20)) >= 0.9
+
+
 def test_rows_are_routed_only_when_both_sides_fill_many_shards():
     layout = {"tables": 12, "probes": 32, "shard_rows": 32_768}
     assert not nearest.routing_pays(10**6, 20_000, **layout)
