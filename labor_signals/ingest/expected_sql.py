@@ -400,3 +400,31 @@ SELECT run, feed, count(*) FILTER (first_run = run) AS new_bodies,
        count(*) FILTER (first_run < run) - overlapping_bodies AS skipped_bodies,
        (SELECT count(*) FROM winners AS w WHERE w.run = runs.run AND w.feed = runs.feed) AS inserted
 FROM runs LEFT JOIN bodies USING (feed) GROUP BY runs.run, runs.feed"""
+
+_LOADED_SO_FAR = f"""
+SELECT table_name, added, (SELECT count(DISTINCT (payload_id, fetched_at)) FROM feed_payloads
+                           WHERE list_contains(feeds, feed)) AS given
+FROM (VALUES
+    ('raw_bls_jolts', ['jolts'],
+     (SELECT count(*) FROM ({NEW_PERIOD_OBSERVATIONS}) WHERE feed = 'jolts')),
+    ('raw_bls_cps', ['cps'], (SELECT count(*) FROM ({NEW_PERIOD_OBSERVATIONS}) WHERE feed = 'cps')),
+    ('raw_fred_series', ['fred'], (SELECT count(*) FROM ({NEW_DATED_OBSERVATIONS}))),
+    ('raw_stock_prices', ['prices'], (SELECT count(*) FROM ({NEW_CLOSES}))),
+    ('raw_layoffs', ['layoffs'], (SELECT count(*) FROM ({NEW_LAYOFF_EVENTS}))),
+    ('raw_job_postings', ['postings_total', 'postings_sector'],
+     (SELECT count(*) FROM ({NEW_POSTINGS}))),
+    ('raw_prediction_markets', ['markets'], (SELECT count(*) FROM ({NEW_MARKET_SNAPSHOTS})))
+) AS sources(table_name, feeds, added)"""
+
+
+def _loaded_through(day: str) -> str:
+    landed = f"(FROM feed_payloads WHERE fetched_at::DATE <= '{day}')"
+    totals = _LOADED_SO_FAR.replace("feed_payloads", landed)
+    return f"SELECT DATE '{day}' AS run_date, * FROM ({totals})"
+
+
+FEED_SESSION_COUNTS = f"""
+SELECT run_date, table_name, given - lag(given, 1, 0) OVER runs AS opened,
+       lag(given, 1, 0) OVER runs AS skipped, added - lag(added, 1, 0) OVER runs AS inserted
+FROM ({_loaded_through("2026-06-15")} UNION ALL {_loaded_through("2026-06-30")})
+WINDOW runs AS (PARTITION BY table_name ORDER BY run_date)"""

@@ -16,6 +16,7 @@ from labor_signals.functions.dates import within_days
 from labor_signals.ingest import audit, loads
 from labor_signals.ingest.backfill import NewsBackfill, request_windows
 from labor_signals.ingest.news_sessions import refresh_news
+from labor_signals.ingest.receipts import SOURCES, load_unseen
 from labor_signals.ingest.revisions import revised_figures
 from labor_signals.operators.incremental import insert_new
 from labor_signals.operators.reshape import conform, union_all, union_labelled
@@ -30,6 +31,7 @@ NEWS_SESSIONS = (
     date(2026, 6, 30),
     (date(2026, 1, 1), date(2026, 6, 21)),
 )
+FEED_SESSIONS = (date(2026, 6, 15), ANALYSIS_END)
 
 
 def ingest_bls_series(
@@ -120,6 +122,26 @@ def refresh_recent_news(
     return inserted.select("article_id", "feed", "source_name", "published_at", "full_text")
 
 
+def feed_refresh_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_dates: Sequence[date] = FEED_SESSIONS,
+) -> DataFrame:
+    """Load all feeds but the news run after run, and count the responses opened and skipped.
+
+    Each run is given everything fetched through its date. It opens only what is new to it.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark, data_dir)
+    payloads, reports = read_table(spark, data_dir, PAYLOADS), []
+    for day in run_dates:
+        landed = payloads.where(within_days("fetched_at", None, day))
+        runs = (partial(load_unseen, warehouse, source, landed) for source in SOURCES)
+        report = union_all(delivery.report() for delivery in run_together(spark, *runs))
+        reports.append(report.select(F.lit(day).alias("run_date"), "*"))
+    return union_all(reports)
+
+
 def news_refresh_sessions(
     spark: SparkSession,
     data_dir: str,

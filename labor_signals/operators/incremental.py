@@ -35,17 +35,18 @@ def unseen_rows(
     key = list(key)
     known = stored.select(key)
     if not stored_is_large:
-        return _match_keys(rows, known.distinct(), "left_anti")
+        return match_keys(rows, known.distinct(), "left_anti")
     wanted = materialize(rows.select(key), "wanted-keys")
     if wanted.is_small():
         near = index.keys_to_check(wanted) if index else known
-        seen = _match_keys(near, F.broadcast(wanted.read()), "left_semi").distinct()
-        return _match_keys(rows, F.broadcast(seen), "left_anti")
-    missing = materialize(_match_keys(wanted.read(), known.distinct(), "left_anti"), "missing-keys")
-    return _match_keys(rows, missing.join_side(), "left_semi")
+        seen = match_keys(near, F.broadcast(wanted.read()), "left_semi").distinct()
+        return match_keys(rows, F.broadcast(seen), "left_anti")
+    missing = materialize(match_keys(wanted.read(), known.distinct(), "left_anti"), "missing-keys")
+    return match_keys(rows, missing.join_side(), "left_semi")
 
 
-def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of `keys`, in which null equals null."""
     same = [F.expr(f"own.`{name}` <=> other.`{name}`") for name in keys.columns]
     return rows.alias("own").join(keys.alias("other"), same, how)
 

@@ -1,10 +1,11 @@
 """The refresh jobs, one for each cadence at which the sources publish.
 
 Every write is atomic and every step skips what is already stored, so after a stop a job is simply
-run again. In a `strict` run a failed data check ends the job before any mart changes.
+run again. The routine jobs open only the responses that are new to the warehouse. In a `strict` run
+a failed data check ends the job before any mart changes.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.concurrency import Step, run_steps, run_together
-from labor_signals.ingest import loads
+from labor_signals.ingest import loads, receipts
 from labor_signals.ingest.news_sessions import refresh_news
 from labor_signals.marts import staging
 from labor_signals.marts.build import (
@@ -45,24 +46,21 @@ class Refresh:
     def daily(self, payloads: DataFrame, run_date: date) -> None:
         """Load prices, layoffs, recent news and odds; refresh the daily marts and the index."""
         self._load(
-            payloads,
-            [loads.stock_prices, loads.layoffs, loads.prediction_markets],
+            dict.fromkeys([receipts.PRICES, receipts.LAYOFFS, receipts.MARKETS], payloads),
             partial(refresh_news, self.warehouse, payloads, run_date),
         )
         self.publish("daily", index=True)
 
     def weekly(self, payloads: DataFrame) -> dict[str, Written]:
         """Load jobless claims and the postings indexes; return the rows added to each table."""
-
-        def jobless_claims(landed: DataFrame) -> loads.Load:
-            return loads.economic_series(landed.where(F.col("request_key") == JOBLESS_CLAIMS))
-
-        claims, postings = self._load(payloads, [jobless_claims, loads.job_postings])
+        of_claims = payloads.where(F.col("request_key") == JOBLESS_CLAIMS)
+        claims, postings = self._load({receipts.ECONOMY: of_claims, receipts.POSTINGS: payloads})
         return {tables.FRED.name: claims, tables.POSTINGS.name: postings}
 
     def monthly(self, payloads: DataFrame) -> None:
         """Load the economic releases; regenerate the themes and digests, and all that they read."""
-        self._load(payloads, [loads.turnover_series, loads.household_series, loads.economic_series])
+        releases = [receipts.TURNOVER, receipts.HOUSEHOLDS, receipts.ECONOMY]
+        self._load(dict.fromkeys(releases, payloads))
         self.publish("monthly")
 
     def full(self, payloads: DataFrame, run_date: date) -> None:
@@ -73,9 +71,7 @@ class Refresh:
             loads.fresh_news(payloads).run(self.warehouse)
 
         self.warehouse.create_raw_tables()
-        series = [loads.turnover_series, loads.household_series, loads.economic_series]
-        others = [loads.stock_prices, loads.layoffs, loads.job_postings, loads.prediction_markets]
-        self._load(payloads, [*series, *others], all_news)
+        self._load(dict.fromkeys(receipts.SOURCES, payloads), all_news, reopen=True)
         self.publish(index=True)
 
     def catch_up(self, payloads: DataFrame, first: date, last: date) -> list[Written]:
@@ -113,16 +109,16 @@ class Refresh:
 
     def _load(
         self,
-        payloads: DataFrame,
-        feeds: Iterable[Callable[[DataFrame], loads.Load]],
+        landed: Mapping[receipts.Source, DataFrame],
         *more: Callable[[], object],
+        reopen: bool = False,
     ) -> list:
         """Run loads side by side; each must write to a table of its own."""
 
-        def run(make_load: Callable[[DataFrame], loads.Load]) -> Written:
-            return make_load(payloads).run(self.warehouse)
+        def run(source: receipts.Source) -> Written:
+            return receipts.load_unseen(self.warehouse, source, landed[source], reopen).inserted
 
-        return run_together(self.warehouse.spark, *(partial(run, feed) for feed in feeds), *more)
+        return run_together(self.warehouse.spark, *(partial(run, one) for one in landed), *more)
 
     def _replace_search_index(self) -> None:
         SearchIndex(self.warehouse).rebuild(read_mart(self.warehouse, "news_embeddings"))
