@@ -2,7 +2,8 @@
 
 The suffix tree of the corpus is never built whole. Prefixes of varying length split the suffixes
 into groups that fit in memory (Mansour et al., 2011), each group's subtrees are built in a task,
-and their internal nodes at least a window deep are the repeats.
+and their internal nodes at least a window deep are the repeats. `deep_nodes` follows their leaves
+down to where they fork, which gives each repeat its whole length.
 
 Most suffixes hang far above that depth. A first pass leaves out those that provably do, because
 their window's anchor occurs in no other document, so they are never shuffled.
@@ -16,7 +17,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.llm.arrays import (
@@ -27,6 +28,7 @@ from labor_signals.llm.arrays import (
     run_starts,
     true_runs,
 )
+from labor_signals.llm.deep_nodes import repeats_at_forks
 from labor_signals.llm.documents import KEY, shuffles_released, unpack, version, with_findings
 from labor_signals.llm.suffix_trees import Subtrees, label_widths, suffix_labels, window_anchors
 from labor_signals.llm.texts import (
@@ -45,6 +47,7 @@ WINDOW_WORDS = 50
 GROUP_SUFFIXES = 400_000
 
 _PLACED = "doc_id long, version long, start int"
+_LEAVES = f"{_PLACED}, source_id long, source_version long, shift int"
 _CUT_TYPE = "struct<text: string, n_words: long, n_removed: long>"
 
 
@@ -70,11 +73,12 @@ def maximal_repeats(
 ) -> DataFrame:
     """The passages of at least `window` words that a document with a smaller id also holds.
 
-    Gives `doc_id`, `version`, the word positions `start` and `stop`, and the `source_id` and
-    `source_start` at which the passage first occurs. A passage extends both ways for as long as
-    that is where its windows first occur, so those of different sources may overlap. Words are
-    compared unchanged, by fingerprints of 64 bits or more. `group_suffixes` bounds a task's memory
-    and does not change the result.
+    Gives `doc_id`, `version`, the word positions `start` and `stop`, and the passage's place in its
+    source: `source_id` and `source_start`. Going through a document, each repeated window that is
+    in no passage yet is extended both ways for as long as the text around its first occurrence
+    agrees. Passages may overlap, but none lies within another. Words are compared unchanged, by
+    fingerprints of 64 bits or more. `group_suffixes` bounds a task's memory and does not change the
+    result.
 
     Texts are read whole. Null and short texts and rows without an id take no part. Rows that share
     an id are never each other's source, other columns are ignored, and no rows give no rows.
@@ -89,12 +93,11 @@ def maximal_repeats(
     total = stretches.agg(F.sum("windows")).first()[0] or 1
     group = F.pmod(F.xxhash64("prefix"), F.lit(ceil(2 * total / group_suffixes)))
     groups = grouped.withColumn("group", group).drop("prefix").groupBy("group")
-    windows = groups.applyInArrow(
-        lambda rows: _repeated_leaves(rows, window), f"{_PLACED}, source_id long, shift int"
-    )
+    leaves = groups.applyInArrow(lambda rows: _repeated_leaves(rows, window), _LEAVES)
     if unsplittable is not None:
-        windows = windows.unionByName(_repeats_of_crowded_nodes(unsplittable))
-    return _chain(windows, window)
+        leaves = leaves.union(_repeats_of_crowded_nodes(unsplittable))
+    is_first = "source_id = doc_id AND source_version = version AND shift = 0"
+    return repeats_at_forks(leaves.where(f"NOT ({is_first})"), window)
 
 
 def split_by_prefix(
@@ -138,35 +141,24 @@ def _stretches_that_may_repeat(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_leaves(suffixes: pa.Table, window: int) -> pa.Table:
-    """The leaves of deep nodes that lie in a later document than their node's first leaf."""
-    suffixes = suffixes.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    """The leaves of deep nodes, each with the place of its node's first leaf."""
+    suffixes = suffixes.sort_by([(name, "ascending") for name in (*KEY, "start")])
     subtrees = Subtrees.build(suffixes["label"].combine_chunks(), window)
     starts, stops = subtrees.deep_nodes(window)
-    sources = np.arange(len(suffixes))
+    sources = np.full(len(suffixes), -1)
     leaves = subtrees.leaves[expand_ranges(starts, stops)]
     sources[leaves] = np.repeat(subtrees.leaves[starts], stops - starts)
-    ids, positions = suffixes["doc_id"].to_numpy(), suffixes["start"].to_numpy()
-    places = {name: suffixes[name] for name in (*KEY, "start")}
-    origins = {"source_id": ids[sources], "shift": positions[sources] - positions}
-    return pa.table(places | origins).filter(ids[sources] < ids)
+    places = {name: suffixes[name].to_numpy() for name in (*KEY, "start")}
+    ids, versions, positions = (values[sources] for values in places.values())
+    origins = {"source_id": ids, "source_version": versions, "shift": positions - places["start"]}
+    return pa.table(places | origins).filter(sources >= 0)
 
 
 def _repeats_of_crowded_nodes(suffixes: DataFrame) -> DataFrame:
     """A crowded whole label is a deep node already, so its leaves need not meet in one task."""
-    nodes = suffixes.groupBy("label").agg(F.min(F.struct("doc_id", "start")).alias("source"))
+    nodes = suffixes.groupBy("label").agg(F.min(F.struct(*KEY, "start")).alias("first"))
     rows = join_lookup(suffixes, materialize(nodes, "crowded-nodes"), "label", spread_by="doc_id")
-    return rows.where("source.doc_id < doc_id").selectExpr(
-        *KEY, "start", "source.doc_id AS source_id", "source.start - start AS shift"
-    )
-
-
-def _chain(windows: DataFrame, window: int) -> DataFrame:
-    """Join windows that follow one another both in their document and in its source."""
-    diagonal = [*KEY, "source_id", "shift"]
-    run = F.col("start") - F.dense_rank().over(Window.partitionBy(*diagonal).orderBy("start"))
-    runs = windows.repartition(*KEY).withColumn("run", run).groupBy(*diagonal, "run")
-    passages = runs.agg(F.min("start").alias("start"), (F.max("start") + window).alias("stop"))
-    return passages.selectExpr(*KEY, "start", "stop", "source_id", "start + shift AS source_start")
+    return rows.selectExpr(*KEY, "start", "first.doc_id", "first.version", "first.start - start")
 
 
 def _worded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:

@@ -26,6 +26,23 @@ def by_dictionary(rows, window):
     return kept
 
 
+def by_extension(rows, window):
+    """The maximal repeats, found by comparing word after word around first occurrences."""
+    texts, first, repeats = {doc_id: words_of(text) for doc_id, text in rows}, {}, []
+    for doc_id, words in sorted(texts.items()):
+        stop = 0
+        for at in range(len(words) - window + 1):
+            source_id, source_at = first.setdefault(tuple(words[at : at + window]), (doc_id, at))
+            if source_id < doc_id and at + window > stop:
+                source = dict(enumerate(texts[source_id], start=at - source_at))
+                unequal = [place for place, word in enumerate(words) if source.get(place) != word]
+                start = max((place + 1 for place in unequal if place < at), default=0)
+                stop = min((place for place in unequal if place > at), default=len(words))
+                repeats = [one for one in repeats if one[:2] < (doc_id, start)]
+                repeats.append((doc_id, start, stop, source_id, source_at - at + start))
+    return repeats
+
+
 def labels_of(symbols, depth):
     hashes = np.random.default_rng(0).integers(0, 2**64, 256, np.uint64)[list(symbols)]
     return suffix_labels(hashes, np.arange(len(hashes) - depth + 1), depth)
@@ -74,6 +91,26 @@ def test_a_repeat_extends_both_ways_and_names_its_source(spark):
     assert_rows(repeats, [(2, 33, 113, 1, 10), (4, 0, 50, 1, 40)])
 
 
+def test_a_copy_is_one_repeat_though_its_middle_is_older_or_it_repeats_itself(spark):
+    text, chant = prose(0, 200), "la " * 20_000
+    middle = " ".join(words_of(text)[70:130])
+    rows = [(1, middle), (2, text), (3, text), (4, chant), (5, chant)]
+    repeats = maximal_repeats(documents(spark, rows)).drop("version")
+    assert_rows(repeats, [(2, 70, 130, 1, 0), (3, 0, 200, 2, 0), (5, 0, 20_000, 4, 0)])
+
+
+@pytest.mark.parametrize(("window", "group_suffixes"), [(2, 200), (6, 10_000)])
+def test_repeats_have_the_lengths_of_a_word_by_word_comparison(spark, window, group_suffixes):
+    rng, texts = random.Random(window), [["a"]]
+    for _ in range(60):
+        quoted = rng.choice(texts)[rng.randint(0, 9) :][:70]
+        before, after = (rng.choices("aabc", k=rng.randint(0, 20)) for _ in range(2))
+        texts.append(before + quoted + after)
+    rows = [(at, " ".join(words)) for at, words in enumerate(rng.sample(texts, len(texts)))]
+    repeats = maximal_repeats(documents(spark, rows), window, group_suffixes)
+    assert_rows(repeats.drop("version"), by_extension(rows, window))
+
+
 def test_odd_rows_have_the_stated_results(spark):
     passage, long = prose(0, 50), prose(1, 400_000)
     rows = [
