@@ -27,6 +27,7 @@ class Settings:
 
     `scorer` labels and embeds the articles, and `writer`, if set, writes summaries and narratives.
     With `loaded_before`, only raw rows loaded before that day are seen, as in a run on that day.
+    With `phrases`, the labour themes, and so the digest, name mined phrases instead of words.
     """
 
     start: date = ANALYSIS_START
@@ -34,6 +35,7 @@ class Settings:
     writer: Writer | None = None
     fill_missing: bool = True
     loaded_before: date | None = None
+    phrases: bool = False
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ MARTS = {
     "monthly_news_fear_index": Mart(news.fear_index, ["news_classified"]),
     "monthly_prediction_market_sentiment": Mart(markets.monthly_odds, ["stg_prediction_markets"]),
     "monthly_sentiment_themes": Mart(
-        themes.sentiment_themes, ["news_classified"], uses=["writer"], cadence="monthly"
+        themes.sentiment_themes, ["news_classified"], uses=["writer", "phrases"], cadence="monthly"
     ),
     "monthly_ipo_sentiment": Mart(
         themes.listing_sentiment, ["news_ipo_classified"], uses=["writer"], cadence="monthly"

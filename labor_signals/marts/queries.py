@@ -120,6 +120,15 @@ def monthly_digest(
     return _publish(spark, data_dir, warehouse, "monthly_digest", Inputs.economic_digest)
 
 
+def monthly_phrase_digest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The monthly digest, with a narrative that names the news themes as phrases."""
+    warehouse = warehouse or Warehouse.scratch(spark, data_dir)
+    build_marts(warehouse, ["monthly_digest"], Settings(phrases=True))
+    return read_mart(warehouse, "monthly_digest")
+
+
 def monthly_integrated_digest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

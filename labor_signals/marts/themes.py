@@ -11,6 +11,7 @@ from labor_signals.functions.dates import month_of
 from labor_signals.functions.statistics import percent_of
 from labor_signals.functions.text import distinct_words, is_filler, relabel
 from labor_signals.marts.news import is_fearful
+from labor_signals.marts.theme_phrases import theme_phrases
 from labor_signals.models.generation import Writer
 from labor_signals.operators.ranking import by_score, top_k_per_group
 from labor_signals.operators.terms import (
@@ -22,6 +23,7 @@ from labor_signals.operators.terms import (
 )
 
 _NO_THEMES = "no themes, as the headlines hold no words"
+_FEWEST_PHRASES = 3
 
 
 @dataclass(frozen=True)
@@ -64,10 +66,19 @@ LISTING_BRIEF = Brief(
 )
 
 
-def sentiment_themes(classified: DataFrame, writer: Writer | None = None) -> DataFrame:
-    """Per month: the labour themes of the news, its headlines, and how many of them blame AI."""
+def sentiment_themes(
+    classified: DataFrame, writer: Writer | None = None, phrases: bool = False
+) -> DataFrame:
+    """Per month: the labour themes of the news, its headlines, and how many of them blame AI.
+
+    With `phrases`, a month that has at least three `theme_phrases` is summarised by those.
+    """
     months = _summarize_months(classified, "ai_causal_flag", LABOUR_BRIEF, writer)
-    return months.toDF("month", "theme_summary", "headline_count", "ai_causal_count")
+    months = months.toDF("month", "theme_summary", "headline_count", "ai_causal_count")
+    if not phrases:
+        return months
+    both = months.join(_phrase_summaries(classified), "month", "left")
+    return both.withColumn("theme_summary", F.coalesce("phrases", "theme_summary")).drop("phrases")
 
 
 def themes_with_fear(classified: DataFrame) -> DataFrame:
@@ -96,6 +107,15 @@ def _summarize_months(
     return summaries.join(monthly.groupBy("month").agg(F.count("*"), flagged), "month")
 
 
+def _phrase_summaries(classified: DataFrame) -> DataFrame:
+    """The `phrases` of the months that have enough of them, the most used first."""
+    themes = theme_phrases(classified).replace("unrelated", "neither", "stance")
+    ordered = themes.withColumn("rank", -F.col("article_count")).groupBy("month")
+    named = collect_in_order(F.format_string("%s (%s)", "phrase", "stance"), "rank")
+    enough = F.when(F.count("*") >= _FEWEST_PHRASES, F.array_join(named, "; "))
+    return ordered.agg(enough.alias("phrases"))
+
+
 def _leading_words(monthly: DataFrame, flagged: Column, brief: Brief) -> DataFrame:
     """Summaries and counts from one pass over the articles.
 

@@ -83,6 +83,24 @@ def test_planted_phrases_are_recovered_whole(spark, tmp_path):
     assert_rows(warehouse.read(THEME_PHRASES_TABLE), expected)
 
 
+def test_the_digest_quotes_phrases_where_a_month_has_enough(spark, tmp_path):
+    texts = ["robots replace staff"] * 4 + ["productivity boom"] * 3 + ["port strike"] * 2
+    rows = [*starmap(headline, enumerate(texts))]
+    rows += [headline(f"april{at}", "port strike", "2024-04-02") for at in range(2)]
+    series = [
+        {"series_id": name, "observation_date": date(2024, month, 1), "value": 4.0}
+        for name in ("UNRATE", "PAYEMS")
+        for month in (3, 4)
+    ]
+    data_dir = write_data_dir(tmp_path, raw_news_headlines=rows, raw_fred_series=series)
+    digest = queries.monthly_phrase_digest(spark, data_dir)
+    march, april = (row.narrative_digest for row in digest.orderBy("month").collect())
+    assert "robots replace staff (displacement); productivity boom (opportunity); " in march
+    assert "; port strike (neither)" in march and "port (neither); strike (neither)" in april
+    plain = queries.monthly_digest(spark, data_dir)
+    assert_rows(digest.drop("narrative_digest"), plain.drop("narrative_digest"))
+
+
 def test_one_name_does_not_take_every_theme(spark, tmp_path):
     texts = [f"Acme {what}" for what in ("strike", "review", "summit")] * 5 + ["rate rise"] * 2
     data_dir = write_data_dir(tmp_path, raw_news_headlines=starmap(headline, enumerate(texts)))
