@@ -7,7 +7,8 @@ one. They are found by their id and fetch time alone, so one that lands late is
 News is loaded by days rather than whole, and is therefore kept by `news_sessions` instead.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from labor_signals.operators.incremental import match_keys
 from labor_signals.operators.reshape import union_labelled
 from labor_signals.sources import tables
 from labor_signals.storage.folders import Written, materialize
-from labor_signals.storage.warehouse import Warehouse
+from labor_signals.storage.warehouse import Note, Warehouse
 
 _RESPONSE = ("payload_id", "fetched_at")
 
@@ -36,6 +37,14 @@ class Source:
         """Where the warehouse lists the responses that were loaded into the table."""
         return f"receipts/{self.table.name}"
 
+    def stamp(self, warehouse: Warehouse) -> Note:
+        """What ties receipts to the table as it stands; appends leave it unchanged."""
+        return {"base": warehouse.base_version(self.table.name)}
+
+    def has_receipts(self, warehouse: Warehouse) -> bool:
+        """Whether there are receipts that still vouch for the table."""
+        return warehouse.last_note(self.receipts_table) == self.stamp(warehouse)
+
 
 TURNOVER = Source(tables.JOLTS, ("jolts",), loads.turnover_series)
 HOUSEHOLDS = Source(tables.CPS, ("cps",), loads.household_series)
@@ -76,13 +85,13 @@ def load_unseen(
 
     The table ends up as if all the `payloads` had been decoded again. Receipts are written after
     the rows and rejects, so a stopped run is simply run again. They lapse when the table is
-    replaced, since it may have lost rows.
+    replaced outside `receipts_kept`, since it may have lost rows.
     """
     table, receipts = source.table.name, source.receipts_table
     landed = payloads.where(F.col("feed").isin(*source.feeds))
     given = landed.select(*_RESPONSE).distinct()
-    note = {"base": warehouse.base_version(table)}
-    if reopen or warehouse.last_note(receipts) != note:
+    note = source.stamp(warehouse)
+    if reopen or not source.has_receipts(warehouse):
         inserted = source.make_load(landed).run(warehouse)
         return Delivery(source, given, warehouse.replace(receipts, given, note), inserted)
 
@@ -97,6 +106,20 @@ def load_unseen(
     return Delivery(source, given, opened, inserted)
 
 
+@contextmanager
+def receipts_kept(warehouse: Warehouse, table: str) -> Iterator[None]:
+    """For a block that rewrites the table but keeps its keys, so that no response is opened again.
+
+    Receipts that had lapsed before stay so, and they all lapse if the job stops after the rewrite.
+    """
+    vouched = [one for one in SOURCES if one.table.name == table and one.has_receipts(warehouse)]
+    yield
+    for source in vouched:
+        if not source.has_receipts(warehouse):
+            kept = warehouse.read(source.receipts_table).hint("rebalance")
+            warehouse.replace(source.receipts_table, kept, source.stamp(warehouse))
+
+
 def _bodies_of(landed: DataFrame, responses: Written) -> DataFrame:
     """Ids follow arrival, so their range lets the scan pass over the older files."""
     lowest, highest = responses.read().agg(F.min("payload_id"), F.max("payload_id")).first()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.concurrency import run_together
+from labor_signals.ingest.receipts import receipts_kept
 from labor_signals.operators.joins import join_lookup
 from labor_signals.operators.reshape import conform, side_by_side, union_all, union_labelled
 from labor_signals.plans import checks
@@ -77,7 +78,8 @@ def repair_table(warehouse: Warehouse, table: Table) -> DataFrame:
         with warehouse.new_folder(quarantine, supersedes, note) as path:
             write_folder(set_aside.drop("differs"), path)
         winners = judged.where(F.isnull("reason")).select(rows.columns)
-        warehouse.replace(table.name, sound.unionByName(winners))
+        with receipts_kept(warehouse, table.name):
+            warehouse.replace(table.name, sound.unionByName(winners))
 
     conflicting = F.when(F.col("differs") & (F.col("reason") == "reloaded"), F.struct(*table.key))
     reasons = [F.count_if(F.col("reason") == name).alias(f"{name}_rows") for name in REASONS]

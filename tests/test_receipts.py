@@ -2,9 +2,11 @@ from dataclasses import replace
 
 import pytest
 
+from labor_signals import cli
 from labor_signals.ingest import expected_sql, loads, queries, receipts
 from labor_signals.ingest.receipts import ECONOMY, load_unseen
 from labor_signals.plans.refresh import Refresh
+from labor_signals.plans.repair import repair_table
 from labor_signals.sources.tables import FRED, PAYLOADS, read_table
 from tests.support import (
     assert_matches_sql,
@@ -80,6 +82,19 @@ def test_everything_is_opened_again_on_request_and_after_the_table_is_replaced(w
     assert counts_of(warehouse, rows) == (1, 0, 1)
 
 
+def test_compacting_and_repairing_keep_receipts_but_do_not_revive_lapsed_ones(warehouse):
+    rows, compact = [response(1, 1, 2)], ["compact", FRED.name, "--warehouse", warehouse.root]
+    counts_of(warehouse, rows)
+    assert cli.main(compact) == 0
+    warehouse.append(FRED.name, warehouse.read(FRED.name))
+    assert repair_table(warehouse, FRED).first().copy_rows == 2
+    assert counts_of(warehouse, rows) == (0, 1, 0)
+
+    warehouse.replace(FRED.name, warehouse.read(FRED.name).limit(0))
+    assert cli.main(compact) == 0
+    assert counts_of(warehouse, rows) == (1, 0, 2)
+
+
 def test_the_weekly_job_leaves_the_other_series_to_the_monthly_one(spark, warehouse):
     rows = [response(1, 1), response(2, 1, series="UNRATE")]
     Refresh(warehouse).weekly(table_frame(spark, PAYLOADS, rows))
