@@ -27,7 +27,7 @@ class Settings:
 
     `scorer` labels and embeds the articles, and `writer`, if set, writes summaries and narratives.
     With `loaded_before`, only raw rows loaded before that day are seen, as in a run on that day.
-    With `phrases`, the labour themes, and so the digest, name mined phrases instead of words.
+    With `phrases`, the monthly themes, and so the digests, name mined phrases instead of words.
     """
 
     start: date = ANALYSIS_START
@@ -82,7 +82,10 @@ MARTS = {
         themes.sentiment_themes, ["news_classified"], uses=["writer", "phrases"], cadence="monthly"
     ),
     "monthly_ipo_sentiment": Mart(
-        themes.listing_sentiment, ["news_ipo_classified"], uses=["writer"], cadence="monthly"
+        themes.listing_sentiment,
+        ["news_ipo_classified"],
+        uses=["writer", "phrases"],
+        cadence="monthly",
     ),
     "monthly_digest": Mart(
         _economic_digest,

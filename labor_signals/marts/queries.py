@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from labor_signals.marts import news, prompts, staging
 from labor_signals.marts.build import ARTICLE_MARTS, Settings, build_marts, read_mart
 from labor_signals.marts.inputs import Inputs, open_inputs
-from labor_signals.marts.theme_phrases import THEME_PHRASES_TABLE, theme_phrases
+from labor_signals.marts.theme_phrases import (
+    LISTING_PHRASES_TABLE,
+    THEME_PHRASES_TABLE,
+    theme_phrases,
+)
+from labor_signals.marts.themes import listing_phrases
 from labor_signals.operators.incremental import enrich_new
 from labor_signals.sources.tables import HEADLINES, RAW_TABLES, read_table
 from labor_signals.storage.warehouse import Warehouse
@@ -113,6 +118,16 @@ def monthly_ipo_sentiment(
     return _publish(spark, data_dir, warehouse, "monthly_ipo_sentiment", Inputs.listing_sentiment)
 
 
+def monthly_listing_phrases(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The leading themes of each month's listing and valuation news as phrases, with their mood."""
+    warehouse = warehouse or Warehouse.scratch(spark, data_dir)
+    build_marts(warehouse, ["news_ipo_classified"])
+    phrases = listing_phrases(read_mart(warehouse, "news_ipo_classified"))
+    return warehouse.replace(LISTING_PHRASES_TABLE, phrases).read()
+
+
 def monthly_digest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

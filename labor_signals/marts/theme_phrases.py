@@ -1,4 +1,6 @@
-"""Each month's dominant news themes as phrases, with their stance on AI and work."""
+"""Each month's dominant news themes as phrases, with the stance of the articles that use them."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from labor_signals.operators.phrases import frequent_phrases, phrases_of, with_c
 from labor_signals.operators.ranking import SCORE_DECIMALS
 
 THEME_PHRASES_TABLE = "monthly_theme_phrases"
+LISTING_PHRASES_TABLE = "monthly_listing_phrases"
 
 THEMES_PER_MONTH = 5
 LONGEST_PHRASE = 5
@@ -23,20 +26,29 @@ JOINING_WORDS = ("a", "an", "and", "as", "at", "for", "in", "of", "on", "the", "
 
 
 def theme_phrases(classified: DataFrame, themes: int = THEMES_PER_MONTH) -> DataFrame:
+    """The `leading_phrases` of the news, as AI displacement, opportunity or unrelated."""
+    stances = {
+        "displacement": F.col("ai_causal_flag") | (F.col("category") == "ai_fear"),
+        "opportunity": F.col("category") == "ai_positive",
+    }
+    return leading_phrases(classified, themes, stances, otherwise="unrelated")
+
+
+def leading_phrases(
+    classified: DataFrame, themes: int, stances: Mapping[str, Column], otherwise: str
+) -> DataFrame:
     """Up to `themes` phrases per month, of which no two share two consecutive words.
 
     Bursts come first. Otherwise a phrase leads by how much its month uses it, against all months,
     and by how firmly its words belong together. A fragment of a longer phrase counts only where it
     stands without that, and two themes share a telling word only if the month has no others. The
-    `stance` is that of over half of the phrase's `article_count` articles.
+    `stance` is the first whose condition over half of the phrase's `article_count` articles meet.
     """
     articles = classified.select(
         month_of("published_at").alias("month"),
         words("full_text").alias("words"),
-        (F.col("ai_causal_flag") | (F.col("category") == "ai_fear")).alias("displacement"),
-        (F.col("category") == "ai_positive").alias("opportunity"),
+        *(condition.alias(stance) for stance, condition in stances.items()),
     )
-    stances = articles.columns[2:]
     phrases = frequent_phrases(articles, "month", MIN_SHARE, MIN_ARTICLES, LONGEST_PHRASE, *stances)
     first, last = (F.substring_index("phrase", " ", end) for end in (1, -1))
     whole = phrases.where(~first.isin(*JOINING_WORDS) & ~last.isin(*JOINING_WORDS))
@@ -50,7 +62,7 @@ def theme_phrases(classified: DataFrame, themes: int = THEMES_PER_MONTH) -> Data
         F.round(-_salience(), SCORE_DECIMALS).alias("rank"),
         "phrase",
         count.alias("article_count"),
-        F.coalesce(*held, F.lit("unrelated")).alias("stance"),
+        F.coalesce(*held, F.lit(otherwise)).alias("stance"),
         word_pairs.alias("word_pairs"),
         F.concat(word_pairs, F.filter(own_words, lambda word: ~is_filler(word))).alias("subjects"),
     )

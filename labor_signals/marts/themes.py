@@ -11,7 +11,7 @@ from labor_signals.functions.dates import month_of
 from labor_signals.functions.statistics import percent_of
 from labor_signals.functions.text import distinct_words, is_filler, relabel
 from labor_signals.marts.news import is_fearful
-from labor_signals.marts.theme_phrases import theme_phrases
+from labor_signals.marts.theme_phrases import leading_phrases, theme_phrases
 from labor_signals.models.generation import Writer
 from labor_signals.operators.ranking import by_score, top_k_per_group
 from labor_signals.operators.terms import (
@@ -23,7 +23,6 @@ from labor_signals.operators.terms import (
 )
 
 _NO_THEMES = "no themes, as the headlines hold no words"
-_FEWEST_PHRASES = 3
 
 
 @dataclass(frozen=True)
@@ -77,8 +76,8 @@ def sentiment_themes(
     months = months.toDF("month", "theme_summary", "headline_count", "ai_causal_count")
     if not phrases:
         return months
-    both = months.join(_phrase_summaries(classified), "month", "left")
-    return both.withColumn("theme_summary", F.coalesce("phrases", "theme_summary")).drop("phrases")
+    themes = theme_phrases(classified).replace("unrelated", "neither", "stance")
+    return _quoting_phrases(months, "theme_summary", themes, LABOUR_BRIEF)
 
 
 def themes_with_fear(classified: DataFrame) -> DataFrame:
@@ -89,10 +88,25 @@ def themes_with_fear(classified: DataFrame) -> DataFrame:
     return counted.withColumn("fear_share_pct", share).drop("fearful")
 
 
-def listing_sentiment(classified_listings: DataFrame, writer: Writer | None = None) -> DataFrame:
-    """Per month: the themes of the listing news, its headlines, and how many discuss funding."""
+def listing_sentiment(
+    classified_listings: DataFrame, writer: Writer | None = None, phrases: bool = False
+) -> DataFrame:
+    """Per month: the themes of the listing news, its headlines, and how many discuss funding.
+
+    With `phrases`, a month that has at least two `listing_phrases` is summarised by those.
+    """
     months = _summarize_months(classified_listings, "ipo_flag", LISTING_BRIEF, writer)
-    return months.toDF("month", "ipo_theme_summary", "ipo_headline_count", "ipo_flag_count")
+    months = months.toDF("month", "ipo_theme_summary", "ipo_headline_count", "ipo_flag_count")
+    if not phrases:
+        return months
+    themes = listing_phrases(classified_listings)
+    return _quoting_phrases(months, "ipo_theme_summary", themes, LISTING_BRIEF)
+
+
+def listing_phrases(classified_listings: DataFrame) -> DataFrame:
+    """The `leading_phrases` of the listing news, with the mood of most of their articles."""
+    moods = {mood: F.col("category") == label for label, mood in LISTING_BRIEF.stances.items()}
+    return leading_phrases(classified_listings, LISTING_BRIEF.themes, moods, otherwise="mixed")
 
 
 def _summarize_months(
@@ -107,13 +121,13 @@ def _summarize_months(
     return summaries.join(monthly.groupBy("month").agg(F.count("*"), flagged), "month")
 
 
-def _phrase_summaries(classified: DataFrame) -> DataFrame:
-    """The `phrases` of the months that have enough of them, the most used first."""
-    themes = theme_phrases(classified).replace("unrelated", "neither", "stance")
+def _quoting_phrases(months: DataFrame, summary: str, themes: DataFrame, brief: Brief) -> DataFrame:
+    """Where phrases give over half the themes asked for, `summary` names them, most used first."""
     ordered = themes.withColumn("rank", -F.col("article_count")).groupBy("month")
     named = collect_in_order(F.format_string("%s (%s)", "phrase", "stance"), "rank")
-    enough = F.when(F.count("*") >= _FEWEST_PHRASES, F.array_join(named, "; "))
-    return ordered.agg(enough.alias("phrases"))
+    enough = F.when(2 * F.count("*") > brief.themes, F.array_join(named, "; "))
+    both = months.join(ordered.agg(enough.alias("phrases")), "month", "left")
+    return both.withColumn(summary, F.coalesce("phrases", summary)).drop("phrases")
 
 
 def _leading_words(monthly: DataFrame, flagged: Column, brief: Brief) -> DataFrame:

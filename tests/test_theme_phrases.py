@@ -8,6 +8,7 @@ import pytest
 from labor_signals.marts import queries
 from labor_signals.marts.inputs import open_inputs
 from labor_signals.marts.theme_phrases import JOINING_WORDS, THEME_PHRASES_TABLE, theme_phrases
+from labor_signals.marts.themes import LISTING_BRIEF, listing_sentiment
 from labor_signals.operators.phrases import frequent_phrases
 from labor_signals.storage import folders
 from labor_signals.storage.warehouse import Warehouse
@@ -101,6 +102,42 @@ def test_the_digest_quotes_phrases_where_a_month_has_enough(spark, tmp_path):
     assert_rows(digest.drop("narrative_digest"), plain.drop("narrative_digest"))
 
 
+def test_listing_phrases_have_the_count_and_mood_of_their_articles(spark, any_dir):
+    warehouse = Warehouse.scratch(spark, any_dir)
+    themes = queries.monthly_listing_phrases(spark, any_dir, warehouse).collect()
+    moods = defaultdict(Counter)
+    for article in warehouse.read("news_ipo_classified").collect():
+        month = article.published_at.date().replace(day=1)
+        for phrase in runs_of(words_in(article.full_text)):
+            moods[month, phrase][LISTING_BRIEF.stances.get(article.category, "mixed")] += 1
+    for month, phrase, count, stance in themes:
+        ((mood, most),) = moods[month, phrase].most_common(1)
+        assert count == moods[month, phrase].total() >= 2
+        assert stance == (mood if 2 * most > count else "mixed")
+    per_month = Counter(theme.month for theme in themes)
+    assert max(per_month.values(), default=0) <= LISTING_BRIEF.themes
+    assert set(per_month) == {
+        month
+        for (month, phrase), held in moods.items()
+        if held.total() >= 2 and {phrase.split()[0], phrase.split()[-1]}.isdisjoint(JOINING_WORDS)
+    }
+
+
+def test_the_listing_summary_quotes_phrases_where_a_month_has_two(spark):
+    stories = [(3, "Record funding round", "valuation_hype")] * 3 + [
+        (3, "listing delayed", "ipo_pessimism"),
+        (3, "listing delayed", "neutral"),
+        *[(4, "strong debut", "ipo_optimism")] * 2,
+    ]
+    rows = [(date(2024, month, 5), text, label, True) for month, text, label in stories]
+    schema = "published_at date, full_text string, category string, ipo_flag boolean"
+    expected = [
+        (date(2024, 3, 1), "record funding round (hyped); listing delayed (mixed)", 5, 5),
+        (date(2024, 4, 1), "debut (optimistic); strong (optimistic)", 2, 2),
+    ]
+    assert_rows(listing_sentiment(frame(spark, schema, rows), phrases=True), expected)
+
+
 def test_one_name_does_not_take_every_theme(spark, tmp_path):
     texts = [f"Acme {what}" for what in ("strike", "review", "summit")] * 5 + ["rate rise"] * 2
     data_dir = write_data_dir(tmp_path, raw_news_headlines=starmap(headline, enumerate(texts)))
