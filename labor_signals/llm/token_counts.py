@@ -10,8 +10,8 @@ batch causes and the *totals* that follow from them:
 Only the batch's own texts are tokenized. Entries, totals and the batch's name are committed
 together, so a batch that failed midway left no trace and one that is sent again changes nothing.
 
-Entries are stored in the order of their ids, so a batch reads just those within its own range of
-ids, and the folders of small batches are merged in tiers.
+Entries are stored in the order of their ids, so a batch reads just the Parquet pages around its own
+ids, also if they lie far apart. The folders of small batches are merged in tiers.
 """
 
 from collections.abc import Callable, Sequence
@@ -29,6 +29,8 @@ from labor_signals.storage.warehouse import Warehouse
 _GROUP = ["source", "lang", "tokenizer"]
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 _ENTRIES = f"doc_id long, version long, {_TOTALS}"
+# The scan of the entries is given a batch's ids as at most so many ranges.
+_ID_RANGES = 128
 
 
 @dataclass(frozen=True)
@@ -128,10 +130,7 @@ class TokenLedger:
         if deletes is not None:
             touched = touched.union(deletes.select("doc_id"))
         touched = materialize(touched.distinct().toDF("touched"), "touched-ids").join_side()
-        ends = (F.min("touched"), F.max("touched"), F.bool_or(F.isnull("touched")))
-        lowest, highest, has_null = touched.agg(*ends).first()
-        in_range = F.col("doc_id").between(lowest, highest)
-        near = self._entries().where(in_range | F.isnull("doc_id") if has_null else in_range)
+        near = self._entries().where(ranges_around(touched, "doc_id"))
         held = _net(near.join(touched, F.expr("doc_id <=> touched"), "left_semi"), *KEY)
         recounted = F.col("tokenizer").isin([one.version for one in self.tokenizers])
         still_true = F.expr("doc_id <=> new_id AND version = new_version") & ~recounted
@@ -150,6 +149,27 @@ class TokenLedger:
         return self.warehouse.spark.createDataFrame([], schema).limit(0)
 
 
+def ranges_around(ids: DataFrame, column: str) -> Column:
+    """A filter on `column` that all the `ids` pass, and by which Parquet can skip pages.
+
+    The span of the ids is cut into equal cells, and each cell shrunk to the ids that it holds.
+    Neighbours that all but touch are joined, so a dense batch needs a single range.
+    """
+    ids, ends = ids.toDF("id"), (F.min("id"), F.max("id"))
+    lowest, highest, has_null = ids.agg(*ends, F.bool_or(F.isnull("id"))).first()
+    ranges = []
+    if lowest is not None:
+        width = (highest - lowest) // (_ID_RANGES - 1) + 1
+        cells = ids.dropna().groupBy(F.expr(f"id div {width}")).agg(*ends)
+        for _, first, last in sorted(cells.collect()):
+            if ranges and first - ranges[-1][1] <= width // 2 + 1:
+                first, _ = ranges.pop()
+            ranges.append((first, last))
+    tests = [f"(`{column}` >= {first}L AND `{column}` <= {last}L)" for first, last in ranges]
+    in_a_range = F.expr(" OR ".join(tests) or "false")
+    return in_a_range | F.isnull(column) if has_null else in_a_range
+
+
 def _net(signed: DataFrame, *finer: str) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("n_docs", "n_tokens")]
     return signed.groupBy(*finer, *_GROUP).agg(*sums).where("n_docs != 0")

@@ -77,6 +77,25 @@ def test_a_small_batch_reads_few_entries_and_merged_batches_are_remembered(
     assert 0 < scans.head().metrics().apply("numOutputRows").value() <= 40_000
 
 
+def test_a_batch_of_scattered_ids_skips_the_pages_between_them(spark, tmp_path):
+    path, size = str(tmp_path / "entries"), 2_000_000
+    spark.range(size, numPartitions=2).toDF("doc_id").write.parquet(path)
+    wanted = [(0,), (700_001,), (1_300_000,), (size - 1,)]
+    around = token_counts.ranges_around(documents(spark, wanted).select("doc_id"), "doc_id")
+    near = spark.read.parquet(path).where(around)
+    assert sorted(near.collect()) == wanted
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < size / 20
+
+
+@pytest.mark.parametrize(
+    "ids", [[], [None], [-(2**63), -1, 0, None, 2**63 - 1], [at**3 for at in range(-400, 400)]]
+)
+def test_every_id_of_a_batch_lies_in_one_of_its_ranges(spark, ids):
+    batch = documents(spark, [(one,) for one in ids]).select("doc_id")
+    assert batch.where(token_counts.ranges_around(batch, "doc_id")).count() == len(ids)
+
+
 def test_odd_rows_have_the_stated_results(spark, warehouse):
     ledger = TokenLedger(warehouse)
     assert ledger.totals().isEmpty() and ledger.commit("nothing")
