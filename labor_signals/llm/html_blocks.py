@@ -25,7 +25,7 @@ _RAW = {
     for name in "iframe noembed noframes noscript script style textarea title".split()
 }
 # The open elements that a start tag ends, as it ends any paragraph.
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _ENDS = {
     "li": ("li",),
     "dt": ("dt", "dd"),
@@ -33,7 +33,7 @@ _ENDS = {
     "td": ("td", "th"),
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
 # Elements, roles, and words of classes and ids, that mark the furniture around an article.
@@ -86,11 +86,17 @@ class Path:
 
 @dataclass(eq=False, slots=True)
 class Container:
-    """One layout element of the page, and the number of blocks anywhere within it."""
+    """One layout element: its `place` in page order, and the blocks and `inner` ones within it."""
 
     path: Path
     parent: "Container | None"
+    place: int = 0
     blocks: int = 0
+    inner: int = 0
+
+    def encloses(self, other: "Container") -> bool:
+        """Whether the other lies within this one, however deep."""
+        return self.place < other.place <= self.place + self.inner
 
 
 @dataclass(slots=True)
@@ -178,7 +184,7 @@ class _Reader:
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
         words = _name_words(name, values)
         furniture, suspect, _ = marks = _markings(name, values, words, around.path)
-        own_anchor = around.path.tag in _HEADINGS and values.get("href", "").startswith("#")
+        own_anchor = around.path.tag in HEADINGS and values.get("href", "").startswith("#")
         in_link = around.in_link or (name == "a" and "href" in values and not own_anchor)
         element = _Open(name, around.path, around.container, in_link, around.muted)
         if is_block:
@@ -187,7 +193,8 @@ class _Reader:
             # Within running text, a class like `comment` or `share` is only a style.
             element.muted |= furniture or (suspect and around.path.tag not in _PROSE)
         if name in LAYOUT:
-            element.container = Container(element.path, around.container)
+            place = len(self._page.containers)
+            element.container = Container(element.path, around.container, place)
             self._page.containers.append(element.container)
         self._stack.append(element)
         self._open_names[name] += 1
@@ -205,6 +212,7 @@ class _Reader:
         self._end_block()
         for container in reversed(self._page.containers[1:]):
             container.parent.blocks += container.blocks
+            container.parent.inner += container.inner + 1
         return self._page
 
     def _break_line(self) -> None:
@@ -236,7 +244,7 @@ def _name_words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     """The words of an element's classes and id. Numbers are left out, so `post-7` is `post-8`."""
     names = attributes.get("class", "").split()
     # A heading's id is made from its text.
-    names += [attributes["id"]] if "id" in attributes and tag not in _HEADINGS else []
+    names += [attributes["id"]] if "id" in attributes and tag not in HEADINGS else []
     telling = " ".join(name for name in names if not _DESCRIPTIVE.search(name))
     return frozenset(map(str.lower, _NAME_WORD.findall(telling)))
 
@@ -258,7 +266,7 @@ def _markings(
     suspect = (
         tag == "form"
         or (tag == "article" and around.in_article)
-        or ("header" in words and not of_article and tag not in _HEADINGS)
+        or ("header" in words and not of_article and tag not in HEADINGS)
         or (not words.isdisjoint(_FURNITURE_WORDS) and tag != "main")
     )
     named_body = role == "main" or attributes.get("itemprop") == "articleBody"

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labor_signals.llm.html_blocks import LAYOUT, Container, Page, Path, read_page
+from labor_signals.llm.html_blocks import HEADINGS, LAYOUT, Block, Container, Page, Path, read_page
 from labor_signals.llm.texts import map_texts
 
 THRESHOLD = 0.6
@@ -26,6 +26,16 @@ THRESHOLD = 0.6
 # The marks that end or divide sentences in Latin, Arabic, Indic and East Asian scripts.
 _PUNCTUATION = re.compile("[.,;:!?،؛؟।、。，；：！？]")
 
+# Headings over readers' comments in English, German, French and Spanish. Without a count or an
+# invitation, such a word may also head a section of the article.
+_COMMENTS = "(?:comments?|repl(?:y|ies)|responses?|kommentare?|commentaires?|comentarios?)"
+_BARE_THREAD_HEADING = re.compile(f"{_COMMENTS} ?:?", re.IGNORECASE)
+_THREAD_HEADING = re.compile(
+    rf"(?:(?:\d+|reader(?:s['’]?)?|leave a|add a|post a) {_COMMENTS}|{_COMMENTS} ?\(\d+\))"
+    r"(?: (?:on|to) [\"“].*| ?:)?",
+    re.IGNORECASE,
+)
+
 # The share of a ratio that passes a layout element: outwards, inwards, and inwards from the body,
 # whose children are the regions of the page.
 _OUTWARDS, _INWARDS, _INTO_REGION = 0.2, 0.9, 0.3
@@ -55,6 +65,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def main_text(source: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
     page = read_page(source.removeprefix("\ufeff"))
+    page.blocks = _without_threads(page.blocks)
     scores = path_scores(page)
     least = threshold * max(scores.values(), default=0.0)
     content = {path for path, score in scores.items() if score >= least and score > 0}
@@ -143,6 +154,35 @@ def _opening(totals: dict[Path, _Total], fused: dict[Path, float]) -> list[Path]
     return [headline, *lead]
 
 
+def _without_threads(blocks: list[Block]) -> list[Block]:
+    """The blocks without the readers' comments that only a heading announces.
+
+    A thread runs to the end of its heading's container, or to the next heading there that is as
+    high. Under a bare word like "Comments", it must begin in a box of its own.
+    """
+    kept, heading = [], None
+    for block, following in zip(blocks, [*blocks[1:], None]):
+        if heading and _ends_section(block, heading):
+            heading = None
+        if not heading and block.path.tag in HEADINGS[1:] and _opens_thread(block, following):
+            heading = block
+        if not heading:
+            kept.append(block)
+    return kept
+
+
+def _opens_thread(heading: Block, following: Block | None) -> bool:
+    if _BARE_THREAD_HEADING.fullmatch(heading.text):
+        return following is not None and heading.container.encloses(following.container)
+    return _THREAD_HEADING.fullmatch(heading.text) is not None
+
+
+def _ends_section(block: Block, heading: Block) -> bool:
+    if block.container is heading.container:
+        return block.path.tag in HEADINGS and block.path.tag <= heading.path.tag
+    return not heading.container.encloses(block.container)
+
+
 def _furniture(page: Page) -> set[Path]:
     """The paths in or under a marked element.
 

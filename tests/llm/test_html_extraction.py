@@ -107,6 +107,26 @@ def test_worked_examples(source, text):
     assert main_text(source) == text
 
 
+@pytest.mark.parametrize(
+    "thread",
+    [
+        "<h2>Comments</h2><div><b>reader1</b><p>Well, I never!</div><div><p>Nor did I.</div>",
+        "<section><h3>2 Responses to “Title”</h3><ol><li>Well, I never!<li>Nor I.</ol></section>",
+        "<div><h2>Kommentare (1)</h2><div><h2>reader1</h2><p>Na, so etwas!</div></div>",
+        "<h2>Leave a Reply</h2><p>Be kind, please.<h3>reader1</h3><p>I am.",
+    ],
+)
+def test_comments_that_only_a_heading_marks_go_and_the_article_goes_on(thread):
+    source = f"<article><h1>Title</h1><p>One, two.</p>{thread}<h2>Update</h2><p>Three.</article>"
+    assert main_text(source) == "Title\n\nOne, two.\n\nUpdate\n\nThree."
+
+
+@pytest.mark.parametrize("heading", ["Comments", "Response", "5 responses to automation"])
+def test_a_section_about_comments_is_no_thread(heading):
+    source = f"<article><h1>3 comments</h1><h2>{heading}</h2><p>They start with #.</article>"
+    assert main_text(source) == f"3 comments\n\n{heading}\n\nThey start with #."
+
+
 @settings(max_examples=300, deadline=None)
 @given(
     st.lists(
