@@ -12,13 +12,17 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice, pairwise
 from math import inf
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labor_signals.llm.arrays import offsets_of
 from labor_signals.llm.documents import KEY
 from labor_signals.operators.joins import join_lookup
 from labor_signals.storage.folders import materialize
@@ -42,14 +46,16 @@ class Edge(NamedTuple):
         return self.source_id, self.source_version
 
 
-def repeats_at_forks(leaves: DataFrame, window: int) -> DataFrame:
+def repeats_at_forks(leaves: DataFrame, copies: DataFrame, window: int) -> DataFrame:
     """The maximal repeats that leaves form with the first leaves of their nodes, in words.
 
     `leaves` has all but the first leaf of each node: a key, a `start`, and the `source_id`,
-    `source_version` and `shift` of the first. A task holds the edges of one document at a time, and
-    those of its sources that border on them.
+    `source_version` and `shift` of the first. `copies` has the documents that are left out there
+    because an `original` with a smaller id has their text, and the `stop` of their windows. A task
+    holds the edges of one document at a time, and those of its sources that go on like them.
     """
     edges = materialize(_edges(leaves), "edges").read()
+    edges = edges.unionByName(materialize(_edges_of_copies(edges, copies), "copied-edges").read())
     own = edges.groupBy(*KEY).agg(F.collect_list(F.struct(*Edge._fields)).alias("edges"))
     paths = own.join(_bordering_edges(edges), KEY, "left")
     return paths.mapInArrow(partial(_repeats, window), _REPEATS)
@@ -63,28 +69,48 @@ def _edges(leaves: DataFrame) -> DataFrame:
     return runs.agg(F.min("start").alias("start"), (F.max("start") + 1).alias("stop")).drop("run")
 
 
+def _edges_of_copies(edges: DataFrame, copies: DataFrame) -> DataFrame:
+    """A copy has the edges of its original, and between those it leads to the original itself."""
+    ends = copies.selectExpr("original as doc_id", "version", "stop as start", "stop").distinct()
+    shared = edges.join(ends.select(KEY), KEY, "left_semi")
+    gaps = shared.select(ends.columns).union(ends).select(
+        "version",
+        F.lag("stop", 1, 0).over(Window.partitionBy(*KEY).orderBy("start")).alias("start"),
+        F.col("start").alias("stop"),
+        F.col("doc_id").alias("source_id"),
+        F.col("version").alias("source_version"),
+        F.lit(0).alias("shift"),
+    )
+    paths = materialize(shared.drop("doc_id").unionByName(gaps.where("start < stop")), "paths")
+    return join_lookup(copies.select(KEY), paths, "version", spread_by="doc_id")
+
+
 def _bordering_edges(edges: DataFrame) -> DataFrame:
-    """Per document, the gapless runs of edges with which its sources go on where its edges meet."""
+    """Per document, the gapless runs of edges with which its sources go on where its edges meet.
+
+    A run is fetched only if it begins at the node that the document goes on with. Most paths fork
+    right there, and a patchwork of passages would otherwise get a long run for each of them.
+    """
     in_order = Window.partitionBy(*KEY).orderBy("start")
-    joints = F.array(
-        F.when(F.lag("stop").over(in_order) == F.col("start"), F.col("start")),
-        F.when(F.lead("start").over(in_order) == F.col("stop"), F.col("stop")),
-    )
+    edge = F.struct(*Edge._fields)
     placed = edges.withColumns(
         {
-            "joints": F.array_compact(joints),
+            "before": F.lag(edge).over(in_order),
+            "after": F.lead(edge).over(in_order),
             "run": F.col("stop") - F.sum(F.col("stop") - F.col("start")).over(in_order),
             "most": F.count("*").over(Window.partitionBy(*KEY)).cast("int"),
         }
     )
-    in_source = _border("source_id", "source_version", F.col("joint") + F.col("shift"))
-    asked = placed.withColumn("joint", F.explode("joints")).select(*KEY, "most", in_source)
-    asked = asked.distinct()
+    joints = F.expr("stack(2, start, before.stop, before, stop, after.start, after)")
+    asked = placed.select("*", joints.alias("joint", "touched", "next")).where("joint = touched")
+    at = F.col("joint") + F.col("shift")
+    in_source = _border("source_id", "source_version", at, F.col("next"), F.col("joint"))
+    asked = asked.select(*KEY, "most", in_source).distinct()
 
-    run = F.sort_array(F.collect_list(F.struct(*Edge._fields))).alias("edges")
+    run = F.sort_array(F.collect_list(edge)).alias("edges")
     ends = F.expr("stack(2, edges[0].start, edges, array_max(edges.stop), reverse(edges))")
     runs = placed.groupBy(*KEY, "run").agg(run).select(*KEY, ends.alias("at", "edges"))
-    runs = runs.select(_border(*KEY, F.col("at")), "edges")
+    runs = runs.select(_border(*KEY, F.col("at"), F.col("edges")[0], F.col("at")), "edges")
     runs = runs.join(asked.select("border").distinct(), "border", "left_semi")
     met = join_lookup(asked, materialize(runs, "bordering-edges"), "border", spread_by="doc_id")
     # Paths that agree do so edge by edge, so a document can follow no more edges than it has.
@@ -92,33 +118,54 @@ def _bordering_edges(edges: DataFrame) -> DataFrame:
     return met.groupBy(*KEY).agg(F.collect_list(beside).alias("bordering"))
 
 
-def _border(doc_id: str, version: str, at: Column) -> Column:
+def _border(doc_id: str, version: str, at: Column, onward: Column, joint: Column) -> Column:
+    """A place in a source, with the node that the `onward` edge has at its own `joint`."""
     key = (F.col(column).alias(name) for column, name in zip((doc_id, version), KEY))
-    return F.struct(*key, at.alias("at")).alias("border")
+    source = (onward[name].alias(name) for name in ("source_id", "source_version"))
+    node = (joint + onward["shift"]).alias("source_at")
+    return F.struct(*key, at.alias("at"), *source, node).alias("border")
 
 
 def _repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for at in range(len(batch)):
-            (doc,) = batch.slice(at, 1).to_pylist()
-            for start, stop, source_id, _, shift in _longest_paths(doc):
-                place = start, stop + window - 1, source_id, start + shift
-                found.append((doc["doc_id"], doc["version"], *place))
+        *sources, bordering = batch["bordering"].flatten().flatten()
+        runs, found = zip(_rows(sources), _edge_lists(bordering)), []
+        keys = _rows([batch[name] for name in KEY])
+        for key, own, count in zip(keys, _edge_lists(batch["edges"]), _sizes(batch["bordering"])):
+            paths = _longest_paths(key[0], own, islice(runs, count))
+            for start, stop, source_id, _, shift in paths:
+                found.append((*key, start, stop + window - 1, source_id, start + shift))
         if found:
             yield pa.record_batch(list(map(list, zip(*found))), _REPEAT_COLUMNS)
 
 
-def _longest_paths(doc: dict) -> list[Edge]:
+def _rows(columns: list[pa.Array]) -> Iterator[tuple]:
+    return zip(*(column.to_numpy().tolist() for column in columns))
+
+
+def _sizes(lists: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
+def _edge_lists(lists: pa.ListArray) -> Iterator[list[Edge]]:
+    """One list after the other. Going through NumPy is far quicker than converting each struct."""
+    fields = np.column_stack([field.to_numpy() for field in lists.flatten().flatten()])
+    for start, stop in pairwise(offsets_of(_sizes(lists))):
+        yield list(map(Edge._make, fields[start:stop].tolist()))
+
+
+def _longest_paths(
+    doc_id: int, own: list[Edge], bordering: Iterator[tuple[tuple, list[Edge]]]
+) -> list[Edge]:
     """The document's edges into earlier ones, each followed both ways to its forks."""
-    own, of_sources = sorted(Edge(**edge) for edge in doc["edges"]), defaultdict(list)
-    for run in doc["bordering"] or ():
-        of_sources[run["doc_id"], run["version"]] += (Edge(**edge) for edge in run["edges"])
+    own, of_sources = sorted(own), defaultdict(list)
+    for source, run in bordering:
+        of_sources[source] += run
     for edges in of_sources.values():
         edges.sort()
     paths = []
     for edge in own:
-        if edge.source_id == doc["doc_id"] or (paths and edge.stop <= paths[-1].stop):
+        if edge.source_id == doc_id or (paths and edge.stop <= paths[-1].stop):
             continue
         before, stop = (_fork(own, of_sources[edge.source], edge, step) for step in (-1, 1))
         while paths and paths[-1].start > before:

@@ -6,7 +6,8 @@ and their internal nodes at least a window deep are the repeats. `deep_nodes` fo
 down to where they fork, which gives each repeat its whole length.
 
 Most suffixes hang far above that depth. A first pass leaves out those that provably do, because
-their window's anchor occurs in no other document, so they are never shuffled.
+their window's anchor occurs in no other document, so they are never shuffled. Nor are the suffixes
+of a text's later copies, which hang wherever those of its first one do.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from labor_signals.llm.arrays import (
     offsets_of,
     owners_of,
     run_starts,
+    scramble,
     true_runs,
 )
 from labor_signals.llm.deep_nodes import repeats_at_forks
@@ -41,12 +43,16 @@ from labor_signals.llm.texts import (
     translation,
 )
 from labor_signals.operators.joins import join_lookup
-from labor_signals.storage.folders import BROADCAST_MAX_ROWS, materialize
+from labor_signals.storage.folders import BROADCAST_MAX_ROWS, Written, materialize
 
 WINDOW_WORDS = 50
 GROUP_SUFFIXES = 400_000
 
+# Prefixes are counted on a sample that has about this many suffixes of a full group.
+_SAMPLED_PER_GROUP = 2_000
+
 _PLACED = "doc_id long, version long, start int"
+_SUFFIXES = f"{_PLACED}, label binary"
 _LEAVES = f"{_PLACED}, source_id long, source_version long, shift int"
 _CUT_TYPE = "struct<text: string, n_words: long, n_removed: long>"
 
@@ -86,9 +92,15 @@ def maximal_repeats(
     if window < 1 or group_suffixes < 1:
         raise ValueError("window and group_suffixes must be positive")
     texts = docs.select(F.col("doc_id").cast("long"), version(), "text").dropna()
-    stretches = materialize(_stretches_that_may_repeat(texts, window), "stretches").read()
-    suffixes = stretches.mapInArrow(partial(_suffixes, window), f"{_PLACED}, label binary")
-    grouped, unsplittable = split_by_prefix(suffixes, window, group_suffixes)
+    candidates = _windows_that_may_repeat(texts, window)
+    wanted = materialize(candidates.where("doc_id = original").select(*KEY, "spans"), "originals")
+    stretches = materialize(_stretches(texts, wanted, window), "stretches").read()
+    every = ceil(group_suffixes / _SAMPLED_PER_GROUP)
+    suffixes, sample = (
+        stretches.mapInArrow(partial(_suffixes, window, one_in), _SUFFIXES) for one_in in (1, every)
+    )
+    sample = materialize(sample, "sampled-suffixes").read()
+    grouped, unsplittable = split_by_prefix(suffixes, window, group_suffixes // every, sample)
 
     total = stretches.agg(F.sum("windows")).first()[0] or 1
     group = F.pmod(F.xxhash64("prefix"), F.lit(ceil(2 * total / group_suffixes)))
@@ -97,36 +109,45 @@ def maximal_repeats(
     if unsplittable is not None:
         leaves = leaves.union(_repeats_of_crowded_nodes(unsplittable))
     is_first = "source_id = doc_id AND source_version = version AND shift = 0"
-    return repeats_at_forks(leaves.where(f"NOT ({is_first})"), window)
+    copies = candidates.where("doc_id > original").drop("spans")
+    return repeats_at_forks(leaves.where(f"NOT ({is_first})"), copies, window)
 
 
 def split_by_prefix(
-    suffixes: DataFrame, window: int, limit: int
+    suffixes: DataFrame, window: int, limit: int, sample: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Give each suffix the shortest `prefix` of its label that at most `limit` suffixes have.
 
     Suffixes have a `label` and a `doc_id`. Those of which more than `limit` share the whole window
-    come apart, if there are any.
+    come apart, if there are any. With a `sample`, only its suffixes count towards the limit, and
+    the others are not read once for every length of prefix.
     """
     widths = label_widths(window)
-    rows = suffixes.withColumn("prefix", F.substring("label", 1, widths[0]))
+    rows, counted = (
+        some.withColumn("prefix", F.substring("label", 1, widths[0]))
+        for some in (suffixes, suffixes if sample is None else sample)
+    )
     for width, longer in pairwise([*widths, 0]):
-        counts = rows.where(F.length("prefix") == width).groupBy("prefix").count()
+        counts = counted.where(F.length("prefix") == width).groupBy("prefix").count()
         crowded = materialize(counts.where(F.col("count") > limit), "crowded-prefixes")
         if crowded.count == 0:
             return rows, None
-        kept = F.when(F.isnull("count"), F.col("prefix"))
-        # The shortest prefixes are so few that no corpus makes them too many to broadcast.
-        if 256**width <= BROADCAST_MAX_ROWS:
-            rows = rows.join(F.broadcast(crowded.read()), "prefix", "left")
-        else:
-            rows = join_lookup(rows, crowded, "prefix", spread_by="doc_id", how="left")
-        rows = rows.withColumn("prefix", kept.otherwise(F.substring("label", 1, longer)))
-        rows = rows.drop("count")
+        rows, counted = (_lengthened(some, crowded, width, longer) for some in (rows, counted))
     return rows.where(F.length("prefix") > 0), rows.where(F.length("prefix") == 0)
 
 
-def _stretches_that_may_repeat(texts: DataFrame, window: int) -> DataFrame:
+def _lengthened(rows: DataFrame, crowded: Written, width: int, longer: int) -> DataFrame:
+    # The shortest prefixes are so few that no corpus makes them too many to broadcast.
+    if 256**width <= BROADCAST_MAX_ROWS:
+        rows = rows.join(F.broadcast(crowded.read()), "prefix", "left")
+    else:
+        rows = join_lookup(rows, crowded, "prefix", spread_by="doc_id", how="left")
+    kept = F.when(F.isnull("count"), F.col("prefix"))
+    return rows.withColumn("prefix", kept.otherwise(F.substring("label", 1, longer))).drop("count")
+
+
+def _windows_that_may_repeat(texts: DataFrame, window: int) -> DataFrame:
+    """Per document: their `spans`, the `stop` of the last, and the first id with the same text."""
     runs = texts.mapInArrow(partial(_anchored_runs, window), f"{_PLACED}, stop int, anchor long")
     runs = materialize(runs, "anchors").read()
     spread = runs.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
@@ -135,8 +156,14 @@ def _stretches_that_may_repeat(texts: DataFrame, window: int) -> DataFrame:
     # Runs never overlap, so dropping every border that two of them share joins them.
     starts, stops = F.collect_set("start"), F.collect_set("stop")
     outer = [F.sort_array(F.array_except(*sides)) for sides in ((starts, stops), (stops, starts))]
-    wanted = wanted.agg(F.arrays_zip(*outer).alias("spans"))
-    rows = texts.join(materialize(wanted, "candidate-windows").join_side(), KEY)
+    wanted = wanted.agg(F.arrays_zip(*outer).alias("spans"), F.max("stop").alias("stop"))
+    wanted = materialize(wanted, "candidate-windows").read()
+    firsts = wanted.groupBy("version").agg(F.min("doc_id").alias("original"))
+    return join_lookup(wanted, materialize(firsts, "first-copies"), "version", spread_by="doc_id")
+
+
+def _stretches(texts: DataFrame, wanted: Written, window: int) -> DataFrame:
+    rows = texts.join(wanted.join_side(), KEY)
     return rows.mapInArrow(partial(_excerpts, window), f"{_PLACED}, windows long, text string")
 
 
@@ -205,10 +232,16 @@ def _excerpts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield _placed(rows, owners[starts], positions, windows=stops - starts, text=texts)
 
 
-def _suffixes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _suffixes(
+    window: int, one_in: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows, words in _worded(batches):
         starts, owners = _window_starts(words, window)
         positions = rows["start"].to_numpy()[owners] + starts - words.first[owners]
+        if one_in > 1:
+            lots = scramble(rows["doc_id"].to_numpy().view(np.uint64))[owners]
+            drawn = scramble(lots + positions.view(np.uint64)) % one_in == 0
+            starts, owners, positions = starts[drawn], owners[drawn], positions[drawn]
         yield _placed(rows, owners, positions, label=suffix_labels(words.hashes(), starts, window))
 
 

@@ -3,13 +3,14 @@ import random
 import numpy as np
 import pytest
 
-from labor_signals.llm import expected_sql, queries
+from labor_signals.llm import deep_nodes, expected_sql, queries, substring_dedup
 from labor_signals.llm.substring_dedup import (
     maximal_repeats,
     remove_repeated_passages,
     split_by_prefix,
 )
 from labor_signals.llm.suffix_trees import Subtrees, suffix_labels
+from labor_signals.storage import folders
 from tests.llm.support import documents, prose, sql_rows, with_clashes, words_of
 from tests.support import assert_rows
 
@@ -111,6 +112,29 @@ def test_repeats_have_the_lengths_of_a_word_by_word_comparison(spark, window, gr
     assert_rows(repeats.drop("version"), by_extension(rows, window))
 
 
+def test_copies_keep_their_repeats_without_adding_suffixes_to_group_or_count(spark, monkeypatch):
+    stored = {}
+
+    def record(rows, label):
+        stored[label] = folders.materialize(rows, label)
+        return stored[label]
+
+    monkeypatch.setattr(substring_dedup, "materialize", record)
+    rng = random.Random(1)
+    texts = [" ".join(rng.choices("aabc", k=120)) for _ in range(8)]
+    rows = list(enumerate(rng.sample(texts * 5, 40)))
+    assert_rows(maximal_repeats(documents(spark, rows), 5).drop("version"), by_extension(rows, 5))
+    assert stored["stretches"].count == len(texts)
+    assert 0 < stored["sampled-suffixes"].count < 20
+
+
+def test_a_patchwork_fetches_no_edges_of_sources_that_it_parts_from_at_once(spark):
+    patchwork = [(999, 0, at, at + 1, at, 0, -at) for at in range(50)]
+    sources = [(doc, 0, at, at + 1, -at, 0, 0) for doc in range(50) for at in range(1, 50)]
+    layout = ["doc_id", "version", *deep_nodes.Edge._fields]
+    assert deep_nodes._bordering_edges(spark.createDataFrame(patchwork + sources, layout)).isEmpty()
+
+
 def test_odd_rows_have_the_stated_results(spark):
     passage, long = prose(0, 50), prose(1, 400_000)
     rows = [
