@@ -34,7 +34,7 @@ def pattern_spans(text: str) -> list[str]:
         ("hex", re.finditer("[0-9a-f]+", text), 0, 24),
     )
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, matches, group, least) in enumerate(searches)
         for match in matches
         if len(match[group]) >= least
@@ -126,6 +126,13 @@ def test_odd_rows_have_the_stated_results(spark, tagger):
         assert base == pattern_spans(row.text or "")
 
 
+def test_an_assignment_spans_its_whole_match_but_only_its_value_must_be_long(spark, tagger):
+    docs = documents(spark, [(1, f"é Token = {HEX} passwd=short")])
+    (row,) = find_secrets(docs, tagger).collect()
+    base = [tuple(span) for span in row.secrets if span.kind != "tagged"]
+    assert base == [("assign", 2, 42), ("hex", 10, 42)]
+
+
 def test_the_query_keeps_the_pattern_spans_and_tags_the_same_documents(spark, small_dir):
     texts = dict(stored(small_dir, "documents", "doc_id", "text"))
     rows = queries.secret_spans(spark, small_dir).collect()
