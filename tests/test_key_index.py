@@ -57,3 +57,15 @@ def test_writes_that_bypass_the_index_are_never_missed(spark, warehouse):
     assert_rows(unseen(), ids(spark, 0, 5))
     index_of(warehouse, "k").update()
     assert_rows(unseen(), ids(spark, 0, 5))
+
+
+@pytest.mark.parametrize("first", [0, 90, 100])
+def test_a_bulk_load_finds_its_new_keys_without_writing_an_index(
+    spark, warehouse, monkeypatch, first
+):
+    monkeypatch.setattr(incremental, "LARGE_TABLE_BYTES", 0)
+    warehouse.append("t", ids(spark, 0, 100))
+    monkeypatch.setattr(incremental, "SMALL_BATCH_KEYS", 10)
+    unseen = not_yet_in(warehouse, "t", ids(spark, first, first + 110), ["k"])
+    assert_rows(unseen, ids(spark, 100, first + 110))
+    assert not index_of(warehouse, "k").exists()

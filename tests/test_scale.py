@@ -136,3 +136,18 @@ def test_a_small_batch_is_checked_without_shuffling_a_large_table(spark, one_hot
     unseen = unseen_rows(batch, one_hot_key, ["loaded_at"], stored_is_large=True)
     assert unseen.count() == 2
     assert rows_shuffled(unseen) <= batch.count()
+
+
+def test_appends_are_merged_without_a_shuffle(spark, warehouse, monkeypatch):
+    plans = []
+
+    def record(rows, *destination):
+        plans.append(plan_of(rows))
+        return folders.write_folder(rows, *destination)
+
+    for start in range(8):
+        warehouse.append("t", spark.range(start, start + 1))
+    monkeypatch.setattr("labor_signals.storage.warehouse.write_folder", record)
+    warehouse.merge_appends("t")
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert warehouse.read("t").count() == 8 and len(warehouse.read("t").inputFiles()) == 1
