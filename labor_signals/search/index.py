@@ -8,14 +8,16 @@ The index is one such segment after a rebuild, and gains another with every addi
 are merged in tiers. The vectors name their model, and only that model can add to them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labor_signals.functions.arrays import run_ends
 from labor_signals.functions.text import words
 from labor_signals.marts.news import ARTICLE_KEY, is_from_forum
 from labor_signals.models.identity import comparable_with
@@ -35,6 +37,10 @@ _BLOCKS = """word string, block bigint, article_count bigint, occurrences bigint
 # makes the entries four times smaller.
 _ENTRY_OPTIONS = {"parquet.dictionary.page.size": 64 * 2**20}
 
+# A task sorts the entries of about this many words at a time.
+RUN_WORDS = 500_000
+_BATCH_ENTRIES = 50_000
+
 
 @dataclass(frozen=True)
 class IndexTables:
@@ -131,24 +137,45 @@ def length_block() -> Column:
 def _entries_of(articles: DataFrame) -> DataFrame:
     """Words are counted inside their article's row, so building the entries shuffles nothing.
 
-    Each file is sorted by word, which lets a search skip the pages without its words.
+    A file consists of runs that are sorted by word, which lets a search skip the pages without its
+    words. A run is sorted in memory, and has so few articles that Parquet keeps their ids in a
+    dictionary. Sorting a whole task's entries would spill them, and store every id in full.
     """
-    has_repeats = F.array_size(F.array_distinct("words")) < F.array_size("words")
-    entries = (
-        articles.withColumn("words", F.sort_array(words("full_text")))
-        .withColumns({"ends": F.when(has_repeats, run_ends("words")), "is_forum": is_from_forum()})
-        .select("*", F.posexplode(F.array_distinct("words")).alias("run", "word"))
-        .selectExpr(
-            "word",
-            "article_id",
-            "coalesce(get(ends, run) - coalesce(get(ends, run - 1), 0), 1L) as occurrences",
-            "article_length",
-            "category",
-            "is_forum",
-            "published_at",
-        )
+    worded = articles.where("article_length > 0").select(
+        words("full_text").alias("words"),
+        "article_id",
+        "article_length",
+        "category",
+        is_from_forum().alias("is_forum"),
+        F.col("published_at").cast("timestamp_ntz"),
     )
-    return entries.sortWithinPartitions("word")
+    return worded.mapInArrow(partial(_sorted_runs, RUN_WORDS), _ENTRIES)
+
+
+def _sorted_runs(run_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += pc.sum(batch["article_length"], min_count=0).as_py()
+        if size >= run_words:
+            yield from _sorted_run(pa.concat_batches(waiting))
+            waiting, size = [], 0
+    if size:
+        yield from _sorted_run(pa.concat_batches(waiting))
+
+
+def _sorted_run(articles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    tokens = articles["words"].flatten().dictionary_encode()
+    order = pc.array_sort_indices(tokens.dictionary).to_numpy()
+    ranks = np.argsort(order)[tokens.indices.to_numpy()]
+    owners = pc.list_parent_indices(articles["words"]).to_numpy()
+    pairs, occurrences = np.unique(ranks * len(articles) + owners, return_counts=True)
+    attributes = articles.drop_columns("words")
+    for start in range(0, len(pairs), _BATCH_ENTRIES):
+        some = slice(start, start + _BATCH_ENTRIES)
+        rank, owner = np.divmod(pairs[some], len(articles))
+        entries = attributes.take(owner).add_column(0, "word", tokens.dictionary.take(order[rank]))
+        yield entries.add_column(2, "occurrences", pa.array(occurrences[some]))
 
 
 def _blocks_of(entries: DataFrame) -> DataFrame:
