@@ -24,7 +24,7 @@ from labor_signals.models.identity import comparable_with
 from labor_signals.operators.incremental import not_yet_in
 from labor_signals.operators.joins import join_key_statistics
 from labor_signals.storage.folders import write_folder
-from labor_signals.storage.warehouse import Warehouse
+from labor_signals.storage.warehouse import Warehouse, packed
 
 INDEX_TABLE = "search_index"
 
@@ -114,7 +114,7 @@ class SearchIndex:
         self._write_segment(fresh, replace=False)
         while small := warehouse.mergeable_folders(self._name):
             merged = IndexTables(warehouse.spark, small).articles
-            self._write_segment(merged.hint("rebalance"), replace=small)
+            self._write_segment(packed(merged, small), replace=small)
 
     def compact(self) -> IndexTables:
         """Merge the segments into one, without scoring any article again."""
