@@ -23,7 +23,7 @@ from labor_signals.marts.news import ARTICLE_KEY, is_from_forum
 from labor_signals.models.identity import comparable_with
 from labor_signals.operators.incremental import not_yet_in
 from labor_signals.operators.joins import join_key_statistics
-from labor_signals.storage.folders import write_folder
+from labor_signals.storage.folders import LASTING, write_folder
 from labor_signals.storage.warehouse import Warehouse, packed
 
 INDEX_TABLE = "search_index"
@@ -35,7 +35,7 @@ _BLOCKS = """word string, block bigint, article_count bigint, occurrences bigint
 
 # An article's id recurs with each of its words. A dictionary that holds all the ids of a row group
 # makes the entries four times smaller.
-_ENTRY_OPTIONS = {"parquet.dictionary.page.size": 64 * 2**20}
+_ENTRY_OPTIONS = {**LASTING, "parquet.dictionary.page.size": 64 * 2**20}
 
 # A task sorts the entries of about this many words at a time.
 RUN_WORDS = 500_000
@@ -124,7 +124,7 @@ class SearchIndex:
         length = F.array_size(words("full_text")).cast("bigint")
         measured = classified.withColumn("article_length", length)
         with self._warehouse.new_folder(self._name, replace) as segment:
-            articles = write_folder(measured, f"{segment}/articles").read()
+            articles = write_folder(measured, f"{segment}/articles", LASTING).read()
             entries = write_folder(_entries_of(articles), f"{segment}/entries", _ENTRY_OPTIONS)
             write_folder(_blocks_of(entries.read()), f"{segment}/blocks")
 

@@ -32,3 +32,10 @@ def test_entries_are_sorted_in_runs_of_a_bounded_size(spark, warehouse, articles
     assert file.read()["word"].to_pylist() == run * 2
     counts = tables.words.select("word", "article_count", "occurrences")
     assert_rows(counts, [("0", 20, 20), ("1", 20, 20), ("jobs", 40, 40), ("zinc", 40, 80)])
+
+
+def test_the_index_and_the_marts_are_stored_with_the_denser_codec(warehouse, articles):
+    tables = SearchIndex(warehouse).rebuild(articles)
+    for table in (tables.articles, tables.entries, warehouse.append("mart", articles).read()):
+        (file,) = stored_files(table)
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
