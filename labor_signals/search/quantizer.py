@@ -36,7 +36,7 @@ class Quantizer:
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The list of each unit row, and its code as a row of bytes."""
         vectors = vectors.astype(np.float32)
-        codes = list(map(_nearest, _parts(vectors), _parts(self.codewords)))
+        codes = list(map(_nearest_codeword, _parts(vectors), _parts(self.codewords)))
         return _nearest(vectors, self.centroids), np.column_stack(codes).astype(np.uint8)
 
 
@@ -56,6 +56,14 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(block @ centres.T - half_squares).argmax(axis=1) for block in blocks])
 
 
+def _nearest_codeword(parts: np.ndarray, book: np.ndarray) -> np.ndarray:
+    """Most parts of sparse vectors are all zeros, and one search serves them all."""
+    filled = np.flatnonzero(parts.any(axis=1))
+    codes = np.repeat(_nearest(np.zeros_like(book[:1]), book), len(parts))
+    codes[filled] = _nearest(parts[filled], book)
+    return codes
+
+
 def _k_means(points: np.ndarray, k: int, spherical: bool = False) -> np.ndarray:
     """At most k centres. Equal points count once, so a flood of them takes only one."""
     points = np.ascontiguousarray(points)

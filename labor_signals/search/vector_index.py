@@ -155,7 +155,8 @@ def _place(quantizer: Quantizer) -> Column:
     @F.arrow_udf("struct<code: binary, list: int>")
     def code_and_list(vectors: pa.Array) -> pa.Array:
         lists, codes = quantizer.encode(unit_matrix(vectors))
-        packed = pa.array(map(bytes, codes), pa.binary())
+        as_bytes = codes.view(f"V{codes.shape[1]}").ravel()
+        packed = pa.array(as_bytes.tolist(), pa.binary())
         return pa.StructArray.from_arrays([packed, lists.astype(np.int32)], ["code", "list"])
 
     return code_and_list("embedding")
