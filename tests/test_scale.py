@@ -138,6 +138,13 @@ def test_a_small_batch_is_checked_without_shuffling_a_large_table(spark, one_hot
     assert rows_shuffled(unseen) <= batch.count()
 
 
+def test_the_keys_of_a_large_batch_do_not_pass_through_the_driver(spark):
+    batch, stored = spark.range(ROWS).toDF("k"), spark.range(ROWS // 2, 2 * ROWS).toDF("k")
+    unseen = unseen_rows(batch, stored, ["k"], stored_is_large=True)
+    assert unseen.count() == ROWS // 2
+    assert "Broadcast" not in plan_of(unseen)
+
+
 def test_appends_are_merged_without_a_shuffle(spark, warehouse, monkeypatch):
     plans = []
 
