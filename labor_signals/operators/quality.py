@@ -1,11 +1,17 @@
 """Data checks on one table: their violating rows, and all their counts in a single pass."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A task counts about this many keys at most, however large the table is.
+TASK_KEYS = 250_000
+
 
 @dataclass(frozen=True)
 class Checks:
@@ -18,7 +24,7 @@ class Checks:
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values held by more than one row, with their `row_count`."""
-    return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    return _count_per_key(rows, key).where("row_count > 1")
 
 
 def key_text(key: Sequence[str]) -> Column:
@@ -41,10 +47,8 @@ def violating_rows(rows: DataFrame, checks: Checks) -> dict[tuple[str, str], Dat
 def count_violations(rows: DataFrame, checks: Checks) -> DataFrame:
     """One row per check, passed or not: `check_name`, `column_names`, `violations`, `passed`."""
     if checks.unique:
-        null_counts = [
-            F.count_if(F.isnull(name)).alias(f"{name}_nulls") for name in checks.not_null
-        ]
-        rows = rows.groupBy(*checks.unique).agg(F.count("*").alias("row_count"), *null_counts)
+        are_null = {f"{name}_nulls": F.isnull(name) for name in checks.not_null}
+        rows = _count_per_key(rows, checks.unique, **are_null)
         counts = {("not_null", name): F.sum(f"{name}_nulls") for name in checks.not_null}
         counts["unique", ",".join(checks.unique)] = F.count_if(F.col("row_count") > 1)
     else:
@@ -61,3 +65,27 @@ def count_violations(rows: DataFrame, checks: Checks) -> DataFrame:
     ]
     report = rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
     return report.selectExpr("*", "violations = 0 as passed")
+
+
+def _count_per_key(rows: DataFrame, key: Sequence[str], **conditions: Column) -> DataFrame:
+    """Per key value: its `row_count`, and how many of its rows meet each condition.
+
+    Keys are nearly all distinct, so a plain aggregate would hold a task's whole input in memory and
+    save nothing. A large table is summed batch by batch instead, which is enough to thin out a hot
+    key, and then dealt to as many tasks as it needs.
+    """
+    counts = {"row_count": F.lit(1), **conditions}
+    ones = rows.select(*key, *(one.cast("long").alias(name) for name, one in counts.items()))
+    if (tasks := ceil(rows.count() / TASK_KEYS)) > 1:
+        ones = ones.mapInArrow(partial(_batch_sums, [*key], [*counts]), ones.schema)
+        ones = ones.repartition(tasks, *key)
+    return ones.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _batch_sums(
+    key: list[str], counts: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(key, use_threads=False)
+        sums = groups.aggregate([(name, "sum") for name in counts])
+        yield from sums.rename_columns({f"{name}_sum": name for name in counts}).to_batches()
