@@ -22,22 +22,31 @@ class SimilarityModel:
 
     def __init__(self, min_similarity: float = 0.15):
         self._min_similarity = min_similarity
+        self._latest: dict[str, tuple[list[str], np.ndarray]] = {}
 
     def classify(self, texts: list[str], labels: Sequence[str]) -> list[str | None]:
         """The most similar label, or None if none is similar enough."""
-        similarity = self.embed(texts) @ self.embed(list(labels)).T
+        similarity = self._vectors("texts", texts) @ self._vectors("labels", labels).T
         close = similarity.max(axis=1) >= self._min_similarity
         return [labels[best] if ok else None for best, ok in zip(similarity.argmax(axis=1), close)]
 
     def flag(self, texts: list[str], statement: str) -> np.ndarray:
         """Whether each text is similar enough to the statement."""
-        return self.embed(texts) @ self.embed([statement])[0] >= self._min_similarity
+        similarity = self._vectors("texts", texts) @ self._vectors("statement", [statement])[0]
+        return similarity >= self._min_similarity
 
     def embed(self, texts: list[str]) -> np.ndarray:
         """Hashed words and stems."""
         word_lists = [_WORD.findall(text.lower()) for text in texts]
         return hash_word_lists(pa.array(word_lists, pa.list_(pa.string())))
 
+    def _vectors(self, role: str, texts: Sequence[str]) -> np.ndarray:
+        """A batch that is classified and then flagged is embedded once, and so are the labels."""
+        texts = list(texts)
+        if role not in self._latest or self._latest[role][0] != texts:
+            self._latest[role] = texts, self.embed(texts)
+        return self._latest[role][1]
+
 
 class WordCountModel(SimilarityModel):
     """A `TextModel` of 256 components, each counting the words whose MD5 starts with that byte."""
