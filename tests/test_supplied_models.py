@@ -2,6 +2,7 @@ import re
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -132,6 +133,12 @@ def test_model_tasks_grow_with_the_rows_and_score_each_once(spark):
     assert calls.value == 40 * cores
 
 
+def test_texts_wait_for_the_model_in_the_denser_codec(spark):
+    texts = spark.range(3, numPartitions=1).selectExpr("string(id) as text")
+    (path,) = ModelScorer(SimilarityModel).embed(texts, "text").inputFiles()
+    assert pq.read_metadata(path.removeprefix("file:")).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_summary_tasks_grow_with_the_text(spark):
     loaded, cores = spark.sparkContext.accumulator(0), spark.sparkContext.defaultParallelism
 
