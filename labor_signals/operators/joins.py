@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labor_signals.operators.partitioning import Shards
-from labor_signals.storage.folders import Written
+from labor_signals.storage.folders import Written, materialize
 
 HOT_KEYS = 100_000
 SHARD_ROWS = 1_000_000
@@ -34,14 +34,22 @@ def join_lookup(
 
 
 def join_key_statistics(
-    facts: DataFrame, statistics: DataFrame, key: str, frequency: str, hot_keys: int = HOT_KEYS
+    facts: DataFrame, statistics: DataFrame, key: str, frequency: str, hot_keys: int | None = None
 ) -> DataFrame:
     """Give each fact the one `statistics` row of its key, however often a key occurs.
 
     `frequency` is the column that counts a key's facts. The `hot_keys` most frequent rows are
     broadcast, so their facts never move. Any other key holds less than 1/`hot_keys` of the facts,
     which makes the shuffle join of that tail even.
+
+    Without `hot_keys` the statistics are computed once and measured. All are broadcast if they are
+    small, and the facts are then read only once; otherwise `HOT_KEYS` of them are.
     """
+    if hot_keys is None:
+        stored = materialize(statistics, "key-statistics")
+        if stored.is_small():
+            return facts.join(F.broadcast(stored.read()), key)
+        statistics, hot_keys = stored.read(), HOT_KEYS
     hot = statistics.orderBy(F.desc(frequency), key).limit(hot_keys)
     tail = facts.join(F.broadcast(hot.select(key)), key, "left_anti")
     return facts.join(F.broadcast(hot), key).unionByName(tail.join(statistics, key))

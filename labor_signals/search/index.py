@@ -41,6 +41,10 @@ _ENTRY_OPTIONS = {**LASTING, "parquet.dictionary.page.size": 64 * 2**20}
 RUN_WORDS = 500_000
 _BATCH_ENTRIES = 50_000
 
+# Parquet gives up a column's dictionary unless it already pays on the first page, of 20,000 rows.
+# Ids and times hardly recur within a page of a full run, so a task's first run is a short one.
+_FIRST_RUN_WORDS = 20_000
+
 
 @dataclass(frozen=True)
 class IndexTables:
@@ -134,6 +138,22 @@ def length_block() -> Column:
     return F.floor(8 * F.log2("article_length")).alias("block")
 
 
+def by_article(entries: DataFrame) -> DataFrame:
+    """Entries in their stored order, regrouped inside each task so that an article's lie together.
+
+    In the order of the words an id never recurs nearby, and so takes its full length with every
+    word wherever the rows are stored or sent. Only about two runs are held at a time.
+    """
+    return entries.mapInArrow(partial(_regrouped, 2 * RUN_WORDS), entries.schema)
+
+
+def _regrouped(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entries in _gathered(batches, len, most, most):
+        order = pc.array_sort_indices(entries["article_id"].dictionary_encode().indices)
+        for start in range(0, len(order), _BATCH_ENTRIES):
+            yield entries.take(order.slice(start, _BATCH_ENTRIES))
+
+
 def _entries_of(articles: DataFrame) -> DataFrame:
     """Words are counted inside their article's row, so building the entries shuffles nothing.
 
@@ -153,15 +173,29 @@ def _entries_of(articles: DataFrame) -> DataFrame:
 
 
 def _sorted_runs(run_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, size = [], 0
+    def words_in(batch: pa.RecordBatch) -> int:
+        return pc.sum(batch["article_length"], min_count=0).as_py()
+
+    for articles in _gathered(batches, words_in, min(_FIRST_RUN_WORDS, run_words), run_words):
+        yield from _sorted_run(articles)
+
+
+def _gathered(
+    batches: Iterator[pa.RecordBatch],
+    size_of: Callable[[pa.RecordBatch], int],
+    first: int,
+    later: int,
+) -> Iterator[pa.RecordBatch]:
+    """Join batches until they reach the size `first`, and from then on the size `later`."""
+    waiting, size, enough = [], 0, first
     for batch in batches:
         waiting.append(batch)
-        size += pc.sum(batch["article_length"], min_count=0).as_py()
-        if size >= run_words:
-            yield from _sorted_run(pa.concat_batches(waiting))
-            waiting, size = [], 0
+        size += size_of(batch)
+        if size >= enough:
+            yield pa.concat_batches(waiting)
+            waiting, size, enough = [], 0, later
     if size:
-        yield from _sorted_run(pa.concat_batches(waiting))
+        yield pa.concat_batches(waiting)
 
 
 def _sorted_run(articles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from labor_signals.models.offline import WordCountModel
 from labor_signals.models.scorers import KEYWORDS, Scorer, TextModel, VectorScorer
 from labor_signals.operators.neighbour_graph import Effort, neighbour_graph
 from labor_signals.operators.neighbours import Ranking, exact_neighbours
-from labor_signals.search.index import IndexTables, SearchIndex
+from labor_signals.search.index import IndexTables, SearchIndex, by_article
 from labor_signals.search.probing import probed_hits
 from labor_signals.search.ranking import (
     ARTICLE_COLUMNS,
@@ -49,7 +49,7 @@ def build_search_index(
     """Replace the index with one of all the folder's articles, and return its word entries."""
     embedded = news.embed(open_inputs(spark, data_dir).classified(), scorer)
     index = SearchIndex(warehouse or Warehouse.scratch(spark))
-    return index.rebuild(embedded).entries_with_counts()
+    return by_article(index.rebuild(embedded).entries_with_counts())
 
 
 def keyword_search(

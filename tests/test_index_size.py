@@ -1,11 +1,17 @@
 """How much room the search index takes. The headlines are made up for the tests."""
 
+from itertools import groupby
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from labor_signals.search import index
+from labor_signals.operators import joins
+from labor_signals.search import expected_sql, index, queries
 from labor_signals.search.index import SearchIndex
-from tests.support import assert_rows, settings
+from labor_signals.storage import folders
+from tests.support import assert_matches_sql, assert_rows, headline, settings, write_data_dir
+from tests.test_scale import NO_PLANNED_BROADCASTS, rows_shuffled
 
 
 @pytest.fixture
@@ -39,3 +45,41 @@ def test_the_index_and_the_marts_are_stored_with_the_denser_codec(warehouse, art
     for table in (tables.articles, tables.entries, warehouse.append("mart", articles).read()):
         (file,) = stored_files(table)
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_ids_and_times_keep_their_dictionary_when_one_word_fills_a_page(spark, warehouse):
+    many = spark.range(25_000, numPartitions=1).selectExpr(
+        "md5(string(id)) as article_id",
+        "'a plant cuts jobs' as full_text",
+        "'neutral' as category",
+        "'Daily Example' as source_name",
+        "timestampadd(second, id, timestamp_ntz '2024-03-05 00:00:00') as published_at",
+    )
+    (file,) = stored_files(SearchIndex(warehouse).rebuild(many).entries)
+    for name in ("article_id", "published_at"):
+        column = file.metadata.row_group(0).column(file.schema.names.index(name))
+        assert column.has_dictionary_page
+
+
+def test_no_entry_moves_to_meet_the_counts_of_a_large_vocabulary(spark, warehouse, articles):
+    words = f"transform(sequence(1, {joins.HOT_KEYS // 30}), at -> concat(article_id, at))"
+    wordy = articles.withColumn("full_text", F.expr(f"array_join({words}, ' ')"))
+    with settings(spark, NO_PLANNED_BROADCASTS):
+        entries = SearchIndex(warehouse).rebuild(wordy).entries_with_counts()
+        assert rows_shuffled(entries) == 0
+    assert entries.count() == 40 * (joins.HOT_KEYS // 30)
+
+
+def test_a_build_returns_the_entries_of_an_article_together(spark, tmp_path):
+    rows = [headline(at, f"zinc jobs {at}") for at in range(30)]
+    entries = queries.build_search_index(spark, write_data_dir(tmp_path, raw_news_headlines=rows))
+    assert len(list(groupby(entry.article_id for entry in entries.collect()))) == 30
+
+
+def test_a_build_is_exact_in_many_runs_and_with_few_counts_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(folders, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(index, "RUN_WORDS", 5)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        entries = queries.build_search_index(spark, odd_dir)
+        assert_matches_sql(entries, expected_sql.WORD_ENTRIES, odd_dir)
