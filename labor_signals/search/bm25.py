@@ -22,9 +22,10 @@ from labor_signals.functions.text import distinct_words
 from labor_signals.operators.joins import join_lookup
 from labor_signals.operators.ranking import SCORE_DECIMALS, top_k_per_group
 from labor_signals.operators.reshape import union_all
+from labor_signals.operators.sieve import Sieve, key_hash
 from labor_signals.search.filters import is_eligible, with_filters
 from labor_signals.search.index import IndexTables, length_block
-from labor_signals.storage.folders import Written, materialize
+from labor_signals.storage.folders import Written, materialize, materialize_densely
 
 # Up to this many entries for all requests together, scoring them is quicker than pruning them.
 PRUNE_ABOVE = 2_000_000
@@ -40,6 +41,7 @@ _MAX_PUSHED_WORDS = 2_000
 _MARGIN = 2 * 10**-SCORE_DECIMALS
 
 _PAIR = ["request_id", "article_id"]
+_ENTRY = ["word", "article_id"]
 
 
 @dataclass(frozen=True)
@@ -146,11 +148,23 @@ def _pruned(entries: DataFrame, cells: DataFrame, k: int) -> Matches:
     required = materialize(judged.where("not is_optional"), "search-cells")
     essential = _scored(entries, required, "cell")
     partial = _summed(essential, "block", "needed").where("score >= needed")
-    contenders = materialize(partial, "contenders").read()
+    contenders = materialize_densely(partial, "contenders").read()
 
     optional = judged.where("is_optional").select("request_id", "cell.*", "rarity", "mean_length")
     lookups = contenders.select(*_PAIR, "block").join(optional, ["request_id", "block"])
-    found = entries.join(materialize(lookups, "lookups").join_side(), ["word", "article_id"])
+    found = _looked_up(entries, materialize_densely(lookups, "lookups"))
     rest = found.select(*_PAIR, _weight("occurrences", "article_length").alias("score"))
     scores = _summed(contenders.select(rest.columns).union(rest))
     return Matches(scores, union_all(part.select(_PAIR) for part in (seeded, essential, rest)))
+
+
+def _looked_up(entries: DataFrame, lookups: Written) -> DataFrame:
+    """Each lookup with its entry, if it has one.
+
+    The optional words are the common ones. If the lookups are too many to broadcast, the entries
+    are therefore sifted first, and hardly any that nobody looks up are shuffled.
+    """
+    if not lookups.is_small():
+        sieve = Sieve.of(lookups.read().select(key_hash(_ENTRY)), lookups.count)
+        entries = sieve.caught(entries, _ENTRY)
+    return entries.join(lookups.join_side(), _ENTRY)

@@ -31,6 +31,7 @@ from tests.support import (
     words_in,
     write_data_dir,
 )
+from tests.test_scale import NO_PLANNED_BROADCASTS, rows_shuffled
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +111,21 @@ def test_keyword_search_needs_no_broadcast(spark, odd_dir, monkeypatch):
         )
 
 
+def test_entries_that_nobody_looks_up_are_not_shuffled(spark, tmp_path, warehouse, monkeypatch):
+    texts = ("the " + "robot " * (at % 40 == 0) + "x " * (at % 7) for at in range(4_000))
+    rows = [headline(at, text) for at, text in enumerate(texts)]
+    asked = [{"request_id": 1, "query_text": "the robot"}]
+    data_dir = write_data_dir(tmp_path / "data", raw_news_headlines=rows, search_requests=asked)
+    index = SearchIndex(warehouse).rebuild(open_inputs(spark, data_dir).classified())
+    monkeypatch.setattr(folders, "BROADCAST_MAX_ROWS", 0)
+    with settings(spark, NO_PLANNED_BROADCASTS):
+        matches = bm25.best_matches(index, read_table(spark, data_dir, SEARCH_REQUESTS), 20, 0)
+        assert 0 < rows_shuffled(matches.scores) < 4_000 / 5
+    hits = top_k_per_group(matches.scores, ["request_id"], by_score("article_id"), 20)
+    expected = f"SELECT request_id, article_id, score, rank FROM ({expected_sql.KEYWORD_HITS})"
+    assert_matches_sql(hits, expected, data_dir)
+
+
 def test_semantic_search_equals_brute_force_and_is_useful(spark, indexed, any_dir):
     articles = SearchIndex(indexed).read().articles.collect()
     vectors = {article.article_id: unit(article.embedding) for article in articles}
